@@ -1,6 +1,7 @@
 """Small building blocks shared by the other expressions."""
 
-from collections.abc import Mapping, Sequence
+import json
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,17 +14,33 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` evaluated once.
+
+    Spark shares no work between the branches of a conditional. Spelling a costly value out in each would repeat it,
+    and would soon grow the generated method past the size that the JVM is willing to compile.
+    """
+    return F.transform(F.array(value), use)[0]
+
+
+def bind_sql(name: str, value: str, use: str) -> str:
+    """SQL for :func:`bind`, where ``use`` refers to the value by ``name``."""
+    return f"transform(array({value}), {name} -> {use})[0]"
+
+
+def fenced(value: Column) -> Column:
+    """A column that later filters cannot pass. Catalyst would otherwise copy its whole computation into each."""
+    return F.explode(F.array(value))
+
+
 def sort_key(names: Sequence[str]) -> Column:
     """One comparable value that orders rows by the named columns, ascending with nulls last."""
-    fields = []
-    for index, name in enumerate(names):
-        fields += [F.isnull(name).alias(f"n{index}"), F.col(name).alias(f"v{index}")]
-    return F.struct(*fields)
+    fields = (f"isnull(`{name}`) AS n{index}, `{name}` AS v{index}" for index, name in enumerate(names))
+    return F.expr(f"struct({', '.join(fields)})")
 
 
 def map_value(mapping: Mapping[str, str], key: ColumnOrName) -> Column:
     """The entry of a short in-memory mapping for ``key``; null if there is none."""
-    if not mapping:
-        return F.lit(None).cast("string")
-    literal = F.create_map(*(F.lit(text) for entry in mapping.items() for text in entry))
-    return F.try_element_at(literal, as_column(key))
+    # Spark folds this into a constant map. Sending the entries one by one would take a JVM call each.
+    entries = F.from_json(F.lit(json.dumps(dict(mapping))), "map<string,string>")
+    return F.try_element_at(entries, key)

@@ -1,9 +1,11 @@
 """Spanish display labels."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from caseflow.functions.columns import ColumnOrName
+from caseflow.functions.columns import ColumnOrName, bind, map_value
 from caseflow.functions.text import strip_accents, trim_space, trimmed_text
 
 # Labels shown where a value is missing or outside the office's area.
@@ -37,6 +39,16 @@ def _capitalize(phrase: Column) -> Column:
     return F.concat(F.upper(F.substring(phrase, 1, 1)), F.substr(phrase, F.lit(2)))
 
 
+def label_stage(text: ColumnOrName) -> Column:
+    """A workflow stage in title case, never null."""
+    return F.coalesce(title_es(text), F.lit(NO_STAGE))
+
+
+def label_unit(text: ColumnOrName) -> Column:
+    """A unit in title case, never null."""
+    return F.coalesce(title_es(text), F.lit(NO_UNIT))
+
+
 def label_group(text: ColumnOrName) -> Column:
     """A year-and-permit label in title case, with one spelling for "no group"."""
     spelling = F.translate(F.lower(strip_accents(trim_space(text))), "_", " ")
@@ -48,20 +60,15 @@ def group_family(label: ColumnOrName) -> Column:
     return F.regexp_replace(label, _LEADING_YEAR, "")
 
 
-def place_name(text: ColumnOrName) -> Column:
-    """A typed place without its leading code, as in 'M05 - '; empty for null."""
-    return F.regexp_replace(trim_space(F.coalesce(text, F.lit(""))), _PLACE_CODE, "")
-
-
-def place_key(name: ColumnOrName) -> Column:
-    """The key under which a place name is listed: lower case, no accents, spacing as typed."""
-    return F.lower(strip_accents(name))
+def label_municipality(text: ColumnOrName, official: Mapping[str, str]) -> Column:
+    """The one label of a coded or misspelt place, never null. ``official`` lists spellings by unaccented lower case."""
 
+    def label(name: Column, key: Column) -> Column:
+        return (
+            F.when(key.contains("fuera") & key.contains("metropolitana"), OUTSIDE_AREA)
+            .when((name == "") | F.replace(key, F.lit(" ")).isin(*_NO_PLACE_SPELLINGS), NO_MUNICIPALITY)
+            .otherwise(F.coalesce(map_value(official, key), title_es(name)))
+        )
 
-def place_label(name: Column, key: Column, official: Column) -> Column:
-    """The label of a place, given its name, its key and the official spelling listed for that key, if any."""
-    return (
-        F.when(key.contains("fuera") & key.contains("metropolitana"), OUTSIDE_AREA)
-        .when((name == "") | F.replace(key, F.lit(" ")).isin(*_NO_PLACE_SPELLINGS), NO_MUNICIPALITY)
-        .otherwise(F.coalesce(official, title_es(name)))
-    )
+    uncoded = F.regexp_replace(trim_space(F.coalesce(text, F.lit(""))), _PLACE_CODE, "")
+    return bind(uncoded, lambda name: bind(F.lower(strip_accents(name)), lambda key: label(name, key)))

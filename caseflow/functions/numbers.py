@@ -7,7 +7,7 @@ analysts share one definition.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from caseflow.functions.columns import ColumnOrName, as_column
+from caseflow.functions.columns import ColumnOrName, as_column, bind
 
 DURATION = "decimal(18,4)"
 DISPLAY_NUMBER = "decimal(18,2)"
@@ -32,13 +32,15 @@ def safe_number(name: str) -> Column:
 
 def whole_number(name: str) -> Column:
     """The named text column as a 64-bit integer: '12', '12.0' and '1.2e1' are 12; '7.5' and junk are null."""
-    cell, size = F.col(name), F.abs(safe_number(name))
-    exact = F.trim(cell).try_cast("decimal(38,19)")
-    return (
-        F.when(cell.rlike(_WHOLE_NUMBER), F.substring_index(cell, ".", 1).try_cast("bigint"))
-        .when(size.between(1, 1e19) & (exact == F.floor(exact)), exact.try_cast("bigint"))
-        .when((size == 0) & cell.rlike(_ZERO), 0)
-    )
+    cell = F.col(name)
+    exact = cell.try_cast("decimal(38,19)")
+
+    def in_other_notation(size: Column) -> Column:
+        is_whole = size.between(1, 1e19) & (exact == F.floor(exact))
+        return F.when(is_whole, exact.try_cast("bigint")).when((size == 0) & cell.rlike(_ZERO), 0)
+
+    plain = F.substring_index(cell, ".", 1).try_cast("bigint")
+    return F.when(cell.rlike(_WHOLE_NUMBER), plain).otherwise(bind(F.abs(safe_number(name)), in_other_notation))
 
 
 def is_integer(cell: ColumnOrName) -> Column:

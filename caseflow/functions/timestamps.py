@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from caseflow.functions.columns import ColumnOrName, as_column
+from caseflow.functions.columns import ColumnOrName, as_column, bind_sql
 from caseflow.functions.numbers import number_sql
 
 # Epoch units, finest first: the magnitude a column must exceed to be in that unit, and its digits below a second.
@@ -34,12 +34,12 @@ def wall_clock(moment: datetime) -> Column:
 
 def mixed_timestamp_sql(cell: str) -> str:
     """SQL for :func:`parse_mixed_timestamp`."""
-    number = number_sql(cell)
-    return f"""(CASE
-        WHEN {number} IS NULL THEN {_iso_sql(cell)}
-        WHEN {number} >= 1 AND {number} <= 100000 THEN {_counted_sql(cell, SERIAL_DAYS, _ANY_YEAR)}
-        WHEN {number} > 1e15 THEN {_counted_sql(cell, "ns", _ANY_YEAR)}
-    END)"""
+    by_form = f"""CASE
+        WHEN _number IS NULL THEN {_iso_sql(cell)}
+        WHEN _number >= 1 AND _number <= 100000 THEN {_counted_sql(cell, SERIAL_DAYS, _ANY_YEAR)}
+        WHEN _number > 1e15 THEN {_counted_sql(cell, "ns", _ANY_YEAR)}
+    END"""
+    return bind_sql("_number", number_sql(cell), by_form)
 
 
 def parse_mixed_timestamp(name: str) -> Column:
@@ -61,10 +61,8 @@ def parse_in_unit(name: str, unit: str) -> Column:
     if unit == TEXT:
         return F.expr(_iso_sql(cell))
     # Zero stands in for a cell such as '1e-999999999', which would take minutes to cast to a decimal.
-    return F.expr(f"""CASE
-        WHEN {number_sql(cell)} <> 0 THEN {_counted_sql(cell, unit, _PLAUSIBLE_YEARS)}
-        WHEN {number_sql(cell)} = 0 THEN {_counted_sql("0", unit, _PLAUSIBLE_YEARS)}
-    END""")
+    digits = bind_sql("_number", number_sql(cell), f"CASE WHEN _number = 0 THEN '0' WHEN _number <> 0 THEN {cell} END")
+    return F.expr(_counted_sql(digits, unit, _PLAUSIBLE_YEARS))
 
 
 def format_minute(moment: ColumnOrName) -> Column:
@@ -89,5 +87,5 @@ def _counted_sql(cell: str, unit: str, years: tuple[int, int]) -> str:
         seconds = f"(round(try_cast({cell} AS DECIMAL({places + 28},16)), {-places}) div {10**places})"
     limits = datetime(years[0], 1, 1), datetime(years[1], 12, 31, 23, 59, 59)
     first, last = (int((limit - epoch).total_seconds()) for limit in limits)
-    in_range = f"{seconds} BETWEEN {first} AND {last}"
-    return f"(CASE WHEN {in_range} THEN timestampadd(SECOND, {seconds}, {timestamp_sql(epoch)}) END)"
+    moment = f"timestampadd(SECOND, _seconds, {timestamp_sql(epoch)})"
+    return bind_sql("_seconds", seconds, f"CASE WHEN _seconds >= {first} AND _seconds <= {last} THEN {moment} END")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from caseflow.functions.text import canonical_key
 from caseflow.models.holdout import SPLIT, TEST, TRAIN, Comparison, in_split, split_name
-from caseflow.operators.cards import Places, label_municipality
+from caseflow.operators.cards import Places, with_municipality_label
 from caseflow.settings import CASE
 
 # The commonest traits get a weight each; a case with a rarer one is predicted from its other traits.
@@ -28,7 +28,7 @@ def case_examples(cases: DataFrame, places: Places) -> DataFrame:
         "year": F.year("fecha_inicio_tramite"),
     }
     days = F.when(F.isnotnull("fecha_decide"), F.col("dias_habiles_sgc"))
-    return label_municipality(cases, places).select(
+    return with_municipality_label(cases, places).select(
         CASE,
         split_name(days).alias(SPLIT),
         days.alias("actual_days"),

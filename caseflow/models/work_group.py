@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from caseflow.functions.text import canonical_key
 from caseflow.models.holdout import SPLIT, TEST, TRAIN, Comparison, in_split, split_name
-from caseflow.operators.work_groups import OFFICIAL_GROUPS, with_normalized_unit
+from caseflow.operators.work_groups import OFFICIAL_GROUPS, normalize_group
 from caseflow.settings import ROW
 from caseflow.sources.workspace import materialize
 
@@ -30,11 +30,8 @@ def task_examples(tasks: DataFrame) -> DataFrame:
     tokens = F.array_union(
         F.array(*(F.concat(F.lit(f"{field}="), value) for field, value in wholes.items())), F.split("name", " ")
     )
-    return (
-        with_normalized_unit(tasks, "estado_sgc", "unit")
-        .withColumn("name", canonical_key("tarea_nombre"))
-        .select(ROW, split_name(known).alias(SPLIT), known.alias("known_group"), tokens.alias("tokens"))
-    )
+    keyed = tasks.withColumns({"unit": normalize_group("estado_sgc"), "name": canonical_key("tarea_nombre")})
+    return keyed.select(ROW, split_name(known).alias(SPLIT), known.alias("known_group"), tokens.alias("tokens"))
 
 
 def fit(examples: DataFrame) -> PipelineModel | None:

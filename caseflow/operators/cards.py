@@ -5,14 +5,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.functions.columns import map_value
-from caseflow.functions.labels import NO_GROUP, NO_STAGE, NO_UNIT, place_key, place_label, place_name, title_es
+from caseflow.functions.labels import NO_GROUP, label_municipality, label_stage, label_unit, title_es
 from caseflow.functions.numbers import display_number, safe_round
 from caseflow.functions.text import fold_text, has_text
 from caseflow.functions.timestamps import format_minute
 from caseflow.operators.cases import is_counted
 from caseflow.operators.durations import DAYS, HOURS
-from caseflow.operators.joins import balanced_join, collect_config
+from caseflow.operators.joins import balanced_join, collect_config, measured
 from caseflow.operators.ordering import number_rows
 from caseflow.settings import CASE, POSITION, TASK_END, TASK_ORDER, TASK_START, WORK_GROUP
 
@@ -26,28 +25,22 @@ def official_places(place_names: DataFrame) -> Places:
     return dict(collect_config(place_names.select("name_key", "place_label"), "place names"))
 
 
-def label_municipality(df: DataFrame, places: Places, column: str = "municipio") -> DataFrame:
-    """Replace a coded or misspelt place name by its municipality's one label, never null."""
-    return (
-        df.withColumn(column, place_name(column))
-        .withColumn("_place_key", place_key(column))
-        .withColumn(column, place_label(F.col(column), F.col("_place_key"), map_value(places, "_place_key")))
-        .drop("_place_key")
-    )
+def with_municipality_label(df: DataFrame, places: Places) -> DataFrame:
+    """Replace the typed ``municipio`` by its label."""
+    return df.withColumn("municipio", label_municipality("municipio", places))
 
 
 def display_labels() -> dict[str, Column]:
     """The title-case labels of a staged task, by name."""
-    labels = {
+    return {
         "nombre": title_es("tarea_nombre"),
         "proceso": title_es("proceso"),
         "estado_tarea": title_es("estado_tarea"),
         "estado_tramite": title_es("estado_tramite"),
         "clase": title_es("clasificacion_permiso"),
-        "agrupacion": F.coalesce(title_es("agrupacion_sgc"), F.lit(NO_STAGE)),
-        "unidad": F.coalesce(title_es("estado_sgc"), F.lit(NO_UNIT)),
+        "agrupacion": label_stage("agrupacion_sgc"),
+        "unidad": label_unit("estado_sgc"),
     }
-    return {name: label.alias(name) for name, label in labels.items()}
 
 
 def dominant_group(tasks: DataFrame, order: Column) -> DataFrame:
@@ -86,7 +79,7 @@ def dominant_unit(tasks: DataFrame, order: Column) -> DataFrame:
 
 def card_fields(cases: DataFrame, places: Places) -> DataFrame:
     """What a card takes from the case mart alone, labelled and rounded."""
-    return label_municipality(cases, places).select(
+    return with_municipality_label(cases, places).select(
         CASE,
         "municipio",
         title_es("clasificacion_permiso").alias("clase"),
@@ -113,25 +106,22 @@ def with_step_numbers(tasks: DataFrame, keys_from: DataFrame | None = None) -> D
     return number_rows(tasks, TASK_ORDER, STEP, within=[CASE], keys_from=keys_from)
 
 
-def task_history(steps: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Numbered mart tasks with their work group, formatted for the detail card. Only ``keep`` columns pass besides."""
-    labels = display_labels()
-    return steps.select(
-        CASE,
-        STEP,
-        POSITION,
-        labels["nombre"],
-        format_minute(TASK_START).alias("inicio"),
-        format_minute(TASK_END).alias("fin"),
-        display_number(HOURS).alias("horas"),
-        display_number(DAYS).alias("dias"),
-        F.col(WORK_GROUP).alias("grupo"),
-        labels["agrupacion"],
-        labels["proceso"],
-        is_counted().cast("int").alias("contada"),
-        labels["estado_tarea"],
-        *keep,
-    )
+def step_figures() -> dict[str, Column]:
+    """The formatted times and durations of a mart task, and 1 or 0 for whether it counts, by name."""
+    return {
+        "inicio": format_minute(TASK_START),
+        "fin": format_minute(TASK_END),
+        "horas": display_number(HOURS),
+        "dias": display_number(DAYS),
+        "contada": is_counted().cast("int"),
+    }
+
+
+def task_history(steps: DataFrame) -> DataFrame:
+    """Numbered mart tasks with their work group, formatted for the detail card."""
+    fields = {**display_labels(), **step_figures(), "grupo": F.col(WORK_GROUP)}
+    shown = ("nombre", "inicio", "fin", "horas", "dias", "grupo", "agrupacion", "proceso", "contada", "estado_tarea")
+    return steps.select(CASE, STEP, POSITION, *(fields[name].alias(name) for name in shown))
 
 
 def find_cases(cases: DataFrame, case_ids: Sequence[int] | None = None, class_term: str | None = None) -> DataFrame:
@@ -148,6 +138,6 @@ def case_detail(cards: DataFrame, history: DataFrame) -> DataFrame:
     """Every step of the cases that have a card, with the card's main fields on each."""
     card = cards.select(CASE, "municipio", "clase", "estado", F.col("dias").alias("case_dias"), "lat", "lon")
     step_fields = ("nombre", "inicio", "fin", "horas", "grupo", "contada")
-    return balanced_join(history, card, [CASE], "inner", row_id=[CASE, STEP]).select(
+    return balanced_join(history, measured(card), [CASE], "inner", row_id=[CASE, STEP]).select(
         CASE, STEP, *card.drop(CASE).columns, *step_fields
     )

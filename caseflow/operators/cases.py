@@ -12,7 +12,7 @@ from caseflow.functions.columns import sort_key
 from caseflow.functions.numbers import total_duration
 from caseflow.functions.text import milestone_key
 from caseflow.operators.durations import DAYS, HOURS
-from caseflow.operators.joins import balanced_join
+from caseflow.operators.joins import balanced_join, measured
 from caseflow.settings import CASE, MILESTONES, POSITION, TASK_END, TASK_ORDER, TASK_START, VALID_POINT_BOX, Box
 
 ANCHOR = "orden_inicio_conteo"
@@ -63,7 +63,7 @@ def with_milestone_anchor(
         .groupBy(*scope, CASE)
         .agg(F.min("milestone")["position"].alias(ANCHOR))
     )
-    return balanced_join(tasks, anchors, [*scope, CASE])
+    return balanced_join(tasks, measured(anchors), [*scope, CASE])
 
 
 def task_mart(timed: DataFrame, milestones: Sequence[str] = MILESTONES, scope: Sequence[str] = ()) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The tables behind the map, derived from gold with the task rows labelled and ordered only once."""
+"""The tables behind the map, derived from gold with the task rows grouped and ordered only once."""
 
 from dataclasses import dataclass
 from functools import cached_property
@@ -6,22 +6,36 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caseflow.functions.labels import label_stage, title_es
 from caseflow.operators import cards, kpis
 from caseflow.operators.cards import STEP
 from caseflow.operators.cases import COUNTED_FLAG
-from caseflow.operators.dictionaries import Dictionaries, Scan
+from caseflow.operators.dictionaries import Dictionaries, Feed, Scan
 from caseflow.operators.durations import DAYS, HOURS
 from caseflow.operators.quality import require_same_count
 from caseflow.operators.work_groups import RuleSet, assign_groups
-from caseflow.settings import CASE, WORK_GROUP
+from caseflow.settings import CASE, POSITION, TASK_END, TASK_START, WORK_GROUP
 from caseflow.sources.workspace import materialize
 
-# The dictionary that codes each label. Cases and tasks share 'g' and 'a'.
-CARD_DICTIONARIES = {"municipio": "m", "grupo": "g", "unidad": "a", "clase": "c", "estado": "e", "origen": "o"}
-STEP_DICTIONARIES = {"nombre": "n", "grupo": "g", "agrupacion": "a", "proceso": "p", "estado_tarea": "et"}
-
-# Unformatted task columns that the cards and group statistics need besides the history.
-_RAW_COLUMNS = (WORK_GROUP, HOURS, DAYS, COUNTED_FLAG, "estado_sgc", "agrupacion_sgc")
+# The dictionary that codes each text. Cases and tasks share 'g' and 'a'.
+CARD_FEEDS = {
+    "municipio": Feed("m"),
+    "grupo": Feed("g"),
+    "unidad": Feed("a"),
+    "clase": Feed("c"),
+    "estado": Feed("e"),
+    "origen": Feed("o"),
+}
+STEP_FEEDS = {
+    "tarea_nombre": Feed("n", title_es),
+    WORK_GROUP: Feed("g"),
+    "agrupacion_sgc": Feed("a", label_stage),
+    "proceso": Feed("p", title_es),
+    "estado_tarea": Feed("et", title_es),
+}
+_GROUP_FEEDS = {"ranked_group": Feed("g")}
+
+_STEP_COLUMNS = (CASE, STEP, POSITION, TASK_START, TASK_END, HOURS, DAYS, COUNTED_FLAG, "estado_sgc", *STEP_FEEDS)
 
 
 @dataclass(frozen=True)
@@ -37,16 +51,10 @@ class Dashboard:
     @cached_property
     def _steps(self) -> DataFrame:
         grouped = assign_groups(self.task_mart, self.rules, self.group_map)
-        numbered = cards.with_step_numbers(grouped, keys_from=self.task_mart)
-        steps = materialize(cards.task_history(numbered, keep=_RAW_COLUMNS))
+        steps = materialize(cards.with_step_numbers(grouped, keys_from=self.task_mart).select(*_STEP_COLUMNS))
         require_same_count(self.task_mart, steps, "attaching work groups")
         return steps
 
-    @property
-    def history(self) -> DataFrame:
-        """Every case's formatted tasks."""
-        return self._steps.drop(*_RAW_COLUMNS)
-
     @cached_property
     def case_cards(self) -> DataFrame:
         """One formatted row per case."""
@@ -70,13 +78,27 @@ class Dashboard:
         case_then_step = F.col(CASE).cast("decimal(19,0)") * 10**15 + F.col(STEP)
         return Dictionaries.from_scans(
             [
-                card_scan(self.case_cards),
-                Scan(self.group_stats, F.col("rank_no"), {"g": "g"}),
-                Scan(self.history, case_then_step, STEP_DICTIONARIES),
+                Scan(self.case_cards, F.col(CASE), CARD_FEEDS),
+                Scan(self._ranked_groups, F.col("stats.rank_no"), _GROUP_FEEDS),
+                Scan(self._steps, case_then_step, STEP_FEEDS),
             ]
         )
 
+    @property
+    def coded_groups(self) -> DataFrame:
+        """The ranked work groups, each with its code ``i``."""
+        coded = self.dictionaries.encode(self._ranked_groups, _GROUP_FEEDS, list(_GROUP_FEEDS))
+        return coded.select(F.col("g").alias("i"), "stats.*")
 
-def card_scan(case_cards: DataFrame) -> Scan:
-    """The first scan of labels. Because it is the first, it alone settles the codes of the cards."""
-    return Scan(case_cards, F.col(CASE), CARD_DICTIONARIES)
+    @property
+    def coded_steps(self) -> DataFrame:
+        """Every case's formatted tasks, with codes for labels."""
+        return self.dictionaries.encode(self._steps, STEP_FEEDS, [CASE, STEP]).withColumns(cards.step_figures())
+
+    @cached_property
+    def n_steps(self) -> int:
+        return self._steps.count()
+
+    @property
+    def _ranked_groups(self) -> DataFrame:
+        return self.group_stats.select(F.col("g").alias("ranked_group"), F.struct("*").alias("stats"))

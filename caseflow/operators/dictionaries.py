@@ -1,6 +1,6 @@
 """Dictionary coding: short numbers in place of labels that repeat."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
@@ -13,73 +13,84 @@ from caseflow.operators.joins import balanced_join, union_all
 from caseflow.operators.ordering import number_rows
 from caseflow.sources.workspace import materialize
 
+_ENTRY = ["dictionary_name", "label"]
 _BYTES_PER_ENTRY = 48
 
 
+class Feed(NamedTuple):
+    """The dictionary that a column feeds, and how its texts become labels if they are not labels already."""
+
+    dictionary: str
+    label: Callable[[Column], Column] = lambda text: text
+
+
 class Scan(NamedTuple):
-    """Rows read in ascending order of a whole number, and the dictionary that each of their columns feeds."""
+    """Rows read in ascending order of a whole number, and what each text column feeds. No two scans share a column."""
 
     rows: DataFrame
     order: Column
-    feeds: Mapping[str, str]
+    feeds: Mapping[str, Feed]
 
 
 @dataclass(frozen=True)
 class Dictionaries:
-    """Named dictionaries as a table of ``dictionary_name``, ``code`` and ``label``.
+    """Named dictionaries, as a table of ``dictionary_name``, ``code`` and ``label`` for each ``text`` of a ``column``.
 
-    Free text can make a dictionary as long as the data, so each is broadcast only if its measured size allows.
+    Only distinct texts are ever labelled, and rows get their codes by joining on the text as typed. Free text can make
+    a dictionary as long as the data, so each is broadcast only if its measured size allows.
     """
 
-    entries: DataFrame
+    spellings: DataFrame
 
     @classmethod
     def from_scans(cls, scans: Sequence[Scan]) -> "Dictionaries":
         """Code the trimmed, non-blank labels from 0 in the order in which the scans, one after another, meet them."""
-        sightings = union_all([_first_sightings(scan).withColumn("scan", F.lit(n)) for n, scan in enumerate(scans)])
-        firsts = materialize(
-            sightings.groupBy("dictionary_name", trim_space("label").alias("label"))
-            .agg(F.min(F.struct("scan", "position")).alias("first"))
-            .select("dictionary_name", "label", "first.*")
-        ).where(F.col("label") != "")
-        numbered = number_rows(firsts, ["scan", "position", "label"], "number", within=["dictionary_name"])
-        code = (F.col("number") - 1).cast("int").alias("code")
-        return cls(materialize(numbered.select("dictionary_name", code, "label")))
-
-    def encode(self, df: DataFrame, feeds: Mapping[str, str], row_id: Sequence[str]) -> DataFrame:
-        """Replace each label column, in its place, by its codes under the dictionary's name. Blank has no code."""
-        trimmed = df.withColumns({column: trim_space(column) for column in feeds})
-        return self._translate(trimmed, [(name, column, name) for column, name in feeds.items()], "label", row_id)
-
-    def decode(self, df: DataFrame, feeds: Mapping[str, str], row_id: Sequence[str]) -> DataFrame:
-        """The reverse of :meth:`encode`."""
-        return self._translate(df, [(name, name, column) for column, name in feeds.items()], "code", row_id)
-
-    def _translate(
-        self, df: DataFrame, swaps: Sequence[tuple[str, str, str]], known: str, row_id: Sequence[str]
-    ) -> DataFrame:
-        wanted = "code" if known == "label" else "label"
-        columns = df.columns
-        for name, old, new in swaps:
-            entries = self.entries.where(F.col("dictionary_name") == name).select(known, wanted).toDF(old, new)
-            df = balanced_join(df, entries, [old], row_id=row_id, facts_bytes=self._sizes.get(name, 0))
-            columns[columns.index(old)] = new
-        return df.select(*columns)
+        sightings = materialize(union_all([_first_sightings(scan, turn) for turn, scan in enumerate(scans)]))
+        firsts = sightings.where(F.col("label") != "").groupBy(*_ENTRY).agg(F.min("seen").alias("seen"))
+        numbered = number_rows(firsts, ["seen", "label"], "number", within=["dictionary_name"])
+        codes = numbered.select(*_ENTRY, (F.col("number") - 1).cast("int").alias("code"))
+        return cls(materialize(balanced_join(sightings.drop("seen"), codes, _ENTRY, "inner", row_id=["text"])))
+
+    @property
+    def entries(self) -> DataFrame:
+        """One row per dictionary and code, with its label."""
+        return self.spellings.select("dictionary_name", "code", "label").distinct()
+
+    def encode(self, df: DataFrame, feeds: Mapping[str, Feed], row_id: Sequence[str]) -> DataFrame:
+        """Replace each text column by its codes, under the dictionary's name. A blank label has no code."""
+        for column, feed in feeds.items():
+            codes = self.spellings.where(F.col("column") == column).select("text", "code").toDF(column, feed.dictionary)
+            df = balanced_join(df, codes, [column], row_id=row_id, facts_bytes=self._sizes.get(column, 0)).drop(column)
+        return df
 
     @cached_property
     def _sizes(self) -> dict[str, int]:
-        size = F.sum(F.octet_length("label") + _BYTES_PER_ENTRY)
-        return dict(self.entries.groupBy("dictionary_name").agg(size).collect())
+        size = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _BYTES_PER_ENTRY)
+        return dict(self.spellings.groupBy("column").agg(size).collect())
+
+
+def decode(df: DataFrame, entries: DataFrame, labels: Mapping[str, str], row_id: Sequence[str]) -> DataFrame:
+    """Replace code columns, in their place, by labels. ``labels`` maps dictionary names to the columns to make."""
+    columns = [labels.get(name, name) for name in df.columns]
+    for name, column in labels.items():
+        entry = entries.where(F.col("dictionary_name") == name).select("code", "label").toDF(name, column)
+        df = balanced_join(df, entry, [name], row_id=row_id)
+    return df.select(*columns)
 
 
-def _first_sightings(scan: Scan) -> DataFrame:
-    cells = (
-        F.struct(F.lit(name).alias("dictionary_name"), F.col(column).alias("label"))
-        for column, name in scan.feeds.items()
+def _first_sightings(scan: Scan, turn: int) -> DataFrame:
+    """Each distinct text of the scan's columns with its label, and when it is first ``seen``."""
+    cells = (F.struct(F.lit(column).alias("column"), F.col(column).alias("text")) for column in scan.feeds)
+    entries = (
+        F.when(F.col("column") == column, F.array(F.lit(feed.dictionary), trim_space(feed.label(F.col("text")))))
+        for column, feed in scan.feeds.items()
     )
+    seen = F.struct(F.lit(turn).alias("turn"), F.min("position").cast("decimal(38,0)").alias("position"))
     return (
         scan.rows.select(scan.order.alias("position"), *scan.feeds)
         .select("position", F.inline(F.array(*cells)))
-        .groupBy("dictionary_name", "label")
-        .agg(F.min("position").cast("decimal(38,0)").alias("position"))
+        .groupBy("column", "text")
+        .agg(seen.alias("seen"))
+        .withColumn("entry", F.coalesce(*entries))
+        .select("column", "text", "seen", *(F.col("entry")[index].alias(name) for index, name in enumerate(_ENTRY)))
     )

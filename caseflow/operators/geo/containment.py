@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from caseflow.functions.geometry import EDGES, envelope, segments
 from caseflow.functions.projection import Grid
 from caseflow.functions.text import fold_text
-from caseflow.operators.cards import Places, label_municipality
+from caseflow.operators.cards import Places, with_municipality_label
 from caseflow.operators.cases import located
-from caseflow.operators.joins import balanced_join, union_all
+from caseflow.operators.joins import balanced_join, measured, union_all
 from caseflow.operators.ordering import number_rows
 from caseflow.settings import CASE
 from caseflow.sources.workspace import materialize
@@ -36,7 +36,7 @@ def locate_cases(cases: DataFrame, municipalities: DataFrame, urban: DataFrame,
     built_up = first_containing(points, urban.withColumn("rank", F.xxhash64("fid")))
     joined = balanced_join(placed, borders.withColumnRenamed("rank", "municipality_fid"), POINT, row_id=[CASE])
     joined = balanced_join(joined, built_up, POINT, row_id=[CASE])
-    return label_municipality(joined, places).select(
+    return with_municipality_label(joined, places).select(
         CASE,
         "municipality_fid",
         "mpnombre",
@@ -56,7 +56,7 @@ def first_containing(points: DataFrame, polygons: DataFrame, *attributes: str) -
     for limit in _wave_limits(polygons):
         found.append(materialize(_containing(points, polygons.where(rank <= limit), attributes)))
         points, polygons = materialize(points.join(found[-1], POINT, "left_anti")), polygons.where(rank > limit)
-    return union_all([*found, _containing(points, polygons, attributes)])
+    return measured(union_all([*found, _containing(points, polygons, attributes)]))
 
 
 def _wave_limits(polygons: DataFrame) -> list[int]:

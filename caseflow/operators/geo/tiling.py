@@ -14,6 +14,7 @@ from caseflow.operators.components import with_components
 from caseflow.operators.geo.features import clip_features, simplify_features
 from caseflow.operators.joins import balanced_join
 from caseflow.settings import BASEMAP_BOX, BASEMAP_ZOOM, CASE, Box
+from caseflow.sources.tables import one_row
 from caseflow.sources.workspace import materialize
 
 TILE = ["tile_x", "tile_y"]
@@ -45,7 +46,7 @@ def cut_into_tiles(features: DataFrame, tolerance: Column, zooms: Sequence[int])
 
 def basemap_tiles(cases: DataFrame, box: Box = BASEMAP_BOX, zoom: int = BASEMAP_ZOOM) -> DataFrame:
     """The tiles that cover a box, with their bounds, their place in the mosaic and the located cases on each."""
-    area = cases.sparkSession.range(1, numPartitions=1).withColumns({k: F.lit(v) for k, v in asdict(box).items()})
+    area = one_row(cases.sparkSession).withColumns({edge: F.lit(value) for edge, value in asdict(box).items()})
     corner = tile_of(F.lit(box.north), F.lit(box.west), zoom)
     counts = _on_tiles(cases, zoom).groupBy(*TILE).agg(F.count("*").alias("n_cases"))
     return (

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from caseflow.functions.numbers import quotient
 from caseflow.settings import ROW
+from caseflow.sources.workspace import materialize
 
 MAX_CONFIG_ROWS = 20_000
 
@@ -36,9 +37,20 @@ def collect_config(df: DataFrame, what: str, max_rows: int = MAX_CONFIG_ROWS) ->
     return rows
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """A cautious estimate of the frame's size in memory, from the optimizer's statistics. No job is run."""
-    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() * _ESTIMATE_MARGIN
+def fits_broadcast(df: DataFrame, known_bytes: int | None = None) -> bool:
+    """Whether a frame's size, known or else estimated cautiously, is within the session's broadcast threshold."""
+    if known_bytes is None:
+        known_bytes = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() * _ESTIMATE_MARGIN
+    return known_bytes <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def measured(summary: DataFrame) -> DataFrame:
+    """Compute a summary of a large table now, so that its true size decides how it is joined.
+
+    The optimizer takes a filter or an aggregate to be about as large as its input, and would shuffle the other side
+    before finding out otherwise.
+    """
+    return summary if fits_broadcast(summary) else materialize(summary)
 
 
 def balanced_join(
@@ -56,11 +68,11 @@ def balanced_join(
     apart, and only the facts of those keys are copied. ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'.
     """
     keys = list(keys)
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if (estimated_bytes(facts) if facts_bytes is None else facts_bytes) <= threshold:
+    if fits_broadcast(facts, facts_bytes):
         facts = F.broadcast(facts)
     else:
         rows, facts = _salt_hot_keys(rows, facts, keys, row_id)
+        facts = facts.hint("merge")
         keys.append("_salt")
     renamed = {key: f"_matched_{key}" for key in keys}
     same_key = reduce(and_, (F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()))

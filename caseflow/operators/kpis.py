@@ -7,10 +7,10 @@ from caseflow.functions.labels import NO_GROUP
 from caseflow.functions.numbers import DURATION, exact_mean, exact_ratio, total_duration
 from caseflow.functions.text import fold_text
 from caseflow.operators import work_groups
-from caseflow.operators.cards import Places, label_municipality
+from caseflow.operators.cards import Places, with_municipality_label
 from caseflow.operators.cases import is_counted, located
 from caseflow.operators.durations import DAYS, HOURS, is_timed
-from caseflow.operators.joins import balanced_join, union_all
+from caseflow.operators.joins import balanced_join, measured, union_all
 from caseflow.operators.ordering import top_ranked
 from caseflow.settings import CASE, ROW, TASK_START, WORK_GROUP
 from caseflow.sources.workspace import materialize
@@ -48,7 +48,7 @@ def case_profile(cases: DataFrame) -> DataFrame:
 
 def headline_kpis(cases: DataFrame, groups: DataFrame, places: Places) -> DataFrame:
     """The dashboard's one row of headline figures. ``groups`` has one column with the work groups that occur."""
-    of_cases = label_municipality(cases, places).agg(
+    of_cases = with_municipality_label(cases, places).agg(
         F.count("*").alias("n"),
         F.count("latitud").alias("gps"),
         F.countDistinct("municipio").alias("mun"),
@@ -75,7 +75,7 @@ def group_stats(tasks: DataFrame, cases: DataFrame) -> DataFrame:
         *(F.count(value).alias(f"n_{name}") for name, value in measures.items()),
     )
     totals = (
-        balanced_join(per_case, located(cases).select(CASE, "latitud"), [CASE], row_id=["g", CASE])
+        balanced_join(per_case, measured(located(cases).select(CASE, "latitud")), [CASE], row_id=["g", CASE])
         .groupBy("g")
         .agg(
             F.sum("nt").alias("nt"),
@@ -92,7 +92,7 @@ def case_kpi_totals(cases: DataFrame, places: Places) -> DataFrame:
     dimensions = ("municipio", "clase", "anio")
     year = F.coalesce(F.col("anio_inicio").cast("string"), F.lit(""))
     totals = (
-        label_municipality(cases, places)
+        with_municipality_label(cases, places)
         .withColumns({"clase": fold_text("clasificacion_permiso"), "anio": year})
         .cube(*dimensions)
         .agg(
@@ -122,7 +122,7 @@ def case_time_by_group(tasks: DataFrame) -> DataFrame:
 
 def slowest_cases(tasks: DataFrame, cases: DataFrame, places: Places, count: int = 10) -> DataFrame:
     """The cases with most counted days in each municipality, each with its longest counted task."""
-    timed = label_municipality(cases.where(F.isnotnull(CASE_DAYS)), places)
+    timed = with_municipality_label(cases.where(F.isnotnull(CASE_DAYS)), places)
     slowest = top_ranked(timed, ["municipio"], [F.desc(CASE_DAYS), CASE], count)
     longest = (
         tasks.where(is_timed() & is_counted())

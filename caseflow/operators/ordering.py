@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from caseflow.functions.columns import sort_key
+from caseflow.functions.columns import bind, sort_key
 
 MIN_ROWS_PER_SLICE = 5_000
 _MAX_SLICES = 20_000
@@ -96,19 +96,23 @@ def _slicer(df: DataFrame, columns: Sequence[str]) -> Column | None:
         .limit(2 * n_samples)
     )
     cuts = F.filter(F.sort_array(F.collect_list("key")), lambda _, index: index % _SAMPLES_PER_SLICE == 0)
-    as_json = sample.agg(F.to_json(cuts)).first()[0]
-    return _cuts_passed(sort_key(columns), F.from_json(F.lit(as_json), ArrayType(sample.schema["key"].dataType)))
+    as_json, n_cuts = sample.agg(F.to_json(cuts), F.size(cuts)).first()
+    constant = F.sort_array(F.from_json(F.lit(as_json), ArrayType(sample.schema["key"].dataType)))
+    return _cuts_passed(sort_key(columns), constant, n_cuts)
 
 
-def _cuts_passed(key: Column, cut_points: Column) -> Column:
-    """How many of a constant array's cut points lie at or before ``key``, by binary search."""
-    cuts = F.sort_array(cut_points)
-    strides = F.transform(F.sequence(F.floor(F.log2(F.size(cuts) + 1)), F.lit(0)), lambda n: F.pow(2, n).cast("int"))
+def _cuts_passed(key: Column, cuts: Column, n_cuts: int) -> Column:
+    """How many of the sorted cut points lie at or before ``key``, by binary search."""
+    strides = F.lit([2**power for power in reversed(range(n_cuts.bit_length() or 1))])
 
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.try_element_at(cuts, passed + stride) <= key, passed + stride).otherwise(passed)
+    def search(value: Column) -> Column:
+        return F.aggregate(
+            strides,
+            F.lit(0),
+            lambda n, stride: F.when(F.try_element_at(cuts, n + stride) <= value, n + stride).otherwise(n),
+        )
 
-    return F.aggregate(strides, F.lit(0), advance)
+    return bind(key, search)
 
 
 def _carry(sliced: DataFrame, keys: Sequence[str], summary: Column, fold: Callable[[str], Column]) -> DataFrame:

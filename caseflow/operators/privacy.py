@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.functions.text import canonical_key
-from caseflow.operators.joins import balanced_join, collect_config
+from caseflow.operators.joins import balanced_join, collect_config, measured
 
 
 def rows_naming_people(df: DataFrame, text: str, people: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def rows_naming_people(df: DataFrame, text: str, people: DataFrame) -> DataFrame
         .agg(F.count("*").cast("int").alias("n_names"))
     )
     rows = df.select(*df.drop(text).columns, _fingerprint(text))
-    return balanced_join(rows, hits, ["_fingerprint"], "inner").drop("_fingerprint")
+    return balanced_join(rows, measured(hits), ["_fingerprint"], "inner").drop("_fingerprint")
 
 
 def _fingerprint(text: str) -> Column:

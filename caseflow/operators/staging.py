@@ -2,11 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from caseflow.functions.numbers import safe_number
-from caseflow.functions.timestamps import parse_mixed_timestamp
+from caseflow.functions.numbers import number_sql
+from caseflow.functions.timestamps import mixed_timestamp_sql
 from caseflow.sources.tables import DATE_COLUMNS
 
 DAY_OFF = "fecha_no_laborable"
@@ -53,23 +52,23 @@ def stage_tasks(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """
     types = {name.lower(): kind for name, kind in bronze.dtypes}
 
-    def staged(name: str) -> Column:
+    def staged(name: str) -> str:
         if name in _COORDINATES:
-            return safe_number(name)
+            return number_sql(name)
         if name in DATE_COLUMNS and types.get(name) != "timestamp_ntz":
-            return parse_mixed_timestamp(name)
-        return F.col(name)
+            return mixed_timestamp_sql(f"string({name})")
+        return name
 
-    return bronze.select(*(staged(name).alias(silver) for name, silver in TASK_NAMES.items()), *keep)
+    return bronze.selectExpr(*(f"{staged(name)} AS {silver}" for name, silver in TASK_NAMES.items()), *keep)
 
 
 def stage_calendar(bronze: DataFrame) -> DataFrame:
     """Every listed day off under the silver names, reduced to its date."""
-    return bronze.select(
-        F.col("id_nolaboral").alias("id_nolaboral"),
-        F.col("d_dia").cast("date").alias(DAY_OFF),
-        F.col("year_num").alias("anio"),
-        F.col("month_num").alias("mes"),
-        F.col("day_num").alias("dia"),
-        F.col("weekday_num").alias("dia_semana"),
+    return bronze.selectExpr(
+        "id_nolaboral",
+        f"date(d_dia) AS {DAY_OFF}",
+        "year_num AS anio",
+        "month_num AS mes",
+        "day_num AS dia",
+        "weekday_num AS dia_semana",
     )

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.functions.columns import map_value
+from caseflow.functions.columns import ColumnOrName, bind, map_value
 from caseflow.functions.labels import NO_GROUP
 from caseflow.functions.text import canonical_key, fold_text, has_text, tidy_text
 from caseflow.operators.joins import balanced_join, collect_config
@@ -90,17 +90,17 @@ def _first_group(candidates: Iterable[Column]) -> Column:
     return F.coalesce(*candidates, F.lit(None).cast("string"))
 
 
-def with_normalized_unit(df: DataFrame, unit: str, name: str) -> DataFrame:
-    """Add the official group that a unit's spelling stands for. Unknown units pass through tidied; blank is null."""
-    key = F.col("_unit_key")
-    official = (
-        F.when(key.contains("ambiental") & key.contains("gestion control"), CONTROL)
-        .when(key.contains("ambiental") & key.contains("gestion juridica"), LEGAL)
-        .otherwise(map_value(UNIT_ALIASES, key))
-    )
-    unknown = tidy_text(unit)
-    group = F.coalesce(official, F.when(unknown != "", unknown))
-    return df.withColumn("_unit_key", canonical_key(unit)).select(*df.columns, group.alias(name))
+def normalize_group(unit: ColumnOrName) -> Column:
+    """The official group that a unit's spelling stands for. An unknown unit passes through tidied; blank is null."""
+
+    def official(key: Column) -> Column:
+        return (
+            F.when(key.contains("ambiental") & key.contains("gestion control"), CONTROL)
+            .when(key.contains("ambiental") & key.contains("gestion juridica"), LEGAL)
+            .otherwise(map_value(UNIT_ALIASES, key))
+        )
+
+    return F.coalesce(bind(canonical_key(unit), official), bind(tidy_text(unit), lambda text: F.when(text != "", text)))
 
 
 def with_task_key(tasks: DataFrame) -> DataFrame:
@@ -117,17 +117,21 @@ def classify_work_group(tasks: DataFrame, rules: RuleSet, signers: DataFrame | N
     steps = {
         "override": rules.by_name("override", name),
         "signer": F.col("_signer_group"),
-        "unit": F.col("_unit_group"),
+        "unit": normalize_group("estado_sgc"),
         "fallback": rules.by_name("fallback", name),
         "contains": rules.by_fragment(name),
         "process": rules.by_process(name, canonical_key("proceso_tarea")),
         UNDECIDED: F.lit(NO_GROUP),
     }
-    decided_by = F.coalesce(*(F.when(group.isNotNull(), step) for step, group in steps.items()))
+
+    def outcome(step: str) -> Column:
+        return bind(steps[step], lambda g: F.when(g.isNotNull(), F.array(g, F.lit(step))))
+
     return (
-        with_normalized_unit(_with_signer_group(with_task_key(tasks), signers), "estado_sgc", "_unit_group")
-        .withColumns({WORK_GROUP: F.coalesce(*steps.values()), "decided_by": decided_by})
-        .drop(EMPLOYEE, "_signer", "_signer_group", "_unit_group")
+        _with_signer_group(with_task_key(tasks), signers)
+        .withColumn("_outcome", F.coalesce(*map(outcome, steps)))
+        .withColumns({WORK_GROUP: F.col("_outcome")[0], "decided_by": F.col("_outcome")[1]})
+        .drop(EMPLOYEE, "_signer", "_signer_group", "_outcome")
     )
 
 
@@ -145,7 +149,7 @@ def _with_signer_group(tasks: DataFrame, signers: DataFrame | None) -> DataFrame
         .agg(F.min(F.struct("list_rank", "work_group"))["work_group"].alias("_signer_group"))
         .where(F.col("_signer") != "")
     )
-    signed = tasks.withColumn("_signer", F.when(F.col(TASK_NAME) == SIGNING_TASK, fold_text(EMPLOYEE)))
+    signed = tasks.withColumn("_signer", F.when(F.col(TASK_NAME) == SIGNING_TASK, bind(F.col(EMPLOYEE), fold_text)))
     collect_config(signers.select(), "signers")
     return signed.join(F.broadcast(groups), "_signer", "left")
 

@@ -27,8 +27,8 @@ def text_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """The official work group that each task's unit stands for. Unknown units pass through."""
-    tasks = read_table(spark, data_dir, "permit_tasks").select(ROW, "estadosgc")
-    return work_groups.with_normalized_unit(tasks, "estadosgc", "work_group").drop("estadosgc")
+    tasks = read_table(spark, data_dir, "permit_tasks")
+    return tasks.select(ROW, work_groups.normalize_group("estadosgc").alias("work_group"))
 
 
 def classify_work_group(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,14 +60,15 @@ def suggest_group_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def display_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every task's attributes as Spanish title-case labels."""
-    return Inputs(spark, data_dir).staged_tasks.select(ROW, *cards.display_labels().values())
+    shown = cards.display_labels()
+    return Inputs(spark, data_dir).staged_tasks.withColumns(shown).select(ROW, *shown)
 
 
 def municipality_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every task's coded or misspelt place reduced to its municipality's one label."""
     inputs = Inputs(spark, data_dir)
-    places = inputs.table("permit_tasks").select(ROW, "municipio")
-    return cards.label_municipality(places, inputs.places).withColumnRenamed("municipio", "municipio_label")
+    label = labels.label_municipality("municipio", inputs.places)
+    return inputs.table("permit_tasks").select(ROW, label.alias("municipio_label"))
 
 
 def group_families(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,8 +80,7 @@ def export_cases_payload(spark: SparkSession, data_dir: str, out_dir: str | None
     """Write only the coded case rows with their dictionaries, and return the rows as written."""
     path = f"{output_folder(spark, out_dir)}/cases_payload"
     with discarding_intermediates(spark):
-        dashboard = _dashboard(Inputs(spark, data_dir))
-        documents.write_sections(documents.case_sections(dashboard.case_cards, dashboard.dictionaries), path)
+        documents.write_sections(documents.case_sections(_dashboard(Inputs(spark, data_dir))), path)
     return documents.Export.read(spark, path).coded_cases()
 
 
@@ -89,8 +88,7 @@ def export_tasks_payload(spark: SparkSession, data_dir: str, out_dir: str | None
     """Write only the coded task histories with their dictionaries, and return the tasks as written."""
     path = f"{output_folder(spark, out_dir)}/tasks_payload"
     with discarding_intermediates(spark):
-        dashboard = _dashboard(Inputs(spark, data_dir))
-        documents.write_sections(documents.task_sections(dashboard.history, dashboard.dictionaries), path)
+        documents.write_sections(documents.task_sections(_dashboard(Inputs(spark, data_dir))), path)
     return documents.Export.read(spark, path).coded_tasks()
 
 
@@ -109,4 +107,4 @@ def _task_history(inputs: Inputs) -> DataFrame:
 
 
 def _dashboard(inputs: Inputs) -> Dashboard:
-    return Dashboard(inputs.task_mart, inputs.case_mart, inputs.group_map, inputs.rules, inputs.places)
+    return Dashboard(inputs.task_mart, materialize(inputs.case_mart), inputs.group_map, inputs.rules, inputs.places)

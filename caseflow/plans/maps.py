@@ -16,7 +16,7 @@ from caseflow.plans.inputs import Inputs, output_folder
 from caseflow.settings import BASEMAP_BOX, BASEMAP_ZOOM, Box
 from caseflow.sources import geojson
 from caseflow.sources.snapshots import store, write_lines
-from caseflow.sources.tables import read_table
+from caseflow.sources.tables import one_row, read_table
 from caseflow.sources.workspace import discarding_intermediates, materialize
 
 log = logging.getLogger(__name__)
@@ -60,7 +60,7 @@ def layer_bounds(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Each layer's extent and how many of its features touch the mapped area, also written as bounds files."""
     # A row without a fid keeps a layer in the result even if its table is empty.
     names = [F.struct(F.lit(name).alias("layer"), F.lit(grid.crs).alias("crs")) for name, grid in LAYER_GRIDS.items()]
-    every_layer = spark.range(1, numPartitions=1).select(F.inline(F.array(*names)))
+    every_layer = one_row(spark).select(F.inline(F.array(*names)))
     bounds = materialize(features.layer_bounds(union_all([_all_layers(spark, data_dir), every_layer])))
     geojson.write_layer_bounds(bounds, f"{output_folder(spark, out_dir)}/map/bounds")
     return bounds

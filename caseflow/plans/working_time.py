@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caseflow.functions.columns import fenced
 from caseflow.functions.sql import register_sql_functions
 from caseflow.functions.timestamps import wall_clock
 from caseflow.functions.worktime import weekdays_between
@@ -65,7 +66,8 @@ def sql_time_functions(spark: SparkSession, data_dir: str) -> DataFrame:
 def preview_timed_tasks(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """The first few tasks that took working time, as a quick look at a fresh build."""
     order = [F.asc_nulls_last(name) for name in (CASE, *TASK_ORDER)]
-    first = Inputs(spark, data_dir).timed_tasks.where(F.col(HOURS) > 0).orderBy(*order).limit(count)
+    timed = Inputs(spark, data_dir).timed_tasks.withColumn(HOURS, fenced(F.col(HOURS)))
+    first = timed.where(F.col(HOURS) > 0).orderBy(*order).limit(count)
     return top_ranked(first, [], order, count).select(
         "rank_no", CASE, POSITION, "tarea_nombre", TASK_START, TASK_END, HOURS, DAYS
     )

@@ -10,6 +10,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every column expression costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The JVM never compiles a longer method, and interpreting one is several times slower than not fusing the stage.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A refresh compiles several hundred classes and reuses them from one extract to the next.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }

@@ -15,7 +15,7 @@ one; the other sections use shard 0. A long history continues over several lines
 """
 
 import logging
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -24,12 +24,12 @@ from pyspark.sql import functions as F
 
 from caseflow.functions.numbers import DISPLAY_NUMBER, quotient
 from caseflow.operators.cards import STEP
-from caseflow.operators.dashboard import CARD_DICTIONARIES, STEP_DICTIONARIES, Dashboard
-from caseflow.operators.dictionaries import Dictionaries
-from caseflow.operators.joins import union_all
+from caseflow.operators.dashboard import CARD_FEEDS, Dashboard
+from caseflow.operators.dictionaries import decode
+from caseflow.operators.joins import measured, union_all
 from caseflow.settings import CASE, POSITION
 from caseflow.sources.snapshots import replacing, require_complete
-from caseflow.sources.tables import empty_table
+from caseflow.sources.tables import empty_table, one_row
 from caseflow.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -66,7 +66,13 @@ TASK_FIELDS = {
     "contada": "int",
     "et": "int",
 }
-SECTIONS = {CASES: ("kpis", "grupos", "t", *CARD_DICTIONARIES.values()), TASKS: ("x", *STEP_DICTIONARIES.values())}
+
+# The dictionaries of each document, and the label that each stands for there.
+LABELS = {
+    CASES: {feed.dictionary: column for column, feed in CARD_FEEDS.items()},
+    TASKS: {"n": "nombre", "g": "grupo", "a": "agrupacion", "p": "proceso", "et": "estado_tarea"},
+}
+SECTIONS = {CASES: ("kpis", "grupos", "t", *LABELS[CASES]), TASKS: ("x", *LABELS[TASKS])}
 
 STEPS_PER_LINE = 1_000
 _STEPS_PER_SHARD = 100_000
@@ -76,36 +82,23 @@ _LINES = "value string, document string, section string, shard int"
 
 def export_dashboard(dashboard: Dashboard, path: str, sources: Sequence[str]) -> None:
     """Replace the export at ``path`` with both documents, in one write."""
-    dictionaries, stats = dashboard.dictionaries, dashboard.group_stats
-    coded = dictionaries.encode(stats.select(F.col("g").alias("name"), F.struct("*").alias("stats")), {"name": "g"}, ["name"])
-    groups = coded.select(F.col("g").alias("i"), "stats.*")
-    write_sections(
-        [
-            _summary(dashboard.headline_kpis, sources),
-            _section(groups, CASES, "grupos", _json_object(*groups.columns)),
-            *case_sections(dashboard.case_cards, dictionaries),
-            *task_sections(dashboard.history, dictionaries),
-        ],
-        path,
-    )
+    groups = _section(dashboard.coded_groups, CASES, "grupos", _json_object("*"))
+    summary = _summary(dashboard.headline_kpis, sources)
+    write_sections([summary, groups, *case_sections(dashboard), *task_sections(dashboard)], path)
 
 
-def case_sections(case_cards: DataFrame, dictionaries: Dictionaries) -> list[DataFrame]:
+def case_sections(dashboard: Dashboard) -> list[DataFrame]:
     """The lines of the case rows and of their dictionaries."""
-    coded = dictionaries.encode(case_cards, CARD_DICTIONARIES, [CASE])
-    return [
-        _section(coded, CASES, "t", _json_array(CASE_FIELDS)),
-        _dictionary_sections(dictionaries, CASES, CARD_DICTIONARIES.values()),
-    ]
+    coded = dashboard.dictionaries.encode(dashboard.case_cards, CARD_FEEDS, [CASE])
+    return [_section(coded, CASES, "t", _json_array(CASE_FIELDS)), _dictionary_sections(dashboard, CASES)]
 
 
-def task_sections(history: DataFrame, dictionaries: Dictionaries) -> list[DataFrame]:
+def task_sections(dashboard: Dashboard) -> list[DataFrame]:
     """The lines of the task histories and of their dictionaries."""
-    shards = min(history.count() // _STEPS_PER_SHARD + 1, _MAX_SHARDS)
+    steps, shards = dashboard.coded_steps, min(dashboard.n_steps // _STEPS_PER_SHARD + 1, _MAX_SHARDS)
     in_order = F.sort_array(F.collect_list(F.struct(STEP, "task")))["task"]
     lines = (
-        dictionaries.encode(history, STEP_DICTIONARIES, [CASE, STEP])
-        .select(
+        steps.select(
             CASE,
             STEP,
             _json_array(TASK_FIELDS).alias("task"),
@@ -120,9 +113,9 @@ def task_sections(history: DataFrame, dictionaries: Dictionaries) -> list[DataFr
     )
     record = F.format_string('{"id":%s,"from":%s,"x":[%s]}', CASE, "first_step", "tasks")
     return [
-        _section(history.sparkSession.range(1, numPartitions=1), TASKS, "header", _json_object(F.lit(shards).alias("shards"))),
+        _section(one_row(steps.sparkSession), TASKS, "header", _json_object(F.lit(shards).alias("shards"))),
         _section(lines, TASKS, "x", record, shard=F.col("shard")),
-        _dictionary_sections(dictionaries, TASKS, STEP_DICTIONARIES.values()),
+        _dictionary_sections(dashboard, TASKS),
     ]
 
 
@@ -172,21 +165,18 @@ class Export:
         case_id = F.get_json_object("value", "$.id").cast("bigint").alias(CASE)
         return self.section(TASKS, "x").groupBy(case_id).agg(F.sum(_tasks_on_line()).alias("n_history"))
 
-    def dictionaries(self, document: str) -> Dictionaries:
-        """The dictionaries written with a document."""
-        names = (CARD_DICTIONARIES if document == CASES else STEP_DICTIONARIES).values()
-        values = self.section(document, *names).withColumn("values", F.from_json("value", "array<string>"))
-        return Dictionaries(
-            values.select(F.col("section").alias("dictionary_name"), *_typed({"code": "int", "label": "string"}))
-        )
+    def dictionaries(self, document: str) -> DataFrame:
+        """The entries of the dictionaries written with a document."""
+        values = self.section(document, *LABELS[document]).withColumn("values", F.from_json("value", "array<string>"))
+        return values.select(F.col("section").alias("dictionary_name"), *_typed({"code": "int", "label": "string"}))
 
     def case_cards(self) -> DataFrame:
         """The cases with their labels restored."""
-        return self.dictionaries(CASES).decode(self.coded_cases(), CARD_DICTIONARIES, [CASE])
+        return decode(self.coded_cases(), measured(self.dictionaries(CASES)), LABELS[CASES], [CASE])
 
     def history(self) -> DataFrame:
         """The tasks with their labels restored."""
-        return self.dictionaries(TASKS).decode(self.coded_tasks(), STEP_DICTIONARIES, [CASE, STEP])
+        return decode(self.coded_tasks(), measured(self.dictionaries(TASKS)), LABELS[TASKS], [CASE, STEP])
 
     def group_stats(self) -> DataFrame:
         """The ranked work groups."""
@@ -203,7 +193,7 @@ class Export:
             (F.octet_length("value") + 1).alias("n_bytes"),
         )
         expected = [
-            written.sparkSession.range(1, numPartitions=1).select(
+            one_row(written.sparkSession).select(
                 F.lit(document).alias("document_name"), F.explode(F.lit(list(names))).alias("section_name")
             )
             for document, names in SECTIONS.items()
@@ -243,8 +233,8 @@ def _summary(kpis: DataFrame, sources: Sequence[str]) -> DataFrame:
     return _section(kpis.select(F.explode(both)), CASES, F.col("key"), F.col("value"))
 
 
-def _dictionary_sections(dictionaries: Dictionaries, document: str, names: Iterable[str]) -> DataFrame:
-    entries = dictionaries.entries.where(F.col("dictionary_name").isin(*names))
+def _dictionary_sections(dashboard: Dashboard, document: str) -> DataFrame:
+    entries = dashboard.dictionaries.entries.where(F.col("dictionary_name").isin(*LABELS[document]))
     line = F.to_json(F.array(F.col("code").cast("variant"), F.col("label").cast("variant")))
     return _section(entries, document, F.col("dictionary_name"), line)
 

@@ -70,6 +70,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def one_row(spark: SparkSession) -> DataFrame:
+    """One row without columns, to select constants from."""
+    return spark.range(1, numPartitions=1).select()
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, with the given columns."""
     return spark.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{schema}>>")))

@@ -5,6 +5,8 @@ case's row. Only when a late milestone moves the anchor is that case counted aga
 that every batch touches costs no more than its new tasks.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,25 +33,25 @@ _SCHEMA = (
 class CaseClock:
     """The maintained case table at ``path``, with its ledger."""
 
-    def __init__(self, spark: SparkSession, path: str, calendar: WorkCalendar) -> None:
-        self._spark, self._calendar, self._ledger = spark, calendar, f"{path}/ledger"
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark, self._ledger = spark, f"{path}/ledger"
         self._cases = MaintainedTable(spark, f"{path}/cases", _SCHEMA, [CASE])
 
-    def maintain(self, tasks: DataFrame, progress: Progress) -> StreamingQuery:
+    def maintain(self, tasks: DataFrame, calendar: WorkCalendar, progress: Progress) -> StreamingQuery:
         """Follow a stream of raw tasks."""
-        return progress.start(tasks.writeStream.foreachBatch(self.add_batch))
+        return progress.start(tasks.writeStream.foreachBatch(partial(self.add_batch, calendar=calendar)))
 
     def read(self) -> DataFrame:
         """One row per case with its anchor, task counts and working time."""
         anchor = F.col("milestone.position").alias(ANCHOR)
         return self._cases.read().select(CASE, anchor, "n_tareas", *_COUNTED, "horas_habiles_todas")
 
-    def add_batch(self, tasks: DataFrame, batch_id: int) -> None:
+    def add_batch(self, tasks: DataFrame, batch_id: int, calendar: WorkCalendar) -> None:
         """Upsert the cases that a batch touches. A batch that was already applied changes nothing."""
         if batch_id <= self._cases.notes().get("batch_id", -1):
             return
         with discarding_intermediates(self._spark):
-            added = store(self._totals_by_position(tasks), f"{self._ledger}/batch={batch_id}")
+            added = store(_totals_by_position(tasks, calendar), f"{self._ledger}/batch={batch_id}")
             before = self._cases.read().join(added.select(CASE).distinct(), CASE, "left_semi")
             touched = materialize(_overall_totals(before, added))
             moved = touched.where("moved").select(CASE, "milestone")
@@ -61,16 +63,17 @@ class CaseClock:
             sums = union_all(counted).groupBy(CASE).agg(*_counted_totals(*map(F.col, _COUNTED)))
             self._cases.upsert(touched.join(sums, CASE, "left").fillna(0, ["n_tareas_sgc"]), {"batch_id": batch_id})
 
-    def _totals_by_position(self, tasks: DataFrame) -> DataFrame:
-        """The ledger rows of a batch. Its counted totals are those that apply if the anchor is at or before them."""
-        timed = with_business_hours(stage_tasks(tasks).where(F.isnotnull(CASE)), self._calendar)
-        countable = (F.when(precedes_decision(), value) for value in (F.lit(1), F.col(HOURS), F.col(DAYS)))
-        return timed.groupBy(CASE, POSITION).agg(
-            F.min(milestone()).alias("milestone"),
-            F.count("*").alias("n_tareas"),
-            *_counted_totals(*countable),
-            total_duration(HOURS).alias("horas_habiles_todas"),
-        )
+
+def _totals_by_position(tasks: DataFrame, calendar: WorkCalendar) -> DataFrame:
+    """The ledger rows of a batch. Their counted totals are those that apply if the anchor is at or before them."""
+    timed = with_business_hours(stage_tasks(tasks).where(F.isnotnull(CASE)), calendar)
+    countable = (F.when(precedes_decision(), value) for value in (F.lit(1), F.col(HOURS), F.col(DAYS)))
+    return timed.groupBy(CASE, POSITION).agg(
+        F.min(milestone()).alias("milestone"),
+        F.count("*").alias("n_tareas"),
+        *_counted_totals(*countable),
+        total_duration(HOURS).alias("horas_habiles_todas"),
+    )
 
 
 def _overall_totals(before: DataFrame, added: DataFrame) -> DataFrame:

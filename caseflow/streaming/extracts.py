@@ -9,7 +9,7 @@ import logging
 from datetime import datetime
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,6 +25,7 @@ from caseflow.sources import files
 from caseflow.sources.maintained import Journal, Record
 from caseflow.sources.snapshots import read_snapshot, store
 from caseflow.sources.tables import SCHEMAS, empty_table
+from caseflow.sources.workspace import discarding_intermediates
 from caseflow.streaming.arrivals import Progress
 
 log = logging.getLogger(__name__)
@@ -50,17 +51,25 @@ def deliver_extract(cells: DataFrame, extract: Extract, landing: str) -> None:
 class PublishedMarts:
     """The task and case marts at ``path``, built from the newest extract that passed its checks."""
 
-    def __init__(self, spark: SparkSession, path: str, staged_calendar: DataFrame) -> None:
-        self._spark, self._path, self._staged_calendar = spark, path, staged_calendar
-        self._calendar = WorkCalendar.from_days_off(staged_calendar, DAY_OFF)
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark, self._path = spark, path
         self._journal = Journal(spark, f"{path}/journal")
 
-    def follow(self, landing: str, progress: Progress) -> StreamingQuery:
-        """Consider every extract that is delivered to a landing folder, in order of arrival."""
+    def follow(self, landing: str, staged_calendar: DataFrame, progress: Progress) -> StreamingQuery:
+        """Consider every extract that is delivered to a landing folder.
+
+        Of several that wait at once the newest is tried first, so that the others are built only if it fails.
+        """
+        calendar = WorkCalendar.from_days_off(staged_calendar, DAY_OFF)
 
         def consider_all(manifests: DataFrame, _: int) -> None:
-            for manifest in sorted(collect_config(manifests, "deliveries"), key=lambda m: (m.arrived_at, m.extract_id)):
-                self._consider(manifest, landing)
+            decided = {record["delivery"] for record in self._journal.records()}
+            waiting = collect_config(manifests.select(*Extract._fields, "folder"), "deliveries")
+            for *extract, folder in sorted(waiting, reverse=True):
+                if folder not in decided:
+                    cells = self._spark.read.schema(SCHEMAS["extract_rows"]).parquet(f"{landing}/{folder}")
+                    decision = self._decide(Extract(*extract), cells, staged_calendar, calendar)
+                    self._journal.append({"delivery": folder, **decision})
 
         files.make_folder(self._spark, f"{landing}/manifests")
         manifests = self._spark.readStream.schema(_MANIFEST).option("mode", "FAILFAST").json(f"{landing}/manifests")
@@ -72,43 +81,36 @@ class PublishedMarts:
 
     def tasks(self) -> DataFrame:
         """The published task mart with its ``extract_id``; no rows until an extract has passed."""
-        return self._read("task_mart") or self._task_mart_of_nothing()
+        current = self._journal.latest().get("current")
+        if current is None:
+            return _task_mart(empty_table(self._spark, SCHEMAS["extract_rows"]), WorkCalendar(), datetime.now())
+        return read_snapshot(self._spark, f"{self._path}/{current['folder']}/task_mart")
 
     def cases(self) -> DataFrame:
         """The published case mart with its ``extract_id``; no rows until an extract has passed."""
-        return self._read("case_mart") or case_mart(self._task_mart_of_nothing(), scope=[EXTRACT])
-
-    def _consider(self, manifest: Row, landing: str) -> None:
-        if any(record["delivery"] == manifest.folder for record in self._journal.records()):
-            return
         current = self._journal.latest().get("current")
-        extract = Extract(manifest.cutoff_at, manifest.extract_id, manifest.arrived_at)
-        candidate = {"recency": extract.recency, "folder": f"marts-{uuid4().hex}"}
-        cells = self._spark.read.schema(SCHEMAS["extract_rows"]).parquet(f"{landing}/{manifest.folder}")
-        failed = {}
+        if current is None:
+            return case_mart(self.tasks(), scope=[EXTRACT])
+        return read_snapshot(self._spark, f"{self._path}/{current['folder']}/case_mart")
+
+    def _decide(self, extract: Extract, cells: DataFrame, days_off: DataFrame, calendar: WorkCalendar) -> Record:
+        current, failed = self._journal.latest().get("current"), {}
         if current and extract.recency <= current["recency"]:
             outcome = OLDER
         elif cells.isEmpty():
             outcome = EMPTY
         else:
-            failed = self._build_and_check(cells, manifest, f"{self._path}/{candidate['folder']}")
+            candidate = {"recency": extract.recency, "folder": f"marts-{uuid4().hex}"}
+            folder = f"{self._path}/{candidate['folder']}"
+            with discarding_intermediates(self._spark):
+                tasks = store(_task_mart(cells, calendar, extract.cutoff_at), f"{folder}/task_mart")
+            cases = store(case_mart(tasks, scope=[EXTRACT]), f"{folder}/case_mart")
+            failed = {name: count for name, count in gate_failures(tasks, cases, days_off).items() if count}
             outcome, current = (FAULTY, current) if failed else (PUBLISHED, candidate)
-        log.info("extract %d: %s %s", manifest.extract_id, outcome, failed or "")
-        decision = {"delivery": manifest.folder, EXTRACT: manifest.extract_id, "outcome": outcome}
-        self._journal.append({**decision, "failed_checks": failed, "current": current})
+        log.info("extract %d: %s %s", extract.extract_id, outcome, failed or "")
+        return {EXTRACT: extract.extract_id, "outcome": outcome, "failed_checks": failed, "current": current}
 
-    def _build_and_check(self, cells: DataFrame, manifest: Row, folder: str) -> dict[str, int]:
-        tasks = store(self._task_mart(cells, manifest.cutoff_at), f"{folder}/task_mart")
-        cases = store(case_mart(tasks, scope=[EXTRACT]), f"{folder}/case_mart")
-        return {name: count for name, count in gate_failures(tasks, cases, self._staged_calendar).items() if count}
 
-    def _task_mart(self, cells: DataFrame, now: datetime) -> DataFrame:
-        staged = stage_tasks(type_text_cells(drop_pii(cells)), keep=[EXTRACT])
-        return task_mart(with_durations(staged, self._calendar, now))
-
-    def _task_mart_of_nothing(self) -> DataFrame:
-        return self._task_mart(empty_table(self._spark, SCHEMAS["extract_rows"]), datetime.now())
-
-    def _read(self, name: str) -> DataFrame | None:
-        current = self._journal.latest().get("current")
-        return read_snapshot(self._spark, f"{self._path}/{current['folder']}/{name}") if current else None
+def _task_mart(cells: DataFrame, calendar: WorkCalendar, now: datetime) -> DataFrame:
+    staged = stage_tasks(type_text_cells(drop_pii(cells)), keep=[EXTRACT])
+    return task_mart(with_durations(staged, calendar, now))
