@@ -26,7 +26,11 @@ def task_examples(tasks: DataFrame) -> DataFrame:
     The whole name is a token, and so is each of its words, which still match when the name has a typo.
     """
     known = F.when(F.col("unit").isin(*OFFICIAL_GROUPS), F.col("unit"))
-    wholes = {"name": F.col("name"), "process": canonical_key("proceso_tarea"), "stage": canonical_key("agrupacion_sgc")}
+    wholes = {
+        "name": F.col("name"),
+        "process": canonical_key("proceso_tarea"),
+        "stage": canonical_key("agrupacion_sgc"),
+    }
     tokens = F.array_union(
         F.array(*(F.concat(F.lit(f"{field}="), value) for field, value in wholes.items())), F.split("name", " ")
     )

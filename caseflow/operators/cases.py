@@ -33,11 +33,11 @@ _LATEST_ATTRIBUTES = (
 )
 
 
-def milestone(milestones: Sequence[str] = MILESTONES) -> Column:
+def milestone(milestones: Sequence[str] = MILESTONES, name: str = "tarea_nombre") -> Column:
     """A milestone task's (priority, position), else null. The least one of a case starts its clock."""
     # Upper-casing never shortens a name, so long ones are ruled out without computing their key.
-    could_match = F.length(F.trim("tarea_nombre")) <= max(map(len, milestones))
-    priority = F.array_position(F.lit(list(milestones)), milestone_key("tarea_nombre"))
+    could_match = F.length(F.trim(name)) <= max(map(len, milestones))
+    priority = F.array_position(F.lit(list(milestones)), milestone_key(name))
     found = F.struct(priority.alias("priority"), F.col(POSITION).alias("position"))
     return F.when(could_match & F.isnotnull(POSITION) & (priority > 0), found)
 
@@ -53,23 +53,24 @@ def is_counted() -> Column:
     return F.col(COUNTED_FLAG) == YES
 
 
-def with_milestone_anchor(
-    tasks: DataFrame, milestones: Sequence[str] = MILESTONES, scope: Sequence[str] = ()
-) -> DataFrame:
-    """Add the position at which the case's clock starts. Priority wins over earliness; null without a milestone."""
-    anchors = (
+def milestone_anchors(tasks: DataFrame, milestones: Sequence[str] = MILESTONES, scope: Sequence[str] = ()) -> DataFrame:
+    """Per case that has a milestone, the position at which its clock starts. Priority wins over earliness."""
+    return measured(
         tasks.select(*scope, CASE, milestone(milestones).alias("milestone"))
-        .where(F.isnotnull(CASE) & F.isnotnull("milestone"))
+        .where(F.isnotnull("milestone") & F.isnotnull(CASE))
         .groupBy(*scope, CASE)
         .agg(F.min("milestone")["position"].alias(ANCHOR))
     )
-    return balanced_join(tasks, measured(anchors), [*scope, CASE])
 
 
-def task_mart(timed: DataFrame, milestones: Sequence[str] = MILESTONES, scope: Sequence[str] = ()) -> DataFrame:
-    """Timed tasks with their case's anchor, whether they count, and the year and month in which the case began."""
-    counts = (F.col(POSITION) >= F.col(ANCHOR)) & precedes_decision()
-    return with_milestone_anchor(timed, milestones, scope).withColumns(
+def task_mart(timed: DataFrame, anchors: DataFrame | None = None, scope: Sequence[str] = ()) -> DataFrame:
+    """Timed tasks with their case's anchor, whether they count, and the year and month in which the case began.
+
+    The ``anchors`` default to those of the standard milestones among these tasks.
+    """
+    anchors = milestone_anchors(timed, scope=scope) if anchors is None else anchors
+    counts = (F.coalesce(POSITION, ANCHOR) >= F.col(ANCHOR)) & precedes_decision()
+    return balanced_join(timed, anchors, [*scope, CASE]).withColumns(
         {
             COUNTED_FLAG: F.when(counts, YES).otherwise(NO),
             "anio_inicio": F.year("fecha_inicio_tramite"),

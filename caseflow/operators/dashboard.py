@@ -13,7 +13,6 @@ from caseflow.operators.cases import COUNTED_FLAG
 from caseflow.operators.dictionaries import Dictionaries, Feed, Scan
 from caseflow.operators.durations import DAYS, HOURS
 from caseflow.operators.quality import require_same_count
-from caseflow.operators.work_groups import RuleSet, assign_groups
 from caseflow.settings import CASE, POSITION, TASK_END, TASK_START, WORK_GROUP
 from caseflow.sources.workspace import materialize
 
@@ -40,19 +39,21 @@ _STEP_COLUMNS = (CASE, STEP, POSITION, TASK_START, TASK_END, HOURS, DAYS, COUNTE
 
 @dataclass(frozen=True)
 class Dashboard:
-    """Each table is computed when first asked for and then read from the shared checkpoint folder."""
+    """Each table is computed when first asked for and then read from the shared checkpoint folder.
 
-    task_mart: DataFrame
+    ``grouped_tasks`` is the task mart with work groups attached. It must have one row for each of ``tasks``.
+    """
+
+    tasks: DataFrame
+    grouped_tasks: DataFrame
     case_mart: DataFrame
-    group_map: DataFrame | None
-    rules: RuleSet
     places: cards.Places
 
     @cached_property
     def _steps(self) -> DataFrame:
-        grouped = assign_groups(self.task_mart, self.rules, self.group_map)
-        steps = materialize(cards.with_step_numbers(grouped, keys_from=self.task_mart).select(*_STEP_COLUMNS))
-        require_same_count(self.task_mart, steps, "attaching work groups")
+        numbered = cards.with_step_numbers(self.grouped_tasks, keys_from=self.tasks)
+        steps = materialize(numbered.select(*_STEP_COLUMNS))
+        require_same_count(self.tasks, steps, "attaching work groups")
         return steps
 
     @cached_property

@@ -58,10 +58,12 @@ class Dictionaries:
 
     def encode(self, df: DataFrame, feeds: Mapping[str, Feed], row_id: Sequence[str]) -> DataFrame:
         """Replace each text column by its codes, under the dictionary's name. A blank label has no code."""
+        coded = df
         for column, feed in feeds.items():
             codes = self.spellings.where(F.col("column") == column).select("text", "code").toDF(column, feed.dictionary)
-            df = balanced_join(df, codes, [column], row_id=row_id, facts_bytes=self._sizes.get(column, 0)).drop(column)
-        return df
+            size = self._sizes.get(column, 0)
+            coded = balanced_join(coded, codes, [column], row_id=row_id, facts_bytes=size, keys_from=df)
+        return coded.drop(*feeds)
 
     @cached_property
     def _sizes(self) -> dict[str, int]:
@@ -71,11 +73,11 @@ class Dictionaries:
 
 def decode(df: DataFrame, entries: DataFrame, labels: Mapping[str, str], row_id: Sequence[str]) -> DataFrame:
     """Replace code columns, in their place, by labels. ``labels`` maps dictionary names to the columns to make."""
-    columns = [labels.get(name, name) for name in df.columns]
+    decoded = df
     for name, column in labels.items():
         entry = entries.where(F.col("dictionary_name") == name).select("code", "label").toDF(name, column)
-        df = balanced_join(df, entry, [name], row_id=row_id)
-    return df.select(*columns)
+        decoded = balanced_join(decoded, entry, [name], row_id=row_id, keys_from=df)
+    return decoded.select(*(labels.get(name, name) for name in df.columns))
 
 
 def _first_sightings(scan: Scan, turn: int) -> DataFrame:

@@ -12,7 +12,7 @@ from caseflow.functions.timestamps import wall_clock
 from caseflow.operators.ingest import EXTRACT
 from caseflow.operators.joins import collect_config
 from caseflow.operators.ordering import first_row
-from caseflow.settings import CASE, ROW, TASK_KEY
+from caseflow.settings import CASE, POSITION, ROW, TASK_KEY, TASK_NAME
 
 # The bronze columns whose change makes a task count as corrected, and the case fields that make up a version.
 TRACKED_DATES = ("iniciatarea", "finalizatarea", "fechadecide")
@@ -56,7 +56,7 @@ def has_task_key() -> Column:
 
 def task_versions(bronze: DataFrame) -> DataFrame:
     """One row per extract and task key, with the tracked columns of the key's first row."""
-    key = (value.alias(name) for value, name in zip((F.col("codtramite"), F.col("orden"), fold_text("tarea")), TASK_KEY))
+    key = (F.col("codtramite").alias(CASE), F.col("orden").alias(POSITION), fold_text("tarea").alias(TASK_NAME))
     keyed = bronze.where(has_task_key()).select(EXTRACT, *key, ROW, *TRACKED_COLUMNS)
     return first_row(keyed, [EXTRACT, *TASK_KEY], [ROW]).drop(ROW)
 

@@ -27,7 +27,9 @@ def projected_cases(cases: DataFrame, grid: Grid, *keep: str) -> DataFrame:
     return materialize(located(cases).select(CASE, x.alias("x"), y.alias("y"), *keep))
 
 
-def locate_cases(cases: DataFrame, municipalities: DataFrame, urban: DataFrame, grid: Grid, places: Places) -> DataFrame:
+def locate_cases(
+    cases: DataFrame, municipalities: DataFrame, urban: DataFrame, grid: Grid, places: Places
+) -> DataFrame:
     """Each located case's municipality by its point, whether that is the stated one, and whether it is built up."""
     placed = projected_cases(cases, grid, "municipio")
     points = placed.select(*POINT).distinct()
@@ -35,7 +37,7 @@ def locate_cases(cases: DataFrame, municipalities: DataFrame, urban: DataFrame,
     # Any urban shape will do, and in random order the first few already cover most points.
     built_up = first_containing(points, urban.withColumn("rank", F.xxhash64("fid")))
     joined = balanced_join(placed, borders.withColumnRenamed("rank", "municipality_fid"), POINT, row_id=[CASE])
-    joined = balanced_join(joined, built_up, POINT, row_id=[CASE])
+    joined = balanced_join(joined, built_up, POINT, row_id=[CASE], keys_from=placed)
     return with_municipality_label(joined, places).select(
         CASE,
         "municipality_fid",

@@ -76,8 +76,9 @@ def _promising(candidates: DataFrame, pieces: DataFrame, size: float, max_distan
     from_centre = [F.abs(F.col(axis) - (F.col(f"cell_{axis}") + 0.5) * size) for axis in POINT]
     near_side = F.hypot(*(F.greatest(offset - size / 2, F.lit(0)) for offset in from_centre))
     far_corner = F.hypot(*(offset + size / 2 for offset in from_centre))
+    counts = pieces.groupBy(*_CELL).count()
     return (
-        balanced_join(candidates.where(near_side <= max_distance), pieces.groupBy(*_CELL).count(), _CELL, "inner", POINT)
+        balanced_join(candidates.where(near_side <= max_distance), counts, _CELL, "inner", POINT)
         .withColumn("at_most", F.min(far_corner).over(Window.partitionBy(*POINT)))
         .where(near_side <= F.col("at_most"))
         .drop("at_most")

@@ -68,7 +68,7 @@ def coerce_time_columns(df: DataFrame, columns: Sequence[str] = DATE_COLUMNS, pe
     pending = [f.name for f in df.schema if f.name.lower() in columns and not isinstance(f.dataType, _TEMPORAL)]
     if not pending:
         return df
-    part = F.lit(0) if per is None else F.col(per)
+    part = F.lit("all rows") if per is None else F.col(per)
     found = collect_config(df.groupBy(part).agg(*(_column_unit(name).alias(name) for name in pending)), "extracts")
 
     def parsed(name: str) -> Column:

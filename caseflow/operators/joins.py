@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from caseflow.functions.numbers import quotient
@@ -37,10 +37,26 @@ def collect_config(df: DataFrame, what: str, max_rows: int = MAX_CONFIG_ROWS) ->
     return rows
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's estimate of a frame's size, which for a scan is that of its files. No job is run."""
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def shuffle_partitions(df: DataFrame) -> int:
+    """The number of tasks into which the session splits a shuffle."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def has_hot_key(df: DataFrame, keys: Sequence[str], row_id: Sequence[str] = (ROW,)) -> bool:
+    """Whether some key is both large and more than a quarter of what one task of a shuffle should get."""
+    largest, total = _sampled_counts(df, keys, row_id).agg(F.max("count"), F.sum("count")).first()
+    return bool(total) and largest >= max(2 * _COUNTED_ROWS_PER_SALT, total / shuffle_partitions(df) / 4)
+
+
 def fits_broadcast(df: DataFrame, known_bytes: int | None = None) -> bool:
     """Whether a frame's size, known or else estimated cautiously, is within the session's broadcast threshold."""
     if known_bytes is None:
-        known_bytes = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() * _ESTIMATE_MARGIN
+        known_bytes = estimated_bytes(df) * _ESTIMATE_MARGIN
     return known_bytes <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
@@ -59,44 +75,48 @@ def balanced_join(
     keys: Sequence[str],
     how: str = "left",
     row_id: Sequence[str] = (ROW,),
+    *,
     facts_bytes: int | None = None,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join many ``rows`` to a few ``facts`` per key, with null matching null, and send no key to a single task.
 
-    ``facts`` are broadcast if their size, measured by the caller or else estimated, is within the session's
-    threshold. Otherwise the rows of each hot key are dealt out by a hash of ``row_id``, the columns that tell them
-    apart, and only the facts of those keys are copied. ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'.
+    ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'. ``facts`` are broadcast if their size, known or else
+    estimated, is within the session's threshold. Otherwise the rows of each hot key are dealt out by a hash of
+    ``row_id``, the columns that tell them apart, and only the facts of those keys are copied. Hot keys are looked for
+    in ``keys_from``, if given; a chain of joins passes its first frame, so that each does not repeat those before it.
     """
     keys = list(keys)
     if fits_broadcast(facts, facts_bytes):
         facts = F.broadcast(facts)
     else:
-        rows, facts = _salt_hot_keys(rows, facts, keys, row_id)
-        facts = facts.hint("merge")
+        key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+        hot_keys = _hot_keys(rows if keys_from is None else keys_from, key_hash, row_id)
+        salts = F.coalesce("_salts", F.lit(1))
+        rows = _salted(rows, hot_keys, key_hash, F.pmod(F.hash(*row_id), salts))
+        facts = _salted(facts, hot_keys, key_hash, F.explode(F.sequence(F.lit(0), salts - 1))).hint("merge")
         keys.append("_salt")
     renamed = {key: f"_matched_{key}" for key in keys}
     same_key = reduce(and_, (F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()))
     return rows.join(facts.withColumnsRenamed(renamed), same_key, how).drop("_salt", *renamed.values())
 
 
-def _salt_hot_keys(
-    rows: DataFrame, facts: DataFrame, keys: Sequence[str], row_id: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """Add ``_salt`` to both sides. It depends only on the data, so a task that is run again assigns the same salts."""
-    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    hot_keys = F.broadcast(
-        rows.where(F.pmod(F.xxhash64(*row_id), _COUNT_ONE_IN) == 0)
-        .groupBy(key_hash.alias("_hot_key"))
-        .count()
+def _sampled_counts(df: DataFrame, keys: Sequence[Column | str], row_id: Sequence[str]) -> DataFrame:
+    """Rows per key in a sample. It steers only how work is divided: every row is processed whatever it shows."""
+    return df.where(F.pmod(F.xxhash64(*row_id), _COUNT_ONE_IN) == 0).groupBy(*keys).count()
+
+
+def _hot_keys(rows: DataFrame, key_hash: Column, row_id: Sequence[str]) -> DataFrame:
+    """The largest keys with their number of salts. Only the data decides, so a task that is run again agrees."""
+    return (
+        _sampled_counts(rows, [key_hash.alias("_hot_key")], row_id)
         .where(F.col("count") >= 2 * _COUNTED_ROWS_PER_SALT)
         .orderBy(F.desc("count"), "_hot_key")
         .limit(_MAX_SALTED_KEYS)
         .select("_hot_key", F.least(quotient("count", _COUNTED_ROWS_PER_SALT), F.lit(_MAX_SALTS)).alias("_salts"))
     )
-    salts = F.coalesce("_salts", F.lit(1))
-    one_salt, every_salt = F.pmod(F.hash(*row_id), salts), F.explode(F.sequence(F.lit(0), salts - 1))
-    rows, facts = (
-        side.join(hot_keys, key_hash == F.col("_hot_key"), "left").select(*side.columns, salt.alias("_salt"))
-        for side, salt in ((rows, one_salt), (facts, every_salt))
-    )
-    return rows, facts
+
+
+def _salted(df: DataFrame, hot_keys: DataFrame, key_hash: Column, salt: Column) -> DataFrame:
+    marked = df.join(F.broadcast(hot_keys), key_hash == F.col("_hot_key"), "left")
+    return marked.select(*df.columns, salt.alias("_salt"))

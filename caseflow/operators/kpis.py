@@ -12,7 +12,7 @@ from caseflow.operators.cases import is_counted, located
 from caseflow.operators.durations import DAYS, HOURS, is_timed
 from caseflow.operators.joins import balanced_join, measured, union_all
 from caseflow.operators.ordering import top_ranked
-from caseflow.settings import CASE, ROW, TASK_START, WORK_GROUP
+from caseflow.settings import CASE, ROW, TASK_NAME, TASK_START, WORK_GROUP
 from caseflow.sources.workspace import materialize
 
 CASE_DAYS = "dias_habiles_sgc"
@@ -134,10 +134,10 @@ def slowest_cases(tasks: DataFrame, cases: DataFrame, places: Places, count: int
 
 def task_bottlenecks(tasks: DataFrame, count: int = 10) -> DataFrame:
     """The task names that consume most counted hours in each permit class, with exact median and 90th percentile."""
-    pair = ["clase", work_groups.TASK_NAME]
+    pair = ["clase", TASK_NAME]
     histogram = materialize(
         work_groups.with_task_key(tasks.where(is_timed() & is_counted()))
-        .groupBy(fold_text("clasificacion_permiso").alias("clase"), work_groups.TASK_NAME, HOURS)
+        .groupBy(fold_text("clasificacion_permiso").alias("clase"), TASK_NAME, HOURS)
         .agg(F.count("*").alias("n"))
     )
     spent = total_duration(F.col(HOURS) * F.col("n").cast("decimal(18,0)"))
@@ -145,7 +145,7 @@ def task_bottlenecks(tasks: DataFrame, count: int = 10) -> DataFrame:
     class_totals = totals.groupBy("clase").agg(F.sum("total_hours").cast("double").alias("class_hours"))
     share = F.try_divide(F.col("total_hours").cast("double"), "class_hours")
     return (
-        top_ranked(totals, ["clase"], [F.desc("total_hours"), work_groups.TASK_NAME], count)
+        top_ranked(totals, ["clase"], [F.desc("total_hours"), TASK_NAME], count)
         .join(class_totals, "clase")
         .join(exact_percentiles(histogram, pair, HOURS, {"p50_hours": 50, "p90_hours": 90}), pair)
         .select(*pair, "rank_no", "n_tasks", "total_hours", "p50_hours", "p90_hours", share.alias("share"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from caseflow.functions.columns import bind, sort_key
+from caseflow.operators.joins import shuffle_partitions
 
 MIN_ROWS_PER_SLICE = 5_000
 _MAX_SLICES = 20_000
@@ -85,8 +86,7 @@ def _slicer(df: DataFrame, columns: Sequence[str]) -> Column | None:
     Only the balance depends on how well the sample represents the table: any cut points give the same result.
     """
     n_rows = df.count()
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = min(n_rows // MIN_ROWS_PER_SLICE, partitions * _SLICES_PER_PARTITION, _MAX_SLICES)
+    slices = min(n_rows // MIN_ROWS_PER_SLICE, shuffle_partitions(df) * _SLICES_PER_PARTITION, _MAX_SLICES)
     if slices < 2:
         return None
     n_samples = slices * _SAMPLES_PER_SLICE

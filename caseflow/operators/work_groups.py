@@ -4,16 +4,16 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseflow.functions.columns import ColumnOrName, bind, map_value
 from caseflow.functions.labels import NO_GROUP
 from caseflow.functions.text import canonical_key, fold_text, has_text, tidy_text
-from caseflow.operators.joins import balanced_join, collect_config
+from caseflow.operators.joins import balanced_join, collect_config, has_hot_key
 from caseflow.operators.ordering import number_rows
 from caseflow.operators.staging import stage_tasks
-from caseflow.settings import CASE, EMPLOYEE, ROW, TASK_KEY, WORK_GROUP
+from caseflow.settings import CASE, EMPLOYEE, POSITION, ROW, TASK_KEY, TASK_NAME, WORK_GROUP
 from caseflow.sources.workspace import materialize
 
 # The six official work groups.
@@ -37,7 +37,7 @@ UNIT_ALIASES = {
 
 # The folded name of the task whose group depends on who signs.
 SIGNING_TASK = "firmas"
-TASK_NAME = "tarea_norm"
+
 UNDECIDED = "none"
 
 
@@ -166,9 +166,16 @@ def group_map(classified: DataFrame) -> DataFrame:
     return group_map_entries(classified).select(*TASK_KEY, WORK_GROUP)
 
 
-def with_mapped_group(tasks: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Add the group that a :func:`group_map` holds for each task; null where it has none."""
-    return balanced_join(with_task_key(tasks), lookup, TASK_KEY)
+def with_mapped_group(classified: DataFrame) -> DataFrame:
+    """Give classified tasks the group that their own :func:`group_map` would hold for them.
+
+    A window does that in one shuffle and classifies each task once. It sends a key to one task, though, so if some
+    position of a case is repeated very often, the map is built and joined instead.
+    """
+    if has_hot_key(classified, [CASE, POSITION]):
+        return balanced_join(classified.drop(WORK_GROUP), group_map(classified), TASK_KEY)
+    in_input_order = Window.partitionBy(*TASK_KEY).orderBy(ROW).rowsBetween(Window.unboundedPreceding, 0)
+    return classified.withColumn(WORK_GROUP, F.first(WORK_GROUP).over(in_input_order))
 
 
 def assign_groups(tasks: DataFrame, rules: RuleSet, lookup: DataFrame | None = None) -> DataFrame:
@@ -180,7 +187,7 @@ def assign_groups(tasks: DataFrame, rules: RuleSet, lookup: DataFrame | None = N
         mapped = tasks.withColumn("_mapped", F.lit(None).cast("string"))
     else:
         filled = lookup.where(has_text(WORK_GROUP)).select(*TASK_KEY, F.col(WORK_GROUP).alias("_mapped"))
-        mapped = with_mapped_group(tasks, filled)
+        mapped = balanced_join(with_task_key(tasks), filled, TASK_KEY)
     return classify_work_group(mapped, rules).select(
         *tasks.columns, F.coalesce("_mapped", WORK_GROUP).alias(WORK_GROUP), F.isnotnull("_mapped").alias("from_map")
     )

@@ -154,7 +154,9 @@ def net_case_time(tasks: DataFrame, calendar: WorkCalendar) -> DataFrame:
     start, end = F.col("start"), F.col("end")
     intervals = (
         tasks.select(
-            CASE, F.when(is_interval, F.col(TASK_START)).alias("start"), F.when(is_interval, F.col(TASK_END)).alias("end")
+            CASE,
+            F.when(is_interval, F.col(TASK_START)).alias("start"),
+            F.when(is_interval, F.col(TASK_END)).alias("end"),
         )
         .transform(_as_readings, calendar, "start", "end")
         .groupBy(CASE, start)

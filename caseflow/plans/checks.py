@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from caseflow.functions.numbers import whole_number
 from caseflow.functions.text import fold_text
-from caseflow.operators import cases, quality
+from caseflow.operators import audits, cases, quality
 from caseflow.operators.durations import with_durations
 from caseflow.operators.ingest import EXTRACT, type_text_cells
 from caseflow.operators.joins import union_all
@@ -91,3 +91,18 @@ def check_calendar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year, the weekend days that the calendar lacks and the tasks outside it, whose holidays are unknown."""
     inputs = Inputs(spark, data_dir)
     return quality.check_calendar_coverage(inputs.staged_tasks, inputs.staged_calendar)
+
+
+def check_missed_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cases whose clock starts in the wrong place, or never, because their milestone is oddly spelt."""
+    return audits.missed_milestones(Inputs(spark, data_dir).staged_tasks)
+
+
+def check_repeated_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cases with tasks that the extract lists more than once, and the counted hours that the repeats add."""
+    return audits.repeated_tasks(Inputs(spark, data_dir).task_mart)
+
+
+def check_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why typed points do not reach the map: half missing, not a number, swapped, zero or outside the area."""
+    return audits.coordinate_faults(Inputs(spark, data_dir).table("permit_tasks"))

@@ -9,7 +9,6 @@ from caseflow.operators.staging import stage_tasks
 from caseflow.plans.extracts import oldest_and_newest
 from caseflow.plans.inputs import Inputs
 from caseflow.settings import ROW, WORK_GROUP
-from caseflow.sources.tables import read_table
 from caseflow.sources.workspace import materialize
 
 
@@ -21,13 +20,13 @@ def text_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         "folded": text.fold_text,
         "canonical": text.canonical_key,
     }
-    tasks = read_table(spark, data_dir, "permit_tasks")
+    tasks = Inputs(spark, data_dir).spread_table("permit_tasks")
     return tasks.select(ROW, *(form("tarea").alias(name) for name, form in forms.items()))
 
 
 def normalize_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """The official work group that each task's unit stands for. Unknown units pass through."""
-    tasks = read_table(spark, data_dir, "permit_tasks")
+    tasks = Inputs(spark, data_dir).spread_table("permit_tasks")
     return tasks.select(ROW, work_groups.normalize_group("estadosgc").alias("work_group"))
 
 
@@ -60,18 +59,19 @@ def suggest_group_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def display_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every task's attributes as Spanish title-case labels."""
-    shown = cards.display_labels()
-    return Inputs(spark, data_dir).staged_tasks.withColumns(shown).select(ROW, *shown)
+    tasks, shown = stage_tasks(Inputs(spark, data_dir).spread_table("permit_tasks")), cards.display_labels()
+    return tasks.withColumns(shown).select(ROW, *shown)
 
 
 def municipality_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every task's coded or misspelt place reduced to its municipality's one label."""
     inputs = Inputs(spark, data_dir)
     label = labels.label_municipality("municipio", inputs.places)
-    return inputs.table("permit_tasks").select(ROW, label.alias("municipio_label"))
+    return inputs.spread_table("permit_tasks").select(ROW, label.alias("municipio_label"))
 
 
 def group_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every task's cleaned year-and-permit label, and the same without its year."""
-    labelled = read_table(spark, data_dir, "permit_tasks").select(ROW, labels.label_group("grupo").alias("grupo_label"))
+    tasks = Inputs(spark, data_dir).spread_table("permit_tasks")
+    labelled = tasks.select(ROW, labels.label_group("grupo").alias("grupo_label"))
     return labelled.withColumn("familia", labels.group_family("grupo_label"))

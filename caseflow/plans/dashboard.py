@@ -8,7 +8,6 @@ from caseflow.functions.columns import sort_key
 from caseflow.operators import cards, kpis, search
 from caseflow.operators.cases import case_location
 from caseflow.operators.dashboard import Dashboard
-from caseflow.operators.work_groups import with_mapped_group
 from caseflow.plans.inputs import Inputs, output_folder
 from caseflow.settings import CASE, TASK_ORDER, WORK_GROUP
 from caseflow.sources import documents
@@ -94,8 +93,8 @@ def export_tasks_payload(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def _dominant_labels(inputs: Inputs) -> DataFrame:
     order = sort_key(TASK_ORDER)
-    group = cards.dominant_group(with_mapped_group(inputs.staged_tasks, inputs.group_map), order)
-    return group.join(cards.dominant_unit(inputs.staged_tasks, order), CASE)
+    group = cards.dominant_group(inputs.grouped_tasks, order)
+    return group.join(cards.dominant_unit(inputs.classified_tasks, order), CASE)
 
 
 def _case_cards(inputs: Inputs) -> DataFrame:
@@ -107,4 +106,4 @@ def _task_history(inputs: Inputs) -> DataFrame:
 
 
 def _dashboard(inputs: Inputs) -> Dashboard:
-    return Dashboard(inputs.task_mart, materialize(inputs.case_mart), inputs.group_map, inputs.rules, inputs.places)
+    return Dashboard(inputs.staged_tasks, inputs.grouped_task_mart, materialize(inputs.case_mart), inputs.places)

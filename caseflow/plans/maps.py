@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.functions.geometry import envelope
+from caseflow.functions.numbers import quotient
 from caseflow.functions.projection import GRIDS, POLYGON_GRID, RIVER_GRID
 from caseflow.operators.cases import case_location
 from caseflow.operators.geo import containment, features, networks, proximity, tiling
@@ -31,6 +32,8 @@ PUBLISHED_PROPERTIES = {
     "river": {"RIO": "rio", "N_QUEBRADA": "n_quebrada"},
 }
 
+_FEATURES_PER_BLOCK = 10_000
+
 
 def read_features(spark: SparkSession, data_dir: str, attributes: Sequence[str] = ("nombre",)) -> DataFrame:
     """The GeoJSON features of the named layers as typed two-dimensional rows, with unusable ones marked."""
@@ -116,8 +119,9 @@ def cut_layer_tiles(
 ) -> DataFrame:
     """Store the three layers thinned and clipped per zoom and tile, for layers too large to serve as one file."""
     pieces = tiling.cut_into_tiles(_all_layers(spark, data_dir), F.col("tolerance"), zooms)
-    # Rebalancing brings a tile's features together but, unlike a repartition, splits a tile that is too full.
-    by_tile = pieces.hint("rebalance", "zoom", *tiling.TILE).sortWithinPartitions("zoom", *tiling.TILE)
+    # Ids are unique, so this brings a tile's features together in bounded blocks, however full the tile is.
+    tile = ("zoom", *tiling.TILE)
+    by_tile = pieces.repartition(*tile, quotient("fid", _FEATURES_PER_BLOCK)).sortWithinPartitions(*tile)
     return store(by_tile, f"{output_folder(spark, out_dir)}/map/tiles")
 
 

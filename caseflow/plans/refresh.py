@@ -7,6 +7,7 @@ from enum import Enum
 from pyspark.sql import DataFrame, SparkSession
 
 from caseflow.operators.dashboard import Dashboard
+from caseflow.operators.work_groups import assign_groups
 from caseflow.plans import loads, marts
 from caseflow.plans.dashboard import EXPORT, SOURCES
 from caseflow.plans.inputs import Inputs, output_folder
@@ -120,9 +121,9 @@ def _require_bronze(spark: SparkSession, out_dir: str) -> None:
 def _export(inputs: Inputs, layers: Layers, out_dir: str) -> None:
     spark, path = inputs.spark, f"{out_dir}/{EXPORT}"
     tasks, cases = layers.table(GOLD, "task_mart"), layers.table(GOLD, "case_mart")
-    group_map = read_snapshot(spark, f"{out_dir}/{loads.GROUP_MAP}")
+    grouped = assign_groups(tasks, inputs.rules, read_snapshot(spark, f"{out_dir}/{loads.GROUP_MAP}"))
     with discarding_intermediates(spark):
-        documents.export_dashboard(Dashboard(tasks, cases, group_map, inputs.rules, inputs.places), path, SOURCES)
+        documents.export_dashboard(Dashboard(tasks, grouped, cases, inputs.places), path, SOURCES)
         documents.Export.read(spark, path).report()
 
 

@@ -1,14 +1,17 @@
 -- uses: extract_tasks, text_forms, unit_groups
-WITH anonymous AS (
+WITH strongest AS (
+    SELECT rule_kind, task_key, arg_min(work_group, rule_id) AS work_group FROM group_rules GROUP BY ALL
+),
+anonymous AS (
     SELECT
         fila,
         tramite_id,
         tarea_orden,
         tarea_norm,
         coalesce(
-            (SELECT arg_min(work_group, rule_id) FROM group_rules WHERE rule_kind = 'override' AND task_key = tarea_norm),
+            (SELECT work_group FROM strongest WHERE rule_kind = 'override' AND task_key = tarea_norm),
             (SELECT work_group FROM unit_groups WHERE raw = estadosgc),
-            (SELECT arg_min(work_group, rule_id) FROM group_rules WHERE rule_kind = 'fallback' AND task_key = tarea_norm),
+            (SELECT work_group FROM strongest WHERE rule_kind = 'fallback' AND task_key = tarea_norm),
             (
                 SELECT arg_min(work_group, rule_id)
                 FROM group_rules

@@ -4,4 +4,6 @@ SELECT
     nombre, inicio, fin, h.horas, h.grupo, contada
 FROM case_cards AS c
 JOIN task_history AS h USING (tramite_id)
-WHERE tramite_id IN (SELECT tramite_id FROM case_mart JOIN text_forms ON raw = clasificacion_permiso AND folded LIKE '%agua%')
+WHERE tramite_id IN (
+    SELECT tramite_id FROM case_mart JOIN text_forms ON raw = clasificacion_permiso AND folded LIKE '%agua%'
+)

@@ -7,7 +7,8 @@ SELECT
     count(*) AS n_cases,
     count(latitud) AS n_located,
     count(fecha_decide) AS n_decided,
-    ((sum(dias_habiles_sgc * 10000)::HUGEINT // count(dias_habiles_sgc) + 50) // 100 * 0.01)::DECIMAL(18, 2) AS avg_days,
+    ((sum(dias_habiles_sgc * 10000)::HUGEINT // count(dias_habiles_sgc) + 50) // 100 * 0.01)::DECIMAL(18, 2)
+        AS avg_days,
     max(dias_habiles_sgc) AS max_days
 FROM (SELECT *, unnest(range(8)) AS total_level FROM labelled_cases)
 JOIN text_forms ON raw IS NOT DISTINCT FROM clasificacion_permiso

@@ -1,7 +1,10 @@
 -- uses: task_mart
 -- A case's timeline is cut at every start and end. Each slice counts as often as tasks run in it.
 WITH intervals AS (
-    SELECT tramite_id, date_trunc('second', fecha_inicia_tarea) AS opens, date_trunc('second', fecha_finaliza_tarea) AS closes
+    SELECT
+        tramite_id,
+        date_trunc('second', fecha_inicia_tarea) AS opens,
+        date_trunc('second', fecha_finaliza_tarea) AS closes
     FROM task_mart
     WHERE contar_dias_habiles = 'SI' AND closes > opens
 ),

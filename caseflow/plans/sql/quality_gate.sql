@@ -4,7 +4,8 @@ WITH per_extract AS (
         extract_id,
         count(*) - count(tramite_id) AS case_id_not_null,
         count(*) - count(tarea_orden) AS order_not_null,
-        count(*) FILTER (fecha_finaliza_tarea - fecha_inicia_tarea IS NOT NULL AND horas_habiles IS NULL) AS hours_present,
+        count(*) FILTER (fecha_finaliza_tarea - fecha_inicia_tarea IS NOT NULL AND horas_habiles IS NULL)
+            AS hours_present,
         count(*) FILTER (
             least(horas_habiles, horas_habiles_hasta_hoy, dias_habiles, dias_habiles_hasta_hoy, dias_habiles_mix) < 0
         ) AS durations_non_negative,
@@ -16,7 +17,8 @@ WITH per_extract AS (
             AS calendar_date_unique,
         (
             SELECT count(*)
-            FROM (SELECT 1 FROM case_marts AS c WHERE c.extract_id = t.extract_id GROUP BY c.tramite_id HAVING count(*) > 1)
+            FROM (SELECT extract_id FROM case_marts GROUP BY extract_id, tramite_id HAVING count(*) > 1) AS c
+            WHERE c.extract_id = t.extract_id
         ) AS case_unique,
         (
             SELECT count(*)

@@ -1,6 +1,8 @@
 -- uses: layer_shapes
 -- The inverse projection by way of the footpoint latitude (Snyder 1987, Map Projections: A Working Manual, ch. 8).
-WITH pieces AS (SELECT * EXCLUDE (coords), unnest(coords) AS piece, unnest(range(len(coords))) AS piece_no FROM layer_shapes),
+WITH pieces AS (
+    SELECT * EXCLUDE (coords), unnest(coords) AS piece, unnest(range(len(coords))) AS piece_no FROM layer_shapes
+),
 rings AS (SELECT * EXCLUDE (piece), unnest(piece) AS ring, unnest(range(len(piece))) AS ring_no FROM pieces),
 vertices AS (
     SELECT
@@ -23,7 +25,8 @@ rectified AS (
 footpoints AS (
     SELECT
         *,
-        mu + (3 * n / 2 - 27 * n ^ 3 / 32) * sin(2 * mu) + 21 * n ^ 2 / 16 * sin(4 * mu) + 151 * n ^ 3 / 96 * sin(6 * mu) AS p
+        mu + (3 * n / 2 - 27 * n ^ 3 / 32) * sin(2 * mu) + 21 * n ^ 2 / 16 * sin(4 * mu)
+            + 151 * n ^ 3 / 96 * sin(6 * mu) AS p
     FROM rectified
 ),
 terms AS (

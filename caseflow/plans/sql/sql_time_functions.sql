@@ -14,7 +14,7 @@ SELECT
     fila,
     inicio,
     fin,
-    coalesce(len(list_filter(generate_series(inicio::DATE, fin::DATE, INTERVAL 1 DAY), lambda d: isodow(d) <= 5)), 0)::INT
+    coalesce(len([d FOR d IN generate_series(inicio::DATE, fin::DATE, INTERVAL 1 DAY) IF isodow(d) <= 5]), 0)::INT
         AS n_weekdays,
     ((first_day_seconds * 50 + 9) // 18 * 0.0001)::DECIMAL(18, 4) AS first_day_hours,
     span_hours AS horas_habiles

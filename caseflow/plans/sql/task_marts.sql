@@ -31,7 +31,8 @@ SELECT
     CASE
         WHEN orden_inicio_conteo IS NULL OR tarea_orden < orden_inicio_conteo THEN 'NO'
         WHEN fecha_decide IS NULL THEN 'SI'
-        WHEN fecha_inicia_tarea::DATE <= fecha_decide::DATE AND fecha_finaliza_tarea::DATE <= fecha_decide::DATE THEN 'SI'
+        WHEN fecha_inicia_tarea::DATE <= fecha_decide::DATE AND fecha_finaliza_tarea::DATE <= fecha_decide::DATE
+            THEN 'SI'
         ELSE 'NO'
     END AS contar_dias_habiles,
     year(fecha_inicio_tramite)::INT AS anio_inicio,

@@ -1,5 +1,5 @@
 -- uses: case_cards
--- With case ids, positions and calendar ids promised, only a date listed twice can stop the export.
+-- In a log whose ids and positions are all filled, only a date listed twice can stop the export.
 SELECT *, n_tareas AS n_history
 FROM case_cards
 WHERE (SELECT count(*) = count(DISTINCT d_dia::DATE) FROM nonworking_days)

@@ -8,7 +8,9 @@ WITH spans AS (
     FROM permit_tasks
 ),
 span_days AS (
-    SELECT *, unnest(generate_series(span_start::DATE, greatest(span_start, span_end)::DATE, INTERVAL 1 DAY)) AS midnight
+    SELECT
+        *,
+        unnest(generate_series(span_start::DATE, greatest(span_start, span_end)::DATE, INTERVAL 1 DAY)) AS midnight
     FROM spans
     WHERE span_start IS NOT NULL AND span_end IS NOT NULL
 ),

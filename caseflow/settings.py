@@ -8,6 +8,7 @@ ROW = "fila"
 POSITION = "tarea_orden"
 TASK_START = "fecha_inicia_tarea"
 TASK_END = "fecha_finaliza_tarea"
+TASK_NAME = "tarea_norm"
 WORK_GROUP = "grupo_sgc"
 EMPLOYEE = "funcionario"
 
@@ -15,7 +16,7 @@ EMPLOYEE = "funcionario"
 TASK_ORDER = (POSITION, "tarea_id", ROW)
 
 # Identifies a task across extracts: case, position and folded name.
-TASK_KEY = (CASE, POSITION, "tarea_norm")
+TASK_KEY = (CASE, POSITION, TASK_NAME)
 
 # Employee id, employee name and applicant. They are never stored.
 PERSONAL_COLUMNS = ("codfuncionario", "funcionario", "tercero")

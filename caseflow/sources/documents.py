@@ -6,9 +6,9 @@
     document=tramites/section=kpis     {"n":...,"gps":...}
     document=tramites/section=grupos   {"i":0,"g":"Usuario",...}        one line per work group
     document=tramites/section=t        [2000003,0,1,...]                one line per case
-    document=tareas/section=header     {"shards":4}
     document=tareas/section=x          {"id":2000003,"from":1,"x":[[1,0,"2018-01-04 12:44",...],...]}
     document=.../section=m             [0,"Tolmira"]                    one line per label of a dictionary
+    document=.../section=layout        {"fields":[...],"shards":4}      what the positions of an array mean
 
 Every section has ``shard`` subfolders. A case's tasks are in shard ``id % shards``, so a viewer fetches only that
 one; the other sections use shard 0. A long history continues over several lines, each saying which step it is from.
@@ -76,7 +76,8 @@ SECTIONS = {CASES: ("kpis", "grupos", "t", *LABELS[CASES]), TASKS: ("x", *LABELS
 
 STEPS_PER_LINE = 1_000
 _STEPS_PER_SHARD = 100_000
-_MAX_SHARDS = 65_536
+# Primes, so that case ids with a regular stride still fill all shards.
+_SHARD_COUNTS = (1, 7, 31, 127, 509, 2039, 8191, 32749)
 _LINES = "value string, document string, section string, shard int"
 
 
@@ -90,12 +91,17 @@ def export_dashboard(dashboard: Dashboard, path: str, sources: Sequence[str]) ->
 def case_sections(dashboard: Dashboard) -> list[DataFrame]:
     """The lines of the case rows and of their dictionaries."""
     coded = dashboard.dictionaries.encode(dashboard.case_cards, CARD_FEEDS, [CASE])
-    return [_section(coded, CASES, "t", _json_array(CASE_FIELDS)), _dictionary_sections(dashboard, CASES)]
+    return [
+        _layout(coded.sparkSession, CASES, CASE_FIELDS, shards=1),
+        _section(coded, CASES, "t", _json_array(CASE_FIELDS)),
+        _dictionary_sections(dashboard, CASES),
+    ]
 
 
 def task_sections(dashboard: Dashboard) -> list[DataFrame]:
     """The lines of the task histories and of their dictionaries."""
-    steps, shards = dashboard.coded_steps, min(dashboard.n_steps // _STEPS_PER_SHARD + 1, _MAX_SHARDS)
+    steps = dashboard.coded_steps
+    shards = next((n for n in _SHARD_COUNTS if n * _STEPS_PER_SHARD >= dashboard.n_steps), _SHARD_COUNTS[-1])
     in_order = F.sort_array(F.collect_list(F.struct(STEP, "task")))["task"]
     lines = (
         steps.select(
@@ -113,7 +119,7 @@ def task_sections(dashboard: Dashboard) -> list[DataFrame]:
     )
     record = F.format_string('{"id":%s,"from":%s,"x":[%s]}', CASE, "first_step", "tasks")
     return [
-        _section(one_row(steps.sparkSession), TASKS, "header", _json_object(F.lit(shards).alias("shards"))),
+        _layout(steps.sparkSession, TASKS, TASK_FIELDS, shards),
         _section(lines, TASKS, "x", record, shard=F.col("shard")),
         _dictionary_sections(dashboard, TASKS),
     ]
@@ -186,7 +192,7 @@ class Export:
 
     def report(self, warn_bytes: int = WARN_BYTES) -> DataFrame:
         """Entries and bytes of every section, empty ones included. Logs a warning if the total is too much to serve."""
-        written = self.lines.where(F.col("section") != "header").select(
+        written = self.lines.where(~F.col("section").isin("header", "layout")).select(
             F.col("document").alias("document_name"),
             F.col("section").alias("section_name"),
             F.when(F.col("section") == "x", _tasks_on_line()).otherwise(1).alias("n_entries"),
@@ -223,6 +229,11 @@ def _section(
     )
 
 
+def _layout(spark: SparkSession, document: str, fields: Mapping[str, str], shards: int) -> DataFrame:
+    layout = _json_object(F.lit(list(fields)).alias("fields"), F.lit(shards).alias("shards"))
+    return _section(one_row(spark), document, "layout", layout)
+
+
 def _summary(kpis: DataFrame, sources: Sequence[str]) -> DataFrame:
     header = _json_object(
         F.lit(f"{datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ}").alias("ts"),

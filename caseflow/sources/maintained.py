@@ -65,12 +65,15 @@ class MaintainedTable:
         """What the last writer recorded together with its rows, such as how far it had come."""
         return self._journal.latest().get("notes", {})
 
-    def read(self) -> DataFrame:
-        """The rows as of the last finished update; none before the first."""
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The rows as of the last finished update, or ``only`` those with the keys of another frame."""
         folders = [f"{self.path}/{name}" for name in self._journal.latest().get("folders", [])]
-        if len(folders) > 1:
-            return self._newest(self.spark.read.schema(f"{self.schema}, _version int").parquet(*folders))
-        return self.spark.read.schema(self.schema).parquet(*folders) if folders else self._no_rows()
+        if not folders:
+            return self._no_rows()
+        versions = self.spark.read.schema(f"{self.schema}, _version int").parquet(*folders)
+        if only is not None:
+            versions = versions.join(only.select(*self.keys).distinct(), list(self.keys), "left_semi")
+        return versions.drop("_version") if len(folders) == 1 else self._newest(versions)
 
     def replace(self, rows: DataFrame, notes: Record | None = None) -> None:
         """Make ``rows`` the whole table."""

@@ -52,7 +52,7 @@ class CaseClock:
             return
         with discarding_intermediates(self._spark):
             added = store(_totals_by_position(tasks, calendar), f"{self._ledger}/batch={batch_id}")
-            before = self._cases.read().join(added.select(CASE).distinct(), CASE, "left_semi")
+            before = self._cases.read(only=added)
             touched = materialize(_overall_totals(before, added))
             moved = touched.where("moved").select(CASE, "milestone")
 

@@ -10,7 +10,6 @@ from datetime import datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from caseflow.functions.worktime import WorkCalendar
