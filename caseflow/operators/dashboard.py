@@ -37,6 +37,11 @@ _GROUP_FEEDS = {"ranked_group": Feed("g")}
 _STEP_COLUMNS = (CASE, STEP, POSITION, TASK_START, TASK_END, HOURS, DAYS, COUNTED_FLAG, "estado_sgc", *STEP_FEEDS)
 
 
+def card_scan(case_cards: DataFrame) -> Scan:
+    """The first scan of labels. Being the first, it alone settles the codes that the cards get."""
+    return Scan(case_cards, F.col(CASE), CARD_FEEDS)
+
+
 @dataclass(frozen=True)
 class Dashboard:
     """Each table is computed when first asked for and then read from the shared checkpoint folder.
@@ -79,7 +84,7 @@ class Dashboard:
         case_then_step = F.col(CASE).cast("decimal(19,0)") * 10**15 + F.col(STEP)
         return Dictionaries.from_scans(
             [
-                Scan(self.case_cards, F.col(CASE), CARD_FEEDS),
+                card_scan(self.case_cards),
                 Scan(self._ranked_groups, F.col("stats.rank_no"), _GROUP_FEEDS),
                 Scan(self._steps, case_then_step, STEP_FEEDS),
             ]

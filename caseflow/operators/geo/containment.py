@@ -17,8 +17,8 @@ POINT = ["x", "y"]
 
 FIRST_WAVE = 5_000
 _WAVE_GROWTH = 8
-_BANDS_PER_CELL = 256
-_CELL = ["cell_size", "column", "band"]
+_GRID = ["column_width", "band_height"]
+_CELL = [*_GRID, "column", "band"]
 
 
 def projected_cases(cases: DataFrame, grid: Grid, *keep: str) -> DataFrame:
@@ -76,10 +76,11 @@ def _wave_limits(polygons: DataFrame) -> list[int]:
 def _containing(points: DataFrame, polygons: DataFrame, attributes: tuple[str, ...]) -> DataFrame:
     """Cast a ray east from each point and count, ring by ring, the edges that it crosses."""
     edges = materialize(_edges_by_cell(polygons, attributes))
-    # Cell sizes are powers of four, so there are only a handful.
-    sizes = F.lit([size for (size,) in edges.select("cell_size").distinct().collect()]).cast("array<double>")
+    # Widths and heights are powers of four, so there are only a few grids.
+    grids = edges.agg(F.to_json(F.collect_set(F.struct(*_GRID)))).first()[0]
+    each_grid = F.inline(F.from_json(F.lit(grids), "array<struct<column_width:double,band_height:double>>"))
     x, y, a, b = map(F.col, ("x", "y", "a", "b"))
-    probes = points.withColumn("cell_size", F.explode(sizes)).withColumns({"column": _column(x), "band": _band(y)})
+    probes = points.select(*POINT, each_grid).withColumns({"column": _column(x), "band": _band(y)})
 
     turn = (b["x"] - a["x"]) * (y - a["y"]) - (b["y"] - a["y"]) * (x - a["x"])
     crosses = ((a["y"] <= y) & (y < b["y"]) & (turn > 0)) | ((b["y"] <= y) & (y < a["y"]) & (turn < 0))
@@ -101,32 +102,36 @@ def _containing(points: DataFrame, polygons: DataFrame, attributes: tuple[str, .
 
 
 def _edges_by_cell(polygons: DataFrame, attributes: tuple[str, ...]) -> DataFrame:
-    """Every edge under the thin horizontal bands that it spans, in a grid whose cells are as large as its piece.
+    """Every edge under the cells that it spans, in a grid chosen to suit its piece.
 
-    A piece therefore lies in at most two columns, and a point meets only the edges at about its own height. Copies
-    of a piece are reduced to the one of lowest rank.
+    Columns are as wide as the piece, so that it lies in at most two. Bands are a few edges high, so that a point
+    meets only the edges at about its own height. Copies of a piece are reduced to the one of lowest rank.
     """
     west, south, east, north = map(F.col, EDGES)
-    extent = F.greatest(east - west, north - south, F.lit(1))
+    few_edges = 4 * (north - south) / F.greatest(F.size(F.flatten("rings")), F.lit(1))
     return (
         polygons.select("rank", *attributes, F.posexplode("coords").alias("piece_no", "rings"))
         .groupBy("rings")
         .agg(F.min(F.struct("rank", "piece_no", *attributes)).alias("owner"))
         .withColumns(envelope(F.get("rings", 0)))
-        .withColumn("cell_size", F.pow(4, F.ceil(F.log(4.0, extent))))
-        .select("owner", "cell_size", west, east, F.posexplode("rings").alias("ring_no", "ring"))
-        .select("owner", "cell_size", west, east, "ring_no", F.inline(segments(F.col("ring"))))
+        .withColumns({"column_width": _power_of_four(east - west), "band_height": _power_of_four(few_edges)})
+        .select("owner", *_GRID, west, east, F.posexplode("rings").alias("ring_no", "ring"))
+        .select("owner", *_GRID, west, east, "ring_no", F.inline(segments(F.col("ring"))))
         .withColumn("column", F.explode(F.sequence(_column(west), _column(east))))
         .withColumn("band", F.explode(F.sequence(_band(F.col("a.y")), _band(F.col("b.y")))))
     )
 
 
+def _power_of_four(at_least: Column) -> Column:
+    return F.pow(4, F.ceil(F.log(4.0, F.greatest(at_least, F.lit(1)))))
+
+
 def _column(x: Column) -> Column:
-    return F.floor(x / F.col("cell_size"))
+    return F.floor(x / F.col("column_width"))
 
 
 def _band(y: Column) -> Column:
-    return F.floor(y / F.col("cell_size") * _BANDS_PER_CELL)
+    return F.floor(y / F.col("band_height"))
 
 
 def _within(value: Column, one_end: Column, other_end: Column) -> Column:

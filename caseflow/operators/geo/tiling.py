@@ -1,12 +1,11 @@
 """Features and cases by map tile."""
 
 from collections.abc import Sequence
-from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.functions.geometry import EDGES, envelope
+from caseflow.functions.geometry import EDGES, box_edges, envelope
 from caseflow.functions.numbers import total_duration
 from caseflow.functions.tiles import TILE_PIXELS, pixel_metres, tile_bounds, tile_of, tile_x, tile_y
 from caseflow.operators.cases import VISIT_POINT, located
@@ -46,7 +45,7 @@ def cut_into_tiles(features: DataFrame, tolerance: Column, zooms: Sequence[int])
 
 def basemap_tiles(cases: DataFrame, box: Box = BASEMAP_BOX, zoom: int = BASEMAP_ZOOM) -> DataFrame:
     """The tiles that cover a box, with their bounds, their place in the mosaic and the located cases on each."""
-    area = one_row(cases.sparkSession).withColumns({edge: F.lit(value) for edge, value in asdict(box).items()})
+    area = one_row(cases.sparkSession).withColumns(box_edges(box))
     corner = tile_of(F.lit(box.north), F.lit(box.west), zoom)
     counts = _on_tiles(cases, zoom).groupBy(*TILE).agg(F.count("*").alias("n_cases"))
     return (

@@ -12,6 +12,7 @@ from caseflow.settings import ROW
 from caseflow.sources.workspace import materialize
 
 MAX_CONFIG_ROWS = 20_000
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 # Keys are counted on one row in 256, and a key gets one salt for about every 4,000 of its rows.
 _COUNT_ONE_IN = 256
@@ -54,10 +55,11 @@ def has_hot_key(df: DataFrame, keys: Sequence[str], row_id: Sequence[str] = (ROW
 
 
 def fits_broadcast(df: DataFrame, known_bytes: int | None = None) -> bool:
-    """Whether a frame's size, known or else estimated cautiously, is within the session's broadcast threshold."""
-    if known_bytes is None:
-        known_bytes = estimated_bytes(df) * _ESTIMATE_MARGIN
-    return known_bytes <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    """Whether a frame is known to be small, or else estimated to be well within the session's broadcast threshold."""
+    if known_bytes is not None:
+        return known_bytes <= MAX_BROADCAST_BYTES
+    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(df) * _ESTIMATE_MARGIN <= threshold
 
 
 def measured(summary: DataFrame) -> DataFrame:
@@ -81,10 +83,10 @@ def balanced_join(
 ) -> DataFrame:
     """Join many ``rows`` to a few ``facts`` per key, with null matching null, and send no key to a single task.
 
-    ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'. ``facts`` are broadcast if their size, known or else
-    estimated, is within the session's threshold. Otherwise the rows of each hot key are dealt out by a hash of
-    ``row_id``, the columns that tell them apart, and only the facts of those keys are copied. Hot keys are looked for
-    in ``keys_from``, if given; a chain of joins passes its first frame, so that each does not repeat those before it.
+    ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'. ``facts`` are broadcast if :func:`fits_broadcast` says
+    so. Otherwise the rows of each hot key are dealt out by a hash of ``row_id``, the columns that tell them apart, and
+    only the facts of those keys are copied. Hot keys are looked for in ``keys_from``, if given; a chain of joins
+    passes its first frame, so that each does not repeat those before it.
     """
     keys = list(keys)
     if fits_broadcast(facts, facts_bytes):

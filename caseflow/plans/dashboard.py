@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from caseflow.functions.columns import sort_key
 from caseflow.operators import cards, kpis, search
 from caseflow.operators.cases import case_location
-from caseflow.operators.dashboard import Dashboard
+from caseflow.operators.dashboard import Dashboard, card_scan
+from caseflow.operators.dictionaries import Dictionaries
 from caseflow.plans.inputs import Inputs, output_folder
 from caseflow.settings import CASE, TASK_ORDER, WORK_GROUP
 from caseflow.sources import documents
@@ -26,7 +27,8 @@ def dominant_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def case_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """One display-ready row per case, located or not."""
-    return _case_cards(Inputs(spark, data_dir))
+    inputs = Inputs(spark, data_dir)
+    return cards.case_cards(inputs.case_mart, _dominant_labels(inputs), inputs.places)
 
 
 def group_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,10 +78,11 @@ def export_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def export_cases_payload(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write only the coded case rows with their dictionaries, and return the rows as written."""
+    """Write only the coded case rows and the dictionary entries they use, and return the rows as written."""
     path = f"{output_folder(spark, out_dir)}/cases_payload"
     with discarding_intermediates(spark):
-        documents.write_sections(documents.case_sections(_dashboard(Inputs(spark, data_dir))), path)
+        rows = materialize(case_cards(spark, data_dir))
+        documents.write_sections(documents.case_sections(rows, Dictionaries.from_scans([card_scan(rows)])), path)
     return documents.Export.read(spark, path).coded_cases()
 
 
@@ -97,10 +100,6 @@ def _dominant_labels(inputs: Inputs) -> DataFrame:
     return group.join(cards.dominant_unit(inputs.classified_tasks, order), CASE)
 
 
-def _case_cards(inputs: Inputs) -> DataFrame:
-    return cards.case_cards(inputs.case_mart, _dominant_labels(inputs), inputs.places)
-
-
 def _task_history(inputs: Inputs) -> DataFrame:
     return cards.task_history(cards.with_step_numbers(inputs.grouped_task_mart, keys_from=inputs.staged_tasks))
 

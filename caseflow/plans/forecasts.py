@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caseflow.models import case_days, remaining_time, work_group
 from caseflow.models.holdout import saved
+from caseflow.operators.staging import stage_tasks
 from caseflow.plans.inputs import Inputs, output_folder
 from caseflow.sources.workspace import materialize
 
@@ -31,7 +32,8 @@ def predict_case_days(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def predict_work_group(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn, store and apply a model of a task's work group, and log its accuracy on held-out cases."""
-    examples = materialize(work_group.task_examples(Inputs(spark, data_dir).staged_tasks))
+    tasks = stage_tasks(Inputs(spark, data_dir).spread_table("permit_tasks"))
+    examples = materialize(work_group.task_examples(tasks))
     model = work_group.fit(examples)
     if model is not None:
         model = saved(model, f"{output_folder(spark, out_dir)}/models/work_group")

@@ -129,7 +129,7 @@ def basemap_tiles(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, box: Box = BASEMAP_BOX, zoom: int = BASEMAP_ZOOM
 ) -> DataFrame:
     """Plan the tiles of the base map, with the cases on each, and write its bounds file. No imagery is fetched."""
-    geojson.write_basemap_bounds(spark, f"{output_folder(spark, out_dir)}/map/basemap_bounds", box, zoom)
+    geojson.write_basemap_bounds(spark, f"{output_folder(spark, out_dir)}/map/basemap_bounds.json", box, zoom)
     return tiling.basemap_tiles(case_location(Inputs(spark, data_dir).staged_tasks), box, zoom)
 
 

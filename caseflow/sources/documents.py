@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from caseflow.functions.numbers import DISPLAY_NUMBER, quotient
 from caseflow.operators.cards import STEP
 from caseflow.operators.dashboard import CARD_FEEDS, Dashboard
-from caseflow.operators.dictionaries import decode
+from caseflow.operators.dictionaries import Dictionaries, decode
 from caseflow.operators.joins import measured, union_all
 from caseflow.settings import CASE, POSITION
 from caseflow.sources.snapshots import replacing, require_complete
@@ -85,16 +85,17 @@ def export_dashboard(dashboard: Dashboard, path: str, sources: Sequence[str]) ->
     """Replace the export at ``path`` with both documents, in one write."""
     groups = _section(dashboard.coded_groups, CASES, "grupos", _json_object("*"))
     summary = _summary(dashboard.headline_kpis, sources)
-    write_sections([summary, groups, *case_sections(dashboard), *task_sections(dashboard)], path)
+    cases = case_sections(dashboard.case_cards, dashboard.dictionaries)
+    write_sections([summary, groups, *cases, *task_sections(dashboard)], path)
 
 
-def case_sections(dashboard: Dashboard) -> list[DataFrame]:
+def case_sections(case_cards: DataFrame, dictionaries: Dictionaries) -> list[DataFrame]:
     """The lines of the case rows and of their dictionaries."""
-    coded = dashboard.dictionaries.encode(dashboard.case_cards, CARD_FEEDS, [CASE])
+    coded = dictionaries.encode(case_cards, CARD_FEEDS, [CASE])
     return [
         _layout(coded.sparkSession, CASES, CASE_FIELDS, shards=1),
         _section(coded, CASES, "t", _json_array(CASE_FIELDS)),
-        _dictionary_sections(dashboard, CASES),
+        _dictionary_sections(dictionaries, CASES),
     ]
 
 
@@ -121,7 +122,7 @@ def task_sections(dashboard: Dashboard) -> list[DataFrame]:
     return [
         _layout(steps.sparkSession, TASKS, TASK_FIELDS, shards),
         _section(lines, TASKS, "x", record, shard=F.col("shard")),
-        _dictionary_sections(dashboard, TASKS),
+        _dictionary_sections(dashboard.dictionaries, TASKS),
     ]
 
 
@@ -244,8 +245,8 @@ def _summary(kpis: DataFrame, sources: Sequence[str]) -> DataFrame:
     return _section(kpis.select(F.explode(both)), CASES, F.col("key"), F.col("value"))
 
 
-def _dictionary_sections(dashboard: Dashboard, document: str) -> DataFrame:
-    entries = dashboard.dictionaries.entries.where(F.col("dictionary_name").isin(*LABELS[document]))
+def _dictionary_sections(dictionaries: Dictionaries, document: str) -> DataFrame:
+    entries = dictionaries.entries.where(F.col("dictionary_name").isin(*LABELS[document]))
     line = F.to_json(F.array(F.col("code").cast("variant"), F.col("label").cast("variant")))
     return _section(entries, document, F.col("dictionary_name"), line)
 

@@ -56,7 +56,7 @@ def write_lines(lines: DataFrame, path: str, *folders_by: str) -> TextSize:
     written = Observation()
     n_bytes = F.coalesce(F.sum(F.octet_length("value") + 1), F.lit(0))
     measured = lines.observe(written, F.count("*").alias("n_lines"), n_bytes.alias("n_bytes"))
-    replacing(measured).partitionBy(*folders_by or [[]]).text(path)
+    replacing(measured).partitionBy(list(folders_by)).text(path)
     return TextSize(**written.get)
 
 

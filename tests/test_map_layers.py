@@ -15,6 +15,7 @@ from caseflow.operators.geo import features, tiling
 from caseflow.operators.geo.thinning import surviving_points
 from caseflow.plans import maps
 from caseflow.plans.definitions import definition
+from caseflow.settings import Box
 from caseflow.sources import geojson
 from caseflow.sources.tables import COORDS, read_table
 from tests import plane
@@ -209,6 +210,13 @@ def test_any_layer_name_is_safe_and_an_unknown_grid_is_skipped(spark, tmp_path):
     assert len(json_lines(tmp_path / "out" / "map" / "named" / "features")) == len(names)
 
 
+def test_the_base_map_follows_its_box_and_zoom(spark, small_data, tmp_path):
+    tiles = maps.basemap_tiles(spark, small_data, str(tmp_path), Box(west=-80, south=-10, east=-70, north=10), zoom=1)
+    assert tuples(tiles, "tile_x", "tile_y", "west", "east", "pixel_y") == [(0, 0, -180, 0, 0), (0, 1, -180, 0, 256)]
+    bounds = json.loads((tmp_path / "map" / "basemap_bounds.json").read_text())
+    assert (bounds["zoom"], bounds["imageOverlay"]) == (1, [[-10, -80], [10, -70]])
+
+
 def test_clipping_splits_lines_and_drops_what_only_touches_or_lies_in_a_hole():
     def square(low: float, high: float) -> list:
         return [(low, low), (high, low), (high, high), (low, high), (low, low)]

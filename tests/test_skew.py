@@ -76,7 +76,7 @@ def test_facts_are_broadcast_only_within_the_threshold(spark, configure):
     many, facts = spark.range(100).toDF("fila"), spark.range(1_000).toDF("fila")
     configure("spark.sql.autoBroadcastJoinThreshold", "1MB")
     assert "SortMergeJoin" not in physical_plan(joins.balanced_join(many, facts, ["fila"], "inner"))
-    assert "SortMergeJoin" in physical_plan(joins.balanced_join(many, facts, ["fila"], "inner", facts_bytes=2**21))
+    assert "SortMergeJoin" in physical_plan(joins.balanced_join(many, facts, ["fila"], "inner", facts_bytes=2**30))
 
 
 def test_an_oversized_list_is_an_error_and_not_cut_short(spark):
@@ -104,6 +104,7 @@ def test_the_first_row_is_taken_whole_with_nulls_last(spark):
     ],
 )
 def test_jobs_give_the_same_rows_when_every_key_is_salted_and_sliced(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "_COUNT_ONE_IN", 1)
     monkeypatch.setattr(joins, "_COUNTED_ROWS_PER_SALT", 1)
     monkeypatch.setattr(ordering, "MIN_ROWS_PER_SLICE", 3)
