@@ -39,8 +39,11 @@ def sort_key(names: Sequence[str]) -> Column:
     return F.expr(f"struct({', '.join(fields)})")
 
 
+def constant(value: list | dict, kind: str) -> Column:
+    """A nested literal of the given type. It travels as one JSON text, where ``lit`` takes a JVM call per item."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
 def map_value(mapping: Mapping[str, str], key: ColumnOrName) -> Column:
     """The entry of a short in-memory mapping for ``key``; null if there is none."""
-    # Spark folds this into a constant map. Sending the entries one by one would take a JVM call each.
-    entries = F.from_json(F.lit(json.dumps(dict(mapping))), "map<string,string>")
-    return F.try_element_at(entries, key)
+    return F.try_element_at(constant(dict(mapping), "map<string,string>"), key)

@@ -2,7 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.operators.batches import Batches, map_batches
@@ -34,11 +34,11 @@ def with_components(nodes: DataFrame, node: str, links: DataFrame) -> DataFrame:
 
 def _proper_links(links: DataFrame) -> DataFrame:
     ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ordered.where(F.col("a") != F.col("b")).distinct()).withColumn("link", F.xxhash64("a", "b"))
+    return materialize(ordered.where(F.col("a") != F.col("b")).distinct())
 
 
 def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
-    def draw(end: str):
+    def draw(end: str) -> Column:
         return F.xxhash64(F.lit(seed), end)
 
     lower = F.when(draw("a") < draw("b"), F.col("a")).otherwise(F.col("b"))

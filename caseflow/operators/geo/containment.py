@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caseflow.functions.columns import constant
 from caseflow.functions.geometry import EDGES, envelope, segments
 from caseflow.functions.projection import Grid
 from caseflow.functions.text import fold_text
 from caseflow.operators.cards import Places, with_municipality_label
 from caseflow.operators.cases import located
-from caseflow.operators.joins import balanced_join, measured, union_all
+from caseflow.operators.joins import balanced_join, collect_config, measured, union_all
 from caseflow.operators.ordering import number_rows
 from caseflow.settings import CASE
 from caseflow.sources.workspace import materialize
@@ -77,8 +78,8 @@ def _containing(points: DataFrame, polygons: DataFrame, attributes: tuple[str, .
     """Cast a ray east from each point and count, ring by ring, the edges that it crosses."""
     edges = materialize(_edges_by_cell(polygons, attributes))
     # Widths and heights are powers of four, so there are only a few grids.
-    grids = edges.agg(F.to_json(F.collect_set(F.struct(*_GRID)))).first()[0]
-    each_grid = F.inline(F.from_json(F.lit(grids), "array<struct<column_width:double,band_height:double>>"))
+    grids = [grid.asDict() for grid in collect_config(edges.select(*_GRID).distinct(), "grids")]
+    each_grid = F.inline(constant(grids, "array<struct<column_width:double,band_height:double>>"))
     x, y, a, b = map(F.col, ("x", "y", "a", "b"))
     probes = points.select(*POINT, each_grid).withColumns({"column": _column(x), "band": _band(y)})
 

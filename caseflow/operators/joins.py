@@ -38,6 +38,11 @@ def collect_config(df: DataFrame, what: str, max_rows: int = MAX_CONFIG_ROWS) ->
     return rows
 
 
+def has_few_rows(df: DataFrame) -> bool:
+    """Whether a frame is no longer than a hand-maintained list. Only that many rows are read."""
+    return len(df.select().take(MAX_CONFIG_ROWS + 1)) <= MAX_CONFIG_ROWS
+
+
 def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's estimate of a frame's size, which for a scan is that of its files. No job is run."""
     return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

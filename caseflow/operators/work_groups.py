@@ -7,10 +7,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caseflow.functions.columns import ColumnOrName, bind, map_value
+from caseflow.functions.columns import ColumnOrName, bind, constant, fenced, map_value
 from caseflow.functions.labels import NO_GROUP
 from caseflow.functions.text import canonical_key, fold_text, has_text, tidy_text
-from caseflow.operators.joins import balanced_join, collect_config, has_hot_key
+from caseflow.operators.joins import balanced_join, collect_config, has_few_rows, has_hot_key
 from caseflow.operators.ordering import number_rows
 from caseflow.operators.staging import stage_tasks
 from caseflow.settings import CASE, EMPLOYEE, POSITION, ROW, TASK_KEY, TASK_NAME, WORK_GROUP
@@ -68,7 +68,7 @@ class RuleSet:
 
     def by_name(self, kind: str, name: Column) -> Column:
         """The group of the 'override' or 'fallback' rule for exactly this folded task name."""
-        return _exact_match(self.of_kind(kind), name)
+        return map_value({rule.task_key: rule.work_group for rule in reversed(self.of_kind(kind))}, name)
 
     def by_fragment(self, name: Column) -> Column:
         """The group of the strongest 'contains' rule whose key occurs in the folded task name."""
@@ -76,14 +76,14 @@ class RuleSet:
 
     def by_process(self, name: Column, process: Column) -> Column:
         """The group of the 'process' rule for this folded task name in this canonical process."""
-        # A canonical process holds no '/', so the pair is unambiguous and a rule whose process has one never matches.
-        usable = (rule for rule in self.of_kind("process") if rule.process_key is not None)
-        paired = [r._replace(task_key=f"{r.process_key}/{r.task_key}") for r in usable if "/" not in r.process_key]
-        return _exact_match(paired, F.concat(process, F.lit("/"), name))
 
+        def in_process(key: Column) -> Column:
+            return _first_group(
+                F.when((name == rule.task_key) & (key == rule.process_key), rule.work_group)
+                for rule in self.of_kind("process")
+            )
 
-def _exact_match(strongest_first: list[Rule], key: Column) -> Column:
-    return map_value({rule.task_key: rule.work_group for rule in reversed(strongest_first)}, key)
+        return bind(process, in_process)
 
 
 def _first_group(candidates: Iterable[Column]) -> Column:
@@ -100,7 +100,11 @@ def normalize_group(unit: ColumnOrName) -> Column:
             .otherwise(map_value(UNIT_ALIASES, key))
         )
 
-    return F.coalesce(bind(canonical_key(unit), official), bind(tidy_text(unit), lambda text: F.when(text != "", text)))
+    return F.coalesce(
+        map_value({group: group for group in OFFICIAL_GROUPS}, unit),
+        bind(canonical_key(unit), official),
+        bind(tidy_text(unit), lambda text: F.when(text != "", text)),
+    )
 
 
 def with_task_key(tasks: DataFrame) -> DataFrame:
@@ -125,7 +129,7 @@ def classify_work_group(tasks: DataFrame, rules: RuleSet, signers: DataFrame | N
     }
 
     def outcome(step: str) -> Column:
-        return bind(steps[step], lambda g: F.when(g.isNotNull(), F.array(g, F.lit(step))))
+        return bind(steps[step], lambda group: F.when(group.isNotNull(), F.array(group, F.lit(step))))
 
     return (
         _with_signer_group(with_task_key(tasks), signers)
@@ -150,8 +154,9 @@ def _with_signer_group(tasks: DataFrame, signers: DataFrame | None) -> DataFrame
         .where(F.col("_signer") != "")
     )
     signed = tasks.withColumn("_signer", F.when(F.col(TASK_NAME) == SIGNING_TASK, bind(F.col(EMPLOYEE), fold_text)))
-    collect_config(signers.select(), "signers")
-    return signed.join(F.broadcast(groups), "_signer", "left")
+    if has_few_rows(signers):
+        return signed.join(F.broadcast(groups), "_signer", "left")
+    return balanced_join(signed, groups, ["_signer"])
 
 
 def group_map_entries(classified: DataFrame) -> DataFrame:
@@ -220,24 +225,20 @@ def group_coverage(classified: DataFrame) -> DataFrame:
 
 def suggest_rules(classified: DataFrame, rules: RuleSet, max_edits: int = 3) -> DataFrame:
     """Each task name that nothing classifies, with the nearest exact-name rule within ``max_edits``, if any."""
-    known = F.array(
-        *(
-            F.struct(F.lit(rule.task_key), F.lit(rule.rule_id).cast("bigint"), F.lit(rule.work_group))
-            for rule in rules.of_kind("override", "fallback")
-        )
-    ).cast("array<struct<task_key:string,rule_id:bigint,work_group:string>>")
+    known = constant(
+        [rule._asdict() for rule in rules.of_kind("override", "fallback")],
+        "array<struct<task_key:string,rule_id:bigint,work_group:string>>",
+    )
 
     def scored(rule: Column) -> Column:
         edits = F.levenshtein(TASK_NAME, rule["task_key"], max_edits)
         return F.when(edits >= 0, F.struct(edits.alias("n_edits"), rule.dropFields("task_key").alias("rule")))
 
     return (
-        classified.groupBy(TASK_NAME)
-        .agg(
-            F.count_if(F.col("decided_by") == UNDECIDED).alias("n_tasks"),
-            F.countDistinct(F.when(F.col("decided_by") == UNDECIDED, F.col(CASE))).alias("n_cases"),
-        )
-        .where(F.when(F.col("n_tasks") > 0, F.col(TASK_NAME) != ""))
+        classified.withColumn(TASK_NAME, fenced(F.when(F.col("decided_by") == UNDECIDED, F.col(TASK_NAME))))
+        .where(F.col(TASK_NAME) != "")
+        .groupBy(TASK_NAME)
+        .agg(F.count("*").alias("n_tasks"), F.countDistinct(CASE).alias("n_cases"))
         .withColumn("nearest", F.array_min(F.transform(known, scored)))
         .select(TASK_NAME, "n_tasks", "n_cases", "nearest.rule.*", "nearest.n_edits")
     )

@@ -7,6 +7,7 @@ from caseflow.functions.numbers import whole_number
 from caseflow.functions.text import fold_text
 from caseflow.operators import audits, cases, quality
 from caseflow.operators.durations import with_durations
+from caseflow.operators.extracts import TRACKED_DATES
 from caseflow.operators.ingest import EXTRACT, type_text_cells
 from caseflow.operators.joins import union_all
 from caseflow.operators.privacy import rows_naming_people
@@ -15,6 +16,7 @@ from caseflow.operators.work_groups import with_task_key
 from caseflow.plans.extracts import oldest_and_newest
 from caseflow.plans.inputs import Inputs
 from caseflow.settings import CASE, EMPLOYEE, POSITION, ROW, TASK_END, TASK_KEY, TASK_START
+from caseflow.sources.workspace import materialize
 
 ACCEPTED_VALUES = {
     cases.COUNTED_FLAG: (cases.YES, cases.NO),
@@ -26,9 +28,10 @@ ACCEPTED_VALUES = {
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failures of all ten checks on the marts of each extract, and whether that extract may be published."""
     inputs = Inputs(spark, data_dir)
-    staged = stage_tasks(type_text_cells(inputs.table("extract_rows")), keep=[EXTRACT])
+    staged = stage_tasks(type_text_cells(inputs.table("extract_rows"), TRACKED_DATES), keep=[EXTRACT])
     tasks = cases.task_mart(with_durations(staged, inputs.calendar, inputs.now), scope=[EXTRACT])
-    return quality.quality_gate(tasks, cases.case_mart(tasks, scope=[EXTRACT]), inputs.staged_calendar, [EXTRACT])
+    rolled_up = materialize(cases.case_mart(tasks, scope=[EXTRACT]).select(EXTRACT, CASE, "n_tareas", "n_tareas_sgc"))
+    return quality.quality_gate(tasks, rolled_up, inputs.staged_calendar, [EXTRACT])
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:

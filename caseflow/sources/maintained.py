@@ -86,6 +86,11 @@ class MaintainedTable:
         if len(folders) >= self.max_folders:
             self.replace(self.read(), notes)
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that are no longer part of the table. They can go once no writer or reader is at work."""
+        current = {"journal", *self._journal.latest().get("folders", [])}
+        return [f"{self.path}/{name}" for name in files.list_names(self.spark, self.path) if name not in current]
+
     def _add_folder(self, rows: DataFrame, kept: list[str], notes: Record | None) -> None:
         folder = f"rows-{uuid4().hex}"
         rows.to(self._no_rows().schema).withColumn("_version", F.lit(len(kept))).write.parquet(f"{self.path}/{folder}")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseflow.cli import jobs
-from caseflow.operators import joins, ordering
+from caseflow.operators import joins, ordering, work_groups
 from caseflow.plans.definitions import definition
 from caseflow.sources import documents
 from tests.awkward import awkward_tables
@@ -105,6 +105,7 @@ def test_the_first_row_is_taken_whole_with_nulls_last(spark):
 )
 def test_jobs_give_the_same_rows_when_every_key_is_salted_and_sliced(spark, tmp_path, monkeypatch, name):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(work_groups, "has_few_rows", lambda _: name != "assign_groups")
     monkeypatch.setattr(joins, "_COUNT_ONE_IN", 1)
     monkeypatch.setattr(joins, "_COUNTED_ROWS_PER_SALT", 1)
     monkeypatch.setattr(ordering, "MIN_ROWS_PER_SLICE", 3)

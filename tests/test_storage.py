@@ -53,6 +53,8 @@ def test_upserts_keep_the_newest_row_across_rewrites_and_failures(spark, tmp_pat
         table.upsert(frame(schema, rows), {"size": len(rows)})
     with pytest.raises(PySparkException):
         table.replace(table.read().withColumn("value", F.raise_error("stopped").cast("string")), {"size": 99})
+    in_use = {Path(urlparse(file).path).parent for file in table.read().inputFiles()}
+    assert set(map(Path, table.superseded_folders())) == set(tmp_path.glob("rows-*")) - in_use != set()
     assert tuples(table.read()) == [(1, "b"), (2, None), (3, "c")]
     assert table.notes() == {"size": 1}
 
