@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.sources import files
@@ -47,19 +47,17 @@ class Journal:
 class MaintainedTable:
     """A Parquet table with one row per key.
 
-    An upsert writes only the changed rows, and readers take each key's newest. After ``max_folders`` upserts the
-    table is rewritten as one folder.
+    An upsert writes only its own rows, and readers reduce the rows of a key to one: by the aggregates in ``combine``,
+    or else by taking the newest. Folders that hold equally many upserts are merged ``folders_per_merge`` at a time, so
+    they stay few while a row is rewritten only a logarithmic number of times.
     """
 
     spark: SparkSession
     path: str
     schema: str
     keys: Sequence[str]
-    max_folders: int = 16
-
-    @property
-    def _journal(self) -> Journal:
-        return Journal(self.spark, f"{self.path}/journal")
+    combine: Sequence[Column] = ()
+    folders_per_merge: int = 8
 
     def notes(self) -> Record:
         """What the last writer recorded together with its rows, such as how far it had come."""
@@ -67,39 +65,50 @@ class MaintainedTable:
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The rows as of the last finished update, or ``only`` those with the keys of another frame."""
-        folders = [f"{self.path}/{name}" for name in self._journal.latest().get("folders", [])]
-        if not folders:
-            return self._no_rows()
-        versions = self.spark.read.schema(f"{self.schema}, _version int").parquet(*folders)
-        if only is not None:
-            versions = versions.join(only.select(*self.keys).distinct(), list(self.keys), "left_semi")
-        return versions.drop("_version") if len(folders) == 1 else self._newest(versions)
+        return self._read(list(self._folders()), only)
 
     def replace(self, rows: DataFrame, notes: Record | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._add_folder(rows, [], notes)
+        self._journal.append({"folders": {self._write(rows, version=1): 1}, "notes": notes or {}})
 
     def upsert(self, rows: DataFrame, notes: Record | None = None) -> None:
-        """Insert or overwrite the keys of ``rows``, which holds each at most once."""
-        folders = self._journal.latest().get("folders", [])
-        self._add_folder(rows, folders, notes)
-        if len(folders) >= self.max_folders:
-            self.replace(self.read(), notes)
+        """Insert or update the keys of ``rows``, which holds each at most once."""
+        folders = self._folders()
+        version = sum(folders.values()) + 1
+        folders[self._write(rows, version)] = size = 1
+        while len(alike := [name for name, upserts in folders.items() if upserts == size]) >= self.folders_per_merge:
+            size = sum(folders.pop(name) for name in alike)
+            folders[self._write(self._read(alike), version)] = size
+        self._journal.append({"folders": folders, "notes": notes or {}})
 
     def superseded_folders(self) -> list[str]:
         """The folders that are no longer part of the table. They can go once no writer or reader is at work."""
-        current = {"journal", *self._journal.latest().get("folders", [])}
+        current = {"journal", *self._folders()}
         return [f"{self.path}/{name}" for name in files.list_names(self.spark, self.path) if name not in current]
 
-    def _add_folder(self, rows: DataFrame, kept: list[str], notes: Record | None) -> None:
-        folder = f"rows-{uuid4().hex}"
-        rows.to(self._no_rows().schema).withColumn("_version", F.lit(len(kept))).write.parquet(f"{self.path}/{folder}")
-        self._journal.append({"folders": [*kept, folder], "notes": notes or {}})
+    @property
+    def _journal(self) -> Journal:
+        return Journal(self.spark, f"{self.path}/journal")
 
-    def _no_rows(self) -> DataFrame:
-        return empty_table(self.spark, self.schema)
+    def _folders(self) -> dict[str, int]:
+        """The table's folders, and how many upserts each holds."""
+        return self._journal.latest().get("folders", {})
 
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        values = versions.drop("_version", *self.keys).columns
-        newest = versions.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "_version").alias("_row"))
-        return newest.select(*self.keys, "_row.*").select(*versions.drop("_version").columns)
+    def _write(self, rows: DataFrame, version: int) -> str:
+        folder = f"rows-{uuid4().hex}"
+        conformed = rows.to(empty_table(self.spark, self.schema).schema)
+        conformed.withColumn("_version", F.lit(version)).write.parquet(f"{self.path}/{folder}")
+        return folder
+
+    def _read(self, folders: Sequence[str], only: DataFrame | None = None) -> DataFrame:
+        if not folders:
+            return empty_table(self.spark, self.schema)
+        rows = self.spark.read.schema(f"{self.schema}, _version int").parquet(*(f"{self.path}/{f}" for f in folders))
+        columns = rows.drop("_version").columns
+        if only is not None:
+            rows = rows.join(only.select(*self.keys).distinct(), list(self.keys), "left_semi")
+        if len(folders) == 1:
+            return rows.select(*columns)
+        if self.combine:
+            return rows.groupBy(*self.keys).agg(*self.combine).select(*columns)
+        return rows.groupBy(*self.keys).agg(F.max_by(F.struct(*columns), "_version").alias("_row")).select("_row.*")

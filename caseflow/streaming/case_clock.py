@@ -5,8 +5,6 @@ case's row. Only when a late milestone moves the anchor is that case counted aga
 that every batch touches costs no more than its new tasks.
 """
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,6 +21,7 @@ from caseflow.sources.snapshots import store
 from caseflow.sources.workspace import discarding_intermediates, materialize
 from caseflow.streaming.arrivals import Progress
 
+_OVERALL = ("n_tareas", "horas_habiles_todas")
 _COUNTED = ("n_tareas_sgc", "horas_habiles_sgc", "dias_habiles_sgc")
 _SCHEMA = (
     f"{CASE} bigint, milestone struct<priority:bigint,position:bigint>, n_tareas bigint, n_tareas_sgc bigint, "
@@ -30,6 +29,14 @@ _SCHEMA = (
 )
 
 
+def clock_entries(tasks: DataFrame, calendar: WorkCalendar) -> DataFrame:
+    """What each raw task adds to its case. The counted values apply if the anchor turns out to be at or before it."""
+    countable = (F.when(precedes_decision(), value) for value in (F.lit(1), F.col(HOURS), F.col(DAYS)))
+    timed = with_business_hours(stage_tasks(tasks).where(F.isnotnull(CASE)), calendar)
+    entries = timed.select(CASE, POSITION, milestone(), F.lit(1), HOURS, *countable)
+    return entries.toDF(CASE, POSITION, "milestone", *_OVERALL, *_COUNTED)
+
+
 class CaseClock:
     """The maintained case table at ``path``, with its ledger."""
 
@@ -39,19 +46,19 @@ class CaseClock:
 
     def maintain(self, tasks: DataFrame, calendar: WorkCalendar, progress: Progress) -> StreamingQuery:
         """Follow a stream of raw tasks."""
-        return progress.start(tasks.writeStream.foreachBatch(partial(self.add_batch, calendar=calendar)))
+        return progress.start(clock_entries(tasks, calendar).writeStream.foreachBatch(self.add_batch))
 
     def read(self) -> DataFrame:
         """One row per case with its anchor, task counts and working time."""
         anchor = F.col("milestone.position").alias(ANCHOR)
         return self._cases.read().select(CASE, anchor, "n_tareas", *_COUNTED, "horas_habiles_todas")
 
-    def add_batch(self, tasks: DataFrame, batch_id: int, calendar: WorkCalendar) -> None:
-        """Upsert the cases that a batch touches. A batch that was already applied changes nothing."""
+    def add_batch(self, entries: DataFrame, batch_id: int) -> None:
+        """Upsert the cases that a batch of :func:`clock_entries` touches. A replayed batch changes nothing."""
         if batch_id <= self._cases.notes().get("batch_id", -1):
             return
         with discarding_intermediates(self._spark):
-            added = store(_totals_by_position(tasks, calendar), f"{self._ledger}/batch={batch_id}")
+            added = store(_totals_by_position(entries), f"{self._ledger}/batch={batch_id}")
             before = self._cases.read(only=added)
             touched = materialize(_overall_totals(before, added))
             moved = touched.where("moved").select(CASE, "milestone")
@@ -60,20 +67,12 @@ class CaseClock:
             if not moved.isEmpty():
                 ledger = self._spark.read.schema(added.schema).parquet(self._ledger)
                 counted.append(_from_anchor(ledger.where(F.col("batch") < batch_id), moved))
-            sums = union_all(counted).groupBy(CASE).agg(*_counted_totals(*map(F.col, _COUNTED)))
+            sums = union_all(counted).groupBy(CASE).agg(*_sums(_COUNTED))
             self._cases.upsert(touched.join(sums, CASE, "left").fillna(0, ["n_tareas_sgc"]), {"batch_id": batch_id})
 
 
-def _totals_by_position(tasks: DataFrame, calendar: WorkCalendar) -> DataFrame:
-    """The ledger rows of a batch. Their counted totals are those that apply if the anchor is at or before them."""
-    timed = with_business_hours(stage_tasks(tasks).where(F.isnotnull(CASE)), calendar)
-    countable = (F.when(precedes_decision(), value) for value in (F.lit(1), F.col(HOURS), F.col(DAYS)))
-    return timed.groupBy(CASE, POSITION).agg(
-        F.min(milestone()).alias("milestone"),
-        F.count("*").alias("n_tareas"),
-        *_counted_totals(*countable),
-        total_duration(HOURS).alias("horas_habiles_todas"),
-    )
+def _totals_by_position(entries: DataFrame) -> DataFrame:
+    return entries.groupBy(CASE, POSITION).agg(F.min("milestone").alias("milestone"), *_sums(_OVERALL + _COUNTED))
 
 
 def _overall_totals(before: DataFrame, added: DataFrame) -> DataFrame:
@@ -83,12 +82,7 @@ def _overall_totals(before: DataFrame, added: DataFrame) -> DataFrame:
     return (
         union_all([before.withColumn("is_stored", F.lit(True)), added])
         .groupBy(CASE)
-        .agg(
-            F.min("milestone").alias("milestone"),
-            F.sum("n_tareas").alias("n_tareas"),
-            total_duration("horas_habiles_todas").alias("horas_habiles_todas"),
-            moved.alias("moved"),
-        )
+        .agg(F.min("milestone").alias("milestone"), *_sums(_OVERALL), moved.alias("moved"))
     )
 
 
@@ -98,6 +92,5 @@ def _from_anchor(ledger: DataFrame, cases: DataFrame) -> DataFrame:
     return joined.where(F.col(POSITION) >= F.col(ANCHOR)).select(CASE, *_COUNTED)
 
 
-def _counted_totals(tasks: Column, hours: Column, days: Column) -> list[Column]:
-    totals = (F.sum(tasks), total_duration(hours), total_duration(days))
-    return [total.alias(name) for total, name in zip(totals, _COUNTED, strict=True)]
+def _sums(names: tuple[str, ...]) -> list[Column]:
+    return [(F.sum(name) if name.startswith("n_") else total_duration(name)).alias(name) for name in names]

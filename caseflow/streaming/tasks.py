@@ -5,6 +5,7 @@ employee is dropped by classification, before anything reaches the state store o
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from caseflow.functions.numbers import DURATION
@@ -12,7 +13,7 @@ from caseflow.functions.worktime import WorkCalendar
 from caseflow.operators.durations import DAYS, HOURS, with_business_hours
 from caseflow.operators.work_groups import RuleSet, classify_raw_tasks, group_map_entries
 from caseflow.operators.workload import weekly_throughput
-from caseflow.settings import CASE, POSITION, ROW, TASK_KEY, WORK_GROUP
+from caseflow.settings import CASE, POSITION, ROW, TASK_KEY, TASK_NAME, WORK_GROUP
 from caseflow.sources.maintained import MaintainedTable
 from caseflow.streaming.arrivals import Progress
 
@@ -41,15 +42,23 @@ def throughput_table(spark: SparkSession, path: str) -> MaintainedTable:
 def maintain_weekly_throughput(
     tasks: DataFrame, calendar: WorkCalendar, rules: RuleSet, signers: DataFrame, path: str, progress: Progress
 ) -> StreamingQuery:
-    """Keep the :func:`throughput_table` at ``path`` current."""
+    """Keep the :func:`throughput_table` at ``path`` current. The state is one small entry per week and group."""
+    table = throughput_table(tasks.sparkSession, path)
     totals = weekly_throughput(with_business_hours(classify_raw_tasks(tasks, rules, signers), calendar))
-    return _upsert_changes(totals, throughput_table(tasks.sparkSession, path), progress)
+    # A replayed batch starts from the same state and upserts the same totals, so it counts once.
+    return progress.start(totals.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.upsert(rows)))
 
 
 def group_map_table(spark: SparkSession, path: str) -> MaintainedTable:
-    """The stored work-group lookup."""
-    key = f"{CASE} bigint, {POSITION} bigint, tarea_norm string"
-    return MaintainedTable(spark, path, f"{key}, {WORK_GROUP} string, first_fila bigint, n_rows bigint", TASK_KEY)
+    """The stored work-group lookup. What several batches say about a key is combined, whatever their order."""
+    key = f"{CASE} bigint, {POSITION} bigint, {TASK_NAME} string"
+    schema = f"{key}, {WORK_GROUP} string, first_fila bigint, n_rows bigint"
+    combine = (
+        F.min_by(WORK_GROUP, "first_fila").alias(WORK_GROUP),
+        F.min("first_fila").alias("first_fila"),
+        F.sum("n_rows").alias("n_rows"),
+    )
+    return MaintainedTable(spark, path, schema, TASK_KEY, combine)
 
 
 def maintain_group_map(
@@ -57,12 +66,13 @@ def maintain_group_map(
 ) -> StreamingQuery:
     """Keep the :func:`group_map_table` at ``path`` current.
 
-    The state has an entry per task key, so give a large log the RocksDB state store, which keeps it on disk.
+    The map is about as long as the log, so the table itself is the state and no executor holds a copy of it.
     """
-    entries = group_map_entries(classify_raw_tasks(tasks, rules, signers))
-    return _upsert_changes(entries, group_map_table(tasks.sparkSession, path), progress)
+    table = group_map_table(tasks.sparkSession, path)
 
+    def add_batch(classified: DataFrame, batch_id: int) -> None:
+        if batch_id > table.notes().get("batch_id", -1):
+            table.upsert(group_map_entries(classified), {"batch_id": batch_id})
 
-def _upsert_changes(totals: DataFrame, table: MaintainedTable, progress: Progress) -> StreamingQuery:
-    """A replayed batch starts from the same state and upserts the same totals, so it counts once."""
-    return progress.start(totals.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.upsert(rows)))
+    classified = classify_raw_tasks(tasks, rules, signers).select(*TASK_KEY, ROW, WORK_GROUP)
+    return progress.start(classified.writeStream.foreachBatch(add_batch))

@@ -47,13 +47,14 @@ def test_replacing_leaves_no_stale_folder_even_in_dynamic_overwrite_mode(spark,
 
 def test_upserts_keep_the_newest_row_across_rewrites_and_failures(spark, tmp_path):
     schema = "key int, value string"
-    table = MaintainedTable(spark, str(tmp_path), schema, ["key"], max_folders=2)
+    table = MaintainedTable(spark, str(tmp_path), schema, ["key"], folders_per_merge=2)
     assert tuples(table.read()) == []
-    for rows in ([(1, "a"), (2, "a")], [(1, "b")], [(3, "c")], [(2, None)]):
+    for rows in ([(1, "a"), (2, "a")], [(1, "b")], [(3, "x")], [(2, "x")], [(2, None)], [(3, "y")], [(3, "c")]):
         table.upsert(frame(schema, rows), {"size": len(rows)})
     with pytest.raises(PySparkException):
         table.replace(table.read().withColumn("value", F.raise_error("stopped").cast("string")), {"size": 99})
     in_use = {Path(urlparse(file).path).parent for file in table.read().inputFiles()}
+    assert len(in_use) == 3
     assert set(map(Path, table.superseded_folders())) == set(tmp_path.glob("rows-*")) - in_use != set()
     assert tuples(table.read()) == [(1, "b"), (2, None), (3, "c")]
     assert table.notes() == {"size": 1}

@@ -19,7 +19,7 @@ from caseflow.sources.maintained import Journal
 from caseflow.sources.tables import SCHEMAS
 from caseflow.streaming import tasks
 from caseflow.streaming.arrivals import Progress
-from caseflow.streaming.case_clock import CaseClock
+from caseflow.streaming.case_clock import CaseClock, clock_entries
 from caseflow.streaming.extracts import PublishedMarts, deliver_extract
 from tests.awkward import UNMENTIONED_EMPLOYEE, awkward_tables
 from tests.support import arrow_table, at, frame, stored_content, task, tuples, write_inputs
@@ -78,7 +78,7 @@ def test_a_late_milestone_moves_the_anchor_up_or_down(spark, inputs, tmp_path):
         ([task(1, name="Auto de inicio")], (1, 5, 8)),
     ]
     for batch_id, (rows, expected) in enumerate(batches):
-        clock.add_batch(frame("permit_tasks", rows), batch_id, inputs.calendar)
+        clock.add_batch(clock_entries(frame("permit_tasks", rows), inputs.calendar), batch_id)
         assert tuples(clock.read(), "orden_inicio_conteo", "n_tareas_sgc", "horas_habiles_sgc") == [expected]
 
 
