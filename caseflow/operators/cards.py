@@ -1,6 +1,6 @@
 """Display-ready cases and task histories, as the map shows them."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from caseflow.functions.labels import NO_GROUP, label_municipality, label_stage,
 from caseflow.functions.numbers import display_number, safe_round
 from caseflow.functions.text import fold_text, has_text
 from caseflow.functions.timestamps import format_minute
-from caseflow.operators.cases import is_counted
+from caseflow.operators.cases import is_counted, of_last_task
 from caseflow.operators.durations import DAYS, HOURS
 from caseflow.operators.joins import balanced_join, collect_config, measured
 from caseflow.operators.ordering import number_rows
@@ -124,14 +124,10 @@ def task_history(steps: DataFrame) -> DataFrame:
     return steps.select(CASE, STEP, POSITION, *(fields[name].alias(name) for name in shown))
 
 
-def find_cases(cases: DataFrame, case_ids: Sequence[int] | None = None, class_term: str | None = None) -> DataFrame:
-    """The cases with the given ids, or those whose permit class contains a term in any spelling."""
-    if (case_ids is None) == (class_term is None):
-        raise ValueError("give either case ids or a permit-class term")
-    if case_ids is not None:
-        return cases.where(F.col(CASE).isin(list(case_ids)))
-    permit_class = F.col("clasificacion_permiso")
-    return cases.where(permit_class.isNotNull() & fold_text(permit_class).contains(fold_text(F.lit(class_term))))
+def cases_of_class(tasks: DataFrame, term: str) -> DataFrame:
+    """The ids of the cases whose latest permit class contains a term, in any spelling."""
+    classes = tasks.groupBy(CASE).agg(of_last_task("clasificacion_permiso").alias("class"))
+    return classes.where(F.isnotnull("class") & fold_text("class").contains(fold_text(F.lit(term)))).select(CASE)
 
 
 def case_detail(cards: DataFrame, history: DataFrame) -> DataFrame:

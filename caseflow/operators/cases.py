@@ -97,6 +97,11 @@ def latest(value: Column) -> Column:
     return F.max_by(value, F.when(value.isNotNull(), sort_key(TASK_ORDER)))
 
 
+def of_last_task(name: str) -> Column:
+    """Aggregate: the named column on the last task, even if it is null there."""
+    return latest(F.struct(name))[name]
+
+
 def case_location(tasks: DataFrame, box: Box = VALID_POINT_BOX, attributes: Sequence[str] = ()) -> DataFrame:
     """Per case, its latest valid point if any, how many tasks have one, and ``attributes`` of its last task."""
     return (
@@ -105,7 +110,7 @@ def case_location(tasks: DataFrame, box: Box = VALID_POINT_BOX, attributes: Sequ
         .agg(
             latest(F.col("point")).alias("point"),
             F.count("point").alias("n_points"),
-            *(latest(F.struct(name))[name].alias(name) for name in attributes),
+            *(of_last_task(name).alias(name) for name in attributes),
         )
         .select(CASE, "point.*", "n_points", *attributes)
     )
@@ -116,10 +121,12 @@ def located(cases: DataFrame) -> DataFrame:
     return cases.where(F.isnotnull("latitud"))
 
 
-def case_mart(tasks: DataFrame, box: Box = VALID_POINT_BOX, scope: Sequence[str] = ()) -> DataFrame:
+def case_mart(
+    tasks: DataFrame, box: Box = VALID_POINT_BOX, scope: Sequence[str] = (), also: Sequence[Column] = ()
+) -> DataFrame:
     """Roll the task mart up to cases, in one aggregation that is combined before the shuffle.
 
-    Sums are null with nothing to add. Tasks without a case id form no case.
+    Sums are null with nothing to add. Tasks without a case id form no case. ``also`` adds named aggregates.
     """
     totals = {
         "fecha_inicio_tramite": F.min("fecha_inicio_tramite"),
@@ -139,6 +146,7 @@ def case_mart(tasks: DataFrame, box: Box = VALID_POINT_BOX, scope: Sequence[str]
             latest(F.struct(*_LATEST_ATTRIBUTES)).alias("last_task"),
             latest(F.col("point")).alias("point"),
             *(total.alias(name) for name, total in totals.items()),
+            F.struct(*also).alias("also"),
         )
-        .select(CASE, "last_task.*", *totals, "point.*", *scope)
+        .select(CASE, "last_task.*", *totals, "point.*", *scope, "also.*")
     )

@@ -8,7 +8,7 @@ from caseflow.functions.numbers import DURATION, exact_mean, exact_ratio, total_
 from caseflow.functions.text import fold_text
 from caseflow.operators import work_groups
 from caseflow.operators.cards import Places, with_municipality_label
-from caseflow.operators.cases import is_counted, located
+from caseflow.operators.cases import case_mart, is_counted, located
 from caseflow.operators.durations import DAYS, HOURS, is_timed
 from caseflow.operators.joins import balanced_join, measured, union_all
 from caseflow.operators.ordering import top_ranked
@@ -120,16 +120,17 @@ def case_time_by_group(tasks: DataFrame) -> DataFrame:
     return tasks.groupBy(CASE).agg(*(hours(condition).alias(name) for name, condition in belongs.items()))
 
 
-def slowest_cases(tasks: DataFrame, cases: DataFrame, places: Places, count: int = 10) -> DataFrame:
+def slowest_cases(tasks: DataFrame, places: Places, count: int = 10) -> DataFrame:
     """The cases with most counted days in each municipality, each with its longest counted task."""
-    timed = with_municipality_label(cases.where(F.isnotnull(CASE_DAYS)), places)
-    slowest = top_ranked(timed, ["municipio"], [F.desc(CASE_DAYS), CASE], count)
+    hours = F.when(is_counted(), F.col(HOURS))
     longest = (
-        tasks.where(is_timed() & is_counted())
-        .groupBy(CASE)
-        .agg(F.min_by(ROW, F.struct(-F.col(HOURS), ROW)).alias("longest_fila"), F.max(HOURS).alias("longest_hours"))
+        F.min_by(ROW, F.when(hours.isNotNull(), F.struct(-hours, ROW))).alias("longest_fila"),
+        F.max(hours).alias("longest_hours"),
+    )
+    cases = with_municipality_label(case_mart(tasks, also=longest).where(F.isnotnull(CASE_DAYS)), places)
+    return top_ranked(cases, ["municipio"], [F.desc(CASE_DAYS), CASE], count).select(
+        CASE, "municipio", "rank_no", CASE_DAYS, "n_tareas_sgc", "longest_fila", "longest_hours"
     )
-    return slowest.select(CASE, "municipio", "rank_no", CASE_DAYS, "n_tareas_sgc").join(longest, CASE)
 
 
 def task_bottlenecks(tasks: DataFrame, count: int = 10) -> DataFrame:
@@ -189,18 +190,22 @@ def approx_hours_percentiles(tasks: DataFrame, accuracy: int = 2000) -> DataFram
     )
 
 
-def approx_distinct_cases(tasks: DataFrame, precision_bits: int = 14) -> DataFrame:
-    """Cases per work group by start month, by year and overall, with a standard error under 1%.
+def approx_distinct_cases(tasks: DataFrame, precision_bits: int = 13) -> DataFrame:
+    """Cases per work group by start month, by year and overall, with a standard error of about 1%.
 
-    Each task updates one HyperLogLog sketch, its month's; the wider spans are unions of those sketches.
+    Each task updates one theta sketch, its month's; the wider spans are unions of those sketches. A sketch keeps the
+    lowest hashes of the case ids, so neither repeated rows nor their order change the estimate.
     """
     month = F.col("month").cast("string")
     spans = F.array(F.substring_index(month, "-", 2), F.substring_index(month, "-", 1), F.lit("all"))
     return (
         tasks.where(F.isnotnull(TASK_START))
         .groupBy(WORK_GROUP, F.trunc(TASK_START, "month").alias("month"))
-        .agg(F.count("*").alias("n_tasks"), F.hll_sketch_agg(CASE, precision_bits).alias("cases"))
+        .agg(F.count("*").alias("n_tasks"), F.theta_sketch_agg(CASE, precision_bits).alias("cases"))
         .withColumn("time_span", F.explode(spans))
         .groupBy(WORK_GROUP, "time_span")
-        .agg(F.sum("n_tasks").alias("n_tasks"), F.hll_sketch_estimate(F.hll_union_agg("cases")).alias("approx_cases"))
+        .agg(
+            F.sum("n_tasks").alias("n_tasks"),
+            F.theta_sketch_estimate(F.theta_union_agg("cases", precision_bits)).alias("approx_cases"),
+        )
     )

@@ -39,5 +39,9 @@ def _fingerprint(text: str) -> Column:
 
 
 def _distinct_runs(words: Column, length: Column) -> Column:
-    starts = F.when(F.size(words) >= length, F.sequence(F.lit(1), F.size(words) - length + 1))
-    return F.array_distinct(F.transform(starts, lambda start: F.array_join(F.slice(words, start, length), " ")))
+    def run_from(first: Column) -> Column:
+        # ``slice`` would copy the whole text for every run.
+        return F.array_join(F.transform(F.sequence(first, first + length - 1), lambda index: words[index]), " ")
+
+    starts = F.when(F.size(words) >= length, F.sequence(F.lit(0), F.size(words) - length))
+    return F.array_distinct(F.transform(starts, run_from))

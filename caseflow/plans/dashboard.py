@@ -3,12 +3,15 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caseflow.functions.columns import sort_key
-from caseflow.operators import cards, kpis, search
-from caseflow.operators.cases import case_location
+from caseflow.operators import cards, cases, kpis, search
 from caseflow.operators.dashboard import Dashboard, card_scan
 from caseflow.operators.dictionaries import Dictionaries
+from caseflow.operators.durations import with_business_hours
+from caseflow.operators.joins import balanced_join, measured
+from caseflow.operators.work_groups import classify_raw_tasks, with_mapped_group
 from caseflow.plans.inputs import Inputs, output_folder
 from caseflow.settings import CASE, TASK_ORDER, WORK_GROUP
 from caseflow.sources import documents
@@ -34,7 +37,7 @@ def case_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work groups ranked by the cases they touch, with their task counts and mean working time."""
     inputs = Inputs(spark, data_dir)
-    return kpis.group_stats(inputs.grouped_task_mart, case_location(inputs.staged_tasks))
+    return kpis.group_stats(inputs.grouped_task_mart, cases.case_location(inputs.staged_tasks))
 
 
 def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,16 +48,28 @@ def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def task_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every case's tasks in order, formatted for its detail card."""
-    return _task_history(Inputs(spark, data_dir))
+    inputs = Inputs(spark, data_dir)
+    return cards.task_history(cards.with_step_numbers(inputs.grouped_task_mart, keys_from=inputs.staged_tasks))
 
 
 def case_detail(
     spark: SparkSession, data_dir: str, case_ids: Sequence[int] | None = None, class_term: str = "agua"
 ) -> DataFrame:
-    """Card and whole history of the cases with the given ids, or else of those whose permit class holds a term."""
+    """Card and whole history of the cases with the given ids, or else of those whose permit class holds a term.
+
+    The cases are found first, so that only their tasks are classified, timed and ordered.
+    """
     inputs = Inputs(spark, data_dir)
-    found = cards.find_cases(inputs.case_mart, case_ids, class_term if case_ids is None else None)
-    return cards.case_detail(cards.card_fields(found, inputs.places), _task_history(inputs))
+    raw = inputs.table("permit_tasks")
+    if case_ids is None:
+        found = measured(cards.cases_of_class(inputs.staged_tasks, class_term).toDF("codtramite"))
+        raw = balanced_join(raw, found, ["codtramite"], "left_semi")
+    else:
+        raw = raw.where(F.col("codtramite").isin(list(case_ids)))
+    tasks = materialize(classify_raw_tasks(raw, inputs.rules, inputs.table("signers")))
+    mart = cases.task_mart(with_business_hours(tasks, inputs.calendar))
+    history = cards.task_history(cards.with_step_numbers(with_mapped_group(mart), keys_from=tasks))
+    return cards.case_detail(cards.card_fields(cases.case_mart(mart), inputs.places), history)
 
 
 def case_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -100,9 +115,5 @@ def _dominant_labels(inputs: Inputs) -> DataFrame:
     return group.join(cards.dominant_unit(inputs.classified_tasks, order), CASE)
 
 
-def _task_history(inputs: Inputs) -> DataFrame:
-    return cards.task_history(cards.with_step_numbers(inputs.grouped_task_mart, keys_from=inputs.staged_tasks))
-
-
 def _dashboard(inputs: Inputs) -> Dashboard:
     return Dashboard(inputs.staged_tasks, inputs.grouped_task_mart, materialize(inputs.case_mart), inputs.places)

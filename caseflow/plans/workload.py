@@ -33,7 +33,7 @@ def task_bottlenecks(spark: SparkSession, data_dir: str) -> DataFrame:
 def slowest_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten permits that took most counted working time in each municipality, with their longest task."""
     inputs = Inputs(spark, data_dir)
-    return kpis.slowest_cases(inputs.task_mart, inputs.case_mart, inputs.places)
+    return kpis.slowest_cases(inputs.task_mart, inputs.places)
 
 
 def case_time_by_group(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from caseflow.models import case_days, remaining_time, work_group
 from caseflow.models.holdout import TEST, in_split
+from caseflow.operators.kpis import approx_distinct_cases
 from caseflow.plans import forecasts, workload
 from caseflow.plans.definitions import definition
 from caseflow.plans.inputs import Inputs
@@ -47,6 +48,18 @@ def test_distinct_cases_are_within_five_percent(spark, medium_data, tasks):
     ]
 
 
+def test_a_sketch_of_many_cases_ignores_repeats_and_partitioning(spark):
+    rows = spark.range(60_000).selectExpr(
+        "id AS tramite_id", "'g' AS grupo_sgc", "make_timestamp_ntz(2024, id % 2 + 1, 1, 0, 0, 0) AS fecha_inicia_tarea"
+    )
+    once, twice = (
+        tuples(approx_distinct_cases(tasks), "time_span", "approx_cases")
+        for tasks in (rows.coalesce(1), rows.union(rows).repartition(7))
+    )
+    assert once == twice
+    assert [count for _, count in once] == pytest.approx([60_000, 30_000, 30_000, 60_000], rel=0.05)
+
+
 def test_remaining_hours_satisfy_their_equations(spark, medium_data, tasks):
     closed = {row["tramite_id"] for row in tasks if row["fecha_fin_tramite"]}
     walked = sorted(

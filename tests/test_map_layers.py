@@ -185,6 +185,15 @@ def test_the_first_sixty_named_main_reaches_in_the_box_get_a_label(spark, tmp_pa
     assert (tmp_path / "map" / "river_labels.geojson").read_text() == '{"type":"FeatureCollection","features":[]}'
 
 
+def test_each_label_lies_on_its_river(spark, small_data, shapes):
+    labels = maps.publish_river_labels(spark, small_data).collect()
+    assert labels
+    for label in labels:
+        lines = (in_mercator(in_degrees(line, RIVER_GRID)) for (line,) in shapes["river", label.fid]["geom"]["coords"])
+        point = in_mercator(np.complex128(label.lon, label.lat))
+        assert min(plane.distance_to_path(point, line) for line in lines) <= 20.1
+
+
 def test_named_layers_keep_every_vertex_and_number_their_features(spark, medium_data, tmp_path):
     usable = sorted(maps.read_features(spark, medium_data).where("status = 'ok'").collect())
     published, seen = sorted(maps.publish_named_layers(spark, medium_data, str(tmp_path)).collect()), Counter()
