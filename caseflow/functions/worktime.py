@@ -113,7 +113,8 @@ class WorkCalendar:
 
     def _entry(self, per_mask: Iterable[int], day: str) -> str:
         index = f"least(greatest({day} div {_DAYS_PER_MASK} - ({self.first_mask}), 0), {len(self.masks) - 1})"
-        return f"array({', '.join(f'{value}L' for value in per_mask)})[{index}]"
+        # Spark folds this into a constant array, and one text is far quicker to analyse than a literal per entry.
+        return f"from_json('{list(per_mask)}', 'array<bigint>')[{index}]"
 
 
 def _weekdays_before(day: str) -> str:

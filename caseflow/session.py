@@ -14,6 +14,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A refresh compiles several hundred classes and reuses them from one extract to the next.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # These jobs add no JVM code, and a class loader per session would make every stream compile its classes afresh.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -43,6 +43,7 @@ def large_data() -> str:
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
     """Change session settings for one test."""
+    assert SparkSession.active()._jsparkSession == spark._jsparkSession, "test frames would not see the settings"
     before = {}
 
     def change(name: str, value: str) -> None:

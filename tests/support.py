@@ -19,6 +19,13 @@ from caseflow.sources.tables import SCHEMAS
 at = datetime.fromisoformat
 
 
+def separate_session(spark: SparkSession) -> SparkSession:
+    """A session with views and functions of its own. Unlike a bare ``newSession``, it leaves ``spark`` active."""
+    other = spark.newSession()
+    SparkSession(spark.sparkContext, spark._jsparkSession)
+    return other
+
+
 def arrow_table(schema: str, rows: Iterable[Sequence | Mapping]) -> pa.Table:
     """Rows given as tuples, or as dicts in which absent columns are null."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
@@ -70,9 +77,8 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
-def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_rows(found: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows in any order. Only doubles may differ, in their last digits."""
-    found = actual.toArrow()
     assert [(f.name, f.type) for f in found.schema] == [(f.name, f.type) for f in expected.schema]
     inexact = [field.name for field in found.schema if pa.types.is_floating(field.type)]
     order = [(name, "ascending") for name in found.column_names if name not in inexact]

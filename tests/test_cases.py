@@ -8,7 +8,7 @@ from caseflow.operators.quality import QualityError
 from caseflow.operators.search import search_cases
 from caseflow.plans import dashboard, marts, workload
 from caseflow.sources.layers import GOLD, SILVER, Layers
-from tests.support import at, task, tuples, write_inputs
+from tests.support import at, separate_session, task, tuples, write_inputs
 
 
 def test_the_first_milestone_wins_even_if_the_second_comes_earlier(spark, tmp_path):
@@ -66,7 +66,7 @@ def test_stored_layers_are_replaced_and_can_be_attached_elsewhere(spark, tmp_pat
     for n_tasks in (3, 2):
         data_dir = write_inputs(tmp_path / str(n_tasks), permit_tasks=[task(n, case=n) for n in range(n_tasks)])
         marts.build_layers(spark, data_dir, out_dir)
-    other = spark.newSession()
+    other = separate_session(spark)
     Layers(other, out_dir, stored=(SILVER, GOLD)).attach()
     assert tuple(other.sql("SELECT count(*), sum(horas_habiles_todas) FROM gold_case_mart").first()) == (2, 4)
     assert "funcionario" not in spark.table("bronze_tasks").columns

@@ -1,27 +1,47 @@
 """Every job against its plain-SQL definition: on the sample data, on hostile rows and on empty tables."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
+from pyspark.sql import SparkSession
 
 from caseflow.cli import jobs
 from caseflow.plans.definitions import defined_names, definition
 from tests.awkward import awkward_tables
-from tests.support import assert_same_rows, run_sql, write_inputs
+from tests.support import assert_same_rows, run_sql, separate_session, write_inputs
+
+pytestmark = pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+
+
+@pytest.fixture(scope="module")
+def folders(spark, small_data, tmp_path_factory) -> dict[str, str]:
+    return {
+        "sample": small_data,
+        "awkward": write_inputs(tmp_path_factory.mktemp("awkward"), **awkward_tables()),
+        "empty": write_inputs(tmp_path_factory.mktemp("empty")),
+    }
+
 
-DEFINED = sorted(jobs().keys() & defined_names())
+@pytest.fixture(scope="module")
+def results(request, spark, folders) -> Iterator[dict[tuple[str, str], Future]]:
+    """On tiny tables a job is mostly planning, on one core, so the selected jobs run side by side in own sessions."""
 
+    def run(session: SparkSession, name: str, tables: str) -> pa.Table:
+        return jobs()[name](session, folders[tables]).toArrow()
 
-@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
-def data_dir(request, spark, small_data, tmp_path_factory):
-    if request.param == "sample":
-        return small_data
-    return write_inputs(tmp_path_factory.mktemp("data"), **(awkward_tables() if request.param == "awkward" else {}))
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(case["name"], case["tables"]): pool.submit(run, separate_session(spark), **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_job_returns_what_its_definition_says(spark, data_dir, name):
-    assert_same_rows(jobs()[name](spark, data_dir), run_sql(data_dir, definition(name)))
+@pytest.mark.parametrize("name", sorted(jobs().keys() & defined_names()))
+def test_job_returns_what_its_definition_says(results, folders, name, tables):
+    assert_same_rows(results[name, tables].result(), run_sql(folders[tables], definition(name)))
 
 
 @pytest.mark.parametrize("name", sorted(jobs().keys() - defined_names()))
-def test_job_without_a_definition_runs(spark, data_dir, name):
-    jobs()[name](spark, data_dir).collect()
+def test_job_without_a_definition_runs(results, name, tables):
+    assert results[name, tables].result().num_rows > 0 or tables != "sample"

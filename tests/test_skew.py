@@ -112,4 +112,4 @@ def test_jobs_give_the_same_rows_when_every_key_is_salted_and_sliced(spark, tmp_
     monkeypatch.setattr(documents, "STEPS_PER_LINE", 7)
     monkeypatch.setattr(documents, "_STEPS_PER_SHARD", 70)
     data_dir = write_inputs(tmp_path, **awkward_tables(seed=1))
-    assert_same_rows(jobs()[name](spark, data_dir), run_sql(data_dir, definition(name)))
+    assert_same_rows(jobs()[name](spark, data_dir).toArrow(), run_sql(data_dir, definition(name)))
