@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.operators.durations import HOURS
-from caseflow.operators.joins import balanced_join, union_all
+from caseflow.operators.joins import balanced_join, measured, union_all
 from caseflow.operators.ordering import with_previous
 from caseflow.settings import CASE, TASK_ORDER
 from caseflow.sources.workspace import materialize
@@ -47,9 +47,9 @@ def _moves(timed: DataFrame) -> DataFrame:
     """Rows and hours per pair of consecutive types. The first task of a case comes from the null type."""
     closed = timed.where(F.isnotnull("fecha_fin_tramite")).select(CASE).distinct()
     typed = timed.where(F.isnotnull(TYPE)).select(CASE, *TASK_ORDER, HOURS)
-    walks = balanced_join(typed, closed, [CASE], "left_semi")
+    walks = balanced_join(typed, measured(closed), [CASE], "left_semi")
     return (
-        with_previous(walks, TASK_ORDER, [TYPE, HOURS], within=[CASE], keys_from=typed)
+        with_previous(walks, TASK_ORDER, within=[CASE], keys_from=typed)
         .groupBy(F.col("previous")[TYPE].alias("from_type"), F.col(TYPE).alias("to_type"))
         .agg(F.count("*").alias("n"), F.sum(HOURS).alias("hours"), F.count(HOURS).alias("n_timed"))
     )

@@ -55,18 +55,14 @@ def number_rows(
 
 
 def with_previous(
-    df: DataFrame,
-    order: Sequence[str],
-    values: Sequence[str],
-    within: Sequence[str] = (),
-    keys_from: DataFrame | None = None,
+    df: DataFrame, order: Sequence[str], within: Sequence[str] = (), keys_from: DataFrame | None = None
 ) -> DataFrame:
-    """Add the struct ``previous`` with the ``values`` of the preceding row; null on the first row of a key."""
-    row = F.struct(*values)
+    """Add the whole preceding row as the struct ``previous``; null on the first row of a key."""
+    row = F.struct(*df.columns)
     row_slice = _slicer(df if keys_from is None else keys_from, [*within, *order])
     if row_slice is None:
         return df.withColumn("previous", F.lag(row).over(_ordered(within, order)))
-    # Both the window and the carry read this one shuffle, so the values are computed once.
+    # The window and the carry need the same columns, so both read this one shuffle and ``df`` is computed once.
     sliced = df.withColumn("_slice", row_slice).repartition(*within, "_slice")
     return (
         sliced.withColumn("previous", F.lag(row).over(_ordered([*within, "_slice"], order)))

@@ -13,12 +13,13 @@ from caseflow.operators.cases import is_counted
 from caseflow.operators.durations import DAYS_SO_FAR, HOURS, with_business_hours, with_clock_readings
 from caseflow.operators.ordering import with_previous
 from caseflow.settings import CASE, ROW, TASK_END, TASK_ORDER, TASK_START, WORK_GROUP
+from caseflow.sources.workspace import materialize
 
 # Lower limits, in working days, of the bands in which open tasks are reported.
 AGE_BANDS = (0, 5, 15, 60)
 
 # Intervals of a case are merged in stretches of this many working seconds, which bounds the rows of one window.
-_STRETCH_SECONDS = 2**18
+_STRETCH_SECONDS = 2**19
 
 
 def open_task_aging(timed: DataFrame, now: datetime) -> DataFrame:
@@ -42,7 +43,7 @@ def group_handoffs(tasks: DataFrame, calendar: WorkCalendar, keys_from: DataFram
     """For each pair of work groups, the steps from a task of one to the next task of the other, and the wait."""
     narrow = tasks.select(CASE, *TASK_ORDER, WORK_GROUP, TASK_START, TASK_END)
     steps = (
-        with_previous(narrow, TASK_ORDER, [WORK_GROUP, TASK_START, TASK_END], within=[CASE], keys_from=keys_from)
+        with_previous(narrow, TASK_ORDER, within=[CASE], keys_from=keys_from)
         .where(F.isnotnull("previous"))
         .withColumn("released", F.col("previous")[TASK_END])
     )
@@ -152,7 +153,7 @@ def net_case_time(tasks: DataFrame, calendar: WorkCalendar) -> DataFrame:
     """
     is_interval = is_counted() & F.expr(f"{second_sql(TASK_END)} > {second_sql(TASK_START)}")
     start, end = F.col("start"), F.col("end")
-    intervals = (
+    intervals = materialize(
         tasks.select(
             CASE,
             F.when(is_interval, F.col(TASK_START)).alias("start"),

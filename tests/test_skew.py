@@ -62,11 +62,16 @@ def test_row_numbers_are_exact_and_balanced(rows, within):
 
 
 def test_previous_rows_are_exact_and_balanced(rows):
-    shifted = ordering.with_previous(rows, ORDER, ORDER, ["key"])
-    assert same_rows(shifted, rows.withColumn("previous", F.lag(F.struct(*ORDER)).over(plain_window("key"))))
+    shifted = ordering.with_previous(rows, ORDER, ["key"])
+    assert same_rows(shifted, rows.withColumn("previous", F.lag(F.struct(*rows.columns)).over(plain_window("key"))))
     assert largest_partition_share(shifted, "previous") < 0.25
 
 
+def test_previous_rows_compute_their_input_once(rows):
+    shifted = ordering.with_previous(rows, ORDER, ["key"])
+    assert physical_plan(shifted.agg(F.max("previous.fila"))).count("Range (") == 1
+
+
 def test_hot_keys_are_told_from_even_ones(rows):
     assert joins.has_hot_key(rows, ["key"])
     assert not joins.has_hot_key(rows.where("key > 0"), ["key"])
