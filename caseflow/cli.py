@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, run the weekly refresh, or follow a landing folder."""
+"""The command line: import a table, list the jobs, run one, run the weekly refresh, or follow a landing folder."""
 
 import argparse
 import inspect
@@ -8,12 +8,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from caseflow.operators.quality import QualityError
 from caseflow.plans import (
     checks,
     classification,
     dashboard,
     extracts,
     forecasts,
+    imports,
     loads,
     maps,
     marts,
@@ -23,6 +25,7 @@ from caseflow.plans import (
     workload,
 )
 from caseflow.session import build_session
+from caseflow.sources.snapshots import IncompleteOutput
 from caseflow.streaming.arrivals import Progress
 
 _JOB_MODULES = (
@@ -66,12 +69,20 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("caseflow").setLevel(logging.INFO)
-    return arguments.command(arguments)
+    try:
+        return arguments.command(arguments)
+    except (IncompleteOutput, QualityError) as refusal:
+        raise SystemExit(str(refusal)) from refusal
+
+
+def _import(arguments: argparse.Namespace) -> int:
+    n_rows = imports.import_table(build_session(), arguments.table, arguments.source, arguments.data_dir)
+    print(f"imported {n_rows} rows into {arguments.table}")
+    return 0
 
 
 def _list(_: argparse.Namespace) -> int:
-    for name, job in jobs().items():
-        print(f"{name:26}{inspect.getdoc(job).splitlines()[0]}")
+    print("\n".join(f"{name:26}{inspect.getdoc(job).splitlines()[0]}" for name, job in jobs().items()))
     return 0
 
 
@@ -107,6 +118,12 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
     now = {"type": datetime.fromisoformat, "help": "local time up to which open tasks age, as 2026-07-01T12:00"}
 
+    bring_in = commands.add_parser("import", help="replace an input table from a CSV or GeoJSON export")
+    bring_in.add_argument("table", choices=imports.IMPORTABLE)
+    bring_in.add_argument("source", help="exported file, or folder of files")
+    bring_in.add_argument("data_dir", help="folder of the input tables")
+    bring_in.set_defaults(command=_import)
+
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
 
     run = commands.add_parser("run", help="run one job and show or save its result")

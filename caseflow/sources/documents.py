@@ -75,7 +75,7 @@ LABELS = {
 SECTIONS = {CASES: ("kpis", "grupos", "t", *LABELS[CASES]), TASKS: ("x", *LABELS[TASKS])}
 
 STEPS_PER_LINE = 1_000
-_STEPS_PER_SHARD = 100_000
+_STEPS_PER_SHARD = 20_000
 # Primes, so that case ids with a regular stride still fill all shards.
 _SHARD_COUNTS = (1, 7, 31, 127, 509, 2039, 8191, 32749)
 _LINES = "value string, document string, section string, shard int"
@@ -219,9 +219,7 @@ class Export:
         return sizes
 
 
-def _section(
-    rows: DataFrame, document: str, section: str | Column, line: Column, shard: Column | int = 0
-) -> DataFrame:
+def _section(rows: DataFrame, document: str, section: str | Column, line: Column, shard: Column | int = 0) -> DataFrame:
     return rows.select(
         F.lit(document).alias("document"),
         F.lit(section).alias("section"),

@@ -64,9 +64,12 @@ class CaseClock:
             moved = touched.where("moved").select(CASE, "milestone")
 
             counted = [before.join(moved, CASE, "left_anti").select(CASE, *_COUNTED), _from_anchor(added, touched)]
-            if not moved.isEmpty():
+            lowest, highest = moved.agg(F.min(CASE), F.max(CASE)).first()
+            if lowest is not None:
+                # Case ids grow with time, so this range lets the scan skip what is older than the moved cases.
+                earlier = (F.col("batch") < batch_id) & F.col(CASE).between(lowest, highest)
                 ledger = self._spark.read.schema(added.schema).parquet(self._ledger)
-                counted.append(_from_anchor(ledger.where(F.col("batch") < batch_id), moved))
+                counted.append(_from_anchor(ledger.where(earlier), moved))
             sums = union_all(counted).groupBy(CASE).agg(*_sums(_COUNTED))
             self._cases.upsert(touched.join(sums, CASE, "left").fillna(0, ["n_tareas_sgc"]), {"batch_id": batch_id})
 

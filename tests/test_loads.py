@@ -1,14 +1,17 @@
 """Reading deliveries and storing them in bronze. Names and damaged cells are made up for the tests."""
 
+import json
 from datetime import date
 
 import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
 
+from caseflow import cli
 from caseflow.operators.staging import stage_tasks
-from caseflow.plans import loads
+from caseflow.plans import loads, marts
 from caseflow.sources import bronze
 from caseflow.sources.extract_files import read_extract, scan_extracts, write_csv_extract
+from caseflow.sources.tables import read_table
 from tests.support import at, frame, stored_content, tuples, write_inputs
 
 
@@ -88,3 +91,23 @@ def test_a_spreadsheet_export_with_byte_order_mark_and_crlf_is_read(spark, tmp_p
     assert read_extract(spark, str(path), max_rows=2).count() == 2
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         read_extract(spark, str(tmp_path / "missing.csv"))
+
+
+def test_exports_of_other_tools_become_input_tables(spark, tmp_path):
+    line = {"type": "LineString", "coordinates": [[0, 1], [2, 3]]}
+    exports = {
+        "permit_tasks": "ORDEN,CodTramite,TAREA,INICIATAREA,FINALIZATAREA,NOTA\n"
+        "2.0,7,Auto de inicio,45289.5,2024-01-02 08:30,x\n1,7,Recibir,,,\n",
+        "nonworking_days": "ID_NOLABORAL,D_DIA,WEEKDAY_NUM\n1,2024-01-01,1\n",
+        "river_shapes": json.dumps({"features": [{"properties": {"RIO": 1.0}, "geometry": line}, {}]}),
+    }
+    data_dir = str(tmp_path / "data")
+    for name, text in exports.items():
+        (tmp_path / name).write_text(text)
+        assert cli.main(["import", name, str(tmp_path / name), data_dir]) == 0
+    mart = marts.task_mart(spark, data_dir)
+    assert tuples(mart, "fila", "horas_habiles", "contar_dias_habiles") == [(1, 6.5, "SI"), (2, None, "NO")]
+    assert tuples(read_table(spark, data_dir, "river_shapes"), "fid", "rio", "geom") == [
+        (1, 1, ("LineString", [[[(0, 1), (2, 3)]]])),
+        (2, None, None),
+    ]

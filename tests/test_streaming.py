@@ -87,6 +87,7 @@ def extract(number: int) -> Extract:
 
 
 def cells(number: int, *cases: str | None) -> list[dict]:
+    # The employee is made up for the test.
     shared = {"extract_id": number, "orden": "1", "estadotarea": f"state {number}", "funcionario": "Ana Pruebez"}
     return [{"fila": 10 * number + n, "codtramite": case, **shared} for n, case in enumerate(cases)]
 
