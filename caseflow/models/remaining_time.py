@@ -13,7 +13,7 @@ from caseflow.operators.durations import HOURS
 from caseflow.operators.joins import balanced_join, measured, union_all
 from caseflow.operators.ordering import with_previous
 from caseflow.settings import CASE, TASK_ORDER
-from caseflow.sources.workspace import materialize
+from caseflow.sources.workspace import keeping_only_result, materialize
 
 TYPE = "tarea_id"
 
@@ -64,6 +64,7 @@ def _solve_directly(types: DataFrame, chances: DataFrame) -> DataFrame:
     return types.sparkSession.createDataFrame(pa.table({TYPE: ids, "remaining_hours": solution}))
 
 
+@keeping_only_result
 def _solve_by_iteration(types: DataFrame, chances: DataFrame) -> DataFrame:
     """Look one task further ahead in each pass, until all but a negligible share of the walks have ended."""
     ahead = types.select(TYPE, F.col("mean_hours").alias("remaining_hours"), F.lit(1.0).alias("unfinished"))

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from caseflow.operators.batches import Batches, map_batches
 from caseflow.operators.joins import balanced_join
-from caseflow.sources.workspace import materialize
+from caseflow.sources.workspace import keeping_only_result, materialize
 
 # What is left of the graph is finished in one task once it has at most this many links: 16 bytes each.
 MAX_LINKS_PER_TASK = 250_000
 
 
+@keeping_only_result
 def with_components(nodes: DataFrame, node: str, links: DataFrame) -> DataFrame:
     """Add ``component``, an id that nodes share exactly if a chain of ``links``, two bigint columns, joins them.
 

@@ -9,10 +9,10 @@ from caseflow.functions.projection import Grid
 from caseflow.functions.text import fold_text
 from caseflow.operators.cards import Places, with_municipality_label
 from caseflow.operators.cases import located
-from caseflow.operators.joins import balanced_join, collect_config, measured, union_all
+from caseflow.operators.joins import balanced_join, collect_config, union_all
 from caseflow.operators.ordering import number_rows
 from caseflow.settings import CASE
-from caseflow.sources.workspace import materialize
+from caseflow.sources.workspace import keeping_only_result, materialize
 
 POINT = ["x", "y"]
 
@@ -49,6 +49,7 @@ def locate_cases(
     )
 
 
+@keeping_only_result
 def first_containing(points: DataFrame, polygons: DataFrame, *attributes: str) -> DataFrame:
     """The distinct points that some polygon holds, each with the lowest such ``rank`` and that polygon's attributes.
 
@@ -59,7 +60,7 @@ def first_containing(points: DataFrame, polygons: DataFrame, *attributes: str) -
     for limit in _wave_limits(polygons):
         found.append(materialize(_containing(points, polygons.where(rank <= limit), attributes)))
         points, polygons = materialize(points.join(found[-1], POINT, "left_anti")), polygons.where(rank > limit)
-    return measured(union_all([*found, _containing(points, polygons, attributes)]))
+    return union_all([*found, _containing(points, polygons, attributes)])
 
 
 def _wave_limits(polygons: DataFrame) -> list[int]:

@@ -19,7 +19,7 @@ def river_networks(rivers: DataFrame) -> DataFrame:
     ends = materialize(explode_paths(rivers).select("fid", "rio", F.inline(both_ends)).where(F.isnotnull("x")))
     junctions = ends.groupBy("x", "y").agg(F.min("fid").alias("lowest"))
     links = balanced_join(ends, junctions, ["x", "y"], row_id=["fid"]).select("fid", "lowest")
-    reaches = materialize(with_components(ends.select("fid", "rio").distinct(), "fid", links))
+    reaches = with_components(ends.select("fid", "rio").distinct(), "fid", links)
     networks = reaches.groupBy("component").agg(
         F.min("fid").alias("network_id"), F.count("*").alias("n_reaches"), F.count_if(F.col("rio") == 1).alias("n_main")
     )

@@ -7,10 +7,10 @@ from caseflow.functions.geometry import segment_distance, segments
 from caseflow.functions.projection import Grid
 from caseflow.operators.geo.containment import POINT, projected_cases
 from caseflow.operators.geo.features import explode_paths
-from caseflow.operators.joins import balanced_join, measured, union_all
+from caseflow.operators.joins import balanced_join, union_all
 from caseflow.operators.ordering import first_row
 from caseflow.settings import CASE
-from caseflow.sources.workspace import materialize
+from caseflow.sources.workspace import keeping_only_result, materialize
 
 # A point is measured against every segment of a cell that holds no more than this.
 MAX_SEGMENTS_PER_CELL = 128
@@ -27,11 +27,12 @@ def nearest_river(cases: DataFrame, rivers: DataFrame, grid: Grid, max_distance:
     """For each located case the nearest reach and its distance in metres; both null beyond ``max_distance``."""
     placed = projected_cases(cases, grid)
     nearest = nearest_line(placed.select(*POINT).distinct(), rivers, max_distance)
-    return balanced_join(placed, measured(nearest), POINT, row_id=[CASE]).select(
+    return balanced_join(placed, nearest, POINT, row_id=[CASE]).select(
         CASE, F.col("fid").alias("river_fid"), F.col("distance").alias("distance_m")
     )
 
 
+@keeping_only_result
 def nearest_line(points: DataFrame, lines: DataFrame, max_distance: float) -> DataFrame:
     """The distinct points that have a line within ``max_distance``, each with the nearest ``fid`` and ``distance``.
 

@@ -98,7 +98,7 @@ def case_hotspots(cases: DataFrame, zoom: int = 18) -> DataFrame:
     links = tiles.select("tile", F.explode(neighbours).alias("neighbour")).join(
         tiles.select(F.col("tile").alias("neighbour")), "neighbour", "left_semi"
     )
-    grouped = materialize(with_components(tiles, "tile", links))
+    grouped = with_components(tiles, "tile", links)
     hotspots = grouped.groupBy("component").agg(
         F.min(CASE).alias("hotspot_id"), F.sum("n").alias("n_cases"), F.count("*").alias("n_tiles")
     )

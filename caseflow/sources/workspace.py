@@ -1,9 +1,10 @@
 """Intermediate tables in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,12 +38,20 @@ def materialize(df: DataFrame) -> DataFrame:
 
     This cuts the lineage like a checkpoint, and later readers still get column pruning and true sizes.
     """
-    path = new_folder(df.sparkSession, "intermediate")
-    made = _made_in_scope.get()
-    if made is not None:
-        made.append(path)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _written(df, _new_intermediate(df.sparkSession))
+
+
+def keeping_only_result[**P](operator: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Decorate an operator that works in many passes: its result is materialized, and its passes are removed."""
+
+    @wraps(operator)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        spark = next(value for value in (*args, *kwargs.values()) if isinstance(value, DataFrame)).sparkSession
+        path = _new_intermediate(spark)
+        with discarding_intermediates(spark):
+            return _written(operator(*args, **kwargs), path)
+
+    return run
 
 
 @contextmanager
@@ -57,3 +66,15 @@ def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
         for path in made:
             file_system, handle = files.locate(spark, path)
             file_system.delete(handle, True)
+
+
+def _new_intermediate(spark: SparkSession) -> str:
+    path, made = new_folder(spark, "intermediate"), _made_in_scope.get()
+    if made is not None:
+        made.append(path)
+    return path
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from caseflow.sources import files
 from caseflow.sources.maintained import MaintainedTable
 from caseflow.sources.snapshots import IncompleteOutput, read_lines, read_snapshot, write_lines
-from caseflow.sources.workspace import discarding_intermediates, materialize, shared_folder
+from caseflow.sources.workspace import discarding_intermediates, keeping_only_result, materialize, shared_folder
 from tests.support import frame, tuples
 
 
@@ -26,6 +26,18 @@ def test_intermediates_lie_in_the_shared_folder_and_only_those_of_a_block_are_di
     assert kept.exists() and not discarded.exists()
 
 
+def test_an_operator_with_many_passes_leaves_only_its_result(spark):
+    @keeping_only_result
+    def count_up(df):
+        for _ in range(3):
+            df = materialize(df.selectExpr("id + 1 AS id"))
+        return df
+
+    before = files.list_names(spark, shared_folder(spark))
+    assert tuples(count_up(spark.range(1))) == [(3,)]
+    assert len(files.list_names(spark, shared_folder(spark))) == len(before) + 1
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
