@@ -21,8 +21,8 @@ _ZERO = r"\A[^1-9eE]*+(?:[eE]|\z)"
 
 def number_sql(cell: str) -> str:
     """SQL for :func:`safe_number`."""
-    value = f"try_cast({cell} AS DOUBLE)"
-    return f"(CASE WHEN {cell} RLIKE r'{_NUMBER}' AND abs({value}) < double('inf') THEN {value} END)"
+    # The remainder by infinity leaves a finite value as it is and makes an infinite one NaN, so one parse is enough.
+    return f"nanvl(CASE WHEN {cell} RLIKE r'{_NUMBER}' THEN double({cell}) % double('inf') END, double(NULL))"
 
 
 def safe_number(name: str) -> Column:

@@ -9,6 +9,7 @@ analysts share one definition.
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from fractions import Fraction
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,9 @@ from pyspark.sql import functions as F
 from caseflow.functions.numbers import DURATION
 from caseflow.settings import OFFICE_SHIFT, Shift
 
-_DAYS_PER_MASK = 62
+# Eight whole weeks fit into a 64-bit mask, so every mask starts on a Monday.
+_DAYS_PER_MASK = 56
+_WEEKDAYS = sum(1 << day for day in range(_DAYS_PER_MASK) if day % 7 < 5)
 
 
 def day_sql(moment: str) -> str:
@@ -42,7 +45,7 @@ def hours_sql(seconds: str) -> str:
 
 def days_sql(seconds: str, shift: Shift) -> str:
     """Non-negative seconds as working days: the rounded hours over the shift's length, rounded again."""
-    return _from_ten_thousandths(_divide_half_up(f"{_hour_ten_thousandths(seconds)} * 3600", shift.seconds))
+    return _from_ten_thousandths(_scale_half_up(_hour_ten_thousandths(seconds), Fraction(3600, shift.seconds)))
 
 
 def weekdays_between_sql(first: str, last: str) -> str:
@@ -74,42 +77,46 @@ def weekday_holidays(days_off: DataFrame, column: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class WorkCalendar:
-    """A shift and the weekday holidays, held as one bit per day so that they fit into an expression."""
+    """A shift and the working days, held as one bit per day so that they fit into an expression."""
 
     shift: Shift = OFFICE_SHIFT
     first_mask: int = 0
-    masks: tuple[int, ...] = (0,)
+    masks: tuple[int, ...] = (_WEEKDAYS,)
 
     @classmethod
     def from_days_off(cls, days_off: DataFrame, column: str, shift: Shift = OFFICE_SHIFT) -> "WorkCalendar":
-        """Summarise a list of days off. However long the list, this collects six numbers per year that it spans."""
+        """Summarise a list of days off. However long it is, this collects at most seven numbers per year it spans."""
         day = day_sql(f"`{column}`")
-        masks = dict(
+        holidays = dict(
             weekday_holidays(days_off, column)
             .groupBy(F.expr(f"{day} div {_DAYS_PER_MASK}"))
             .agg(F.expr(f"bit_or(shiftleft(1L, {day} % {_DAYS_PER_MASK}))"))
             .collect()
         )
-        # An empty mask at each end stands for all the days before and after the list.
-        span = range(min(masks, default=0) - 1, max(masks, default=0) + 2)
-        return cls(shift, span.start, tuple(masks.get(index, 0) for index in span))
+        # A mask without holidays at each end stands for all the days before and after the list.
+        span = range(min(holidays, default=0) - 1, max(holidays, default=0) + 2)
+        return cls(shift, span.start, tuple(_WEEKDAYS & ~holidays.get(index, 0) for index in span))
+
+    def working_days_before_sql(self, day: str) -> str:
+        """Working days before a day number."""
+        per_mask = _WEEKDAYS.bit_count()
+        holidays = accumulate((per_mask - mask.bit_count() for mask in self.masks[:-1]), initial=0)
+        in_earlier_masks = f"{day} div {_DAYS_PER_MASK} * {per_mask} - {self._entry(holidays, day)}"
+        return f"({in_earlier_masks} + bit_count({self._entry(self.masks, day)} & (shiftleft(1L, {_bit(day)}) - 1)))"
 
     def holidays_before_sql(self, day: str) -> str:
         """Weekday holidays before a day number."""
-        in_earlier_masks = accumulate((mask.bit_count() for mask in self.masks[:-1]), initial=0)
-        earlier_bits = f"(shiftleft(1L, int({day} % {_DAYS_PER_MASK})) - 1)"
-        return f"({self._entry(in_earlier_masks, day)} + bit_count({self._entry(self.masks, day)} & {earlier_bits}))"
+        return f"({_weekdays_before(day)} - {self.working_days_before_sql(day)})"
 
     def is_working_day_sql(self, day: str) -> str:
         """Whether a day number is a weekday and no holiday; null for null."""
-        return f"({day} % 7 < 5 AND getbit({self._entry(self.masks, day)}, int(pmod({day}, {_DAYS_PER_MASK}))) = 0)"
+        return f"(getbit({self._entry(self.masks, day)}, {_bit(day)}) = 1)"
 
     def reading_sql(self, second: str) -> str:
         """Working seconds that have passed by a :func:`second_sql`; null for null."""
         day = f"({second} div 86400)"
-        full_days = f"({_weekdays_before(day)} - {self.holidays_before_sql(day)})"
         today = f"if({self.is_working_day_sql(day)}, {_into_shift(f'{second} % 86400', self.shift)}, 0)"
-        return f"({full_days} * {self.shift.seconds} + {today})"
+        return f"({self.working_days_before_sql(day)} * {self.shift.seconds} + {today})"
 
     def _entry(self, per_mask: Iterable[int], day: str) -> str:
         index = f"least(greatest({day} div {_DAYS_PER_MASK} - ({self.first_mask}), 0), {len(self.masks) - 1})"
@@ -117,6 +124,10 @@ class WorkCalendar:
         return f"from_json('{list(per_mask)}', 'array<bigint>')[{index}]"
 
 
+def _bit(day: str) -> str:
+    return f"int(pmod({day}, {_DAYS_PER_MASK}))"
+
+
 def _weekdays_before(day: str) -> str:
     return f"({day} div 7 * 5 + least({day} % 7, 5))"
 
@@ -126,11 +137,11 @@ def _into_shift(second_of_day: str, shift: Shift) -> str:
 
 
 def _hour_ten_thousandths(seconds: str) -> str:
-    return _divide_half_up(f"{seconds} * 10000L", 3600)
+    return _scale_half_up(seconds, Fraction(10_000, 3600))
 
 
-def _divide_half_up(dividend: str, divisor: int) -> str:
-    return f"(({dividend} * 2 + {divisor}) div {2 * divisor})"
+def _scale_half_up(count: str, factor: Fraction) -> str:
+    return f"(({count} * {2 * factor.numerator}L + {factor.denominator}) div {2 * factor.denominator})"
 
 
 def _from_ten_thousandths(count: str) -> str:

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.operators.durations import HOURS
-from caseflow.operators.joins import balanced_join, measured, union_all
+from caseflow.operators.joins import balanced_join, union_all
 from caseflow.operators.ordering import with_previous
+from caseflow.operators.sizing import measured
 from caseflow.settings import CASE, TASK_ORDER
 from caseflow.sources.workspace import keeping_only_result, materialize
 

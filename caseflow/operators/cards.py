@@ -11,8 +11,9 @@ from caseflow.functions.text import fold_text, has_text
 from caseflow.functions.timestamps import format_minute
 from caseflow.operators.cases import is_counted, of_last_task
 from caseflow.operators.durations import DAYS, HOURS
-from caseflow.operators.joins import balanced_join, collect_config, measured
+from caseflow.operators.joins import balanced_join
 from caseflow.operators.ordering import number_rows
+from caseflow.operators.sizing import collect_config, measured
 from caseflow.settings import CASE, POSITION, TASK_END, TASK_ORDER, TASK_START, WORK_GROUP
 
 STEP = "step_no"

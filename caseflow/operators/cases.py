@@ -12,7 +12,8 @@ from caseflow.functions.columns import sort_key
 from caseflow.functions.numbers import total_duration
 from caseflow.functions.text import milestone_key
 from caseflow.operators.durations import DAYS, HOURS
-from caseflow.operators.joins import balanced_join, measured
+from caseflow.operators.joins import balanced_join
+from caseflow.operators.sizing import measured
 from caseflow.settings import CASE, MILESTONES, POSITION, TASK_END, TASK_ORDER, TASK_START, VALID_POINT_BOX, Box
 
 ANCHOR = "orden_inicio_conteo"

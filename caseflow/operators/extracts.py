@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from caseflow.functions.text import fold_text
 from caseflow.functions.timestamps import wall_clock
 from caseflow.operators.ingest import EXTRACT
-from caseflow.operators.joins import collect_config
 from caseflow.operators.ordering import first_row
+from caseflow.operators.sizing import collect_config
 from caseflow.settings import CASE, POSITION, ROW, TASK_KEY, TASK_NAME
 
 # The bronze columns whose change makes a task count as corrected, and the case fields that make up a version.

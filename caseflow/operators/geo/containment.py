@@ -9,8 +9,9 @@ from caseflow.functions.projection import Grid
 from caseflow.functions.text import fold_text
 from caseflow.operators.cards import Places, with_municipality_label
 from caseflow.operators.cases import located
-from caseflow.operators.joins import balanced_join, collect_config, union_all
+from caseflow.operators.joins import balanced_join, union_all
 from caseflow.operators.ordering import number_rows
+from caseflow.operators.sizing import collect_config
 from caseflow.settings import CASE
 from caseflow.sources.workspace import keeping_only_result, materialize
 

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from caseflow.functions.numbers import is_integer, safe_number, whole_number
 from caseflow.functions.timestamps import parse_in_unit, parse_mixed_timestamp, time_unit
-from caseflow.operators.joins import collect_config
+from caseflow.operators.sizing import collect_config
 from caseflow.settings import PERSONAL_COLUMNS
 from caseflow.sources.tables import DATE_COLUMNS, EXTRACT_COLUMNS, INTEGER_COLUMNS
 

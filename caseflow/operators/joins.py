@@ -4,78 +4,23 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.functions.numbers import quotient
+from caseflow.operators.sizing import fits_broadcast, large_keys
 from caseflow.settings import ROW
-from caseflow.sources.workspace import materialize
 
-MAX_CONFIG_ROWS = 20_000
-MAX_BROADCAST_BYTES = 32 * 2**20
-
-# Keys are counted on one row in 256, and a key gets one salt for about every 4,000 of its rows.
-_COUNT_ONE_IN = 256
-_COUNTED_ROWS_PER_SALT = 16
-_MAX_SALTS = 8192
+ROWS_PER_SALT = 4_096
+_MAX_SALTS = 8_192
 # A key beyond the 10,000 largest holds under 0.01% of the rows and needs no salt.
 _MAX_SALTED_KEYS = 10_000
 
-# Spark estimates sizes from compressed files; rows in memory are several times larger.
-_ESTIMATE_MARGIN = 8
-
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name. A column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def collect_config(df: DataFrame, what: str, max_rows: int = MAX_CONFIG_ROWS) -> list[Row]:
-    """Collect a hand-maintained list. One that is implausibly long is an error, never cut short."""
-    rows = df.take(max_rows + 1)
-    if len(rows) > max_rows:
-        raise ValueError(f"expected at most {max_rows} {what}")
-    return rows
-
-
-def has_few_rows(df: DataFrame) -> bool:
-    """Whether a frame is no longer than a hand-maintained list. Only that many rows are read."""
-    return len(df.select().take(MAX_CONFIG_ROWS + 1)) <= MAX_CONFIG_ROWS
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's estimate of a frame's size, which for a scan is that of its files. No job is run."""
-    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-
-
-def shuffle_partitions(df: DataFrame) -> int:
-    """The number of tasks into which the session splits a shuffle."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def has_hot_key(df: DataFrame, keys: Sequence[str], row_id: Sequence[str] = (ROW,)) -> bool:
-    """Whether some key is both large and more than a quarter of what one task of a shuffle should get."""
-    largest, total = _sampled_counts(df, keys, row_id).agg(F.max("count"), F.sum("count")).first()
-    return bool(total) and largest >= max(2 * _COUNTED_ROWS_PER_SALT, total / shuffle_partitions(df) / 4)
-
-
-def fits_broadcast(df: DataFrame, known_bytes: int | None = None) -> bool:
-    """Whether a frame is known to be small, or else estimated to be well within the session's broadcast threshold."""
-    if known_bytes is not None:
-        return known_bytes <= MAX_BROADCAST_BYTES
-    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(df) * _ESTIMATE_MARGIN <= threshold
-
-
-def measured(summary: DataFrame) -> DataFrame:
-    """Compute a summary of a large table now, so that its true size decides how it is joined.
-
-    The optimizer takes a filter or an aggregate to be about as large as its input, and would shuffle the other side
-    before finding out otherwise.
-    """
-    return summary if fits_broadcast(summary) else materialize(summary)
-
-
 def balanced_join(
     rows: DataFrame,
     facts: DataFrame,
@@ -108,19 +53,13 @@ def balanced_join(
     return rows.join(facts.withColumnsRenamed(renamed), same_key, how).drop("_salt", *renamed.values())
 
 
-def _sampled_counts(df: DataFrame, keys: Sequence[Column | str], row_id: Sequence[str]) -> DataFrame:
-    """Rows per key in a sample. It steers only how work is divided: every row is processed whatever it shows."""
-    return df.where(F.pmod(F.xxhash64(*row_id), _COUNT_ONE_IN) == 0).groupBy(*keys).count()
-
-
 def _hot_keys(rows: DataFrame, key_hash: Column, row_id: Sequence[str]) -> DataFrame:
-    """The largest keys with their number of salts. Only the data decides, so a task that is run again agrees."""
+    """The largest keys with their number of salts: a list short enough to broadcast."""
     return (
-        _sampled_counts(rows, [key_hash.alias("_hot_key")], row_id)
-        .where(F.col("count") >= 2 * _COUNTED_ROWS_PER_SALT)
-        .orderBy(F.desc("count"), "_hot_key")
+        large_keys(rows, [key_hash.alias("_hot_key")], row_id)
+        .orderBy(F.desc("n_rows"), "_hot_key")
         .limit(_MAX_SALTED_KEYS)
-        .select("_hot_key", F.least(quotient("count", _COUNTED_ROWS_PER_SALT), F.lit(_MAX_SALTS)).alias("_salts"))
+        .select("_hot_key", F.least(F.ceil(F.col("n_rows") / ROWS_PER_SALT), F.lit(_MAX_SALTS)).alias("_salts"))
     )
 
 

@@ -10,8 +10,9 @@ from caseflow.operators import work_groups
 from caseflow.operators.cards import Places, with_municipality_label
 from caseflow.operators.cases import case_mart, is_counted, located
 from caseflow.operators.durations import DAYS, HOURS, is_timed
-from caseflow.operators.joins import balanced_join, measured, union_all
+from caseflow.operators.joins import balanced_join, union_all
 from caseflow.operators.ordering import top_ranked
+from caseflow.operators.sizing import measured
 from caseflow.settings import CASE, ROW, TASK_NAME, TASK_START, WORK_GROUP
 from caseflow.sources.workspace import materialize
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from caseflow.functions.columns import bind, sort_key
-from caseflow.operators.joins import shuffle_partitions
+from caseflow.operators.sizing import shuffle_partitions
 
 MIN_ROWS_PER_SLICE = 5_000
 _MAX_SLICES = 20_000

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.functions.text import canonical_key
-from caseflow.operators.joins import balanced_join, collect_config, measured
+from caseflow.operators.joins import balanced_join
+from caseflow.operators.sizing import collect_config, measured
 
 
 def rows_naming_people(df: DataFrame, text: str, people: DataFrame) -> DataFrame:

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from caseflow.functions.columns import ColumnOrName, bind, constant, fenced, map_value
 from caseflow.functions.labels import NO_GROUP
 from caseflow.functions.text import canonical_key, fold_text, has_text, tidy_text
-from caseflow.operators.joins import balanced_join, collect_config, has_few_rows, has_hot_key
+from caseflow.operators.joins import balanced_join
 from caseflow.operators.ordering import number_rows
+from caseflow.operators.sizing import collect_config, has_few_rows, has_hot_key
 from caseflow.operators.staging import stage_tasks
 from caseflow.settings import CASE, EMPLOYEE, POSITION, ROW, TASK_KEY, TASK_NAME, WORK_GROUP
 from caseflow.sources.workspace import materialize

@@ -10,7 +10,8 @@ from caseflow.operators import cards, cases, kpis, search
 from caseflow.operators.dashboard import Dashboard, card_scan
 from caseflow.operators.dictionaries import Dictionaries
 from caseflow.operators.durations import with_business_hours
-from caseflow.operators.joins import balanced_join, measured
+from caseflow.operators.joins import balanced_join
+from caseflow.operators.sizing import measured
 from caseflow.operators.work_groups import classify_raw_tasks, with_mapped_group
 from caseflow.plans.inputs import Inputs, output_folder
 from caseflow.settings import CASE, TASK_ORDER, WORK_GROUP

@@ -12,7 +12,7 @@ from caseflow.operators import cases, staging, work_groups
 from caseflow.operators.cards import Places, official_places
 from caseflow.operators.durations import with_durations
 from caseflow.operators.extracts import Extract, delivered_extracts
-from caseflow.operators.joins import estimated_bytes
+from caseflow.operators.sizing import estimated_bytes
 from caseflow.settings import OFFICE_SHIFT, REPORT_TIME, ROW, Shift
 from caseflow.sources.tables import read_table
 from caseflow.sources.workspace import new_folder

@@ -14,6 +14,7 @@ Every section has ``shard`` subfolders. A case's tasks are in shard ``id % shard
 one; the other sections use shard 0. A long history continues over several lines, each saying which step it is from.
 """
 
+import json
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -26,7 +27,8 @@ from caseflow.functions.numbers import DISPLAY_NUMBER, quotient
 from caseflow.operators.cards import STEP
 from caseflow.operators.dashboard import CARD_FEEDS, Dashboard
 from caseflow.operators.dictionaries import Dictionaries, decode
-from caseflow.operators.joins import measured, union_all
+from caseflow.operators.joins import union_all
+from caseflow.operators.sizing import measured
 from caseflow.settings import CASE, POSITION
 from caseflow.sources.snapshots import replacing, require_complete
 from caseflow.sources.tables import empty_table, one_row
@@ -75,7 +77,7 @@ LABELS = {
 SECTIONS = {CASES: ("kpis", "grupos", "t", *LABELS[CASES]), TASKS: ("x", *LABELS[TASKS])}
 
 STEPS_PER_LINE = 1_000
-_STEPS_PER_SHARD = 20_000
+STEPS_PER_SHARD = 20_000
 # Primes, so that case ids with a regular stride still fill all shards.
 _SHARD_COUNTS = (1, 7, 31, 127, 509, 2039, 8191, 32749)
 _LINES = "value string, document string, section string, shard int"
@@ -102,7 +104,7 @@ def case_sections(case_cards: DataFrame, dictionaries: Dictionaries) -> list[Dat
 def task_sections(dashboard: Dashboard) -> list[DataFrame]:
     """The lines of the task histories and of their dictionaries."""
     steps = dashboard.coded_steps
-    shards = next((n for n in _SHARD_COUNTS if n * _STEPS_PER_SHARD >= dashboard.n_steps), _SHARD_COUNTS[-1])
+    shards = next((n for n in _SHARD_COUNTS if n * STEPS_PER_SHARD >= dashboard.n_steps), _SHARD_COUNTS[-1])
     in_order = F.sort_array(F.collect_list(F.struct(STEP, "task")))["task"]
     lines = (
         steps.select(
@@ -110,7 +112,7 @@ def task_sections(dashboard: Dashboard) -> list[DataFrame]:
             STEP,
             _json_array(TASK_FIELDS).alias("task"),
             F.pmod(CASE, shards).alias("shard"),
-            quotient(F.col(STEP) - 1, _STEPS_PER_SHARD).alias("file"),
+            quotient(F.col(STEP) - 1, STEPS_PER_SHARD).alias("file"),
             quotient(F.col(STEP) - 1, STEPS_PER_LINE).alias("line"),
         )
         # One shuffle serves both the grouping and the file layout, and a very long case is spread over many files.
@@ -181,9 +183,15 @@ class Export:
         """The cases with their labels restored."""
         return decode(self.coded_cases(), measured(self.dictionaries(CASES)), LABELS[CASES], [CASE])
 
-    def history(self) -> DataFrame:
-        """The tasks with their labels restored."""
-        return decode(self.coded_tasks(), measured(self.dictionaries(TASKS)), LABELS[TASKS], [CASE, STEP])
+    def history(self, case_id: int | None = None) -> DataFrame:
+        """The tasks with their labels restored: all of them, or those of one case, read from its shard alone."""
+        if case_id is None:
+            tasks = self.coded_tasks()
+        else:
+            shards = json.loads(self.section(TASKS, "layout").first()["value"])["shards"]
+            shard = Export(self.lines.where(F.col("shard") == case_id % shards))
+            tasks = shard.coded_tasks().where(F.col(CASE) == case_id)
+        return decode(tasks, measured(self.dictionaries(TASKS)), LABELS[TASKS], [CASE, STEP])
 
     def group_stats(self) -> DataFrame:
         """The ranked work groups."""

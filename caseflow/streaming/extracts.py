@@ -17,8 +17,8 @@ from caseflow.operators.cases import case_mart, task_mart
 from caseflow.operators.durations import with_durations
 from caseflow.operators.extracts import Extract
 from caseflow.operators.ingest import EXTRACT, drop_pii, type_text_cells
-from caseflow.operators.joins import collect_config
 from caseflow.operators.quality import gate_failures
+from caseflow.operators.sizing import collect_config
 from caseflow.operators.staging import DAY_OFF, stage_tasks
 from caseflow.sources import files
 from caseflow.sources.maintained import Journal, Record

@@ -36,3 +36,11 @@ def test_a_ranking_is_cut_before_its_shuffle(spark, small_data):
 )
 def test_task_jobs_stay_in_the_jvm_and_join_only_on_keys(spark, small_data, name):
     assert not re.search("Python|InArrow|Cartesian|NestedLoop", physical_plan(jobs()[name](spark, small_data)))
+
+
+@pytest.mark.parametrize("name", ["task_mart", "case_profile", "task_history", "monthly_group_hours"])
+def test_generated_methods_are_small_enough_for_the_jvm_to_compile(spark, small_data, name):
+    result = jobs()[name](spark, small_data)
+    result.collect()
+    stages = result._jdf.queryExecution().debug().codegenToSeq()
+    assert max(stages.apply(index)._3().maxMethodCodeSize() for index in range(stages.size())) < 8000

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseflow.cli import jobs
-from caseflow.operators import joins, ordering, work_groups
+from caseflow.operators import joins, ordering, sizing, work_groups
 from caseflow.plans.definitions import definition
 from caseflow.sources import documents
 from tests.awkward import awkward_tables
@@ -15,6 +15,7 @@ from tests.support import (
     largest_partition_share,
     physical_plan,
     run_sql,
+    task,
     tuples,
     write_inputs,
 )
@@ -73,8 +74,8 @@ def test_previous_rows_compute_their_input_once(rows):
 
 
 def test_hot_keys_are_told_from_even_ones(rows):
-    assert joins.has_hot_key(rows, ["key"])
-    assert not joins.has_hot_key(rows.where("key > 0"), ["key"])
+    assert sizing.has_hot_key(rows, ["key"])
+    assert not sizing.has_hot_key(rows.where("key > 0"), ["key"])
 
 
 def test_facts_are_broadcast_only_within_the_threshold(spark, configure):
@@ -85,9 +86,9 @@ def test_facts_are_broadcast_only_within_the_threshold(spark, configure):
 
 
 def test_an_oversized_list_is_an_error_and_not_cut_short(spark):
-    assert len(joins.collect_config(spark.range(3), "rules", max_rows=3)) == 3
+    assert len(sizing.collect_config(spark.range(3), "rules", max_rows=3)) == 3
     with pytest.raises(ValueError, match="at most 3 rules"):
-        joins.collect_config(spark.range(4), "rules", max_rows=3)
+        sizing.collect_config(spark.range(4), "rules", max_rows=3)
 
 
 def test_the_first_row_is_taken_whole_with_nulls_last(spark):
@@ -109,12 +110,23 @@ def test_the_first_row_is_taken_whole_with_nulls_last(spark):
     ],
 )
 def test_jobs_give_the_same_rows_when_every_key_is_salted_and_sliced(spark, tmp_path, monkeypatch, name):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(work_groups, "has_few_rows", lambda _: name != "assign_groups")
-    monkeypatch.setattr(joins, "_COUNT_ONE_IN", 1)
-    monkeypatch.setattr(joins, "_COUNTED_ROWS_PER_SALT", 1)
+    monkeypatch.setattr(sizing, "SAMPLE_ONE_IN", 1)
+    monkeypatch.setattr(sizing, "MIN_HOT_ROWS", 2)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 1)
     monkeypatch.setattr(ordering, "MIN_ROWS_PER_SLICE", 3)
     monkeypatch.setattr(documents, "STEPS_PER_LINE", 7)
-    monkeypatch.setattr(documents, "_STEPS_PER_SHARD", 70)
+    monkeypatch.setattr(documents, "STEPS_PER_SHARD", 70)
     data_dir = write_inputs(tmp_path, **awkward_tables(seed=1))
     assert_same_rows(jobs()[name](spark, data_dir).toArrow(), run_sql(data_dir, definition(name)))
+
+
+def test_a_long_history_is_split_into_lines_and_found_in_its_shard(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(documents, "STEPS_PER_LINE", 7)
+    monkeypatch.setattr(documents, "STEPS_PER_SHARD", 70)
+    data_dir = write_inputs(tmp_path, permit_tasks=[task(n, case=10 if n < 150 else n) for n in range(200)])
+    jobs()["export_tasks_payload"](spark, data_dir, f"{tmp_path}/out")
+    export = documents.Export.read(spark, f"{tmp_path}/out/tasks_payload")
+    assert tuples(export.history(case_id=10), "step_no", "tarea_orden") == [(n + 1, n) for n in range(150)]
+    assert tuples(export.lines.where(F.col("value").startswith('{"id":10,')), "shard") == [(3,)] * 22
