@@ -6,6 +6,7 @@ and joined on. A row's slice depends only on its values, so a task that is run a
 """
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -40,13 +41,13 @@ def number_rows(
     ``order`` must tell the rows of a key apart. The key and order columns are scanned more than once; if ``df`` is
     costly to compute, pass as ``keys_from`` a cheaper frame that has those columns for the same rows.
     """
-    source, columns = df if keys_from is None else keys_from, [*within, *order]
-    row_slice = _slicer(source, columns)
-    if row_slice is None:
+    source = df if keys_from is None else keys_from
+    slicing = _plan_slices(source, within, order)
+    if slicing is None:
         return df.withColumn(name, F.row_number().over(_ordered(within, order)).cast("bigint"))
-    carry = _carry(source.withColumn("_slice", row_slice), within, F.count("*"), F.sum)
+    carry = _carry(source.where(slicing.is_cut).withColumn("_slice", slicing.slice), within, F.count("*"), F.sum)
     return (
-        df.withColumn("_slice", row_slice)
+        df.withColumn("_slice", slicing.slice)
         .withColumn(name, F.row_number().over(_ordered([*within, "_slice"], order)))
         .transform(_with_carry, carry, within)
         .withColumn(name, F.col(name) + F.coalesce("_carry", F.lit(0)))
@@ -59,11 +60,11 @@ def with_previous(
 ) -> DataFrame:
     """Add the whole preceding row as the struct ``previous``; null on the first row of a key."""
     row = F.struct(*df.columns)
-    row_slice = _slicer(df if keys_from is None else keys_from, [*within, *order])
-    if row_slice is None:
+    slicing = _plan_slices(df if keys_from is None else keys_from, within, order)
+    if slicing is None:
         return df.withColumn("previous", F.lag(row).over(_ordered(within, order)))
     # The window and the carry need the same columns, so both read this one shuffle and ``df`` is computed once.
-    sliced = df.withColumn("_slice", row_slice).repartition(*within, "_slice")
+    sliced = df.withColumn("_slice", slicing.slice).repartition(*within, "_slice")
     return (
         sliced.withColumn("previous", F.lag(row).over(_ordered([*within, "_slice"], order)))
         .transform(_with_carry, _carry(sliced, within, F.max_by(row, sort_key(order)), F.last), within)
@@ -76,8 +77,15 @@ def _ordered(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*map(F.asc_nulls_last, order))
 
 
-def _slicer(df: DataFrame, columns: Sequence[str]) -> Column | None:
-    """A row's slice, from cut points sampled once; None if the table is small enough to be one slice.
+class _Slicing(NamedTuple):
+    """Whether a cut falls in a row's key, and the row's slice. A key without a cut is one slice and needs no search."""
+
+    is_cut: Column
+    slice: Column
+
+
+def _plan_slices(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Slicing | None:
+    """Sample cut points once; None if the table is small enough to be one slice.
 
     Only the balance depends on how well the sample represents the table: any cut points give the same result.
     """
@@ -86,15 +94,17 @@ def _slicer(df: DataFrame, columns: Sequence[str]) -> Column | None:
     if slices < 2:
         return None
     n_samples = slices * _SAMPLES_PER_SLICE
+    place, key_hash = sort_key([*keys, *order]), F.xxhash64(F.lit(0), *keys)
     sample = (
-        df.where(F.pmod(F.xxhash64(*columns), max(n_rows // n_samples, 1)) == 0)
-        .select(sort_key(columns).alias("key"))
+        df.where(F.pmod(F.xxhash64(*keys, *order), max(n_rows // n_samples, 1)) == 0)
+        .select(F.struct(place.alias("place"), key_hash.alias("key_hash")).alias("row"))
         .limit(2 * n_samples)
     )
-    cuts = F.filter(F.sort_array(F.collect_list("key")), lambda _, index: index % _SAMPLES_PER_SLICE == 0)
-    as_json, n_cuts = sample.agg(F.to_json(cuts), F.size(cuts)).first()
-    constant = F.sort_array(F.from_json(F.lit(as_json), ArrayType(sample.schema["key"].dataType)))
-    return _cuts_passed(sort_key(columns), constant, n_cuts)
+    chosen = F.filter(F.sort_array(F.collect_list("row")), lambda _, index: index % _SAMPLES_PER_SLICE == 0)
+    places, key_hashes = sample.agg(F.to_json(chosen["place"]), chosen["key_hash"]).first()
+    cuts = F.sort_array(F.from_json(F.lit(places), ArrayType(sample.select("row.place").schema[0].dataType)))
+    is_cut = key_hash.isin(set(key_hashes))
+    return _Slicing(is_cut, F.when(is_cut, _cuts_passed(place, cuts, len(key_hashes))).otherwise(0))
 
 
 def _cuts_passed(key: Column, cuts: Column, n_cuts: int) -> Column:
