@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from caseflow.sources.maintained import MaintainedTable
 from caseflow.sources.tables import SCHEMAS
 
 
@@ -30,3 +31,15 @@ def arriving_tasks(spark: SparkSession, landing: str, max_files_per_batch: int |
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     return reader.parquet(landing)
+
+
+def is_replay(table: MaintainedTable, batch_id: int) -> bool:
+    """Whether a table, whose writer notes its ``batch_id``, already holds this batch.
+
+    Spark replays only the latest batch. An earlier id means that the checkpoint was replaced, and skipping such
+    batches would silently lose tasks.
+    """
+    applied = table.notes().get("batch_id", -1)
+    if batch_id < applied:
+        raise RuntimeError(f"{table.path} is at batch {applied}, but the stream's checkpoint is at batch {batch_id}")
+    return batch_id == applied

@@ -19,7 +19,7 @@ from caseflow.settings import CASE, POSITION
 from caseflow.sources.maintained import MaintainedTable
 from caseflow.sources.snapshots import store
 from caseflow.sources.workspace import discarding_intermediates, materialize
-from caseflow.streaming.arrivals import Progress
+from caseflow.streaming.arrivals import Progress, is_replay
 
 _OVERALL = ("n_tareas", "horas_habiles_todas")
 _COUNTED = ("n_tareas_sgc", "horas_habiles_sgc", "dias_habiles_sgc")
@@ -55,7 +55,7 @@ class CaseClock:
 
     def add_batch(self, entries: DataFrame, batch_id: int) -> None:
         """Upsert the cases that a batch of :func:`clock_entries` touches. A replayed batch changes nothing."""
-        if batch_id <= self._cases.notes().get("batch_id", -1):
+        if is_replay(self._cases, batch_id):
             return
         with discarding_intermediates(self._spark):
             added = store(_totals_by_position(entries), f"{self._ledger}/batch={batch_id}")

@@ -15,7 +15,7 @@ from caseflow.operators.work_groups import RuleSet, classify_raw_tasks, group_ma
 from caseflow.operators.workload import weekly_throughput
 from caseflow.settings import CASE, POSITION, ROW, TASK_KEY, TASK_NAME, WORK_GROUP
 from caseflow.sources.maintained import MaintainedTable
-from caseflow.streaming.arrivals import Progress
+from caseflow.streaming.arrivals import Progress, is_replay
 
 
 def timed_tasks_table(spark: SparkSession, path: str) -> DataFrame:
@@ -71,7 +71,7 @@ def maintain_group_map(
     table = group_map_table(tasks.sparkSession, path)
 
     def add_batch(classified: DataFrame, batch_id: int) -> None:
-        if batch_id > table.notes().get("batch_id", -1):
+        if not is_replay(table, batch_id):
             table.upsert(group_map_entries(classified), {"batch_id": batch_id})
 
     classified = classify_raw_tasks(tasks, rules, signers).select(*TASK_KEY, ROW, WORK_GROUP)

@@ -80,6 +80,8 @@ def test_a_late_milestone_moves_the_anchor_up_or_down(spark, inputs, tmp_path):
     for batch_id, (rows, expected) in enumerate(batches):
         clock.add_batch(clock_entries(frame("permit_tasks", rows), inputs.calendar), batch_id)
         assert tuples(clock.read(), "orden_inicio_conteo", "n_tareas_sgc", "horas_habiles_sgc") == [expected]
+    with pytest.raises(RuntimeError, match="checkpoint is at batch 0"):
+        clock.add_batch(clock_entries(frame("permit_tasks", [task(11)]), inputs.calendar), 0)
 
 
 def extract(number: int) -> Extract:
