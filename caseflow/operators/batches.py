@@ -1,18 +1,35 @@
 """Running NumPy code on Arrow batches inside tasks, for the few steps that Spark's expressions cannot state."""
 
+import sys
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 from pyspark.sql.types import StructType
 
-import caseflow
-
 Batches = Iterator[pa.RecordBatch]
 
 
 def map_batches(df: DataFrame, transform: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
     """``mapInArrow`` that ships the code with the task, so that executors need not have this package installed."""
-    cloudpickle.register_pickle_by_value(caseflow)
+    _ship_code()
     return df.mapInArrow(transform, schema)
+
+
+def map_groups(groups: GroupedData | PandasCogroupedOps, transform: Callable[..., pa.Table], schema: str) -> DataFrame:
+    """``applyInArrow`` that ships the code likewise. ``transform`` gets each group whole, so groups must be bounded."""
+    _ship_code()
+
+    def of_group(group: pa.Table) -> pa.Table:
+        return transform(group)
+
+    def of_both(left: pa.Table, right: pa.Table) -> pa.Table:
+        return transform(left, right)
+
+    return groups.applyInArrow(of_group if isinstance(groups, GroupedData) else of_both, schema)
+
+
+def _ship_code() -> None:
+    cloudpickle.register_pickle_by_value(sys.modules["caseflow"])

@@ -2,62 +2,46 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.operators.batches import Batches, map_batches
 from caseflow.operators.joins import balanced_join
 from caseflow.sources.workspace import keeping_only_result, materialize
 
-# What is left of the graph is finished in one task once it has at most this many links: 16 bytes each.
-MAX_LINKS_PER_TASK = 250_000
+# A task contracts its links in pieces of about this many, at 16 bytes each.
+LINKS_PER_PIECE = 500_000
 
 
-@keeping_only_result
 def with_components(nodes: DataFrame, node: str, links: DataFrame) -> DataFrame:
-    """Add ``component``, an id that nodes share exactly if a chain of ``links``, two bigint columns, joins them.
-
-    The graph shrinks by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020): every node merges into the
-    one among itself and its neighbours with the lowest hash. Each pass removes a constant share of the nodes
-    whatever the graph's shape, so a long chain takes a logarithmic number of passes, and the links never multiply.
-    """
-    links = _proper_links(links.toDF("a", "b"))
-    passes = []
-    while links.count() > MAX_LINKS_PER_TASK:
-        merges = materialize(_merge_targets(links, seed=len(passes)))
-        links = _proper_links(_relabel(_relabel(links, "a", merges), "b", merges))
-        passes.append(merges)
-    labels = map_batches(links.repartition(1), _label_small_graph, "node bigint, component bigint")
-    for merges in reversed(passes):
-        labels = materialize(_relabel(merges, "component", labels))
-    return _relabel(nodes.withColumn("component", F.col(node)), "component", labels)
-
-
-def _proper_links(links: DataFrame) -> DataFrame:
-    ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ordered.where(F.col("a") != F.col("b")).distinct())
+    """Add ``component``: the smallest id that a chain of ``links``, two bigint columns, joins to the node."""
+    roots = component_roots(links).toDF(node, "component")
+    return nodes.join(roots, node, "left").withColumn("component", F.coalesce("component", node))
 
 
-def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
-    def draw(end: str) -> Column:
-        return F.xxhash64(F.lit(seed), end)
-
-    lower = F.when(draw("a") < draw("b"), F.col("a")).otherwise(F.col("b"))
-    offers = links.select(F.explode(F.array("a", "b")).alias("node"), lower.alias("target"))
-    return offers.groupBy("node").agg(F.min_by("target", draw("target")).alias("component"))
-
+@keeping_only_result
+def component_roots(links: DataFrame) -> DataFrame:
+    """Each linked ``node`` but the smallest of its component, with that smallest as ``parent``.
 
-def _relabel(df: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the ids in ``column`` that have a label by that label."""
-    joined = balanced_join(df, labels.toDF(column, "_label"), [column], row_id=df.columns)
-    return joined.withColumn(column, F.coalesce("_label", column)).drop("_label")
+    Two steps alternate until only stars are left (Kiveris et al., SoCC 2014): every task contracts the links it
+    holds, and every link moves on to its parent's parent. The links never multiply, a long chain takes a logarithmic
+    number of passes, and links are dealt by their larger end, so the root of a giant component is no hot key.
+    """
+    a, b = links.columns
+    links = links.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("parent"))
+    links = _contracted(links)
+    while True:
+        links = materialize(_contracted(links.repartition("node").distinct()))
+        if _are_stars(links):
+            return links
+        above = links.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
+        links = balanced_join(links, above, ["parent"], row_id=["node"])
+        links = links.select("node", F.coalesce("grandparent", "parent").alias("parent"))
 
 
-def _label_small_graph(batches: Batches) -> Batches:
-    ends = [np.column_stack([batch["a"], batch["b"]]) for batch in batches]
-    if not ends:
-        return
-    ids, index = np.unique(np.concatenate(ends), return_inverse=True)
+def smallest_linked(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ids in an array of pairs, and for each the smallest id that those pairs join to it."""
+    ids, index = np.unique(pairs, return_inverse=True)
     pairs, root = index.reshape(-1, 2), np.arange(len(ids))
     while len(pairs):
         np.minimum.at(root, pairs.max(axis=1), pairs.min(axis=1))
@@ -65,4 +49,34 @@ def _label_small_graph(batches: Batches) -> Batches:
             root = root[root]
         pairs = root[pairs]
         pairs = pairs[pairs[:, 0] != pairs[:, 1]]
-    yield pa.record_batch({"node": ids, "component": ids[root]})
+    return ids, ids[root]
+
+
+def _are_stars(links: DataFrame) -> bool:
+    ends = links.select(F.posexplode(F.array("parent", "node")).alias("is_child", "id"))
+    roles = ends.groupBy("id").agg(F.max("is_child").alias("is_child"), F.count("*").alias("n_links"))
+    return roles.where("is_child = 1 AND n_links > 1").count() == 0
+
+
+def _contracted(links: DataFrame) -> DataFrame:
+    # Sorting makes the pieces, and so the output, the same when a task is run again.
+    return map_batches(links.sortWithinPartitions("node", "parent"), _contract_pieces, "node bigint, parent bigint")
+
+
+def _contract_pieces(batches: Batches) -> Batches:
+    held: list[np.ndarray] = []
+    for batch in batches:
+        pairs = np.column_stack([batch["node"], batch["parent"]])
+        if sum(map(len, held)) >= LINKS_PER_PIECE:
+            yield _stars(held)
+            # A node whose links straddle two pieces must still bring its parents together.
+            last = held[-1][-1:]
+            held = [last] if last[0, 0] == pairs[0, 0] else []
+        held.append(pairs)
+    if held:
+        yield _stars(held)
+
+
+def _stars(pieces: list[np.ndarray]) -> pa.RecordBatch:
+    ids, roots = smallest_linked(np.concatenate(pieces))
+    return pa.record_batch({"node": ids[ids != roots], "parent": roots[ids != roots]})

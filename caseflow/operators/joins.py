@@ -46,7 +46,7 @@ def balanced_join(
         hot_keys = _hot_keys(rows if keys_from is None else keys_from, key_hash, row_id)
         salts = F.coalesce("_salts", F.lit(1))
         rows = _salted(rows, hot_keys, key_hash, F.pmod(F.hash(*row_id), salts))
-        facts = _salted(facts, hot_keys, key_hash, F.explode(F.sequence(F.lit(0), salts - 1))).hint("merge")
+        facts = _salted(facts, hot_keys, key_hash, F.explode(F.sequence(F.lit(0), salts - 1)))
         keys.append("_salt")
     renamed = {key: f"_matched_{key}" for key in keys}
     same_key = reduce(and_, (F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()))

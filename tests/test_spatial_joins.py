@@ -100,9 +100,10 @@ def test_crowded_cells_are_refined_without_losing_the_nearest_line(monkeypatch):
     )
 
 
-@pytest.mark.parametrize("links_per_task", [250_000, 40])
-def test_chains_stars_and_loops_form_the_right_components(monkeypatch, links_per_task):
-    monkeypatch.setattr(components, "MAX_LINKS_PER_TASK", links_per_task)
+@pytest.mark.parametrize("links_per_piece", [500_000, 100])
+def test_chains_stars_and_loops_form_the_right_components(monkeypatch, configure, as_if_huge, links_per_piece):
+    monkeypatch.setattr(components, "LINKS_PER_PIECE", links_per_piece)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
     rng = random.Random(0)
     chain, star, tangle, pair, alone = range(1_000), range(1_000, 1_300), range(2_000, 2_050), (-1, -2), (5_000,)
     links = [
@@ -117,7 +118,7 @@ def test_chains_stars_and_loops_form_the_right_components(monkeypatch, links_per
     found = defaultdict(list)
     for node, component in tuples(components.with_components(nodes, "id", frame("one bigint, other bigint", links))):
         found[component].append(node)
-    assert sorted(found.values()) == groups
+    assert found == {group[0]: group for group in groups}
 
 
 def test_reaches_are_linked_only_at_the_ends_of_their_pieces(spark, tmp_path):
