@@ -1,6 +1,6 @@
 """The corpus tables, and the rule that makes one document of each id."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SCHEMAS = {
@@ -23,12 +23,18 @@ def identified(rows: DataFrame, key: str, *columns: str) -> DataFrame:
 
     Only the keys are shuffled to find out whether any repeats. The other columns move only if one does.
     """
-    rows = rows.select(F.col(key).cast("bigint").alias(key), *columns).where(F.col(key).isNotNull())
-    if not rows.groupBy(key).count().where("count > 1").count():
-        return rows
-    return rows.groupBy(key).agg(F.min(F.struct(*columns)).alias("least")).select(key, "least.*")
+    return _surveyed(rows, key, columns, F.lit(0))[0]
+
 
+def sized_documents(docs: DataFrame, *columns: str) -> tuple[DataFrame, int]:
+    """The :func:`identified` ``doc_id``, ``text`` and ``columns``, and about how many bytes the ids and texts are."""
+    return _surveyed(docs, "doc_id", ("text", *columns), 8 + F.coalesce(F.octet_length("text"), F.lit(0)))
 
-def text_bytes(docs: DataFrame) -> int:
-    """The size of all texts as UTF-8."""
-    return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+def _surveyed(rows: DataFrame, key: str, columns: tuple[str, ...], size: Column) -> tuple[DataFrame, int]:
+    rows = rows.select(F.col(key).cast("bigint").alias(key), *columns).where(F.col(key).isNotNull())
+    keys = rows.groupBy(key).agg(F.count("*").alias("n_rows"), F.max(size).alias("size"))
+    n_repeated, total = keys.agg(F.count_if(F.col("n_rows") > 1), F.sum("size")).first()
+    if n_repeated:
+        rows = rows.groupBy(key).agg(F.min(F.struct(*columns)).alias("least")).select(key, "least.*")
+    return rows, total or 0

@@ -7,19 +7,14 @@ partial counts are summed.
 Only pairs that share a shingle among the first few of each can be similar enough, and even those are too many in a
 large group of near copies. So the documents that share such a shingle are first compared with one hub among them.
 Of the other pairs, only those that this left in different groups are compared, which gives the same groups as
-comparing all.
+comparing all. Joins on a common shingle, a hub or a much-copied set are left in a shape that adaptive execution splits.
 """
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.llm.corpus import identified
 from caseflow.llm.shingles import PARITY_WORDS, shared_shingles
 from caseflow.operators.components import component_roots
-from caseflow.operators.joins import balanced_join
 from caseflow.sources.workspace import keeping_only_result, materialize
 
 DOCUMENTS_PER_TILE = 512
@@ -42,19 +37,20 @@ def jaccard_groups(docs: DataFrame, n: int = 5, percent: int = 80, fragment_bits
     # Equal sets share all their shingles, so a set with one of its own is told apart by its id.
     content = "shared", F.when(F.size("shared") < F.col("size"), F.col("doc_id"))
     digest = F.when(F.size("shared") > 0, F.array(F.xxhash64(F.lit(1), *content), F.xxhash64(F.lit(2), *content)))
-    sets = materialize(shared_shingles(identified(docs, "doc_id", "text"), n, percent).withColumn("digest", digest))
+    sets = materialize(shared_shingles(docs, n, percent).withColumn("digest", digest))
     linkable = sets.where(F.col("digest").isNotNull())
-    distinct = materialize(
-        linkable.groupBy("digest").agg(
-            F.min("doc_id").alias("doc"), *(F.first(name).alias(name) for name in ("size", "shared", "parity"))
-        )
-    )
-    roots = _linked_roots(materialize(_in_global_order(distinct, percent)), percent, fragment_bits)
+    firsts = (F.first(name).alias(name) for name in ("size", "shared", "parity"))
+    distinct = materialize(linkable.groupBy("digest").agg(F.min("doc_id").alias("doc"), *firsts))
+    roots = component_roots(_spanning_links(materialize(_in_global_order(distinct, percent)), percent, fragment_bits))
     groups = distinct.join(roots, F.col("doc") == F.col("node"), "left")
-    groups = groups.select("digest", F.coalesce("parent", "doc").alias("component_id"))
-    grouped = balanced_join(linkable.select("doc_id", "size", "digest"), groups, ["digest"], row_id=["doc_id"])
-    alone = sets.where(F.col("digest").isNull()).select("doc_id", "size", F.col("doc_id").alias("component_id"))
-    return alone.unionByName(grouped.drop("digest")).withColumnRenamed("size", "n_shingles")
+    grouped = linkable.join(groups.selectExpr("digest", "coalesce(parent, doc) AS component_id"), "digest")
+    alone = sets.where(F.col("digest").isNull()).withColumn("component_id", F.col("doc_id"))
+    return alone.unionByName(grouped).selectExpr("doc_id", "size AS n_shingles", "component_id")
+
+
+def _with_summary(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
+    """Join an aggregate back on its key. It is dealt anew, as only a join of two fresh shuffles can split a hot key."""
+    return rows.join(summary.hint("rebalance"), key)
 
 
 def _in_global_order(distinct: DataFrame, percent: int) -> DataFrame:
@@ -64,7 +60,7 @@ def _in_global_order(distinct: DataFrame, percent: int) -> DataFrame:
     band = F.floor(F.log2("count"))
     place = F.shiftleft(band, _HASH_BITS).bitwiseOR(F.shiftrightunsigned("shingle", 64 - _HASH_BITS))
     ordered = (
-        balanced_join(postings, counts, ["shingle"], "inner", row_id=["doc", "shingle"])
+        _with_summary(postings, counts, "shingle")
         .groupBy("doc")
         .agg(F.sort_array(F.collect_list(place)).alias("places"), F.sum(band).alias("commonness"))
     )
@@ -72,16 +68,16 @@ def _in_global_order(distinct: DataFrame, percent: int) -> DataFrame:
     return ordered.join(facts, "doc").where(100 * F.size("places").cast("bigint") >= percent * F.col("size"))
 
 
-def _linked_roots(sets: DataFrame, percent: int, fragment_bits: int) -> DataFrame:
+def _spanning_links(sets: DataFrame, percent: int, fragment_bits: int) -> DataFrame:
+    """Links that connect whatever all links connect."""
     segments, prefixes = _segments(sets, fragment_bits), _prefixes(sets, percent)
-    # The hub is the set made of the commonest shingles, which in a group of edited copies is the original.
-    hub = F.max_by("set", F.struct(F.col("commonness") / F.col("set.size"), "doc"))
-    lists = materialize(prefixes.groupBy("place").agg(hub.alias("hub"), F.count("*").alias("n")).where("n > 1"))
-    members = materialize(balanced_join(prefixes.drop("commonness"), lists, ["place"], "inner", ["doc", "place"]))
-    spokes = members.where((F.col("doc") != F.col("hub.doc")) & _may_link("hub", "set", percent))
-    roots = component_roots(_links(spokes.select("hub", "set"), segments, percent))
-    bridges = materialize(_links(_pairs_across_groups(members, roots, percent), segments, percent))
-    return component_roots(roots.union(bridges)) if bridges.count() else roots
+    hubs = prefixes.groupBy("place").agg(F.max("set").alias("hub"), F.count("*").alias("n")).where("n > 1")
+    spokes = _with_summary(prefixes, hubs, "place").where("doc != hub.doc").where(_may_link("hub", "set", percent))
+    to_hubs = materialize(_links(spokes.select("hub", "set"), segments, percent))
+    groups = to_hubs.groupBy(F.col("b").alias("doc")).agg(F.max(F.struct("commonness", "a"))["a"].alias("group"))
+    grouped = materialize(sets.join(groups, "doc", "left").withColumn("group", F.coalesce("group", "doc")))
+    bridges = _links(_pairs_across_groups(_prefixes(grouped, percent, "group"), percent), segments, percent)
+    return to_hubs.union(bridges).select("a", "b")
 
 
 def _segments(sets: DataFrame, fragment_bits: int) -> DataFrame:
@@ -93,53 +89,52 @@ def _segments(sets: DataFrame, fragment_bits: int) -> DataFrame:
     return fragments.select("doc", F.col("part").alias("fragment"), segment.alias("segment"))
 
 
-def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """One row for each shingle that can be the first one a set has in common with a similar set."""
-    length = F.size("places") - F.expr(f"({percent} * size + 99) DIV 100").cast("int") + 1
-    rows = sets.select("*", F.posexplode(F.slice("places", 1, length)).alias("position", "place"))
-    remaining = (F.size("places") - F.col("position")).cast("bigint").alias("remaining")
-    return rows.select("place", "doc", "commonness", F.struct("doc", "size", "own", remaining, "parity").alias("set"))
+def _prefixes(sets: DataFrame, percent: int, *keep: str) -> DataFrame:
+    """One row for each shingle that can be the first one a ``set`` has in common with a similar set.
 
+    The greatest ``set`` is the one made of the commonest shingles, which among edited copies is the original.
+    """
+    prefix = f"slice(places, 1, int(size(places) - ({percent} * size + 99) DIV 100 + 1))"
+    facts = "doc", "size", "own", "parity", "commonness / size AS commonness", "size(places) AS n_places"
+    rows = sets.selectExpr(*facts, *keep, f"{prefix} AS prefix").selectExpr("*", "posexplode(prefix) AS (at, place)")
+    described = "struct(commonness, doc, size, own, bigint(n_places - at) AS remaining, parity) AS set"
+    return rows.selectExpr("place", "doc", described, *keep)
 
-def _is_enough(overlap: Column, both_sizes: Column, percent: int) -> Column:
-    return 100 * overlap >= percent * (both_sizes - overlap)
 
+def _is_enough(overlap: str, both_sizes: str, percent: int) -> Column:
+    return F.expr(f"{100 + percent} * {overlap} >= {percent} * {both_sizes}")
 
-def _may_link(one: str, other: str, percent: int) -> Column:
+
+def _may_link(a: str, b: str, percent: int) -> Column:
     """Whether two upper bounds on the overlap allow a link between sets that first meet at this shingle.
 
     They share no more than remains of either from here on, and each differing parity bit is a shingle not shared.
     """
-    a, b = F.col(one), F.col(other)
-    both_sizes = a["size"] + b["size"]
-    flipped = reduce(add, (F.bit_count(a["parity"][i].bitwiseXOR(b["parity"][i])) for i in range(PARITY_WORDS)))
-    by_parity = F.shiftright(both_sizes - a["own"] - b["own"] - flipped, 1)
-    by_position = F.least(a["remaining"], b["remaining"])
+    both_sizes = f"({a}.size + {b}.size)"
+    flipped = " + ".join(f"bit_count({a}.parity[{word}] ^ {b}.parity[{word}])" for word in range(PARITY_WORDS))
+    by_parity = f"shiftright({both_sizes} - {a}.own - {b}.own - ({flipped}), 1)"
+    by_position = f"least({a}.remaining, {b}.remaining)"
     return _is_enough(by_position, both_sizes, percent) & _is_enough(by_parity, both_sizes, percent)
 
 
-def _pairs_across_groups(members: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+def _pairs_across_groups(members: DataFrame, percent: int) -> DataFrame:
     """Candidates in different groups. One of each pair is outside its list's main group; lists are cut into tiles."""
-    members = members.join(roots, F.col("doc") == F.col("node"), "left")
-    members = materialize(members.select("place", "doc", "set", "n", F.coalesce("parent", "doc").alias("group")))
-    largest = members.groupBy("place", "n", "group").count().groupBy("place", "n")
-    largest = largest.agg(F.max(F.struct("count", "group")).alias("main")).where("main.count < n")
-    mixed = largest.select(
+    sizes = members.groupBy("place", "group").count().groupBy("place")
+    sizes = sizes.agg(F.max(F.struct("count", "group")).alias("main"), F.sum("count").alias("n"))
+    mixed = sizes.where("main.count < n").selectExpr(
         "place",
-        F.col("main.group").alias("main_group"),
-        F.ceil((F.col("n") - F.col("main.count")) / DOCUMENTS_PER_TILE).alias("n_rows"),
-        F.ceil(F.col("n") / DOCUMENTS_PER_TILE).alias("n_columns"),
+        "main.group AS main_group",
+        f"ceil((n - main.count) / {DOCUMENTS_PER_TILE}) AS n_rows",
+        f"ceil(n / {DOCUMENTS_PER_TILE}) AS n_columns",
     )
-    members = materialize(balanced_join(members, mixed, ["place"], "inner", ["doc", "place"]))
+    members = materialize(_with_summary(members, mixed, "place"))
 
-    def tiled(own: str, every: str) -> list[Column]:
-        lines = F.sequence(F.lit(0), F.col(f"n_{every}s") - 1)
-        return [F.pmod(F.xxhash64("doc"), f"n_{own}s").alias(own), F.explode(lines).alias(every)]
+    def tiled(own: str, every: str) -> list[str]:
+        return [f"pmod(xxhash64(doc), n_{own}s) AS `{own}`", f"explode(sequence(0, n_{every}s - 1)) AS `{every}`"]
 
-    outsiders = members.where("group != main_group").select(
-        "place", F.col("set").alias("outsider"), F.col("group").alias("outer_group"), *tiled("row", "column")
-    )
-    everyone = members.select("place", "set", "group", "main_group", *tiled("column", "row"))
+    outsiders = members.where("group != main_group")
+    outsiders = outsiders.selectExpr("place", "set AS outsider", "group AS outer_group", *tiled("row", "column"))
+    everyone = members.selectExpr("place", "set", "group", "main_group", *tiled("column", "row"))
     return (
         outsiders.join(everyone, ["place", "row", "column"])
         .where("group = main_group OR group < outer_group")
@@ -149,15 +144,15 @@ def _pairs_across_groups(members: DataFrame, roots: DataFrame, percent: int) ->
 
 
 def _links(candidates: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
-    """The candidates, given as two sets, whose overlaps in all fragments add up to enough."""
-    one, other = map(F.col, candidates.columns)
-    both_sizes = (one["size"] + other["size"]).alias("both_sizes")
-    pairs = materialize(candidates.select(one["doc"].alias("a"), other["doc"].alias("b"), both_sizes).distinct())
-    if not pairs.count():
-        return pairs.select("a", "b")
-    halves = balanced_join(pairs, segments.toDF("b", "fragment", "of_b"), ["b"], "inner", ["a", "b"])
-    halves = materialize(halves)
-    meetings = balanced_join(halves, segments.toDF("a", "fragment", "of_a"), ["a", "fragment"], "inner", ["a", "b"])
-    overlap = F.sum(F.size(F.array_intersect("of_a", "of_b"))).alias("overlap")
-    totals = meetings.groupBy("a", "b", "both_sizes").agg(overlap)
-    return totals.where(_is_enough(F.col("overlap"), F.col("both_sizes"), percent)).select("a", "b")
+    """The candidates, given as two sets, whose overlaps in all fragments add up to enough, with a's commonness."""
+    a, b = candidates.columns
+    pairs = candidates.selectExpr(f"{a}.doc AS a", f"{b}.doc AS b", f"{a}.commonness", f"{a}.size + {b}.size AS sizes")
+    return (
+        pairs.distinct()
+        .join(segments.toDF("b", "fragment", "of_b"), "b")
+        .join(segments.toDF("a", "fragment", "of_a"), ["a", "fragment"])
+        .groupBy(*pairs.columns)
+        .agg(F.sum(F.size(F.array_intersect("of_a", "of_b"))).alias("overlap"))
+        .where(_is_enough("overlap", "sizes", percent))
+        .select("a", "b", "commonness")
+    )

@@ -18,7 +18,7 @@ from caseflow.llm.buckets import (
     offer,
     repeated_by_document,
 )
-from caseflow.llm.corpus import text_bytes
+from caseflow.llm.corpus import sized_documents
 from caseflow.llm.texts import Texts, Words, chunks
 from caseflow.operators.batches import Batches, map_batches
 
@@ -35,7 +35,8 @@ def shared_shingles(docs: DataFrame, n: int, percent: int) -> DataFrame:
     A document that shares less than ``percent`` of its set with all others together is that similar to none of
     them, and both its lists are empty.
     """
-    n_buckets = bucket_count(docs, text_bytes(docs) // _BYTES_PER_WORD + docs.count())
+    docs, n_bytes = sized_documents(docs)
+    n_buckets = bucket_count(docs, n_bytes // _BYTES_PER_WORD)
     offers = map_batches(in_id_order(docs), partial(_offer_shingles, n, n_buckets), BLOCKS)
     shared = repeated_by_document(offers, _RECORD, n_buckets)
     schema = "doc_id bigint, size bigint, shared array<bigint>, parity array<bigint>"

@@ -27,7 +27,7 @@ from caseflow.llm.buckets import (
     offer,
     repeated_by_document,
 )
-from caseflow.llm.corpus import identified, text_bytes
+from caseflow.llm.corpus import sized_documents
 from caseflow.llm.spans import DOCUMENT_SPANS, SPAN, SPAN_LIST, covered, flatten_spans, spans_by_document, with_spans
 from caseflow.llm.texts import Texts, chunks
 from caseflow.operators.batches import Batches, map_batches
@@ -45,8 +45,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, shortest: int =
     of the text is unchanged. A text of fewer than ``window`` words, or a null one, loses nothing. Ids, other columns
     and empty tables follow the rules in :mod:`caseflow.llm`.
     """
-    docs = identified(docs, "doc_id", "text")
-    marked = with_spans(docs, _repeated_spans(docs, window_lengths(window, shortest)))
+    docs, n_bytes = sized_documents(docs)
+    marked = with_spans(docs, _repeated_spans(docs, n_bytes, window_lengths(window, shortest)))
     schema = f"doc_id bigint, text binary, n_words bigint, n_removed bigint, spans {SPAN_LIST}"
     return map_batches(marked, _cut_words, schema).withColumn("text", F.col("text").cast("string"))
 
@@ -60,8 +60,8 @@ def window_lengths(window: int, shortest: int) -> list[int]:
 
 
 @keeping_only_result
-def _repeated_spans(docs: DataFrame, lengths: Sequence[int]) -> DataFrame:
-    n_buckets = bucket_count(docs, text_bytes(docs) // _BYTES_PER_WORD)
+def _repeated_spans(docs: DataFrame, n_bytes: int, lengths: Sequence[int]) -> DataFrame:
+    n_buckets = bucket_count(docs, n_bytes // _BYTES_PER_WORD)
     offers = map_batches(in_id_order(docs), partial(_first_windows, lengths[0], n_buckets), BLOCKS)
     survivors = repeated_by_document(offers, _WINDOW, n_buckets)
     for shorter, longer in pairwise(lengths):

@@ -35,7 +35,7 @@ from caseflow.llm.buckets import (
     repeated_by_document,
     unpack,
 )
-from caseflow.llm.corpus import identified, text_bytes
+from caseflow.llm.corpus import sized_documents
 from caseflow.llm.spans import DOCUMENT_SPANS, SPAN, covered, flatten_spans, merge_spans, spans_by_document, with_spans
 from caseflow.llm.suffix_arrays import longest_previous_factors, sort_suffixes
 from caseflow.llm.texts import LOW_BYTES, Texts, chunks, hash_ranges, octets
@@ -63,8 +63,8 @@ def remove_later_copies(
     """
     if length < 1:
         raise ValueError("length must be positive")
-    docs = identified(docs, "doc_id", "text", *keep)
-    marked = with_spans(docs, _later_copies(docs.select("doc_id", "text"), _Suffixes(length)))
+    docs, n_bytes = sized_documents(docs, *keep)
+    marked = with_spans(docs, _later_copies(docs.select("doc_id", "text"), n_bytes, _Suffixes(length)))
 
     def cut_bytes(batches: Batches) -> Batches:
         for chunk in chunks(batches):
@@ -222,8 +222,8 @@ def _tagged(blocks: pa.RecordBatch, settled: bool) -> pa.RecordBatch:
 
 
 @keeping_only_result
-def _later_copies(docs: DataFrame, suffixes: _Suffixes) -> DataFrame:
-    runs = materialize(_runs_of_repeated_anchors(docs, suffixes))
+def _later_copies(docs: DataFrame, n_bytes: int, suffixes: _Suffixes) -> DataFrame:
+    runs = materialize(_runs_of_repeated_anchors(docs, n_bytes, suffixes))
     n_buckets = bucket_count(docs, runs.agg(F.sum(F.size("runs.count"))).first()[0] or 0, SEGMENTS_PER_BUCKET)
     sources = in_id_order(docs.join(runs, "doc_id"))
     cut = materialize(map_batches(sources, partial(suffixes.cut, n_buckets), f"{BLOCKS}, settled boolean"))
@@ -233,8 +233,8 @@ def _later_copies(docs: DataFrame, suffixes: _Suffixes) -> DataFrame:
     return map_buckets(copies, SPAN, _gather_spans, DOCUMENT_SPANS)
 
 
-def _runs_of_repeated_anchors(docs: DataFrame, suffixes: _Suffixes) -> DataFrame:
-    n_buckets = bucket_count(docs, 2 * text_bytes(docs) // (suffixes.reach + 1))
+def _runs_of_repeated_anchors(docs: DataFrame, n_bytes: int, suffixes: _Suffixes) -> DataFrame:
+    n_buckets = bucket_count(docs, 2 * n_bytes // (suffixes.reach + 1))
 
     def offer_runs(batches: Batches) -> Batches:
         for chunk in chunks(batches):
