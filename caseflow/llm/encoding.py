@@ -1,7 +1,8 @@
-"""Token ids of many texts, encoding each distinct pre-token only once per batch."""
+"""Token ids of many texts. A worker has the tokenizer encode each distinct pre-token once, and remembers the ids."""
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import cached_property
 from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
@@ -9,29 +10,26 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from caseflow.llm.arrays import offsets_of, ranges
 from caseflow.llm.texts import Texts, chunks, is_space
 
-# A text is cut into pre-tokens wherever ASCII white space follows a visible character.
-PRE_TOKEN_CUT = re.compile(r"(?<=[^\s\x00-\x20])(?=[\x20\x09-\x0D])")
+# At about 40 bytes each. The common pre-tokens come early, so a full memory is simply left as it is.
+MAX_REMEMBERED = 1_200_000
 
+# A text is cut into pre-tokens where ASCII white space follows a visible character, or one of these a letter.
+_MARKS = ".,;:!?#$%&*"
+PRE_TOKEN_CUT = re.compile(rf"(?<=[^\s\x00-\x20])(?=[\x20\x09-\x0D])|(?<=[A-Za-z])(?=[{_MARKS}])")
+
+_IS_MARK = np.isin(np.arange(256), list(_MARKS.encode()))
 # The last two UTF-8 bytes of every white-space character beyond ASCII.
 _WIDE_SPACE_ENDINGS = [int.from_bytes(chr(code).encode()[-2:]) for code in range(128, 0x3001) if chr(code).isspace()]
 # Stands between pre-tokens that are encoded in one call. It holds a cut, so no pre-token can contain it.
-_SEPARATOR = "<\x00| |\x00>"
+_SEPARATOR = "\x00| \x01"
 _PRE_TOKENS_PER_CALL = 256
-_PROBE = "It's  12345 words,\n\nsplit.\n\tÉ ́a  \n end. "
-
-
-def read_tokenizer(path: str) -> str:
-    """The definition in a ``tokenizers`` JSON file. One that lets tokens span pre-tokens is refused."""
-    definition = Path(path).read_text(encoding="utf-8")
-    encoder = Encoder(definition)
-    if encoder.encode(_PROBE) != [token for piece in PRE_TOKEN_CUT.split(_PROBE) for token in encoder.encode(piece)]:
-        raise ValueError(f"the tokenizer in {path} does not encode each word independently of its neighbours")
-    return definition
+_PROBE = "It's  12345 words,\n\nsplit.\n\tÉ ́a  \n a.b end?! "
 
 
 class Encoded(NamedTuple):
@@ -45,16 +43,25 @@ class Encoded(NamedTuple):
     ids: np.ndarray
 
 
+class _Known(NamedTuple):
+    """Pre-token i has the ids ``ids[bounds[i]:bounds[i + 1]]``."""
+
+    pre_tokens: pa.BinaryArray
+    bounds: np.ndarray
+    ids: np.ndarray
+
+
 class Encoder:
-    """A tokenizer that adds no special tokens and neither truncates nor pads."""
+    """A tokenizer, given as JSON text, that adds no special tokens and neither truncates nor pads."""
 
     def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self.n_ids = self._tokenizer.get_vocab_size()
-        self._tokenizer.add_special_tokens([_SEPARATOR])
-        self._separator_id = self._tokenizer.token_to_id(_SEPARATOR)
+        self._definition = definition
+        self._known = _Known(pa.array([], pa.binary()), np.zeros(1, np.int32), np.empty(0, np.uint32))
+
+    @cached_property
+    def n_ids(self) -> int:
+        """The size of the vocabulary, which is also the id of the separator."""
+        return self._tokenizer.token_to_id(_SEPARATOR)
 
     def encode(self, text: str) -> list[int]:
         """The ids of one text."""
@@ -64,27 +71,70 @@ class Encoder:
     def encode_batch(self, batch: pa.RecordBatch) -> Iterator[Encoded]:
         """The column ``text``, encoded chunk by chunk."""
         parts = [(rows, texts := Texts.of(rows["text"]), _pre_tokens(texts)) for rows in chunks([batch])]
-        coded = pa.chunked_array([pieces for *_, pieces in parts], pa.binary()).dictionary_encode()
-        distinct = coded.chunks[-1].dictionary if len(coded) else pa.array([], pa.binary())
-        known_ids, known_starts, known_counts = self._encode_each(distinct.cast(pa.string()))
-        codes, done = pa.chunked_array([chunk.indices for chunk in coded.chunks], pa.int32()), 0
+        # The known pre-tokens come first, so they keep their numbers and the new ones follow.
+        coded = pa.chunked_array([self._known.pre_tokens, *(pieces for *_, pieces in parts)]).dictionary_encode()
+        codes = pa.chunked_array([chunk.indices for chunk in coded.chunks], pa.int32())[len(self._known.pre_tokens) :]
+        known = self._extended(coded.chunks[-1].dictionary) if len(coded) else self._known
+        if len(known.pre_tokens) <= MAX_REMEMBERED:
+            self._known = known
         for rows, texts, pieces in parts:
-            own, bytes_before = codes.slice(done, len(pieces)).to_numpy(), Texts.of(pieces).offsets
-            done, counts = done + len(pieces), known_counts[own]
-            first_pre_tokens, ids = np.searchsorted(bytes_before, texts.offsets), ranges(known_starts[own], counts)
-            yield Encoded(rows, texts, first_pre_tokens, bytes_before, offsets_of(counts), known_ids[ids])
+            own, codes, bytes_before = codes[: len(pieces)].to_numpy(), codes[len(pieces) :], Texts.of(pieces).offsets
+            starts = known.bounds[own]
+            counts = known.bounds[own + 1] - starts
+            first_pre_tokens, ids = np.searchsorted(bytes_before, texts.offsets), known.ids[ranges(starts, counts)]
+            yield Encoded(rows, texts, first_pre_tokens, bytes_before, offsets_of(counts), ids)
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        tokenizer.add_special_tokens([_SEPARATOR])
+        return tokenizer
+
+    @cached_property
+    def _ends_word(self) -> np.ndarray:
+        suffix, ends = getattr(self._tokenizer.model, "end_of_word_suffix", None), np.zeros(self.n_ids, bool)
+        ends[[id_ for token, id_ in self._tokenizer.get_vocab(False).items() if suffix and token.endswith(suffix)]] = True
+        return ends
 
     def _ids(self, text: str) -> Sequence[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def _encode_each(self, pieces: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The ids of all pieces in one array, with where each piece's ids start and how many they are."""
+    def _extended(self, pre_tokens: pa.BinaryArray) -> _Known:
+        """The ids of a list of pre-tokens that begins with the known ones."""
+        known, new = self._known, pre_tokens[len(self._known.pre_tokens) :].cast(pa.string())
+        is_word = pc.match_substring_regex(new, r"^[ \n]+\pL+$").to_numpy(zero_copy_only=False) & self._ends_word.any()
+        # Where the vocabulary marks the ends of words, plain words need no separator, which halves their cost.
+        word_ids = self._joined_ids(new.filter(is_word), "")
+        if self._ends_word[word_ids].sum() != is_word.sum():
+            is_word[:], word_ids = False, word_ids[:0]
+        other_ids, counts = self._joined_ids(new.filter(~is_word), _SEPARATOR), np.empty(len(new), np.int32)
+        counts[is_word] = np.diff(np.flatnonzero(self._ends_word[word_ids]), prepend=-1)
+        counts[~is_word] = np.diff(np.flatnonzero(other_ids == self.n_ids), prepend=-1) - 1
+        ids, of_word = np.empty(counts.sum(), np.uint32), np.repeat(is_word, counts)
+        ids[of_word], ids[~of_word] = word_ids, other_ids[other_ids != self.n_ids]
+        bounds = np.append(known.bounds, len(known.ids) + np.cumsum(counts, dtype=np.int32))
+        return _Known(pre_tokens, bounds, np.append(known.ids, ids))
+
+    def _joined_ids(self, pieces: pa.StringArray, separator: str) -> np.ndarray:
         bounds = np.append(np.arange(0, len(pieces), _PRE_TOKENS_PER_CALL), len(pieces))
-        calls = pc.binary_join(pa.ListArray.from_arrays(bounds, pieces), _SEPARATOR)
-        ids = np.fromiter(chain.from_iterable(self._ids(call.as_py() + _SEPARATOR) for call in calls), np.uint32)
-        ends = np.flatnonzero(ids == self._separator_id)
-        counts = np.diff(ends, prepend=-1) - 1
-        return ids, (ends - counts).astype(np.int32), counts.astype(np.int32)
+        calls = pc.binary_join(pa.ListArray.from_arrays(bounds, pieces), separator)
+        return np.fromiter(chain.from_iterable(self._ids(call.as_py() + separator) for call in calls), np.uint32)
+
+
+def shared_encoder(spark: SparkSession, path: str) -> Callable[[], Encoder]:
+    """How a task gets the encoder of a ``tokenizers`` JSON file. Each worker keeps its own from task to task.
+
+    A tokenizer whose tokens span pre-tokens is refused.
+    """
+    definition = Path(path).read_text(encoding="utf-8")
+    encode = Encoder(definition).encode
+    if encode(_PROBE) != [token for piece in PRE_TOKEN_CUT.split(_PROBE) for token in encode(piece)]:
+        raise ValueError(f"the tokenizer in {path} does not encode each word independently of its neighbours")
+    # A worker holds on to a broadcast value, and so to whatever is put into it.
+    held = spark.sparkContext.broadcast({"definition": definition})
+    return lambda: held.value.setdefault("encoder", Encoder(held.value["definition"]))
 
 
 def _pre_tokens(texts: Texts) -> pa.BinaryArray:
@@ -93,5 +143,7 @@ def _pre_tokens(texts: Texts) -> pa.BinaryArray:
     is_cut[1:-1] = is_space(data[1:]) & (data[:-1] > 32)
     after_wide = np.flatnonzero(is_cut[1:] & (data > 127)) + 1
     is_cut[after_wide] = ~np.isin(data[after_wide - 2].astype(int) << 8 | data[after_wide - 1], _WIDE_SPACE_ENDINGS)
+    signs = np.flatnonzero(data[1:] - np.uint8(33) < 31) + 1
+    is_cut[signs] = _IS_MARK[data[signs]] & ((data[signs - 1] | 32) - np.uint8(97) < 26)
     is_cut[texts.offsets] = True
     return Texts(data, np.flatnonzero(is_cut)).to_arrow()

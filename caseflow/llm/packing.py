@@ -6,7 +6,7 @@ deficits that the stretch before it ends with, so no source and no schedule is e
 made from lengths alone; the ids are computed once and shuffled once.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
 import numpy as np
@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 
 from caseflow.functions.columns import constant
 from caseflow.llm.arrays import lists_by_key, offsets_of
-from caseflow.llm.encoding import Encoder, read_tokenizer
+from caseflow.llm.encoding import Encoder, shared_encoder
 from caseflow.llm.queues import with_total_before
 from caseflow.llm.round_robin import RoundRobin
 from caseflow.llm.texts import Texts, chunks
 from caseflow.operators.batches import Batches, map_batches, map_groups
 from caseflow.sources.workspace import keeping_only_result, materialize
 
-WINDOWS_PER_STRETCH = 64
+WINDOWS_PER_STRETCH = 256
 
 _CUT_FIELDS = "start bigint, length bigint, sequence_id bigint, offset bigint"
 _PIECES = f"doc_id bigint, copy int, source string, doc_tokens bigint, {_CUT_FIELDS}, ids binary"
@@ -55,11 +55,11 @@ def pack_documents(
     """
     if window < 1 or not all(0 < weight < np.inf for weight in (weights or {}).values()):
         raise ValueError("window and weights must be positive")
-    definition = read_tokenizer(tokenizer_path)
-    id_type = np.dtype("<u2" if max(Encoder(definition).n_ids, end_id) < 2**16 else "<u4")
+    encoder = shared_encoder(docs.sparkSession, tokenizer_path)
+    id_type = np.dtype("<u2" if max(encoder().n_ids, end_id) < 2**16 else "<u4")
     docs = docs.select(F.col("doc_id").cast("bigint"), "source", "text").where(F.col("doc_id").isNotNull())
     schema = "doc_id bigint, source string, doc_tokens bigint, ids binary"
-    encoded = map_batches(docs, partial(_encode, definition, end_id, id_type), schema)
+    encoded = map_batches(docs, partial(_encode, encoder, end_id, id_type), schema)
     encoded = materialize(encoded.withColumns({"row": F.monotonically_increasing_id(), "digest": F.xxhash64("ids")}))
     lengths = encoded.drop("ids")
     cuts = _plan_cuts(lengths, *_queues(lengths, weights, max_queues), window, seed)
@@ -79,10 +79,9 @@ def assemble_sequences(pieces: DataFrame, window: int = 2048, pad_id: int = 0) -
     return sequences.select("sequence_id", "n_tokens", ids.alias("ids"), F.col("pieces.offset").alias("offsets"))
 
 
-def _encode(definition: str, end_id: int, id_type: np.dtype, batches: Batches) -> Batches:
-    encoder = Encoder(definition)
+def _encode(encoder: Callable[[], Encoder], end_id: int, id_type: np.dtype, batches: Batches) -> Batches:
     for batch in batches:
-        for encoded in encoder.encode_batch(batch):
+        for encoded in encoder().encode_batch(batch):
             bounds = encoded.ids_before[encoded.first_pre_tokens]
             ids, counts = np.insert(encoded.ids.astype(id_type), bounds[1:], end_id), np.diff(bounds) + 1
             column = Texts(ids.view(np.uint8), offsets_of(counts) * id_type.itemsize).to_arrow()

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from caseflow.llm.arrays import offsets_of, ranges
 from caseflow.llm.corpus import identified
-from caseflow.llm.encoding import PRE_TOKEN_CUT, Encoded, Encoder, read_tokenizer
+from caseflow.llm.encoding import PRE_TOKEN_CUT, Encoded, Encoder, shared_encoder
 from caseflow.llm.texts import chunks
 from caseflow.operators.batches import Batches, map_batches
 
@@ -35,12 +35,11 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, keep: tuple[str, ...] = (
     Store the result to edit it later. A null text has no tokens. Ids, other columns and empty tables follow the
     rules in :mod:`caseflow.llm`.
     """
-    docs, definition = identified(docs, "doc_id", "text", *keep), read_tokenizer(tokenizer_path)
+    docs, encoder = identified(docs, "doc_id", "text", *keep), shared_encoder(docs.sparkSession, tokenizer_path)
 
     def build(batches: Batches) -> Batches:
-        encoder = Encoder(definition)
         for batch in batches:
-            yield from map(_with_trees, encoder.encode_batch(batch))
+            yield from map(_with_trees, encoder().encode_batch(batch))
 
     added = {name: F.lit(None).cast(kind) for name, kind in _TREE_COLUMNS.items()}
     return map_batches(docs, build, docs.withColumns(added).schema)
@@ -63,7 +62,7 @@ def apply_edits(counted: DataFrame, tokenizer_path: str) -> DataFrame:
     """
     rows = counted.select("doc_id", "text", *_TREE_COLUMNS, F.col("edits").cast(EDIT_LIST))
     schema = rows.drop("edits").schema.add("n_tokens_before", "long").add("n_chars_encoded", "long")
-    return map_batches(rows, partial(_edit_rows, read_tokenizer(tokenizer_path)), schema)
+    return map_batches(rows, partial(_edit_rows, shared_encoder(rows.sparkSession, tokenizer_path)), schema)
 
 
 def _with_trees(encoded: Encoded) -> pa.RecordBatch:
@@ -175,8 +174,8 @@ def _edit(text: str, tree: _Tree, edits: list[dict | None], encode: Callable[[st
     return "".join(pieces) + text[done:], n_encoded
 
 
-def _edit_rows(definition: str, batches: Batches) -> Batches:
-    encoder = Encoder(definition)
+def _edit_rows(encoder: Callable[[], Encoder], batches: Batches) -> Batches:
+    encode = encoder().encode
     for chunk in chunks(batches):
         is_edited = pc.greater(pc.list_value_length(chunk["edits"]).fill_null(0), 0)
         result = (
@@ -188,6 +187,6 @@ def _edit_rows(definition: str, batches: Batches) -> Batches:
         rows = result.filter(is_edited).to_pylist()
         for row, edits in zip(rows, chunk["edits"].filter(is_edited).to_pylist(), strict=True):
             tree = _Tree(row["char_sums"], row["token_sums"])
-            row["text"], row["n_chars_encoded"] = _edit(row["text"] or "", tree, edits, encoder.encode)
+            row["text"], row["n_chars_encoded"] = _edit(row["text"] or "", tree, edits, encode)
             row.update(n_tokens=tree.tokens[1], char_sums=tree.chars, token_sums=tree.tokens)
         yield pa.RecordBatch.from_pylist(rows, result.schema)

@@ -11,8 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from caseflow.llm import packing
-from caseflow.llm.encoding import Encoder, read_tokenizer
+from caseflow.llm import encoding, packing
 from caseflow.llm.packing import assemble_sequences, pack_documents
 from caseflow.llm.queries import tokenizer_path
 from caseflow.llm.round_robin import RoundRobin
@@ -24,7 +23,7 @@ from tests.support import frame, tuples
 pytestmark = pytest.mark.usefixtures("spark")
 
 EDITS = "doc_id bigint, start bigint, length bigint, replacement string"
-FRAGMENTS = [*"ab É1.,' \n\t  ́\x00\x1c語😀", "  ", "'s", "<|endoftext|>", "<\x00| |\x00>"]
+FRAGMENTS = [*"ab É1.,' \n\t  ́\x00\x1c語😀", "  ", "'s", "<|endoftext|>", "\x00| \x01"]
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -37,12 +36,17 @@ def whole_ids(path: str, corpus: dict) -> dict:
     return {key: tokenizer.encode(text or "", add_special_tokens=False).ids for key, text in corpus.items()}
 
 
-def test_encoding_by_distinct_pre_tokens_equals_encoding_whole_texts(path):
+@pytest.mark.parametrize("remembered", [0, 10**6])
+def test_encoding_by_distinct_pre_tokens_equals_encoding_whole_texts(spark, monkeypatch, path, remembered):
+    monkeypatch.setattr(encoding, "MAX_REMEMBERED", remembered)
     rng = random.Random(0)
     corpus = dict(enumerate([None, "", *("".join(rng.choices(FRAGMENTS, k=rng.randint(1, 25))) for _ in range(2_000))]))
-    encoder, expected = Encoder(read_tokenizer(path)), list(whole_ids(path, corpus).values())
-    (encoded,) = encoder.encode_batch(pa.record_batch({"text": list(corpus.values())}))
-    assert [ids.tolist() for ids in np.split(encoded.ids, encoded.ids_before[encoded.first_pre_tokens[1:-1]])] == expected
+    encoder, expected = encoding.shared_encoder(spark, path)(), list(whole_ids(path, corpus).values())
+    batch, found = pa.record_batch({"text": list(corpus.values())}), []
+    for rows in batch[:2], batch[2:700], batch[700:]:
+        (encoded,) = encoder.encode_batch(rows)
+        found += [ids.tolist() for ids in np.split(encoded.ids, encoded.ids_before[encoded.first_pre_tokens[1:-1]])]
+    assert found == expected
     assert [encoder.encode(text or "") for text in corpus.values()] == expected
 
 
