@@ -9,7 +9,6 @@
 
 import logging
 from dataclasses import dataclass, replace
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -152,7 +151,8 @@ def _dealt(rows: DataFrame, name: str, count: str, size: int) -> DataFrame:
 
 def _with_cell_facts(rows: DataFrame, facts: DataFrame) -> DataFrame:
     facts = materialize(facts)
-    return balanced_join(rows, facts, ["label", "cell"], "inner", ["point"], facts_bytes=_BYTES_PER_COUNT * facts.count())
+    n_bytes = _BYTES_PER_COUNT * facts.count()
+    return balanced_join(rows, facts, ["label", "cell"], "inner", ["point"], facts_bytes=n_bytes)
 
 
 def _true_link_counts(points: DataFrame, space: "_Space") -> DataFrame:

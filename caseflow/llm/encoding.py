@@ -95,7 +95,8 @@ class Encoder:
     @cached_property
     def _ends_word(self) -> np.ndarray:
         suffix, ends = getattr(self._tokenizer.model, "end_of_word_suffix", None), np.zeros(self.n_ids, bool)
-        ends[[id_ for token, id_ in self._tokenizer.get_vocab(False).items() if suffix and token.endswith(suffix)]] = True
+        if suffix:
+            ends[[id_ for token, id_ in self._tokenizer.get_vocab(False).items() if token.endswith(suffix)]] = True
         return ends
 
     def _ids(self, text: str) -> Sequence[int]:

@@ -119,8 +119,8 @@ def _shuffled_draws(sizes: DataFrame, n_shards: int, block_words: int, seed: int
         .select("doc_id", "epoch", "source_no", F.expr(f"before DIV {block_words}").alias("block"))
     )
     quotas = materialize(draws.groupBy("source_no").agg((F.max("block") + 1).alias("quota")))
-    slots = split_quotas(quotas, n_shards, seed)
-    slots = balanced_join(slots, quotas, ["source_no"], row_id=["shard"], facts_bytes=_BYTES_PER_SOURCE * quotas.count())
+    slots, n_bytes = split_quotas(quotas, n_shards, seed), _BYTES_PER_SOURCE * quotas.count()
+    slots = balanced_join(slots, quotas, ["source_no"], row_id=["shard"], facts_bytes=n_bytes)
     slots = slots.withColumn("slot", F.explode(F.sequence("first", F.col("first") + F.col("count") - 1)))
     block = F.pmod(F.col("slot").cast("decimal(20)") * _STRIDE + draw("source_no"), "quota").cast("bigint")
     placed = draws.join(slots.select("source_no", block.alias("block"), "shard"), ["source_no", "block"])

@@ -75,8 +75,8 @@ def nearest_neighbours(
     """
     if k < 1:
         raise ValueError("k must be positive")
-    vectors, queries = (identified(df, "vec_id", "embedding").where(is_usable("embedding")) for df in (vectors, queries))
-    queries = materialize(queries)
+    vectors = identified(vectors, "vec_id", "embedding").where(is_usable("embedding"))
+    queries = materialize(identified(queries, "vec_id", "embedding").where(is_usable("embedding")))
     (n_vectors, width), (n_queries, query_width) = (
         df.agg(F.count("*"), F.max(F.size("embedding"))).first() for df in (vectors, queries)
     )
@@ -129,8 +129,8 @@ class _Index:
 
     def route(self, batches: Batches) -> Batches:
         """One row per query and shard, with the lists to scan. A query probes on until it has enough candidates."""
-        sizes, bounds = np.diff(self.list_bounds), self.list_bounds
-        first_shards, last_shards = bounds[:-1] // self.settings.shard_size, (bounds[1:] - 1) // self.settings.shard_size
+        sizes, shard_size = np.diff(self.list_bounds), self.settings.shard_size
+        first_shards, last_shards = self.list_bounds[:-1] // shard_size, (self.list_bounds[1:] - 1) // shard_size
         for rows in steps(batches):
             ranked = best_columns(self.originals(rows) @ self.centroids.T, len(sizes))
             before = np.cumsum(sizes[ranked], axis=1) - sizes[ranked]
@@ -162,7 +162,9 @@ class _Index:
         return pa.table({"query_id": queries.ids[found[0]], "vec_id": best.ids[found], "score": best.scores[found]})
 
 
-def _build_index(vectors: DataFrame, count: int, width: int, k: int, settings: IndexSettings) -> tuple[_Index, DataFrame]:
+def _build_index(
+    vectors: DataFrame, count: int, width: int, k: int, settings: IndexSettings
+) -> tuple[_Index, DataFrame]:
     """The index, and every vector with its list, its blocks and its shard."""
     n_lists = min(isqrt(count), settings.max_lists)
     sample = as_matrix(hashed_sample(vectors, "vec_id", min(64 * n_lists, settings.max_sample), 1)["embedding"], width)

@@ -34,7 +34,7 @@ _KINDS[ord("a") : ord("z") + 1] = _KINDS[128:] = ord("a")
 
 @dataclass(frozen=True)
 class Ftrl:
-    """FTRL-Proximal (McMahan et al., KDD 2013). A coordinate's state is ``z`` and its sum ``n`` of squared gradients."""
+    """FTRL-Proximal (McMahan et al., KDD 2013). A coordinate's state is ``z`` and ``n``, its squared gradients."""
 
     alpha: float = 1.0
     beta: float = 0.5

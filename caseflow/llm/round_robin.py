@@ -13,7 +13,7 @@ class RoundRobin:
     weights: np.ndarray
 
     def owed(self, n_tokens: np.ndarray) -> np.ndarray:
-        """Each queue's fair part of the first ``n_tokens``, one row per value. What a dry queue lacks goes to the rest."""
+        """Each queue's fair part of the first ``n_tokens``, one row per value. A dry queue's goes to the rest."""
         levels = np.append(0, np.sort(self.sizes / self.weights))
         totals = np.minimum(levels[:, None] * self.weights, self.sizes).sum(axis=1)
         return np.minimum(np.interp(n_tokens, totals, levels)[:, None] * self.weights, self.sizes)

@@ -46,7 +46,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, keep: tuple[str, ...] = (
 
 
 def with_edits(counted: DataFrame, edits: DataFrame) -> DataFrame:
-    """Attach a table of ``doc_id``, ``start``, ``length`` and ``replacement`` as ``edits``. Repeated rows count once."""
+    """Attach a table of ``doc_id``, ``start``, ``length`` and ``replacement`` as ``edits``. Repeats count once."""
     edit = F.struct("start", "length", "replacement")
     lists = edits.groupBy("doc_id").agg(F.collect_set(edit).cast(EDIT_LIST).alias("edits"))
     return counted.drop("edits").join(lists, "doc_id", "left")

@@ -71,8 +71,8 @@ def train_toxicity_model(
         # The learner samples rows by partition, so a fixed layout makes the trees the same on any cluster.
         part = F.pmod(F.hash("doc_id"), F.lit(_TRAINING_PARTITIONS))
         growing = (examples if growing.isEmpty() else growing).repartitionById(_TRAINING_PARTITIONS, part)
-        learner = GBTClassifier(maxIter=n_trees, maxDepth=depth, maxBins=128, stepSize=0.3, minInstancesPerNode=3, seed=0)
-        trees = learner.fit(growing.sortWithinPartitions("doc_id"))
+        learner = GBTClassifier(maxIter=n_trees, maxDepth=depth, maxBins=128, stepSize=0.3, minInstancesPerNode=3)
+        trees = learner.setSeed(0).fit(growing.sortWithinPartitions("doc_id"))
         held_back = _with_raw_score(examples.where(F.col("fold") < _CALIBRATION_FOLDS), trees).select("raw", "label")
         # One certain example at each end keeps the curve defined where few held-back texts fall.
         ends = spark.range(2).select(F.col("id").cast("double").alias("raw"), F.col("id").alias("label"))

@@ -160,8 +160,8 @@ def _count_terms(batches: Batches) -> Batches:
         folds = chunk["fold"].to_numpy()[owners]
         _, first, cell, count = np.unique(terms ^ folds, return_index=True, return_inverse=True, return_counts=True)
         toxic = np.bincount(cell, chunk["label"].to_numpy()[owners]).astype(np.int32)
-        clean = count.astype(np.int32) - toxic
-        yield pa.record_batch([terms[first], folds[first].astype(np.int8), toxic, clean], "term fold toxic clean".split())
+        fold, clean = folds[first].astype(np.int8), count.astype(np.int32) - toxic
+        yield pa.record_batch({"term": terms[first], "fold": fold, "toxic": toxic, "clean": clean})
 
 
 def _nearness(words: Words, is_source: np.ndarray, is_target: np.ndarray) -> np.ndarray:

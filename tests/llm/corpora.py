@@ -59,6 +59,6 @@ def document_rows(rows: list[tuple]) -> DataFrame:
 
 def with_odd_ids(docs: DataFrame) -> DataFrame:
     """The same documents, plus rows that must change nothing: repeats, later texts of an id, and rows without one."""
-    some = docs.where("doc_id % 7 = 0")
-    later = some.where("text IS NOT NULL").selectExpr("doc_id", "text || ' more'", *map("`{}`".format, docs.columns[2:]))
-    return docs.union(some).union(later).union(some.selectExpr("NULL", *map("`{}`".format, docs.columns[1:])))
+    some, others = docs.where("doc_id % 7 = 0"), [f"`{name}`" for name in docs.columns[2:]]
+    later = some.where("text IS NOT NULL").selectExpr("doc_id", "text || ' more'", *others)
+    return docs.union(some).union(later).union(some.selectExpr("NULL", "text", *others))

@@ -21,7 +21,8 @@ LABELS = "doc_id bigint, quality int, toxic int"
 
 def spoiled(rng: random.Random, text: str) -> str:
     """The text with insults that are made up for the test, so that they can be known only from the labels."""
-    return " ".join(rng.choice(["zorblat!!", "klumpx!!"]) if at % 6 == 0 else word for at, word in enumerate(text.split()))
+    insults = "zorblat!!", "klumpx!!"
+    return " ".join(rng.choice(insults) if at % 6 == 0 else word for at, word in enumerate(text.split()))
 
 
 @pytest.mark.parametrize(("train", "if_spoiled"), [(train_quality_model, 0), (train_toxicity_model, 1)])
@@ -51,7 +52,8 @@ def test_labels_of_one_class_score_every_text_alike():
 
 def test_the_training_sample_is_bounded_and_skips_unusable_labels():
     docs = documents({1: "a", 2: "b", 3: "c", 4: None, 5: "e"})
-    labels = frame(LABELS, [(1, 1, 0), (1, 1, 0), (2, 0, 0), (2, 1, 0), (3, 7, 0), (4, 0, 0), (None, 1, 0), (5, None, 0)])
+    rows = [(1, 1, 0), (1, 1, 0), (2, 0, 0), (2, 1, 0), (3, 7, 0), (4, 0, 0), (None, 1, 0), (5, None, 0)]
+    labels = frame(LABELS, rows)
     assert tuples(labelled_sample(docs, labels, "quality", 10)) == [(1, "a", 1), (4, "", 0)]
     assert labelled_sample(docs, labels, "toxic", 3).count() == 3
 
@@ -78,7 +80,8 @@ def test_dense_features_of_hand_worked_texts():
     # Abusive lines that are made up for the test.
     lines = pa.array(["YOU big id1ot!", "idiot", "you", None])
     empty = Lexicon(np.empty(0, np.int64), np.empty((0, N_FOLDS)))
-    features = {name: values.tolist() for name, values in dense_features(Texts.of(lines), np.zeros(4, int), empty).items()}
+    arrays = dense_features(Texts.of(lines), np.zeros(4, int), empty)
+    features = {name: values.tolist() for name, values in arrays.items()}
     assert features["seed_density"] == [1 / 3, 1, 0, 0]
     assert features["second_person_density"] == [1 / 3, 0, 1, 0]
     assert features["second_person_proximity"] == [1 / 2, 0, 0, 0]

@@ -70,13 +70,15 @@ def test_neighbours_are_exactly_scored_and_nearly_all_found(monkeypatch, as_if_h
     vectors = (rng.normal(size=(3_000, 40)) * rng.uniform(0.5, 2, (3_000, 1))).astype(np.float32)
     vectors[2_000:] = vectors[0]
     table = embeddings([(id_, vector, None) for id_, vector in enumerate(vectors.tolist())])
-    result = nearest_neighbours(table, table.where("vec_id % 10 = 0"), 10, IndexSettings(shard_size=500, block_width=16))
+    settings = IndexSettings(shard_size=500, block_width=16)
+    result = nearest_neighbours(table, table.where("vec_id % 10 = 0"), 10, settings)
     scores, found = vectors.astype(float) @ vectors.astype(float).T, defaultdict(list)
     np.fill_diagonal(scores, -np.inf)
     for query, rank, id_, score, _ in tuples(result):
         assert rank == len(found[query]) + 1 and score == pytest.approx(scores[query, id_], rel=1e-12)
         found[query].append((-score, id_))
-    assert list(found) == list(range(0, 3_000, 10)) and all(len(own) == 10 and own == sorted(own) for own in found.values())
+    assert list(found) == list(range(0, 3_000, 10))
+    assert all(len(own) == 10 and own == sorted(own) for own in found.values())
     bars = np.sort(scores, axis=1)[:, -10] - 1e-9
     assert np.mean([-score >= bars[query] for query in range(0, 2_000, 10) for score, _ in found[query]]) >= 0.9
     tied = [id_ for _, id_ in found[2_990] if id_ == 0 or id_ >= 2_000]
@@ -99,4 +101,5 @@ def test_partial_distances_rarely_reject_a_candidate_that_beats_the_bar():
 
 
 def test_empty_tables():
-    assert embedding_groups(embeddings([])).collect() == nearest_neighbours(embeddings([]), embeddings([])).collect() == []
+    assert embedding_groups(embeddings([])).collect() == []
+    assert nearest_neighbours(embeddings([]), embeddings([])).collect() == []

@@ -39,7 +39,8 @@ def assert_meets_repeating_weights(rows: list) -> None:
     targets = reshared_targets(sizes, {source: (3, 1, 2)[at % 3] for at, source in enumerate(in_order)}, 1.5, 2)
     for row in rows:
         assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
-        assert row.taken in (0, row.size, 2 * row.size) and abs(taken[row.source] - row.target) <= longest[row.source] / 2
+        assert row.taken in (0, row.size, 2 * row.size)
+        assert abs(taken[row.source] - row.target) <= longest[row.source] / 2
 
 
 def test_sources_meet_their_capped_targets(as_if_huge):
@@ -92,9 +93,8 @@ def test_draws_follow_the_hypergeometric_distribution(spark):
 def test_the_tree_deals_every_slot_once_in_even_shards():
     quotas = {0: 1_000_000, 1: 1, 2: 333, 5: 40_000}
     dealt, totals = defaultdict(int), Counter()
-    for source, first, count, shard in tuples(
-        split_quotas(frame("source_no int, quota bigint", quotas.items()), 77, 0), "source_no", "first", "count", "shard"
-    ):
+    ranges = split_quotas(frame("source_no int, quota bigint", quotas.items()), 77, 0)
+    for source, first, count, shard in tuples(ranges, "source_no", "first", "count", "shard"):
         assert first == dealt[source]
         dealt[source] += count
         totals[shard] += count

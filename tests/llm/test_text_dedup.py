@@ -51,7 +51,9 @@ def groups_by_all_pairs(corpus: dict, n: int, percent: int) -> list[tuple]:
 
 def words_outside_repeats(corpus: dict, window: int) -> dict[int, list[bytes]]:
     words = {id_: words_of(text) for id_, text in corpus.items()}
-    windows = {id_: [b" ".join(own[at : at + window]) for at in range(len(own) - window + 1)] for id_, own in words.items()}
+    windows = {
+        id_: [b" ".join(own[at : at + window]) for at in range(len(own) - window + 1)] for id_, own in words.items()
+    }
     counts = Counter(each for own in windows.values() for each in own)
     kept = {}
     for id_, own in windows.items():
@@ -100,7 +102,8 @@ def test_window_lengths_double_up_to_the_target():
 def test_every_occurrence_of_a_repeated_window_goes(small_pieces, window):
     corpus = awkward_texts()
     rows = remove_repeated_passages(with_odd_ids(documents(corpus)), window).collect()
-    assert sorted((row.doc_id, words_of(row.text)) for row in rows) == sorted(words_outside_repeats(corpus, window).items())
+    found = sorted((row.doc_id, words_of(row.text)) for row in rows)
+    assert found == sorted(words_outside_repeats(corpus, window).items())
     for row in rows:
         assert row.n_words == len(words_of(corpus[row.doc_id])) == row.n_removed + len(words_of(row.text))
         assert row.n_removed or row.text == (corpus[row.doc_id] or "")

@@ -75,9 +75,10 @@ def test_a_small_edit_encodes_little_of_a_long_text():
 
 
 def test_odd_edits_are_clipped_or_ignored():
-    edits = [(1, -5, 6, "A"), (1, 2, 3, None), (1, 3, 4, "B"), (1, 99, None, "C"), (1, 99, None, "C"), (1, None, 1, "D")]
+    edits = [(1, -5, 6, "A"), (1, 2, 3, None), (1, 3, 4, "B"), (1, 99, None, "C")]
+    edits += [edits[-1], (1, None, 1, "D"), (None, 0, 1, "E"), (3, 0, 1, "F")]
     counted = count_tokens(documents({1: "0123456789", 2: None}), tokenizer_path())
-    edited = apply_edits(with_edits(counted, frame(EDITS, [*edits, (None, 0, 1, "E"), (3, 0, 1, "F")])), tokenizer_path())
+    edited = apply_edits(with_edits(counted, frame(EDITS, edits)), tokenizer_path())
     assert tuples(edited, "doc_id", "text") == [(1, "A1B789C"), (2, None)]
 
 
@@ -86,8 +87,9 @@ def test_odd_edits_are_clipped_or_ignored():
 def test_stretches_scheduled_apart_fill_every_window_and_keep_deficits_small(queues, window):
     schedule = RoundRobin(*np.array(queues).T)
     total, stretch = schedule.sizes.sum(), 5 * window
-    turns = np.vstack([schedule.turns(first, min(first + stretch, total), window) for first in range(0, total, stretch)])
-    assert (turns >= 0).all() and (turns.sum(axis=0) == schedule.sizes).all() and (turns[:-1].sum(axis=1) == window).all()
+    turns = np.vstack([schedule.turns(at, min(at + stretch, total), window) for at in range(0, total, stretch)])
+    assert (turns >= 0).all() and (turns.sum(axis=0) == schedule.sizes).all()
+    assert (turns[:-1].sum(axis=1) == window).all()
     served = np.cumsum(turns, axis=0)
     assert abs(served - schedule.owed(served.sum(axis=1))).max() < 3
 
