@@ -151,11 +151,11 @@ def _terms(words: Words) -> list[tuple[np.ndarray, np.ndarray]]:
 
 
 def _count_terms(batches: Batches) -> Batches:
-    """In how many toxic and clean texts of each fold a term occurs, added up within each chunk."""
+    """How often a term occurs in the toxic and the clean texts of each fold. A text counts each of its words once."""
     for chunk in chunks(batches):
         words, _ = _plain_words(Texts.of(chunk["text"]))
         index, terms = map(np.concatenate, zip(*_terms(words), strict=True))
-        once = first_occurrences(terms.view(np.uint64) + mix(words.owners[index]))
+        once = first_occurrences(terms.view(np.uint64) + mix(words.hashes + mix(words.owners))[index])
         terms, owners = terms[once], words.owners[index[once]]
         folds = chunk["fold"].to_numpy()[owners]
         _, first, cell, count = np.unique(terms ^ folds, return_index=True, return_inverse=True, return_counts=True)

@@ -42,18 +42,19 @@ def test_later_copies(spark, medium_data, corpus):
     )
 
 
+# About 6% of the sample's toxic labels are on junk in which no abusive word is left.
 @pytest.mark.parametrize(
-    ("job", "label", "n_folds", "fold"),
-    [(queries.toxicity_scores, "toxic", 3, 1), (queries.quality_scores, "quality", 4, 2)],
+    ("job", "label", "n_folds", "fold", "least"),
+    [(queries.toxicity_scores, "toxic", 3, 1, 0.9), (queries.quality_scores, "quality", 4, 2, 0.98)],
 )
-def test_classifiers_are_right_on_both_classes_of_held_out_documents(spark, large_data, job, label, n_folds, fold):
+def test_classifiers_recall_both_classes_of_held_out_documents(spark, large_data, job, label, n_folds, fold, least):
     labels, rows = column_by_id(large_data, "labels", label), job(spark, large_data).collect()
     assert len(rows) == pq.read_metadata(f"{large_data}/documents.parquet").num_rows
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % n_folds == fold) for row in rows)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in rows)
     for truth in 0, 1:
         unseen = [row for row in rows if row.held_out and labels.get(row.doc_id) == truth]
-        assert np.mean([row.predicted == truth for row in unseen]) > 0.95
+        assert np.mean([row.predicted == truth for row in unseen]) > least
 
 
 def test_packed_pieces(spark, medium_data, corpus):
