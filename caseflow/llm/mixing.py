@@ -83,7 +83,7 @@ def mix_sources(
     sources = sources.withColumn("source_no", F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1)
     targets = materialize(_with_targets(weighting(sources), budget, max_epochs))
     name_bytes = F.coalesce(F.octet_length("source"), F.lit(0))
-    n_words, n_bytes = targets.agg(F.sum("target"), F.sum(name_bytes + _BYTES_PER_SOURCE)).first()
+    n_words, n_bytes = targets.agg(F.round(F.sum("target"), 1), F.sum(name_bytes + _BYTES_PER_SOURCE)).first()
     sizes = balanced_join(sizes, targets, ["source"], row_id=["doc_id"], facts_bytes=n_bytes or 0)
     draws = _shuffled_draws(sizes, max(ceil((n_words or 0) / shard_words), 1), block_words, seed)
     return Mixture(sizes.select("doc_id", "size", "source", "source_size", "target"), draws)
