@@ -2,9 +2,13 @@
 
 As rows of their own, such records take several times the size of the text. Here a task groups them by bucket and
 emits one compressed block per bucket; Spark shuffles the blocks, and the next task gets one bucket at a time.
+
+With very many buckets, a batch would have only a record or two for each. Its blocks are then for ranges of buckets,
+and are pooled and split again until the ranges are single buckets, so blocks stay large at any scale.
 """
 
 from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import groupby, pairwise
 from math import ceil
 from operator import itemgetter
@@ -14,12 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.llm.arrays import mix, run_heads
+from caseflow.llm.arrays import mix, records, run_heads
 from caseflow.operators.batches import Batches, map_batches
 from caseflow.operators.sizing import shuffle_partitions
 
 BLOCKS = "bucket bigint, n_records bigint, payload binary"
 RECORDS_PER_BUCKET = 750_000
+FAN_OUT = 512
 _PIECE_BYTES = 24 * 2**20
 
 # The leading fields of the records that `offer` and `repeated_by_document` work on.
@@ -44,8 +49,15 @@ def bucket_of(keys: np.ndarray, n_buckets: int) -> np.ndarray:
     return (mix(keys) % np.uint64(n_buckets)).astype(np.min_scalar_type(n_buckets))
 
 
-def pack(rows: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
-    """One block per bucket. Bytes are stored plane by plane, so that ids and positions compress to a byte or two."""
+def pack(rows: np.ndarray, keys: np.ndarray, n_buckets: int) -> pa.RecordBatch:
+    """Blocks that start records on their way to the buckets of their keys."""
+    return pack_ranges(rows, bucket_of(keys, n_buckets), _range_widths(n_buckets)[0])
+
+
+def pack_ranges(rows: np.ndarray, buckets: np.ndarray, width: int = 1) -> pa.RecordBatch:
+    """One block per ``width`` buckets. Bytes are stored plane by plane, so that ids and positions compress well."""
+    if width > 1:
+        rows, buckets = records(_addressed(rows.dtype), record=rows, bucket=buckets), buckets // width
     order = np.argsort(buckets, kind="stable")
     planes, buckets = rows.take(order).view(np.uint8).reshape(len(rows), rows.itemsize).T, buckets[order]
     bounds = np.append(np.flatnonzero(run_heads(buckets)), len(rows))
@@ -68,9 +80,28 @@ def concatenated(pieces: Pieces | list[np.ndarray], dtype: np.dtype) -> np.ndarr
     return np.concatenate([piece.view(np.uint8) for piece in pieces]).view(dtype)
 
 
+def routed(blocks: DataFrame, dtype: np.dtype, n_buckets: int) -> DataFrame:
+    """What :func:`pack` made, as blocks of single buckets. A task first pools its own blocks, then those of others."""
+
+    def split(width: int, pieces: Pieces) -> Batches:
+        return (pack_ranges(piece["record"], piece["bucket"], width) for piece in pieces)
+
+    for hop, width in enumerate(_range_widths(n_buckets)[1:]):
+        if hop:
+            neighbours = F.floor(F.spark_partition_id() / FAN_OUT)
+            blocks = blocks.repartition(shuffle_partitions(blocks), "bucket", neighbours)
+        blocks = _each_bucket(blocks, _addressed(dtype), partial(split, width), BLOCKS)
+    return blocks
+
+
 def map_buckets(blocks: DataFrame, dtype: np.dtype, handle: Callable[[Pieces], Batches], schema: str) -> DataFrame:
-    """Bring each bucket's blocks together and call ``handle`` with its records, in pieces of bounded size."""
+    """Bring each bucket's :func:`routed` blocks together and call ``handle`` with its records, in bounded pieces."""
+    partitions = shuffle_partitions(blocks)
+    dealt = blocks.repartitionById(partitions, F.pmod("bucket", F.lit(partitions)).cast("int"))
+    return _each_bucket(dealt, dtype, handle, schema)
+
 
+def _each_bucket(blocks: DataFrame, dtype: np.dtype, handle: Callable[[Pieces], Batches], schema: str) -> DataFrame:
     def pieces(bucket: Iterator[tuple[int, np.ndarray]]) -> Pieces:
         held, size = [], 0
         for _, rows in bucket:
@@ -86,9 +117,19 @@ def map_buckets(blocks: DataFrame, dtype: np.dtype, handle: Callable[[Pieces], B
         for _, bucket in groupby(rows, itemgetter(0)):
             yield from handle(pieces(bucket))
 
-    partitions = shuffle_partitions(blocks)
-    dealt = blocks.repartitionById(partitions, F.pmod("bucket", F.lit(partitions)).cast("int"))
-    return map_batches(dealt.sortWithinPartitions("bucket"), run, schema)
+    return map_batches(blocks.sortWithinPartitions("bucket"), run, schema)
+
+
+def _range_widths(n_buckets: int) -> list[int]:
+    """How many buckets a block is for at each hop."""
+    widths = [1]
+    while widths[0] * FAN_OUT < n_buckets:
+        widths.insert(0, widths[0] * FAN_OUT)
+    return widths
+
+
+def _addressed(dtype: np.dtype) -> np.dtype:
+    return np.dtype([("record", dtype), ("bucket", "u4")])
 
 
 def in_id_order(docs: DataFrame) -> DataFrame:
@@ -105,9 +146,9 @@ def offer(rows: np.ndarray, n_buckets: int) -> pa.RecordBatch:
     order = np.argsort(rows["key"])
     follows = np.flatnonzero(~run_heads(rows["key"][order]))
     rows["repeated"][order[follows]] = rows["repeated"][order[follows - 1]] = True
-    buckets = bucket_of(rows["key"], n_buckets)
-    buckets[order[follows]] = bucket_of(rows["doc"][order[follows]], n_buckets)
-    return pack(rows, buckets)
+    keys = rows["key"].copy()
+    keys[order[follows]] = rows["doc"][order[follows]]
+    return pack(rows, keys, n_buckets)
 
 
 def repeated_by_document(offers: DataFrame, dtype: np.dtype, n_buckets: int) -> DataFrame:
@@ -125,6 +166,6 @@ def repeated_by_document(offers: DataFrame, dtype: np.dtype, n_buckets: int) ->
             found, alone = rows.compress(repeats[: len(rows)]), rows.compress(~repeats[: len(rows)])
             known = keys[order[repeats[order]]]
             known = known[run_heads(known)]
-            yield pack(found, bucket_of(found["doc"], n_buckets))
+            yield pack(found, found["doc"], n_buckets)
 
-    return map_buckets(offers, dtype, keep_repeated, BLOCKS)
+    return routed(map_buckets(routed(offers, dtype, n_buckets), dtype, keep_repeated, BLOCKS), dtype, n_buckets)

@@ -32,7 +32,9 @@ from caseflow.llm.buckets import (
     map_buckets,
     offer,
     pack,
+    pack_ranges,
     repeated_by_document,
+    routed,
     unpack,
 )
 from caseflow.llm.corpus import sized_documents
@@ -163,9 +165,8 @@ class _Suffixes:
                 segments = records(self.segment, doc=ids[owner], start=start, marks=marks, text=text)
                 is_copy = self._are_copies(segments)
                 copies = self._spans(segments.compress(is_copy))
-                yield _tagged(pack(copies, bucket_of(copies["doc"], n_buckets)), settled=True)
-                homes = bucket_of(anchor[~is_copy], n_buckets)
-                yield _tagged(pack(segments.compress(~is_copy), homes), settled=False)
+                yield _tagged(pack(copies, copies["doc"], n_buckets), settled=True)
+                yield _tagged(pack(segments.compress(~is_copy), anchor[~is_copy], n_buckets), settled=False)
 
     def deal_out(self, n_buckets: int, batches: Batches) -> Batches:
         """Split blocks into ``n_parts`` by a hash of each whole suffix, so that equal suffixes still meet."""
@@ -178,7 +179,7 @@ class _Suffixes:
                 dealt = segments.take(pairs // n_parts)
                 dealt["marks"] = 0
                 np.bitwise_or.at(dealt["marks"], pair, np.uint64(1) << shift.astype(np.uint64))
-                yield pack(dealt, bucket + (n_buckets + 1) * (pairs % n_parts))
+                yield pack_ranges(dealt, bucket + (n_buckets + 1) * (pairs % n_parts))
 
     def find_copies(self, n_buckets: int, pieces: Pieces) -> Batches:
         """Blocks of the spans of those suffixes of one bucket that equal an earlier one."""
@@ -188,12 +189,12 @@ class _Suffixes:
             segments = segments.take(np.lexsort((segments["start"], segments["doc"])))
             is_copy = self._are_copies(segments)
             copies, segments = self._spans(segments.compress(is_copy)), segments.compress(~is_copy)
-            yield pack(copies, bucket_of(copies["doc"], n_buckets))
+            yield pack(copies, copies["doc"], n_buckets)
         row, shift = _marked(segments)
         order, shared = sort_suffixes(segments["text"].ravel(), row * self.width + shift, self.length)
         later = longest_previous_factors(order, shared) >= self.length
         copies = self._spans(segments, (row[later], shift[later]))
-        yield pack(copies, bucket_of(copies["doc"], n_buckets))
+        yield pack(copies, copies["doc"], n_buckets)
 
     def _are_copies(self, segments: np.ndarray) -> np.ndarray:
         """Which segments, given in corpus order, have the same text and marks as an earlier one."""
@@ -227,9 +228,10 @@ def _later_copies(docs: DataFrame, n_bytes: int, suffixes: _Suffixes) -> DataFra
     n_buckets = bucket_count(docs, runs.agg(F.sum(F.size("runs.count"))).first()[0] or 0, SEGMENTS_PER_BUCKET)
     sources = in_id_order(docs.join(runs, "doc_id"))
     cut = materialize(map_batches(sources, partial(suffixes.cut, n_buckets), f"{BLOCKS}, settled boolean"))
-    segments = _evenly_filled(cut.where("NOT settled").drop("settled"), suffixes, n_buckets)
+    segments = routed(cut.where("NOT settled").drop("settled"), suffixes.segment, n_buckets)
+    segments = _evenly_filled(segments, suffixes, n_buckets)
     found = map_buckets(segments, suffixes.segment, partial(suffixes.find_copies, n_buckets), BLOCKS)
-    copies = found.union(cut.where("settled").drop("settled"))
+    copies = routed(found.union(cut.where("settled").drop("settled")), SPAN, n_buckets)
     return map_buckets(copies, SPAN, _gather_spans, DOCUMENT_SPANS)
 
 

@@ -98,8 +98,9 @@ def test_window_lengths_double_up_to_the_target():
     assert [window_lengths(window, 8) for window in (35, 64, 5)] == [[9, 18, 35], [8, 16, 32, 64], [5]]
 
 
-@pytest.mark.parametrize("window", [35, 3])
-def test_every_occurrence_of_a_repeated_window_goes(small_pieces, window):
+@pytest.mark.parametrize(("window", "fan_out"), [(35, 512), (3, 2)])
+def test_every_occurrence_of_a_repeated_window_goes(small_pieces, monkeypatch, window, fan_out):
+    monkeypatch.setattr(buckets, "FAN_OUT", fan_out)
     corpus = awkward_texts()
     rows = remove_repeated_passages(with_odd_ids(documents(corpus)), window).collect()
     found = sorted((row.doc_id, words_of(row.text)) for row in rows)
@@ -124,8 +125,9 @@ def test_longest_previous_factors_match_their_definition(data, depth):
     assert longest_previous_factors(order, shared).tolist() == expected
 
 
-@pytest.mark.parametrize("length", [100, 25])
-def test_later_copies_go_and_the_first_stays(small_pieces, length):
+@pytest.mark.parametrize(("length", "fan_out"), [(100, 512), (25, 20)])
+def test_later_copies_go_and_the_first_stays(small_pieces, monkeypatch, length, fan_out):
+    monkeypatch.setattr(buckets, "FAN_OUT", fan_out)
     corpus = awkward_texts()
     rows = remove_later_copies(with_odd_ids(documents(corpus)), length).collect()
     found = sorted((row.doc_id, (bytes(row.kept), list(map(tuple, row.spans)))) for row in rows)
