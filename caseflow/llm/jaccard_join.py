@@ -72,11 +72,11 @@ def _spanning_links(sets: DataFrame, percent: int, fragment_bits: int) -> DataFr
     """Links that connect whatever all links connect."""
     segments, prefixes = _segments(sets, fragment_bits), _prefixes(sets, percent)
     hubs = prefixes.groupBy("place").agg(F.max("set").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    spokes = _with_summary(prefixes, hubs, "place").where("doc != hub.doc").where(_may_link("hub", "set", percent))
+    spokes = _with_summary(prefixes, hubs, "place").where("doc != hub.doc").where(_has_room("hub", "set", percent))
     to_hubs = materialize(_links(spokes.select("hub", "set"), segments, percent))
     groups = to_hubs.groupBy(F.col("b").alias("doc")).agg(F.max(F.struct("commonness", "a"))["a"].alias("group"))
     grouped = materialize(sets.join(groups, "doc", "left").withColumn("group", F.coalesce("group", "doc")))
-    bridges = _links(_pairs_across_groups(_prefixes(grouped, percent, "group"), percent), segments, percent)
+    bridges = _links(_pairs_across_groups(grouped, percent), segments, percent)
     return to_hubs.union(bridges).select("a", "b")
 
 
@@ -95,9 +95,9 @@ def _prefixes(sets: DataFrame, percent: int, *keep: str) -> DataFrame:
     The greatest ``set`` is the one made of the commonest shingles, which among edited copies is the original.
     """
     prefix = f"slice(places, 1, int(size(places) - ({percent} * size + 99) DIV 100 + 1))"
-    facts = "doc", "size", "own", "parity", "commonness / size AS commonness", "size(places) AS n_places"
+    facts = "doc", "size", "float(commonness / size) AS commonness", "size(places) AS n_places"
     rows = sets.selectExpr(*facts, *keep, f"{prefix} AS prefix").selectExpr("*", "posexplode(prefix) AS (at, place)")
-    described = "struct(commonness, doc, size, own, bigint(n_places - at) AS remaining, parity) AS set"
+    described = "struct(commonness, doc, size, bigint(n_places - at) AS remaining) AS set"
     return rows.selectExpr("place", "doc", described, *keep)
 
 
@@ -105,20 +105,21 @@ def _is_enough(overlap: str, both_sizes: str, percent: int) -> Column:
     return F.expr(f"{100 + percent} * {overlap} >= {percent} * {both_sizes}")
 
 
-def _may_link(a: str, b: str, percent: int) -> Column:
-    """Whether two upper bounds on the overlap allow a link between sets that first meet at this shingle.
+def _has_room(a: str, b: str, percent: int) -> Column:
+    """Whether enough remains of both sets for a link, if they first meet at this shingle."""
+    return _is_enough(f"least({a}.remaining, {b}.remaining)", f"({a}.size + {b}.size)", percent)
 
-    They share no more than remains of either from here on, and each differing parity bit is a shingle not shared.
-    """
+
+def _look_alike(a: str, b: str, percent: int) -> Column:
+    """Whether a link is possible, given that each own shingle and each differing parity bit is one not shared."""
     both_sizes = f"({a}.size + {b}.size)"
     flipped = " + ".join(f"bit_count({a}.parity[{word}] ^ {b}.parity[{word}])" for word in range(PARITY_WORDS))
-    by_parity = f"shiftright({both_sizes} - {a}.own - {b}.own - ({flipped}), 1)"
-    by_position = f"least({a}.remaining, {b}.remaining)"
-    return _is_enough(by_position, both_sizes, percent) & _is_enough(by_parity, both_sizes, percent)
+    return _is_enough(f"shiftright({both_sizes} - {a}.own - {b}.own - ({flipped}), 1)", both_sizes, percent)
 
 
-def _pairs_across_groups(members: DataFrame, percent: int) -> DataFrame:
+def _pairs_across_groups(grouped: DataFrame, percent: int) -> DataFrame:
     """Candidates in different groups. One of each pair is outside its list's main group; lists are cut into tiles."""
+    members = _prefixes(grouped, percent, "group")
     sizes = members.groupBy("place", "group").count().groupBy("place")
     sizes = sizes.agg(F.max(F.struct("count", "group")).alias("main"), F.sum("count").alias("n"))
     mixed = sizes.where("main.count < n").selectExpr(
@@ -127,7 +128,8 @@ def _pairs_across_groups(members: DataFrame, percent: int) -> DataFrame:
         f"ceil((n - main.count) / {DOCUMENTS_PER_TILE}) AS n_rows",
         f"ceil(n / {DOCUMENTS_PER_TILE}) AS n_columns",
     )
-    members = materialize(_with_summary(members, mixed, "place"))
+    members = _with_summary(members, mixed, "place").join(grouped.select("doc", "own", "parity"), "doc")
+    members = materialize(members.withColumn("set", F.struct("set.*", "own", "parity")).drop("own", "parity"))
 
     def tiled(own: str, every: str) -> list[str]:
         return [f"pmod(xxhash64(doc), n_{own}s) AS `{own}`", f"explode(sequence(0, n_{every}s - 1)) AS `{every}`"]
@@ -138,7 +140,7 @@ def _pairs_across_groups(members: DataFrame, percent: int) -> DataFrame:
     return (
         outsiders.join(everyone, ["place", "row", "column"])
         .where("group = main_group OR group < outer_group")
-        .where(_may_link("set", "outsider", percent))
+        .where(_has_room("set", "outsider", percent) & _look_alike("set", "outsider", percent))
         .select("set", "outsider")
     )
 
