@@ -31,8 +31,9 @@ def spans_by_document(spans: np.ndarray) -> pa.RecordBatch:
 
 
 def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """Every document with its ``spans``, which are empty if it has none."""
-    return docs.join(spans, "doc_id", "left").withColumn("spans", F.coalesce("spans", F.array().cast(SPAN_LIST)))
+    """Every document with its ``spans``, which are empty if it has none. A hash join spares sorting the texts."""
+    marked = docs.join(spans.hint("shuffle_hash"), "doc_id", "left")
+    return marked.withColumn("spans", F.coalesce("spans", F.array().cast(SPAN_LIST)))
 
 
 def flatten_spans(spans: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
