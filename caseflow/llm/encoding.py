@@ -17,7 +17,7 @@ from caseflow.llm.arrays import offsets_of, ranges
 from caseflow.llm.texts import Texts, chunks, is_space
 
 # At about 40 bytes each. The common pre-tokens come early, so a full memory is simply left as it is.
-MAX_REMEMBERED = 1_200_000
+MAX_REMEMBERED = 800_000
 
 # A text is cut into pre-tokens where ASCII white space follows a visible character, or one of these a letter.
 _MARKS = ".,;:!?#$%&*"
@@ -77,6 +77,7 @@ class Encoder:
         known = self._extended(coded.chunks[-1].dictionary) if len(coded) else self._known
         if len(known.pre_tokens) <= MAX_REMEMBERED:
             self._known = known
+        pa.default_memory_pool().release_unused()
         for rows, texts, pieces in parts:
             own, codes, bytes_before = codes[: len(pieces)].to_numpy(), codes[len(pieces) :], Texts.of(pieces).offsets
             starts = known.bounds[own]
