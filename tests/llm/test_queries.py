@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from caseflow.llm import queries
+from caseflow.llm.__main__ import main
 from tests.llm.test_mixing import assert_meets_repeating_weights
 from tests.llm.test_text_dedup import bytes_not_seen_before, groups_by_all_pairs, words_of, words_outside_repeats
 from tests.llm.test_tokens import whole_ids
@@ -65,8 +66,9 @@ def test_packed_pieces(spark, medium_data, corpus):
     assert [0, *map(sum, places)] == [*(start for start, _ in places), sum(map(len, ids.values()))]
 
 
-def test_source_mixture(spark, medium_data):
-    assert_meets_repeating_weights(queries.source_mixture(spark, medium_data).collect())
+def test_source_mixture_from_the_command_line(spark, medium_data, tmp_path):
+    main(["source_mixture", medium_data, f"{tmp_path}/result"])
+    assert_meets_repeating_weights(spark.read.parquet(f"{tmp_path}/result").collect())
 
 
 def test_embedding_neighbours(spark, large_data):
