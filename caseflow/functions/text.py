@@ -1,12 +1,16 @@
 """Cleaning of hand-typed text, and the keys under which different spellings match."""
 
+import sys
 import unicodedata
+from collections.abc import Iterable
 from functools import cache
+from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from caseflow.functions.columns import ColumnOrName, as_column
+from caseflow.functions.columns import ColumnOrName, as_column, map_value
 
 # The characters with Unicode's White_Space property, which is also what (?U)\s matches.
 WHITE_SPACE = (
@@ -17,8 +21,13 @@ WHITE_SPACE = (
 # How spreadsheet tools spell a missing cell.
 _MISSING_MARKER = r"(?iU)\A\s*+(?:nan|none|nat)\s*+\z"
 
-# The code point at which the alphabets and kana end and the ideographs begin.
-_END_OF_ALPHABETS = 0x3100
+# Latin, Greek and Cyrillic letters, and general punctuation. None of them decomposes into more than one letter.
+_END_OF_COMMON = 0x0530
+_UNCOMMON = r"[^\x00-ԯ‐- ]"
+
+# Hangul syllables are numbered by their leading consonant, vowel and optional trailing consonant.
+_FIRST_SYLLABLE, _LAST_SYLLABLE = "가", "힣"
+_LEADS, _VOWELS, _TRAILS = range(0x1100, 0x1113), range(0x1161, 0x1176), range(0x11A8, 0x11C3)
 
 
 def trim_space(text: ColumnOrName) -> Column:
@@ -62,25 +71,74 @@ def milestone_key(text: ColumnOrName) -> Column:
 
 
 def strip_accents(text: ColumnOrName) -> Column:
-    """The text without nonspacing marks, whether they were typed composed or decomposed."""
+    """The text in canonical decomposition (NFD) without nonspacing marks.
+
+    Spark has no Unicode normalisation. European text needs only one letter for another; any other is taken apart
+    character by character, by tables derived from the Unicode database.
+    """
     text = as_column(text)
-    is_ascii = F.octet_length(text) == F.length(text)
-    return F.when(is_ascii, text).otherwise(F.regexp_replace(F.translate(text, *_base_letters()), r"\p{Mn}+", ""))
+    letters = F.when(text.rlike(_UNCOMMON), _decomposed(text)).otherwise(F.translate(text, *_tables().common_bases))
+    return F.when(F.octet_length(text) == F.length(text), text).otherwise(F.regexp_replace(letters, r"\p{Mn}+", ""))
 
 
-@cache
-def _base_letters() -> tuple[str, str]:
-    """Characters that decompose into one base character plus marks, and those bases.
+class _Tables(NamedTuple):
+    """Characters with one base letter, those that need spelling out, and the marks that decomposition reorders."""
 
-    Spark has no Unicode normalisation, so this table stands in for it. Ideographs, and syllables that decompose into
-    several letters, are left as they are.
-    """
-    bases = {}
-    for char in filter(unicodedata.decomposition, map(chr, range(_END_OF_ALPHABETS))):
-        base = "".join(part for part in unicodedata.normalize("NFD", char) if unicodedata.category(part) != "Mn")
-        if len(base) == 1 and base != char:
-            bases[char] = base
-    return "".join(bases), "".join(bases.values())
+    common_bases: tuple[str, str]
+    bases: tuple[str, str]
+    spellings: dict[str, str]
+    ordered_marks: str
+    spacing_marks_in_order: list[str]
+
+
+@cache
+def _tables() -> _Tables:
+    bases, spellings = {}, {}
+    for char in filter(unicodedata.decomposition, map(chr, range(sys.maxunicode + 1))):
+        parts = unicodedata.normalize("NFD", char)
+        if not all(unicodedata.category(part) == "Mn" and unicodedata.combining(part) for part in parts[1:]):
+            spellings[char] = parts
+        elif parts != char:
+            bases[char] = parts[0]
+    common = {char: base for char, base in bases.items() if ord(char) < _END_OF_COMMON}
+    ordered = list(filter(unicodedata.combining, map(chr, range(sys.maxunicode + 1))))
+    spacing = sorted((mark for mark in ordered if unicodedata.category(mark) != "Mn"), key=unicodedata.combining)
+    return _Tables(
+        *(("".join(table), "".join(table.values())) for table in (common, bases)),
+        spellings,
+        _as_ranges(ordered),
+        [_as_ranges(marks) for _, marks in groupby(spacing, unicodedata.combining)],
+    )
+
+
+def _as_ranges(ascending: Iterable[str]) -> str:
+    """Characters as the inside of a regular expression's character class."""
+    runs = ([char for _, char in run] for _, run in groupby(enumerate(ascending), lambda at: ord(at[1]) - at[0]))
+    return "".join(f"{run[0]}-{run[-1]}" for run in runs)
+
+
+def _decomposed(text: Column) -> Column:
+    """NFD, except that nonspacing marks may be gone already."""
+    tables = _tables()
+
+    def spelled_out(char: Column) -> Column:
+        number, n_endings = F.ascii(char) - ord(_FIRST_SYLLABLE), len(_TRAILS) + 1
+        places = number / (len(_VOWELS) * n_endings), number / n_endings % len(_VOWELS), F.pmod(number - 1, n_endings)
+        jamo = (
+            F.substring(F.lit("".join(map(chr, letters))), place.cast("int") + 1, 1)
+            for letters, place in zip((_LEADS, _VOWELS, _TRAILS), places, strict=True)
+        )
+        syllable = F.when(char.between(_FIRST_SYLLABLE, _LAST_SYLLABLE), F.concat(*jamo))
+        return F.coalesce(syllable, map_value(tables.spellings, char), char)
+
+    def in_order(run: Column) -> Column:
+        others = [f"[{tables.ordered_marks}]", *(f"[^{marks}]" for marks in tables.spacing_marks_in_order)]
+        return F.concat(*(F.regexp_replace(run, pattern, "") for pattern in others))
+
+    chars = F.regexp_extract_all(F.translate(text, *tables.bases), F.lit("(?s)."), 0)
+    spelled = F.array_join(F.transform(chars, spelled_out), "")
+    runs = F.regexp_extract_all(spelled, F.lit(f"[{tables.ordered_marks}]++|[^{tables.ordered_marks}]++"), 0)
+    return F.array_join(F.transform(runs, in_order), "")
 
 
 def _even_out(text: ColumnOrName) -> Column:
