@@ -5,7 +5,7 @@ logarithm of the days fits well. Its normal equations are summed in one pass ove
 """
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +15,8 @@ from caseflow.models.holdout import SPLIT, TEST, TRAIN, Comparison, in_split, sp
 from caseflow.operators.cards import Places, with_municipality_label
 from caseflow.settings import CASE
 
-# The commonest traits get a weight each; a case with a rarer one is predicted from its other traits.
-_MAX_TRAITS = 1024
+# Every trait, however rare, is hashed to two of this many weights, so that hardly any two traits share both.
+_N_WEIGHTS = 1024
 
 
 def case_examples(cases: DataFrame, places: Places) -> DataFrame:
@@ -27,12 +27,13 @@ def case_examples(cases: DataFrame, places: Places) -> DataFrame:
         "place": F.col("municipio"),
         "year": F.year("fecha_inicio_tramite"),
     }
+    terms = (F.concat_ws("=", F.lit(f"{name}{turn}"), value) for name, value in traits.items() for turn in (1, 2))
     days = F.when(F.isnotnull("fecha_decide"), F.col("dias_habiles_sgc"))
     return with_municipality_label(cases, places).select(
         CASE,
         split_name(days).alias(SPLIT),
         days.alias("actual_days"),
-        F.array(*(F.concat_ws("=", F.lit(name), value) for name, value in traits.items())).alias("traits"),
+        F.array(*terms).alias("traits"),
     )
 
 
@@ -44,7 +45,7 @@ def fit(examples: DataFrame) -> PipelineModel | None:
         return None
     # The penalty pulls a trait toward the average as much as two average cases would.
     regression = LinearRegression(solver="normal", regParam=2 / n_cases, standardization=False)
-    traits = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_MAX_TRAITS)
+    traits = HashingTF(inputCol="traits", outputCol="features", numFeatures=_N_WEIGHTS)
     return Pipeline(stages=[traits, regression]).fit(training)
 
 

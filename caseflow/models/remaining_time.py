@@ -4,25 +4,21 @@ Closed cases are read as walks through task types, an absorbing Markov chain. Th
 own mean plus the expected time from wherever it leads, which is one linear equation per type.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caseflow.models.absorption import expected_totals
 from caseflow.operators.durations import HOURS
 from caseflow.operators.joins import balanced_join, union_all
-from caseflow.operators.ordering import with_previous
+from caseflow.operators.ordering import number_rows, with_previous
 from caseflow.operators.sizing import measured
 from caseflow.settings import CASE, TASK_ORDER
 from caseflow.sources.workspace import keeping_only_result, materialize
 
 TYPE = "tarea_id"
 
-# Up to this many types the equations fit in 8 MB and are solved directly. More are iterated as joins.
-MAX_TYPES_SOLVED_DIRECTLY = 1_000
-_NEGLIGIBLE_SHARE = 1e-10
-
 
+@keeping_only_result
 def remaining_hours(timed: DataFrame) -> DataFrame:
     """Per task type of the closed cases: its rows, how many end a case, its mean hours and the hours from it on."""
     moves = materialize(_moves(timed))
@@ -37,11 +33,12 @@ def remaining_hours(timed: DataFrame) -> DataFrame:
             F.coalesce(F.try_divide(F.sum("hours").cast("double"), F.sum("n_timed")), F.lit(0.0)).alias("mean_hours"),
         )
     )
-    chances = moves.join(types, F.col("from_type") == F.col(TYPE)).select(
-        "from_type", "to_type", (F.col("n") / F.col("n_tasks")).alias("chance")
-    )
-    solve = _solve_directly if types.count() <= MAX_TYPES_SOLVED_DIRECTLY else _solve_by_iteration
-    return types.join(solve(types.select(TYPE, "mean_hours"), chances), TYPE)
+    types = materialize(number_rows(types, [TYPE], "state"))
+    targets = types.select(F.col(TYPE).alias("to_type"), F.col("state").alias("target"))
+    steps = moves.join(types.withColumnRenamed(TYPE, "from_type"), "from_type").join(targets, "to_type")
+    chances = steps.select("state", "target", (F.col("n") / F.col("n_tasks")).alias("chance"))
+    totals = expected_totals(types.select("state", F.col("mean_hours").alias("reward")), chances)
+    return types.join(totals.withColumnRenamed("total", "remaining_hours"), "state").drop("state")
 
 
 def _moves(timed: DataFrame) -> DataFrame:
@@ -54,31 +51,3 @@ def _moves(timed: DataFrame) -> DataFrame:
         .groupBy(F.col("previous")[TYPE].alias("from_type"), F.col(TYPE).alias("to_type"))
         .agg(F.count("*").alias("n"), F.sum(HOURS).alias("hours"), F.count(HOURS).alias("n_timed"))
     )
-
-
-def _solve_directly(types: DataFrame, chances: DataFrame) -> DataFrame:
-    known, moves = types.toArrow().sort_by(TYPE), chances.toArrow()
-    ids = known[TYPE].to_numpy()
-    equations = np.identity(len(ids))
-    equations[np.searchsorted(ids, moves["from_type"]), np.searchsorted(ids, moves["to_type"])] -= moves["chance"]
-    solution = np.linalg.solve(equations, known["mean_hours"].to_numpy())
-    return types.sparkSession.createDataFrame(pa.table({TYPE: ids, "remaining_hours": solution}))
-
-
-@keeping_only_result
-def _solve_by_iteration(types: DataFrame, chances: DataFrame) -> DataFrame:
-    """Look one task further ahead in each pass, until all but a negligible share of the walks have ended."""
-    ahead = types.select(TYPE, F.col("mean_hours").alias("remaining_hours"), F.lit(1.0).alias("unfinished"))
-    while ahead.agg(F.max("unfinished")).first()[0] > _NEGLIGIBLE_SHARE:
-        onward = balanced_join(chances, ahead.withColumnRenamed(TYPE, "to_type"), ["to_type"], row_id=["from_type"])
-        terms = onward.select(
-            F.col("from_type").alias(TYPE),
-            (F.col("chance") * F.col("remaining_hours")).alias("mean_hours"),
-            (F.col("chance") * F.col("unfinished")).alias("unfinished"),
-        )
-        ahead = materialize(
-            union_all([types.withColumn("unfinished", F.lit(0.0)), terms])
-            .groupBy(TYPE)
-            .agg(F.sum("mean_hours").alias("remaining_hours"), F.sum("unfinished").alias("unfinished"))
-        )
-    return ahead.drop("unfinished")

@@ -8,14 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from caseflow.models import case_days, remaining_time, work_group
+from caseflow.models import absorption, case_days, work_group
 from caseflow.models.holdout import TEST, in_split
 from caseflow.operators.kpis import approx_distinct_cases
 from caseflow.plans import forecasts, workload
 from caseflow.plans.definitions import definition
 from caseflow.plans.inputs import Inputs
 from caseflow.sources.workspace import materialize
-from tests.support import at, run_sql, task, tuples, write_inputs
+from tests.support import at, frame, run_sql, task, tuples, write_inputs
 
 
 @pytest.fixture(scope="module")
@@ -79,9 +79,7 @@ def test_remaining_hours_satisfy_their_equations(spark, medium_data, tasks):
         assert row.remaining_hours == pytest.approx(row.mean_hours + ahead)
 
 
-@pytest.mark.parametrize("most_solved_directly", [1_000, 0])
-def test_rework_is_included_whichever_way_it_is_solved(spark, tmp_path, monkeypatch, most_solved_directly):
-    monkeypatch.setattr(remaining_time, "MAX_TYPES_SOLVED_DIRECTLY", most_solved_directly)
+def test_rework_is_included(spark, tmp_path):
     walks = [[1, 1, None, 2], *[[1, 2]] * 98]
     rows = [
         task(10 * case + n, case, codtarea=kind, terminatramite=at("2024-02-01") if n == 0 else None)
@@ -95,6 +93,25 @@ def test_rework_is_included_whichever_way_it_is_solved(spark, tmp_path, monkeypa
     ]
 
 
+def test_long_walks_through_many_types_take_few_passes(spark, monkeypatch):
+    tables = []
+    monkeypatch.setattr(absorption, "materialize", lambda df: tables.append(df) or materialize(df))
+    states = range(1, 1_101)
+    moves = [(state, target, 0.5) for state in states for target in (state, state + 1) if target in states]
+    rewards = frame("state bigint, reward double", [(state, 3.0) for state in states])
+    totals = absorption.expected_totals(rewards, frame("state bigint, target bigint, chance double", moves))
+    assert tuples(totals) == [(state, pytest.approx(6 * (1_101 - state), rel=1e-9)) for state in states]
+    assert len(tables) < 20
+
+
+def test_a_rare_trait_counts_among_many_common_ones(spark):
+    common = [(n, "train", 1.0, [f"class={n // 3}"]) for n in range(3_300)]
+    rows = [*common, (-1, "train", 500.0, ["rare", "also rare"]), (-2, "score", None, [])]
+    examples = frame("tramite_id bigint, split_name string, actual_days double, traits array<string>", rows)
+    days = dict(tuples(case_days.predict(case_days.fit(examples), examples), "tramite_id", "predicted_days"))
+    assert days[-1] > 2 * days[-2]
+
+
 def test_predicted_days_clearly_beat_the_median(spark, large_data):
     predictions = forecasts.predict_case_days(spark, large_data)
     error = case_days.held_out_error(predictions)
