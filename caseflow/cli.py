@@ -25,7 +25,10 @@ from caseflow.plans import (
     workload,
 )
 from caseflow.session import build_session
+from caseflow.sources.layers import GOLD, Layers
+from caseflow.sources.leftovers import superseded_under
 from caseflow.sources.snapshots import IncompleteOutput
+from caseflow.sources.workspace import discarding_intermediates
 from caseflow.streaming.arrivals import Progress
 
 _JOB_MODULES = (
@@ -71,12 +74,14 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("caseflow").setLevel(logging.INFO)
     try:
         return arguments.command(arguments)
-    except (IncompleteOutput, QualityError) as refusal:
+    except (IncompleteOutput, QualityError, imports.WrongCrs) as refusal:
         raise SystemExit(str(refusal)) from refusal
 
 
 def _import(arguments: argparse.Namespace) -> int:
-    n_rows = imports.import_table(build_session(), arguments.table, arguments.source, arguments.data_dir)
+    n_rows = imports.import_table(
+        build_session(), arguments.table, arguments.source, arguments.data_dir, arguments.crs, arguments.one_per_line
+    )
     print(f"imported {n_rows} rows into {arguments.table}")
     return 0
 
@@ -91,17 +96,21 @@ def _run(arguments: argparse.Namespace) -> int:
     options = {name: getattr(arguments, name) for name in ("out_dir", "now") if getattr(arguments, name)}
     if unknown := options.keys() - inspect.signature(job).parameters.keys():
         raise SystemExit(f"{arguments.job} does not take {', '.join(sorted(unknown))}")
-    result = job(build_session(), arguments.data_dir, **options)
-    if arguments.save:
-        result.write.parquet(arguments.save)
-    else:
-        result.show()
+    spark = build_session()
+    with discarding_intermediates(spark):
+        result = job(spark, arguments.data_dir, **options)
+        if arguments.save:
+            result.write.parquet(arguments.save)
+        else:
+            result.show()
     return 0
 
 
 def _refresh(arguments: argparse.Namespace) -> int:
     now, stop_after = arguments.now or datetime.now(), refresh.Stage(arguments.stop_after)
     outcome = refresh.refresh(build_session(), arguments.data_dir, arguments.out_dir, now, arguments.ingest, stop_after)
+    if arguments.register:
+        Layers(build_session(), arguments.out_dir, stored=(GOLD,)).register()
     print(f"finished stage {outcome.reached.value}; failed checks: {outcome.failed_checks or 'none'}")
     return 1 if outcome.failed_checks else 0
 
@@ -113,6 +122,12 @@ def _follow(arguments: argparse.Namespace) -> int:
     return 0
 
 
+def _superseded(arguments: argparse.Namespace) -> int:
+    for path in superseded_under(build_session(), arguments.folder):
+        print(path)
+    return 0
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="caseflow", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -122,6 +137,8 @@ def _parser() -> argparse.ArgumentParser:
     bring_in.add_argument("table", choices=imports.IMPORTABLE)
     bring_in.add_argument("source", help="exported file, or folder of files")
     bring_in.add_argument("data_dir", help="folder of the input tables")
+    bring_in.add_argument("--crs", help=f"coordinate system of exported shapes: {', '.join(imports.KNOWN_CRS)}")
+    bring_in.add_argument("--one-per-line", action="store_true", help="each line is a whole row or Feature")
     bring_in.set_defaults(command=_import)
 
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
@@ -140,6 +157,7 @@ def _parser() -> argparse.ArgumentParser:
     weekly.add_argument("--ingest", default="no", help="1, true, yes, si or sí to load the raw extract first")
     weekly.add_argument("--now", **now)
     weekly.add_argument("--stop-after", choices=[stage.value for stage in refresh.Stage], default="export")
+    weekly.add_argument("--register", action="store_true", help="enter the gold tables in the session's catalog")
     weekly.set_defaults(command=_refresh)
 
     follow = commands.add_parser("follow", help="keep a table current from the files in a landing folder")
@@ -149,4 +167,8 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("table_dir", help="folder of the table and of the stream's progress")
     follow.add_argument("--every", help="keep running and look for files this often, as '5 minutes'")
     follow.set_defaults(command=_follow)
+
+    stale = commands.add_parser("superseded", help="list the replaced versions under a folder, which may be deleted")
+    stale.add_argument("folder", help="output folder or maintained table")
+    stale.set_defaults(command=_superseded)
     return parser

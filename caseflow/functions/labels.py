@@ -1,11 +1,9 @@
 """Spanish display labels."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from caseflow.functions.columns import ColumnOrName, bind, map_value
+from caseflow.functions.columns import ColumnOrName, bind
 from caseflow.functions.text import strip_accents, trim_space, trimmed_text
 
 # Labels shown where a value is missing or outside the office's area.
@@ -60,15 +58,21 @@ def group_family(label: ColumnOrName) -> Column:
     return F.regexp_replace(label, _LEADING_YEAR, "")
 
 
-def label_municipality(text: ColumnOrName, official: Mapping[str, str]) -> Column:
-    """The one label of a coded or misspelt place, never null. ``official`` lists spellings by unaccented lower case."""
+def place_key(text: ColumnOrName) -> Column:
+    """A typed place without its code, accents and capitals: the key under which official spellings are listed."""
+    return bind(_uncoded(text), lambda name: F.lower(strip_accents(name)))
+
+
+def label_municipality(text: ColumnOrName, key: Column, official: Column) -> Column:
+    """The one label of a coded or misspelt place, never null, given its key and its official spelling if it has one."""
+    name = _uncoded(text)
+    is_blank = ((key == "") & (name == "")) | F.replace(key, F.lit(" ")).isin(*_NO_PLACE_SPELLINGS)
+    return (
+        F.when(key.contains("fuera") & key.contains("metropolitana"), OUTSIDE_AREA)
+        .when(is_blank, NO_MUNICIPALITY)
+        .otherwise(F.coalesce(official, title_es(name)))
+    )
 
-    def label(name: Column, key: Column) -> Column:
-        return (
-            F.when(key.contains("fuera") & key.contains("metropolitana"), OUTSIDE_AREA)
-            .when((name == "") | F.replace(key, F.lit(" ")).isin(*_NO_PLACE_SPELLINGS), NO_MUNICIPALITY)
-            .otherwise(F.coalesce(map_value(official, key), title_es(name)))
-        )
 
-    uncoded = F.regexp_replace(trim_space(F.coalesce(text, F.lit(""))), _PLACE_CODE, "")
-    return bind(uncoded, lambda name: bind(F.lower(strip_accents(name)), lambda key: label(name, key)))
+def _uncoded(text: ColumnOrName) -> Column:
+    return F.regexp_replace(trim_space(F.coalesce(text, F.lit(""))), _PLACE_CODE, "")

@@ -3,10 +3,11 @@
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.settings import CASE
+from caseflow.sources.snapshots import replacement
 
 SPLIT = "split_name"
 TRAIN, TEST, SCORE = "train", "test", "score"
@@ -33,5 +34,6 @@ def in_split(name: str) -> Column:
 
 def saved(model: PipelineModel, path: str) -> PipelineModel:
     """Store a model and load it again, so that what scores now is exactly what will score later."""
-    model.write().overwrite().save(path)
+    with replacement(SparkSession.active(), path) as draft:
+        model.save(draft)
     return PipelineModel.load(path)

@@ -1,11 +1,11 @@
 """Display-ready cases and task histories, as the map shows them."""
 
-from collections.abc import Mapping
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caseflow.functions.labels import NO_GROUP, label_municipality, label_stage, label_unit, title_es
+from caseflow.functions.labels import NO_GROUP, label_municipality, label_stage, label_unit, place_key, title_es
 from caseflow.functions.numbers import display_number, safe_round
 from caseflow.functions.text import fold_text, has_text
 from caseflow.functions.timestamps import format_minute
@@ -13,22 +13,31 @@ from caseflow.operators.cases import is_counted, of_last_task
 from caseflow.operators.durations import DAYS, HOURS
 from caseflow.operators.joins import balanced_join
 from caseflow.operators.ordering import number_rows
-from caseflow.operators.sizing import collect_config, measured
+from caseflow.operators.sizing import list_bytes, measured
 from caseflow.settings import CASE, POSITION, TASK_END, TASK_ORDER, TASK_START, WORK_GROUP
 
 STEP = "step_no"
 
-Places = Mapping[str, str]
+
+class Places(NamedTuple):
+    """The official spellings by key, and their measured size, which decides how they are joined."""
+
+    spellings: DataFrame
+    n_bytes: int
 
 
 def official_places(place_names: DataFrame) -> Places:
-    """The hand-maintained list of official spellings, by key."""
-    return dict(collect_config(place_names.select("name_key", "place_label"), "place names"))
+    """The list of official spellings, of any length."""
+    spellings = place_names.select(F.col("name_key").alias("_place"), F.col("place_label").alias("_official"))
+    return Places(spellings, list_bytes(spellings))
 
 
-def with_municipality_label(df: DataFrame, places: Places) -> DataFrame:
+def with_municipality_label(df: DataFrame, places: Places, row_id: str = CASE) -> DataFrame:
     """Replace the typed ``municipio`` by its label."""
-    return df.withColumn("municipio", label_municipality("municipio", places))
+    keyed = df.withColumn("_place", place_key("municipio"))
+    listed = balanced_join(keyed, places.spellings, ["_place"], row_id=[row_id], facts_bytes=places.n_bytes)
+    label = label_municipality("municipio", F.col("_place"), F.col("_official"))
+    return listed.withColumn("municipio", label).drop("_place", "_official")
 
 
 def display_labels() -> dict[str, Column]:
@@ -44,37 +53,37 @@ def display_labels() -> dict[str, Column]:
     }
 
 
-def dominant_group(tasks: DataFrame, order: Column) -> DataFrame:
-    """Per case, the work group with most tasks as ``grupo``. A tie goes to the last task's group, leader or not."""
-    group, votes = F.col(WORK_GROUP), F.col("votes")
-    voted = has_text(group) & (group != NO_GROUP)
-    # Among the leaders, these pick the first and the last name. They agree only if there is one leader.
-    first_leader, last_leader = (
-        F.min_by(group, F.when(voted, F.struct(-votes, group))),
-        F.max_by(group, F.when(voted, F.struct(votes, group))),
-    )
-    winner = F.when(first_leader != last_leader, F.max_by(group, "last_seen")).otherwise(first_leader)
-    return (
-        tasks.groupBy(CASE, WORK_GROUP)
-        .agg(F.count("*").alias("votes"), F.max(order).alias("last_seen"))
-        .groupBy(CASE)
-        .agg(F.coalesce(winner, F.lit(NO_GROUP)).alias("grupo"))
-    )
-
+def dominant_labels(tasks: DataFrame, order: Column) -> DataFrame:
+    """Per case, the work group with most tasks as ``grupo`` and the unit with most tasks as ``unidad``, in one pass.
 
-def dominant_unit(tasks: DataFrame, order: Column) -> DataFrame:
-    """Per case, the unit with most tasks as ``unidad``: on a tie the one seen first, with no unit the last stage."""
-    ranking = F.when(F.isnotnull("unit"), F.struct(-F.col("votes"), "first_seen"))
-    return (
-        tasks.groupBy(CASE, title_es("estado_sgc").alias("unit"))
+    A tie of groups goes to the last task's group, leader or not. A tie of units goes to the one seen first, and a
+    case with no unit gets its last stage. Tasks are counted per group and unit before a case is brought together.
+    """
+    group = F.col(WORK_GROUP)
+    of_case, of_group, of_unit = (Window.partitionBy(CASE, *more) for more in ((), [WORK_GROUP], ["unit"]))
+    tallies = (
+        tasks.groupBy(CASE, WORK_GROUP, "estado_sgc")
         .agg(
             F.count("*").alias("votes"),
             F.min(order).alias("first_seen"),
-            F.max(F.struct(order.alias("order"), "agrupacion_sgc")).alias("last_task"),
+            F.max(F.struct(order.alias("order"), WORK_GROUP, "agrupacion_sgc")).alias("last_task"),
+        )
+        .withColumns({"unit": title_es("estado_sgc"), "last_task": F.max("last_task").over(of_case)})
+        .withColumn("group_votes", F.sum("votes").over(of_group))
+        .withColumn("unit_votes", F.sum("votes").over(of_unit))
+    )
+    # Among the leaders, these pick the first and the last name. They agree only if there is one leader.
+    voted, last_task = has_text(group) & (group != NO_GROUP), F.max("last_task")
+    first_leader = F.min_by(group, F.when(voted, F.struct(-F.col("group_votes"), group)))
+    last_leader = F.max_by(group, F.when(voted, F.struct("group_votes", group)))
+    unit = F.min_by("unit", F.when(F.isnotnull("unit"), F.struct(-F.col("unit_votes"), "first_seen")))
+    return (
+        tallies.groupBy(CASE)
+        .agg(
+            F.when(first_leader != last_leader, last_task[WORK_GROUP]).otherwise(first_leader).alias("grupo"),
+            F.coalesce(unit, title_es(last_task["agrupacion_sgc"])).alias("unidad"),
         )
-        .groupBy(CASE)
-        .agg(F.min_by("unit", ranking).alias("unit"), F.max("last_task")["agrupacion_sgc"].alias("stage"))
-        .select(CASE, F.coalesce("unit", title_es("stage")).alias("unidad"))
+        .fillna(NO_GROUP, ["grupo"])
     )
 
 

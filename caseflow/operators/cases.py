@@ -14,7 +14,7 @@ from caseflow.functions.text import milestone_key
 from caseflow.operators.durations import DAYS, HOURS
 from caseflow.operators.joins import balanced_join
 from caseflow.operators.sizing import measured
-from caseflow.settings import CASE, MILESTONES, POSITION, TASK_END, TASK_ORDER, TASK_START, VALID_POINT_BOX, Box
+from caseflow.settings import CASE, MILESTONES, POSITION, ROW, TASK_END, TASK_ORDER, TASK_START, VALID_POINT_BOX, Box
 
 ANCHOR = "orden_inicio_conteo"
 COUNTED_FLAG = "contar_dias_habiles"
@@ -32,6 +32,11 @@ _LATEST_ATTRIBUTES = (
     "agrupacion_sgc",
     "anio_inicio",
 )
+_DATES = ("fecha_inicio_tramite", "fecha_fin_tramite", "fecha_decide")
+POINT_COLUMNS = ("latitud", "longitud", "latitud_visita", "longitud_visita")
+
+# What :func:`case_mart` reads of the task mart.
+ROLLED_UP_COLUMNS = (CASE, *TASK_ORDER, HOURS, DAYS, COUNTED_FLAG, *_LATEST_ATTRIBUTES, *_DATES, *POINT_COLUMNS)
 
 
 def milestone(milestones: Sequence[str] = MILESTONES, name: str = "tarea_nombre") -> Column:
@@ -70,10 +75,14 @@ def task_mart(timed: DataFrame, anchors: DataFrame | None = None, scope: Sequenc
     The ``anchors`` default to those of the standard milestones among these tasks.
     """
     anchors = milestone_anchors(timed, scope=scope) if anchors is None else anchors
-    counts = (F.coalesce(POSITION, ANCHOR) >= F.col(ANCHOR)) & precedes_decision()
-    return balanced_join(timed, anchors, [*scope, CASE]).withColumns(
+    return with_counted_flag(balanced_join(timed, anchors, [*scope, CASE]))
+
+
+def with_counted_flag(anchored: DataFrame) -> DataFrame:
+    """Add to tasks that know their case's anchor whether they count, and the year and month in which the case began."""
+    return anchored.withColumns(
         {
-            COUNTED_FLAG: F.when(counts, YES).otherwise(NO),
+            COUNTED_FLAG: F.when(_follows_anchor() & precedes_decision(), YES).otherwise(NO),
             "anio_inicio": F.year("fecha_inicio_tramite"),
             "mes_inicio": F.month("fecha_inicio_tramite"),
         }
@@ -125,29 +134,62 @@ def located(cases: DataFrame) -> DataFrame:
 def case_mart(
     tasks: DataFrame, box: Box = VALID_POINT_BOX, scope: Sequence[str] = (), also: Sequence[Column] = ()
 ) -> DataFrame:
-    """Roll the task mart up to cases, in one aggregation that is combined before the shuffle.
+    """Roll the task mart up to cases. Sums are null with nothing to add. Tasks without a case id form no case."""
+    return roll_up(tasks.where(F.isnotnull(CASE)), box, scope, also)
+
+
+def roll_up(
+    tasks: DataFrame, box: Box = VALID_POINT_BOX, scope: Sequence[str] = (), also: Sequence[Column] = ()
+) -> DataFrame:
+    """The columns of the case mart and the named aggregates in ``also`` per case id, null included."""
+    more = [*_counted_totals(is_counted()), F.struct(*also).alias("also")]
+    return _in_mart_order(_overall_totals(tasks, box, scope, more), *scope, "also.*")
+
+
+def cases_from_timed(timed: DataFrame, box: Box = VALID_POINT_BOX) -> DataFrame:
+    """The case mart without the task mart before it.
 
-    Sums are null with nothing to add. Tasks without a case id form no case. ``also`` adds named aggregates.
+    Only three columns depend on the anchor. The others are aggregated straight from the scan, and just the position
+    and the durations of each task meet the anchors.
     """
-    totals = {
-        "fecha_inicio_tramite": F.min("fecha_inicio_tramite"),
-        "fecha_fin_tramite": F.max("fecha_fin_tramite"),
-        "fecha_decide": F.max("fecha_decide"),
-        "n_tareas": F.count("*"),
-        "n_tareas_sgc": F.count_if(is_counted()),
-        "horas_habiles_sgc": total_duration(F.when(is_counted(), F.col(HOURS))),
-        "dias_habiles_sgc": total_duration(F.when(is_counted(), F.col(DAYS))),
-        "horas_habiles_todas": total_duration(HOURS),
-    }
+    timed = timed.where(F.isnotnull(CASE)).withColumn("anio_inicio", F.year("fecha_inicio_tramite"))
+    overall = measured(_overall_totals(timed, box, (), [F.min(milestone())["position"].alias(ANCHOR)]))
+    countable = timed.where(precedes_decision()).select(ROW, CASE, POSITION, HOURS, DAYS)
+    anchored = balanced_join(countable, overall.select(CASE, ANCHOR), [CASE], keys_from=timed)
+    counted = anchored.groupBy(CASE).agg(*_counted_totals(_follows_anchor()))
+    return _in_mart_order(overall.join(counted, CASE, "left").fillna(0, ["n_tareas_sgc"]))
+
+
+def _follows_anchor() -> Column:
+    return F.coalesce(POSITION, ANCHOR) >= F.col(ANCHOR)
+
+
+def _counted_totals(counts: Column) -> list[Column]:
+    return [
+        F.count_if(counts).alias("n_tareas_sgc"),
+        total_duration(F.when(counts, F.col(HOURS))).alias("horas_habiles_sgc"),
+        total_duration(F.when(counts, F.col(DAYS))).alias("dias_habiles_sgc"),
+    ]
+
+
+def _overall_totals(tasks: DataFrame, box: Box, scope: Sequence[str], more: Sequence[Column]) -> DataFrame:
+    """One aggregation, which is combined before the shuffle."""
     return (
-        tasks.where(F.isnotnull(CASE))
-        .withColumn("point", valid_point(box))
+        tasks.withColumn("point", valid_point(box))
         .groupBy(*scope, CASE)
         .agg(
             latest(F.struct(*_LATEST_ATTRIBUTES)).alias("last_task"),
             latest(F.col("point")).alias("point"),
-            *(total.alias(name) for name, total in totals.items()),
-            F.struct(*also).alias("also"),
+            F.min("fecha_inicio_tramite").alias("fecha_inicio_tramite"),
+            F.max("fecha_fin_tramite").alias("fecha_fin_tramite"),
+            F.max("fecha_decide").alias("fecha_decide"),
+            F.count("*").alias("n_tareas"),
+            total_duration(HOURS).alias("horas_habiles_todas"),
+            *more,
         )
-        .select(CASE, "last_task.*", *totals, "point.*", *scope, "also.*")
     )
+
+
+def _in_mart_order(totals: DataFrame, *more: str) -> DataFrame:
+    sums = "n_tareas", "n_tareas_sgc", "horas_habiles_sgc", "dias_habiles_sgc", "horas_habiles_todas"
+    return totals.select(CASE, "last_task.*", *_DATES, *sums, "point.*", *more)

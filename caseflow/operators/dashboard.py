@@ -3,16 +3,16 @@
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from caseflow.functions.labels import label_stage, title_es
 from caseflow.operators import cards, kpis
 from caseflow.operators.cards import STEP
-from caseflow.operators.cases import COUNTED_FLAG
+from caseflow.operators.cases import COUNTED_FLAG, POINT_COLUMNS, ROLLED_UP_COLUMNS, case_mart
 from caseflow.operators.dictionaries import Dictionaries, Feed, Scan
 from caseflow.operators.durations import DAYS, HOURS
-from caseflow.operators.quality import require_same_count
+from caseflow.operators.quality import QualityError
 from caseflow.settings import CASE, POSITION, TASK_END, TASK_START, WORK_GROUP
 from caseflow.sources.workspace import materialize
 
@@ -37,40 +37,38 @@ _GROUP_FEEDS = {"ranked_group": Feed("g")}
 _STEP_COLUMNS = (CASE, STEP, POSITION, TASK_START, TASK_END, HOURS, DAYS, COUNTED_FLAG, "estado_sgc", *STEP_FEEDS)
 
 
-def card_scan(case_cards: DataFrame) -> Scan:
-    """The first scan of labels. Being the first, it alone settles the codes that the cards get."""
-    return Scan(case_cards, F.col(CASE), CARD_FEEDS)
-
-
 @dataclass(frozen=True)
 class Dashboard:
     """Each table is computed when first asked for and then read from the shared checkpoint folder.
 
-    ``grouped_tasks`` is the task mart with work groups attached. It must have one row for each of ``tasks``.
+    ``steps`` is the stored task mart with work groups and step numbers, and has ``n_steps`` rows.
     """
 
-    tasks: DataFrame
-    grouped_tasks: DataFrame
+    steps: DataFrame
+    n_steps: int
     case_mart: DataFrame
     places: cards.Places
 
-    @cached_property
-    def _steps(self) -> DataFrame:
-        numbered = cards.with_step_numbers(self.grouped_tasks, keys_from=self.tasks)
-        steps = materialize(numbered.select(*_STEP_COLUMNS))
-        require_same_count(self.tasks, steps, "attaching work groups")
-        return steps
+    @classmethod
+    def of(cls, steps: DataFrame, n_tasks: int, places: cards.Places, cases: DataFrame | None = None) -> "Dashboard":
+        """Compute the steps once, and from them the cases unless given. There must be one step for each task."""
+        columns = dict.fromkeys([*_STEP_COLUMNS, *(ROLLED_UP_COLUMNS if cases is None else POINT_COLUMNS)])
+        written = Observation()
+        steps = materialize(steps.select(*columns).observe(written, F.count("*").alias("n")))
+        if written.get["n"] != n_tasks:
+            raise QualityError(f"attaching work groups turned {n_tasks} rows into {written.get['n']}")
+        return cls(steps, n_tasks, materialize(case_mart(steps)) if cases is None else cases, places)
 
     @cached_property
     def case_cards(self) -> DataFrame:
         """One formatted row per case."""
-        group, unit = (vote(self._steps, F.col(STEP)) for vote in (cards.dominant_group, cards.dominant_unit))
-        return materialize(cards.case_cards(self.case_mart, group.join(unit, CASE), self.places))
+        dominant = cards.dominant_labels(self.steps, F.col(STEP))
+        return materialize(cards.case_cards(self.case_mart, dominant, self.places))
 
     @cached_property
     def group_stats(self) -> DataFrame:
         """The ranked work groups."""
-        return kpis.group_stats(self._steps, self.case_mart)
+        return kpis.group_stats(self.steps)
 
     @property
     def headline_kpis(self) -> DataFrame:
@@ -84,9 +82,9 @@ class Dashboard:
         case_then_step = F.col(CASE).cast("decimal(19,0)") * 10**15 + F.col(STEP)
         return Dictionaries.from_scans(
             [
-                card_scan(self.case_cards),
+                Scan(self.case_cards, F.col(CASE), CARD_FEEDS),
                 Scan(self._ranked_groups, F.col("stats.rank_no"), _GROUP_FEEDS),
-                Scan(self._steps, case_then_step, STEP_FEEDS),
+                Scan(self.steps, case_then_step, STEP_FEEDS),
             ]
         )
 
@@ -99,11 +97,7 @@ class Dashboard:
     @property
     def coded_steps(self) -> DataFrame:
         """Every case's formatted tasks, with codes for labels."""
-        return self.dictionaries.encode(self._steps, STEP_FEEDS, [CASE, STEP]).withColumns(cards.step_figures())
-
-    @cached_property
-    def n_steps(self) -> int:
-        return self._steps.count()
+        return self.dictionaries.encode(self.steps, STEP_FEEDS, [CASE, STEP]).withColumns(cards.step_figures())
 
     @property
     def _ranked_groups(self) -> DataFrame:

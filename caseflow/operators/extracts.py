@@ -11,7 +11,6 @@ from caseflow.functions.text import fold_text
 from caseflow.functions.timestamps import wall_clock
 from caseflow.operators.ingest import EXTRACT
 from caseflow.operators.ordering import first_row
-from caseflow.operators.sizing import collect_config
 from caseflow.settings import CASE, POSITION, ROW, TASK_KEY, TASK_NAME
 
 # The bronze columns whose change makes a task count as corrected, and the case fields that make up a version.
@@ -36,7 +35,7 @@ class Extract(NamedTuple):
 def delivered_extracts(listing: DataFrame, cells: DataFrame) -> list[Extract]:
     """The listed extracts that have rows, oldest first."""
     with_rows = listing.join(cells.select(EXTRACT).distinct(), EXTRACT)
-    return sorted(Extract(*row) for row in collect_config(with_rows.select(*Extract._fields), "extracts"))
+    return sorted(Extract(*row) for row in with_rows.select(*Extract._fields).collect())
 
 
 def in_arrival_order(extracts: Sequence[Extract]) -> list[Extract]:

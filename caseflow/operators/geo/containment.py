@@ -11,7 +11,6 @@ from caseflow.operators.cards import Places, with_municipality_label
 from caseflow.operators.cases import located
 from caseflow.operators.joins import balanced_join, union_all
 from caseflow.operators.ordering import number_rows
-from caseflow.operators.sizing import collect_config
 from caseflow.settings import CASE
 from caseflow.sources.workspace import keeping_only_result, materialize
 
@@ -80,7 +79,7 @@ def _containing(points: DataFrame, polygons: DataFrame, attributes: tuple[str, .
     """Cast a ray east from each point and count, ring by ring, the edges that it crosses."""
     edges = materialize(_edges_by_cell(polygons, attributes))
     # Widths and heights are powers of four, so there are only a few grids.
-    grids = [grid.asDict() for grid in collect_config(edges.select(*_GRID).distinct(), "grids")]
+    grids = [grid.asDict() for grid in edges.select(*_GRID).distinct().collect()]
     each_grid = F.inline(constant(grids, "array<struct<column_width:double,band_height:double>>"))
     x, y, a, b = map(F.col, ("x", "y", "a", "b"))
     probes = points.select(*POINT, each_grid).withColumns({"column": _column(x), "band": _band(y)})

@@ -18,28 +18,39 @@ from caseflow.sources.workspace import materialize
 
 TILE = ["tile_x", "tile_y"]
 
+# A strip reaches this many degrees beyond its feature, so that it has an area even where the feature is flat.
+_MARGIN = 1e-6
+
 # Half of a tile's eight neighbours. The other half finds the same links from its side.
 _FORWARD_NEIGHBOURS = ((1, -1), (1, 0), (1, 1), (0, 1))
 
 
 def tile_cover(boxes: DataFrame, zoom: Column | int) -> DataFrame:
     """One row per tile that a row's ``west``, ``south``, ``east`` and ``north`` cover, in place of those columns."""
-    return (
-        boxes.withColumn("tile_x", F.explode(F.sequence(tile_x("west", zoom), tile_x("east", zoom))))
-        .withColumn("tile_y", F.explode(F.sequence(tile_y("north", zoom), tile_y("south", zoom))))
-        .drop(*EDGES)
-    )
+    return _tile_rows(_tile_columns(boxes, zoom), zoom).drop(*EDGES)
+
+
+def _tile_columns(boxes: DataFrame, zoom: Column | int) -> DataFrame:
+    return boxes.withColumn("tile_x", F.explode(F.sequence(tile_x("west", zoom), tile_x("east", zoom))))
+
+
+def _tile_rows(boxes: DataFrame, zoom: Column | int) -> DataFrame:
+    return boxes.withColumn("tile_y", F.explode(F.sequence(tile_y("north", zoom), tile_y("south", zoom))))
 
 
 def cut_into_tiles(features: DataFrame, tolerance: Column, zooms: Sequence[int]) -> DataFrame:
     """One row per zoom, tile and reprojected feature that reaches into it, holding only the part inside the tile.
 
-    At each zoom a feature is thinned by its own tolerance or by one pixel, whichever is coarser.
+    At each zoom a feature is thinned by its own tolerance or by one pixel, whichever is coarser. It is cut into
+    columns first, so that a tile gets a copy of its column's strip and not of the whole feature.
     """
     zoom = F.col("zoom")
     per_zoom = features.withColumn("zoom", F.explode(F.lit(list(zooms))))
     thinned = simplify_features(per_zoom, F.greatest(tolerance, pixel_metres(zoom)))
-    pieces = clip_features(tile_cover(thinned.withColumns(envelope()), zoom), **tile_bounds(zoom))
+    bounds = tile_bounds(zoom)
+    columns = _tile_columns(thinned.withColumns(envelope()), zoom)
+    strips = clip_features(columns, bounds["west"], F.col("south") - _MARGIN, bounds["east"], F.col("north") + _MARGIN)
+    pieces = clip_features(_tile_rows(strips.withColumns(envelope()), zoom).drop(*EDGES), **bounds)
     return pieces.select("zoom", *TILE, "layer", "fid", "kind", "coords")
 
 

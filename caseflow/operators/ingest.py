@@ -8,7 +8,6 @@ from pyspark.sql import types as T
 
 from caseflow.functions.numbers import is_integer, safe_number, whole_number
 from caseflow.functions.timestamps import parse_in_unit, parse_mixed_timestamp, time_unit
-from caseflow.operators.sizing import collect_config
 from caseflow.settings import PERSONAL_COLUMNS
 from caseflow.sources.tables import DATE_COLUMNS, EXTRACT_COLUMNS, INTEGER_COLUMNS
 
@@ -69,7 +68,7 @@ def coerce_time_columns(df: DataFrame, columns: Sequence[str] = DATE_COLUMNS, pe
     if not pending:
         return df
     part = F.lit("all rows") if per is None else F.col(per)
-    found = collect_config(df.groupBy(part).agg(*(_column_unit(name).alias(name) for name in pending)), "extracts")
+    found = df.groupBy(part).agg(*(_column_unit(name).alias(name) for name in pending)).collect()
 
     def parsed(name: str) -> Column:
         units = sorted({row[name] for row in found} - {None})

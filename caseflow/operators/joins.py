@@ -7,13 +7,11 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.operators.sizing import fits_broadcast, large_keys
+from caseflow.operators.sizing import MAX_SPLIT_KEYS, fits_broadcast, large_keys
 from caseflow.settings import ROW
 
 ROWS_PER_SALT = 4_096
 _MAX_SALTS = 8_192
-# A key beyond the 10,000 largest holds under 0.01% of the rows and needs no salt.
-_MAX_SALTED_KEYS = 10_000
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
@@ -36,12 +34,12 @@ def balanced_join(
     ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'. ``facts`` are broadcast if :func:`fits_broadcast` says
     so. Otherwise the rows of each hot key are dealt out by a hash of ``row_id``, the columns that tell them apart, and
     only the facts of those keys are copied. Hot keys are looked for in ``keys_from``, if given; a chain of joins
-    passes its first frame, so that each does not repeat those before it.
+    passes its first frame, so that each does not repeat those before it. A stream is never salted.
     """
     keys = list(keys)
     if fits_broadcast(facts, facts_bytes):
         facts = F.broadcast(facts)
-    else:
+    elif not rows.isStreaming:
         key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
         hot_keys = _hot_keys(rows if keys_from is None else keys_from, key_hash, row_id)
         salts = F.coalesce("_salts", F.lit(1))
@@ -58,7 +56,7 @@ def _hot_keys(rows: DataFrame, key_hash: Column, row_id: Sequence[str]) -> DataF
     return (
         large_keys(rows, [key_hash.alias("_hot_key")], row_id)
         .orderBy(F.desc("n_rows"), "_hot_key")
-        .limit(_MAX_SALTED_KEYS)
+        .limit(MAX_SPLIT_KEYS)
         .select("_hot_key", F.least(F.ceil(F.col("n_rows") / ROWS_PER_SALT), F.lit(_MAX_SALTS)).alias("_salts"))
     )
 

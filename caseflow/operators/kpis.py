@@ -8,11 +8,10 @@ from caseflow.functions.numbers import DURATION, exact_mean, exact_ratio, total_
 from caseflow.functions.text import fold_text
 from caseflow.operators import work_groups
 from caseflow.operators.cards import Places, with_municipality_label
-from caseflow.operators.cases import case_mart, is_counted, located
+from caseflow.operators.cases import case_mart, is_counted, valid_point
 from caseflow.operators.durations import DAYS, HOURS, is_timed
-from caseflow.operators.joins import balanced_join, union_all
+from caseflow.operators.joins import union_all
 from caseflow.operators.ordering import top_ranked
-from caseflow.operators.sizing import measured
 from caseflow.settings import CASE, ROW, TASK_NAME, TASK_START, WORK_GROUP
 from caseflow.sources.workspace import materialize
 
@@ -62,7 +61,7 @@ def headline_kpis(cases: DataFrame, groups: DataFrame, places: Places) -> DataFr
     return halves.agg(*(F.max(name).alias(name) for name in halves.columns))
 
 
-def group_stats(tasks: DataFrame, cases: DataFrame) -> DataFrame:
+def group_stats(tasks: DataFrame) -> DataFrame:
     """Work groups ranked by the cases they touch, with tasks, located cases and mean time of all and counted tasks."""
     measures = {
         "ah": F.col(HOURS),
@@ -72,16 +71,17 @@ def group_stats(tasks: DataFrame, cases: DataFrame) -> DataFrame:
     }
     per_case = tasks.groupBy(F.col(WORK_GROUP).alias("g"), CASE).agg(
         F.count("*").alias("nt"),
+        F.bool_or(F.isnotnull(CASE) & valid_point().isNotNull()).alias("is_located"),
         *(F.sum(value).alias(name) for name, value in measures.items()),
         *(F.count(value).alias(f"n_{name}") for name, value in measures.items()),
     )
     totals = (
-        balanced_join(per_case, measured(located(cases).select(CASE, "latitud")), [CASE], row_id=["g", CASE])
+        per_case.withColumn("is_located", F.bool_or("is_located").over(Window.partitionBy(CASE)))
         .groupBy("g")
         .agg(
             F.sum("nt").alias("nt"),
             F.count(CASE).alias("ntr"),
-            F.count("latitud").alias("gps"),
+            F.count_if("is_located").alias("gps"),
             *(exact_ratio(F.sum(name), F.sum(f"n_{name}")).alias(name) for name in measures),
         )
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from caseflow.functions.text import canonical_key
 from caseflow.operators.joins import balanced_join
-from caseflow.operators.sizing import collect_config, measured
+from caseflow.operators.sizing import measured
 
 
 def rows_naming_people(df: DataFrame, text: str, people: DataFrame) -> DataFrame:
@@ -15,7 +15,7 @@ def rows_naming_people(df: DataFrame, text: str, people: DataFrame) -> DataFrame
     So the work grows with the words in the texts, not with texts times names. The text column is not returned.
     """
     names = people.toDF("name").distinct().select(canonical_key("name").alias("run")).distinct()
-    word_counts = collect_config(names.select(F.size(F.split("run", " "))).distinct(), "lengths of names")
+    word_counts = names.select(F.size(F.split("run", " "))).distinct().collect()
     lengths = F.lit([count for (count,) in word_counts if count >= 2]).cast("array<int>")
 
     runs = (

@@ -10,14 +10,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.functions.worktime import weekdays_between
-from caseflow.operators.cases import COUNTED_FLAG, NO, YES
+from caseflow.operators.cases import COUNTED_FLAG, NO, YES, roll_up
 from caseflow.operators.durations import DURATIONS, HOURS, is_timed
 from caseflow.operators.joins import union_all
 from caseflow.operators.staging import DAY_OFF
 from caseflow.settings import CASE, POSITION, ROW, TASK_END, TASK_START
+from caseflow.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
+_REQUIRED_OF_CASES = (CASE, "n_tareas", "n_tareas_sgc")
+
 
 class QualityError(RuntimeError):
     """Data that must not be published."""
@@ -133,6 +136,31 @@ class Checks:
         return [self.relation.groupBy(*scope).agg(*row_counts), *repeats]
 
 
+@dataclass(frozen=True)
+class CheckedRollUp:
+    """The task mart rolled up per case id, with the failures of its checks counted in the same pass."""
+
+    groups: DataFrame
+    names: Sequence[str]
+
+    @classmethod
+    def of(cls, tasks: DataFrame, scope: Sequence[str] = (), only: Sequence[str] | None = None) -> "CheckedRollUp":
+        """Compute all the columns of the case mart, or ``only`` some."""
+        offences = task_checks(tasks).offences
+        counts = [F.count_if(offends).alias(name) for name, offends in offences.items()]
+        groups = roll_up(tasks, scope=scope, also=counts)
+        return cls(materialize(groups.select(*scope, *only, *offences) if only else groups), list(offences))
+
+    @property
+    def cases(self) -> DataFrame:
+        """The case mart."""
+        return self.groups.where(F.isnotnull(CASE)).drop(*self.names)
+
+    def counts(self, scope: Sequence[str] = ()) -> list[DataFrame]:
+        """Frames with a column of failures per check."""
+        return [self.groups.select(*scope, *self.names)]
+
+
 def calendar_checks(calendar: DataFrame) -> Checks:
     """The checks on the staged calendar."""
     unique = {"calendar_id_unique": ["id_nolaboral"], "calendar_date_unique": [DAY_OFF]}
@@ -153,10 +181,10 @@ def task_checks(tasks: DataFrame, only: Sequence[str] | None = None) -> Checks:
 
 def case_checks(cases: DataFrame) -> Checks:
     """The checks on the case mart."""
-    return Checks(cases, {"case_not_null": any_null(CASE, "n_tareas", "n_tareas_sgc")}, {"case_unique": [CASE]})
+    return Checks(cases, {"case_not_null": any_null(*_REQUIRED_OF_CASES)}, {"case_unique": [CASE]})
 
 
-def count_failures(*checks: Checks) -> dict[str, int]:
+def count_failures(*checks: Checks | CheckedRollUp) -> dict[str, int]:
     """Run all the checks in one job, log those that fail, and return the failures of each."""
     failures = _failures(checks, ()).first().asDict()
     for name, count in failures.items():
@@ -172,15 +200,22 @@ def require(*checks: Checks) -> None:
         raise QualityError(f"failed checks: {failed}")
 
 
+def enforced(checks: Checks) -> DataFrame:
+    """The relation with its row checks built in: reading an offending row fails, and no pass is spent on looking."""
+    refusals = (F.when(offends, F.raise_error(f"failed check: {name}")) for name, offends in checks.offences.items())
+    return checks.relation.where(F.coalesce(*refusals, F.lit(True)))
+
+
 def gate_failures(tasks: DataFrame, cases: DataFrame, calendar: DataFrame) -> dict[str, int]:
     """The failures of each of the ten checks that must all be 0 before marts are published."""
     return count_failures(task_checks(tasks), case_checks(cases), calendar_checks(calendar))
 
 
-def quality_gate(tasks: DataFrame, cases: DataFrame, calendar: DataFrame, scope: Sequence[str]) -> DataFrame:
+def quality_gate(tasks: DataFrame, calendar: DataFrame, scope: Sequence[str]) -> DataFrame:
     """The ten checks for every log in ``scope`` at once, each row with its log's verdict ``may_publish``."""
     shared = {name: F.lit(count).cast("bigint") for name, count in count_failures(calendar_checks(calendar)).items()}
-    failures = _failures([task_checks(tasks), case_checks(cases)], scope).withColumns(shared)
+    rolled_up = CheckedRollUp.of(tasks, scope, only=_REQUIRED_OF_CASES)
+    failures = _failures([rolled_up, case_checks(rolled_up.cases)], scope).withColumns(shared)
     names = failures.drop(*scope).columns
     return (
         failures.withColumn("may_publish", F.greatest(*names) == 0)
@@ -189,7 +224,7 @@ def quality_gate(tasks: DataFrame, cases: DataFrame, calendar: DataFrame, scope:
     )
 
 
-def _failures(checks: Sequence[Checks], scope: Sequence[str]) -> DataFrame:
+def _failures(checks: Sequence[Checks | CheckedRollUp], scope: Sequence[str]) -> DataFrame:
     counts = union_all([frame for group in checks for frame in group.counts(scope)])
     totals = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts.drop(*scope).columns)
     return counts.groupBy(*scope).agg(*totals)

@@ -2,34 +2,28 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.settings import ROW
 from caseflow.sources.workspace import materialize
 
-MAX_CONFIG_ROWS = 20_000
 MAX_BROADCAST_BYTES = 32 * 2**20
 
 # A key with fewer rows is never worth splitting. Rows per key are estimated from one row in so many.
 MIN_HOT_ROWS = 8_192
 SAMPLE_ONE_IN = 256
+# A key beyond the 10,000 largest holds under 0.01% of the rows and needs no splitting.
+MAX_SPLIT_KEYS = 10_000
 
 # Spark estimates sizes from compressed files; rows in memory are several times larger.
 _ESTIMATE_MARGIN = 8
+_BYTES_PER_ROW = 64
 
 
-def collect_config(df: DataFrame, what: str, max_rows: int = MAX_CONFIG_ROWS) -> list[Row]:
-    """Collect a list that is short by nature. One that is implausibly long is an error, never cut short."""
-    rows = df.take(max_rows + 1)
-    if len(rows) > max_rows:
-        raise ValueError(f"expected at most {max_rows} {what}")
-    return rows
-
-
-def has_few_rows(df: DataFrame) -> bool:
-    """Whether a frame is no longer than a hand-maintained list. Only that many rows are read."""
-    return len(df.select().take(MAX_CONFIG_ROWS + 1)) <= MAX_CONFIG_ROWS
+def list_bytes(df: DataFrame) -> int:
+    """The size in memory of a list of texts and numbers, measured by one scan."""
+    return df.agg(F.sum(F.octet_length(F.concat_ws("", *df.columns)) + _BYTES_PER_ROW)).first()[0] or 0
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -73,6 +67,13 @@ def large_keys(df: DataFrame, keys: Sequence[Column | str], row_id: Sequence[str
     )
 
 
+def crowded_keys(df: DataFrame, key: str, max_rows: int) -> Column | None:
+    """Whether a row's key has more than about ``max_rows`` rows; None if no key has."""
+    crowded = large_keys(df, [F.xxhash64(key)]).where(F.col("n_rows") > max_rows)
+    hashes = [row[0] for row in crowded.orderBy(F.desc("n_rows")).take(MAX_SPLIT_KEYS)]
+    return F.xxhash64(key).isin(hashes) if hashes else None
+
+
 def has_hot_key(df: DataFrame, keys: Sequence[str]) -> bool:
     """Whether some key is both large and more than a quarter of what one task of a shuffle should get."""
     largest = large_keys(df, keys).agg(F.max("n_rows")).first()[0]

@@ -1,18 +1,15 @@
 """Assigning tasks to work groups by prioritised rules."""
 
-from collections.abc import Iterable
-from dataclasses import dataclass
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caseflow.functions.columns import ColumnOrName, bind, constant, fenced, map_value
+from caseflow.functions.columns import ColumnOrName, bind, fenced, map_value
 from caseflow.functions.labels import NO_GROUP
 from caseflow.functions.text import canonical_key, fold_text, has_text, tidy_text
 from caseflow.operators.joins import balanced_join
 from caseflow.operators.ordering import number_rows
-from caseflow.operators.sizing import collect_config, has_few_rows, has_hot_key
+from caseflow.operators.rules import RuleSet
+from caseflow.operators.sizing import has_hot_key, list_bytes
 from caseflow.operators.staging import stage_tasks
 from caseflow.settings import CASE, EMPLOYEE, POSITION, ROW, TASK_KEY, TASK_NAME, WORK_GROUP
 from caseflow.sources.workspace import materialize
@@ -42,55 +39,6 @@ SIGNING_TASK = "firmas"
 UNDECIDED = "none"
 
 
-class Rule(NamedTuple):
-    """One row of the rule list. Among matching rules of a kind, the lowest id wins."""
-
-    rule_id: int
-    rule_kind: str
-    task_key: str
-    process_key: str | None
-    work_group: str
-
-
-@dataclass(frozen=True)
-class RuleSet:
-    """The rule list, compiled into expressions so that classifying a task needs no join."""
-
-    rules: tuple[Rule, ...] = ()
-
-    @classmethod
-    def from_table(cls, group_rules: DataFrame) -> "RuleSet":
-        """Read the hand-maintained rule table."""
-        return cls(tuple(Rule(*row) for row in collect_config(group_rules.select(*Rule._fields), "group rules")))
-
-    def of_kind(self, *kinds: str) -> list[Rule]:
-        """The rules of these kinds, strongest first."""
-        return sorted((rule for rule in self.rules if rule.rule_kind in kinds), key=lambda rule: rule.rule_id)
-
-    def by_name(self, kind: str, name: Column) -> Column:
-        """The group of the 'override' or 'fallback' rule for exactly this folded task name."""
-        return map_value({rule.task_key: rule.work_group for rule in reversed(self.of_kind(kind))}, name)
-
-    def by_fragment(self, name: Column) -> Column:
-        """The group of the strongest 'contains' rule whose key occurs in the folded task name."""
-        return _first_group(F.when(name.contains(rule.task_key), rule.work_group) for rule in self.of_kind("contains"))
-
-    def by_process(self, name: Column, process: Column) -> Column:
-        """The group of the 'process' rule for this folded task name in this canonical process."""
-
-        def in_process(key: Column) -> Column:
-            return _first_group(
-                F.when((name == rule.task_key) & (key == rule.process_key), rule.work_group)
-                for rule in self.of_kind("process")
-            )
-
-        return bind(process, in_process)
-
-
-def _first_group(candidates: Iterable[Column]) -> Column:
-    return F.coalesce(*candidates, F.lit(None).cast("string"))
-
-
 def normalize_group(unit: ColumnOrName) -> Column:
     """The official group that a unit's spelling stands for. An unknown unit passes through tidied; blank is null."""
 
@@ -118,14 +66,16 @@ def classify_work_group(tasks: DataFrame, rules: RuleSet, signers: DataFrame | N
 
     With ``signers`` the tasks must still have their employee, who is dropped here. Without, that step is skipped.
     """
-    name = F.col(TASK_NAME)
+    keyed = with_task_key(tasks)
+    matched, by_fragment = rules.with_fragment_match(keyed)
+    by_process = bind(canonical_key("proceso_tarea"), lambda process: F.try_element_at("_by_process", process))
     steps = {
-        "override": rules.by_name("override", name),
+        "override": F.col("_override"),
         "signer": F.col("_signer_group"),
         "unit": normalize_group("estado_sgc"),
-        "fallback": rules.by_name("fallback", name),
-        "contains": rules.by_fragment(name),
-        "process": rules.by_process(name, canonical_key("proceso_tarea")),
+        "fallback": F.col("_fallback"),
+        "contains": by_fragment,
+        "process": F.when(F.size("_by_process") > 0, by_process),
         UNDECIDED: F.lit(NO_GROUP),
     }
 
@@ -133,10 +83,10 @@ def classify_work_group(tasks: DataFrame, rules: RuleSet, signers: DataFrame | N
         return bind(steps[step], lambda group: F.when(group.isNotNull(), F.array(group, F.lit(step))))
 
     return (
-        _with_signer_group(with_task_key(tasks), signers)
+        _with_signer_group(rules.with_exact_matches(matched), signers)
         .withColumn("_outcome", F.coalesce(*map(outcome, steps)))
         .withColumns({WORK_GROUP: F.col("_outcome")[0], "decided_by": F.col("_outcome")[1]})
-        .drop(EMPLOYEE, "_signer", "_signer_group", "_outcome")
+        .select(*keyed.drop(EMPLOYEE, WORK_GROUP, "decided_by").columns, WORK_GROUP, "decided_by")
     )
 
 
@@ -146,7 +96,7 @@ def classify_raw_tasks(raw: DataFrame, rules: RuleSet, signers: DataFrame) -> Da
 
 
 def _with_signer_group(tasks: DataFrame, signers: DataFrame | None) -> DataFrame:
-    """Signers are joined, not inlined like the rules, so that their names stay out of query plans and logs."""
+    """Signers are always joined, so that their names stay out of query plans and logs."""
     if signers is None:
         return tasks.withColumn("_signer_group", F.lit(None).cast("string"))
     groups = (
@@ -155,9 +105,7 @@ def _with_signer_group(tasks: DataFrame, signers: DataFrame | None) -> DataFrame
         .where(F.col("_signer") != "")
     )
     signed = tasks.withColumn("_signer", F.when(F.col(TASK_NAME) == SIGNING_TASK, bind(F.col(EMPLOYEE), fold_text)))
-    if has_few_rows(signers):
-        return signed.join(F.broadcast(groups), "_signer", "left")
-    return balanced_join(signed, groups, ["_signer"])
+    return balanced_join(signed, groups, ["_signer"], facts_bytes=list_bytes(signers))
 
 
 def group_map_entries(classified: DataFrame) -> DataFrame:
@@ -180,8 +128,13 @@ def with_mapped_group(classified: DataFrame) -> DataFrame:
     """
     if has_hot_key(classified, [CASE, POSITION]):
         return balanced_join(classified.drop(WORK_GROUP), group_map(classified), TASK_KEY)
+    return classified.withColumn(WORK_GROUP, group_of_first_row())
+
+
+def group_of_first_row() -> Column:
+    """Window: the work group of the first row, in input order, that has a task's key."""
     in_input_order = Window.partitionBy(*TASK_KEY).orderBy(ROW).rowsBetween(Window.unboundedPreceding, 0)
-    return classified.withColumn(WORK_GROUP, F.first(WORK_GROUP).over(in_input_order))
+    return F.first(WORK_GROUP).over(in_input_order)
 
 
 def assign_groups(tasks: DataFrame, rules: RuleSet, lookup: DataFrame | None = None) -> DataFrame:
@@ -226,20 +179,10 @@ def group_coverage(classified: DataFrame) -> DataFrame:
 
 def suggest_rules(classified: DataFrame, rules: RuleSet, max_edits: int = 3) -> DataFrame:
     """Each task name that nothing classifies, with the nearest exact-name rule within ``max_edits``, if any."""
-    known = constant(
-        [rule._asdict() for rule in rules.of_kind("override", "fallback")],
-        "array<struct<task_key:string,rule_id:bigint,work_group:string>>",
-    )
-
-    def scored(rule: Column) -> Column:
-        edits = F.levenshtein(TASK_NAME, rule["task_key"], max_edits)
-        return F.when(edits >= 0, F.struct(edits.alias("n_edits"), rule.dropFields("task_key").alias("rule")))
-
-    return (
+    names = materialize(
         classified.withColumn(TASK_NAME, fenced(F.when(F.col("decided_by") == UNDECIDED, F.col(TASK_NAME))))
         .where(F.col(TASK_NAME) != "")
         .groupBy(TASK_NAME)
         .agg(F.count("*").alias("n_tasks"), F.countDistinct(CASE).alias("n_cases"))
-        .withColumn("nearest", F.array_min(F.transform(known, scored)))
-        .select(TASK_NAME, "n_tasks", "n_cases", "nearest.rule.*", "nearest.n_edits")
     )
+    return names.join(rules.nearest(names, max_edits), TASK_NAME, "left")

@@ -16,7 +16,6 @@ from caseflow.operators.work_groups import with_task_key
 from caseflow.plans.extracts import oldest_and_newest
 from caseflow.plans.inputs import Inputs
 from caseflow.settings import CASE, EMPLOYEE, POSITION, ROW, TASK_END, TASK_KEY, TASK_START
-from caseflow.sources.workspace import materialize
 
 ACCEPTED_VALUES = {
     cases.COUNTED_FLAG: (cases.YES, cases.NO),
@@ -30,8 +29,7 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     staged = stage_tasks(type_text_cells(inputs.table("extract_rows"), TRACKED_DATES), keep=[EXTRACT])
     tasks = cases.task_mart(with_durations(staged, inputs.calendar, inputs.now), scope=[EXTRACT])
-    rolled_up = materialize(cases.case_mart(tasks, scope=[EXTRACT]).select(EXTRACT, CASE, "n_tareas", "n_tareas_sgc"))
-    return quality.quality_gate(tasks, rolled_up, inputs.staged_calendar, [EXTRACT])
+    return quality.quality_gate(tasks, inputs.staged_calendar, [EXTRACT])
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:

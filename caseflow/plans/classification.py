@@ -20,13 +20,13 @@ def text_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         "folded": text.fold_text,
         "canonical": text.canonical_key,
     }
-    tasks = Inputs(spark, data_dir).spread_table("permit_tasks")
+    tasks = Inputs(spark, data_dir).table("permit_tasks")
     return tasks.select(ROW, *(form("tarea").alias(name) for name, form in forms.items()))
 
 
 def normalize_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """The official work group that each task's unit stands for. Unknown units pass through."""
-    tasks = Inputs(spark, data_dir).spread_table("permit_tasks")
+    tasks = Inputs(spark, data_dir).table("permit_tasks")
     return tasks.select(ROW, work_groups.normalize_group("estadosgc").alias("work_group"))
 
 
@@ -59,19 +59,19 @@ def suggest_group_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def display_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every task's attributes as Spanish title-case labels."""
-    tasks, shown = stage_tasks(Inputs(spark, data_dir).spread_table("permit_tasks")), cards.display_labels()
+    tasks, shown = stage_tasks(Inputs(spark, data_dir).table("permit_tasks")), cards.display_labels()
     return tasks.withColumns(shown).select(ROW, *shown)
 
 
 def municipality_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every task's coded or misspelt place reduced to its municipality's one label."""
     inputs = Inputs(spark, data_dir)
-    label = labels.label_municipality("municipio", inputs.places)
-    return inputs.spread_table("permit_tasks").select(ROW, label.alias("municipio_label"))
+    labelled = cards.with_municipality_label(inputs.table("permit_tasks"), inputs.places, ROW)
+    return labelled.select(ROW, labelled["municipio"].alias("municipio_label"))
 
 
 def group_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every task's cleaned year-and-permit label, and the same without its year."""
-    tasks = Inputs(spark, data_dir).spread_table("permit_tasks")
+    tasks = Inputs(spark, data_dir).table("permit_tasks")
     labelled = tasks.select(ROW, labels.label_group("grupo").alias("grupo_label"))
     return labelled.withColumn("familia", labels.group_family("grupo_label"))

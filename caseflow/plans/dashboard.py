@@ -5,16 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseflow.functions.columns import sort_key
 from caseflow.operators import cards, cases, kpis, search
-from caseflow.operators.dashboard import Dashboard, card_scan
-from caseflow.operators.dictionaries import Dictionaries
+from caseflow.operators.dashboard import Dashboard
 from caseflow.operators.durations import with_business_hours
 from caseflow.operators.joins import balanced_join
 from caseflow.operators.sizing import measured
-from caseflow.operators.work_groups import classify_raw_tasks, with_mapped_group
+from caseflow.operators.steps import case_steps
+from caseflow.operators.work_groups import classify_raw_tasks
 from caseflow.plans.inputs import Inputs, output_folder
-from caseflow.settings import CASE, TASK_ORDER, WORK_GROUP
+from caseflow.settings import CASE, WORK_GROUP
 from caseflow.sources import documents
 from caseflow.sources.snapshots import store
 from caseflow.sources.workspace import discarding_intermediates, materialize
@@ -37,8 +36,7 @@ def case_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work groups ranked by the cases they touch, with their task counts and mean working time."""
-    inputs = Inputs(spark, data_dir)
-    return kpis.group_stats(inputs.grouped_task_mart, cases.case_location(inputs.staged_tasks))
+    return kpis.group_stats(Inputs(spark, data_dir).grouped_task_mart)
 
 
 def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,8 +47,7 @@ def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def task_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every case's tasks in order, formatted for its detail card."""
-    inputs = Inputs(spark, data_dir)
-    return cards.task_history(cards.with_step_numbers(inputs.grouped_task_mart, keys_from=inputs.staged_tasks))
+    return cards.task_history(Inputs(spark, data_dir).grouped_task_mart)
 
 
 def case_detail(
@@ -68,9 +65,8 @@ def case_detail(
     else:
         raw = raw.where(F.col("codtramite").isin(list(case_ids)))
     tasks = materialize(classify_raw_tasks(raw, inputs.rules, inputs.table("signers")))
-    mart = cases.task_mart(with_business_hours(tasks, inputs.calendar))
-    history = cards.task_history(cards.with_step_numbers(with_mapped_group(mart), keys_from=tasks))
-    return cards.case_detail(cards.card_fields(cases.case_mart(mart), inputs.places), history)
+    steps = with_business_hours(case_steps(tasks), inputs.calendar)
+    return cards.case_detail(cards.card_fields(cases.case_mart(steps), inputs.places), cards.task_history(steps))
 
 
 def case_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -94,11 +90,11 @@ def export_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def export_cases_payload(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write only the coded case rows and the dictionary entries they use, and return the rows as written."""
+    """Write only the coded case rows with their six dictionaries, and return the rows as written."""
     path = f"{output_folder(spark, out_dir)}/cases_payload"
     with discarding_intermediates(spark):
-        rows = materialize(case_cards(spark, data_dir))
-        documents.write_sections(documents.case_sections(rows, Dictionaries.from_scans([card_scan(rows)])), path)
+        dashboard = _dashboard(Inputs(spark, data_dir))
+        documents.write_sections(documents.case_sections(dashboard.case_cards, dashboard.dictionaries), path)
     return documents.Export.read(spark, path).coded_cases()
 
 
@@ -111,10 +107,8 @@ def export_tasks_payload(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def _dominant_labels(inputs: Inputs) -> DataFrame:
-    order = sort_key(TASK_ORDER)
-    group = cards.dominant_group(inputs.grouped_tasks, order)
-    return group.join(cards.dominant_unit(inputs.classified_tasks, order), CASE)
+    return cards.dominant_labels(inputs.grouped_tasks, F.col(cards.STEP))
 
 
 def _dashboard(inputs: Inputs) -> Dashboard:
-    return Dashboard(inputs.staged_tasks, inputs.grouped_task_mart, materialize(inputs.case_mart), inputs.places)
+    return Dashboard.of(inputs.grouped_task_mart, inputs.staged_tasks.count(), inputs.places)

@@ -32,7 +32,7 @@ def predict_case_days(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def predict_work_group(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn, store and apply a model of a task's work group, and log its accuracy on held-out cases."""
-    tasks = stage_tasks(Inputs(spark, data_dir).spread_table("permit_tasks"))
+    tasks = stage_tasks(Inputs(spark, data_dir).table("permit_tasks"))
     examples = materialize(work_group.task_examples(tasks))
     model = work_group.fit(examples)
     if model is not None:

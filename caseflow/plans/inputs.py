@@ -6,21 +6,17 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caseflow.functions.numbers import quotient
 from caseflow.functions.worktime import WorkCalendar
 from caseflow.operators import cases, staging, work_groups
 from caseflow.operators.cards import Places, official_places
 from caseflow.operators.durations import with_durations
 from caseflow.operators.extracts import Extract, delivered_extracts
-from caseflow.operators.sizing import estimated_bytes
-from caseflow.settings import OFFICE_SHIFT, REPORT_TIME, ROW, Shift
+from caseflow.operators.rules import RuleSet
+from caseflow.operators.steps import case_steps
+from caseflow.settings import OFFICE_SHIFT, REPORT_TIME, Shift
 from caseflow.sources.tables import read_table
 from caseflow.sources.workspace import new_folder
 
-_MIN_SPREAD_BYTES = 2**20
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
-_ROWS_PER_RUN = 512
-
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     """Where a job writes: the folder it was given, or else a new one in the shared checkpoint folder."""
@@ -40,17 +36,6 @@ class Inputs:
         """An input table."""
         return read_table(self.spark, self.data_dir, name)
 
-    def spread_table(self, name: str) -> DataFrame:
-        """A table of task rows for work that is costly per row, such as cleaning text.
-
-        A file of a few megabytes is one or two splits, which would leave most cores idle, so it is dealt out in runs
-        of rows first. A larger table has splits enough and is not shuffled.
-        """
-        rows, cores = self.table(name), self.spark.sparkContext.defaultParallelism
-        if _MIN_SPREAD_BYTES < estimated_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES:
-            return rows.repartition(cores, quotient(ROW, _ROWS_PER_RUN))
-        return rows
-
     @cached_property
     def staged_calendar(self) -> DataFrame:
         return staging.stage_calendar(self.table("nonworking_days"))
@@ -60,8 +45,8 @@ class Inputs:
         return WorkCalendar.from_days_off(self.table("nonworking_days"), "d_dia", self.shift)
 
     @cached_property
-    def rules(self) -> work_groups.RuleSet:
-        return work_groups.RuleSet.from_table(self.table("group_rules"))
+    def rules(self) -> RuleSet:
+        return RuleSet(self.table("group_rules"))
 
     @cached_property
     def places(self) -> Places:
@@ -89,12 +74,12 @@ class Inputs:
 
     @cached_property
     def case_mart(self) -> DataFrame:
-        return cases.case_mart(self.task_mart)
+        return cases.cases_from_timed(self.timed_tasks)
 
     @cached_property
     def classified_tasks(self) -> DataFrame:
         """Staged tasks, each with the work group that its own cells give."""
-        return work_groups.classify_raw_tasks(self.spread_table("permit_tasks"), self.rules, self.table("signers"))
+        return work_groups.classify_raw_tasks(self.table("permit_tasks"), self.rules, self.table("signers"))
 
     @cached_property
     def group_map(self) -> DataFrame:
@@ -102,9 +87,9 @@ class Inputs:
 
     @cached_property
     def grouped_tasks(self) -> DataFrame:
-        """Staged tasks, each with the work group that the map holds for its key."""
-        return work_groups.with_mapped_group(self.classified_tasks)
+        """Staged tasks, each with its step number, its counted flag and the work group that the map holds for it."""
+        return case_steps(self.classified_tasks, keys_from=self.staged_tasks)
 
     @cached_property
     def grouped_task_mart(self) -> DataFrame:
-        return cases.task_mart(with_durations(self.grouped_tasks, self.calendar, self.now), self.anchors)
+        return with_durations(self.grouped_tasks, self.calendar, self.now)

@@ -31,7 +31,7 @@ def load_calendar(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def load_task_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace the bronze task table with the full extract, without personal columns, and return what is stored."""
     path = f"{output_folder(spark, out_dir)}/{TASKS}"
-    bronze.load_tasks(Inputs(spark, data_dir).spread_table("permit_tasks"), path)
+    bronze.load_tasks(Inputs(spark, data_dir).table("permit_tasks"), path)
     return bronze.read_bronze(spark, path)
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.functions.geometry import envelope
-from caseflow.functions.numbers import quotient
 from caseflow.functions.projection import GRIDS, POLYGON_GRID, RIVER_GRID
 from caseflow.operators.cases import case_location
 from caseflow.operators.geo import containment, features, networks, proximity, tiling
@@ -16,7 +15,7 @@ from caseflow.operators.ordering import number_rows
 from caseflow.plans.inputs import Inputs, output_folder
 from caseflow.settings import BASEMAP_BOX, BASEMAP_ZOOM, Box
 from caseflow.sources import geojson
-from caseflow.sources.snapshots import store, write_lines
+from caseflow.sources.snapshots import write_lines
 from caseflow.sources.tables import one_row, read_table
 from caseflow.sources.workspace import discarding_intermediates, materialize
 
@@ -32,8 +31,6 @@ PUBLISHED_PROPERTIES = {
     "river": {"RIO": "rio", "N_QUEBRADA": "n_quebrada"},
 }
 
-_FEATURES_PER_BLOCK = 10_000
-
 
 def read_features(spark: SparkSession, data_dir: str, attributes: Sequence[str] = ("nombre",)) -> DataFrame:
     """The GeoJSON features of the named layers as typed two-dimensional rows, with unusable ones marked."""
@@ -105,7 +102,8 @@ def publish_named_layers(spark: SparkSession, data_dir: str, out_dir: str | None
     with discarding_intermediates(spark):
         reprojected = materialize(features.reproject_to_wgs84(usable))
         numbered = number_rows(reprojected, ["fid"], "place", within=["layer"]).withColumn("id", F.col("place") - 1)
-        size = write_lines(geojson.feature_lines(numbered, {"id": "id", "capa": "layer"}), f"{path}/features", "layer")
+        lines = geojson.feature_lines(numbered, {"id": "id", "capa": "layer"}, "layer")
+        size = write_lines(lines, f"{path}/features", "layer")
         geojson.write_layer_bounds(features.layer_bounds(reprojected), f"{path}/bounds")
     skipped = read_table(spark, data_dir, "layer_features").count() - size.n_lines
     log.info("published %d features of named layers and skipped %d", size.n_lines, skipped)
@@ -117,12 +115,10 @@ def publish_named_layers(spark: SparkSession, data_dir: str, out_dir: str | None
 def cut_layer_tiles(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, zooms: Sequence[int] = range(10, 15)
 ) -> DataFrame:
-    """Store the three layers thinned and clipped per zoom and tile, for layers too large to serve as one file."""
-    pieces = tiling.cut_into_tiles(_all_layers(spark, data_dir), F.col("tolerance"), zooms)
-    # Ids are unique, so this brings a tile's features together in bounded blocks, however full the tile is.
-    tile = ("zoom", *tiling.TILE)
-    by_tile = pieces.repartition(*tile, quotient("fid", _FEATURES_PER_BLOCK)).sortWithinPartitions(*tile)
-    return store(by_tile, f"{output_folder(spark, out_dir)}/map/tiles")
+    """Publish the three layers thinned and clipped per zoom and tile, for layers too large to serve as one file."""
+    path = f"{output_folder(spark, out_dir)}/map/tiles"
+    geojson.write_tiles(tiling.cut_into_tiles(_all_layers(spark, data_dir), F.col("tolerance"), zooms), path)
+    return geojson.read_tiles(spark, path)
 
 
 def basemap_tiles(

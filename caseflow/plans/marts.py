@@ -1,5 +1,6 @@
 """Jobs that build, check and publish the silver and gold layers."""
 
+from contextlib import suppress
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,8 @@ from caseflow.operators.ordering import number_rows
 from caseflow.plans.inputs import Inputs
 from caseflow.settings import CASE, OFFICE_SHIFT, POSITION, REPORT_TIME, ROW, TASK_START, Shift
 from caseflow.sources.layers import BRONZE, GOLD, SILVER, Layers
-from caseflow.sources.workspace import materialize
+from caseflow.sources.snapshots import replacement, store
+from caseflow.sources.workspace import discarding_intermediates, materialize
 
 _KEY_CHECKS = ("case_id_not_null", "order_not_null")
 
@@ -45,8 +47,9 @@ def timed_tasks(
 
 def task_mart(spark: SparkSession, data_dir: str, now: datetime = REPORT_TIME) -> DataFrame:
     """Publish in gold the timed tasks with their case's start milestone and whether they count toward its clock."""
-    tasks = Inputs(spark, data_dir, now).task_mart
-    quality.require(quality.task_checks(tasks, only=(*_KEY_CHECKS, "flag_accepted")))
+    inputs = Inputs(spark, data_dir, now)
+    quality.require(quality.task_checks(inputs.staged_tasks, only=_KEY_CHECKS))
+    tasks = quality.enforced(quality.task_checks(inputs.task_mart, only=["flag_accepted"]))
     return Layers(spark).publish(tasks, "task_mart", GOLD)
 
 
@@ -71,17 +74,21 @@ def publish_silver(layers: Layers, now: datetime, shift: Shift = OFFICE_SHIFT) -
     layers.publish(with_durations(staged, calendar, now), "timed_tasks")
 
 
-def publish_gold(layers: Layers) -> None:
-    """Build the two gold relations from the published silver ones."""
-    tasks = layers.publish(cases.task_mart(layers.table(SILVER, "timed_tasks")), "task_mart", GOLD)
-    layers.publish(cases.case_mart(tasks), "case_mart", GOLD)
-
+def replace_gold(layers: Layers) -> dict[str, int]:
+    """Build both marts from silver, and replace the stored gold layer only if all ten checks pass.
 
-def check_layers(layers: Layers) -> dict[str, int]:
-    """Run the ten checks on the published layers, log those that fail, and return the failures of each."""
-    return quality.gate_failures(
-        layers.table(GOLD, "task_mart"), layers.table(GOLD, "case_mart"), layers.table(SILVER, "stage_calendar")
-    )
+    Returns the checks that failed.
+    """
+    failed = {}
+    with suppress(quality.QualityError), replacement(layers.spark, f"{layers.root}/{GOLD}") as draft:
+        with discarding_intermediates(layers.spark):
+            tasks = store(cases.task_mart(layers.table(SILVER, "timed_tasks")), f"{draft}/task_mart")
+        rolled_up = store(cases.case_mart(tasks), f"{draft}/case_mart")
+        failures = quality.gate_failures(tasks, rolled_up, layers.table(SILVER, "stage_calendar"))
+        if failed := {name: count for name, count in failures.items() if count}:
+            raise quality.QualityError(f"failed checks: {failed}")
+    layers.attach()
+    return failed
 
 
 def build_layers(
@@ -91,22 +98,26 @@ def build_layers(
     inputs, layers = Inputs(spark, data_dir), Layers(spark, out_dir, stored=(SILVER, GOLD) if out_dir else ())
     publish_bronze(layers, inputs.table("permit_tasks"), inputs.table("nonworking_days"))
     publish_silver(layers, now)
-    publish_gold(layers)
-    check_layers(layers)
-
-    n_cases = F.countDistinct(CASE).alias("n_cases")
+    tasks = layers.publish(cases.task_mart(layers.table(SILVER, "timed_tasks")), "task_mart", GOLD)
+    # One pass over the published task mart checks it, measures it and makes the case mart.
+    rolled_up = quality.CheckedRollUp.of(tasks)
+    published_cases = layers.publish(rolled_up.cases, "case_mart", GOLD)
+    days_off = layers.table(SILVER, "stage_calendar")
+    quality.count_failures(rolled_up, quality.case_checks(published_cases), quality.calendar_checks(days_off))
+
+    n_rows, n_cases = F.count("*").alias("n_rows"), F.countDistinct(CASE).alias("n_cases")
+    n_tasks = F.coalesce(F.sum("n_tareas"), F.lit(0)).alias("n_rows")
+    task_hours, case_hours = (total_duration(name).alias("total_hours") for name in (HOURS, "horas_habiles_todas"))
     measures = {
-        (SILVER, "stage_tasks"): [n_cases],
-        (SILVER, "stage_calendar"): [],
-        (SILVER, "timed_tasks"): [n_cases, total_duration(HOURS).alias("total_hours")],
-        (GOLD, "task_mart"): [n_cases, total_duration(HOURS).alias("total_hours")],
-        (GOLD, "case_mart"): [n_cases, total_duration("horas_habiles_todas").alias("total_hours")],
+        (SILVER, "stage_tasks"): layers.table(SILVER, "stage_tasks").agg(n_rows, n_cases),
+        (SILVER, "stage_calendar"): days_off.agg(n_rows),
+        (SILVER, "timed_tasks"): layers.table(SILVER, "timed_tasks").agg(n_rows, n_cases, task_hours),
+        (GOLD, "task_mart"): rolled_up.groups.agg(n_tasks, n_cases, case_hours),
+        (GOLD, "case_mart"): published_cases.agg(n_rows, n_cases, case_hours),
     }
     return union_all(
         [
-            layers.table(layer, name).agg(
-                F.lit(name).alias("relation_name"), F.lit(layer).alias("layer"), F.count("*").alias("n_rows"), *totals
-            )
+            totals.select(F.lit(name).alias("relation_name"), F.lit(layer).alias("layer"), "*")
             for (layer, name), totals in measures.items()
         ]
     )

@@ -6,6 +6,7 @@ from enum import Enum
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caseflow.operators.cards import with_step_numbers
 from caseflow.operators.dashboard import Dashboard
 from caseflow.operators.work_groups import assign_groups
 from caseflow.plans import loads, marts
@@ -26,12 +27,11 @@ _INGEST_STATE = "bronze/_ingest.json"
 
 
 class Stage(Enum):
-    """The stages of a run, in order."""
+    """The stages of a run, in order. Gold counts as done only once it has passed its checks."""
 
     BRONZE = "bronze"
     SILVER = "silver"
     GOLD = "gold"
-    CHECKS = "checks"
     EXPORT = "export"
 
 
@@ -54,7 +54,7 @@ def refresh(
     """Load if ``ingest`` is on, rebuild silver and gold from the stored bronze layer, check them, and export.
 
     With ingest off the raw extract and calendar are never read, so the same call finishes an interrupted run. If a
-    check fails, an earlier export stays as it was.
+    check fails, the stored gold layer and an earlier export stay as they were.
     """
     if str(ingest).strip().lower() in _SWITCHED_ON:
         _ingest(spark, data_dir, out_dir)
@@ -66,13 +66,10 @@ def refresh(
     marts.publish_silver(layers, now)
     if stop_after is Stage.SILVER:
         return Outcome(stop_after)
-    with discarding_intermediates(spark):
-        marts.publish_gold(layers)
+    if failed := marts.replace_gold(layers):
+        return Outcome(Stage.SILVER, failed)
     if stop_after is Stage.GOLD:
         return Outcome(stop_after)
-    failed = {name: count for name, count in marts.check_layers(layers).items() if count}
-    if failed or stop_after is Stage.CHECKS:
-        return Outcome(Stage.CHECKS, failed)
     _export(Inputs(spark, data_dir), layers, out_dir)
     return Outcome(Stage.EXPORT)
 
@@ -123,7 +120,8 @@ def _export(inputs: Inputs, layers: Layers, out_dir: str) -> None:
     tasks, cases = layers.table(GOLD, "task_mart"), layers.table(GOLD, "case_mart")
     grouped = assign_groups(tasks, inputs.rules, read_snapshot(spark, f"{out_dir}/{loads.GROUP_MAP}"))
     with discarding_intermediates(spark):
-        documents.export_dashboard(Dashboard(tasks, grouped, cases, inputs.places), path, SOURCES)
+        steps = with_step_numbers(grouped, keys_from=tasks)
+        documents.export_dashboard(Dashboard.of(steps, tasks.count(), inputs.places, cases), path, SOURCES)
         documents.Export.read(spark, path).report()
 
 

@@ -12,6 +12,7 @@
 
 Every section has ``shard`` subfolders. A case's tasks are in shard ``id % shards``, so a viewer fetches only that
 one; the other sections use shard 0. A long history continues over several lines, each saying which step it is from.
+``_manifest.json`` at the top names the files of every shard.
 """
 
 import json
@@ -19,6 +20,8 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from itertools import count
+from math import ceil, isqrt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +33,7 @@ from caseflow.operators.dictionaries import Dictionaries, decode
 from caseflow.operators.joins import union_all
 from caseflow.operators.sizing import measured
 from caseflow.settings import CASE, POSITION
-from caseflow.sources.snapshots import replacing, require_complete
+from caseflow.sources.snapshots import require_complete, write_lines
 from caseflow.sources.tables import empty_table, one_row
 from caseflow.sources.workspace import materialize
 
@@ -78,8 +81,6 @@ SECTIONS = {CASES: ("kpis", "grupos", "t", *LABELS[CASES]), TASKS: ("x", *LABELS
 
 STEPS_PER_LINE = 1_000
 STEPS_PER_SHARD = 20_000
-# Primes, so that case ids with a regular stride still fill all shards.
-_SHARD_COUNTS = (1, 7, 31, 127, 509, 2039, 8191, 32749)
 _LINES = "value string, document string, section string, shard int"
 
 
@@ -104,7 +105,7 @@ def case_sections(case_cards: DataFrame, dictionaries: Dictionaries) -> list[Dat
 def task_sections(dashboard: Dashboard) -> list[DataFrame]:
     """The lines of the task histories and of their dictionaries."""
     steps = dashboard.coded_steps
-    shards = next((n for n in _SHARD_COUNTS if n * STEPS_PER_SHARD >= dashboard.n_steps), _SHARD_COUNTS[-1])
+    shards = shard_count(dashboard.n_steps)
     in_order = F.sort_array(F.collect_list(F.struct(STEP, "task")))["task"]
     lines = (
         steps.select(
@@ -128,9 +129,15 @@ def task_sections(dashboard: Dashboard) -> list[DataFrame]:
     ]
 
 
+def shard_count(n_steps: int) -> int:
+    """Enough shards for so many steps: one, or a prime, so that case ids with a regular stride still fill all."""
+    enough = count(max(ceil(n_steps / STEPS_PER_SHARD), 1))
+    return next(n for n in enough if all(n % divisor for divisor in range(2, isqrt(n) + 1)))
+
+
 def write_sections(sections: Sequence[DataFrame], path: str) -> None:
     """Replace everything at ``path`` with these sections."""
-    replacing(union_all(sections)).partitionBy("document", "section", "shard").text(path)
+    write_lines(union_all(sections), path, "document", "section", "shard")
 
 
 @dataclass(frozen=True)

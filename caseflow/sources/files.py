@@ -26,6 +26,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(handle)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Move a file or folder to a path that is still free."""
+    file_system, target = locate(spark, new_path)
+    if file_system.exists(target) or not file_system.rename(locate(spark, path)[1], target):
+        raise FileExistsError(f"could not move {path} to {new_path}")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's visible entries; none if the folder is missing."""
     file_system, handle = locate(spark, folder)
@@ -59,6 +66,4 @@ def commit_json(spark: SparkSession, folder: str, name: str, content: Any) -> No
     """Add a new JSON file to a folder in one step, so that no reader ever sees part of it."""
     draft = f"{folder}/_draft-{uuid4().hex}"
     write_json(spark, draft, content)
-    file_system, target = locate(spark, f"{folder}/{name}")
-    if file_system.exists(target) or not file_system.rename(locate(spark, draft)[1], target):
-        raise FileExistsError(f"could not add {name} to {folder}")
+    rename(spark, draft, f"{folder}/{name}")

@@ -43,6 +43,20 @@ class Layers:
                 rows = read_snapshot(self.spark, f"{self.root}/{layer}/{name}")
                 rows.createOrReplaceTempView(_view_name(layer, name))
 
+    def register(self) -> None:
+        """Enter the stored relations in the session's catalog as external tables, such as ``gold.case_mart``.
+
+        With a metastore, later sessions find them by name, and see every replacement.
+        """
+        for layer in self.stored:
+            self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [layer])
+            for name in files.list_names(self.spark, f"{self.root}/{layer}"):
+                if self.spark.catalog.tableExists(table := f"{layer}.{name}"):
+                    self.spark.catalog.refreshTable(table)
+                else:
+                    file_system, folder = files.locate(self.spark, f"{self.root}/{layer}/{name}")
+                    self.spark.catalog.createTable(table, file_system.makeQualified(folder).toString(), "parquet")
+
 
 def _view_name(layer: str, name: str) -> str:
     if layer not in (BRONZE, SILVER, GOLD):

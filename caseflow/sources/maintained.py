@@ -17,6 +17,13 @@ from caseflow.sources.tables import empty_table
 
 Record = dict[str, Any]
 
+BUCKET = "bucket"
+
+
+def in_buckets(rows: DataFrame, bucket: Column) -> DataFrame:
+    """The rows with their bucket, dealt so that writing them by it makes few files, yet splits a large bucket."""
+    return rows.withColumn(BUCKET, bucket).hint("rebalance", BUCKET)
+
 
 @dataclass(frozen=True)
 class Journal:
@@ -49,7 +56,8 @@ class MaintainedTable:
 
     An upsert writes only its own rows, and readers reduce the rows of a key to one: by the aggregates in ``combine``,
     or else by taking the newest. Folders that hold equally many upserts are merged ``folders_per_merge`` at a time, so
-    they stay few while a row is rewritten only a logarithmic number of times.
+    they stay few while a row is rewritten only a logarithmic number of times. With ``bucket``, an expression on
+    the keys with few values, rows are stored by it, and looking keys up reads only their buckets.
     """
 
     spark: SparkSession
@@ -58,6 +66,7 @@ class MaintainedTable:
     keys: Sequence[str]
     combine: Sequence[Column] = ()
     folders_per_merge: int = 8
+    bucket: Column | None = None
 
     def notes(self) -> Record:
         """What the last writer recorded together with its rows, such as how far it had come."""
@@ -81,11 +90,6 @@ class MaintainedTable:
             folders[self._write(self._read(alike), version)] = size
         self._journal.append({"folders": folders, "notes": notes or {}})
 
-    def superseded_folders(self) -> list[str]:
-        """The folders that are no longer part of the table. They can go once no writer or reader is at work."""
-        current = {"journal", *self._folders()}
-        return [f"{self.path}/{name}" for name in files.list_names(self.spark, self.path) if name not in current]
-
     @property
     def _journal(self) -> Journal:
         return Journal(self.spark, f"{self.path}/journal")
@@ -97,13 +101,19 @@ class MaintainedTable:
     def _write(self, rows: DataFrame, version: int) -> str:
         folder = f"rows-{uuid4().hex}"
         conformed = rows.to(empty_table(self.spark, self.schema).schema)
-        conformed.withColumn("_version", F.lit(version)).write.parquet(f"{self.path}/{folder}")
+        rows = conformed.withColumn("_version", F.lit(version))
+        writer = rows.write if self.bucket is None else in_buckets(rows, self.bucket).write.partitionBy(BUCKET)
+        writer.parquet(f"{self.path}/{folder}")
         return folder
 
     def _read(self, folders: Sequence[str], only: DataFrame | None = None) -> DataFrame:
-        if not folders:
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        if paths and only is not None and self.bucket is not None:
+            wanted = {f"{BUCKET}={row[0]}" for row in only.select(self.bucket).distinct().collect()}
+            paths = [f"{path}/{name}" for path in paths for name in wanted & {*files.list_names(self.spark, path)}]
+        if not paths:
             return empty_table(self.spark, self.schema)
-        rows = self.spark.read.schema(f"{self.schema}, _version int").parquet(*(f"{self.path}/{f}" for f in folders))
+        rows = self.spark.read.schema(f"{self.schema}, _version int").parquet(*paths, recursiveFileLookup=True)
         columns = rows.drop("_version").columns
         if only is not None:
             rows = rows.join(only.select(*self.keys).distinct(), list(self.keys), "left_semi")

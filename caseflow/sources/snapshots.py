@@ -1,13 +1,26 @@
-"""Outputs that are replaced wholly on every run."""
+"""Outputs that are replaced wholly on every run.
 
+The new version is written to a draft folder beside the old one and takes its place only when it is complete, so a
+failed run leaves the old one as it was. The old one is kept under ``_superseded`` beside it.
+"""
+
+from collections import defaultdict
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import UTC, datetime
+from urllib.parse import unquote
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from caseflow.sources import files
 
+MANIFEST = "_manifest.json"
+SUPERSEDED = "_superseded"
+
 
 class IncompleteOutput(FileNotFoundError):
     """A table that a job needs was never written, or its write did not finish."""
@@ -21,9 +34,24 @@ class TextSize:
     n_bytes: int
 
 
-def replacing(df: DataFrame) -> DataFrameWriter:
-    """A writer that leaves nothing of the previous output, whatever overwrite mode the session prefers."""
-    return df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+@contextmanager
+def replacement(spark: SparkSession, path: str) -> Iterator[str]:
+    """A folder to fill, which replaces ``path`` if the block ends well and is discarded otherwise."""
+    file_system, target = files.locate(spark, path)
+    parent = file_system.makeQualified(target).getParent().toString()
+    draft = f"{parent}/_draft-{uuid4().hex}"
+    previous = f"{parent}/{SUPERSEDED}/{target.getName()}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+    try:
+        yield draft
+        if files.exists(spark, path):
+            files.make_folder(spark, f"{parent}/{SUPERSEDED}")
+            files.rename(spark, path, previous)
+        files.rename(spark, draft, path)
+    except BaseException:
+        if files.exists(spark, previous):
+            files.rename(spark, previous, path)
+        file_system.delete(files.locate(spark, draft)[1], True)
+        raise
 
 
 def require_complete(spark: SparkSession, path: str) -> None:
@@ -35,7 +63,8 @@ def require_complete(spark: SparkSession, path: str) -> None:
 def write_snapshot(df: DataFrame, path: str) -> int:
     """Create or replace a Parquet table and return the rows written, counted on their way out."""
     written = Observation()
-    replacing(df.observe(written, F.count("*").alias("n_rows"))).parquet(path)
+    with replacement(df.sparkSession, path) as draft:
+        df.observe(written, F.count("*").alias("n_rows")).write.parquet(draft)
     return written.get["n_rows"]
 
 
@@ -45,18 +74,28 @@ def read_snapshot(spark: SparkSession, path: str, schema: StructType | str | Non
     return (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
 
 
-def store(df: DataFrame, path: str) -> DataFrame:
+def store(df: DataFrame, path: str, *folders_by: str) -> DataFrame:
     """Create or replace a Parquet table and return its stored rows."""
-    replacing(df).parquet(path)
+    with replacement(df.sparkSession, path) as draft:
+        df.write.partitionBy(list(folders_by)).parquet(draft)
     return read_snapshot(df.sparkSession, path, df.schema)
 
 
-def write_lines(lines: DataFrame, path: str, *folders_by: str) -> TextSize:
-    """Create or replace a folder of UTF-8 text files from the column ``value``."""
-    written = Observation()
+def write_lines(lines: DataFrame, path: str, *folders_by: str, lines_per_file: int = 0) -> TextSize:
+    """Create or replace a folder of UTF-8 text files from the column ``value``.
+
+    A browser cannot list a folder, so ``_manifest.json`` maps each subfolder to the names of its files.
+    """
+    spark, written = lines.sparkSession, Observation()
     n_bytes = F.coalesce(F.sum(F.octet_length("value") + 1), F.lit(0))
     measured = lines.observe(written, F.count("*").alias("n_lines"), n_bytes.alias("n_bytes"))
-    replacing(measured).partitionBy(list(folders_by)).text(path)
+    with replacement(spark, path) as draft:
+        measured.write.partitionBy(list(folders_by)).option("maxRecordsPerFile", lines_per_file).text(draft)
+        folders = defaultdict(list)
+        for file in sorted(read_lines(spark, draft).inputFiles()):
+            folder, _, name = unquote(file.partition(f"{draft.rpartition('/')[2]}/")[2]).rpartition("/")
+            folders[folder].append(name)
+        files.write_json(spark, f"{draft}/{MANIFEST}", {"folders": folders})
     return TextSize(**written.get)
 
 

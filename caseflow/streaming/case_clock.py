@@ -2,25 +2,30 @@
 
 A batch is reduced to totals per case and position, which are kept in a ledger. Usually they are simply added to the
 case's row. Only when a late milestone moves the anchor is that case counted again from the ledger, so a large case
-that every batch touches costs no more than its new tasks.
+that every batch touches costs no more than its new tasks. Table and ledger are stored by ranges of case ids, and a
+batch reads only the ranges that it touches.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from caseflow.functions.numbers import DURATION, total_duration
+from caseflow.functions.numbers import DURATION, quotient, total_duration
 from caseflow.functions.worktime import WorkCalendar
 from caseflow.operators.cases import ANCHOR, milestone, precedes_decision
 from caseflow.operators.durations import DAYS, HOURS, with_business_hours
 from caseflow.operators.joins import balanced_join, union_all
 from caseflow.operators.staging import stage_tasks
 from caseflow.settings import CASE, POSITION
-from caseflow.sources.maintained import MaintainedTable
+from caseflow.sources.maintained import BUCKET, MaintainedTable, in_buckets
 from caseflow.sources.snapshots import store
 from caseflow.sources.workspace import discarding_intermediates, materialize
 from caseflow.streaming.arrivals import Progress, is_replay
 
+# Case ids grow with time, so a batch touches few ranges of them. The ranges wrap around, which bounds their number.
+CASES_PER_BUCKET = 1_000_000
+_N_BUCKETS = 16_384
+
 _OVERALL = ("n_tareas", "horas_habiles_todas")
 _COUNTED = ("n_tareas_sgc", "horas_habiles_sgc", "dias_habiles_sgc")
 _SCHEMA = (
@@ -42,7 +47,8 @@ class CaseClock:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark, self._ledger = spark, f"{path}/ledger"
-        self._cases = MaintainedTable(spark, f"{path}/cases", _SCHEMA, [CASE])
+        self._bucket = F.pmod(quotient(CASE, CASES_PER_BUCKET), _N_BUCKETS)
+        self._cases = MaintainedTable(spark, f"{path}/cases", _SCHEMA, [CASE], bucket=self._bucket)
 
     def maintain(self, tasks: DataFrame, calendar: WorkCalendar, progress: Progress) -> StreamingQuery:
         """Follow a stream of raw tasks."""
@@ -58,16 +64,15 @@ class CaseClock:
         if is_replay(self._cases, batch_id):
             return
         with discarding_intermediates(self._spark):
-            added = store(_totals_by_position(entries), f"{self._ledger}/batch={batch_id}")
+            added = in_buckets(_totals_by_position(entries), self._bucket)
+            added = store(added, f"{self._ledger}/batch={batch_id}", BUCKET)
             before = self._cases.read(only=added)
             touched = materialize(_overall_totals(before, added))
             moved = touched.where("moved").select(CASE, "milestone")
 
             counted = [before.join(moved, CASE, "left_anti").select(CASE, *_COUNTED), _from_anchor(added, touched)]
-            lowest, highest = moved.agg(F.min(CASE), F.max(CASE)).first()
-            if lowest is not None:
-                # Case ids grow with time, so this range lets the scan skip what is older than the moved cases.
-                earlier = (F.col("batch") < batch_id) & F.col(CASE).between(lowest, highest)
+            if buckets := moved.agg(F.collect_set(self._bucket)).first()[0]:
+                earlier = (F.col("batch") < batch_id) & F.col(BUCKET).isin(buckets)
                 ledger = self._spark.read.schema(added.schema).parquet(self._ledger)
                 counted.append(_from_anchor(ledger.where(earlier), moved))
             sums = union_all(counted).groupBy(CASE).agg(*_sums(_COUNTED))

@@ -17,8 +17,7 @@ from caseflow.operators.cases import case_mart, task_mart
 from caseflow.operators.durations import with_durations
 from caseflow.operators.extracts import Extract
 from caseflow.operators.ingest import EXTRACT, drop_pii, type_text_cells
-from caseflow.operators.quality import gate_failures
-from caseflow.operators.sizing import collect_config
+from caseflow.operators.quality import CheckedRollUp, calendar_checks, case_checks, count_failures
 from caseflow.operators.staging import DAY_OFF, stage_tasks
 from caseflow.sources import files
 from caseflow.sources.maintained import Journal, Record
@@ -55,16 +54,13 @@ class PublishedMarts:
         self._journal = Journal(spark, f"{path}/journal")
 
     def follow(self, landing: str, staged_calendar: DataFrame, progress: Progress) -> StreamingQuery:
-        """Consider every extract that is delivered to a landing folder.
-
-        Of several that wait at once the newest is tried first, so that the others are built only if it fails.
-        """
+        """Load and check every extract that is delivered to a landing folder, in order of arrival."""
         calendar = WorkCalendar.from_days_off(staged_calendar, DAY_OFF)
 
         def consider_all(manifests: DataFrame, _: int) -> None:
             decided = {record["delivery"] for record in self._journal.records()}
-            waiting = collect_config(manifests.select(*Extract._fields, "folder"), "deliveries")
-            for *extract, folder in sorted(waiting, reverse=True):
+            waiting = manifests.orderBy("arrived_at", EXTRACT, "folder").select(*Extract._fields, "folder")
+            for *extract, folder in waiting.toLocalIterator():
                 if folder not in decided:
                     cells = self._spark.read.schema(SCHEMAS["extract_rows"]).parquet(f"{landing}/{folder}")
                     decision = self._decide(Extract(*extract), cells, staged_calendar, calendar)
@@ -94,18 +90,20 @@ class PublishedMarts:
 
     def _decide(self, extract: Extract, cells: DataFrame, days_off: DataFrame, calendar: WorkCalendar) -> Record:
         current, failed = self._journal.latest().get("current"), {}
-        if current and extract.recency <= current["recency"]:
-            outcome = OLDER
-        elif cells.isEmpty():
+        if cells.isEmpty():
             outcome = EMPTY
         else:
-            candidate = {"recency": extract.recency, "folder": f"marts-{uuid4().hex}"}
-            folder = f"{self._path}/{candidate['folder']}"
             with discarding_intermediates(self._spark):
-                tasks = store(_task_mart(cells, calendar, extract.cutoff_at), f"{folder}/task_mart")
-            cases = store(case_mart(tasks, scope=[EXTRACT]), f"{folder}/case_mart")
-            failed = {name: count for name, count in gate_failures(tasks, cases, days_off).items() if count}
-            outcome, current = (FAULTY, current) if failed else (PUBLISHED, candidate)
+                tasks = _task_mart(cells, calendar, extract.cutoff_at)
+                rolled_up = CheckedRollUp.of(tasks, scope=[EXTRACT])
+                failures = count_failures(rolled_up, case_checks(rolled_up.cases), calendar_checks(days_off))
+                failed = {name: count for name, count in failures.items() if count}
+                is_older = current and extract.recency <= current["recency"]
+                outcome = FAULTY if failed else OLDER if is_older else PUBLISHED
+                if outcome == PUBLISHED:
+                    current = {"recency": extract.recency, "folder": f"marts-{uuid4().hex}"}
+                    store(tasks, f"{self._path}/{current['folder']}/task_mart")
+                    store(rolled_up.cases, f"{self._path}/{current['folder']}/case_mart")
         log.info("extract %d: %s %s", extract.extract_id, outcome, failed or "")
         return {EXTRACT: extract.extract_id, "outcome": outcome, "failed_checks": failed, "current": current}
 

@@ -11,7 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from caseflow.functions.numbers import DURATION
 from caseflow.functions.worktime import WorkCalendar
 from caseflow.operators.durations import DAYS, HOURS, with_business_hours
-from caseflow.operators.work_groups import RuleSet, classify_raw_tasks, group_map_entries
+from caseflow.operators.rules import RuleSet
+from caseflow.operators.work_groups import classify_raw_tasks, group_map_entries
 from caseflow.operators.workload import weekly_throughput
 from caseflow.settings import CASE, POSITION, ROW, TASK_KEY, TASK_NAME, WORK_GROUP
 from caseflow.sources.maintained import MaintainedTable

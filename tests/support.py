@@ -1,9 +1,11 @@
 """Building small tables and comparing results."""
 
-from collections.abc import Iterable, Mapping, Sequence
+import json
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import datetime
 from pathlib import Path
 from typing import Any
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -106,3 +108,22 @@ def stored_content(folder: Path) -> bytes:
     files = [path for path in folder.rglob("*") if path.is_file()]
     decoded = (repr(pq.read_table(p).to_pydict()).encode() if p.suffix == ".parquet" else p.read_bytes() for p in files)
     return b"\n".join(decoded).lower()
+
+
+def fetched(root: Path, folder: str = "") -> list:
+    """The JSON lines of one folder of a published output, found as a browser would: by the manifest alone."""
+    names = json.loads((root / "_manifest.json").read_text("utf-8"))["folders"][folder]
+    return [json.loads(line) for name in names for line in (root / folder / name).read_text("utf-8").splitlines()]
+
+
+def rows_moved(spark: SparkSession, run: Callable[[], DataFrame]) -> tuple[int, int]:
+    """The rows that all stages read from files and wrote to shuffles while a result was planned and computed."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    run().write.format("noop").mode("overwrite").save()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    ids = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    stages = [store.lastStageAttempt(stage) for stage in ids if tracker.getStageInfo(stage)]
+    return sum(stage.inputRecords() for stage in stages), sum(stage.shuffleWriteRecords() for stage in stages)

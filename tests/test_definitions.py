@@ -4,6 +4,7 @@ from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import SparkSession
 
@@ -14,6 +15,19 @@ from tests.support import assert_same_rows, run_sql, separate_session, write_inp
 
 pytestmark = pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 
+KEYS = {
+    "approx_distinct_cases": ["grupo_sgc", "time_span"],
+    "approx_hours_percentiles": ["grupo_sgc", "anio"],
+    "cut_layer_tiles": ["zoom", "tile_x", "tile_y", "layer", "fid"],
+    "export_dashboard": ["document_name", "section_name"],
+    "predict_work_group": ["fila"],
+    "publish_polygon_layers": ["layer", "fid"],
+    "remaining_hours": ["tarea_id"],
+    "simplify_features": ["layer", "fid", "piece_no", "ring_no"],
+    **dict.fromkeys(["locate_cases", "nearest_river", "predict_case_days"], ["tramite_id"]),
+    **dict.fromkeys(["publish_named_layers", "publish_river_labels", "publish_river_layer", "read_features"], ["fid"]),
+}
+
 
 @pytest.fixture(scope="module")
 def folders(spark, small_data, tmp_path_factory) -> dict[str, str]:
@@ -43,5 +57,9 @@ def test_job_returns_what_its_definition_says(results, folders, name, tables):
 
 
 @pytest.mark.parametrize("name", sorted(jobs().keys() - defined_names()))
-def test_job_without_a_definition_runs(results, name, tables):
-    assert results[name, tables].result().num_rows > 0 or tables != "sample"
+def test_job_without_a_definition_has_one_row_per_key_and_no_stray_number(results, name, tables):
+    rows = results[name, tables].result()
+    assert rows.num_rows > 0 or tables != "sample"
+    assert rows.num_rows == 0 or tables != "empty"
+    assert rows.group_by(KEYS[name]).aggregate([]).num_rows == rows.num_rows
+    assert all(pc.all(pc.is_finite(c), min_count=0).as_py() for c in rows.columns if pa.types.is_floating(c.type))

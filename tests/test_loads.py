@@ -7,8 +7,10 @@ import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
 
 from caseflow import cli
+from caseflow.functions.projection import RIVER_GRID
 from caseflow.operators.staging import stage_tasks
 from caseflow.plans import loads, marts
+from caseflow.plans.imports import WrongCrs, import_table
 from caseflow.sources import bronze
 from caseflow.sources.extract_files import read_extract, scan_extracts, write_csv_extract
 from caseflow.sources.tables import read_table
@@ -94,7 +96,7 @@ def test_a_spreadsheet_export_with_byte_order_mark_and_crlf_is_read(spark, tmp_p
 
 
 def test_exports_of_other_tools_become_input_tables(spark, tmp_path):
-    line = {"type": "LineString", "coordinates": [[0, 1], [2, 3]]}
+    line = {"type": "LineString", "coordinates": [[0, 1], [2_000, 3]]}
     exports = {
         "permit_tasks": "ORDEN,CodTramite,TAREA,INICIATAREA,FINALIZATAREA,NOTA\n"
         "2.0,7,Auto de inicio,45289.5,2024-01-02 08:30,x\n1,7,Recibir,,,\n",
@@ -104,10 +106,37 @@ def test_exports_of_other_tools_become_input_tables(spark, tmp_path):
     data_dir = str(tmp_path / "data")
     for name, text in exports.items():
         (tmp_path / name).write_text(text)
-        assert cli.main(["import", name, str(tmp_path / name), data_dir]) == 0
+        assert cli.main(["import", name, str(tmp_path / name), data_dir, "--crs", "EPSG:3116"]) == 0
     mart = marts.task_mart(spark, data_dir)
     assert tuples(mart, "fila", "horas_habiles", "contar_dias_habiles") == [(1, 6.5, "SI"), (2, None, "NO")]
     assert tuples(read_table(spark, data_dir, "river_shapes"), "fid", "rio", "geom") == [
-        (1, 1, ("LineString", [[[(0, 1), (2, 3)]]])),
+        (1, 1, ("LineString", [[[(0, 1), (2_000, 3)]]])),
         (2, None, None),
     ]
+
+
+@pytest.mark.parametrize("one_per_line", [False, True])
+def test_imported_rows_are_numbered_by_file_name_and_position(spark, tmp_path, configure, one_per_line):
+    configure("spark.sql.files.maxPartitionBytes", "2000")
+    configure("spark.sql.files.openCostInBytes", "1")
+    (tmp_path / "in").mkdir()
+    for name, rows in (("part1.csv", range(1, 3)), ("part2.csv", range(3, 2_000)), ("part3.csv", range(2_000, 2_010))):
+        (tmp_path / "in" / name).write_text("".join(f"{cell}\n" for cell in ("ORDEN", *rows)))
+    import_table(spark, "permit_tasks", f"{tmp_path}/in", str(tmp_path), one_per_line=one_per_line)
+    imported = read_table(spark, str(tmp_path), "permit_tasks")
+    assert tuples(imported, "fila", "orden") == [(n, n) for n in range(1, 2_010)]
+
+
+def test_shapes_in_degrees_are_converted_and_a_wrong_system_is_refused(spark, tmp_path):
+    origin = [RIVER_GRID.central_meridian, RIVER_GRID.origin_latitude]
+    line = {"type": "LineString", "coordinates": [origin, origin]}
+    (tmp_path / "in").mkdir()
+    for name, rivers in (("a.json", [1]), ("b.json", [2, 3])):
+        features = (json.dumps({"properties": {"RIO": river}, "geometry": line}) for river in rivers)
+        (tmp_path / "in" / name).write_text("\n".join(features))
+    for crs in (None, "EPSG:1", RIVER_GRID.crs):
+        with pytest.raises(WrongCrs):
+            import_table(spark, "river_shapes", f"{tmp_path}/in", str(tmp_path), crs, one_per_line=True)
+    import_table(spark, "river_shapes", f"{tmp_path}/in", str(tmp_path), "EPSG:4326", one_per_line=True)
+    rivers = read_table(spark, str(tmp_path), "river_shapes").selectExpr("fid", "rio", "geom.coords[0][0][0]")
+    assert tuples(rivers) == [(n, n, pytest.approx((1e6, 1e6))) for n in (1, 2, 3)]

@@ -9,17 +9,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from caseflow.functions.projection import GRIDS, POLYGON_GRID, RIVER_GRID, from_web_mercator, to_web_mercator
+from caseflow.functions.projection import GRIDS, RIVER_GRID, from_web_mercator, to_web_mercator
 from caseflow.functions.tiles import pixel_metres, tile_bounds
-from caseflow.operators.geo import features, tiling
+from caseflow.operators.geo import features
 from caseflow.operators.geo.thinning import surviving_points
 from caseflow.plans import maps
 from caseflow.plans.definitions import definition
 from caseflow.settings import Box
 from caseflow.sources import geojson
-from caseflow.sources.tables import COORDS, read_table
+from caseflow.sources.tables import COORDS
 from tests import plane
-from tests.support import frame, geom, run_sql, tuples, write_inputs
+from tests.support import fetched, frame, geom, run_sql, tuples, write_inputs
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -60,12 +60,17 @@ def test_every_kind_of_bad_feature_gets_its_status():
 
     line = feature("LineString", "[[0, 1], [2.5, 3e0, 9]]")
     expected = {
-        "malformed": [None, "", "null", "[]", f"[{line}]", line[:-1], line + "}", line + line, line.replace('"', "'")],
+        "malformed": [
+            *(None, "", "null", "[]", f"[{line}]", line[:-1], line.replace('"', "'")),
+            *(line + rest for rest in ("}", "]", line, ',"bbox":[1,2]', ',"complete":true} junk', ',{"seal":""}]')),
+        ],
         "no_geometry": ["{}", ' {"geometry": null}\n'],
         "unsupported": [
             '{"geometry": 5}',
             '{"geometry": {"type": "Polygon"}}',
             feature("Point", "[0, 1]"),
+            feature("LineString", '"[[0,1],[2,3]]"'),
+            json.dumps({"geometry": json.dumps(json.loads(line)["geometry"])}),
             feature("Polygon", "[[0, 1]]"),
             feature("Polygon", "[[[0, 1]], [0, 1]]"),
             *(feature("LineString", text) for text in ("null", "[[[0, 1]]]", "[[0]]", "[[0, null]]", '[["0", "1"]]')),
@@ -157,7 +162,16 @@ def test_published_layers_hold_the_features_in_the_box_with_source_vertices(spar
             for path, source_path in zip(piece, source_piece, strict=True):
                 offsets = plane.as_points(path)[:, None] - in_degrees(source_path, maps.LAYER_GRIDS[row.layer])
                 assert abs(offsets).min(axis=1).max() < 1e-7
-    assert len(json_lines(tmp_path / "map")) == len(polygons + rivers)
+    for row in polygons:
+        source, columns = shapes[row.layer, row.fid], maps.PUBLISHED_PROPERTIES[row.layer]
+        assert json.loads(row.properties) == {key: source[c] for key, c in columns.items() if source[c] is not None}
+    assert sum(len(fetched(tmp_path / "map" / layer)) for layer in maps.LAYER_GRIDS) == len(polygons + rivers)
+
+
+def test_each_layer_has_a_file_of_its_bounds(spark, small_data, tmp_path):
+    for row in maps.layer_bounds(spark, small_data, str(tmp_path)).collect():
+        (written,) = fetched(tmp_path / "map" / "bounds", f"layer={row.layer}")
+        assert (written["src_crs"], written["bbox"]) == (row.src_crs, [row.west, row.south, row.east, row.north])
 
 
 def reach(fid: int, rio: int | None, name: str | None, lon: float = -75.5) -> tuple:
@@ -246,16 +260,19 @@ def test_clipping_splits_lines_and_drops_what_only_touches_or_lies_in_a_hole():
     ]
 
 
-@pytest.mark.parametrize(("layer", "grid"), [("municipality", POLYGON_GRID), ("river", RIVER_GRID)])
-def test_the_tiles_of_a_feature_add_up_to_it_and_stay_within_their_bounds(spark, small_data, layer, grid):
-    table = read_table(spark, small_data, f"{layer}_shapes")
-    reprojected = features.reproject_to_wgs84(features.as_features(table, layer, grid))
-    whole = features.simplify_features(reprojected, pixel_metres(14)).where("size(coords) > 0").collect()
-    totals = Counter()
-    for row in tiling.cut_into_tiles(reprojected, F.lit(0), [14]).withColumns(tile_bounds(14)).collect():
-        totals[row.fid] += plane.measure(row.kind, row.coords)
+def test_the_tiles_of_a_feature_add_up_to_it_and_can_be_fetched_by_address(spark, small_data, tmp_path):
+    pieces, totals = maps.cut_layer_tiles(spark, small_data, str(tmp_path)), Counter()
+    pieces = pieces.withColumns(tile_bounds(F.col("zoom"))).collect()
+    for row in pieces:
+        totals[row.zoom, row.layer, row.fid] += plane.measure(row.kind, row.coords)
         for path in (path for piece in row.coords for path in piece):
             assert all(row.west - 1e-9 <= x <= row.east + 1e-9 for x, _ in path)
             assert all(row.south - 1e-9 <= y <= row.north + 1e-9 for _, y in path)
             assert "Line" in row.kind or path[0] == path[-1]
-    assert totals == {row.fid: pytest.approx(plane.measure(row.kind, row.coords)) for row in whole}
+    per_zoom = maps._all_layers(spark, small_data).withColumn("zoom", F.explode(F.lit(list(range(10, 15)))))
+    whole = features.simplify_features(per_zoom, F.greatest("tolerance", pixel_metres(F.col("zoom"))))
+    measures = {(r.zoom, r.layer, r.fid): plane.measure(r.kind, r.coords) for r in whole.collect() if r.coords}
+    assert totals == pytest.approx(measures)
+    address = pieces[0][:3]
+    tile = fetched(tmp_path / "map" / "tiles", "zoom={}/tile_x={}/tile_y={}".format(*address))
+    assert sorted(feature["id"] for feature in tile) == sorted(row.fid for row in pieces if row[:3] == address)

@@ -6,13 +6,33 @@ import pytest
 
 from caseflow.cli import jobs
 from caseflow.plans.inputs import Inputs
-from tests.support import physical_plan
+from tests.support import physical_plan, rows_moved
 
 
-def test_the_case_mart_shuffles_only_partial_aggregates(spark, small_data):
-    plan = physical_plan(Inputs(spark, small_data).case_mart).splitlines()
-    shuffled = [plan[number + 1] for number, line in enumerate(plan) if "Exchange hashpartitioning" in line]
-    assert shuffled and all("partial_" in line for line in shuffled)
+@pytest.mark.usefixtures("as_if_huge")
+def test_the_case_mart_shuffles_no_text_per_task(spark, small_data, configure):
+    configure("spark.sql.maxMetadataStringLength", "2000")
+    scans = re.findall(r"ReadSchema: (struct<fila.*)", physical_plan(Inputs(spark, small_data).case_mart))
+    assert scans and not any("string" in columns for columns in scans)
+
+
+@pytest.mark.usefixtures("as_if_huge")
+@pytest.mark.parametrize(
+    ("name", "table", "most_read", "most_shuffled"),
+    [
+        ("task_history", "permit_tasks", 2.5, 1.1),
+        ("group_stats", "permit_tasks", 2.5, 1.1),
+        ("case_mart", "permit_tasks", 3.5, 1.2),
+        ("task_mart", "permit_tasks", 4.5, 1.1),
+        ("build_layers", "permit_tasks", 5.5, 1.3),
+        ("export_dashboard", "permit_tasks", 10, 4),
+        ("quality_gate", "extract_rows", 5.3, 1.9),
+    ],
+)
+def test_a_job_reads_and_shuffles_its_input_few_times(spark, medium_data, name, table, most_read, most_shuffled):
+    n_rows = Inputs(spark, medium_data).table(table).count()
+    read, shuffled = (count / n_rows for count in rows_moved(spark, lambda: jobs()[name](spark, medium_data)))
+    assert 1 <= read <= most_read and shuffled <= most_shuffled, (read, shuffled)
 
 
 def test_working_time_is_one_narrow_scan(spark, small_data):

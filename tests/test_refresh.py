@@ -11,8 +11,9 @@ from caseflow.plans import dashboard, loads
 from caseflow.plans.refresh import Stage, refresh, weekly_refresh
 from caseflow.settings import REPORT_TIME
 from caseflow.sources.documents import Export
+from caseflow.sources.layers import GOLD, Layers
 from caseflow.sources.snapshots import IncompleteOutput
-from tests.support import at, stored_content, task, tuples, write_inputs
+from tests.support import at, fetched, separate_session, stored_content, task, tuples, write_inputs
 
 TABLES = {
     "permit_tasks": [
@@ -77,18 +78,37 @@ def test_the_report_has_all_sections_and_warns_of_a_large_export(spark, finished
     assert "more than a browser" in caplog.text
 
 
+def test_a_history_is_found_from_the_manifest_alone(finished):
+    (layout,) = fetched(finished / "dashboard", "document=tareas/section=layout/shard=0")
+    lines = fetched(finished / "dashboard", f"document=tareas/section=x/shard={1 % layout['shards']}")
+    assert [len(line["x"]) for line in lines if line["id"] == 1] == [2]
+
+
+def test_the_case_payload_has_the_labels_that_only_tasks_use(spark, data_dir, finished, tmp_path):
+    dashboard.export_cases_payload(spark, data_dir, str(tmp_path))
+    written = tuples(Export.read(spark, f"{tmp_path}/cases_payload").dictionaries("tramites"))
+    assert written == tuples(Export.read(spark, f"{finished}/dashboard").dictionaries("tramites"))
+    assert ("a", 0, "Sin agrupación") in written
+
+
+def test_registered_gold_tables_are_found_by_another_session(spark, finished):
+    for _ in range(2):
+        Layers(spark, str(finished), stored=(GOLD,)).register()
+    assert tuples(separate_session(spark).table("gold.case_mart"), "tramite_id") == [(1,), (2,)]
+
+
 def test_no_person_is_written_anywhere(finished):
     written = stored_content(finished)
     assert b"firmantes" in written
     assert not any(word in written for word in (b"pruebez", b"ficticio", b"funcionario", b"tercero"))
 
 
-def test_a_failed_check_leaves_the_earlier_export_alone(spark, finished, tmp_path):
+def test_a_failed_check_leaves_gold_and_the_earlier_export_alone(spark, finished, tmp_path):
     out_dir = shutil.copytree(finished, tmp_path / "out")
-    before = listing(out_dir / "dashboard")
+    before = listing(out_dir / "dashboard"), listing(out_dir / "gold")
     faulty = write_inputs(tmp_path / "data", **TABLES, nonworking_days=A_DAY_LISTED_TWICE)
     assert weekly_refresh(spark, faulty, str(out_dir)).isEmpty()
-    assert listing(out_dir / "dashboard") == before
+    assert (listing(out_dir / "dashboard"), listing(out_dir / "gold")) == before
     assert cli.main(["refresh", faulty, str(out_dir)]) == 1
 
 

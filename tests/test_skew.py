@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseflow.cli import jobs
-from caseflow.operators import joins, ordering, sizing, work_groups
+from caseflow.operators import joins, ordering, sizing, steps
 from caseflow.plans.definitions import definition
 from caseflow.sources import documents
 from tests.awkward import awkward_tables
@@ -85,10 +85,9 @@ def test_facts_are_broadcast_only_within_the_threshold(spark, configure):
     assert "SortMergeJoin" in physical_plan(joins.balanced_join(many, facts, ["fila"], "inner", facts_bytes=2**30))
 
 
-def test_an_oversized_list_is_an_error_and_not_cut_short(spark):
-    assert len(sizing.collect_config(spark.range(3), "rules", max_rows=3)) == 3
-    with pytest.raises(ValueError, match="at most 3 rules"):
-        sizing.collect_config(spark.range(4), "rules", max_rows=3)
+def test_the_shards_of_the_export_grow_with_it():
+    assert [documents.shard_count(n) for n in (0, 20_000, 20_001, 160_000)] == [1, 1, 2, 11]
+    assert documents.shard_count(10**12) == 50_000_017
 
 
 def test_the_first_row_is_taken_whole_with_nulls_last(spark):
@@ -111,7 +110,7 @@ def test_the_first_row_is_taken_whole_with_nulls_last(spark):
 )
 def test_jobs_give_the_same_rows_when_every_key_is_salted_and_sliced(spark, tmp_path, monkeypatch, name):
     monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", 0)
-    monkeypatch.setattr(work_groups, "has_few_rows", lambda _: name != "assign_groups")
+    monkeypatch.setattr(steps, "MAX_WHOLE_CASE_ROWS", 10)
     monkeypatch.setattr(sizing, "SAMPLE_ONE_IN", 1)
     monkeypatch.setattr(sizing, "MIN_HOT_ROWS", 2)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 1)

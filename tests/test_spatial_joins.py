@@ -1,6 +1,7 @@
 """Containment, nearest lines and connected groups against brute force."""
 
 import random
+import unicodedata
 from collections import defaultdict
 
 import numpy as np
@@ -11,9 +12,10 @@ from caseflow.functions.projection import POLYGON_GRID, RIVER_GRID
 from caseflow.operators import components
 from caseflow.operators.geo import containment, proximity
 from caseflow.plans import maps, marts
+from caseflow.plans.definitions import definition
 from caseflow.sources.tables import COORDS
 from tests import plane
-from tests.support import frame, geom, tuples, write_inputs
+from tests.support import frame, geom, run_sql, tuples, write_inputs
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -23,6 +25,10 @@ def case_points(spark, data_dir: str, grid) -> dict[int, complex]:
     return {row.tramite_id: complex(*grid.from_lon_lat(row.longitud, row.latitud, np)) for row in located}
 
 
+def plainly_spelt(name: str) -> list[bytes]:
+    return unicodedata.normalize("NFKD", name).encode("ascii", "ignore").lower().split()
+
+
 def pieces_of(data_dir: str, layer: str) -> list[tuple[int, list[np.ndarray]]]:
     rows = pq.read_table(f"{data_dir}/{layer}_shapes.parquet").to_pylist()
     return [
@@ -50,9 +56,12 @@ def test_cases_lie_in_the_polygons_that_brute_force_finds(spark, medium_data, mo
         (case, min(holders(borders, point), default=None), bool(holders(urban, point)))
         for case, point in sorted(case_points(spark, medium_data, POLYGON_GRID).items())
     ]
-    for name, stated, agrees in tuples(located, "mpnombre", "stated", "agrees"):
-        assert (agrees is None) == (name is None)
-        assert agrees or name != stated
+    cards = run_sql(medium_data, definition("labelled_cases")).to_pylist()
+    stated_places = {card["tramite_id"]: card["municipio"] for card in cards}
+    for case, name, stated, agrees in tuples(located, "tramite_id", "mpnombre", "stated", "agrees"):
+        assert stated == stated_places[case]
+        assert agrees == (None if name is None else plainly_spelt(name) == plainly_spelt(stated))
+    assert {(True,), (False,)} <= set(tuples(located, "agrees"))
 
 
 def test_a_point_on_any_ring_is_inside_but_one_in_a_hole_is_not():

@@ -8,9 +8,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from caseflow.sources import files
+from caseflow.sources import bronze, documents, files
+from caseflow.sources.leftovers import superseded_under
 from caseflow.sources.maintained import MaintainedTable
-from caseflow.sources.snapshots import IncompleteOutput, read_lines, read_snapshot, write_lines
+from caseflow.sources.snapshots import IncompleteOutput, read_lines, read_snapshot, store, write_lines
 from caseflow.sources.workspace import discarding_intermediates, keeping_only_result, materialize, shared_folder
 from tests.support import frame, tuples
 
@@ -57,6 +58,29 @@ def test_replacing_leaves_no_stale_folder_even_in_dynamic_overwrite_mode(spark,
     assert (size.n_lines, size.n_bytes) == (1, 7)
 
 
+@pytest.mark.parametrize(
+    ("write", "read"),
+    [
+        (store, read_snapshot),
+        (bronze.load_tasks, bronze.read_bronze),
+        (lambda rows, path: write_lines(rows.select("value"), path), read_lines),
+        (lambda rows, path: documents.write_sections([rows], path), read_lines),
+    ],
+    ids=["gold", "bronze", "layer", "export"],
+)
+def test_a_failed_write_leaves_the_previous_version(spark, tmp_path, write, read):
+    path = f"{tmp_path}/output"
+    rows = frame("document string, section string, shard int, value string", [("d", "s", 0, "old")])
+    write(rows, path)
+    with pytest.raises(Exception, match="stopped"):
+        write(materialize(rows).withColumn("value", F.raise_error("stopped").cast("string")), path)
+    assert tuples(read(spark, path), "value") == [("old",)]
+    assert [entry.name for entry in tmp_path.iterdir()] == ["output"]
+    write(rows.withColumn("value", F.lit("new")), path)
+    (superseded,) = superseded_under(spark, str(tmp_path))
+    assert [tuples(read(spark, version), "value") for version in (superseded, path)] == [[("old",)], [("new",)]]
+
+
 def test_upserts_keep_the_newest_row_across_rewrites_and_failures(spark, tmp_path):
     schema = "key int, value string"
     table = MaintainedTable(spark, str(tmp_path), schema, ["key"], folders_per_merge=2)
@@ -67,7 +91,7 @@ def test_upserts_keep_the_newest_row_across_rewrites_and_failures(spark, tmp_pat
         table.replace(table.read().withColumn("value", F.raise_error("stopped").cast("string")), {"size": 99})
     in_use = {Path(urlparse(file).path).parent for file in table.read().inputFiles()}
     assert len(in_use) == 3
-    assert set(map(Path, table.superseded_folders())) == set(tmp_path.glob("rows-*")) - in_use != set()
+    assert set(map(Path, superseded_under(spark, table.path))) == set(tmp_path.glob("rows-*")) - in_use != set()
     assert tuples(table.read()) == [(1, "b"), (2, None), (3, "c")]
     assert table.notes() == {"size": 1}
 

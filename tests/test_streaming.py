@@ -15,11 +15,12 @@ from caseflow.operators.workload import weekly_throughput
 from caseflow.plans import streams
 from caseflow.plans.extracts import merge_into, merged_tasks
 from caseflow.plans.inputs import Inputs
+from caseflow.sources.leftovers import superseded_under
 from caseflow.sources.maintained import Journal
 from caseflow.sources.tables import SCHEMAS
 from caseflow.streaming import tasks
 from caseflow.streaming.arrivals import Progress
-from caseflow.streaming.case_clock import CaseClock, clock_entries
+from caseflow.streaming.case_clock import CASES_PER_BUCKET, CaseClock, clock_entries
 from caseflow.streaming.extracts import PublishedMarts, deliver_extract
 from tests.awkward import UNMENTIONED_EMPLOYEE, awkward_tables
 from tests.support import arrow_table, at, frame, stored_content, task, tuples, write_inputs
@@ -84,6 +85,19 @@ def test_a_late_milestone_moves_the_anchor_up_or_down(spark, inputs, tmp_path):
         clock.add_batch(clock_entries(frame("permit_tasks", [task(11)]), inputs.calendar), 0)
 
 
+def test_a_batch_reads_only_the_buckets_of_its_cases(spark, inputs, tmp_path):
+    clock, far = CaseClock(spark, str(tmp_path)), 5 * CASES_PER_BUCKET
+    clock.add_batch(clock_entries(frame("permit_tasks", [task(2), task(3, case=far)]), inputs.calendar), 0)
+    # The files of the other bucket are damaged for the test, so that reading one would fail.
+    others = {file: file.read_bytes() for file in tmp_path.rglob("bucket=5/part-*")}
+    for file in others:
+        file.write_bytes(b"unreadable")
+    clock.add_batch(clock_entries(frame("permit_tasks", [task(1, name="Auto de inicio")]), inputs.calendar), 1)
+    for file, content in others.items():
+        file.write_bytes(content)
+    assert len(others) == 2 and tuples(clock.read(), "tramite_id", "n_tareas_sgc") == [(1, 2), (far, 0)]
+
+
 def extract(number: int) -> Extract:
     return Extract(at(f"2026-0{number}-01"), number, at("2026-07-01"))
 
@@ -108,7 +122,7 @@ def test_only_a_newer_sound_extract_replaces_the_published_marts(spark, inputs,
     assert catch_up() == []
     deliver(2, "20", "21")
     assert catch_up() == [(2, 20), (2, 21)]
-    for delivery in ((1, "10"), (2, "20", "21"), (5, "50", None), (6,)):
+    for delivery in ((1, "10", None), (2, "20", "21"), (5, "50", None), (6,)):
         deliver(*delivery)
     assert catch_up() == [(2, 20), (2, 21)]
 
@@ -121,13 +135,14 @@ def test_only_a_newer_sound_extract_replaces_the_published_marts(spark, inputs,
 
     assert [(d["extract_id"], d["outcome"], d["failed_checks"]) for d in marts.decisions()] == [
         (2, "published", {}),
-        (6, "empty", {}),
-        (5, "faulty", {"case_id_not_null": 1}),
+        (1, "faulty", {"case_id_not_null": 1}),
         (2, "older", {}),
-        (1, "older", {}),
+        (5, "faulty", {"case_id_not_null": 1}),
+        (6, "empty", {}),
         (3, "published", {}),
     ]
     assert b"pruebez" not in stored_content(tmp_path / "out")
+    assert len(list(superseded_under(spark, path))) == len(list(Path(path).glob("marts-*"))) - 1 == 2
 
 
 @pytest.mark.parametrize("arrivals", [(1, 2, 3), (3, 1, 2, 1)])

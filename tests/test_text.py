@@ -2,13 +2,15 @@
 
 import re
 import unicodedata
+from itertools import batched
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from caseflow.functions import labels, text
-from tests.support import mapped
+from caseflow.operators.cards import official_places, with_municipality_label
+from tests.support import frame, mapped, tuples
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -29,6 +31,15 @@ def test_folding_equals_unicode_decomposition(values):
     assert mapped(text.fold_text("value"), values) == {value: by_hand(value) for value in values}
 
 
+def test_every_character_loses_its_accents_as_its_decomposed_form_does():
+    chars = (char for char in map(chr, range(0x30000)) if not unicodedata.is_normalized("NFD", char))
+    values = [*map("".join, batched(chars, 50)), "a᭄ُ〮", "a〮͏᭄", "\n한\n"]
+    decomposed = [unicodedata.normalize("NFD", value) for value in values]
+    bare = ["".join(char for char in value if unicodedata.category(char) != "Mn") for value in decomposed]
+    found = mapped(text.strip_accents("value"), values + decomposed)
+    assert [found[value] for value in values] == [found[value] for value in decomposed] == bare
+
+
 @few_batches
 @given(texts)
 def test_title_case_equals_a_word_by_word_version(values):
@@ -68,7 +79,10 @@ def test_municipality_labels():
         "FUERA DEL ÁREA METROPOLITANA": "Fuera del Área Metropolitana",
         **dict.fromkeys(["- . -", "M3-", " ", None], "Sin municipio"),
     }
-    assert mapped(labels.label_municipality("value", {"araguel": "Aragüel"}), expected) == expected
+    expected["lugar 24999"] = "Nº 24999"
+    listed = frame("place_names", [("araguel", "Aragüel"), *((f"lugar {n}", f"Nº {n}") for n in range(25_000))])
+    typed = frame("typed string, municipio string", [(value, value) for value in expected])
+    assert dict(tuples(with_municipality_label(typed, official_places(listed), "typed"))) == expected
 
 
 def test_a_very_long_text_is_processed_whole():

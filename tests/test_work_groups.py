@@ -4,39 +4,37 @@ import pytest
 
 from caseflow.operators.privacy import rows_naming_people
 from caseflow.operators.quality import QualityError, require_same_count
+from caseflow.operators.rules import RuleSet
 from caseflow.operators.staging import stage_tasks
-from caseflow.operators.work_groups import (
-    Rule,
-    RuleSet,
-    assign_groups,
-    classify_raw_tasks,
-    group_map,
-    normalize_group,
-    suggest_rules,
-)
+from caseflow.operators.work_groups import assign_groups, classify_raw_tasks, group_map, normalize_group, suggest_rules
 from tests.support import frame, mapped, physical_plan, task, tuples
 
 pytestmark = pytest.mark.usefixtures("spark")
 
-RULES = RuleSet(
-    (
-        Rule(9, "override", "sellar", None, "weaker"),
-        Rule(1, "override", "sellar", None, "overridden"),
-        Rule(2, "fallback", "visita de campo", None, "fallen back"),
-        Rule(4, "contains", "campo", None, "weaker"),
-        Rule(3, "contains", "de campo", None, "contained"),
-        Rule(5, "process", "cerrar", "quejas y reclamos", "by process"),
-    )
-)
+RULES = [
+    (9, "override", "sellar", None, "weaker"),
+    (1, "override", "sellar", None, "overridden"),
+    (2, "fallback", "visita de campo", None, "fallen back"),
+    (4, "contains", "campo", None, "weaker"),
+    (3, "contains", "de campo", None, "contained"),
+    (5, "process", "cerrar", "quejas y reclamos", "by process"),
+]
+KINDS = ("override", "fallback", "contains", "process")
 MAP = "tramite_id bigint, tarea_orden bigint, tarea_norm string, grupo_sgc string"
 
 
-def classified(*tasks):
+def rules(n_more: int = 0) -> RuleSet:
+    more = [(10 + n, KINDS[n % 4], f"paso {n}.", "otro", f"group {n}") for n in range(n_more)]
+    return RuleSet(frame("group_rules", RULES + more))
+
+
+def classified(*tasks, n_more_rules: int = 0):
     signers = frame("signers", [("Ana Pruébez", 2, "weaker"), ("ANA  PRUEBEZ", 1, "signed"), (" ", 1, "nobody")])
-    return classify_raw_tasks(frame("permit_tasks", tasks), RULES, signers)
+    return classify_raw_tasks(frame("permit_tasks", tasks), rules(n_more_rules), signers)
 
 
-def test_each_step_applies_only_if_the_earlier_ones_do_not():
+@pytest.mark.parametrize("n_more_rules", [0, 25_000])
+def test_each_step_applies_only_if_the_earlier_ones_do_not(n_more_rules):
     expected = [
         (task(1, name="SELLAR", estadosgc="Usuario"), "overridden", "override"),
         (task(2, name="Firmas", funcionario="ana pruebez", estadosgc="Usuario"), "signed", "signer"),
@@ -47,12 +45,18 @@ def test_each_step_applies_only_if_the_earlier_ones_do_not():
         (task(7, name="Cerrar", procesotarea="Quejas"), "Sin grupo", "none"),
         (task(8, name="Firmas", funcionario=""), "Sin grupo", "none"),
     ]
-    result = classified(*(row for row, *_ in expected))
+    result = classified(*(row for row, *_ in expected), n_more_rules=n_more_rules)
     assert tuples(result, "fila", "grupo_sgc", "decided_by") == [(row["fila"], *rest) for row, *rest in expected]
     assert "funcionario" not in result.columns
     assert "pruebez" not in physical_plan(result).lower()
 
 
+def test_the_last_rules_of_a_long_list_apply():
+    names = ["Paso 24996.", "Paso 24997.", "El paso 24998. Fin", "Paso 24999."]
+    result = classified(*(task(n, name=name, procesotarea="Otro") for n, name in enumerate(names)), n_more_rules=25_000)
+    assert tuples(result, "grupo_sgc", "decided_by") == [(f"group {24_996 + n}", kind) for n, kind in enumerate(KINDS)]
+
+
 def test_normalizing_a_unit_twice_changes_nothing():
     expected = {
         "AMBIENTAL: gestión jurídica y gestión control": "Gestión Control - Ambiental",
@@ -74,24 +78,24 @@ def test_the_first_row_of_a_key_decides_whatever_its_spelling():
 def test_a_stale_map_wins_matches_nulls_and_leaves_the_rest_to_the_rules():
     tasks = stage_tasks(frame("permit_tasks", [task(1, case=None, name="Sellar"), task(2, name="Sellar"), task(3)]))
     lookup = frame(MAP, [(None, 1, "sellar", "stale"), (1, 2, "sellar", " ")])
-    assert tuples(assign_groups(tasks, RULES, lookup), "fila", "grupo_sgc", "from_map") == [
+    assert tuples(assign_groups(tasks, rules(), lookup), "fila", "grupo_sgc", "from_map") == [
         (1, "stale", True),
         (2, "overridden", False),
         (3, "Sin grupo", False),
     ]
-    assert tuples(assign_groups(tasks, RULES), "fila", "grupo_sgc", "from_map")[0] == (1, "overridden", False)
+    assert tuples(assign_groups(tasks, rules()), "fila", "grupo_sgc", "from_map")[0] == (1, "overridden", False)
 
 
 def test_a_map_with_a_repeated_key_is_caught():
     tasks = stage_tasks(frame("permit_tasks", [task(1)]))
-    assigned = assign_groups(tasks, RULES, frame(MAP, [(1, 1, "revisar", "A"), (1, 1, "revisar", "B")]))
+    assigned = assign_groups(tasks, rules(), frame(MAP, [(1, 1, "revisar", "A"), (1, 1, "revisar", "B")]))
     with pytest.raises(QualityError, match="1 rows into 2"):
         require_same_count(tasks, assigned, "attaching")
 
 
 def test_suggestions_count_edits_in_characters():
     names = ["Selar", "selar", "sellar 🌳", "sellarxxxx", "", "Sellar"]
-    suggestions = suggest_rules(classified(*(task(n, name=name) for n, name in enumerate(names))), RULES)
+    suggestions = suggest_rules(classified(*(task(n, name=name) for n, name in enumerate(names))), rules())
     assert tuples(suggestions) == [
         ("selar", 2, 1, 1, "overridden", 1),
         ("sellar 🌳", 1, 1, 1, "overridden", 2),
