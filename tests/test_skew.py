@@ -82,7 +82,10 @@ def test_facts_are_broadcast_only_within_the_threshold(spark, configure):
     many, facts = spark.range(100).toDF("fila"), spark.range(1_000).toDF("fila")
     configure("spark.sql.autoBroadcastJoinThreshold", "1MB")
     assert "SortMergeJoin" not in physical_plan(joins.balanced_join(many, facts, ["fila"], "inner"))
+    assert "_salt" in physical_plan(joins.balanced_join(many, facts, ["fila"], "inner", facts_bytes=2**30))
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     assert "SortMergeJoin" in physical_plan(joins.balanced_join(many, facts, ["fila"], "inner", facts_bytes=2**30))
+    assert "SortMergeJoin" not in physical_plan(joins.balanced_join(many, facts, ["fila"], "inner", facts_bytes=8_000))
 
 
 def test_the_shards_of_the_export_grow_with_it():
@@ -128,4 +131,4 @@ def test_a_long_history_is_split_into_lines_and_found_in_its_shard(spark, tmp_pa
     jobs()["export_tasks_payload"](spark, data_dir, f"{tmp_path}/out")
     export = documents.Export.read(spark, f"{tmp_path}/out/tasks_payload")
     assert tuples(export.history(case_id=10), "step_no", "tarea_orden") == [(n + 1, n) for n in range(150)]
-    assert tuples(export.lines.where(F.col("value").startswith('{"id":10,')), "shard") == [(3,)] * 22
+    assert tuples(export.lines.where(F.col("value").startswith('{"id":10,')), "shard") == [(10 % 3,)] * 22
