@@ -7,6 +7,7 @@ from caseflow.functions.columns import ColumnOrName, bind, fenced, map_value
 from caseflow.functions.labels import NO_GROUP
 from caseflow.functions.text import canonical_key, fold_text, has_text, tidy_text
 from caseflow.operators.joins import balanced_join
+from caseflow.operators.memo import with_memoized
 from caseflow.operators.ordering import number_rows
 from caseflow.operators.rules import RuleSet
 from caseflow.operators.sizing import has_hot_key, list_bytes
@@ -61,18 +62,24 @@ def with_task_key(tasks: DataFrame) -> DataFrame:
     return tasks if TASK_NAME in tasks.columns else tasks.withColumn(TASK_NAME, fold_text("tarea_nombre"))
 
 
+def _with_rule_inputs(tasks: DataFrame) -> DataFrame:
+    """Add the folded task name and the unit's official group, unless they are there already."""
+    derived = {TASK_NAME: (fold_text, "tarea_nombre"), "_unit": (normalize_group, "estado_sgc")}
+    return tasks if "_unit" in tasks.columns else with_memoized(tasks.drop(TASK_NAME), **derived)
+
+
 def classify_work_group(tasks: DataFrame, rules: RuleSet, signers: DataFrame | None = None) -> DataFrame:
     """Add each staged task's work group and ``decided_by``, the first step of the cascade that gave one.
 
     With ``signers`` the tasks must still have their employee, who is dropped here. Without, that step is skipped.
     """
-    keyed = with_task_key(tasks)
+    keyed = _with_rule_inputs(tasks)
     matched, by_fragment = rules.with_fragment_match(keyed)
     by_process = bind(canonical_key("proceso_tarea"), lambda process: F.try_element_at("_by_process", process))
     steps = {
         "override": F.col("_override"),
         "signer": F.col("_signer_group"),
-        "unit": normalize_group("estado_sgc"),
+        "unit": F.col("_unit"),
         "fallback": F.col("_fallback"),
         "contains": by_fragment,
         "process": F.when(F.size("_by_process") > 0, by_process),
@@ -86,7 +93,7 @@ def classify_work_group(tasks: DataFrame, rules: RuleSet, signers: DataFrame | N
         _with_signer_group(rules.with_exact_matches(matched), signers)
         .withColumn("_outcome", F.coalesce(*map(outcome, steps)))
         .withColumns({WORK_GROUP: F.col("_outcome")[0], "decided_by": F.col("_outcome")[1]})
-        .select(*keyed.drop(EMPLOYEE, WORK_GROUP, "decided_by").columns, WORK_GROUP, "decided_by")
+        .select(*keyed.drop(EMPLOYEE, WORK_GROUP, "decided_by", "_unit").columns, WORK_GROUP, "decided_by")
     )
 
 
@@ -146,7 +153,7 @@ def assign_groups(tasks: DataFrame, rules: RuleSet, lookup: DataFrame | None = N
         mapped = tasks.withColumn("_mapped", F.lit(None).cast("string"))
     else:
         filled = lookup.where(has_text(WORK_GROUP)).select(*TASK_KEY, F.col(WORK_GROUP).alias("_mapped"))
-        mapped = balanced_join(with_task_key(tasks), filled, TASK_KEY)
+        mapped = balanced_join(_with_rule_inputs(tasks), filled, TASK_KEY)
     return classify_work_group(mapped, rules).select(
         *tasks.columns, F.coalesce("_mapped", WORK_GROUP).alias(WORK_GROUP), F.isnotnull("_mapped").alias("from_map")
     )
