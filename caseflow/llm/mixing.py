@@ -5,7 +5,7 @@
 3. A splitting tree deals each source's exact number of blocks out to the shards.
 4. Each shard takes its range of a permutation of the source's blocks, and shuffles its own documents.
 
-Only ids and sizes move until the texts are fetched, and no step sorts a whole source.
+Only ids and sizes move until the texts are fetched, and no task holds a whole source or all the sources.
 """
 
 from collections.abc import Callable, Sequence
@@ -19,6 +19,7 @@ from caseflow.llm.corpus import WORD, identified
 from caseflow.llm.queues import with_total_before
 from caseflow.llm.splitting_tree import split_quotas
 from caseflow.operators.joins import balanced_join
+from caseflow.operators.ordering import number_rows
 from caseflow.sources.workspace import keeping_only_result, materialize
 
 # A prime above any number of blocks, so that multiplying by it permutes them.
@@ -80,8 +81,8 @@ def mix_sources(
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
     sizes = materialize(identified(docs, "doc_id", "text", "source").select("doc_id", "source", size.alias("size")))
     sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
-    sources = sources.withColumn("source_no", F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1)
-    targets = materialize(_with_targets(weighting(sources), budget, max_epochs))
+    sources = number_rows(sources, ["source"], "source_no").withColumn("source_no", F.col("source_no") - 1)
+    targets = _with_targets(materialize(weighting(sources)), budget, max_epochs)
     name_bytes = F.coalesce(F.octet_length("source"), F.lit(0))
     n_words, n_bytes = targets.agg(F.round(F.sum("target"), 1), F.sum(name_bytes + _BYTES_PER_SOURCE)).first()
     sizes = balanced_join(sizes, targets, ["source"], row_id=["doc_id"], facts_bytes=n_bytes or 0)
@@ -92,17 +93,22 @@ def mix_sources(
 def _with_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:
     """Fill sources to a common level of words per weight, each up to its cap.
 
-    If the sources that fill first are full, the others share the rest at some level. The true level is the highest.
+    Each pass shares what the full sources leave among the others, until the level stops rising. This is Newton's
+    method on a concave function, so it takes few passes however many sources there are.
     """
     given = F.col("weight").cast("double")
     weight = F.when((given > 0) & (given < float("inf")), given).otherwise(0.0)
     cap = (F.col("source_size") * max_epochs * F.signum(weight)).cast("double")
-    everything = Window.partitionBy()
-    unfilled = Window.orderBy(F.try_divide(cap, weight).desc(), "source_no").rowsBetween(Window.unboundedPreceding, 0)
-    rest = budget * F.sum("source_size").over(everything) - (F.sum(cap).over(everything) - F.sum(cap).over(unfilled))
-    levels = sources.withColumn("level", F.try_divide(rest, F.sum(weight).over(unfilled)))
-    target = F.least(cap, weight * F.max("level").over(everything))
-    return levels.select("source", "source_no", "source_size", target.alias("target"))
+
+    def reshared(level: float) -> float:
+        is_open = weight * level < cap
+        rest = budget * F.sum("source_size") - F.sum(F.when(is_open, 0.0).otherwise(cap))
+        return sources.agg(F.try_divide(rest, F.sum(F.when(is_open, weight)))).first()[0] or level
+
+    level = 0.0
+    while (raised := reshared(level)) > level:
+        level = raised
+    return sources.select("source", "source_no", "source_size", F.least(cap, weight * level).alias("target"))
 
 
 @keeping_only_result

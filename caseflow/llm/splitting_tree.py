@@ -3,12 +3,18 @@
 If all blocks were shuffled and cut in two, each source's count in the first part would follow the multivariate
 hypergeometric distribution. So one such draw splits a node's quotas between its halves, and the halves are split in
 turn down to single shards (Sanders et al., 2018). Everything here is a Spark SQL expression.
+
+One tree serves a bounded number of sources. The trees take turns at the shards, as if their blocks were dealt round
+one table, which tells each how many it owes to any range of shards.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.functions.columns import bind
+from caseflow.llm.queues import with_total_before
+
+SOURCES_PER_TREE = 256
 
 # Outcomes further than so many standard deviations from the mean are rarer than a double can tell.
 _DEVIATIONS = 9
@@ -41,23 +47,30 @@ def split_quotas(quotas: DataFrame, n_shards: int, seed: int) -> DataFrame:
     """Deal each ``source_no``'s ``quota`` out to shards whose totals differ by at most one.
 
     Returns ``shard``, ``source_no``, and the ``count`` of slots from ``first`` on that the shard gets. A source's
-    ranges are disjoint and make up its quota. A node holds one entry for each source that reaches it.
+    ranges are disjoint and make up its quota. A node holds one entry for each source of its tree that reaches it.
     """
     entry = _fields(source_no=F.col("source_no"), first=F.lit(0).cast("bigint"), count=F.col("quota"))
-    nodes = quotas.agg(F.sort_array(F.collect_list(entry)).alias("ranges"), F.sum("quota").alias("total"))
-    nodes = nodes.withColumns({"shard": F.lit(0), "n_shards": F.lit(n_shards)})
+    trees = quotas.groupBy(F.expr(f"source_no DIV {SOURCES_PER_TREE}").alias("tree"))
+    nodes = trees.agg(F.sort_array(F.collect_list(entry)).alias("ranges"), F.sum("quota").alias("total"))
+    nodes = with_total_before(nodes.withColumn("shard", F.lit(0)), "shard", "total", F.xxhash64("tree"), "tree")
+    nodes = nodes.withColumns({"n_shards": F.lit(n_shards), "after": F.col("before") + F.col("total")})
     for level in range(1, (n_shards - 1).bit_length() + 1):
-        nodes = nodes.select(F.inline(_children(seed)))
+        nodes = nodes.select("tree", "before", "after", F.inline(_children(n_shards, seed)))
         if level % _LEVELS_PER_STAGE == 0:
-            nodes = nodes.repartition("shard")
+            nodes = nodes.repartition("tree", "shard")
     return nodes.select("shard", F.inline("ranges"))
 
 
-def _children(seed: int) -> Column:
+def _children(all_shards: int, seed: int) -> Column:
     """A node's halves that hold anything. Each source draws in turn from what the sources before it left."""
     shard, n_shards, total = F.col("shard"), F.col("n_shards"), F.col("total")
     left_shards = F.shiftright(n_shards, 1)
-    left_total = F.expr("total * shiftright(n_shards, 1) DIV n_shards")
+
+    def dealt_to_left(n_blocks: str) -> Column:
+        last_lap = F.greatest(F.least(F.col(n_blocks) % all_shards - shard, left_shards), F.lit(0))
+        return F.expr(f"{n_blocks} DIV {all_shards}") * left_shards + last_lap
+
+    left_total = dealt_to_left("after") - dealt_to_left("before")
 
     def draw(state: Column, entry: Column) -> Column:
         own_seed = F.xxhash64(F.lit(seed), shard, n_shards, entry["source_no"])

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from caseflow.llm.mixing import listed_weights, mix_sources, repeating_weights
-from caseflow.llm.splitting_tree import hypergeometric, split_quotas
+from caseflow.llm.splitting_tree import SOURCES_PER_TREE, hypergeometric, split_quotas
 from tests.llm.corpora import awkward_texts, document_rows, documents, prose, with_odd_ids
 from tests.support import frame, physical_plan, tuples
 
@@ -53,6 +53,14 @@ def test_sources_meet_their_capped_targets(as_if_huge):
     assert_meets_repeating_weights(rows)
 
 
+def test_more_sources_than_one_task_sorts(as_if_huge):
+    sources = [None, *["hot"] * 6_000, *(f"{'zé語'[number % 3]}{number}" for number in range(12_000))]
+    docs = document_rows([(id_, "word " * (id_ % 23), None, source, None) for id_, source in enumerate(sources)])
+    rows = mix_sources(docs, repeating_weights([3, 1, 2]), 1.5, 2, shard_words=20_000).taken_words().collect()
+    assert len(rows) == len(sources)
+    assert_meets_repeating_weights(rows)
+
+
 def test_shards_are_even_mixed_and_the_same_however_the_input_is_laid_out():
     rng = random.Random(0)
     corpus = {id_: prose(rng, 10) for id_ in range(1_000)}
@@ -90,8 +98,12 @@ def test_draws_follow_the_hypergeometric_distribution(spark):
     assert found.keys() <= exact.keys() and all(abs(found[count] / 20_000 - exact[count]) < 0.01 for count in exact)
 
 
-def test_the_tree_deals_every_slot_once_in_even_shards():
-    quotas = {0: 1_000_000, 1: 1, 2: 333, 5: 40_000}
+@pytest.mark.parametrize(
+    "quotas",
+    [{0: 1_000_000, 1: 1, 2: 333, 5: 40_000}, {source: 1 + source % 5 for source in range(0, 9 * SOURCES_PER_TREE, 3)}],
+    ids=["one tree", "nine trees"],
+)
+def test_every_slot_is_dealt_once_in_even_shards(quotas):
     dealt, totals = defaultdict(int), Counter()
     ranges = split_quotas(frame("source_no int, quota bigint", quotas.items()), 77, 0)
     for source, first, count, shard in tuples(ranges, "source_no", "first", "count", "shard"):
