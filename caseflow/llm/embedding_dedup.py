@@ -5,9 +5,13 @@
 3. Every point searches its nearest cells from their medoids, then expands through all that is in range.
 4. What it reaches is verified in double precision. Tasks emit counts and spanning links, never all pairs.
 5. Recall is audited against brute force on a sample, and the search is widened until it is high enough.
+
+The points in the core of a large clump of near copies are all linked, by the triangle inequality. Their links with
+each other are counted from the core's size, so its work is linear. Their links with other points are searched for.
 """
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -17,18 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.llm.arrays import mix, offsets_of, rank_in_run
+from caseflow.llm.cells import Cells
 from caseflow.llm.corpus import identified
 from caseflow.llm.flat_graph import FlatGraph
-from caseflow.llm.vectors import (
-    RecallError,
-    as_matrix,
-    best_columns,
-    fit_centroids,
-    hashed_sample,
-    is_usable,
-    steps,
-    unit,
-)
+from caseflow.llm.vectors import RecallError, as_matrix, hashed_sample, is_usable, steps, unit
 from caseflow.operators.batches import Batches, map_batches, map_groups
 from caseflow.operators.components import smallest_linked, with_components
 from caseflow.operators.joins import balanced_join
@@ -37,7 +33,10 @@ from caseflow.sources.workspace import keeping_only_result, materialize
 _log = logging.getLogger(__name__)
 
 _OVERLAP = 2
-_SHARD = ["label", "cell", "part"]
+_CELL = ["label", "cell"]
+_SHARD = [*_CELL, "part"]
+_SAMPLES_PER_CELL = 64
+_MIN_SAMPLED_CLUMP = 16
 _VISITORS_PER_TASK = 8_192
 _WIDENINGS = 4
 # The range is expanded a little beyond the threshold, so that near misses can lead on to links.
@@ -47,10 +46,13 @@ _BYTES_PER_COUNT = 48
 
 @dataclass(frozen=True)
 class GraphSettings:
-    """How the graph is built and searched. The centroids are fitted on at most ``max_sample`` points."""
+    """How the graph is built and searched. The centroids are fitted on at most ``max_sample`` points.
+
+    A label has up to the square of ``max_centroids`` cells. Beyond that, each cell is cut into more shards.
+    """
 
     shard_size: int = 1_024
-    max_cells: int = 4_096
+    max_centroids: int = 4_096
     max_sample: int = 65_536
     degree: int = 16
     alpha: float = 1.2
@@ -98,15 +100,18 @@ def embedding_groups(
 def _audited_search(points: DataFrame, threshold: float, settings: GraphSettings) -> tuple[DataFrame, float]:
     """What the search tasks found, and the recall of it."""
     labels = points.groupBy("label").agg(F.count("*").alias("n"), F.max(F.size("embedding")).alias("width"))
-    n_cells = F.least(F.ceil(F.col("n") * _OVERLAP / settings.shard_size), F.lit(settings.max_cells))
-    labels = materialize(labels.select("label", "width", n_cells.alias("n_cells")))
-    n_labels, width, most_cells = labels.agg(F.count("*"), F.max("width"), F.max("n_cells")).first()
+    labels = materialize(labels.withColumn("n_cells", F.ceil(F.col("n") * _OVERLAP / settings.shard_size)))
+    totals = labels.agg(F.count("*"), F.sum("n"), F.max("width"), F.max("n_cells"))
+    n_labels, n_points, width, most_cells = totals.first()
     if not n_labels:
         return points.select("point", F.col("point").alias("root"), F.col("copies").alias("n_vectors")), 1.0
-    sample = hashed_sample(points, "point", min(64 * most_cells, settings.max_sample), seed=1)
-    space = _Space(fit_centroids(unit(as_matrix(sample["embedding"], width)), most_cells), threshold, settings)
-    labelled = balanced_join(points, labels, ["label"], row_id=["point"], facts_bytes=_BYTES_PER_COUNT * n_labels)
-    graph = _united_graph(space.with_cells(labelled, "homes", _OVERLAP), space)
+    sample = hashed_sample(points, "point", min(_SAMPLES_PER_CELL * most_cells, settings.max_sample), seed=1)
+    sample = unit(as_matrix(sample["embedding"], width))
+    clump_size = max(len(sample) * settings.shard_size // n_points, _MIN_SAMPLED_CLUMP)
+    space = _Space(Cells.fit(sample, most_cells, settings.max_centroids, threshold, clump_size), threshold, settings)
+    labels, n_bytes = labels.select("label", "n_cells"), _BYTES_PER_COUNT * n_labels
+    labelled = balanced_join(points, labels, ["label"], row_id=["point"], facts_bytes=n_bytes)
+    graph = _united_graph(_extended(labelled, space.add_homes, homes="array<bigint>", core="bigint"), space)
     truth = materialize(_true_link_counts(points, space))
     for _ in range(_WIDENINGS + 1):
         found = materialize(_search(graph, space))
@@ -122,37 +127,60 @@ def _audited_search(points: DataFrame, threshold: float, settings: GraphSettings
 def _united_graph(points: DataFrame, space: "_Space") -> DataFrame:
     """One row per point and shard that stores it, with its ``neighbours`` from all its shards."""
     stored = materialize(points.withColumn("cell", F.explode("homes")))
-    stored = _dealt(stored, "part", "n_parts", 2 * space.settings.shard_size)
+    stored = _dealt(stored, "part", 2 * space.settings.shard_size)
     lists = map_groups(stored.groupBy(*_SHARD), space.build_shard, "point bigint, neighbours array<bigint>")
     united = F.sort_array(F.array_distinct(F.flatten(F.collect_list("neighbours"))))
     return materialize(stored.join(lists.groupBy("point").agg(united.alias("neighbours")), "point"))
 
 
 def _search(graph: DataFrame, space: "_Space") -> DataFrame:
-    """Every block of a cell's visitors meets every shard of the cell, so a crowded cell loses nothing."""
-    points = graph.where(F.col("cell") == F.col("homes")[0]).select("point", "label", "copies", "embedding", "n_cells")
-    visitors = space.with_cells(points, "probed", space.settings.probes).withColumn("cell", F.explode("probed"))
-    visitors = _dealt(materialize(visitors), "block", "n_blocks", _VISITORS_PER_TASK)
+    """Every block of a cell's visitors meets every shard of the cell but those of its own core, so nothing is lost."""
+    points = graph.where(F.col("cell") == F.col("homes")[0])
+    points = points.select("point", "label", "copies", "embedding", "n_cells", "core")
+    visitors = _extended(points, space.add_probes, probed="array<bigint>").withColumn("cell", F.explode("probed"))
+    visitors = _dealt(materialize(visitors), "block", _VISITORS_PER_TASK)
 
     def to_every(rows: DataFrame, others: DataFrame, name: str) -> DataFrame:
-        rows = _with_cell_facts(rows, others.select("label", "cell", F.col(f"n_{name}s").alias("n")).distinct())
-        return rows.withColumn(name, F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
+        groups = others.selectExpr(*_CELL, "core AS other_core", "n_groups AS n").distinct()
+        rows = _with_facts(rows, groups, _CELL).where("core = 0 OR core != other_core")
+        first = _first_group("other_core")
+        return rows.withColumn(name, F.explode(F.sequence(first, first + F.col("n") - 1)))
 
     shards, blocks = to_every(graph, visitors, "block"), to_every(visitors, graph, "part")
     meetings = shards.groupBy(*_SHARD, "block").cogroup(blocks.groupBy(*_SHARD, "block"))
-    return map_groups(meetings, space.search_shard, "point bigint, root bigint, n_points bigint, n_vectors bigint")
+    found = map_groups(meetings, space.search_shard, "point bigint, root bigint, n_points bigint, n_vectors bigint")
+    return found.unionByName(_links_within_cores(points))
+
+
+def _links_within_cores(points: DataFrame) -> DataFrame:
+    members = points.where("core > 0").select("point", "label", "core", "copies")
+    totals = F.min("point").alias("root"), F.count("*").alias("n"), F.sum("copies").alias("all_copies")
+    members = _with_facts(members, members.groupBy("label", "core").agg(*totals), ["label", "core"])
+    return members.selectExpr("point", "root", "n - 1 AS n_points", "all_copies - copies AS n_vectors")
+
 
+def _dealt(rows: DataFrame, name: str, size: int) -> DataFrame:
+    """Deal the rows of each cell and core into ``n_groups`` of about ``size`` at most, numbered in ``name``."""
+    keys = [*_CELL, "core"]
+    counts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / size).alias("n_groups"))
+    group = _first_group("core") + F.pmod(F.xxhash64("point", "cell"), "n_groups")
+    return _with_facts(rows, counts, keys).withColumn(name, group)
 
-def _dealt(rows: DataFrame, name: str, count: str, size: int) -> DataFrame:
-    """Deal the rows of each cell into ``count`` groups of about ``size`` at most."""
-    counts = rows.groupBy("label", "cell").agg(F.ceil(F.count("*") / size).alias(count))
-    return _with_cell_facts(rows, counts).withColumn(name, F.pmod(F.xxhash64("point", "cell"), count))
 
+def _first_group(core: str) -> Column:
+    """Each core numbers its groups in a range of its own."""
+    return F.shiftleft(core, 32)
 
-def _with_cell_facts(rows: DataFrame, facts: DataFrame) -> DataFrame:
+
+def _with_facts(rows: DataFrame, facts: DataFrame, keys: list[str]) -> DataFrame:
     facts = materialize(facts)
-    n_bytes = _BYTES_PER_COUNT * facts.count()
-    return balanced_join(rows, facts, ["label", "cell"], "inner", ["point"], facts_bytes=n_bytes)
+    return balanced_join(rows, facts, keys, "inner", ["point"], facts_bytes=_BYTES_PER_COUNT * facts.count())
+
+
+def _extended(rows: DataFrame, add: Callable[[Batches], Batches], **types: str) -> DataFrame:
+    """The rows with the columns that ``add`` appends to each batch."""
+    added = {name: F.lit(None).cast(kind) for name, kind in types.items()}
+    return map_batches(rows, add, rows.withColumns(added).schema)
 
 
 def _true_link_counts(points: DataFrame, space: "_Space") -> DataFrame:
@@ -184,25 +212,25 @@ def _recall(found: DataFrame, truth: DataFrame) -> float:
 class _Space:
     """What tasks need to know, and the steps they take."""
 
-    centroids: np.ndarray
+    cells: Cells
     threshold: float
     settings: GraphSettings
 
     def units(self, rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-        return unit(as_matrix(rows["embedding"], self.centroids.shape[1]))
+        return unit(as_matrix(rows["embedding"], self.cells.centroids.shape[1]))
 
-    def with_cells(self, points: DataFrame, name: str, count: int) -> DataFrame:
-        """Add each point's ``count`` nearest cells. A label has the first ``n_cells`` of the centroids."""
+    def nearest_cells(self, rows: pa.RecordBatch, count: int) -> pa.ListArray:
+        cells = self.cells.nearest(self.units(rows), rows["n_cells"].to_numpy(), count)
+        return pa.ListArray.from_arrays(offsets_of((cells >= 0).sum(axis=1)), cells[cells >= 0])
 
-        def add_cells(batches: Batches) -> Batches:
-            for rows in steps(batches):
-                n_cells = rows["n_cells"].to_numpy()[:, None]
-                cosines = self.units(rows) @ self.centroids.T
-                cells = best_columns(np.where(np.arange(len(self.centroids)) < n_cells, cosines, -np.inf), count)
-                exists = cells < n_cells
-                yield rows.append_column(name, pa.ListArray.from_arrays(offsets_of(exists.sum(axis=1)), cells[exists]))
+    def add_homes(self, batches: Batches) -> Batches:
+        for rows in steps(batches):
+            cores = pa.array(self.cells.cores(self.units(rows), self.threshold))
+            yield rows.append_column("homes", self.nearest_cells(rows, _OVERLAP)).append_column("core", cores)
 
-        return map_batches(points, add_cells, points.withColumn(name, F.lit(None).cast("array<bigint>")).schema)
+    def add_probes(self, batches: Batches) -> Batches:
+        for rows in steps(batches):
+            yield rows.append_column("probed", self.nearest_cells(rows, self.settings.probes))
 
     def build_shard(self, shard: pa.Table) -> pa.Table:
         shard = shard.take(np.argsort(mix(shard["point"].to_numpy())))

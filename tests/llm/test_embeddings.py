@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from caseflow.llm import embedding_dedup, neighbours
+from caseflow.llm.cells import Cells
 from caseflow.llm.dimension_scan import surviving_pairs
 from caseflow.llm.embedding_dedup import GraphSettings, embedding_groups
 from caseflow.llm.flat_graph import FlatGraph
@@ -30,15 +31,9 @@ def near_copies(rng: np.random.Generator, originals: np.ndarray, noise: float) -
     return originals + noise * rng.normal(size=originals.shape)
 
 
-def test_links_are_true_and_nearly_all_found_also_in_a_crowded_cell(monkeypatch, as_if_huge):
-    monkeypatch.setattr(embedding_dedup, "_VISITORS_PER_TASK", 300)
-    rng = np.random.default_rng(0)
-    base = rng.normal(size=(800, 32))
-    crowd = near_copies(rng, np.tile(base[0], (500, 1)), 0.1)
-    vectors = np.vstack([base, 3 * near_copies(rng, base[:300], 0.35), base[:40], crowd]).astype(np.float32)
-    labels = np.concatenate([np.arange(count) % 2 for count in (800, 300, 40)] + [np.arange(500) // 490])
+def assert_true_and_nearly_complete(vectors: np.ndarray, labels: np.ndarray, settings: GraphSettings) -> None:
     rows = list(zip(range(len(vectors)), vectors.tolist(), labels.tolist(), strict=True))
-    found = embedding_groups(embeddings(rows), 0.93, GraphSettings(shard_size=128))
+    found = embedding_groups(embeddings(rows), 0.93, settings)
     ids, n_links, component, kept, recall = map(np.array, zip(*tuples(found), strict=True))
     units = unit(vectors.astype(float))
     linked = (units @ units.T >= 0.93) & (labels[:, None] == labels)
@@ -48,6 +43,38 @@ def test_links_are_true_and_nearly_all_found_also_in_a_crowded_cell(monkeypatch,
     assert (kept == (ids == component)).all() and np.mean(component == true_component) > 0.98
 
 
+def test_links_are_true_and_nearly_all_found_also_in_a_crowded_cell(monkeypatch, as_if_huge):
+    monkeypatch.setattr(embedding_dedup, "_VISITORS_PER_TASK", 300)
+    rng = np.random.default_rng(0)
+    base = rng.normal(size=(800, 32))
+    crowd = near_copies(rng, np.tile(base[0], (500, 1)), 0.1)
+    vectors = np.vstack([base, 3 * near_copies(rng, base[:300], 0.35), base[:40], crowd]).astype(np.float32)
+    labels = np.concatenate([np.arange(count) % 2 for count in (800, 300, 40)] + [np.arange(500) // 490])
+    assert_true_and_nearly_complete(vectors, labels, GraphSettings(shard_size=128))
+
+
+def test_a_clump_with_a_loose_rim_among_more_cells_than_centroids():
+    rng = np.random.default_rng(1)
+    base = unit(rng.normal(size=(1_200, 32)))
+    clump = np.vstack([near_copies(rng, np.tile(base[0], (300, 1)), noise) for noise in (0.01, 0.034, 0.05)])
+    vectors = np.vstack([base, near_copies(rng, base[:600], 0.03), clump, clump[:50]]).astype(np.float32)
+    settings = GraphSettings(shard_size=96, max_centroids=8)
+    assert_true_and_nearly_complete(vectors, np.zeros(len(vectors), int), settings)
+
+
+def test_a_clump_of_a_third_of_all_vectors_is_one_cell_and_the_rest_fill_many():
+    rng = np.random.default_rng(0)
+    in_clump = np.arange(30_000) % 3 == 0
+    vectors = rng.normal(size=(len(in_clump), 32))
+    units = unit(np.where(in_clump[:, None], 1 + 0.1 * vectors, vectors))
+    cells = Cells.fit(units[:4_000], n_cells=400, max_centroids=20, threshold=0.93, clump_size=16)
+    nearest = cells.nearest(units, np.full(len(units), 400), 3)
+    sizes = np.unique(nearest[~in_clump & (nearest[:, 0] > 0), 0], return_counts=True)[1]
+    assert (nearest[in_clump, 0] == 0).all() and len(sizes) == 400 and sizes.max() < 3 * sizes.mean()
+    assert (cells.nearest(units, np.full(len(units), 400), 2) == nearest[:, :2]).all()
+    assert (cells.cores(units, 0.93) == in_clump).all()
+
+
 def test_odd_vectors_link_with_nothing():
     rows = [(1, [1.0, 0.0], 0), (1, [1.0, 0.0], 0), (2, [5.0], 0), (3, [1.0, 0.0], 0), (4, [1.0, 0.0], 1)]
     rows += [(5, [1.0, 0.0], None), (6, [1.0, 0.0], None), (None, [1.0, 0.0], 0)]
