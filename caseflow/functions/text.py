@@ -129,7 +129,9 @@ def _decomposed(text: Column) -> Column:
             for letters, place in zip((_LEADS, _VOWELS, _TRAILS), places, strict=True)
         )
         syllable = F.when(char.between(_FIRST_SYLLABLE, _LAST_SYLLABLE), F.concat(*jamo))
-        return F.coalesce(syllable, map_value(tables.spellings, char), char)
+        # On local rows Spark parses the map anew for each lookup, so only the few characters in it are looked up.
+        listed = F.when(F.lit("".join(tables.spellings)).contains(char), map_value(tables.spellings, char))
+        return F.coalesce(syllable, listed, char)
 
     def in_order(run: Column) -> Column:
         others = [f"[{tables.ordered_marks}]", *(f"[^{marks}]" for marks in tables.spacing_marks_in_order)]
