@@ -6,12 +6,17 @@ from caseflow.cli import jobs
 from tests.support import tuples
 
 
-def lose_shuffle_output(spark) -> int:
-    """Forget every other map output of every shuffle, as if the executor that held them were gone."""
-    tracker = spark._jsc.sc().env().mapOutputTracker()
-    statuses = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(tracker.shuffleStatuses())
+def shuffle_statuses(spark):
+    """The map outputs of every registered shuffle, by its id."""
+    statuses = spark._jsc.sc().env().mapOutputTracker().shuffleStatuses()
+    return spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(statuses)
+
+
+def lose_shuffle_output(spark, spared: set[int]) -> int:
+    """Forget every other map output of all shuffles but the ``spared``, as if the executor that held them were gone."""
+    tracker, statuses = spark._jsc.sc().env().mapOutputTracker(), shuffle_statuses(spark)
     lost = 0
-    for shuffle_id in list(statuses):
+    for shuffle_id in set(statuses) - spared:
         for index, output in list(enumerate(statuses[shuffle_id].mapStatuses()))[::2]:
             if output is not None:
                 tracker.unregisterMapOutput(shuffle_id, index, output.location())
@@ -23,6 +28,8 @@ def lose_shuffle_output(spark) -> int:
 @pytest.mark.parametrize("name", ["task_row_numbers", "task_history", "group_handoffs"])
 def test_a_job_survives_the_loss_of_half_its_shuffle_output(spark, medium_data, name):
     result = jobs()[name](spark, medium_data)
+    # Shuffles of finished queries can be cleaned up at any moment, even between being listed and being read.
+    finished = set(shuffle_statuses(spark))
     before = tuples(result)
-    assert lose_shuffle_output(spark) > 0
+    assert lose_shuffle_output(spark, spared=finished) > 0
     assert tuples(result) == before
