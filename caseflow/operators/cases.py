@@ -13,7 +13,7 @@ from caseflow.functions.numbers import total_duration
 from caseflow.functions.text import milestone_key
 from caseflow.operators.durations import DAYS, HOURS
 from caseflow.operators.joins import balanced_join
-from caseflow.operators.sizing import measured
+from caseflow.operators.sizing import is_large, measured, sample_weight
 from caseflow.settings import CASE, MILESTONES, POSITION, ROW, TASK_END, TASK_ORDER, TASK_START, VALID_POINT_BOX, Box
 
 ANCHOR = "orden_inicio_conteo"
@@ -60,12 +60,17 @@ def is_counted() -> Column:
 
 
 def milestone_anchors(tasks: DataFrame, milestones: Sequence[str] = MILESTONES, scope: Sequence[str] = ()) -> DataFrame:
-    """Per case that has a milestone, the position at which its clock starts. Priority wins over earliness."""
+    """Per case that has a milestone, the position at which its clock starts. Priority wins over earliness.
+
+    The same scan estimates ``n_rows``, by which a join splits large cases. Those are listed even without an anchor.
+    """
+    own_milestone = F.when(F.isnotnull(CASE), milestone(milestones))
     return measured(
-        tasks.select(*scope, CASE, milestone(milestones).alias("milestone"))
-        .where(F.isnotnull("milestone") & F.isnotnull(CASE))
+        tasks.select(*scope, CASE, own_milestone.alias("milestone"), sample_weight().alias("n_rows"))
+        .where(F.isnotnull("milestone") | (F.col("n_rows") > 0))
         .groupBy(*scope, CASE)
-        .agg(F.min("milestone")["position"].alias(ANCHOR))
+        .agg(F.min("milestone")["position"].alias(ANCHOR), F.sum("n_rows").alias("n_rows"))
+        .where(F.isnotnull(ANCHOR) | is_large("n_rows"))
     )
 
 
@@ -75,7 +80,8 @@ def task_mart(timed: DataFrame, anchors: DataFrame | None = None, scope: Sequenc
     The ``anchors`` default to those of the standard milestones among these tasks.
     """
     anchors = milestone_anchors(timed, scope=scope) if anchors is None else anchors
-    return with_counted_flag(balanced_join(timed, anchors, [*scope, CASE]))
+    large = anchors.where(is_large("n_rows"))
+    return with_counted_flag(balanced_join(timed, anchors.drop("n_rows"), [*scope, CASE], key_sizes=large))
 
 
 def with_counted_flag(anchored: DataFrame) -> DataFrame:

@@ -28,20 +28,26 @@ def balanced_join(
     *,
     facts_bytes: int | None = None,
     keys_from: DataFrame | None = None,
+    key_sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Join many ``rows`` to a few ``facts`` per key, with null matching null, and send no key to a single task.
 
     ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'. ``facts`` are broadcast if :func:`fits_broadcast` says
     so. Otherwise the rows of each hot key are dealt out by a hash of ``row_id``, the columns that tell them apart, and
     only the facts of those keys are copied. Hot keys are looked for in ``keys_from``, if given; a chain of joins
-    passes its first frame, so that each does not repeat those before it. A stream is never salted.
+    passes its first frame, so that each does not repeat those before it. A caller that already knows the large
+    keys passes them with their ``n_rows`` as ``key_sizes``, and saves that scan. A stream is never salted.
     """
     keys = list(keys)
     if fits_broadcast(facts, facts_bytes):
         facts = F.broadcast(facts)
     elif not rows.isStreaming:
         key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-        hot_keys = _hot_keys(rows if keys_from is None else keys_from, key_hash, row_id)
+        if key_sizes is None:
+            sizes = large_keys(rows if keys_from is None else keys_from, [key_hash.alias("_hot_key")], row_id)
+        else:
+            sizes = key_sizes.groupBy(key_hash.alias("_hot_key")).agg(F.sum("n_rows").alias("n_rows"))
+        hot_keys = _hot_keys(sizes)
         salts = F.coalesce("_salts", F.lit(1))
         rows = _salted(rows, hot_keys, key_hash, F.pmod(F.hash(*row_id), salts))
         facts = _salted(facts, hot_keys, key_hash, F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -51,11 +57,10 @@ def balanced_join(
     return rows.join(facts.withColumnsRenamed(renamed), same_key, how).drop("_salt", *renamed.values())
 
 
-def _hot_keys(rows: DataFrame, key_hash: Column, row_id: Sequence[str]) -> DataFrame:
+def _hot_keys(sizes: DataFrame) -> DataFrame:
     """The largest keys with their number of salts: a list short enough to broadcast."""
     return (
-        large_keys(rows, [key_hash.alias("_hot_key")], row_id)
-        .orderBy(F.desc("n_rows"), "_hot_key")
+        sizes.orderBy(F.desc("n_rows"), "_hot_key")
         .limit(MAX_SPLIT_KEYS)
         .select("_hot_key", F.least(F.ceil(F.col("n_rows") / ROWS_PER_SALT), F.lit(_MAX_SALTS)).alias("_salts"))
     )

@@ -127,13 +127,13 @@ class Checks:
     unique: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
     def counts(self, scope: Sequence[str] = ()) -> list[DataFrame]:
-        """Frames with a column of failures per check. All row conditions share one scan."""
-        row_counts = (F.count_if(offends).alias(name) for name, offends in self.offences.items())
-        repeats = (
-            check_unique(self.relation, [*scope, *key]).groupBy(*scope).agg(F.count("*").alias(name))
-            for name, key in self.unique.items()
-        )
-        return [self.relation.groupBy(*scope).agg(*row_counts), *repeats]
+        """Frames with a column of failures per check. All row conditions share one scan with the first key."""
+        row_counts = [F.count_if(offends).alias(name) for name, offends in self.offences.items()]
+        frames = []
+        for name, key in self.unique.items():
+            repeats = ((F.count("*") > 1) & ~any_null(*key)).cast("bigint").alias(name)
+            frames.append(self.relation.groupBy(*scope, *key).agg(*([] if frames else row_counts), repeats).drop(*key))
+        return frames or [self.relation.groupBy(*scope).agg(*row_counts)]
 
 
 @dataclass(frozen=True)

@@ -53,17 +53,27 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def large_keys(df: DataFrame, keys: Sequence[Column | str], row_id: Sequence[str] = (ROW,)) -> DataFrame:
-    """The keys worth splitting, with their estimated ``n_rows``. ``row_id`` names the columns that tell rows apart.
+def sample_weight(row_id: Sequence[str] = (ROW,)) -> Column:
+    """How many rows a row stands for in a sample; 0 outside it. ``row_id`` names the columns that tell rows apart.
 
     The sample steers only how work is divided: every row is processed whatever it shows. It is drawn by hash, so a
     task that is run again draws the same one.
     """
+    return F.when(F.pmod(F.xxhash64(*row_id), SAMPLE_ONE_IN) == 0, SAMPLE_ONE_IN).otherwise(0)
+
+
+def is_large(n_rows: str) -> Column:
+    """Whether a key with so many rows is worth splitting."""
+    return F.col(n_rows) >= MIN_HOT_ROWS
+
+
+def large_keys(df: DataFrame, keys: Sequence[Column | str], row_id: Sequence[str] = (ROW,)) -> DataFrame:
+    """The keys worth splitting, with their ``n_rows`` as estimated by :func:`sample_weight`."""
     return (
-        df.where(F.pmod(F.xxhash64(*row_id), SAMPLE_ONE_IN) == 0)
+        df.where(sample_weight(row_id) > 0)
         .groupBy(*keys)
         .agg((F.count("*") * SAMPLE_ONE_IN).alias("n_rows"))
-        .where(F.col("n_rows") >= MIN_HOT_ROWS)
+        .where(is_large("n_rows"))
     )
 
 

@@ -23,10 +23,10 @@ def test_the_case_mart_shuffles_no_text_per_task(spark, small_data, configure):
         ("task_history", "permit_tasks", 2.5, 1.1),
         ("group_stats", "permit_tasks", 2.5, 1.1),
         ("case_mart", "permit_tasks", 3.5, 1.2),
-        ("task_mart", "permit_tasks", 4.5, 1.1),
-        ("build_layers", "permit_tasks", 5.5, 1.3),
+        ("task_mart", "permit_tasks", 3.5, 1.1),
+        ("build_layers", "permit_tasks", 4.3, 1.3),
         ("export_dashboard", "permit_tasks", 10, 4),
-        ("quality_gate", "extract_rows", 5.3, 1.9),
+        ("quality_gate", "extract_rows", 4, 1.9),
     ],
 )
 def test_a_job_reads_and_shuffles_its_input_few_times(spark, medium_data, name, table, most_read, most_shuffled):
