@@ -12,12 +12,24 @@ from caseflow.functions.timestamps import format_minute
 from caseflow.operators.cases import is_counted, of_last_task
 from caseflow.operators.durations import DAYS, HOURS
 from caseflow.operators.joins import balanced_join
+from caseflow.operators.memo import with_memoized
 from caseflow.operators.ordering import number_rows
 from caseflow.operators.sizing import list_bytes, measured
 from caseflow.settings import CASE, POSITION, TASK_END, TASK_ORDER, TASK_START, WORK_GROUP
 
 STEP = "step_no"
 
+# The title-case labels of a staged task, each with the function and the column that make it.
+DISPLAY_LABELS = {
+    "nombre": (title_es, "tarea_nombre"),
+    "proceso": (title_es, "proceso"),
+    "estado_tarea": (title_es, "estado_tarea"),
+    "estado_tramite": (title_es, "estado_tramite"),
+    "clase": (title_es, "clasificacion_permiso"),
+    "agrupacion": (label_stage, "agrupacion_sgc"),
+    "unidad": (label_unit, "estado_sgc"),
+}
+
 
 class Places(NamedTuple):
     """The official spellings by key, and their measured size, which decides how they are joined."""
@@ -40,19 +52,6 @@ def with_municipality_label(df: DataFrame, places: Places, row_id: str = CASE) -
     return listed.withColumn("municipio", label).drop("_place", "_official")
 
 
-def display_labels() -> dict[str, Column]:
-    """The title-case labels of a staged task, by name."""
-    return {
-        "nombre": title_es("tarea_nombre"),
-        "proceso": title_es("proceso"),
-        "estado_tarea": title_es("estado_tarea"),
-        "estado_tramite": title_es("estado_tramite"),
-        "clase": title_es("clasificacion_permiso"),
-        "agrupacion": label_stage("agrupacion_sgc"),
-        "unidad": label_unit("estado_sgc"),
-    }
-
-
 def dominant_labels(tasks: DataFrame, order: Column) -> DataFrame:
     """Per case, the work group with most tasks as ``grupo`` and the unit with most tasks as ``unidad``, in one pass.
 
@@ -127,11 +126,15 @@ def step_figures() -> dict[str, Column]:
     }
 
 
-def task_history(steps: DataFrame) -> DataFrame:
-    """Numbered mart tasks with their work group, formatted for the detail card."""
-    fields = {**display_labels(), **step_figures(), "grupo": F.col(WORK_GROUP)}
+def task_history(steps: DataFrame, spellings_from: DataFrame | None = None) -> DataFrame:
+    """Numbered mart tasks with their work group, formatted for the detail card.
+
+    Common spellings are labelled once. They are looked for in ``spellings_from``, if given.
+    """
     shown = ("nombre", "inicio", "fin", "horas", "dias", "grupo", "agrupacion", "proceso", "contada", "estado_tarea")
-    return steps.select(CASE, STEP, POSITION, *(fields[name].alias(name) for name in shown))
+    labels = {name: label for name, label in DISPLAY_LABELS.items() if name in shown}
+    labelled = with_memoized(steps, labels, spellings_from)
+    return labelled.withColumns({**step_figures(), "grupo": F.col(WORK_GROUP)}).select(CASE, STEP, POSITION, *shown)
 
 
 def cases_of_class(tasks: DataFrame, term: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Costly functions of typed text, computed once for each common spelling instead of once per row."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -10,20 +10,30 @@ from pyspark.sql import functions as F
 _ROWS_LOOKED_AT = 4_096
 _MAX_LENGTH = 200
 
+# New columns by name, each as a function and the text column that it is applied to.
+Derived = Mapping[str, tuple[Callable[[str], Column], str]]
 
-def with_memoized(df: DataFrame, **derived: tuple[Callable[[str], Column], str]) -> DataFrame:
-    """Add columns, each given as a function and the text column that it is applied to.
 
-    The spellings in the first rows make a memo that all rows are joined to. A spelling that it lacks, and every row of
-    a stream, is computed in place, so the memo changes only the speed.
+def with_memoized(df: DataFrame, derived: Derived, spellings_from: DataFrame | None = None) -> DataFrame:
+    """Add or replace the ``derived`` columns. Every function sees the columns as they were before.
+
+    The spellings in the first rows make a memo that all rows are joined to; if ``df`` is costly to compute, pass a
+    cheaper frame as ``spellings_from``. A spelling that the memo lacks, and every row of a stream, is computed in
+    place, so the memo changes only the speed.
     """
+    values = {name: function(source) for name, (function, source) in derived.items()}
     if df.isStreaming:
-        return df.withColumns({name: function(source) for name, (function, source) in derived.items()})
-    head = df.select(*{source for _, source in derived.values()}).take(_ROWS_LOOKED_AT)
-    for name, (function, source) in derived.items():
-        spellings = [text for text in {row[source] for row in head} - {None} if len(text) <= _MAX_LENGTH]
-        memo = df.sparkSession.createDataFrame(pa.table({"_spelling": pa.array(spellings, pa.string())}))
-        memo = F.broadcast(memo.withColumn(name, function("_spelling")))
-        value = F.when(F.isnull("_spelling"), function(source)).otherwise(F.col(name))
-        df = df.join(memo, F.col(source) == F.col("_spelling"), "left").withColumn(name, value).drop("_spelling")
-    return df
+        return df.withColumns(values)
+    sources = sorted({source for _, source in derived.values()})
+    head = (df if spellings_from is None else spellings_from).select(*sources).take(_ROWS_LOOKED_AT)
+    joined, remembered = df, {}
+    for source in sources:
+        names = [name for name in derived if derived[name][1] == source]
+        spellings = sorted(text for text in {row[source] for row in head} - {None} if len(text) <= _MAX_LENGTH)
+        memo = df.sparkSession.createDataFrame(pa.table({source: pa.array(spellings, pa.string())}))
+        key = f"_spelling_{source}"
+        memo = memo.select(F.col(source).alias(key), *(values[name].alias(f"_memo_{name}") for name in names))
+        joined = joined.join(F.broadcast(memo), F.col(source) == F.col(key), "left")
+        remembered |= {name: F.when(F.isnull(key), values[name]).otherwise(F.col(f"_memo_{name}")) for name in names}
+    # The functions cannot be fused with a join, so they follow all the joins and each row is copied only once.
+    return joined.withColumns(remembered).select(*dict.fromkeys([*df.columns, *derived]))

@@ -65,7 +65,7 @@ def with_task_key(tasks: DataFrame) -> DataFrame:
 def _with_rule_inputs(tasks: DataFrame) -> DataFrame:
     """Add the folded task name and the unit's official group, unless they are there already."""
     derived = {TASK_NAME: (fold_text, "tarea_nombre"), "_unit": (normalize_group, "estado_sgc")}
-    return tasks if "_unit" in tasks.columns else with_memoized(tasks.drop(TASK_NAME), **derived)
+    return tasks if "_unit" in tasks.columns else with_memoized(tasks.drop(TASK_NAME), derived)
 
 
 def classify_work_group(tasks: DataFrame, rules: RuleSet, signers: DataFrame | None = None) -> DataFrame:
@@ -87,7 +87,11 @@ def classify_work_group(tasks: DataFrame, rules: RuleSet, signers: DataFrame | N
     }
 
     def outcome(step: str) -> Column:
-        return bind(steps[step], lambda group: F.when(group.isNotNull(), F.array(group, F.lit(step))))
+        def named(group: Column) -> Column:
+            return F.when(group.isNotNull(), F.array(group, F.lit(step)))
+
+        # Only these two steps search the text. The others read a column, which needs no interpreted lambda.
+        return bind(steps[step], named) if step in ("contains", "process") else named(steps[step])
 
     return (
         _with_signer_group(rules.with_exact_matches(matched), signers)

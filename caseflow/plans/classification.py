@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caseflow.functions import labels, text
 from caseflow.operators import cards, work_groups
+from caseflow.operators.memo import with_memoized
 from caseflow.operators.quality import require_same_count
 from caseflow.operators.staging import stage_tasks
 from caseflow.plans.extracts import oldest_and_newest
@@ -21,13 +22,13 @@ def text_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         "canonical": text.canonical_key,
     }
     tasks = Inputs(spark, data_dir).table("permit_tasks")
-    return tasks.select(ROW, *(form("tarea").alias(name) for name, form in forms.items()))
+    return with_memoized(tasks, {name: (form, "tarea") for name, form in forms.items()}).select(ROW, *forms)
 
 
 def normalize_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """The official work group that each task's unit stands for. Unknown units pass through."""
     tasks = Inputs(spark, data_dir).table("permit_tasks")
-    return tasks.select(ROW, work_groups.normalize_group("estadosgc").alias("work_group"))
+    return with_memoized(tasks, {"work_group": (work_groups.normalize_group, "estadosgc")}).select(ROW, "work_group")
 
 
 def classify_work_group(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,8 +60,7 @@ def suggest_group_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def display_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every task's attributes as Spanish title-case labels."""
-    tasks, shown = stage_tasks(Inputs(spark, data_dir).table("permit_tasks")), cards.display_labels()
-    return tasks.withColumns(shown).select(ROW, *shown)
+    return with_memoized(Inputs(spark, data_dir).staged_tasks, cards.DISPLAY_LABELS).select(ROW, *cards.DISPLAY_LABELS)
 
 
 def municipality_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,5 +73,5 @@ def municipality_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every task's cleaned year-and-permit label, and the same without its year."""
     tasks = Inputs(spark, data_dir).table("permit_tasks")
-    labelled = tasks.select(ROW, labels.label_group("grupo").alias("grupo_label"))
+    labelled = with_memoized(tasks, {"grupo_label": (labels.label_group, "grupo")}).select(ROW, "grupo_label")
     return labelled.withColumn("familia", labels.group_family("grupo_label"))

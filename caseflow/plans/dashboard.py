@@ -47,7 +47,8 @@ def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def task_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every case's tasks in order, formatted for its detail card."""
-    return cards.task_history(Inputs(spark, data_dir).grouped_task_mart)
+    inputs = Inputs(spark, data_dir)
+    return cards.task_history(inputs.grouped_task_mart, spellings_from=inputs.staged_tasks)
 
 
 def case_detail(
@@ -66,7 +67,8 @@ def case_detail(
         raw = raw.where(F.col("codtramite").isin(list(case_ids)))
     tasks = materialize(classify_raw_tasks(raw, inputs.rules, inputs.table("signers")))
     steps = with_business_hours(case_steps(tasks), inputs.calendar)
-    return cards.case_detail(cards.card_fields(cases.case_mart(steps), inputs.places), cards.task_history(steps))
+    history = cards.task_history(steps, spellings_from=tasks)
+    return cards.case_detail(cards.card_fields(cases.case_mart(steps), inputs.places), history)
 
 
 def case_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

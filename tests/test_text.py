@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from caseflow.functions import labels, text
 from caseflow.operators.cards import official_places, with_municipality_label
+from caseflow.operators.memo import with_memoized
 from tests.support import frame, mapped, tuples
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -85,6 +86,15 @@ def test_municipality_labels():
     assert dict(tuples(with_municipality_label(typed, official_places(listed), "typed"))) == expected
 
 
+@pytest.mark.parametrize("known", [[], [("RÍO DE ORO",), (" ",), (" ",), (None,)]], ids=["none", "some"])
+def test_a_memo_gives_the_same_values_whichever_spellings_it_holds(known):
+    typed = frame("name string", [("RÍO DE ORO",), ("RÍO DE ORO",), ("el pozo",), (" ",), (None,)])
+    derived = {"name": (labels.title_es, "name"), "trimmed": (text.trimmed_text, "name")}
+    found = with_memoized(typed, derived, spellings_from=frame("name string", known))
+    assert found.columns == ["name", "trimmed"]
+    assert tuples(found) == [(None, None)] * 2 + [("El Pozo", "el pozo")] + [("Río de Oro", "RÍO DE ORO")] * 2
+
+
 def test_a_very_long_text_is_processed_whole():
     note = "ÁREA" + " DE" * 100_000 + " " * 100_000 + "FIN"
     assert mapped(labels.title_es("value"), [note])[note] == "Área" + " de" * 100_000 + " " * 100_000 + "Fin"
