@@ -12,7 +12,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.functions.columns import constant
@@ -22,6 +22,7 @@ from caseflow.llm.queues import with_total_before
 from caseflow.llm.round_robin import RoundRobin
 from caseflow.llm.texts import Texts, chunks
 from caseflow.operators.batches import Batches, map_batches, map_groups
+from caseflow.operators.ordering import number_rows
 from caseflow.sources.workspace import keeping_only_result, materialize
 
 WINDOWS_PER_STRETCH = 256
@@ -79,6 +80,12 @@ def assemble_sequences(pieces: DataFrame, window: int = 2048, pad_id: int = 0) -
     return sequences.select("sequence_id", "n_tokens", ids.alias("ids"), F.col("pieces.offset").alias("offsets"))
 
 
+def with_copy_numbers(rows: DataFrame) -> DataFrame:
+    """Number each ``doc_id``'s rows from 0 by ``source``, ``digest`` and ``row``. A much-repeated id is sliced."""
+    numbered = number_rows(rows, ["source", "digest", "row"], "copy", within=["doc_id"])
+    return numbered.withColumn("copy", (F.col("copy") - 1).cast("int"))
+
+
 def _encode(encoder: Callable[[], Encoder], end_id: int, id_type: np.dtype, batches: Batches) -> Batches:
     for batch in batches:
         for encoded in encoder().encode_batch(batch):
@@ -112,8 +119,7 @@ def _position(sources: list[str | None]) -> Column:
 @keeping_only_result
 def _plan_cuts(lengths: DataFrame, queue: Column, schedule: RoundRobin, window: int, seed: int) -> DataFrame:
     """Each ``row``'s ``copy`` number and its ``cuts`` in order."""
-    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("source", "digest", "row")) - 1
-    queued = materialize(lengths.select("row", "doc_id", "doc_tokens", copy.alias("copy"), queue.alias("queue")))
+    queued = materialize(with_copy_numbers(lengths).select("row", "doc_id", "doc_tokens", "copy", queue.alias("queue")))
     queued = with_total_before(queued, "queue", "doc_tokens", F.xxhash64(F.lit(seed), "doc_id", "copy"), "row")
     sizes, shares = (constant(values.tolist(), "array<double>") for values in (schedule.sizes, schedule.weights))
     stretch_tokens, n_tokens = window * WINDOWS_PER_STRETCH, int(schedule.sizes.sum())

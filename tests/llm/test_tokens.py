@@ -12,13 +12,13 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from caseflow.llm import encoding, packing
-from caseflow.llm.packing import assemble_sequences, pack_documents
+from caseflow.llm.packing import assemble_sequences, pack_documents, with_copy_numbers
 from caseflow.llm.queries import tokenizer_path
 from caseflow.llm.round_robin import RoundRobin
 from caseflow.llm.token_counts import apply_edits, count_tokens, with_edits
 from caseflow.sources.workspace import materialize
 from tests.llm.corpora import awkward_texts, document_rows, documents, prose, with_odd_ids
-from tests.support import frame, tuples
+from tests.support import frame, largest_partition_share, tuples
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -124,6 +124,20 @@ def test_repeated_rows_are_packed_as_copies_and_small_sources_share_a_queue():
     assert tuples(pieces, "doc_id", "copy", "length") == [(1, 0, 3), (1, 1, 3), (2, 0, 1), (3, 0, 1)]
 
 
+def test_the_copies_of_one_id_are_numbered_by_many_tasks(spark, as_if_huge):
+    rows = spark.range(60_000).selectExpr("7L AS doc_id", "string(NULL) AS source", "0L AS digest", "id AS row")
+    numbered = with_copy_numbers(rows)
+    assert numbered.where("copy = row").count() == 60_000
+    assert largest_partition_share(numbered, "copy") < 0.5
+
+
+def test_an_id_in_a_third_of_all_rows_is_packed_every_time(spark):
+    docs = spark.range(15_000).selectExpr("if(id % 3 = 0, 0, id) AS doc_id", "if(id % 2 = 0, 'x', NULL) AS source")
+    pieces = pack_documents(docs.selectExpr("*", "'' AS text"), tokenizer_path(), 1)
+    expected = [(0, copy) for copy in range(5_000)] + [(doc_id, 0) for doc_id in range(15_000) if doc_id % 3]
+    assert tuples(pieces, "doc_id", "copy") == expected
+
+
 @pytest.mark.parametrize(("n_words", "last"), [(11, [320] * 3 + [1]), (10, [320] * 2 + [1] + [9] * 5)])
 def test_a_short_sequence_is_padded_unless_its_length_is_a_power_of_two(n_words, last):
     pieces = pack_documents(documents({1: "a " * n_words}), tokenizer_path(), 1, window=8)
