@@ -12,7 +12,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseflow.functions.columns import constant
@@ -23,6 +23,7 @@ from caseflow.llm.round_robin import RoundRobin
 from caseflow.llm.texts import Texts, chunks
 from caseflow.operators.batches import Batches, map_batches, map_groups
 from caseflow.operators.ordering import number_rows
+from caseflow.operators.sizing import large_keys
 from caseflow.sources.workspace import keeping_only_result, materialize
 
 WINDOWS_PER_STRETCH = 256
@@ -82,7 +83,12 @@ def assemble_sequences(pieces: DataFrame, window: int = 2048, pad_id: int = 0) -
 
 def with_copy_numbers(rows: DataFrame) -> DataFrame:
     """Number each ``doc_id``'s rows from 0 by ``source``, ``digest`` and ``row``. A much-repeated id is sliced."""
-    numbered = number_rows(rows, ["source", "digest", "row"], "copy", within=["doc_id"])
+    order = ["source", "digest", "row"]
+    if large_keys(rows, ["doc_id"], row_id=["row"]).isEmpty():
+        whole_id = Window.partitionBy("doc_id").orderBy(*map(F.asc_nulls_last, order))
+        numbered = rows.withColumn("copy", F.row_number().over(whole_id))
+    else:
+        numbered = number_rows(rows, order, "copy", within=["doc_id"])
     return numbered.withColumn("copy", (F.col("copy") - 1).cast("int"))
 
 

@@ -132,9 +132,9 @@ def test_the_copies_of_one_id_are_numbered_by_many_tasks(spark, as_if_huge):
 
 
 def test_an_id_in_a_third_of_all_rows_is_packed_every_time(spark):
-    docs = spark.range(15_000).selectExpr("if(id % 3 = 0, 0, id) AS doc_id", "if(id % 2 = 0, 'x', NULL) AS source")
+    docs = spark.range(45_000).selectExpr("if(id % 3 = 0, 0, id) AS doc_id", "if(id % 2 = 0, 'x', NULL) AS source")
     pieces = pack_documents(docs.selectExpr("*", "'' AS text"), tokenizer_path(), 1)
-    expected = [(0, copy) for copy in range(5_000)] + [(doc_id, 0) for doc_id in range(15_000) if doc_id % 3]
+    expected = [(0, copy) for copy in range(15_000)] + [(doc_id, 0) for doc_id in range(45_000) if doc_id % 3]
     assert tuples(pieces, "doc_id", "copy") == expected
 
 
