@@ -51,7 +51,12 @@ def bucket_of(keys: np.ndarray, n_buckets: int) -> np.ndarray:
 
 def pack(rows: np.ndarray, keys: np.ndarray, n_buckets: int) -> pa.RecordBatch:
     """Blocks that start records on their way to the buckets of their keys."""
-    return pack_ranges(rows, bucket_of(keys, n_buckets), _range_widths(n_buckets)[0])
+    return pack_to(rows, bucket_of(keys, n_buckets), n_buckets)
+
+
+def pack_to(rows: np.ndarray, buckets: np.ndarray, n_buckets: int) -> pa.RecordBatch:
+    """Blocks that start records on their way to the given buckets."""
+    return pack_ranges(rows, buckets, _range_widths(n_buckets)[0])
 
 
 def pack_ranges(rows: np.ndarray, buckets: np.ndarray, width: int = 1) -> pa.RecordBatch:
@@ -101,21 +106,23 @@ def map_buckets(blocks: DataFrame, dtype: np.dtype, handle: Callable[[Pieces], B
     return _each_bucket(dealt, dtype, handle, schema)
 
 
-def _each_bucket(blocks: DataFrame, dtype: np.dtype, handle: Callable[[Pieces], Batches], schema: str) -> DataFrame:
-    def pieces(bucket: Iterator[tuple[int, np.ndarray]]) -> Pieces:
-        held, size = [], 0
-        for _, rows in bucket:
-            if size >= _PIECE_BYTES:
-                yield concatenated(held, dtype)
-                held, size = [], 0
-            held.append(rows)
-            size += rows.nbytes
-        yield concatenated(held, dtype)
+def bounded_pieces(blocks: Pieces, dtype: np.dtype) -> Pieces:
+    """The records of one or more blocks, pooled into pieces that a task can hold."""
+    held, size = [], 0
+    for rows in blocks:
+        if size >= _PIECE_BYTES:
+            yield concatenated(held, dtype)
+            held, size = [], 0
+        held.append(rows)
+        size += rows.nbytes
+    yield concatenated(held, dtype)
 
+
+def _each_bucket(blocks: DataFrame, dtype: np.dtype, handle: Callable[[Pieces], Batches], schema: str) -> DataFrame:
     def run(batches: Batches) -> Batches:
         rows = (row for batch in batches for row in zip(batch["bucket"].to_pylist(), unpack(batch, dtype), strict=True))
         for _, bucket in groupby(rows, itemgetter(0)):
-            yield from handle(pieces(bucket))
+            yield from handle(bounded_pieces(map(itemgetter(1), bucket), dtype))
 
     return map_batches(blocks.sortWithinPartitions("bucket"), run, schema)
 

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from caseflow.llm.corpus import read_corpus_table
 from caseflow.llm.embedding_dedup import embedding_groups
 from caseflow.llm.jaccard_join import jaccard_groups
+from caseflow.llm.language_model import train_language_model
 from caseflow.llm.mixing import Mixture, mix_sources, repeating_weights
 from caseflow.llm.neighbours import nearest_neighbours
 from caseflow.llm.packing import pack_documents
+from caseflow.llm.periodic_runs import collapse_periodic_runs
 from caseflow.llm.quality import train_quality_model
+from caseflow.llm.spelling import letter_runs, spelling_variants
 from caseflow.llm.substring_dedup import remove_repeated_passages
 from caseflow.llm.suffix_dedup import remove_later_copies
 from caseflow.llm.toxicity import train_toxicity_model
@@ -20,6 +23,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 SEQUENCE_TOKENS = 2048
 DECISION_THRESHOLD = 0.7
+SHORTEST_VARIANT = 6
 
 
 def tokenizer_path(tokenizer_dir: str | None = None) -> str:
@@ -32,6 +36,28 @@ def production_mixture(docs: DataFrame) -> Mixture:
     return mix_sources(docs, repeating_weights([3, 1, 2]), budget=1.5, max_epochs=2)
 
 
+def production_variants(occurrences: DataFrame) -> DataFrame:
+    """The words of six letters and five occurrences, each with the near word that is five times as frequent."""
+    return spelling_variants(occurrences, min_length=SHORTEST_VARIANT, min_count=5, ratio=5)
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Each document's runs of six words and four periods: how many, the longest, and digests of them and the rest."""
+    collapsed = collapse_periodic_runs(docs, min_length=6, min_repeats=4)
+    longest = F.get("runs", F.array_position("runs.length", F.array_max("runs.length")).cast("int") - 1)
+    lines = F.transform("runs", lambda run: F.format_string("%s,%s,%s\n", run.start, run.length, run.period))
+    return collapsed.withColumn("run", longest).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "run.*",
+        F.expr("1000 * run.length div run.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        _words_digest().alias("collapsed_sha256"),
+        "n_words",
+        "n_dropped",
+    )
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates: those with 85% of their four-word shingles in common."""
     return jaccard_groups(read_corpus_table(spark, data_dir, "documents"), n=4, percent=85)
@@ -40,8 +66,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that each document loses to repeated 35-word passages, and a digest of those it keeps."""
     cleaned = remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"), window=35)
-    kept_words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+    return cleaned.select("doc_id", "n_words", "n_removed", _words_digest().alias("kept_sha256"))
 
 
 def later_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,6 +115,29 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
 
 
+def misspelt_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vocabulary of all documents, each word with the far more frequent spelling that it is a variant of."""
+    return production_variants(letter_runs(read_corpus_table(spark, data_dir, "documents"), SHORTEST_VARIANT))
+
+
+def looping_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of each document that repeat back to back, and a digest of the text without the repeats."""
+    return run_report(read_corpus_table(spark, data_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability and perplexity, by a model that has not seen a held-out seventh."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), _fold(7) == 2
+    model = train_language_model(docs.where(~held_out))
+    counts = "n_tokens", "n_known", F.lit(model.n_tokens).cast("bigint").alias("train_tokens")
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), *counts, "base_score", "score", "perplexity")
+
+
+def _words_digest() -> Column:
+    """The SHA-256 of the words of ``text``, joined by single spaces."""
+    return F.sha2(F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")), 256)
+
+
 def _fold(n_folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % n_folds
 

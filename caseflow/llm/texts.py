@@ -70,6 +70,12 @@ class Words:
         """A hash of each word."""
         return hash_ranges(self.data, self.starts, self.ends - self.starts)
 
+    def spelled(self, chosen: np.ndarray) -> pa.LargeBinaryArray:
+        """The bytes of the words with the given numbers."""
+        bounds = np.append(np.column_stack([self.starts, self.ends]), len(self.data))
+        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(self.data)]
+        return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).take(2 * chosen)
+
     def ngrams(self, n: int, hashes: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The first word and the hash of every ``n`` consecutive words of one text. ``hashes`` stand for the words."""
         hashes = self.hashes if hashes is None else hashes
