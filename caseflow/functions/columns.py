@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Callable, Mapping, Sequence
+from functools import lru_cache, wraps
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +15,21 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def built_once[**P, R](build: Callable[P, R]) -> Callable[P, R]:
+    """Decorate a function that builds large expressions, so that those on named columns are reused.
+
+    Every node of an expression is a call into the JVM, and some of these expressions have hundreds.
+    """
+    remembered = lru_cache(build)
+
+    @wraps(build)
+    def expression(*args: P.args, **kwargs: P.kwargs) -> R:
+        by_name = all(isinstance(value, str) for value in (*args, *kwargs.values()))
+        return (remembered if by_name else build)(*args, **kwargs)
+
+    return expression
+
+
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` evaluated once.
 

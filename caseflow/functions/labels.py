@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from caseflow.functions.columns import ColumnOrName, bind
+from caseflow.functions.columns import ColumnOrName, bind, built_once
 from caseflow.functions.text import strip_accents, trim_space, trimmed_text
 
 # Labels shown where a value is missing or outside the office's area.
@@ -27,6 +27,7 @@ _PLACE_CODE = r"(?U)\A[Mm][0-9]+\s*[-–—:]\s*"
 _LEADING_YEAR = r"(?U)\A[0-9]{4}\s*[-–]\s*+(?!\z)"
 
 
+@built_once
 def title_es(text: ColumnOrName) -> Column:
     """Spanish title case; null for null or blank text. White space, '/' and '-' separate words and stay."""
     phrases = F.regexp_extract_all(F.lower(trimmed_text(text)), F.lit(_PHRASE), 0)
@@ -47,6 +48,7 @@ def label_unit(text: ColumnOrName) -> Column:
     return F.coalesce(title_es(text), F.lit(NO_UNIT))
 
 
+@built_once
 def label_group(text: ColumnOrName) -> Column:
     """A year-and-permit label in title case, with one spelling for "no group"."""
     spelling = F.translate(F.lower(strip_accents(trim_space(text))), "_", " ")
@@ -58,6 +60,7 @@ def group_family(label: ColumnOrName) -> Column:
     return F.regexp_replace(label, _LEADING_YEAR, "")
 
 
+@built_once
 def place_key(text: ColumnOrName) -> Column:
     """A typed place without its code, accents and capitals: the key under which official spellings are listed."""
     return bind(_uncoded(text), lambda name: F.lower(strip_accents(name)))

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from caseflow.functions.columns import ColumnOrName, as_column, map_value
+from caseflow.functions.columns import ColumnOrName, as_column, built_once, map_value
 
 # The characters with Unicode's White_Space property, which is also what (?U)\s matches.
 WHITE_SPACE = (
@@ -55,11 +55,13 @@ def tidy_text(text: ColumnOrName) -> Column:
     return _empty_if_missing(text, _even_out(text))
 
 
+@built_once
 def fold_text(text: ColumnOrName) -> Column:
     """Tidy text in lower case and without accents: the key under which task names and people match."""
     return _empty_if_missing(text, F.lower(_even_out(strip_accents(text))))
 
 
+@built_once
 def canonical_key(text: ColumnOrName) -> Column:
     """Folded text reduced to words of a-z and 0-9, so that punctuation does not matter either."""
     return _empty_if_missing(text, F.trim(F.regexp_replace(F.lower(strip_accents(text)), "[^a-z0-9]+", " ")))

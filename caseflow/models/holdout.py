@@ -7,7 +7,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.settings import CASE
-from caseflow.sources.snapshots import replacement
+from caseflow.sources.snapshots import Versions
 
 SPLIT = "split_name"
 TRAIN, TEST, SCORE = "train", "test", "score"
@@ -34,6 +34,6 @@ def in_split(name: str) -> Column:
 
 def saved(model: PipelineModel, path: str) -> PipelineModel:
     """Store a model and load it again, so that what scores now is exactly what will score later."""
-    with replacement(SparkSession.active(), path) as draft:
-        model.save(draft)
-    return PipelineModel.load(path)
+    with Versions(SparkSession.active(), path).replacement() as draft:
+        model.save(draft.folder)
+    return PipelineModel.load(draft.folder)

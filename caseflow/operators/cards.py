@@ -2,22 +2,21 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.functions.labels import NO_GROUP, label_municipality, label_stage, label_unit, place_key, title_es
+from caseflow.functions.labels import label_municipality, label_stage, label_unit, place_key, title_es
 from caseflow.functions.numbers import display_number, safe_round
-from caseflow.functions.text import fold_text, has_text
+from caseflow.functions.text import fold_text
 from caseflow.functions.timestamps import format_minute
 from caseflow.operators.cases import is_counted, of_last_task
 from caseflow.operators.durations import DAYS, HOURS
+from caseflow.operators.heavy_hitters import HeavyHitters
 from caseflow.operators.joins import balanced_join
-from caseflow.operators.memo import with_memoized
-from caseflow.operators.ordering import number_rows
+from caseflow.operators.memo import sources_of, with_memoized
 from caseflow.operators.sizing import list_bytes, measured
-from caseflow.settings import CASE, POSITION, TASK_END, TASK_ORDER, TASK_START, WORK_GROUP
-
-STEP = "step_no"
+from caseflow.operators.summary import summarised_cases
+from caseflow.settings import CASE, POSITION, STEP, TASK_END, TASK_START, WORK_GROUP
 
 # The title-case labels of a staged task, each with the function and the column that make it.
 DISPLAY_LABELS = {
@@ -29,6 +28,10 @@ DISPLAY_LABELS = {
     "agrupacion": (label_stage, "agrupacion_sgc"),
     "unidad": (label_unit, "estado_sgc"),
 }
+_STEP_LABELS = {name: DISPLAY_LABELS[name] for name in ("nombre", "proceso", "estado_tarea", "agrupacion")}
+
+# The staged columns whose common spellings a task history asks for.
+HISTORY_TEXTS = sources_of(_STEP_LABELS)
 
 
 class Places(NamedTuple):
@@ -52,45 +55,22 @@ def with_municipality_label(df: DataFrame, places: Places, row_id: str = CASE) -
     return listed.withColumn("municipio", label).drop("_place", "_official")
 
 
-def dominant_labels(tasks: DataFrame, order: Column) -> DataFrame:
-    """Per case, the work group with most tasks as ``grupo`` and the unit with most tasks as ``unidad``, in one pass.
+def dominant_labels(summary: DataFrame) -> DataFrame:
+    """Per case of a case summary, the work group with most tasks as ``grupo`` and the unit with most as ``unidad``."""
+    return summarised_cases(summary).select(CASE, *_dominant())
 
-    A tie of groups goes to the last task's group, leader or not. A tie of units goes to the one seen first, and a
-    case with no unit gets its last stage. Tasks are counted per group and unit before a case is brought together.
-    """
-    group = F.col(WORK_GROUP)
-    of_case, of_group, of_unit = (Window.partitionBy(CASE, *more) for more in ((), [WORK_GROUP], ["unit"]))
-    tallies = (
-        tasks.groupBy(CASE, WORK_GROUP, "estado_sgc")
-        .agg(
-            F.count("*").alias("votes"),
-            F.min(order).alias("first_seen"),
-            F.max(F.struct(order.alias("order"), WORK_GROUP, "agrupacion_sgc")).alias("last_task"),
-        )
-        .withColumns({"unit": title_es("estado_sgc"), "last_task": F.max("last_task").over(of_case)})
-        .withColumn("group_votes", F.sum("votes").over(of_group))
-        .withColumn("unit_votes", F.sum("votes").over(of_unit))
-    )
-    # Among the leaders, these pick the first and the last name. They agree only if there is one leader.
-    voted, last_task = has_text(group) & (group != NO_GROUP), F.max("last_task")
-    first_leader = F.min_by(group, F.when(voted, F.struct(-F.col("group_votes"), group)))
-    last_leader = F.max_by(group, F.when(voted, F.struct("group_votes", group)))
-    unit = F.min_by("unit", F.when(F.isnotnull("unit"), F.struct(-F.col("unit_votes"), "first_seen")))
-    return (
-        tallies.groupBy(CASE)
-        .agg(
-            F.when(first_leader != last_leader, last_task[WORK_GROUP]).otherwise(first_leader).alias("grupo"),
-            F.coalesce(unit, title_es(last_task["agrupacion_sgc"])).alias("unidad"),
-        )
-        .fillna(NO_GROUP, ["grupo"])
-    )
+
+def _dominant() -> list[Column]:
+    """A case with no unit gets its last stage."""
+    return [F.col("grupo"), F.coalesce("unit", title_es("agrupacion_sgc")).alias("unidad")]
 
 
-def card_fields(cases: DataFrame, places: Places) -> DataFrame:
-    """What a card takes from the case mart alone, labelled and rounded."""
+def card_fields(cases: DataFrame, places: Places, *labels: Column) -> DataFrame:
+    """What a card takes from the case mart, labelled and rounded, and any further ``labels``."""
     return with_municipality_label(cases, places).select(
         CASE,
         "municipio",
+        *labels,
         title_es("clasificacion_permiso").alias("clase"),
         title_es("estado_tramite").alias("estado"),
         "n_tareas",
@@ -103,16 +83,9 @@ def card_fields(cases: DataFrame, places: Places) -> DataFrame:
     )
 
 
-def case_cards(cases: DataFrame, dominant: DataFrame, places: Places) -> DataFrame:
-    """One card per case of the case mart, with its dominant ``grupo`` and ``unidad``."""
-    fields = card_fields(cases, places)
-    details = fields.drop(CASE, "municipio").columns
-    return fields.join(dominant, CASE, "left").select(CASE, "municipio", "grupo", "unidad", *details)
-
-
-def with_step_numbers(tasks: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
-    """Number each case's tasks from 1. A case of any size is spread over many tasks."""
-    return number_rows(tasks, TASK_ORDER, STEP, within=[CASE], keys_from=keys_from)
+def case_cards(summary: DataFrame, places: Places) -> DataFrame:
+    """One card per case of a case summary."""
+    return card_fields(summarised_cases(summary), places, *_dominant())
 
 
 def step_figures() -> dict[str, Column]:
@@ -126,14 +99,13 @@ def step_figures() -> dict[str, Column]:
     }
 
 
-def task_history(steps: DataFrame, spellings_from: DataFrame | None = None) -> DataFrame:
+def task_history(steps: DataFrame, common: HeavyHitters | None = None) -> DataFrame:
     """Numbered mart tasks with their work group, formatted for the detail card.
 
-    Common spellings are labelled once. They are looked for in ``spellings_from``, if given.
+    ``common`` are the heavy hitters of the ``HISTORY_TEXTS``, if they are known.
     """
     shown = ("nombre", "inicio", "fin", "horas", "dias", "grupo", "agrupacion", "proceso", "contada", "estado_tarea")
-    labels = {name: label for name, label in DISPLAY_LABELS.items() if name in shown}
-    labelled = with_memoized(steps, labels, spellings_from)
+    labelled = with_memoized(steps, _STEP_LABELS, common)
     return labelled.withColumns({**step_figures(), "grupo": F.col(WORK_GROUP)}).select(CASE, STEP, POSITION, *shown)
 
 

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 
 from caseflow.functions.labels import label_stage, title_es
 from caseflow.operators import cards, kpis
-from caseflow.operators.cards import STEP
-from caseflow.operators.cases import COUNTED_FLAG, POINT_COLUMNS, ROLLED_UP_COLUMNS, case_mart
 from caseflow.operators.dictionaries import Dictionaries, Feed, Scan
-from caseflow.operators.durations import DAYS, HOURS
 from caseflow.operators.quality import QualityError
-from caseflow.settings import CASE, POSITION, TASK_END, TASK_START, WORK_GROUP
+from caseflow.operators.steps import IS_LAST
+from caseflow.operators.summary import CARD_ATTRIBUTES, SUMMARISED_COLUMNS, case_summary
+from caseflow.settings import CASE, POSITION, STEP, TASK_END, TASK_START, WORK_GROUP
 from caseflow.sources.workspace import materialize
 
 # The dictionary that codes each text. Cases and tasks share 'g' and 'a'.
@@ -34,7 +33,7 @@ STEP_FEEDS = {
 }
 _GROUP_FEEDS = {"ranked_group": Feed("g")}
 
-_STEP_COLUMNS = (CASE, STEP, POSITION, TASK_START, TASK_END, HOURS, DAYS, COUNTED_FLAG, "estado_sgc", *STEP_FEEDS)
+_STEP_COLUMNS = tuple(dict.fromkeys([*SUMMARISED_COLUMNS, POSITION, TASK_START, TASK_END, *STEP_FEEDS]))
 
 
 @dataclass(frozen=True)
@@ -46,34 +45,38 @@ class Dashboard:
 
     steps: DataFrame
     n_steps: int
-    case_mart: DataFrame
     places: cards.Places
 
     @classmethod
-    def of(cls, steps: DataFrame, n_tasks: int, places: cards.Places, cases: DataFrame | None = None) -> "Dashboard":
-        """Compute the steps once, and from them the cases unless given. There must be one step for each task."""
-        columns = dict.fromkeys([*_STEP_COLUMNS, *(ROLLED_UP_COLUMNS if cases is None else POINT_COLUMNS)])
+    def of(cls, steps: DataFrame, n_tasks: int, places: cards.Places) -> "Dashboard":
+        """Compute the steps once. There must be one for each task."""
+        only_for_cards = (name for name in CARD_ATTRIBUTES if name not in _STEP_COLUMNS)
+        of_last_step = (F.when(F.col(IS_LAST), F.col(name)).alias(name) for name in only_for_cards)
         written = Observation()
-        steps = materialize(steps.select(*columns).observe(written, F.count("*").alias("n")))
+        steps = materialize(steps.select(*_STEP_COLUMNS, *of_last_step).observe(written, F.count("*").alias("n")))
         if written.get["n"] != n_tasks:
             raise QualityError(f"attaching work groups turned {n_tasks} rows into {written.get['n']}")
-        return cls(steps, n_tasks, materialize(case_mart(steps)) if cases is None else cases, places)
+        return cls(steps, n_tasks, places)
+
+    @cached_property
+    def summary(self) -> DataFrame:
+        """The case summary, from which the cards, the work groups and the headline figures all come."""
+        return materialize(case_summary(self.steps))
 
     @cached_property
     def case_cards(self) -> DataFrame:
         """One formatted row per case."""
-        dominant = cards.dominant_labels(self.steps, F.col(STEP))
-        return materialize(cards.case_cards(self.case_mart, dominant, self.places))
+        return materialize(cards.case_cards(self.summary, self.places))
 
     @cached_property
     def group_stats(self) -> DataFrame:
         """The ranked work groups."""
-        return kpis.group_stats(self.steps)
+        return kpis.group_stats(self.summary)
 
     @property
     def headline_kpis(self) -> DataFrame:
         """The one row of headline figures."""
-        return kpis.headline_kpis(self.case_mart, self.group_stats.select("g"), self.places)
+        return kpis.headline_kpis(self.summary, self.places)
 
     @cached_property
     def dictionaries(self) -> Dictionaries:

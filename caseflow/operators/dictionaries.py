@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from caseflow.functions.text import trim_space
 from caseflow.operators.joins import balanced_join, union_all
 from caseflow.operators.ordering import number_rows
+from caseflow.operators.sizing import unsplit_if_small
 from caseflow.sources.workspace import materialize
 
 _ENTRY = ["dictionary_name", "label"]
@@ -45,11 +46,13 @@ class Dictionaries:
     @classmethod
     def from_scans(cls, scans: Sequence[Scan]) -> "Dictionaries":
         """Code the trimmed, non-blank labels from 0 in the order in which the scans, one after another, meet them."""
-        sightings = materialize(union_all([_first_sightings(scan, turn) for turn, scan in enumerate(scans)]))
+        in_turn = [_first_sightings(scan, turn) for turn, scan in enumerate(scans)]
+        sightings = unsplit_if_small(materialize(union_all(in_turn)))
         firsts = sightings.where(F.col("label") != "").groupBy(*_ENTRY).agg(F.min("seen").alias("seen"))
         numbered = number_rows(firsts, ["seen", "label"], "number", within=["dictionary_name"])
         codes = numbered.select(*_ENTRY, (F.col("number") - 1).cast("int").alias("code"))
-        return cls(materialize(balanced_join(sightings.drop("seen"), codes, _ENTRY, "inner", row_id=["text"])))
+        coded = balanced_join(sightings.drop("seen"), codes, _ENTRY, "inner", row_id=["text"])
+        return cls(unsplit_if_small(materialize(coded)))
 
     @property
     def entries(self) -> DataFrame:

@@ -1,8 +1,7 @@
 """Joins that stay balanced when one key holds a large share of all rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,9 +51,18 @@ def balanced_join(
         rows = _salted(rows, hot_keys, key_hash, F.pmod(F.hash(*row_id), salts))
         facts = _salted(facts, hot_keys, key_hash, F.explode(F.sequence(F.lit(0), salts - 1)))
         keys.append("_salt")
-    renamed = {key: f"_matched_{key}" for key in keys}
-    same_key = reduce(and_, (F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()))
-    return rows.join(facts.withColumnsRenamed(renamed), same_key, how).drop("_salt", *renamed.values())
+    return _joined(rows, facts, dict.fromkeys(keys, "<=>"), how).drop("_salt")
+
+
+def co_located_join(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left join of two tables that are bucketed alike by the first key. Null matches null only in the other keys."""
+    return _joined(rows, facts.hint("merge"), dict.fromkeys(keys, "<=>") | {keys[0]: "="}, "left")
+
+
+def _joined(rows: DataFrame, facts: DataFrame, comparisons: Mapping[str, str], how: str) -> DataFrame:
+    renamed = {key: f"_matched_{key}" for key in comparisons}
+    same_key = " AND ".join(f"`{key}` {equals} `{renamed[key]}`" for key, equals in comparisons.items())
+    return rows.join(facts.withColumnsRenamed(renamed), F.expr(same_key), how).drop(*renamed.values())
 
 
 def _hot_keys(sizes: DataFrame) -> DataFrame:

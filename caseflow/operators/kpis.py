@@ -8,10 +8,10 @@ from caseflow.functions.numbers import DURATION, exact_mean, exact_ratio, total_
 from caseflow.functions.text import fold_text
 from caseflow.operators import work_groups
 from caseflow.operators.cards import Places, with_municipality_label
-from caseflow.operators.cases import case_mart, is_counted, valid_point
-from caseflow.operators.durations import DAYS, HOURS, is_timed
-from caseflow.operators.joins import union_all
+from caseflow.operators.cases import case_mart, is_counted
+from caseflow.operators.durations import HOURS, is_timed
 from caseflow.operators.ordering import top_ranked
+from caseflow.operators.summary import TIME_SUMS, stands_for_case
 from caseflow.settings import CASE, ROW, TASK_NAME, TASK_START, WORK_GROUP
 from caseflow.sources.workspace import materialize
 
@@ -46,44 +46,38 @@ def case_profile(cases: DataFrame) -> DataFrame:
     )
 
 
-def headline_kpis(cases: DataFrame, groups: DataFrame, places: Places) -> DataFrame:
-    """The dashboard's one row of headline figures. ``groups`` has one column with the work groups that occur."""
-    of_cases = with_municipality_label(cases, places).agg(
-        F.count("*").alias("n"),
-        F.count("latitud").alias("gps"),
-        F.countDistinct("municipio").alias("mun"),
-        exact_mean(CASE_DAYS).alias("avg_d"),
-        exact_mean("horas_habiles_sgc").alias("avg_h"),
-        F.coalesce(F.sum("n_tareas"), F.lit(0)).alias("nt"),
+def headline_kpis(summary: DataFrame, places: Places) -> DataFrame:
+    """The dashboard's one row of headline figures, from one pass over a case summary."""
+    means = {"avg_d": CASE_DAYS, "avg_h": "horas_habiles_sgc"}
+    of_case = {name: F.when(stands_for_case(), F.col(name)) for name in (CASE, "latitud", *means.values())}
+    cells = summary.groupBy(WORK_GROUP, "municipio").agg(
+        F.sum("n_tasks").alias("n_tasks"),
+        *(F.count(value).alias(f"n_{name}") for name, value in of_case.items()),
+        *(F.sum(of_case[name]).alias(name) for name in means.values()),
     )
-    of_groups = groups.toDF("g").distinct().agg(F.count_if(F.col("g") != NO_GROUP).alias("ng"))
-    halves = union_all([of_cases, of_groups])
-    return halves.agg(*(F.max(name).alias(name) for name in halves.columns))
-
-
-def group_stats(tasks: DataFrame) -> DataFrame:
-    """Work groups ranked by the cases they touch, with tasks, located cases and mean time of all and counted tasks."""
-    measures = {
-        "ah": F.col(HOURS),
-        "ad": F.col(DAYS),
-        "ahs": F.when(is_counted(), F.col(HOURS)),
-        "ads": F.when(is_counted(), F.col(DAYS)),
-    }
-    per_case = tasks.groupBy(F.col(WORK_GROUP).alias("g"), CASE).agg(
-        F.count("*").alias("nt"),
-        F.bool_or(F.isnotnull(CASE) & valid_point().isNotNull()).alias("is_located"),
-        *(F.sum(value).alias(name) for name, value in measures.items()),
-        *(F.count(value).alias(f"n_{name}") for name, value in measures.items()),
+
+    def total(name: str) -> Column:
+        return F.coalesce(F.sum(name), F.lit(0))
+
+    return with_municipality_label(cells, places, row_id=WORK_GROUP).agg(
+        total(f"n_{CASE}").alias("n"),
+        total("n_latitud").alias("gps"),
+        F.countDistinct(F.when(F.col(f"n_{CASE}") > 0, F.col("municipio"))).alias("mun"),
+        *(exact_ratio(F.sum(name), total(f"n_{name}")).alias(mean) for mean, name in means.items()),
+        total("n_tasks").alias("nt"),
+        F.countDistinct(F.nullif(WORK_GROUP, F.lit(NO_GROUP))).alias("ng"),
     )
-    totals = (
-        per_case.withColumn("is_located", F.bool_or("is_located").over(Window.partitionBy(CASE)))
-        .groupBy("g")
-        .agg(
-            F.sum("nt").alias("nt"),
-            F.count(CASE).alias("ntr"),
-            F.count_if("is_located").alias("gps"),
-            *(exact_ratio(F.sum(name), F.sum(f"n_{name}")).alias(name) for name in measures),
-        )
+
+
+def group_stats(summary: DataFrame) -> DataFrame:
+    """The work groups of a case summary, ranked by the cases they touch, with their tasks and mean times."""
+    means = dict(zip(("ah", "ad", "ahs", "ads"), TIME_SUMS, strict=True))
+    in_new_case = F.col("opens_group") & F.isnotnull(CASE)
+    totals = summary.groupBy(F.col(WORK_GROUP).alias("g")).agg(
+        F.sum("n_tasks").alias("nt"),
+        F.count_if(in_new_case).alias("ntr"),
+        F.count_if(in_new_case & F.isnotnull("latitud")).alias("gps"),
+        *(exact_ratio(F.sum(name), F.sum(f"n_{name}")).alias(mean) for mean, name in means.items()),
     )
     return work_groups.rank_groups(materialize(totals), "ntr", "g")
 

@@ -6,34 +6,35 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# These two bound the broadcast memo to a few megabytes.
-_ROWS_LOOKED_AT = 4_096
-_MAX_LENGTH = 200
+from caseflow.operators.heavy_hitters import HeavyHitters, heavy_hitters
 
 # New columns by name, each as a function and the text column that it is applied to.
 Derived = Mapping[str, tuple[Callable[[str], Column], str]]
 
 
-def with_memoized(df: DataFrame, derived: Derived, spellings_from: DataFrame | None = None) -> DataFrame:
+def sources_of(derived: Derived) -> tuple[str, ...]:
+    """The text columns that the ``derived`` ones are made from."""
+    return tuple(dict.fromkeys(source for _, source in derived.values()))
+
+
+def with_memoized(df: DataFrame, derived: Derived, common: HeavyHitters | None = None) -> DataFrame:
     """Add or replace the ``derived`` columns. Every function sees the columns as they were before.
 
-    The spellings in the first rows make a memo that all rows are joined to; if ``df`` is costly to compute, pass a
-    cheaper frame as ``spellings_from``. A spelling that the memo lacks, and every row of a stream, is computed in
-    place, so the memo changes only the speed.
+    The heavy hitters of each source column make a memo, of bounded size, that all rows are joined to. Pass them as
+    ``common`` if they are known, to save a scan. A spelling that the memo lacks, and every row of a stream, is
+    computed in place, so the memo changes only the speed.
     """
     values = {name: function(source) for name, (function, source) in derived.items()}
     if df.isStreaming:
         return df.withColumns(values)
-    sources = sorted({source for _, source in derived.values()})
-    head = (df if spellings_from is None else spellings_from).select(*sources).take(_ROWS_LOOKED_AT)
+    common = common or heavy_hitters(df, sources_of(derived))
     joined, remembered = df, {}
-    for source in sources:
+    for source in sources_of(derived):
         names = [name for name in derived if derived[name][1] == source]
-        spellings = sorted(text for text in {row[source] for row in head} - {None} if len(text) <= _MAX_LENGTH)
-        memo = df.sparkSession.createDataFrame(pa.table({source: pa.array(spellings, pa.string())}))
+        memo = df.sparkSession.createDataFrame(pa.table({source: pa.array(common.spellings[source], pa.string())}))
         key = f"_spelling_{source}"
         memo = memo.select(F.col(source).alias(key), *(values[name].alias(f"_memo_{name}") for name in names))
         joined = joined.join(F.broadcast(memo), F.col(source) == F.col(key), "left")
         remembered |= {name: F.when(F.isnull(key), values[name]).otherwise(F.col(f"_memo_{name}")) for name in names}
     # The functions cannot be fused with a join, so they follow all the joins and each row is copied only once.
-    return joined.withColumns(remembered).select(*dict.fromkeys([*df.columns, *derived]))
+    return joined.withColumns(remembered).selectExpr(*(f"`{name}`" for name in dict.fromkeys([*df.columns, *derived])))

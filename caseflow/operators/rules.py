@@ -2,16 +2,23 @@
 
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.functions.columns import constant
+from caseflow.operators.fragments import gram_index, matches_by_join, with_hashed_index
 from caseflow.operators.joins import balanced_join
-from caseflow.operators.sizing import list_bytes, measured
+from caseflow.operators.sizing import fits_broadcast, measured, row_bytes, unsplit_if_small
 from caseflow.settings import TASK_NAME
+from caseflow.sources.workspace import materialize
 
-MAX_INLINE_FRAGMENTS = 200
+
+class _Sizes(NamedTuple):
+    n_bytes: int
+    n_fragments: int
+    fragment_bytes: int
 
 
 def _strongest(applies: Column | bool = True) -> Column:
@@ -27,34 +34,37 @@ class RuleSet:
 
     def of_kind(self, *kinds: str) -> DataFrame:
         """The rules of these kinds."""
-        return self.table.where(F.col("rule_kind").isin(*kinds))
+        return self._rules.where(F.col("rule_kind").isin(*kinds))
 
     def with_exact_matches(self, tasks: DataFrame) -> DataFrame:
         """Add the groups ``_override`` and ``_fallback`` for the task's name, and ``_by_process`` as a map."""
         kind = F.col("rule_kind")
         process = F.when(kind == "process", F.col("process_key")).alias("process")
-        winners = self.table.groupBy(F.col("task_key").alias(TASK_NAME), kind, process).agg(_strongest().alias("group"))
+        by_kind = self._rules.groupBy(F.col("task_key").alias(TASK_NAME), kind, process)
+        winners = by_kind.agg(_strongest().alias("group"))
         in_process = F.when(F.isnotnull("process"), F.struct("process", "group"))
         by_name = winners.groupBy(TASK_NAME).agg(
             *(F.max(F.when(kind == name, F.col("group"))).alias(f"_{name}") for name in ("override", "fallback")),
             F.map_from_entries(F.collect_list(in_process)).alias("_by_process"),
         )
-        return balanced_join(tasks, by_name, [TASK_NAME], facts_bytes=self._n_bytes)
+        return balanced_join(tasks, by_name, [TASK_NAME], facts_bytes=self._sizes.n_bytes)
 
     def with_fragment_match(self, tasks: DataFrame) -> tuple[DataFrame, Column]:
         """The tasks, and on them the group of the strongest 'contains' rule whose key occurs in the name.
 
-        A short list, or any list for a stream, is searched in place. A long one is joined to the distinct names.
+        Batches and streams probe the same index in place. One too large to broadcast, which takes some hundred
+        thousand rules, is joined to the distinct names instead; a stream must then be classified in ``foreachBatch``.
         """
-        fragments = self.of_kind("contains")
-        in_order = fragments.orderBy("rule_id").select("task_key", "work_group")
-        listed = in_order.collect() if tasks.isStreaming else in_order.take(MAX_INLINE_FRAGMENTS + 1)
-        if tasks.isStreaming or len(listed) <= MAX_INLINE_FRAGMENTS:
-            matches = F.filter(constant(listed, "array<array<string>>"), lambda rule: F.contains(TASK_NAME, rule[0]))
-            return tasks, F.get(matches, 0)[1]
-        names = _substrings(tasks.select(TASK_NAME).distinct(), fragments, "task_key")
-        groups = names.join(fragments, "task_key").groupBy(TASK_NAME).agg(_strongest().alias("_contained"))
-        return balanced_join(tasks, measured(groups), [TASK_NAME]), F.col("_contained")
+        rules = self.of_kind("contains").selectExpr("task_key AS fragment", "struct(rule_id, work_group) AS outcome")
+        index = gram_index(rules)
+        if fits_broadcast(index, self._sizes.fragment_bytes):
+            indexed, strongest = with_hashed_index(tasks, TASK_NAME, index, self._sizes.n_fragments)
+            return indexed, strongest["work_group"]
+        if tasks.isStreaming:
+            raise ValueError(f"{self._sizes.n_fragments} fragment rules are too many to match outside foreachBatch")
+        matches = matches_by_join(tasks, TASK_NAME, materialize(index))
+        groups = measured(matches.select(TASK_NAME, F.col("outcome.work_group").alias("_contained")))
+        return balanced_join(tasks, groups, [TASK_NAME]), F.col("_contained")
 
     def nearest(self, names: DataFrame, max_edits: int) -> DataFrame:
         """For each name within ``max_edits`` of an exact-name rule: ``rule_id``, ``work_group`` and ``n_edits``.
@@ -77,8 +87,14 @@ class RuleSet:
         )
 
     @cached_property
-    def _n_bytes(self) -> int:
-        return list_bytes(self.table)
+    def _rules(self) -> DataFrame:
+        return unsplit_if_small(self.table)
+
+    @cached_property
+    def _sizes(self) -> _Sizes:
+        of_fragment = F.when(F.col("rule_kind") == "contains", row_bytes(self.table))
+        (sizes,) = self._rules.agg(F.sum(row_bytes(self.table)), F.count(of_fragment), F.sum(of_fragment)).collect()
+        return _Sizes(*(size or 0 for size in sizes))
 
 
 def _substrings(names: DataFrame, keys: DataFrame, key: str) -> DataFrame:

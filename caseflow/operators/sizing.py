@@ -21,9 +21,19 @@ _ESTIMATE_MARGIN = 8
 _BYTES_PER_ROW = 64
 
 
+def row_bytes(df: DataFrame) -> Column:
+    """The size in memory of a row of texts and numbers."""
+    return F.octet_length(F.concat_ws("", *df.columns)) + _BYTES_PER_ROW
+
+
 def list_bytes(df: DataFrame) -> int:
     """The size in memory of a list of texts and numbers, measured by one scan."""
-    return df.agg(F.sum(F.octet_length(F.concat_ws("", *df.columns)) + _BYTES_PER_ROW)).first()[0] or 0
+    return unsplit_if_small(df).agg(F.sum(row_bytes(df))).collect()[0][0] or 0
+
+
+def unsplit_if_small(df: DataFrame) -> DataFrame:
+    """A stored table of a few megabytes as one partition, so that grouping or sorting it starts no shuffle."""
+    return df.coalesce(1) if estimated_bytes(df) * _ESTIMATE_MARGIN <= MAX_BROADCAST_BYTES else df
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -77,13 +87,6 @@ def large_keys(df: DataFrame, keys: Sequence[Column | str], row_id: Sequence[str
     )
 
 
-def crowded_keys(df: DataFrame, key: str, max_rows: int) -> Column | None:
-    """Whether a row's key has more than about ``max_rows`` rows; None if no key has."""
-    crowded = large_keys(df, [F.xxhash64(key)]).where(F.col("n_rows") > max_rows)
-    hashes = [row[0] for row in crowded.orderBy(F.desc("n_rows")).take(MAX_SPLIT_KEYS)]
-    return F.xxhash64(key).isin(hashes) if hashes else None
-
-
 def has_hot_key(df: DataFrame, keys: Sequence[str]) -> bool:
     """Whether some key is both large and more than a quarter of what one task of a shuffle should get."""
     largest = large_keys(df, keys).agg(F.max("n_rows")).first()[0]

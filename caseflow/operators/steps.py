@@ -1,41 +1,59 @@
-"""Everything that a task needs from the other tasks of its case, in one shuffle."""
+"""Everything that a task needs from the other tasks of its case.
+
+For cases that lie whole in a partition these are windows and joins without a shuffle. The crowded ones take salted
+joins and sliced windows to the same result.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caseflow.operators.cards import STEP, with_step_numbers
 from caseflow.operators.cases import ANCHOR, milestone, task_mart, with_counted_flag
-from caseflow.operators.sizing import crowded_keys
-from caseflow.operators.work_groups import group_of_first_row, with_mapped_group
-from caseflow.settings import CASE, TASK_ORDER, WORK_GROUP
+from caseflow.operators.heavy_hitters import HeavyHitters
+from caseflow.operators.layout import ByCase, CaseLayout
+from caseflow.operators.ordering import number_rows
+from caseflow.operators.rules import RuleSet
+from caseflow.operators.work_groups import assign_groups, group_of_first_row, with_mapped_group
+from caseflow.settings import CASE, STEP, TASK_ORDER, WORK_GROUP
 from caseflow.sources.workspace import materialize
 
-# One task sorts a case of up to this many rows in about a second.
-MAX_WHOLE_CASE_ROWS = 200_000
-
-
-def case_steps(classified: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
-    """Classified tasks with the columns of the task mart, their mapped work group and their ``step_no``.
-
-    Ordinary cases are partitioned by case once, and all three are windows there. The few cases too large for that
-    are set aside, and take salted joins and sliced windows. They are looked for in ``keys_from``, if given.
-    """
-    is_crowded = crowded_keys(classified if keys_from is None else keys_from, CASE, MAX_WHOLE_CASE_ROWS)
-    if is_crowded is None:
-        return _by_windows(classified)
-    crowded = materialize(classified.where(is_crowded))
-    spread = with_step_numbers(task_mart(with_mapped_group(crowded)), keys_from=crowded)
-    return _by_windows(classified.where(~is_crowded)).unionByName(spread)
-
-
-def _by_windows(classified: DataFrame) -> DataFrame:
-    whole_case = Window.partitionBy(CASE)
-    in_order = whole_case.orderBy(*map(F.asc_nulls_last, TASK_ORDER))
-    return (
-        classified.withColumn(ANCHOR, F.when(F.isnotnull(CASE), milestone()))
-        .repartition(CASE)
-        .withColumn(WORK_GROUP, group_of_first_row())
-        .withColumn(ANCHOR, F.min(ANCHOR).over(whole_case)["position"])
-        .withColumn(STEP, F.row_number().over(in_order).cast("bigint"))
-        .transform(with_counted_flag)
+IS_LAST = "is_last_step"
+
+
+def case_steps(classified: DataFrame, layout: CaseLayout) -> ByCase:
+    """Classified tasks with their mapped work group, the columns of the task mart and their step, in one shuffle."""
+    grouped = layout.arrange(classified).transform(
+        lambda whole: whole.withColumn(WORK_GROUP, group_of_first_row()),
+        lambda crowded: materialize(with_mapped_group(crowded)),
+    )
+    return numbered_steps(counted_tasks(grouped))
+
+
+def counted_tasks(tasks: ByCase) -> ByCase:
+    """The tasks with the columns that the task mart adds."""
+    anchor = F.min(F.when(F.isnotnull(CASE), milestone())).over(Window.partitionBy(CASE))["position"]
+    return tasks.transform(lambda whole: with_counted_flag(whole.withColumn(ANCHOR, anchor)), task_mart)
+
+
+def mapped_tasks(tasks: ByCase, group_map: ByCase, rules: RuleSet, common: HeavyHitters | None = None) -> ByCase:
+    """:func:`assign_groups` from a map in the same layout, bucket by bucket."""
+    if group_map.layout != tasks.layout:
+        group_map = tasks.layout.arrange(group_map.rows)
+    return tasks.transform(
+        lambda whole: assign_groups(whole, rules, group_map.whole, common, co_located=True),
+        lambda crowded: assign_groups(crowded, rules, group_map.crowded, common),
     )
+
+
+def numbered_steps(tasks: ByCase) -> ByCase:
+    """The tasks with their ``step_no`` from 1 within the case, and whether each ``is_last_step``."""
+    in_order = Window.partitionBy(CASE).orderBy(*map(F.asc_nulls_last, TASK_ORDER))
+    by_window = {STEP: F.row_number().over(in_order).cast("bigint"), IS_LAST: F.lead(F.lit(1)).over(in_order).isNull()}
+    return tasks.transform(lambda whole: whole.withColumns(by_window), _numbered_in_slices)
+
+
+def _numbered_in_slices(crowded: DataFrame) -> DataFrame:
+    crowded = materialize(crowded)
+    # A layout names a bounded number of crowded cases.
+    lengths = F.broadcast(crowded.groupBy(F.col(CASE).alias("_case")).agg(F.count("*").alias("_n_steps")))
+    numbered = number_rows(crowded, TASK_ORDER, STEP, within=[CASE]).join(lengths, F.col(CASE).eqNullSafe(F.col("_case")))
+    return numbered.withColumn(IS_LAST, F.col(STEP) == F.col("_n_steps")).drop("_case", "_n_steps")

@@ -3,14 +3,15 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caseflow.functions.columns import ColumnOrName, bind, fenced, map_value
+from caseflow.functions.columns import ColumnOrName, bind, built_once, fenced, map_value
 from caseflow.functions.labels import NO_GROUP
 from caseflow.functions.text import canonical_key, fold_text, has_text, tidy_text
-from caseflow.operators.joins import balanced_join
-from caseflow.operators.memo import with_memoized
+from caseflow.operators.heavy_hitters import HeavyHitters
+from caseflow.operators.joins import balanced_join, co_located_join
+from caseflow.operators.memo import sources_of, with_memoized
 from caseflow.operators.ordering import number_rows
 from caseflow.operators.rules import RuleSet
-from caseflow.operators.sizing import has_hot_key, list_bytes
+from caseflow.operators.sizing import has_hot_key, list_bytes, unsplit_if_small
 from caseflow.operators.staging import stage_tasks
 from caseflow.settings import CASE, EMPLOYEE, POSITION, ROW, TASK_KEY, TASK_NAME, WORK_GROUP
 from caseflow.sources.workspace import materialize
@@ -40,6 +41,7 @@ SIGNING_TASK = "firmas"
 UNDECIDED = "none"
 
 
+@built_once
 def normalize_group(unit: ColumnOrName) -> Column:
     """The official group that a unit's spelling stands for. An unknown unit passes through tidied; blank is null."""
 
@@ -57,24 +59,32 @@ def normalize_group(unit: ColumnOrName) -> Column:
     )
 
 
+_RULE_INPUTS = {TASK_NAME: (fold_text, "tarea_nombre"), "_unit": (normalize_group, "estado_sgc")}
+
+# The staged columns whose common spellings classification asks for.
+CLASSIFIED_TEXTS = sources_of(_RULE_INPUTS)
+
+
 def with_task_key(tasks: DataFrame) -> DataFrame:
     """Add the folded task name, the last part of a task's key, unless it is there already."""
     return tasks if TASK_NAME in tasks.columns else tasks.withColumn(TASK_NAME, fold_text("tarea_nombre"))
 
 
-def _with_rule_inputs(tasks: DataFrame) -> DataFrame:
+def _with_rule_inputs(tasks: DataFrame, common: HeavyHitters | None) -> DataFrame:
     """Add the folded task name and the unit's official group, unless they are there already."""
-    derived = {TASK_NAME: (fold_text, "tarea_nombre"), "_unit": (normalize_group, "estado_sgc")}
-    return tasks if "_unit" in tasks.columns else with_memoized(tasks.drop(TASK_NAME), derived)
+    return tasks if "_unit" in tasks.columns else with_memoized(tasks.drop(TASK_NAME), _RULE_INPUTS, common)
 
 
-def classify_work_group(tasks: DataFrame, rules: RuleSet, signers: DataFrame | None = None) -> DataFrame:
+def classify_work_group(
+    tasks: DataFrame, rules: RuleSet, signers: DataFrame | None = None, common: HeavyHitters | None = None
+) -> DataFrame:
     """Add each staged task's work group and ``decided_by``, the first step of the cascade that gave one.
 
     With ``signers`` the tasks must still have their employee, who is dropped here. Without, that step is skipped.
+    ``common`` are the heavy hitters of the ``CLASSIFIED_TEXTS``, if they are known.
     """
-    keyed = _with_rule_inputs(tasks)
-    matched, by_fragment = rules.with_fragment_match(keyed)
+    keyed = _with_rule_inputs(tasks, common)
+    matched, by_fragment = rules.with_fragment_match(_with_signer_group(rules.with_exact_matches(keyed), signers))
     by_process = bind(canonical_key("proceso_tarea"), lambda process: F.try_element_at("_by_process", process))
     steps = {
         "override": F.col("_override"),
@@ -93,17 +103,16 @@ def classify_work_group(tasks: DataFrame, rules: RuleSet, signers: DataFrame | N
         # Only these two steps search the text. The others read a column, which needs no interpreted lambda.
         return bind(steps[step], named) if step in ("contains", "process") else named(steps[step])
 
-    return (
-        _with_signer_group(rules.with_exact_matches(matched), signers)
-        .withColumn("_outcome", F.coalesce(*map(outcome, steps)))
-        .withColumns({WORK_GROUP: F.col("_outcome")[0], "decided_by": F.col("_outcome")[1]})
-        .select(*keyed.drop(EMPLOYEE, WORK_GROUP, "decided_by", "_unit").columns, WORK_GROUP, "decided_by")
-    )
+    kept = (f"`{name}`" for name in keyed.columns if name not in (EMPLOYEE, WORK_GROUP, "decided_by", "_unit"))
+    decided = matched.withColumn("_outcome", F.coalesce(*map(outcome, steps)))
+    return decided.selectExpr(*kept, f"_outcome[0] AS {WORK_GROUP}", "_outcome[1] AS decided_by")
 
 
-def classify_raw_tasks(raw: DataFrame, rules: RuleSet, signers: DataFrame) -> DataFrame:
+def classify_raw_tasks(
+    raw: DataFrame, rules: RuleSet, signers: DataFrame, common: HeavyHitters | None = None
+) -> DataFrame:
     """Stage and classify tasks that still name their employee. No personal column comes out."""
-    return classify_work_group(stage_tasks(raw, keep=[EMPLOYEE]), rules, signers)
+    return classify_work_group(stage_tasks(raw, keep=[EMPLOYEE]), rules, signers, common)
 
 
 def _with_signer_group(tasks: DataFrame, signers: DataFrame | None) -> DataFrame:
@@ -111,12 +120,17 @@ def _with_signer_group(tasks: DataFrame, signers: DataFrame | None) -> DataFrame
     if signers is None:
         return tasks.withColumn("_signer_group", F.lit(None).cast("string"))
     groups = (
-        signers.groupBy(fold_text("signer_name").alias("_signer"))
+        unsplit_if_small(signers)
+        .groupBy(fold_text("signer_name").alias("_signer"))
         .agg(F.min(F.struct("list_rank", "work_group"))["work_group"].alias("_signer_group"))
         .where(F.col("_signer") != "")
     )
-    signed = tasks.withColumn("_signer", F.when(F.col(TASK_NAME) == SIGNING_TASK, bind(F.col(EMPLOYEE), fold_text)))
-    return balanced_join(signed, groups, ["_signer"], facts_bytes=list_bytes(signers))
+    return balanced_join(tasks.withColumn("_signer", _signer()), groups, ["_signer"], facts_bytes=list_bytes(signers))
+
+
+@built_once
+def _signer() -> Column:
+    return F.when(F.col(TASK_NAME) == SIGNING_TASK, bind(F.col(EMPLOYEE), fold_text))
 
 
 def group_map_entries(classified: DataFrame) -> DataFrame:
@@ -148,24 +162,31 @@ def group_of_first_row() -> Column:
     return F.first(WORK_GROUP).over(in_input_order)
 
 
-def assign_groups(tasks: DataFrame, rules: RuleSet, lookup: DataFrame | None = None) -> DataFrame:
+def assign_groups(
+    tasks: DataFrame,
+    rules: RuleSet,
+    lookup: DataFrame | None = None,
+    common: HeavyHitters | None = None,
+    co_located: bool = False,
+) -> DataFrame:
     """Add work groups to anonymised tasks from a possibly stale map, and say whether each came ``from_map``.
 
     Tasks that the map misses or leaves blank are classified by the rules, necessarily without the signer step.
+    ``co_located`` says that tasks and map are bucketed alike by case, and that every task has a case id.
     """
     if lookup is None:
         mapped = tasks.withColumn("_mapped", F.lit(None).cast("string"))
     else:
         filled = lookup.where(has_text(WORK_GROUP)).select(*TASK_KEY, F.col(WORK_GROUP).alias("_mapped"))
-        mapped = balanced_join(_with_rule_inputs(tasks), filled, TASK_KEY)
-    return classify_work_group(mapped, rules).select(
+        mapped = (co_located_join if co_located else balanced_join)(_with_rule_inputs(tasks, common), filled, TASK_KEY)
+    return classify_work_group(mapped, rules, common=common).select(
         *tasks.columns, F.coalesce("_mapped", WORK_GROUP).alias(WORK_GROUP), F.isnotnull("_mapped").alias("from_map")
     )
 
 
 def rank_groups(totals: DataFrame, size: str, name: str) -> DataFrame:
     """Add ``rank_no``: by ``size`` descending, then by ``name``. Unknown units make the list of groups open-ended."""
-    ranked = number_rows(totals.withColumn("_negated", -F.col(size)), ["_negated", name], "rank_no")
+    ranked = number_rows(unsplit_if_small(totals).withColumn("_negated", -F.col(size)), ["_negated", name], "rank_no")
     return ranked.select(name, F.col("rank_no").cast("int"), *(other for other in totals.columns if other != name))
 
 

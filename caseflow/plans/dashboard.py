@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from caseflow.operators import cards, cases, kpis, search
 from caseflow.operators.dashboard import Dashboard
 from caseflow.operators.durations import with_business_hours
+from caseflow.operators.heavy_hitters import heavy_hitters
 from caseflow.operators.joins import balanced_join
+from caseflow.operators.layout import CaseLayout
 from caseflow.operators.sizing import measured
 from caseflow.operators.steps import case_steps
 from caseflow.operators.work_groups import classify_raw_tasks
 from caseflow.plans.inputs import Inputs, output_folder
-from caseflow.settings import CASE, WORK_GROUP
+from caseflow.settings import CASE
 from caseflow.sources import documents
 from caseflow.sources.snapshots import store
 from caseflow.sources.workspace import discarding_intermediates, materialize
@@ -25,30 +27,30 @@ SOURCES = ("gold_case_mart", "gold_task_mart")
 
 def dominant_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work group and the unit that handled most of each case."""
-    return _dominant_labels(Inputs(spark, data_dir))
+    return cards.dominant_labels(Inputs(spark, data_dir).case_summary(["agrupacion_sgc"]))
 
 
 def case_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """One display-ready row per case, located or not."""
     inputs = Inputs(spark, data_dir)
-    return cards.case_cards(inputs.case_mart, _dominant_labels(inputs), inputs.places)
+    return cards.case_cards(inputs.case_summary(), inputs.places)
 
 
 def group_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work groups ranked by the cases they touch, with their task counts and mean working time."""
-    return kpis.group_stats(Inputs(spark, data_dir).grouped_task_mart)
+    return kpis.group_stats(Inputs(spark, data_dir).case_summary(attributes=()))
 
 
 def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's headline figures."""
     inputs = Inputs(spark, data_dir)
-    return kpis.headline_kpis(inputs.case_mart, inputs.group_map.select(WORK_GROUP), inputs.places)
+    return kpis.headline_kpis(inputs.case_summary(["municipio"]), inputs.places)
 
 
 def task_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every case's tasks in order, formatted for its detail card."""
-    inputs = Inputs(spark, data_dir)
-    return cards.task_history(inputs.grouped_task_mart, spellings_from=inputs.staged_tasks)
+    inputs = Inputs(spark, data_dir, labelled_texts=cards.HISTORY_TEXTS)
+    return cards.task_history(inputs.steps.rows, inputs.heavy_hitters)
 
 
 def case_detail(
@@ -66,8 +68,9 @@ def case_detail(
     else:
         raw = raw.where(F.col("codtramite").isin(list(case_ids)))
     tasks = materialize(classify_raw_tasks(raw, inputs.rules, inputs.table("signers")))
-    steps = with_business_hours(case_steps(tasks), inputs.calendar)
-    history = cards.task_history(steps, spellings_from=tasks)
+    found = heavy_hitters(tasks, cards.HISTORY_TEXTS, key=CASE)
+    steps = with_business_hours(case_steps(tasks, CaseLayout.of(spark, found)).rows, inputs.calendar)
+    history = cards.task_history(steps, found)
     return cards.case_detail(cards.card_fields(cases.case_mart(steps), inputs.places), history)
 
 
@@ -108,9 +111,5 @@ def export_tasks_payload(spark: SparkSession, data_dir: str, out_dir: str | None
     return documents.Export.read(spark, path).coded_tasks()
 
 
-def _dominant_labels(inputs: Inputs) -> DataFrame:
-    return cards.dominant_labels(inputs.grouped_tasks, F.col(cards.STEP))
-
-
 def _dashboard(inputs: Inputs) -> Dashboard:
-    return Dashboard.of(inputs.grouped_task_mart, inputs.staged_tasks.count(), inputs.places)
+    return Dashboard.of(inputs.steps.rows, inputs.heavy_hitters.n_rows, inputs.places)

@@ -3,24 +3,22 @@
 The data folder is the raw zone. It keeps the personal columns, which classification needs, and must be guarded as such.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.functions.geometry import envelope
 from caseflow.functions.numbers import whole_number
 from caseflow.functions.projection import GRIDS, WGS84
-from caseflow.functions.text import has_text
 from caseflow.operators.geo.features import reproject_to_grid, reproject_to_wgs84
 from caseflow.operators.ingest import coerce_time_columns, conform_calendar
-from caseflow.operators.joins import balanced_join, union_all
-from caseflow.operators.sizing import list_bytes
+from caseflow.operators.joins import union_all
 from caseflow.plans.maps import LAYER_GRIDS, PUBLISHED_PROPERTIES
 from caseflow.settings import ROW
 from caseflow.sources.extract_files import read_extract
-from caseflow.sources.geojson import parse_features, read_feature_collections
+from caseflow.sources.geojson import read_feature_files
 from caseflow.sources.snapshots import write_snapshot
 from caseflow.sources.tables import SCHEMAS, empty_table
-from caseflow.sources.workspace import discarding_intermediates, materialize
+from caseflow.sources.workspace import discarding_intermediates
 
 _FROM_CSV = ("permit_tasks", "nonworking_days", "group_rules", "signers", "place_names")
 _FROM_GEOJSON = {f"{layer}_shapes": layer for layer in LAYER_GRIDS}
@@ -32,6 +30,13 @@ class WrongCrs(ValueError):
     """The coordinate system of an export is not given, not known, or not that of its coordinates."""
 
 
+def require_known_crs(crs: str | None) -> str:
+    """The coordinate system, if it is one that shapes can be converted from."""
+    if crs not in KNOWN_CRS:
+        raise WrongCrs(f"the coordinate system must be one of {', '.join(KNOWN_CRS)}, not {crs}")
+    return crs
+
+
 def import_table(
     spark: SparkSession, name: str, source: str, data_dir: str, crs: str | None = None, one_per_line: bool = False
 ) -> int:
@@ -39,42 +44,26 @@ def import_table(
 
     Columns that the export lacks are null, except that rows without a number get one, by file name and position.
     Shapes need the ``crs`` that they are in, and are converted to their table's grid. ``one_per_line`` says that
-    every line is a whole CSV row or GeoJSON Feature, so that a large file can be read by many tasks.
+    every line is a whole CSV row, whatever its quotes, or a whole GeoJSON Feature.
     """
     target = empty_table(spark, SCHEMAS[name])
     with discarding_intermediates(spark):
         if name in _FROM_GEOJSON:
             cells = _shape_cells(spark, _FROM_GEOJSON[name], source, crs, one_per_line)
         else:
-            cells = read_extract(spark, source, line_breaks_in_cells=not one_per_line)
-            if ROW in target.columns and ROW not in cells.columns:
-                cells = _numbered(cells, ROW)
+            cells = read_extract(spark, source, line_breaks_in_cells=not one_per_line, number_as="_number")
+            if ROW not in cells.columns:
+                cells = cells.withColumn(ROW, (F.col("_number") + 1).cast("string"))
         integers = [column for column, kind in target.dtypes if kind in ("int", "bigint") and column in cells.columns]
         typed = conform_calendar(cells) if name == "nonworking_days" else coerce_time_columns(cells)
         typed = typed.withColumns({column: whole_number(column) for column in integers})
         return write_snapshot(union_all([target, typed]).to(target.schema), f"{data_dir}/{name}.parquet")
 
 
-def _numbered(scan: DataFrame, name: str) -> DataFrame:
-    """Number the rows of a file scan from 1. Only a summary of each split moves; the rows stay in their tasks."""
-    split = {"_file": F.input_file_name(), "_offset": F.input_file_block_start()}
-    placed = scan.withColumns({**split, "_id": F.monotonically_increasing_id()})
-    splits = placed.groupBy(*split).agg(F.count("*").alias("n"), F.max("_id").alias("last"))
-    shift = F.sum("n").over(Window.orderBy(*split)) - F.col("last")
-    shifts = materialize(splits.select(*split, shift.alias("_shift")))
-    numbered = balanced_join(placed, shifts, list(split), row_id=["_id"], facts_bytes=list_bytes(shifts))
-    return numbered.withColumn(name, (F.col("_id") + F.col("_shift")).cast("string")).drop(*split, "_id", "_shift")
-
-
 def _shape_cells(spark: SparkSession, layer: str, source: str, crs: str | None, one_per_line: bool) -> DataFrame:
-    if crs not in KNOWN_CRS:
-        raise WrongCrs(f"the coordinate system must be one of {', '.join(KNOWN_CRS)}, not {crs}")
-    properties, grid = PUBLISHED_PROPERTIES[layer], LAYER_GRIDS[layer]
-    if one_per_line:
-        features = parse_features(spark.read.text(source).where(has_text("value")), "value", list(properties))
-    else:
-        features = read_feature_collections(spark, source, list(properties))
-    features = materialize(_numbered(features, "fid").withColumn("crs", F.lit(crs)))
+    crs, properties, grid = require_known_crs(crs), PUBLISHED_PROPERTIES[layer], LAYER_GRIDS[layer]
+    features = read_feature_files(spark, source, list(properties), one_per_line)
+    features = features.withColumns({"fid": (F.col("position") + 1).cast("string"), "crs": F.lit(crs)})
     largest = features.agg(F.max(F.greatest(*map(F.abs, envelope().values())))).first()[0]
     if largest is not None and (largest <= 180) != (crs == WGS84):
         raise WrongCrs(f"coordinates of up to {largest:g} are not in {crs}")

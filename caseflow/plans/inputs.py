@@ -1,5 +1,6 @@
 """A folder of input tables, and the relations that most jobs start from."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
@@ -9,11 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from caseflow.functions.worktime import WorkCalendar
 from caseflow.operators import cases, staging, work_groups
 from caseflow.operators.cards import Places, official_places
-from caseflow.operators.durations import with_durations
+from caseflow.operators.durations import with_business_hours, with_durations
 from caseflow.operators.extracts import Extract, delivered_extracts
+from caseflow.operators.heavy_hitters import HeavyHitters, heavy_hitters
+from caseflow.operators.layout import ByCase, CaseLayout
 from caseflow.operators.rules import RuleSet
 from caseflow.operators.steps import case_steps
-from caseflow.settings import OFFICE_SHIFT, REPORT_TIME, Shift
+from caseflow.operators.summary import CARD_ATTRIBUTES, case_summary
+from caseflow.settings import CASE, OFFICE_SHIFT, REPORT_TIME, Shift
 from caseflow.sources.tables import read_table
 from caseflow.sources.workspace import new_folder
 
@@ -25,12 +29,16 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
 
 @dataclass(frozen=True)
 class Inputs:
-    """Relations are plans, not results: each is described on first use, and a job pays only for what it selects."""
+    """Relations are plans, not results: each is described on first use, and a job pays only for what it selects.
+
+    ``labelled_texts`` are staged columns whose common spellings the job wants besides those that classification does.
+    """
 
     spark: SparkSession
     data_dir: str
     now: datetime = REPORT_TIME
     shift: Shift = OFFICE_SHIFT
+    labelled_texts: tuple[str, ...] = ()
 
     def table(self, name: str) -> DataFrame:
         """An input table."""
@@ -76,20 +84,32 @@ class Inputs:
     def case_mart(self) -> DataFrame:
         return cases.cases_from_timed(self.timed_tasks)
 
+    @cached_property
+    def heavy_hitters(self) -> HeavyHitters:
+        """The row count, common spellings and large cases of the task log, all from one narrow scan."""
+        texts = dict.fromkeys([*work_groups.CLASSIFIED_TEXTS, *self.labelled_texts])
+        return heavy_hitters(self.staged_tasks, list(texts), key=CASE)
+
+    @cached_property
+    def layout(self) -> CaseLayout:
+        return CaseLayout.of(self.spark, self.heavy_hitters)
+
     @cached_property
     def classified_tasks(self) -> DataFrame:
         """Staged tasks, each with the work group that its own cells give."""
-        return work_groups.classify_raw_tasks(self.table("permit_tasks"), self.rules, self.table("signers"))
+        raw, signers = self.table("permit_tasks"), self.table("signers")
+        return work_groups.classify_raw_tasks(raw, self.rules, signers, self.heavy_hitters)
 
     @cached_property
     def group_map(self) -> DataFrame:
         return work_groups.group_map(self.classified_tasks)
 
     @cached_property
-    def grouped_tasks(self) -> DataFrame:
-        """Staged tasks, each with its step number, its counted flag and the work group that the map holds for it."""
-        return case_steps(self.classified_tasks, keys_from=self.staged_tasks)
-
-    @cached_property
-    def grouped_task_mart(self) -> DataFrame:
-        return with_durations(self.grouped_tasks, self.calendar, self.now)
+    def steps(self) -> ByCase:
+        """Staged tasks, each with its step, working time, counted flag and the work group that the map holds for it."""
+        steps = case_steps(self.classified_tasks, self.layout)
+        return steps.transform(lambda tasks: with_business_hours(tasks, self.calendar))
+
+    def case_summary(self, attributes: Sequence[str] = CARD_ATTRIBUTES) -> DataFrame:
+        """The summary of every case with these ``attributes`` of its last task."""
+        return self.steps.transform(lambda steps: case_summary(steps, attributes)).rows

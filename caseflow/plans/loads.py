@@ -7,18 +7,28 @@ from pyspark.sql import functions as F
 
 from caseflow.functions.labels import NO_GROUP
 from caseflow.functions.timestamps import parse_mixed_timestamp
-from caseflow.operators import ingest
+from caseflow.operators import ingest, work_groups
+from caseflow.operators.extracts import in_arrival_order, rows_of
+from caseflow.operators.ingest import EXTRACT
 from caseflow.operators.staging import TASK_NAMES
 from caseflow.plans.inputs import Inputs, output_folder
 from caseflow.settings import ROW, WORK_GROUP
 from caseflow.sources import bronze
-from caseflow.sources.snapshots import store
+from caseflow.sources.case_tables import write_by_case
+from caseflow.sources.snapshots import IncompleteOutput, Versions, read_snapshot, write_table
 from caseflow.sources.tables import DATE_COLUMNS, read_table
+from caseflow.sources.workspace import discarding_intermediates, materialize
 
 log = logging.getLogger(__name__)
 
 # Where each load lies inside an output folder.
 CALENDAR, TASKS, EXTRACTS, GROUP_MAP = "bronze/calendar", "bronze/tasks", "bronze/extracts", "bronze/group_map"
+LATEST_EXTRACT = "bronze/latest_extract"
+
+_SIGHTING = (
+    "extract_id bigint, reader_name string, seen_extract_id bigint, "
+    "n_rows bigint, n_cases bigint, first_fila bigint, last_fila bigint"
+)
 
 
 def load_calendar(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -48,14 +58,52 @@ def reconcile_loads(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return bronze.reconcile_loads(listing, cells, f"{output_folder(spark, out_dir)}/{EXTRACTS}")
 
 
+def replace_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rehearse a dying writer: replace one table by each extract in two attempts, and return what readers find.
+
+    The first attempt is given up, without cleaning up, once all its rows are written. 'after_stop' reads the table
+    then, 'held' opens it then and reads it after the second attempt, and 'after_switch' opens it last.
+    """
+    inputs, path = Inputs(spark, data_dir), f"{output_folder(spark, out_dir)}/{LATEST_EXTRACT}"
+    versions, sightings = Versions(spark, path), []
+    with discarding_intermediates(spark):
+        loaded = materialize(bronze.extract_rows(inputs.table("extract_rows")))
+
+        def opened() -> DataFrame:
+            try:
+                return read_snapshot(spark, path)
+            except IncompleteOutput:
+                return loaded.limit(0)
+
+        def note(extract_id: int, reader: str, table: DataFrame) -> None:
+            found = table.agg(F.max(EXTRACT), F.count("*"), F.countDistinct("codtramite"), F.min(ROW), F.max(ROW))
+            sightings.append((extract_id, reader, *found.first()))
+
+        for extract in in_arrival_order(inputs.extracts):
+            rows = rows_of(loaded, [extract])
+            write_table(rows, versions.draft())
+            note(extract.extract_id, "after_stop", opened())
+            held = opened()
+            with versions.replacement() as draft:
+                write_table(rows, draft)
+            note(extract.extract_id, "held", held)
+            note(extract.extract_id, "after_switch", opened())
+    return spark.createDataFrame(sightings, _SIGHTING)
+
+
 def build_group_map(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Classify the raw tasks while their employee is known, and replace the stored lookup, which names no one."""
-    inputs = Inputs(spark, data_dir)
-    stored = store(inputs.group_map, f"{output_folder(spark, out_dir)}/{GROUP_MAP}")
-    kept, unclassified = stored.agg(F.count("*"), F.count_if(F.col(WORK_GROUP) == NO_GROUP)).first()
-    raw = inputs.table("permit_tasks").count()
+    path = f"{output_folder(spark, out_dir)}/{GROUP_MAP}"
+    store_group_map(Inputs(spark, data_dir), path)
+    return read_snapshot(spark, path)
+
+
+def store_group_map(inputs: Inputs, path: str) -> None:
+    """Replace the group map at ``path``, in the layout of the task log, and log what it holds."""
+    lookup = inputs.layout.arrange(inputs.classified_tasks).transform(work_groups.group_map)
+    counts = write_by_case(lookup, path, unclassified=F.col(WORK_GROUP) == NO_GROUP)
+    raw, kept, unclassified = inputs.heavy_hitters.n_rows, counts["n_rows"], counts["unclassified"]
     log.info("group map: %d raw, %d kept, %d classified, %d not", raw, kept, kept - unclassified, unclassified)
-    return stored
 
 
 def infer_bronze_types(spark: SparkSession, data_dir: str) -> DataFrame:

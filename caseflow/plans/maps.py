@@ -15,7 +15,7 @@ from caseflow.operators.ordering import number_rows
 from caseflow.plans.inputs import Inputs, output_folder
 from caseflow.settings import BASEMAP_BOX, BASEMAP_ZOOM, Box
 from caseflow.sources import geojson
-from caseflow.sources.snapshots import write_lines
+from caseflow.sources.published import write_lines
 from caseflow.sources.tables import one_row, read_table
 from caseflow.sources.workspace import discarding_intermediates, materialize
 
@@ -58,10 +58,7 @@ def tile_cover(spark: SparkSession, data_dir: str, zoom: int = BASEMAP_ZOOM) ->
 
 def layer_bounds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each layer's extent and how many of its features touch the mapped area, also written as bounds files."""
-    # A row without a fid keeps a layer in the result even if its table is empty.
-    names = [F.struct(F.lit(name).alias("layer"), F.lit(grid.crs).alias("crs")) for name, grid in LAYER_GRIDS.items()]
-    every_layer = one_row(spark).select(F.inline(F.array(*names)))
-    bounds = materialize(features.layer_bounds(union_all([_all_layers(spark, data_dir), every_layer])))
+    bounds = materialize(bounds_of_layers(Inputs(spark, data_dir)))
     geojson.write_layer_bounds(bounds, f"{output_folder(spark, out_dir)}/map/bounds")
     return bounds
 
@@ -158,6 +155,23 @@ def river_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     return networks.river_networks(_layer(spark, data_dir, "river"))
 
 
+def bounds_of_layers(inputs: Inputs) -> DataFrame:
+    """The extent of each of the three layers."""
+    # A row without a fid keeps a layer in the result even if its table is empty.
+    names = [F.struct(F.lit(name).alias("layer"), F.lit(grid.crs).alias("crs")) for name, grid in LAYER_GRIDS.items()]
+    every_layer = one_row(inputs.spark).select(F.inline(F.array(*names)))
+    return features.layer_bounds(union_all([_all_layers(inputs.spark, inputs.data_dir), every_layer]))
+
+
+def layer_lines(inputs: Inputs) -> dict[str, DataFrame]:
+    """The Features of the three light layers and of the river labels, as lines of text, by layer."""
+    shapes = {name: _layer(inputs.spark, inputs.data_dir, name) for name in LAYER_GRIDS}
+    light = {name: features.prepare_polygons(shapes[name]) for name in ("municipality", "urban")}
+    light["river"] = features.prepare_rivers(shapes["river"])
+    lines = {name: geojson.feature_lines(layer, PUBLISHED_PROPERTIES[name]) for name, layer in light.items()}
+    return lines | {"river_labels": geojson.label_lines(features.label_points(shapes["river"]), "n_quebrada")}
+
+
 def _layer(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     shapes = read_table(spark, data_dir, f"{name}_shapes").select("fid", *PUBLISHED_PROPERTIES[name].values(), "geom")
     return features.as_features(shapes, name, LAYER_GRIDS[name])

@@ -1,5 +1,6 @@
 """Jobs that build, check and publish the silver and gold layers."""
 
+import logging
 from contextlib import suppress
 from datetime import datetime
 
@@ -12,13 +13,21 @@ from caseflow.operators import cases, kpis, quality, staging
 from caseflow.operators.durations import HOURS, with_durations
 from caseflow.operators.ingest import conform_calendar, drop_pii
 from caseflow.operators.joins import union_all
+from caseflow.operators.layout import ByCase
 from caseflow.operators.ordering import number_rows
-from caseflow.plans.inputs import Inputs
+from caseflow.operators.steps import counted_tasks
+from caseflow.plans import loads
+from caseflow.plans.inputs import Inputs, output_folder
+from caseflow.session import separate_session
 from caseflow.settings import CASE, OFFICE_SHIFT, POSITION, REPORT_TIME, ROW, TASK_START, Shift
-from caseflow.sources.layers import BRONZE, GOLD, SILVER, Layers
-from caseflow.sources.snapshots import replacement, store
+from caseflow.sources.bronze import UnbalancedLoad
+from caseflow.sources.case_tables import read_by_case, write_by_case
+from caseflow.sources.layers import BRONZE, GOLD, SILVER, Layers, register_table
+from caseflow.sources.snapshots import Versions
 from caseflow.sources.workspace import discarding_intermediates, materialize
 
+log = logging.getLogger(__name__)
+
 _KEY_CHECKS = ("case_id_not_null", "order_not_null")
 
 
@@ -66,26 +75,32 @@ def publish_bronze(layers: Layers, tasks: DataFrame, days_off: DataFrame) -> Non
     layers.publish(conform_calendar(days_off), "calendar", BRONZE)
 
 
-def publish_silver(layers: Layers, now: datetime, shift: Shift = OFFICE_SHIFT) -> None:
-    """Build the three silver relations from the published bronze ones."""
+def publish_silver(layers: Layers, now: datetime, shift: Shift = OFFICE_SHIFT) -> WorkCalendar:
+    """Build the three silver relations from the published bronze ones, and return the calendar that timed them."""
     staged = layers.publish(staging.stage_tasks(layers.table(BRONZE, "tasks")), "stage_tasks")
     days_off = layers.publish(staging.stage_calendar(layers.table(BRONZE, "calendar")), "stage_calendar")
     calendar = WorkCalendar.from_days_off(days_off, staging.DAY_OFF, shift)
     layers.publish(with_durations(staged, calendar, now), "timed_tasks")
+    return calendar
 
 
-def replace_gold(layers: Layers) -> dict[str, int]:
-    """Build both marts from silver, and replace the stored gold layer only if all ten checks pass.
+def replace_gold(layers: Layers, timed: ByCase, n_tasks: int) -> dict[str, int]:
+    """Build both marts in the layout of the timed tasks, and switch to both at once if all ten checks pass.
 
-    Returns the checks that failed.
+    Returns the checks that failed. It is an error if there are not ``n_tasks`` tasks, as when bronze has lost a file.
     """
-    failed = {}
-    with suppress(quality.QualityError), replacement(layers.spark, f"{layers.root}/{GOLD}") as draft:
-        with discarding_intermediates(layers.spark):
-            tasks = store(cases.task_mart(layers.table(SILVER, "timed_tasks")), f"{draft}/task_mart")
-        rolled_up = store(cases.case_mart(tasks), f"{draft}/case_mart")
-        failures = quality.gate_failures(tasks, rolled_up, layers.table(SILVER, "stage_calendar"))
+    spark, failed = layers.spark, {}
+    with suppress(quality.QualityError), Versions(spark, f"{layers.root}/{GOLD}").replacement() as draft:
+        task_path, case_path = f"{draft.folder}/task_mart", f"{draft.folder}/case_mart"
+        tasks = counted_tasks(timed)
+        failures = write_by_case(tasks, task_path, **quality.task_checks(tasks.whole).offences)
+        if (n_rows := failures.pop("n_rows")) != n_tasks:
+            raise UnbalancedLoad(f"{n_tasks} tasks were loaded, but storage holds {n_rows}")
+        write_by_case(read_by_case(spark, task_path).transform(cases.case_mart), case_path)
+        case_checks = quality.case_checks(read_by_case(spark, case_path).rows)
+        failures |= quality.count_failures(case_checks, quality.calendar_checks(layers.table(SILVER, "stage_calendar")))
         if failed := {name: count for name, count in failures.items() if count}:
+            log.warning("gold stays as it was; failed checks: %s", failed)
             raise quality.QualityError(f"failed checks: {failed}")
     layers.attach()
     return failed
@@ -123,6 +138,29 @@ def build_layers(
     )
 
 
+def catalog_layers(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, now: datetime = REPORT_TIME, prefix: str = ""
+) -> DataFrame:
+    """Store all three layers, give their relations lasting names in the catalog, and describe every column.
+
+    The namespaces are the layers' names after ``prefix``. The description comes from a second session that knows
+    nothing but those names.
+    """
+    out_dir = output_folder(spark, out_dir)
+    layers = Layers(spark, out_dir, stored=(SILVER, GOLD))
+    publish_bronze(layers, *(load(spark, data_dir, out_dir) for load in (loads.load_task_extract, loads.load_calendar)))
+    publish_silver(layers, now)
+    with discarding_intermediates(spark):
+        tasks = layers.publish(cases.task_mart(layers.table(SILVER, "timed_tasks")), "task_mart", GOLD)
+    layers.publish(cases.case_mart(tasks), "case_mart", GOLD)
+    sources = {(BRONZE, "permit_tasks"): loads.TASKS, (BRONZE, "nonworking_days"): loads.CALENDAR}
+    paths = {relation: f"{out_dir}/{folder}" for relation, folder in sources.items()} | layers.stored_tables()
+    for (layer, name), path in paths.items():
+        register_table(spark, prefix + layer, name, path)
+    other = separate_session(spark)
+    return union_all([_described(other.sql(f"SELECT * FROM `{prefix}{layer}`.{name}"), layer, name) for layer, name in paths])
+
+
 def case_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every case's latest usable point, from the case itself or a site visit. None is invented."""
     return cases.case_location(Inputs(spark, data_dir).staged_tasks)
@@ -142,3 +180,13 @@ def hours_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def case_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The control totals of the case mart."""
     return kpis.case_profile(Inputs(spark, data_dir).case_mart)
+
+
+def _described(relation: DataFrame, layer: str, name: str) -> DataFrame:
+    """One row per column with its type and its nulls, from one scan."""
+    columns = ", ".join(
+        f"struct('{column}' AS column_name, '{layer}' AS layer, '{kind}' AS data_type, count(*) AS n_rows, "
+        f"count(*) - count(`{column}`) AS n_null)"
+        for column, kind in relation.dtypes
+    )
+    return relation.selectExpr(f"array({columns}) AS columns").selectExpr(f"'{name}' AS relation_name", "inline(columns)")

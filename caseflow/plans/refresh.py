@@ -1,29 +1,38 @@
-"""The weekly run: from the raw extract to the dashboard's documents, exporting only if every check passes."""
+"""The weekly run: from the raw extract to the dashboard's documents, exporting only if every check passes.
 
+The tasks are shuffled by case once, on their way into bronze. The group map and both marts keep that layout, so
+anchors, roll-ups, step numbers and the join of gold to the map all run bucket by bucket.
+"""
+
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import datetime
 from enum import Enum
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caseflow.operators.cards import with_step_numbers
 from caseflow.operators.dashboard import Dashboard
-from caseflow.operators.work_groups import assign_groups
+from caseflow.operators.durations import with_durations
+from caseflow.operators.heavy_hitters import HeavyHitters
+from caseflow.operators.staging import stage_tasks
+from caseflow.operators.steps import mapped_tasks, numbered_steps
 from caseflow.plans import loads, marts
 from caseflow.plans.dashboard import EXPORT, SOURCES
 from caseflow.plans.inputs import Inputs, output_folder
+from caseflow.session import session_settings
 from caseflow.settings import CASE, REPORT_TIME
-from caseflow.sources import documents, files
-from caseflow.sources.bronze import read_bronze
+from caseflow.sources import bronze, documents, files
+from caseflow.sources.case_tables import JOINS_WITHIN_BUCKETS, read_by_case
 from caseflow.sources.layers import GOLD, Layers
-from caseflow.sources.snapshots import IncompleteOutput, read_snapshot
+from caseflow.sources.snapshots import IncompleteOutput, read_manifest
 from caseflow.sources.workspace import discarding_intermediates
 
 # The spellings that turn ingest on. Anything else leaves the stored bronze layer alone.
 _SWITCHED_ON = ("1", "true", "yes", "si", "sí")
 
 # Says whether the three bronze loads all come from one finished ingest.
-_INGEST_STATE = "bronze/_ingest.json"
+_INGEST_STATE = "bronze/_ingest_state.json"
 
 
 class Stage(Enum):
@@ -50,27 +59,33 @@ def refresh(
     now: datetime,
     ingest: bool | str = False,
     stop_after: Stage = Stage.EXPORT,
+    export: Callable[[Dashboard], object] | None = None,
 ) -> Outcome:
     """Load if ``ingest`` is on, rebuild silver and gold from the stored bronze layer, check them, and export.
 
     With ingest off the raw extract and calendar are never read, so the same call finishes an interrupted run. If a
-    check fails, the stored gold layer and an earlier export stay as they were.
+    check fails, the stored gold layer and an earlier export stay as they were. ``export`` publishes the dashboard in
+    some other way than as the two documents in ``out_dir``.
     """
+    inputs, common = Inputs(spark, data_dir), None
     if str(ingest).strip().lower() in _SWITCHED_ON:
-        _ingest(spark, data_dir, out_dir)
+        common = _ingest(inputs, out_dir)
     _require_bronze(spark, out_dir)
-    layers = Layers(spark, out_dir, stored=(GOLD,))
-    marts.publish_bronze(layers, *(read_bronze(spark, f"{out_dir}/{name}") for name in (loads.TASKS, loads.CALENDAR)))
+    layers, task_path = Layers(spark, out_dir, stored=(GOLD,)), f"{out_dir}/{loads.TASKS}"
+    marts.publish_bronze(layers, *(bronze.read_bronze(spark, path) for path in (task_path, f"{out_dir}/{loads.CALENDAR}")))
     if stop_after is Stage.BRONZE:
         return Outcome(stop_after)
-    marts.publish_silver(layers, now)
+    calendar = marts.publish_silver(layers, now)
     if stop_after is Stage.SILVER:
         return Outcome(stop_after)
-    if failed := marts.replace_gold(layers):
-        return Outcome(Stage.SILVER, failed)
-    if stop_after is Stage.GOLD:
-        return Outcome(stop_after)
-    _export(Inputs(spark, data_dir), layers, out_dir)
+    tasks, n_tasks = bronze.read_tasks_by_case(spark, task_path), read_manifest(spark, task_path)["n_rows"]
+    with discarding_intermediates(spark):
+        timed = tasks.transform(lambda rows: with_durations(stage_tasks(rows), calendar, now))
+        if failed := marts.replace_gold(layers, timed, n_tasks):
+            return Outcome(Stage.SILVER, failed)
+        if stop_after is Stage.GOLD:
+            return Outcome(stop_after)
+        (export or partial(_export, f"{out_dir}/{EXPORT}"))(_dashboard(inputs, layers, n_tasks, common))
     return Outcome(Stage.EXPORT)
 
 
@@ -98,15 +113,17 @@ def refresh_after_stop(
     return _export_of(spark, out_dir, refresh(spark, data_dir, out_dir, now, ingest=False)).group_stats()
 
 
-def _ingest(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+def _ingest(inputs: Inputs, out_dir: str) -> HeavyHitters:
+    """Replace the bronze layer, and return what was learned about the tasks on the way."""
+    spark, state = inputs.spark, f"{out_dir}/{_INGEST_STATE}"
     # A missing input fails here, while the previous bronze layer still counts as whole.
-    for name in ("nonworking_days", "permit_tasks", "group_rules", "signers"):
-        Inputs(spark, data_dir).table(name)
-    files.write_json(spark, f"{out_dir}/{_INGEST_STATE}", {"finished": False})
-    loads.load_calendar(spark, data_dir, out_dir)
-    loads.load_task_extract(spark, data_dir, out_dir)
-    loads.build_group_map(spark, data_dir, out_dir)
-    files.write_json(spark, f"{out_dir}/{_INGEST_STATE}", {"finished": True})
+    days_off, raw, *_ = map(inputs.table, ("nonworking_days", "permit_tasks", "group_rules", "signers"))
+    files.replace_json(spark, state, {"finished": False})
+    bronze.load_calendar(days_off, f"{out_dir}/{loads.CALENDAR}")
+    bronze.load_tasks_by_case(raw, inputs.heavy_hitters.n_rows, inputs.layout, f"{out_dir}/{loads.TASKS}")
+    loads.store_group_map(inputs, f"{out_dir}/{loads.GROUP_MAP}")
+    files.replace_json(spark, state, {"finished": True})
+    return inputs.heavy_hitters
 
 
 def _require_bronze(spark: SparkSession, out_dir: str) -> None:
@@ -115,14 +132,17 @@ def _require_bronze(spark: SparkSession, out_dir: str) -> None:
         raise IncompleteOutput(f"{out_dir} has no complete bronze layer; run again with ingest on")
 
 
-def _export(inputs: Inputs, layers: Layers, out_dir: str) -> None:
-    spark, path = inputs.spark, f"{out_dir}/{EXPORT}"
-    tasks, cases = layers.table(GOLD, "task_mart"), layers.table(GOLD, "case_mart")
-    grouped = assign_groups(tasks, inputs.rules, read_snapshot(spark, f"{out_dir}/{loads.GROUP_MAP}"))
-    with discarding_intermediates(spark):
-        steps = with_step_numbers(grouped, keys_from=tasks)
-        documents.export_dashboard(Dashboard.of(steps, tasks.count(), inputs.places, cases), path, SOURCES)
-        documents.Export.read(spark, path).report()
+def _dashboard(inputs: Inputs, layers: Layers, n_tasks: int, common: HeavyHitters | None) -> Dashboard:
+    paths = f"{layers.folder(GOLD)}/task_mart", f"{layers.root}/{loads.GROUP_MAP}"
+    tasks, group_map = (read_by_case(inputs.spark, path) for path in paths)
+    with session_settings(inputs.spark, JOINS_WITHIN_BUCKETS):
+        steps = numbered_steps(mapped_tasks(tasks, group_map, inputs.rules, common))
+        return Dashboard.of(steps.rows, n_tasks, inputs.places)
+
+
+def _export(path: str, dashboard: Dashboard) -> None:
+    documents.export_dashboard(dashboard, path, SOURCES)
+    documents.Export.read(dashboard.steps.sparkSession, path).report()
 
 
 def _export_of(spark: SparkSession, out_dir: str, outcome: Outcome) -> documents.Export:

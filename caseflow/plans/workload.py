@@ -38,7 +38,7 @@ def slowest_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def case_time_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each case's counted working time by work group, which separates the office's time from the applicant's."""
-    return kpis.case_time_by_group(Inputs(spark, data_dir).grouped_task_mart)
+    return kpis.case_time_by_group(Inputs(spark, data_dir).steps.rows)
 
 
 def group_handoffs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from datetime import datetime, time
 CASE = "tramite_id"
 ROW = "fila"
 POSITION = "tarea_orden"
+STEP = "step_no"
 TASK_START = "fecha_inicia_tarea"
 TASK_END = "fecha_finaliza_tarea"
 TASK_NAME = "tarea_norm"

@@ -12,7 +12,7 @@
 
 Every section has ``shard`` subfolders. A case's tasks are in shard ``id % shards``, so a viewer fetches only that
 one; the other sections use shard 0. A long history continues over several lines, each saying which step it is from.
-``_manifest.json`` at the top names the files of every shard.
+``manifest.json`` leads to the files of every shard, as :mod:`caseflow.sources.published` describes.
 """
 
 import json
@@ -27,13 +27,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.functions.numbers import DISPLAY_NUMBER, quotient
-from caseflow.operators.cards import STEP
 from caseflow.operators.dashboard import CARD_FEEDS, Dashboard
 from caseflow.operators.dictionaries import Dictionaries, decode
 from caseflow.operators.joins import union_all
 from caseflow.operators.sizing import measured
-from caseflow.settings import CASE, POSITION
-from caseflow.sources.snapshots import require_complete, write_lines
+from caseflow.settings import CASE, POSITION, STEP
+from caseflow.sources.published import TextSize, data_folder, write_lines
 from caseflow.sources.tables import empty_table, one_row
 from caseflow.sources.workspace import materialize
 
@@ -81,15 +80,21 @@ SECTIONS = {CASES: ("kpis", "grupos", "t", *LABELS[CASES]), TASKS: ("x", *LABELS
 
 STEPS_PER_LINE = 1_000
 STEPS_PER_SHARD = 20_000
-_LINES = "value string, document string, section string, shard int"
+HISTORY_LINE = "id bigint, from bigint, x array<array<string>>"
+LINES = "value string, document string, section string, shard int"
 
 
 def export_dashboard(dashboard: Dashboard, path: str, sources: Sequence[str]) -> None:
     """Replace the export at ``path`` with both documents, in one write."""
-    groups = _section(dashboard.coded_groups, CASES, "grupos", _json_object("*"))
+    write_sections(dashboard_sections(dashboard, sources), path)
+
+
+def dashboard_sections(dashboard: Dashboard, sources: Sequence[str]) -> list[DataFrame]:
+    """The lines of both documents."""
+    groups = as_section(dashboard.coded_groups, CASES, "grupos", _json_object("*"))
     summary = _summary(dashboard.headline_kpis, sources)
     cases = case_sections(dashboard.case_cards, dashboard.dictionaries)
-    write_sections([summary, groups, *cases, *task_sections(dashboard)], path)
+    return [summary, groups, *cases, *task_sections(dashboard)]
 
 
 def case_sections(case_cards: DataFrame, dictionaries: Dictionaries) -> list[DataFrame]:
@@ -97,7 +102,7 @@ def case_sections(case_cards: DataFrame, dictionaries: Dictionaries) -> list[Dat
     coded = dictionaries.encode(case_cards, CARD_FEEDS, [CASE])
     return [
         _layout(coded.sparkSession, CASES, CASE_FIELDS, shards=1),
-        _section(coded, CASES, "t", _json_array(CASE_FIELDS)),
+        as_section(coded, CASES, "t", _json_array(CASE_FIELDS)),
         _dictionary_sections(dictionaries, CASES),
     ]
 
@@ -124,7 +129,7 @@ def task_sections(dashboard: Dashboard) -> list[DataFrame]:
     record = F.format_string('{"id":%s,"from":%s,"x":[%s]}', CASE, "first_step", "tasks")
     return [
         _layout(steps.sparkSession, TASKS, TASK_FIELDS, shards),
-        _section(lines, TASKS, "x", record, shard=F.col("shard")),
+        as_section(lines, TASKS, "x", record, shard=F.col("shard")),
         _dictionary_sections(dashboard.dictionaries, TASKS),
     ]
 
@@ -135,9 +140,9 @@ def shard_count(n_steps: int) -> int:
     return next(n for n in enough if all(n % divisor for divisor in range(2, isqrt(n) + 1)))
 
 
-def write_sections(sections: Sequence[DataFrame], path: str) -> None:
-    """Replace everything at ``path`` with these sections."""
-    write_lines(union_all(sections), path, "document", "section", "shard")
+def write_sections(sections: Sequence[DataFrame], path: str, notes: Mapping[str, object] | None = None) -> TextSize:
+    """Replace everything at ``path`` with these sections. ``notes`` go into the manifest."""
+    return write_lines(union_all(sections), path, "document", "section", "shard", notes=notes)
 
 
 @dataclass(frozen=True)
@@ -149,13 +154,12 @@ class Export:
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> "Export":
         """A completely written export."""
-        require_complete(spark, path)
-        return cls(spark.read.schema(_LINES).text(path))
+        return cls(spark.read.schema(LINES).text(data_folder(spark, path)))
 
     @classmethod
     def empty(cls, spark: SparkSession) -> "Export":
         """An export without any lines."""
-        return cls(empty_table(spark, _LINES))
+        return cls(empty_table(spark, LINES))
 
     def section(self, document: str, *names: str) -> DataFrame:
         """The lines of some sections, as the column ``value``."""
@@ -168,7 +172,7 @@ class Export:
 
     def coded_tasks(self) -> DataFrame:
         """The tasks as written, one row each, with codes for labels."""
-        record = F.from_json("value", "id bigint, from bigint, x array<array<string>>")
+        record = F.from_json("value", HISTORY_LINE)
         return (
             self.section(TASKS, "x")
             .select(F.inline(F.array(record)))
@@ -234,7 +238,10 @@ class Export:
         return sizes
 
 
-def _section(rows: DataFrame, document: str, section: str | Column, line: Column, shard: Column | int = 0) -> DataFrame:
+def as_section(
+    rows: DataFrame, document: str, section: str | Column, line: Column, shard: Column | int = 0
+) -> DataFrame:
+    """One line per row, with the place in an export that it is written to."""
     return rows.select(
         F.lit(document).alias("document"),
         F.lit(section).alias("section"),
@@ -245,7 +252,7 @@ def _section(rows: DataFrame, document: str, section: str | Column, line: Column
 
 def _layout(spark: SparkSession, document: str, fields: Mapping[str, str], shards: int) -> DataFrame:
     layout = _json_object(F.lit(list(fields)).alias("fields"), F.lit(shards).alias("shards"))
-    return _section(one_row(spark), document, "layout", layout)
+    return as_section(one_row(spark), document, "layout", layout)
 
 
 def _summary(kpis: DataFrame, sources: Sequence[str]) -> DataFrame:
@@ -255,13 +262,13 @@ def _summary(kpis: DataFrame, sources: Sequence[str]) -> DataFrame:
         F.format_string("Trámites con ubicación registrada: %s de %s.", "gps", "n").alias("nota_geo"),
     )
     both = F.create_map(F.lit("header"), header, F.lit("kpis"), _json_object(*kpis.columns))
-    return _section(kpis.select(F.explode(both)), CASES, F.col("key"), F.col("value"))
+    return as_section(kpis.select(F.explode(both)), CASES, F.col("key"), F.col("value"))
 
 
 def _dictionary_sections(dictionaries: Dictionaries, document: str) -> DataFrame:
     entries = dictionaries.entries.where(F.col("dictionary_name").isin(*LABELS[document]))
     line = F.to_json(F.array(F.col("code").cast("variant"), F.col("label").cast("variant")))
-    return _section(entries, document, F.col("dictionary_name"), line)
+    return as_section(entries, document, F.col("dictionary_name"), line)
 
 
 def _json_object(*fields: Column | str) -> Column:

@@ -1,12 +1,15 @@
 """Small control files and folder listings, on whichever file system Spark is set up to reach."""
 
 import json
+from contextlib import closing
 from typing import Any
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_HDFS_SCHEMES = ("hdfs", "viewfs", "webhdfs", "swebhdfs")
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``path``, and the path as its handle."""
@@ -14,6 +17,12 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return handle.getFileSystem(spark._jsc.hadoopConfiguration()), handle
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and from the root, as the catalog needs it."""
+    file_system, handle = locate(spark, path)
+    return file_system.makeQualified(handle).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, handle = locate(spark, path)
@@ -41,25 +50,43 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, handle = locate(spark, path)
+    with closing(file_system.open(handle)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """The content of a small JSON file."""
-    file_system, handle = locate(spark, path)
-    stream = file_system.open(handle)
-    try:
-        return json.loads(bytes(stream.readAllBytes()))
-    finally:
-        stream.close()
+    return json.loads(read_bytes(spark, path))
 
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
-    """Create or replace a small file of compact UTF-8 JSON."""
-    text = json.dumps(content, ensure_ascii=False, allow_nan=False, separators=(",", ":"))
-    file_system, handle = locate(spark, path)
-    stream = file_system.create(handle, True)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
+    """Create or overwrite a small file of compact UTF-8 JSON."""
+    _write(*locate(spark, path), content)
+
+
+def replace_json(spark: SparkSession, path: str, content: Any) -> None:
+    """Create or replace a small JSON file in one step: a reader finds all of the old content or all of the new.
+
+    Local disks and HDFS rename a draft over the file. An object store shows an object only once it is complete.
+    """
+    file_system, target = locate(spark, path)
+    draft, hadoop = target.suffix(f".draft-{uuid4().hex}"), spark._jvm.org.apache.hadoop.fs
+    scheme = file_system.getUri().getScheme()
+    if scheme == "file":
+        # The raw file system keeps no checksum file, which would have to be renamed in a second step.
+        _write(file_system.getRawFileSystem(), draft, content)
+        if not file_system.getRawFileSystem().rename(draft, target):
+            raise OSError(f"could not replace {path}")
+    elif scheme in _HDFS_SCHEMES:
+        _write(file_system, draft, content)
+        overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        overwrite[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf()).rename(draft, target, overwrite)
+    else:
+        _write(file_system, target, content)
 
 
 def commit_json(spark: SparkSession, folder: str, name: str, content: Any) -> None:
@@ -67,3 +94,9 @@ def commit_json(spark: SparkSession, folder: str, name: str, content: Any) -> No
     draft = f"{folder}/_draft-{uuid4().hex}"
     write_json(spark, draft, content)
     rename(spark, draft, f"{folder}/{name}")
+
+
+def _write(file_system: JavaObject, handle: JavaObject, content: Any) -> None:
+    text = json.dumps(content, ensure_ascii=False, allow_nan=False, separators=(",", ":"))
+    with closing(file_system.create(handle, True)) as stream:
+        stream.write(text.encode())

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from caseflow.sources import files
-from caseflow.sources.snapshots import read_snapshot, store
+from caseflow.sources.snapshots import current_folder, find_manifest, read_manifest, read_snapshot, store
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 
@@ -14,7 +14,7 @@ BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 class Layers:
     """The session's layers. A relation is a view named like ``gold_case_mart``.
 
-    Relations of the layers in ``stored`` are also computed once into ``<root>/<layer>/<name>``.
+    Relations of the layers in ``stored`` are also computed once into tables under ``<root>/<layer>``.
     """
 
     spark: SparkSession
@@ -28,7 +28,7 @@ class Layers:
     def publish(self, df: DataFrame, name: str, layer: str = SILVER) -> DataFrame:
         """Create or replace a relation and return it as its readers see it."""
         view = _view_name(layer, name)
-        rows = store(df, f"{self.root}/{layer}/{name}") if layer in self.stored else df
+        rows = store(df, f"{self.folder(layer)}/{name}") if layer in self.stored else df
         rows.createOrReplaceTempView(view)
         return self.table(layer, name)
 
@@ -36,26 +36,48 @@ class Layers:
         """A published relation."""
         return self.spark.table(_view_name(layer, name))
 
+    def folder(self, layer: str) -> str:
+        """The folder that holds a stored layer's tables. A layer that is replaced as a whole has one per version."""
+        return current_folder(self.spark, f"{self.root}/{layer}")
+
     def attach(self) -> None:
         """Publish in this session the relations that another one stored."""
-        for layer in self.stored:
-            for name in files.list_names(self.spark, f"{self.root}/{layer}"):
-                rows = read_snapshot(self.spark, f"{self.root}/{layer}/{name}")
-                rows.createOrReplaceTempView(_view_name(layer, name))
-
-    def register(self) -> None:
-        """Enter the stored relations in the session's catalog as external tables, such as ``gold.case_mart``.
-
-        With a metastore, later sessions find them by name, and see every replacement.
-        """
-        for layer in self.stored:
-            self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [layer])
-            for name in files.list_names(self.spark, f"{self.root}/{layer}"):
-                if self.spark.catalog.tableExists(table := f"{layer}.{name}"):
-                    self.spark.catalog.refreshTable(table)
-                else:
-                    file_system, folder = files.locate(self.spark, f"{self.root}/{layer}/{name}")
-                    self.spark.catalog.createTable(table, file_system.makeQualified(folder).toString(), "parquet")
+        for (layer, name), path in self.stored_tables().items():
+            read_snapshot(self.spark, path).createOrReplaceTempView(_view_name(layer, name))
+
+    def register(self, prefix: str = "") -> None:
+        """Give the stored relations lasting names such as ``gold.case_mart``; see :func:`register_table`."""
+        for (layer, name), path in self.stored_tables().items():
+            register_table(self.spark, prefix + layer, name, path)
+
+    def stored_tables(self) -> dict[tuple[str, str], str]:
+        """The path of every completely stored relation, by layer and name."""
+        folders = {layer: self.folder(layer) for layer in self.stored}
+        return {
+            (layer, name): f"{folder}/{name}"
+            for layer, folder in folders.items()
+            for name in files.list_names(self.spark, folder)
+            if find_manifest(self.spark, f"{folder}/{name}")
+        }
+
+
+def register_table(spark: SparkSession, namespace: str, name: str, path: str) -> None:
+    """Point a view in the session's catalog at the current version of a stored table, under lower-case column names.
+
+    An existing view is altered rather than dropped and made again, so the name shows a whole version at every moment.
+    It goes on showing this one until it is registered again.
+    """
+    manifest, view = read_manifest(spark, path), f"{_quoted(namespace)}.{_quoted(name)}"
+    names = (field["name"] for field in manifest["schema"]["fields"])
+    columns = ", ".join(f"{_quoted(column)} AS {_quoted(column.lower())}" for column in names)
+    data = _quoted(files.qualified(spark, f"{path}/{manifest['data']}"))
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quoted(namespace)}")
+    command = "ALTER" if spark.catalog.tableExists(view) else "CREATE"
+    spark.sql(f"{command} VIEW {view} AS SELECT {columns} FROM parquet.{data}")
+
+
+def _quoted(identifier: str) -> str:
+    return "`" + identifier.replace("`", "``") + "`"
 
 
 def _view_name(layer: str, name: str) -> str:

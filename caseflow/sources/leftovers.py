@@ -6,19 +6,19 @@ from pyspark.sql import SparkSession
 
 from caseflow.sources import files
 from caseflow.sources.maintained import Journal
-from caseflow.sources.snapshots import SUPERSEDED
+from caseflow.sources.snapshots import VERSION_PREFIX, find_manifest
 
 
 def superseded_under(spark: SparkSession, folder: str) -> Iterator[str]:
-    """The folders under ``folder`` that no current table or export uses. Ask while no job is writing there."""
+    """The folders under ``folder`` that no current or previous version uses. Ask while no job is writing there."""
     file_system, handle = files.locate(spark, folder)
-    yield from (f"{folder}/{SUPERSEDED}/{name}" for name in files.list_names(spark, f"{folder}/{SUPERSEDED}"))
     if not file_system.isDirectory(handle) or files.exists(spark, f"{folder}/_SUCCESS"):
         return
-    record = Journal(spark, f"{folder}/journal").latest()
-    in_use = {*record.get("folders", ()), (record.get("current") or {}).get("folder")}
+    manifest, record = find_manifest(spark, folder), Journal(spark, f"{folder}/journal").latest()
+    in_use = {*manifest.get("in_use", ()), *manifest.get("previous", ()), *record.get("folders", ())}
+    in_use.add((record.get("current") or {}).get("folder"))
     for name in files.list_names(spark, folder):
-        if not record:
+        if name.startswith((VERSION_PREFIX, "rows-", "marts-") if record else VERSION_PREFIX):
+            yield from [] if name in in_use else [f"{folder}/{name}"]
+        elif not (manifest or record):
             yield from superseded_under(spark, f"{folder}/{name}")
-        elif name.startswith(("rows-", "marts-")) and name not in in_use:
-            yield f"{folder}/{name}"

@@ -1,14 +1,16 @@
-"""Outputs that are replaced wholly on every run.
+"""Outputs that are replaced in one step.
 
-The new version is written to a draft folder beside the old one and takes its place only when it is complete, so a
-failed run leaves the old one as it was. The old one is kept under ``_superseded`` beside it.
+Every version is written once, to a folder of its own, and never moved. ``manifest.json`` beside those folders names
+the current one, and replacing that one small file is the whole switch. A writer may therefore die at any moment:
+readers find the old version or the new one, and whoever opened the old one can go on reading it.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from functools import reduce
+from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -18,8 +20,10 @@ from pyspark.sql.types import StructType
 
 from caseflow.sources import files
 
-MANIFEST = "_manifest.json"
-SUPERSEDED = "_superseded"
+MANIFEST = "manifest.json"
+VERSION_PREFIX = "version-"
+
+Manifest = dict[str, Any]
 
 
 class IncompleteOutput(FileNotFoundError):
@@ -27,79 +31,132 @@ class IncompleteOutput(FileNotFoundError):
 
 
 @dataclass(frozen=True)
-class TextSize:
-    """How much text was written."""
-
-    n_lines: int
-    n_bytes: int
-
-
-@contextmanager
-def replacement(spark: SparkSession, path: str) -> Iterator[str]:
-    """A folder to fill, which replaces ``path`` if the block ends well and is discarded otherwise."""
-    file_system, target = files.locate(spark, path)
-    parent = file_system.makeQualified(target).getParent().toString()
-    draft = f"{parent}/_draft-{uuid4().hex}"
-    previous = f"{parent}/{SUPERSEDED}/{target.getName()}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
-    try:
-        yield draft
-        if files.exists(spark, path):
-            files.make_folder(spark, f"{parent}/{SUPERSEDED}")
-            files.rename(spark, path, previous)
-        files.rename(spark, draft, path)
-    except BaseException:
-        if files.exists(spark, previous):
-            files.rename(spark, previous, path)
-        file_system.delete(files.locate(spark, draft)[1], True)
-        raise
+class Draft:
+    """A version that no reader knows of yet. Its ``notes`` go into the manifest, as do the older versions it ``uses``."""
 
+    name: str
+    folder: str
+    notes: Manifest = field(default_factory=dict)
+    uses: set[str] = field(default_factory=set)
 
-def require_complete(spark: SparkSession, path: str) -> None:
-    """Fail unless a write to ``path`` ran to its end."""
-    if not files.exists(spark, f"{path}/_SUCCESS"):
-        raise IncompleteOutput(f"{path} is missing or only partly written")
 
+class Versions:
+    """The one writer of the output at ``path``.
 
-def write_snapshot(df: DataFrame, path: str) -> int:
-    """Create or replace a Parquet table and return the rows written, counted on their way out."""
+    It removes the versions that it made itself once they are abandoned, or older than the previous one. Those of
+    other writers are left to their owner; :mod:`caseflow.sources.leftovers` lists them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark, self._path = spark, path
+        self._made: set[str] = set()
+
+    def draft(self) -> Draft:
+        """A new folder to fill."""
+        name = f"{VERSION_PREFIX}{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:12]}"
+        self._made.add(name)
+        return Draft(name, f"{self._path}/{name}")
+
+    def switch_to(self, draft: Draft) -> None:
+        """Make a filled draft the current version. No row is copied or moved."""
+        in_use, previous = sorted({draft.name, *draft.uses}), find_manifest(self._spark, self._path).get("in_use", [])
+        manifest = {"version": draft.name, "in_use": in_use, "previous": previous, **draft.notes}
+        files.replace_json(self._spark, f"{self._path}/{MANIFEST}", manifest)
+        self._remove(self._made - {*in_use, *previous})
+
+    @contextmanager
+    def replacement(self) -> Iterator[Draft]:
+        """A draft that becomes current if the block ends well, and is discarded otherwise."""
+        draft = self.draft()
+        try:
+            yield draft
+        except BaseException:
+            self._remove({draft.name})
+            raise
+        self.switch_to(draft)
+
+    def _remove(self, names: set[str]) -> None:
+        for name in names:
+            file_system, folder = files.locate(self._spark, f"{self._path}/{name}")
+            file_system.delete(folder, True)
+        self._made -= names
+
+
+def find_manifest(spark: SparkSession, path: str) -> Manifest:
+    """The manifest of an output; empty if it has no current version."""
+    return files.read_json(spark, f"{path}/{MANIFEST}") if files.exists(spark, f"{path}/{MANIFEST}") else {}
+
+
+def read_manifest(spark: SparkSession, path: str) -> Manifest:
+    """The manifest of an output that must have a current version."""
+    if manifest := find_manifest(spark, path):
+        return manifest
+    raise IncompleteOutput(f"{path} is missing or only partly written")
+
+
+def current_folder(spark: SparkSession, path: str) -> str:
+    """The folder of the current version; ``path`` itself if it is a plain file or folder."""
+    manifest = find_manifest(spark, path)
+    return f"{path}/{manifest['version']}" if manifest else path
+
+
+def write_table(df: DataFrame, draft: Draft, *folders_by: str) -> int:
+    """Fill a draft with a Parquet table and return the rows written, counted on their way out."""
     written = Observation()
-    with replacement(df.sparkSession, path) as draft:
-        df.observe(written, F.count("*").alias("n_rows")).write.parquet(draft)
+    df.observe(written, F.count("*").alias("n_rows")).write.partitionBy(list(folders_by)).parquet(draft.folder)
+    draft.notes.update(data=draft.name, schema=df.schema.jsonValue(), **written.get)
     return written.get["n_rows"]
 
 
-def read_snapshot(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read a completely written Parquet table."""
-    require_complete(spark, path)
-    return (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
+def write_snapshot(df: DataFrame, path: str) -> int:
+    """Create or replace a Parquet table and return the rows written."""
+    with Versions(df.sparkSession, path).replacement() as draft:
+        return write_table(df, draft)
+
 
+def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """The version of a Parquet table that is current now, whenever its rows are read."""
+    manifest = read_manifest(spark, path)
+    reader = spark.read.schema(StructType.fromJson(manifest["schema"]))
+    if not manifest.get("partitions"):
+        return reader.parquet(f"{path}/{manifest['data']}")
 
-def store(df: DataFrame, path: str, *folders_by: str) -> DataFrame:
+    def held_by(version: str) -> DataFrame:
+        folders = (f"{path}/{version}/{name}" for name, holder in manifest["partitions"].items() if holder == version)
+        return reader.option("basePath", f"{path}/{version}").parquet(*folders)
+
+    return reduce(DataFrame.union, map(held_by, sorted(set(manifest["partitions"].values()))))
+
+
+def store(df: DataFrame, path: str) -> DataFrame:
     """Create or replace a Parquet table and return its stored rows."""
-    with replacement(df.sparkSession, path) as draft:
-        df.write.partitionBy(list(folders_by)).parquet(draft)
-    return read_snapshot(df.sparkSession, path, df.schema)
+    write_snapshot(df, path)
+    return read_snapshot(df.sparkSession, path)
 
 
-def write_lines(lines: DataFrame, path: str, *folders_by: str, lines_per_file: int = 0) -> TextSize:
-    """Create or replace a folder of UTF-8 text files from the column ``value``.
+def replace_partitions(df: DataFrame, path: str, column: str, also: Iterable = ()) -> int:
+    """Replace, all in one step, the values of ``column`` that ``df`` has and those in ``also``; keep the others.
 
-    A browser cannot list a folder, so ``_manifest.json`` maps each subfolder to the names of its files.
+    The table has a folder per value, so ``column`` must have few, such as months. Returns the rows written.
     """
-    spark, written = lines.sparkSession, Observation()
-    n_bytes = F.coalesce(F.sum(F.octet_length("value") + 1), F.lit(0))
-    measured = lines.observe(written, F.count("*").alias("n_lines"), n_bytes.alias("n_bytes"))
-    with replacement(spark, path) as draft:
-        measured.write.partitionBy(list(folders_by)).option("maxRecordsPerFile", lines_per_file).text(draft)
-        folders = defaultdict(list)
-        for file in sorted(read_lines(spark, draft).inputFiles()):
-            folder, _, name = unquote(file.partition(f"{draft.rpartition('/')[2]}/")[2]).rpartition("/")
-            folders[folder].append(name)
-        files.write_json(spark, f"{draft}/{MANIFEST}", {"folders": folders})
-    return TextSize(**written.get)
-
-
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line under a completely written folder, as the column ``value``."""
-    require_complete(spark, path)
-    return spark.read.option("recursiveFileLookup", True).text(path)
+    spark, emptied = df.sparkSession, {f"{column}={value}" for value in also}
+    with Versions(spark, path).replacement() as draft:
+        n_rows = write_table(df, draft, column)
+        earlier = find_manifest(spark, path).get("partitions", {})
+        holders = {name: version for name, version in earlier.items() if unquote(name) not in emptied}
+        holders |= dict.fromkeys(files.list_names(spark, draft.folder), draft.name)
+        draft.notes.update(partitions=holders, n_rows=None)
+        draft.uses.update(holders.values())
+    return n_rows
+
+
+def store_once(df: DataFrame, path: str, *folders_by: str) -> DataFrame:
+    """Add a plain Parquet folder that appears whole, unless an earlier attempt added it, and return its rows."""
+    spark = df.sparkSession
+    if not files.exists(spark, path):
+        draft = f"{path.rpartition('/')[0]}/_draft-{uuid4().hex}"
+        df.write.partitionBy(list(folders_by)).parquet(draft)
+        files.rename(spark, draft, path)
+    if not files.exists(spark, f"{path}/_SUCCESS"):
+        raise IncompleteOutput(f"{path} is only partly written")
+    return spark.read.schema(df.schema).parquet(path)

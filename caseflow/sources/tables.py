@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caseflow.sources.snapshots import current_folder
+
 # The columns of a task extract in delivery order, with their bronze types.
 EXTRACT_COLUMNS = {
     "codtramite": "bigint",
@@ -67,7 +69,7 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema. A missing one is an error."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(current_folder(spark, f"{data_dir}/{name}.parquet"))
 
 
 def one_row(spark: SparkSession) -> DataFrame:

@@ -9,6 +9,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caseflow.session import session_settings
 from caseflow.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -78,11 +79,6 @@ def _new_intermediate(spark: SparkSession) -> str:
 
 def _written(df: DataFrame, path: str) -> DataFrame:
     """Write a table and free the shuffle files behind it, which would otherwise wait for a garbage collection."""
-    spark = df.sparkSession
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with session_settings(df.sparkSession, {_SHUFFLE_CLEANUP: "true"}):
         df.write.parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

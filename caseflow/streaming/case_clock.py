@@ -18,7 +18,7 @@ from caseflow.operators.joins import balanced_join, union_all
 from caseflow.operators.staging import stage_tasks
 from caseflow.settings import CASE, POSITION
 from caseflow.sources.maintained import BUCKET, MaintainedTable, in_buckets
-from caseflow.sources.snapshots import store
+from caseflow.sources.snapshots import store_once
 from caseflow.sources.workspace import discarding_intermediates, materialize
 from caseflow.streaming.arrivals import Progress, is_replay
 
@@ -65,7 +65,7 @@ class CaseClock:
             return
         with discarding_intermediates(self._spark):
             added = in_buckets(_totals_by_position(entries), self._bucket)
-            added = store(added, f"{self._ledger}/batch={batch_id}", BUCKET)
+            added = store_once(added, f"{self._ledger}/batch={batch_id}", BUCKET)
             before = self._cases.read(only=added)
             touched = materialize(_overall_totals(before, added))
             moved = touched.where("moved").select(CASE, "milestone")

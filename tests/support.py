@@ -16,18 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from caseflow.sources.published import listed_files
 from caseflow.sources.tables import SCHEMAS
 
 at = datetime.fromisoformat
 
 
-def separate_session(spark: SparkSession) -> SparkSession:
-    """A session with views and functions of its own. Unlike a bare ``newSession``, it leaves ``spark`` active."""
-    other = spark.newSession()
-    SparkSession(spark.sparkContext, spark._jsparkSession)
-    return other
-
-
 def arrow_table(schema: str, rows: Iterable[Sequence | Mapping]) -> pa.Table:
     """Rows given as tuples, or as dicts in which absent columns are null."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
@@ -83,7 +77,7 @@ def assert_same_rows(found: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows in any order. Only doubles may differ, in their last digits."""
     assert [(f.name, f.type) for f in found.schema] == [(f.name, f.type) for f in expected.schema]
     inexact = [field.name for field in found.schema if pa.types.is_floating(field.type)]
-    order = [(name, "ascending") for name in found.column_names if name not in inexact]
+    order = [(f.name, "ascending") for f in found.schema if f.name not in inexact and not pa.types.is_nested(f.type)]
     found, expected = found.sort_by(order), expected.sort_by(order)
     assert found.drop_columns(inexact).to_pylist() == expected.drop_columns(inexact).to_pylist()
     for name in inexact:
@@ -112,8 +106,9 @@ def stored_content(folder: Path) -> bytes:
 
 def fetched(root: Path, folder: str = "") -> list:
     """The JSON lines of one folder of a published output, found as a browser would: by the manifest alone."""
-    names = json.loads((root / "_manifest.json").read_text("utf-8"))["folders"][folder]
-    return [json.loads(line) for name in names for line in (root / folder / name).read_text("utf-8").splitlines()]
+    manifest = json.loads((root / "manifest.json").read_text("utf-8"))
+    paths = listed_files(SparkSession.active(), str(root), manifest, folder)
+    return [json.loads(line) for path in paths for line in (root / path).read_text("utf-8").splitlines()]
 
 
 def rows_moved(spark: SparkSession, run: Callable[[], DataFrame]) -> tuple[int, int]:

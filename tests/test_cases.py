@@ -7,8 +7,9 @@ import pytest
 from caseflow.operators.quality import QualityError
 from caseflow.operators.search import search_cases
 from caseflow.plans import dashboard, marts, workload
+from caseflow.session import separate_session
 from caseflow.sources.layers import GOLD, SILVER, Layers
-from tests.support import at, separate_session, task, tuples, write_inputs
+from tests.support import at, task, tuples, write_inputs
 
 
 def test_the_first_milestone_wins_even_if_the_second_comes_earlier(spark, tmp_path):

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.operators import cases, quality
+from caseflow.operators.layout import CaseLayout
 from caseflow.operators.staging import DAY_OFF
 from caseflow.plans import marts
 from caseflow.plans.inputs import Inputs
@@ -45,12 +46,11 @@ def test_a_fault_is_counted_and_nothing_is_published(spark, sound, tmp_path, mon
     name, column, value, count = FAULTS[check]
     faulty = sound | {name: sound[name].withColumn(column, F.lit(value).cast(sound[name].schema[column].dataType))}
     layers = Layers(spark, str(tmp_path), stored=(GOLD,))
-    layers.publish(faulty["tasks"], "timed_tasks")
     layers.publish(faulty["calendar"], "stage_calendar")
-    monkeypatch.setattr(cases, "task_mart", lambda _: faulty["tasks"])
+    monkeypatch.setattr(marts, "counted_tasks", lambda tasks: tasks)
     monkeypatch.setattr(cases, "case_mart", lambda _: faulty["cases"])
-    assert marts.replace_gold(layers) == {check: count}
-    assert list(tmp_path.iterdir()) == []
+    assert marts.replace_gold(layers, CaseLayout(1, []).arrange(faulty["tasks"]), n_tasks=2) == {check: count}
+    assert list((tmp_path / GOLD).iterdir()) == []
 
 
 def test_the_roll_up_counts_the_same_failures_in_its_one_pass(sound):

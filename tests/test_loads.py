@@ -13,6 +13,7 @@ from caseflow.plans import loads, marts
 from caseflow.plans.imports import WrongCrs, import_table
 from caseflow.sources import bronze
 from caseflow.sources.extract_files import read_extract, scan_extracts, write_csv_extract
+from caseflow.sources.snapshots import read_snapshot
 from caseflow.sources.tables import read_table
 from tests.support import at, frame, stored_content, tuples, write_inputs
 
@@ -24,7 +25,7 @@ def test_a_load_types_its_columns_drops_people_and_replaces_the_last(spark, tmp_
     report = bronze.load_tasks(frame(schema, [(1, 45301.5, "Ana Pruebez", 0.5, True)]), path)
     assert report == bronze.LoadReport(1, 1, 1, ["FUNCIONARIO"])
     stored = {"ORDEN": "bigint", "INICIATAREA": "timestamp_ntz", "PESO": "double", "OK": "boolean"}
-    assert dict(spark.read.parquet(path).dtypes) == stored
+    assert dict(read_snapshot(spark, path).dtypes) == stored
     assert tuples(bronze.read_bronze(spark, path)) == [(1, at("2024-01-10 12:00"), 0.5, True)]
     assert b"pruebez" not in stored_content(tmp_path)
 

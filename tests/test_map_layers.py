@@ -76,7 +76,7 @@ def test_every_kind_of_bad_feature_gets_its_status():
             *(feature("LineString", text) for text in ("null", "[[[0, 1]]]", "[[0]]", "[[0, null]]", '[["0", "1"]]')),
         ],
         "empty": [feature("LineString", "[]"), feature("Polygon", "[[]]"), feature("MultiPolygon", "[]")],
-        "ok": [line],
+        "ok": [line, r'{"properties":{"nombre":"\u00c1rea","a":1,"a":2},' + line[1:]],
     }
     rows = [(status, text, text) for status, texts in expected.items() for text in texts]
     parsed = geojson.parse_features(frame("expected string, text string, copy string", rows), "text")
@@ -104,7 +104,7 @@ def test_features_are_read_as_a_json_library_reads_them(spark, medium_data):
 def test_a_feature_collection_file_is_read_feature_by_feature(spark, tmp_path):
     line = {"properties": {"RIO": 1}, "geometry": {"type": "LineString", "coordinates": [[0, 1, 9], [2, 3, 9]]}}
     (tmp_path / "rivers.geojson").write_text(json.dumps({"features": [line, {"geometry": None}]}, indent=2))
-    read = geojson.read_feature_collections(spark, str(tmp_path), ["RIO"])
+    read = geojson.read_feature_files(spark, str(tmp_path), ["RIO"])
     assert tuples(read.drop("file")) == [
         (0, "ok", "1", "LineString", [[[(0, 1), (2, 3)]]]),
         (1, "no_geometry", None, None, None),

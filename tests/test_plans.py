@@ -25,7 +25,11 @@ def test_the_case_mart_shuffles_no_text_per_task(spark, small_data, configure):
         ("case_mart", "permit_tasks", 3.5, 1.2),
         ("task_mart", "permit_tasks", 3.5, 1.1),
         ("build_layers", "permit_tasks", 4.3, 1.3),
-        ("export_dashboard", "permit_tasks", 10, 4),
+        ("classify_work_group", "permit_tasks", 2.1, 0.1),
+        ("case_cards", "permit_tasks", 2.1, 1.1),
+        ("headline_kpis", "permit_tasks", 2.1, 1.1),
+        ("export_dashboard", "permit_tasks", 7, 3),
+        ("weekly_refresh", "permit_tasks", 12, 4),
         ("quality_gate", "extract_rows", 4, 1.9),
     ],
 )

@@ -9,11 +9,12 @@ import pytest
 from caseflow import cli
 from caseflow.plans import dashboard, loads
 from caseflow.plans.refresh import Stage, refresh, weekly_refresh
+from caseflow.session import separate_session
 from caseflow.settings import REPORT_TIME
 from caseflow.sources.documents import Export
 from caseflow.sources.layers import GOLD, Layers
 from caseflow.sources.snapshots import IncompleteOutput
-from tests.support import at, fetched, separate_session, stored_content, task, tuples, write_inputs
+from tests.support import at, fetched, stored_content, task, tuples, write_inputs
 
 TABLES = {
     "permit_tasks": [
@@ -39,7 +40,8 @@ def finished(spark, data_dir, tmp_path_factory) -> Path:
 
 
 def section(out_dir: Path, document: str, name: str) -> list[str]:
-    parts = (out_dir / "dashboard" / f"document={document}" / f"section={name}").rglob("part-*")
+    data = json.loads((out_dir / "dashboard" / "manifest.json").read_text())["data"]
+    parts = (out_dir / "dashboard" / data / f"document={document}" / f"section={name}").rglob("part-*")
     return sorted(line for part in parts for line in part.read_text(encoding="utf-8").splitlines())
 
 
@@ -131,7 +133,7 @@ def test_missing_or_half_loaded_bronze_is_refused(spark, data_dir, finished, tmp
         raise InterruptedError
 
     out_dir = str(shutil.copytree(finished, tmp_path / "out"))
-    monkeypatch.setattr(loads, "build_group_map", stop)
+    monkeypatch.setattr(loads, "store_group_map", stop)
     with pytest.raises(InterruptedError):
         refresh(spark, data_dir, out_dir, REPORT_TIME, ingest=True)
     with pytest.raises(IncompleteOutput, match="ingest on"):

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from caseflow.sources import bronze, documents, files
 from caseflow.sources.leftovers import superseded_under
 from caseflow.sources.maintained import MaintainedTable
-from caseflow.sources.snapshots import IncompleteOutput, read_lines, read_snapshot, store, write_lines
+from caseflow.sources.published import read_lines, write_lines
+from caseflow.sources.snapshots import IncompleteOutput, read_snapshot, store
 from caseflow.sources.workspace import discarding_intermediates, keeping_only_result, materialize, shared_folder
 from tests.support import frame, tuples
 
@@ -75,10 +76,13 @@ def test_a_failed_write_leaves_the_previous_version(spark, tmp_path, write, read
     with pytest.raises(Exception, match="stopped"):
         write(materialize(rows).withColumn("value", F.raise_error("stopped").cast("string")), path)
     assert tuples(read(spark, path), "value") == [("old",)]
-    assert [entry.name for entry in tmp_path.iterdir()] == ["output"]
+    (first,) = Path(path).glob("version-*")
+    held = read(spark, path)
     write(rows.withColumn("value", F.lit("new")), path)
-    (superseded,) = superseded_under(spark, str(tmp_path))
-    assert [tuples(read(spark, version), "value") for version in (superseded, path)] == [[("old",)], [("new",)]]
+    assert [tuples(reader, "value") for reader in (held, read(spark, path))] == [[("old",)], [("new",)]]
+    assert list(superseded_under(spark, str(tmp_path))) == []
+    write(rows, path)
+    assert list(superseded_under(spark, str(tmp_path))) == [str(first)]
 
 
 def test_upserts_keep_the_newest_row_across_rewrites_and_failures(spark, tmp_path):

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from caseflow.functions import labels, text
 from caseflow.operators.cards import official_places, with_municipality_label
+from caseflow.operators.heavy_hitters import heavy_hitters
 from caseflow.operators.memo import with_memoized
 from tests.support import frame, mapped, tuples
 
@@ -90,7 +91,7 @@ def test_municipality_labels():
 def test_a_memo_gives_the_same_values_whichever_spellings_it_holds(known):
     typed = frame("name string", [("RÍO DE ORO",), ("RÍO DE ORO",), ("el pozo",), (" ",), (None,)])
     derived = {"name": (labels.title_es, "name"), "trimmed": (text.trimmed_text, "name")}
-    found = with_memoized(typed, derived, spellings_from=frame("name string", known))
+    found = with_memoized(typed, derived, heavy_hitters(frame("name string", known), ["name"]))
     assert found.columns == ["name", "trimmed"]
     assert tuples(found) == [(None, None)] * 2 + [("El Pozo", "el pozo")] + [("Río de Oro", "RÍO DE ORO")] * 2
 
