@@ -13,6 +13,7 @@ from caseflow.plans import (
     checks,
     classification,
     dashboard,
+    deliveries,
     extracts,
     forecasts,
     imports,
@@ -20,7 +21,9 @@ from caseflow.plans import (
     maps,
     marts,
     refresh,
+    site,
     streams,
+    timeliness,
     working_time,
     workload,
 )
@@ -39,8 +42,10 @@ _JOB_MODULES = (
     classification,
     dashboard,
     refresh,
+    site,
     extracts,
     workload,
+    timeliness,
     maps,
     forecasts,
 )
@@ -86,6 +91,18 @@ def _import(arguments: argparse.Namespace) -> int:
     return 0
 
 
+def _load(arguments: argparse.Namespace) -> int:
+    stored = deliveries.load_delivery(build_session(), arguments.tasks, arguments.rivers, arguments.out_dir)
+    stored.groupBy("dataset").count().show()
+    return 0
+
+
+def _import_layer(arguments: argparse.Namespace) -> int:
+    delivery = deliveries.LayerDelivery(arguments.layer, arguments.source, arguments.crs, arguments.one_per_line)
+    print(f"imported {deliveries.import_layer(build_session(), delivery, arguments.out_dir)} features")
+    return 0
+
+
 def _list(_: argparse.Namespace) -> int:
     print("\n".join(f"{name:26}{inspect.getdoc(job).splitlines()[0]}" for name, job in jobs().items()))
     return 0
@@ -141,6 +158,20 @@ def _parser() -> argparse.ArgumentParser:
     bring_in.add_argument("--one-per-line", action="store_true", help="each line is a whole row or Feature")
     bring_in.set_defaults(command=_import)
 
+    load = commands.add_parser("load", help="load one CSV file of tasks and one FeatureCollection of rivers")
+    load.add_argument("tasks", help="CSV file of any size")
+    load.add_argument("rivers", help="GeoJSON file of any size")
+    load.add_argument("out_dir", help="folder of the layers")
+    load.set_defaults(command=_load)
+
+    layer = commands.add_parser("import-layer", help="replace one layer of the feature table from GeoJSON")
+    layer.add_argument("layer", help="name of the layer")
+    layer.add_argument("source", help="delivered file, or folder of files")
+    layer.add_argument("out_dir", help="folder of the layers")
+    layer.add_argument("--crs", help=f"coordinate system of the delivery: {', '.join(imports.KNOWN_CRS)}")
+    layer.add_argument("--one-per-line", action="store_true", help="each line is a whole Feature")
+    layer.set_defaults(command=_import_layer)
+
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
 
     run = commands.add_parser("run", help="run one job and show or save its result")

@@ -22,6 +22,9 @@ from caseflow.settings import OFFICE_SHIFT, Shift
 _DAYS_PER_MASK = 56
 _WEEKDAYS = sum(1 << day for day in range(_DAYS_PER_MASK) if day % 7 < 5)
 
+# Enough for the number of any day up to the year 9999.
+_DAY_BITS = 22
+
 
 def day_sql(moment: str) -> str:
     """The number of the day on which a date or timestamp falls."""
@@ -33,6 +36,11 @@ def second_sql(moment: str) -> str:
     return f"bigint({moment} - TIMESTAMP_NTZ'0001-01-01 00:00:00')"
 
 
+def moment_sql(second: str) -> str:
+    """The wall-clock timestamp of a :func:`second_sql`."""
+    return f"(TIMESTAMP_NTZ'0001-01-01 00:00:00' + {second} * INTERVAL 1 SECOND)"
+
+
 def elapsed_sql(first_reading: str, last_reading: str) -> str:
     """Seconds between two clock readings: 0 if they are reversed, null if either is."""
     return f"if({last_reading} < {first_reading}, 0, {last_reading} - {first_reading})"
@@ -118,6 +126,17 @@ class WorkCalendar:
         today = f"if({self.is_working_day_sql(day)}, {_into_shift(f'{second} % 86400', self.shift)}, 0)"
         return f"({self.working_days_before_sql(day)} * {self.shift.seconds} + {today})"
 
+    def second_reaching_sql(self, reading: str) -> str:
+        """The first :func:`second_sql` at which the clock shows a positive reading: a closing, never the next opening.
+
+        Its day is the last one with few enough working days before it, and is found by binary search.
+        """
+        whole_days, rest = (f"({reading} - 1) {operation} {self.shift.seconds}" for operation in ("div", "%"))
+        strides = ", ".join(str(2**power) for power in reversed(range(_DAY_BITS)))
+        step = f"if({self.working_days_before_sql('(_day + _stride)')} <= {whole_days}, _day + _stride, _day)"
+        day = f"aggregate(array({strides}), 0, (_day, _stride) -> {step})"
+        return f"({day} * 86400L + {self.shift.opening_second} + {rest} + 1)"
+
     def _entry(self, per_mask: Iterable[int], day: str) -> str:
         index = f"least(greatest({day} div {_DAYS_PER_MASK} - ({self.first_mask}), 0), {len(self.masks) - 1})"
         # Spark folds this into a constant array, and one text is far quicker to analyse than a literal per entry.

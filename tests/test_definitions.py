@@ -10,18 +10,21 @@ from pyspark.sql import SparkSession
 
 from caseflow.cli import jobs
 from caseflow.plans.definitions import defined_names, definition
+from caseflow.session import separate_session
 from tests.awkward import awkward_tables
-from tests.support import assert_same_rows, run_sql, separate_session, write_inputs
+from tests.support import assert_same_rows, run_sql, write_inputs
 
 pytestmark = pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 
 KEYS = {
     "approx_distinct_cases": ["grupo_sgc", "time_span"],
     "approx_hours_percentiles": ["grupo_sgc", "anio"],
+    "catalog_layers": ["relation_name", "column_name"],
     "cut_layer_tiles": ["zoom", "tile_x", "tile_y", "layer", "fid"],
     "export_dashboard": ["document_name", "section_name"],
     "predict_work_group": ["fila"],
     "publish_polygon_layers": ["layer", "fid"],
+    "publish_site": ["dataset", "item_id"],
     "remaining_hours": ["tarea_id"],
     "simplify_features": ["layer", "fid", "piece_no", "ring_no"],
     **dict.fromkeys(["locate_cases", "nearest_river", "predict_case_days"], ["tramite_id"]),
@@ -43,7 +46,9 @@ def results(request, spark, folders) -> Iterator[dict[tuple[str, str], Future]]:
     """On tiny tables a job is mostly planning, on one core, so the selected jobs run side by side in own sessions."""
 
     def run(session: SparkSession, name: str, tables: str) -> pa.Table:
-        return jobs()[name](session, folders[tables]).toArrow()
+        # The sessions share one catalog.
+        options = {"prefix": f"{tables}_"} if name == "catalog_layers" else {}
+        return jobs()[name](session, folders[tables], **options).toArrow()
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(max_workers=4)
@@ -60,6 +65,6 @@ def test_job_returns_what_its_definition_says(results, folders, name, tables):
 def test_job_without_a_definition_has_one_row_per_key_and_no_stray_number(results, name, tables):
     rows = results[name, tables].result()
     assert rows.num_rows > 0 or tables != "sample"
-    assert rows.num_rows == {"export_dashboard": 15}.get(name, 0) or tables != "empty"
+    assert rows.num_rows == {"export_dashboard": 15, "catalog_layers": 164}.get(name, 0) or tables != "empty"
     assert rows.group_by(KEYS[name]).aggregate([]).num_rows == rows.num_rows
     assert all(pc.all(pc.is_finite(c), min_count=0).as_py() for c in rows.columns if pa.types.is_floating(c.type))

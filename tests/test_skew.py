@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseflow.cli import jobs
-from caseflow.operators import joins, ordering, sizing, steps
+from caseflow.operators import joins, layout, ordering, sizing
 from caseflow.plans.definitions import definition
 from caseflow.sources import documents
 from tests.awkward import awkward_tables
@@ -102,10 +102,13 @@ def test_the_first_row_is_taken_whole_with_nulls_last(spark):
     "name",
     [
         "assign_groups",
+        "backfill_month_ends",
+        "case_cards",
         "case_detail",
         "check_personal_data",
         "export_tasks_payload",
         "group_handoffs",
+        "headline_kpis",
         "quality_gate",
         "task_row_numbers",
         "weekly_refresh",
@@ -113,7 +116,7 @@ def test_the_first_row_is_taken_whole_with_nulls_last(spark):
 )
 def test_jobs_give_the_same_rows_when_every_key_is_salted_and_sliced(spark, tmp_path, monkeypatch, name):
     monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", 0)
-    monkeypatch.setattr(steps, "MAX_WHOLE_CASE_ROWS", 10)
+    monkeypatch.setattr(layout, "MAX_WHOLE_CASE_ROWS", 10)
     monkeypatch.setattr(sizing, "SAMPLE_ONE_IN", 1)
     monkeypatch.setattr(sizing, "MIN_HOT_ROWS", 2)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 1)
