@@ -139,7 +139,9 @@ def _decomposed(text: Column) -> Column:
         others = [f"[{tables.ordered_marks}]", *(f"[^{marks}]" for marks in tables.spacing_marks_in_order)]
         return F.concat(*(F.regexp_replace(run, pattern, "") for pattern in others))
 
-    chars = F.regexp_extract_all(F.translate(text, *tables.bases), F.lit("(?s)."), 0)
+    # Common letters need no spelling out, so a whole run of them passes as one.
+    run_or_char = F.lit(rf"(?s)[\x00-{chr(_END_OF_COMMON - 1)}]++|.")
+    chars = F.regexp_extract_all(F.translate(text, *tables.bases), run_or_char, 0)
     spelled = F.array_join(F.transform(chars, spelled_out), "")
     runs = F.regexp_extract_all(spelled, F.lit(f"[{tables.ordered_marks}]++|[^{tables.ordered_marks}]++"), 0)
     return F.array_join(F.transform(runs, in_order), "")

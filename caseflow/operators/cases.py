@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.functions.columns import sort_key
+from caseflow.functions.columns import built_once, sort_key
 from caseflow.functions.numbers import total_duration
 from caseflow.functions.text import milestone_key
 from caseflow.operators.durations import DAYS, HOURS
@@ -39,6 +39,7 @@ POINT_COLUMNS = ("latitud", "longitud", "latitud_visita", "longitud_visita")
 ROLLED_UP_COLUMNS = (CASE, *TASK_ORDER, HOURS, DAYS, COUNTED_FLAG, *_LATEST_ATTRIBUTES, *_DATES, *POINT_COLUMNS)
 
 
+@built_once
 def milestone(milestones: Sequence[str] = MILESTONES, name: str = "tarea_nombre") -> Column:
     """A milestone task's (priority, position), else null. The least one of a case starts its clock."""
     # Upper-casing never shortens a name, so long ones are ruled out without computing their key.
@@ -48,6 +49,7 @@ def milestone(milestones: Sequence[str] = MILESTONES, name: str = "tarea_nombre"
     return F.when(could_match & F.isnotnull(POSITION) & (priority > 0), found)
 
 
+@built_once
 def precedes_decision() -> Column:
     """Whether a task is undecided, or both began and ended no later than the day of its decision."""
     decided, started, ended = (F.col(name).cast("date") for name in ("fecha_decide", TASK_START, TASK_END))
@@ -95,6 +97,7 @@ def with_counted_flag(anchored: DataFrame) -> DataFrame:
     )
 
 
+@built_once
 def valid_point(box: Box = VALID_POINT_BOX) -> Column:
     """A task's own point if it lies in the box, else its site visit's, else null. Pairs are never mixed."""
 

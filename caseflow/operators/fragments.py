@@ -39,21 +39,22 @@ def with_hashed_index(df: DataFrame, text: str, index: DataFrame, n_fragments: i
     No row moves and none is copied, so this works on streams too.
     """
     n_slots = max(_SLOTS_PER_FRAGMENT * n_fragments, _MIN_SLOTS)
-    # Sorted by slot, the entries of one slot lie between its marker and the next one.
+    # Every slot gets one marker without an entry. Once they are sorted, its entries follow its marker.
     markers = f"transform(sequence(0, {n_slots}), slot -> struct(slot, NULL AS entry))"
     slotted = f"collect_list(struct(pmod(hash(gram), {n_slots}) AS slot, entry))"
-    packed = index.selectExpr(
-        f"sort_array(concat({markers}, {slotted})).entry AS entries", "collect_set(length(gram)) AS widths"
+    hashed = (
+        index.selectExpr(f"sort_array({markers} || {slotted}).entry AS entries", "collect_set(length(gram)) AS widths")
+        .selectExpr("*", "filter(sequence(1, size(entries)), at -> isnull(element_at(entries, at))) AS markers")
+        .selectExpr("*", f"transform(sequence(1, {n_slots}), next -> markers[next] - markers[next - 1] - 1) AS sizes")
+        .selectExpr("struct(*)")
+        .scalar()
     )
-    ends = "filter(sequence(1, size(entries)), at -> isnull(element_at(entries, at)))"
-    hashed = packed.selectExpr(f"struct(entries, {ends} AS markers, widths)").scalar()
-
-    in_slot = "slice(_index.entries, _index.markers[_slot] + 1, _index.markers[_slot + 1] - _index.markers[_slot] - 1)"
-    slot = f"pmod(hash(substring(_text, _at, _width)), {n_slots})"
-    is_filled = f"_index.markers[{slot} + 1] > _index.markers[{slot}] + 1"
-    found = bind_sql("_slot", slot, f"filter({in_slot}, entry -> {_occurs('_text', '_at')})")
-    places = f"filter({_places('_text', '_width')}, _at -> {is_filled})"
-    matches = f"flatten(transform(_index.widths, _width -> flatten(transform({places}, _at -> {found}))))"
+
+    slot, in_slot = f"pmod(hash(substring(_text, _at, _width)), {n_slots})", "_index.markers[_slot] + 1, _sizes[_slot]"
+    found = bind_sql("_slot", slot, f"filter(slice(_index.entries, {in_slot}), entry -> {_occurs('_text', '_at')})")
+    places = f"filter({_places('_text', '_width')}, _at -> _sizes[{slot}] > 0)"
+    per_width = f"transform(_index.widths, _width -> flatten(transform({places}, _at -> {found})))"
+    matches = f"flatten({bind_sql('_sizes', '_index.sizes', per_width)})"
     least = bind_sql("_text", f"binary(`{text}`)", f"array_min({matches}.outcome)")
     return df.withColumn("_hashed_index", hashed), F.expr(bind_sql("_index", "_hashed_index", least))
 

@@ -27,15 +27,17 @@ SUMMARISED_COLUMNS = (CASE, STEP, IS_LAST, WORK_GROUP, "estado_sgc", HOURS, DAYS
 TIME_SUMS = ("hours", "days", "counted_hours", "counted_days")
 
 
-def case_summary(steps: DataFrame, attributes: Sequence[str] = CARD_ATTRIBUTES) -> DataFrame:
+def case_summary(steps: DataFrame, attributes: Sequence[str] = CARD_ATTRIBUTES, units: bool = True) -> DataFrame:
     """A few tallies per case: one for each work group and unit among its steps, and one for its last step alone.
 
     A tally has its own ``n_tasks`` and ``TIME_SUMS``, and says whether it ``opens_group``, as one tally of each case
     and group does. It also has what holds for its whole case: the counts, counted time and point of the case mart,
     the dominant ``grupo``, and the most frequent ``unit``. Only the last step's tally has the ``attributes``.
+    Without ``units`` no unit is told from another, which makes far fewer tallies.
     """
     of_last_step = (F.when(F.col(IS_LAST), F.col(name)).alias(name) for name in attributes)
-    tallies = steps.withColumn("point", valid_point()).groupBy(CASE, WORK_GROUP, "estado_sgc", IS_LAST, *of_last_step)
+    unit = F.when(F.lit(units), F.col("estado_sgc")).alias("estado_sgc")
+    tallies = steps.withColumn("point", valid_point()).groupBy(CASE, WORK_GROUP, unit, IS_LAST, *of_last_step)
     own = "n_tasks", *TIME_SUMS, *(f"n_{name}" for name in TIME_SUMS), "opens_group"
     return (
         tallies.agg(*_tally_columns())

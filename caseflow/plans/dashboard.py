@@ -38,13 +38,13 @@ def case_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work groups ranked by the cases they touch, with their task counts and mean working time."""
-    return kpis.group_stats(Inputs(spark, data_dir).case_summary(attributes=()))
+    return kpis.group_stats(Inputs(spark, data_dir).case_summary(attributes=(), units=False))
 
 
 def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's headline figures."""
     inputs = Inputs(spark, data_dir)
-    return kpis.headline_kpis(inputs.case_summary(["municipio"]), inputs.places)
+    return kpis.headline_kpis(inputs.case_summary(["municipio"], units=False), inputs.places)
 
 
 def task_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,6 +110,6 @@ class Inputs:
         steps = case_steps(self.classified_tasks, self.layout)
         return steps.transform(lambda tasks: with_business_hours(tasks, self.calendar))
 
-    def case_summary(self, attributes: Sequence[str] = CARD_ATTRIBUTES) -> DataFrame:
+    def case_summary(self, attributes: Sequence[str] = CARD_ATTRIBUTES, units: bool = True) -> DataFrame:
         """The summary of every case with these ``attributes`` of its last task."""
-        return self.steps.transform(lambda steps: case_summary(steps, attributes)).rows
+        return self.steps.transform(lambda steps: case_summary(steps, attributes, units)).rows
