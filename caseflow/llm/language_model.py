@@ -18,10 +18,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.llm.arrays import mix, records
+from caseflow.llm.arrays import records, run_heads
 from caseflow.llm.buckets import BLOCKS, Pieces, bucket_count, in_id_order, map_buckets, pack, routed
 from caseflow.llm.corpus import identified, sized_documents
-from caseflow.llm.restaurants import PAIR, Franchise, Menu, Sampling, requests, sample_seatings
+from caseflow.llm.restaurants import FREQUENT_WORDS, PAIR, Franchise, Menu, Sampling, requests, sample_seatings
 from caseflow.llm.texts import chunks
 from caseflow.llm.word_pairs import COMMON_WORDS, CodeBook, homes, looked_up, pair_keys, summed, summed_pieces
 from caseflow.operators.batches import Batches, map_batches
@@ -75,7 +75,9 @@ class LanguageModel:
         return self.franchise.menu.value.n_tokens
 
 
-def train_language_model(docs: DataFrame, sampling: Sampling | None = None, n_common: int = COMMON_WORDS) -> LanguageModel:
+def train_language_model(
+    docs: DataFrame, sampling: Sampling | None = None, n_common: int = COMMON_WORDS
+) -> LanguageModel:
     """Count every pair of consecutive tokens of ``docs``, and sample the seating of their restaurants.
 
     ``n_common`` bounds the words whose counts are broadcast. Without any document, the unknown word is the only one,
@@ -96,28 +98,35 @@ def _count_pairs(book: Broadcast, n_buckets: int, batches: Batches) -> Batches:
         yield pack(pairs, homes(pairs), n_buckets)
 
 
-def _tokens(book: CodeBook, chunk: pa.RecordBatch) -> np.ndarray:
+def _tokens(book: CodeBook, chunk: pa.RecordBatch) -> dict[str, np.ndarray]:
     row, context, word = book.pairs(chunk["text"])
-    return records(_TOKEN, context=context, word=word, doc=chunk["doc_id"].to_numpy()[row], n=1)
+    return {"context": context, "word": word, "doc": chunk["doc_id"].to_numpy()[row]}
+
+
+def _by_pair(tokens: dict[str, np.ndarray], chosen: np.ndarray) -> np.ndarray:
+    """Records of the chosen tokens in order of their pairs. Neighbours of one pair and document become one."""
+    keys, rows = pair_keys(tokens), np.flatnonzero(chosen)
+    rows = rows[np.argsort(keys[rows])]
+    heads = np.flatnonzero(run_heads(keys[rows]) | run_heads(tokens["doc"][rows]))
+    fields = {name: values[rows[heads]] for name, values in tokens.items()}
+    return records(_TOKEN, n=np.diff(heads, append=len(rows)), **fields)
 
 
 def _score_frequent(book: Broadcast, menu: Broadcast, frequent: Broadcast, batches: Batches) -> Batches:
     """The first pass: score the pairs of two very frequent words where they are, and ask for the missing contexts."""
     for chunk in chunks(batches):
         tokens = _tokens(book.value, chunk)
-        here = tokens.compress(Menu.is_frequent(tokens))
-        scores = _scores(menu.value, menu.value.common, frequent.value, here)
+        here = _by_pair(tokens, Menu.is_frequent(tokens))
+        scores = _scores(menu.value, menu.value.common[:FREQUENT_WORDS], frequent.value, here)
         for blocks, is_request in (scores, False), (requests(tokens, menu.value.n_buckets), True):
             yield blocks.append_column("is_request", pa.repeat(is_request, len(blocks)))
 
 
 def _other_tokens(book: Broadcast, menu: Broadcast, batches: Batches) -> Batches:
-    """The second pass: send the other pairs to their buckets, once for each document."""
+    """The second pass: send the other pairs to their buckets."""
     for chunk in chunks(batches):
         tokens = _tokens(book.value, chunk)
-        tokens = tokens.compress(~Menu.is_frequent(tokens))
-        tokens = summed(tokens, mix(pair_keys(tokens)) + mix(tokens["doc"]), "n")
-        tokens = tokens.take(np.argsort(pair_keys(tokens)))
+        tokens = _by_pair(tokens, ~Menu.is_frequent(tokens))
         yield pack(tokens, homes(tokens), menu.value.n_buckets)
 
 
@@ -128,8 +137,11 @@ def _score_bucket(menu: Broadcast, words: np.ndarray, pairs: np.ndarray, tokens:
 
 def _scores(menu: Menu, words: np.ndarray, pairs: np.ndarray, tokens: np.ndarray) -> pa.RecordBatch:
     """What these tokens add to the sums of their documents, on its way to each document's bucket."""
-    keys, first, which = np.unique(pair_keys(tokens), return_index=True, return_inverse=True)
-    context, word = (looked_up(words, words["word"], tokens[role][first]) for role in ("context", "word"))
+    numbered = pa.array(pair_keys(tokens)).dictionary_encode()
+    keys, which = numbered.dictionary.to_numpy(), numbered.indices.to_numpy()
+    example = np.empty(len(keys), np.int64)
+    example[which] = np.arange(len(tokens))
+    context, word = (looked_up(words, words["word"], tokens[role][example]) for role in ("context", "word"))
     probabilities = menu.add_one(word), menu.averaged(looked_up(pairs, pair_keys(pairs), keys), context, word)
     base_cost, cost = (np.rint(-np.log10(values) / _LOG_UNIT).astype(np.int64) for values in probabilities)
     per_pair = {"n_known": word["count"] > 0, "base_cost": base_cost, "cost": cost}

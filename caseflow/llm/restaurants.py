@@ -6,7 +6,7 @@ since a single customer sits at a single table.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 from operator import itemgetter
 
@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.llm.arrays import mix, records
@@ -31,9 +31,10 @@ from caseflow.llm.buckets import (
     unpack,
 )
 from caseflow.llm.seating import Prior, draw_tables, opening_rate
-from caseflow.llm.word_pairs import homes, is_common, join_buckets, looked_up, pair_keys, summed, summed_pieces
+from caseflow.llm.word_pairs import Pairs, homes, is_common, join_buckets, looked_up, pair_keys, summed, summed_pieces
 from caseflow.operators.batches import Batches, map_batches
-from caseflow.sources.workspace import materialize
+from caseflow.operators.joins import union_all
+from caseflow.sources.workspace import keeping_only_result, materialize
 
 # ``further_tables`` are a pair's tables beyond its first, added over the sampled seatings.
 PAIR = np.dtype([("context", "u8"), ("word", "u8"), ("customers", "i8"), ("further_tables", "i8")])
@@ -44,7 +45,10 @@ FREQUENT_WORDS = 2**10
 _SEATS = ("own_tables", "parent_customers", "parent_tables")
 _TALLY = np.dtype([("word", "u8"), ("count", "i8"), ("as_context", "i8"), ("as_dish", "i8")])
 _REQUEST = np.dtype([("word", "u8"), ("bucket", "u4")])
+
+# A task that has several results writes them to one table, with the kind of each block.
 _TAGGED_BLOCKS = f"{BLOCKS}, kind string"
+_PAIR_KINDS = ("frequent", "repeated", "single")
 
 
 @dataclass(frozen=True)
@@ -84,7 +88,7 @@ class Menu:
     parent_tables: np.ndarray
 
     @staticmethod
-    def is_frequent(pairs: np.ndarray) -> np.ndarray:
+    def is_frequent(pairs: Pairs) -> np.ndarray:
         """Which pairs consist of two of the most frequent words."""
         return np.maximum(pairs["context"], pairs["word"]) < FREQUENT_WORDS
 
@@ -139,10 +143,10 @@ class Franchise:
         return join_buckets([(uncommon.union(visitors), word_type), *sides], with_common, schema)
 
 
-def requests(pairs: np.ndarray, n_buckets: int) -> pa.RecordBatch:
+def requests(pairs: Pairs, n_buckets: int) -> pa.RecordBatch:
     """Blocks that ask for the context of each pair of two uncommon words to be sent to the pair's bucket."""
-    apart = pairs.compress(~is_common(pairs["context"]) & ~is_common(pairs["word"]))
-    asked = records(_REQUEST, word=apart["context"], bucket=bucket_of(apart["word"], n_buckets))
+    apart = np.flatnonzero(~is_common(pairs["context"]) & ~is_common(pairs["word"]))
+    asked = records(_REQUEST, word=pairs["context"][apart], bucket=bucket_of(pairs["word"][apart], n_buckets))
     asked = summed(asked, _request_keys(asked))
     return pack(asked, asked["word"], n_buckets)
 
@@ -150,22 +154,28 @@ def requests(pairs: np.ndarray, n_buckets: int) -> pa.RecordBatch:
 def sample_seatings(counts: DataFrame, n_buckets: int, sampling: Sampling) -> Franchise:
     """Run the Gibbs sampler on routed blocks of partial pair counts."""
     counted = materialize(map_buckets(counts, PAIR, partial(_add_up_pairs, n_buckets), _TAGGED_BLOCKS))
+    sampled = _sweeps(counted, n_buckets, sampling)
+    pairs, words = counted.union(sampled).where(_is_kind(*_PAIR_KINDS)), sampled.where(~_is_kind(*_PAIR_KINDS))
+    return Franchise(pairs, words, _menu(words, sampling, n_buckets))
+
+
+@keeping_only_result
+def _sweeps(counted: DataFrame, n_buckets: int, sampling: Sampling) -> DataFrame:
+    """The blocks of the words after the last sweep, and those of the pairs' further tables in each sampled one."""
     tallies = routed(_of_kind(counted, "tallies"), _TALLY, n_buckets)
-    words = materialize(map_buckets(tallies, _TALLY, partial(_first_seating, sampling, n_buckets), _TAGGED_BLOCKS))
-    stored = counted.where(F.col("kind").isin("frequent", "repeated", "single"))
-    franchise = Franchise(stored, words, _menu(words, sampling, n_buckets))
-    reseated, asked = [(_of_kind(counted, "frequent", "repeated"), PAIR)], _of_kind(counted, "requests")
+    words, further = map_buckets(tallies, _TALLY, partial(_first_seating, sampling, n_buckets), _TAGGED_BLOCKS), []
+    repeated, asked = _of_kind(counted, "frequent", "repeated"), _of_kind(counted, "requests")
     for sweep in range(sampling.burn_in + sampling.n_samples):
-        menu = franchise.menu
-        seated = materialize(franchise.beside_words(asked, reseated, partial(_seat_pairs, menu, sweep), _TAGGED_BLOCKS))
+        words = materialize(words)
+        franchise = Franchise(repeated, words, _menu(words, sampling, n_buckets))
+        seat_pairs, seat_parent = (partial(half, franchise.menu, sweep) for half in (_seat_pairs, _seat_parent))
+        seated = materialize(franchise.beside_words(asked, [(repeated, PAIR)], seat_pairs, _TAGGED_BLOCKS))
         tallies = routed(_of_kind(seated, "tallies"), _TALLY, n_buckets)
         sides = [(_of_kind(words, "common", "uncommon"), sampling.word_type), (tallies, _TALLY)]
-        words = materialize(join_buckets(sides, partial(_seat_parent, menu, sweep), _TAGGED_BLOCKS))
-        franchise = replace(franchise, words=words, menu=_menu(words, sampling, n_buckets))
+        words = join_buckets(sides, seat_parent, _TAGGED_BLOCKS)
         if sweep >= sampling.burn_in:
-            franchise = replace(franchise, pairs=franchise.pairs.union(seated.where("kind != 'tallies'")))
-        menu.destroy()
-    return franchise
+            further.append(seated.where(_is_kind(*_PAIR_KINDS)))
+    return union_all([words, *further])
 
 
 def _add_up_pairs(n_buckets: int, pieces: Pieces) -> Batches:
@@ -275,8 +285,12 @@ def _tagged(kind: str, blocks: pa.RecordBatch) -> pa.RecordBatch:
     return blocks.append_column("kind", pa.repeat(kind, len(blocks)))
 
 
+def _is_kind(*kinds: str) -> Column:
+    return F.col("kind").isin(*kinds)
+
+
 def _of_kind(blocks: DataFrame, *kinds: str) -> DataFrame:
-    return blocks.where(F.col("kind").isin(*kinds)).drop("kind")
+    return blocks.where(_is_kind(*kinds)).drop("kind")
 
 
 def _one_block(rows: np.ndarray) -> pa.RecordBatch:

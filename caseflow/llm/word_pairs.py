@@ -30,6 +30,9 @@ _SAMPLE_BYTES = 32 * 2**20
 _UNCOMMON = np.uint64(2**63)
 _PAIR_STRIDE = np.uint64(2**32 + 15)
 
+# Records or named arrays with a ``context`` and a ``word``.
+Pairs = np.ndarray | dict[str, np.ndarray]
+
 
 @dataclass(frozen=True)
 class CodeBook:
@@ -63,7 +66,7 @@ def is_common(words: np.ndarray) -> np.ndarray:
     return words < _UNCOMMON
 
 
-def pair_keys(pairs: np.ndarray) -> np.ndarray:
+def pair_keys(pairs: Pairs) -> np.ndarray:
     """One number per pair. Sorted by it, the pairs of two common words lie together and compress well."""
     return pairs["context"] * _PAIR_STRIDE + pairs["word"]
 
