@@ -4,8 +4,9 @@ Unless an operator says otherwise, these rules hold for all of them:
 
 - A document is its ``doc_id`` and a vector its ``vec_id``. Rows without an id are left out. Rows that share an id
   count once, as the least of them by the columns that the operator reads.
-- A null text is an empty one. Texts are processed whole, so the longest must fit in a task several times over.
-- Columns that an operator does not name are ignored, whatever they are called.
+- A null text is an empty one. Texts are processed whole, so a task needs up to 30 times the size of the longest.
+- Columns that an operator does not name are ignored, whatever they are called. A column that is asked for in
+  ``keep`` gives way to a result column of the same name.
 - An empty table gives an empty result with the usual columns.
 - Every random choice is a hash of the data and a seed, so reruns and retried tasks agree.
 """

@@ -15,8 +15,7 @@ import numpy as np
 
 from caseflow.llm.vectors import ROWS_PER_STEP, best_columns, fit_centroids, unit
 
-_CLUMP_SEEDS = 512
-_MAX_CLUMPS = 64
+_SEEDS_PER_STEP = 512
 _ROUNDING = 1e-9
 
 
@@ -73,14 +72,17 @@ class Cells:
 
 
 def _take_clumps(sample: np.ndarray, threshold: float, clump_size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The centres of the clumps, largest first, and the rows that belong to none."""
+    """The centres of all clumps, and the rows that belong to none. Every row is tried as a seed."""
     pieces = np.array_split(sample, ceil(len(sample) / ROWS_PER_STEP))
-    near_seed = np.vstack([rows @ sample[:_CLUMP_SEEDS].T >= threshold for rows in pieces])
-    sizes, is_free, centres = near_seed.sum(axis=0), np.ones(len(sample), bool), sample[:0]
-    while len(centres) < _MAX_CLUMPS and sizes.max() >= clump_size:
-        members = is_free & near_seed[:, sizes.argmax()]
-        centres = np.vstack([centres, unit(sample[members].sum(axis=0, keepdims=True))])
-        members |= is_free & (sample @ centres[-1] >= threshold)
-        sizes -= near_seed[members].sum(axis=0)
-        is_free &= ~members
+    is_free, centres = np.ones(len(sample), bool), sample[:0]
+    for step in np.array_split(np.arange(len(sample)), ceil(len(sample) / _SEEDS_PER_STEP)):
+        seeds = sample[step[is_free[step]]]
+        near_seed = np.vstack([rows @ seeds.T >= threshold for rows in pieces])
+        sizes = near_seed[is_free].sum(axis=0)
+        while sizes.max(initial=0) >= clump_size:
+            members = is_free & near_seed[:, sizes.argmax()]
+            centres = np.vstack([centres, unit(sample[members].sum(axis=0, keepdims=True))])
+            members |= is_free & (sample @ centres[-1] >= threshold)
+            sizes -= near_seed[members].sum(axis=0)
+            is_free &= ~members
     return centres, sample[is_free]

@@ -1,5 +1,7 @@
 """The corpus tables, and the rule that makes one document of each id."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,11 @@ def identified(rows: DataFrame, key: str, *columns: str) -> DataFrame:
     return _surveyed(rows, key, columns, F.lit(0))[0]
 
 
+def carried(keep: Sequence[str], *own: str) -> list[str]:
+    """The columns to pass through an operator: each once, and none that the id or one of its ``own`` replaces."""
+    return [name for name in dict.fromkeys(keep) if name.lower() not in ("doc_id", *own)]
+
+
 def sized_documents(docs: DataFrame, *columns: str) -> tuple[DataFrame, int]:
     """The :func:`identified` ``doc_id``, ``text`` and ``columns``, and about how many bytes the ids and texts are."""
     return _surveyed(docs, "doc_id", ("text", *columns), 8 + F.coalesce(F.octet_length("text"), F.lit(0)))

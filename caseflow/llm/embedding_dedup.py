@@ -70,9 +70,9 @@ def embedding_groups(
 
     Returns ``vec_id``, ``n_links``, ``component_id`` (the smallest id that a chain of links reaches), ``kept``
     (whether that is the vector's own), and ``audited_recall``: the mean share of their true links that the audited
-    points have. No link is below the threshold. A vector with a null label, or one that is null, zero or holds a
-    null or non-finite component, links with nothing. Shorter vectors are padded with zeros. Ids, other columns and
-    empty tables follow the rules in :mod:`caseflow.llm`.
+    points have, or null if they have none to find. No link is below the threshold. A vector with a null label, or one
+    that is null, zero or holds a null or non-finite component, links with nothing. Shorter vectors are padded with
+    zeros. Ids, other columns and empty tables follow the rules in :mod:`caseflow.llm`.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
@@ -93,18 +93,18 @@ def embedding_groups(
         n_links.alias("n_links"),
         component.alias("component_id"),
         (component == F.col("vec_id")).alias("kept"),
-        F.lit(recall).alias("audited_recall"),
+        F.lit(recall).cast("double").alias("audited_recall"),
     )
 
 
-def _audited_search(points: DataFrame, threshold: float, settings: GraphSettings) -> tuple[DataFrame, float]:
+def _audited_search(points: DataFrame, threshold: float, settings: GraphSettings) -> tuple[DataFrame, float | None]:
     """What the search tasks found, and the recall of it."""
     labels = points.groupBy("label").agg(F.count("*").alias("n"), F.max(F.size("embedding")).alias("width"))
     labels = materialize(labels.withColumn("n_cells", F.ceil(F.col("n") * _OVERLAP / settings.shard_size)))
     totals = labels.agg(F.count("*"), F.sum("n"), F.max("width"), F.max("n_cells"))
     n_labels, n_points, width, most_cells = totals.first()
     if not n_labels:
-        return points.select("point", F.col("point").alias("root"), F.col("copies").alias("n_vectors")), 1.0
+        return points.select("point", F.col("point").alias("root"), F.col("copies").alias("n_vectors")), None
     sample = hashed_sample(points, "point", min(_SAMPLES_PER_CELL * most_cells, settings.max_sample), seed=1)
     sample = unit(as_matrix(sample["embedding"], width))
     clump_size = max(len(sample) * settings.shard_size // n_points, _MIN_SAMPLED_CLUMP)
@@ -116,8 +116,8 @@ def _audited_search(points: DataFrame, threshold: float, settings: GraphSettings
     for _ in range(_WIDENINGS + 1):
         found = materialize(_search(graph, space))
         recall = _recall(found, truth)
-        _log.info("recall %.4f with a beam of %d and %d probes", recall, space.settings.beam, space.settings.probes)
-        if recall >= settings.min_recall:
+        _log.info("recall %s with a beam of %d and %d probes", recall, space.settings.beam, space.settings.probes)
+        if recall is None or recall >= settings.min_recall:
             return found, recall
         wider = replace(space.settings, beam=2 * space.settings.beam, probes=2 * space.settings.probes)
         space = replace(space, settings=wider)
@@ -199,13 +199,13 @@ def _true_link_counts(points: DataFrame, space: "_Space") -> DataFrame:
     return map_batches(points, count, "point bigint, n_true bigint")
 
 
-def _recall(found: DataFrame, truth: DataFrame) -> float:
+def _recall(found: DataFrame, truth: DataFrame) -> float | None:
     def total(name: str) -> Column:
         return F.coalesce(F.sum(name), F.lit(0))
 
     both = found.select("point", "n_points").unionByName(truth, allowMissingColumns=True)
     shares = both.groupBy("point").agg(F.try_divide(total("n_points"), total("n_true")).alias("share"))
-    return shares.agg(F.coalesce(F.avg("share"), F.lit(1.0))).first()[0]
+    return shares.agg(F.avg("share")).first()[0]
 
 
 @dataclass(frozen=True)

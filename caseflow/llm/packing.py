@@ -22,6 +22,7 @@ from caseflow.llm.queues import with_total_before
 from caseflow.llm.round_robin import RoundRobin
 from caseflow.llm.texts import Texts, chunks
 from caseflow.operators.batches import Batches, map_batches, map_groups
+from caseflow.operators.joins import balanced_join
 from caseflow.operators.ordering import number_rows
 from caseflow.operators.sizing import large_keys
 from caseflow.sources.workspace import keeping_only_result, materialize
@@ -49,7 +50,9 @@ def pack_documents(
 
     Each source in ``weights`` has a queue, and fills its share of every sequence until it runs dry. Without
     ``weights``, the ``max_queues`` largest sources weigh their token counts, so all run dry together. The other
-    sources share one more queue, which keeps its share of the tokens. A null source is a source of its own.
+    sources, whose shares of a sequence would be scraps of a few tokens, feed one more queue by a nested round-robin
+    of whole documents: each has its own deficit, and stays within about a document of its share. A null source is a
+    source of its own.
 
     Unlike elsewhere, rows that share a ``doc_id`` are all packed, as copies numbered from 0, since a mixture repeats
     documents on purpose. A null or blank text is ``end_id`` alone. Rows without an id, other columns and empty tables
@@ -64,7 +67,7 @@ def pack_documents(
     encoded = map_batches(docs, partial(_encode, encoder, end_id, id_type), schema)
     encoded = materialize(encoded.withColumns({"row": F.monotonically_increasing_id(), "digest": F.xxhash64("ids")}))
     lengths = encoded.drop("ids")
-    cuts = _plan_cuts(lengths, *_queues(lengths, weights, max_queues), window, seed)
+    cuts = _plan_cuts(lengths, weights, max_queues, window, seed)
     return map_batches(encoded.join(cuts, "row"), partial(_cut_ids, id_type), _PIECES)
 
 
@@ -102,8 +105,8 @@ def _encode(encoder: Callable[[], Encoder], end_id: int, id_type: np.dtype, batc
             yield rows.append_column("doc_tokens", pa.array(counts)).append_column("ids", column)
 
 
-def _queues(lengths: DataFrame, weights: Mapping | None, max_queues: int) -> tuple[Column, RoundRobin]:
-    """Each row's queue, and the schedule of the queues."""
+def _queues(lengths: DataFrame, weights: Mapping | None, max_queues: int) -> tuple[list[str | None], RoundRobin]:
+    """The sources that have a queue to themselves, and the schedule of those queues and of the shared one, if any."""
     totals = lengths.groupBy("source").agg(F.sum("doc_tokens").alias("size"))
     if weights is not None:
         totals, max_queues = totals.where(_position(list(weights)).isNotNull()), len(weights)
@@ -113,7 +116,7 @@ def _queues(lengths: DataFrame, weights: Mapping | None, max_queues: int) -> tup
     shares *= sizes.sum() / (shares.sum() or 1)
     if rest := (lengths.agg(F.sum("doc_tokens")).first()[0] or 0) - sizes.sum():
         sizes, shares = np.append(sizes, rest), np.append(shares, rest)
-    return F.coalesce(_position(list(own)), F.lit(len(own))), RoundRobin(sizes, shares)
+    return list(own), RoundRobin(sizes, shares)
 
 
 def _position(sources: list[str | None]) -> Column:
@@ -123,10 +126,15 @@ def _position(sources: list[str | None]) -> Column:
 
 
 @keeping_only_result
-def _plan_cuts(lengths: DataFrame, queue: Column, schedule: RoundRobin, window: int, seed: int) -> DataFrame:
+def _plan_cuts(lengths: DataFrame, weights: Mapping | None, max_queues: int, window: int, seed: int) -> DataFrame:
     """Each ``row``'s ``copy`` number and its ``cuts`` in order."""
-    queued = materialize(with_copy_numbers(lengths).select("row", "doc_id", "doc_tokens", "copy", queue.alias("queue")))
-    queued = with_total_before(queued, "queue", "doc_tokens", F.xxhash64(F.lit(seed), "doc_id", "copy"), "row")
+    own, schedule = _queues(lengths, weights, max_queues)
+    queued = with_copy_numbers(lengths).withColumn("queue", F.coalesce(_position(own), F.lit(len(own))))
+    queued = materialize(queued.drop("digest")).withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "copy"))
+    if len(schedule.sizes) > len(own):
+        is_shared = F.col("queue") == len(own)
+        queued = queued.where(~is_shared).unionByName(materialize(_served_in_turn(queued.where(is_shared))))
+    queued = with_total_before(queued.drop("source"), "queue", "doc_tokens", F.col("draw"), "row").drop("draw")
     sizes, shares = (constant(values.tolist(), "array<double>") for values in (schedule.sizes, schedule.weights))
     stretch_tokens, n_tokens = window * WINDOWS_PER_STRETCH, int(schedule.sizes.sum())
 
@@ -145,6 +153,19 @@ def _plan_cuts(lengths: DataFrame, queue: Column, schedule: RoundRobin, window:
     return cuts.groupBy("row", "copy").agg(F.sort_array(F.flatten(F.collect_list("cuts"))).alias("cuts"))
 
 
+def _served_in_turn(rows: DataFrame) -> DataFrame:
+    """Give the documents of many sources the ``draw`` at which their source's deficit reaches a hashed token of theirs.
+
+    Every source earns tokens in proportion to its size, so that moment is the token's relative place in the source.
+    """
+    keyed = rows.withColumn("source_key", F.xxhash64("source"))
+    sizes = materialize(keyed.groupBy("source_key").agg(F.sum("doc_tokens").alias("size")))
+    lined_up = with_total_before(keyed, "source_key", "doc_tokens", F.col("draw"), "row")
+    token = F.col("before") + F.col("doc_tokens") * F.pmod("draw", F.lit(2**20)) / 2**20
+    sized = balanced_join(lined_up, sizes, ["source_key"], row_id=["row"], keys_from=keyed)
+    return sized.withColumn("draw", ((2 * token / F.col("size") - 1) * 2.0**63).cast("bigint")).select(rows.columns)
+
+
 def _cut_stretch(schedule: RoundRobin, window: int, stretch_tokens: int, docs: pa.Table) -> pa.Table:
     """Lay the queues end to end, and cut wherever a document or a queue's turn in a window begins."""
     first = docs["stretch"][0].as_py() * stretch_tokens

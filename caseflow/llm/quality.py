@@ -16,14 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.llm.arrays import first_occurrences, mix, run_heads
-from caseflow.llm.corpus import identified
+from caseflow.llm.corpus import carried, identified
 from caseflow.llm.texts import Texts, Words, chunks
 from caseflow.llm.training import labelled_sample
 from caseflow.operators.batches import Batches, map_batches, map_groups
 from caseflow.sources.workspace import discarding_intermediates, materialize
 
 _BYTES_PER_SHARD = 8 * 2**20
-_UPDATES_PER_EPOCH = 5_000
+# A shard is gone through until a pass lowers its mean log loss by less than this.
+_LEAST_PROGRESS = 0.002
 
 # What a byte contributes to a word's shape: letters and digits stand for their kind, anything else for itself.
 _KINDS = np.arange(256, dtype=np.uint64)
@@ -45,13 +46,15 @@ class Ftrl:
         """The weights that minimise the regularised loss so far; exactly zero where ``z`` is within ``l1``."""
         return (np.clip(z, -self.l1, self.l1) - z) / ((self.beta + np.sqrt(n)) / self.alpha + self.l2)
 
-    def learn(self, z: np.ndarray, n: np.ndarray, index: np.ndarray, values: np.ndarray, label: int) -> None:
-        """Update the state in place with one sparse example."""
+    def learn(self, z: np.ndarray, n: np.ndarray, index: np.ndarray, values: np.ndarray, label: int) -> float:
+        """Update the state in place with one sparse example, and return its log loss before the update."""
         own_z, own_n = z[index], n[index]
         weights = self.weights(own_z, own_n)
-        gradient = (_logistic(weights @ values) - label) * values
+        margin = weights @ values
+        gradient = (_logistic(margin) - label) * values
         n[index] = grown = own_n + gradient**2
         z[index] = own_z + gradient - (np.sqrt(grown) - np.sqrt(own_n)) / self.alpha * weights
+        return np.logaddexp(0, margin) - label * margin
 
 
 @dataclass(frozen=True)
@@ -67,6 +70,7 @@ class QualityModel:
         A null or blank text is scored by its length alone. Ids, other columns and empty tables follow the rules in
         :mod:`caseflow.llm`.
         """
+        keep = carried(keep, "score")
         docs = identified(docs, "doc_id", *dict.fromkeys(["text", *keep]))
         weights, max_n = docs.sparkSession.sparkContext.broadcast(self.weights), self.max_n
 
@@ -144,17 +148,17 @@ def _shapes(texts: Texts, words: Words) -> np.ndarray:
 
 
 def _train_shard(common: Broadcast, optimizer: Ftrl, max_n: int, shard: pa.Table) -> pa.Table:
-    """How one shard changes the state. A small shard is gone through several times."""
+    """How one shard changes the state."""
     state, examples = common.value.copy(), []
     for chunk in chunks(shard.sort_by("doc_id").to_batches()):
         row, index, values = hashed_features(Texts.of(chunk["text"]), state.shape[1], max_n)
         bounds = pairwise(np.searchsorted(row, np.arange(len(chunk) + 1)))
         for (first, end), label in zip(bounds, chunk["label"].to_pylist(), strict=True):
             examples.append((index[first:end], values[first:end], label))
-    shuffler = np.random.default_rng(0)
-    for _ in range(max(_UPDATES_PER_EPOCH // len(examples), 1)):
-        for chosen in shuffler.permutation(len(examples)):
-            optimizer.learn(*state, *examples[chosen])
+    shuffler, losses = np.random.default_rng(0), []
+    while len(losses) < 2 or losses[-2] - losses[-1] >= _LEAST_PROGRESS:
+        in_turn = (examples[chosen] for chosen in shuffler.permutation(len(examples)))
+        losses.append(np.mean([optimizer.learn(*state, *example) for example in in_turn]))
     z, n = state - common.value
     touched = np.flatnonzero(n)
     return pa.table({"i": touched, "z": z[touched], "n": n[touched]})

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.llm.arrays import offsets_of, ranges
-from caseflow.llm.corpus import identified
+from caseflow.llm.corpus import carried, identified
 from caseflow.llm.encoding import PRE_TOKEN_CUT, Encoded, Encoder, shared_encoder
 from caseflow.llm.texts import chunks
 from caseflow.operators.batches import Batches, map_batches
@@ -35,7 +35,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, keep: tuple[str, ...] = (
     Store the result to edit it later. A null text has no tokens. Ids, other columns and empty tables follow the
     rules in :mod:`caseflow.llm`.
     """
-    docs, encoder = identified(docs, "doc_id", "text", *keep), shared_encoder(docs.sparkSession, tokenizer_path)
+    docs = identified(docs, "doc_id", "text", *carried(keep, "text", *_TREE_COLUMNS))
+    encoder = shared_encoder(docs.sparkSession, tokenizer_path)
 
     def build(batches: Batches) -> Batches:
         for batch in batches:

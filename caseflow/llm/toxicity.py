@@ -50,7 +50,6 @@ def train_toxicity_model(
     labels: DataFrame,
     column: str = "toxic",
     max_training_rows: int = 20_000,
-    max_terms: int = 20_000,
     n_trees: int = 20,
     depth: int = 3,
 ) -> ToxicityModel:
@@ -65,7 +64,7 @@ def train_toxicity_model(
         toxic_share = sample.agg(F.avg("label")).first()[0]
         if toxic_share in (None, 0, 1):
             return ToxicityModel(0.5 if toxic_share is None else toxic_share)
-        lexicon = learn_lexicon(sample, toxic_share, max_terms)
+        lexicon = learn_lexicon(sample, toxic_share)
         examples = materialize(_with_features(sample, lexicon))
         growing = examples.where(F.col("fold") >= _CALIBRATION_FOLDS)
         # The learner samples rows by partition, so a fixed layout makes the trees the same on any cluster.

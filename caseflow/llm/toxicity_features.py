@@ -59,8 +59,11 @@ class Lexicon:
         return found
 
 
-def learn_lexicon(sample: DataFrame, toxic_share: float, max_terms: int) -> Lexicon:
-    """The ``max_terms`` terms with the most evidence: the log-likelihood ratio of being toxic against being neutral."""
+def learn_lexicon(sample: DataFrame, toxic_share: float) -> Lexicon:
+    """Every term with enough evidence: the log-likelihood ratio of being toxic against being neutral.
+
+    Such a term occurs in several toxic texts of the sample, so the bound on the sample bounds the lexicon.
+    """
     precision = 1 / (1 + (1 - toxic_share) / (toxic_share * _TOXIC_ODDS_RATIO))
     per_toxic, per_clean = log(precision / toxic_share), log((1 - precision) / (1 - toxic_share))
     schema = "term bigint, fold tinyint, toxic int, clean int"
@@ -70,13 +73,10 @@ def learn_lexicon(sample: DataFrame, toxic_share: float, max_terms: int) -> Lexi
         toxic, clean = (F.sum(F.when(F.col("fold") != fold, F.col(name)).otherwise(0)) for name in ("toxic", "clean"))
         return toxic * per_toxic + clean * per_clean
 
-    best = F.array_max("evidence")
     listed = (
         counts.groupBy("term")
         .agg(F.array(*map(evidence, range(N_FOLDS))).alias("evidence"))
-        .where(best >= _MIN_EVIDENCE)
-        .orderBy(best.desc(), "term")
-        .limit(max_terms)
+        .where(F.array_max("evidence") >= _MIN_EVIDENCE)
         .toArrow()
         .sort_by("term")
     )

@@ -12,6 +12,7 @@ from caseflow.llm.dimension_scan import surviving_pairs
 from caseflow.llm.embedding_dedup import GraphSettings, embedding_groups
 from caseflow.llm.flat_graph import FlatGraph
 from caseflow.llm.neighbours import IndexSettings, nearest_neighbours
+from caseflow.llm.queries import embedding_duplicates
 from caseflow.llm.vectors import unit
 from caseflow.operators.components import smallest_linked
 from tests.support import frame, tuples
@@ -75,6 +76,23 @@ def test_a_clump_of_a_third_of_all_vectors_is_one_cell_and_the_rest_fill_many():
     assert (cells.cores(units, 0.93) == in_clump).all()
 
 
+def test_every_one_of_many_clumps_gets_a_core():
+    rng = np.random.default_rng(6)
+    centres = unit(rng.standard_normal((200, 32)))
+    sample = unit(np.repeat(centres, 20, axis=0) + 0.01 * rng.standard_normal((4_000, 32)))
+    assert sorted(Cells.fit(np.vstack([sample, -centres]), 8, 64, 0.93, 16).cores(centres, 0.93)) == [*range(1, 201)]
+
+
+def test_the_ready_made_job_finds_planted_copies_and_claims_no_recall_without_any(spark, tmp_path):
+    vectors = np.random.default_rng(7).standard_normal((50, 32))
+    rows = [(number, vector.tolist(), 1) for number, vector in enumerate([*vectors, vectors[3] + 0.05])]
+    for name, chosen in ("distinct", rows[:50]), ("planted", rows):
+        embeddings(chosen).write.parquet(f"{tmp_path}/{name}/embeddings.parquet")
+    distinct, planted = (embedding_duplicates(spark, f"{tmp_path}/{name}") for name in ("distinct", "planted"))
+    assert set(tuples(distinct, "n_links", "audited_recall")) == {(0, None)}
+    assert tuples(planted.where("n_links > 0")) == [(3, 1, 3, True, 1.0), (50, 1, 3, False, 1.0)]
+
+
 def test_odd_vectors_link_with_nothing():
     rows = [(1, [1.0, 0.0], 0), (1, [1.0, 0.0], 0), (2, [5.0], 0), (3, [1.0, 0.0], 0), (4, [1.0, 0.0], 1)]
     rows += [(5, [1.0, 0.0], None), (6, [1.0, 0.0], None), (None, [1.0, 0.0], 0)]

@@ -114,7 +114,8 @@ def test_collapsing_keeps_the_layout_of_what_stays(spark):
 
 
 def test_texts_are_not_shuffled(spark, small_data):
-    assert "Exchange" not in physical_plan(collapse_periodic_runs(spark.read.parquet(f"{small_data}/documents.parquet")))
+    docs = spark.read.parquet(f"{small_data}/documents.parquet")
+    assert "Exchange" not in physical_plan(collapse_periodic_runs(docs))
 
 
 def test_no_documents_and_too_few_repeats(spark):

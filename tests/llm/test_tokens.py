@@ -124,6 +124,15 @@ def test_repeated_rows_are_packed_as_copies_and_small_sources_share_a_queue():
     assert tuples(pieces, "doc_id", "copy", "length") == [(1, 0, 3), (1, 1, 3), (2, 0, 1), (3, 0, 1)]
 
 
+def test_each_of_a_thousand_sources_stays_within_a_document_of_its_share(spark):
+    docs = spark.range(40_000).selectExpr("id AS doc_id", "string(id % 1000) AS source", "'a a' AS text")
+    pieces = pack_documents(docs, tokenizer_path(), 1, window=2_000).select("sequence_id", "source", "length")
+    given = np.zeros((60, 1_000))
+    for sequence, source, length in pieces.collect():
+        given[sequence, int(source)] += length
+    assert abs(given.cumsum(axis=0) - 2 * np.arange(1, 61)[:, None]).max() <= 4
+
+
 def test_the_copies_of_one_id_are_numbered_by_many_tasks(spark, as_if_huge):
     rows = spark.range(60_000).selectExpr("7L AS doc_id", "string(NULL) AS source", "0L AS digest", "id AS row")
     numbered = with_copy_numbers(rows)
