@@ -15,7 +15,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caseflow.llm.corpus import WORD, identified
+from caseflow.llm.corpus import WORD, carried, identified
 from caseflow.llm.queues import with_total_before
 from caseflow.llm.splitting_tree import split_quotas
 from caseflow.operators.joins import balanced_join
@@ -52,12 +52,18 @@ class Mixture:
     draws: DataFrame
 
     def taken_words(self) -> DataFrame:
-        """``sizes`` with ``taken``: the words that the mixture takes from each document, repeats counted."""
-        counted = self.sizes.join(self.draws.groupBy("doc_id").count(), "doc_id", "left")
-        return counted.withColumn("taken", F.col("size") * F.coalesce("count", F.lit(0))).drop("count")
+        """``sizes`` with ``taken``, the words that the shards take from each document, repeats counted.
+
+        ``shards`` and ``positions`` say where each of its draws lies.
+        """
+        places = self.draws.groupBy("doc_id").agg(F.collect_list(F.struct("shard", "position")).alias("places"))
+        drawn = F.sort_array(F.coalesce("places", F.array()))
+        found = {"taken": F.col("size") * F.size(drawn), "shards": drawn["shard"], "positions": drawn["position"]}
+        return self.sizes.join(places, "doc_id", "left").withColumns(found).drop("places")
 
     def documents(self, docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Every draw with its ``text``, ``source`` and the columns in ``keep``; each shard together and in order."""
+        keep = carried(keep, "text", "source", *self.draws.columns)
         drawn = self.draws.join(identified(docs, "doc_id", "text", "source", *keep), "doc_id")
         return drawn.repartition("shard").sortWithinPartitions("shard", "position")
 

@@ -95,13 +95,13 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     docs = read_corpus_table(spark, data_dir, "documents")
     pieces = pack_documents(docs, tokenizer_path(tokenizer_dir), END_OF_DOCUMENT, SEQUENCE_TOKENS)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "source")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "source", "copy")
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the production mixture takes from each document, beside its source's size and target."""
     taken = production_mixture(read_corpus_table(spark, data_dir, "documents")).taken_words()
-    return taken.select("doc_id", "size", "source_size", "target", "taken", "source")
+    return taken.select("doc_id", "size", "source_size", "target", "taken", "source", "shards", "positions")
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

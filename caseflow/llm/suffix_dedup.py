@@ -37,7 +37,7 @@ from caseflow.llm.buckets import (
     routed,
     unpack,
 )
-from caseflow.llm.corpus import sized_documents
+from caseflow.llm.corpus import carried, sized_documents
 from caseflow.llm.spans import DOCUMENT_SPANS, SPAN, covered, flatten_spans, merge_spans, spans_by_document, with_spans
 from caseflow.llm.suffix_arrays import longest_previous_factors, sort_suffixes
 from caseflow.llm.texts import LOW_BYTES, Texts, chunks, hash_ranges, octets
@@ -50,6 +50,7 @@ _OVERFULL = 2.5
 _SEGMENTS_PER_CUT = 65_536
 _POSITION_BITS = 16
 _RUN = np.dtype([*KEYED, ("start", "i4"), ("count", "i1")])
+_TAGGED_BLOCKS = f"{BLOCKS}, settled boolean"
 _DOCUMENT_RUNS = "doc_id bigint, runs array<struct<anchor:bigint,start:int,count:tinyint>>"
 
 
@@ -65,7 +66,7 @@ def remove_later_copies(
     """
     if length < 1:
         raise ValueError("length must be positive")
-    docs, n_bytes = sized_documents(docs, *keep)
+    docs, n_bytes = sized_documents(docs, *carried(keep, "text", "spans", "n_bytes", "n_removed", "kept"))
     marked = with_spans(docs, _later_copies(docs.select("doc_id", "text"), n_bytes, _Suffixes(length)))
 
     def cut_bytes(batches: Batches) -> Batches:
@@ -169,17 +170,23 @@ class _Suffixes:
                 yield _tagged(pack(segments.compress(~is_copy), anchor[~is_copy], n_buckets), settled=False)
 
     def deal_out(self, n_buckets: int, batches: Batches) -> Batches:
-        """Split blocks into ``n_parts`` by a hash of each whole suffix, so that equal suffixes still meet."""
+        """Split blocks into ``n_parts`` by a hash of each whole suffix, so that equal suffixes still meet.
+
+        A suffix that equals an earlier one of its block is ``settled`` here, so a passage that is in every document
+        sends one witness per block to its part.
+        """
         for batch in batches:
             targets = zip(batch["bucket"].to_pylist(), batch["n_parts"].to_pylist(), strict=True)
             for (bucket, n_parts), segments in zip(targets, unpack(batch, self.segment), strict=True):
-                row, shift = _marked(segments)
+                segments = segments.take(np.lexsort((segments["start"], segments["doc"])))
+                (row, shift), copies = self._first_and_later(segments)
+                yield _tagged(pack(copies, copies["doc"], n_buckets), settled=True)
                 hashes = hash_ranges(segments["text"].ravel(), row * self.width + shift, self.length)
                 pairs, pair = np.unique(row * n_parts + bucket_of(hashes, n_parts), return_inverse=True)
                 dealt = segments.take(pairs // n_parts)
                 dealt["marks"] = 0
                 np.bitwise_or.at(dealt["marks"], pair, np.uint64(1) << shift.astype(np.uint64))
-                yield pack_ranges(dealt, bucket + (n_buckets + 1) * (pairs % n_parts))
+                yield _tagged(pack_ranges(dealt, bucket + (n_buckets + 1) * (pairs % n_parts)), settled=False)
 
     def find_copies(self, n_buckets: int, pieces: Pieces) -> Batches:
         """Blocks of the spans of those suffixes of one bucket that equal an earlier one."""
@@ -190,11 +197,15 @@ class _Suffixes:
             is_copy = self._are_copies(segments)
             copies, segments = self._spans(segments.compress(is_copy)), segments.compress(~is_copy)
             yield pack(copies, copies["doc"], n_buckets)
+        _, copies = self._first_and_later(segments)
+        yield pack(copies, copies["doc"], n_buckets)
+
+    def _first_and_later(self, segments: np.ndarray) -> tuple[tuple[np.ndarray, np.ndarray], np.ndarray]:
+        """Of segments in corpus order, the suffixes that equal no earlier one, and the spans of all others."""
         row, shift = _marked(segments)
         order, shared = sort_suffixes(segments["text"].ravel(), row * self.width + shift, self.length)
         later = longest_previous_factors(order, shared) >= self.length
-        copies = self._spans(segments, (row[later], shift[later]))
-        yield pack(copies, copies["doc"], n_buckets)
+        return (row[~later], shift[~later]), self._spans(segments, (row[later], shift[later]))
 
     def _are_copies(self, segments: np.ndarray) -> np.ndarray:
         """Which segments, given in corpus order, have the same text and marks as an earlier one."""
@@ -227,11 +238,11 @@ def _later_copies(docs: DataFrame, n_bytes: int, suffixes: _Suffixes) -> DataFra
     runs = materialize(_runs_of_repeated_anchors(docs, n_bytes, suffixes))
     n_buckets = bucket_count(docs, runs.agg(F.sum(F.size("runs.count"))).first()[0] or 0, SEGMENTS_PER_BUCKET)
     sources = in_id_order(docs.join(runs, "doc_id"))
-    cut = materialize(map_batches(sources, partial(suffixes.cut, n_buckets), f"{BLOCKS}, settled boolean"))
+    cut = materialize(map_batches(sources, partial(suffixes.cut, n_buckets), _TAGGED_BLOCKS))
     segments = routed(cut.where("NOT settled").drop("settled"), suffixes.segment, n_buckets)
-    segments = _evenly_filled(segments, suffixes, n_buckets)
+    segments, settled = _evenly_filled(segments, suffixes, n_buckets)
     found = map_buckets(segments, suffixes.segment, partial(suffixes.find_copies, n_buckets), BLOCKS)
-    copies = routed(found.union(cut.where("settled").drop("settled")), SPAN, n_buckets)
+    copies = routed(found.union(settled).union(cut.where("settled").drop("settled")), SPAN, n_buckets)
     return map_buckets(copies, SPAN, _gather_spans, DOCUMENT_SPANS)
 
 
@@ -247,16 +258,21 @@ def _runs_of_repeated_anchors(docs: DataFrame, n_bytes: int, suffixes: _Suffixes
     return map_buckets(repeated, _RUN, _gather_runs, _DOCUMENT_RUNS)
 
 
-def _evenly_filled(segments: DataFrame, suffixes: _Suffixes, n_buckets: int) -> DataFrame:
-    """Deal out the buckets whose anchor is in very many different surroundings, as at the edge of a boilerplate."""
+def _evenly_filled(segments: DataFrame, suffixes: _Suffixes, n_buckets: int) -> tuple[DataFrame, DataFrame]:
+    """Deal out the buckets whose anchor is in very many different surroundings, as at the edge of a boilerplate.
+
+    Returns the blocks of segments that are left to compare, and those of the spans that dealing settled.
+    """
     load = F.sum("n_records") / SEGMENTS_PER_BUCKET
     loads = segments.groupBy("bucket").agg(load.alias("load")).where(F.col("load") > _OVERFULL)
     overfull = materialize(loads.select("bucket", F.ceil(2 * F.col("load")).alias("n_parts")))
     if not (n_overfull := overfull.count()):
-        return segments
+        return segments, segments.limit(0)
     sized = balanced_join(segments, overfull, ["bucket"], row_id=["payload"], facts_bytes=32 * n_overfull)
-    dealt = map_batches(sized.where("n_parts IS NOT NULL"), partial(suffixes.deal_out, n_buckets), BLOCKS)
-    return sized.where("n_parts IS NULL").drop("n_parts").unionByName(dealt)
+    deal_out = partial(suffixes.deal_out, n_buckets)
+    dealt = materialize(map_batches(sized.where("n_parts IS NOT NULL"), deal_out, _TAGGED_BLOCKS))
+    unsettled, settled = (dealt.where(F.col("settled") == flag).drop("settled") for flag in (False, True))
+    return sized.where("n_parts IS NULL").drop("n_parts").unionByName(unsettled), settled
 
 
 def _gather_runs(pieces: Pieces) -> Batches:

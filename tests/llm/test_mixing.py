@@ -78,6 +78,15 @@ def test_shards_are_even_mixed_and_the_same_however_the_input_is_laid_out():
     assert not re.search("Python|Pandas|InArrow", physical_plan(first))
 
 
+def test_the_words_taken_come_with_the_places_that_the_tree_dealt():
+    docs = documents(dict.fromkeys(range(600), "one two three four five"))
+    rows = mix_sources(docs, repeating_weights([1]), 1.5, shard_words=500, block_words=10).taken_words().collect()
+    places = [place for row in rows for place in zip(row.shards, row.positions, strict=True)]
+    per_shard = Counter(shard for shard, _ in places)
+    assert all(row.taken == 5 * len(row.shards) for row in rows) and len(set(places)) == len(places)
+    assert len(per_shard) == 9 and max(per_shard.values()) - min(per_shard.values()) <= 8
+
+
 def test_a_source_without_a_usable_weight_gives_nothing():
     docs = document_rows([(id_, "two words", None, source, None) for id_, source in enumerate([None, *"abcd"])])
     weights = frame("source string, weight double", [(None, 1.0), ("a", float("nan")), ("b", -1.0), ("c", None)])

@@ -9,10 +9,16 @@ import pytest
 
 from caseflow.llm import queries
 from caseflow.llm.__main__ import main
+from caseflow.llm.mixing import Mixture
+from caseflow.llm.quality import QualityModel
+from caseflow.llm.suffix_dedup import remove_later_copies
+from caseflow.llm.token_counts import count_tokens
+from tests.llm.corpora import documents
+from tests.llm.test_language_model import add_one_scores, tokens_of
 from tests.llm.test_mixing import assert_meets_repeating_weights
 from tests.llm.test_text_dedup import bytes_not_seen_before, groups_by_all_pairs, words_of, words_outside_repeats
 from tests.llm.test_tokens import whole_ids
-from tests.support import tuples
+from tests.support import frame, tuples
 
 
 def column_by_id(data_dir: str, table: str, column: str) -> dict:
@@ -66,6 +72,29 @@ def test_packed_pieces(spark, medium_data, corpus):
     assert [0, *map(sum, places)] == [*(start for start, _ in places), sum(map(len, ids.values()))]
 
 
+def test_language_model_scores(spark, medium_data, corpus):
+    training = [text for id_, text in corpus.items() if zlib.crc32(str(id_).encode()) % 7 != 2]
+    scores = queries.language_model_scores(spark, medium_data)
+    assert tuples(scores, "doc_id", "n_tokens", "n_known", "base_score") == add_one_scores(training, corpus)
+    assert set(tuples(scores, "train_tokens")) == {(sum(len(tokens_of(text)) for text in training),)}
+    held_out = scores.where("held_out").collect()
+    assert len(held_out) == len(corpus) - len(training)
+    assert sum(row.score for row in held_out) > sum(row.base_score for row in held_out)
+
+
+def test_a_kept_column_gives_way_to_a_result_column_of_its_name(spark):
+    docs = documents({1: "some words"})
+    mixture = Mixture(docs, frame("doc_id bigint, epoch int, shard bigint, position int", [(1, 0, 7, 0)]))
+    results = {
+        "score": QualityModel(np.zeros(128), 1).score(docs, keep=("score", "count")),
+        "spans": remove_later_copies(docs, keep=("spans", "count", "count")),
+        "n_tokens": count_tokens(docs, queries.tokenizer_path(), keep=("n_tokens", "count")),
+        "shard": mixture.documents(docs, keep=("shard", "count")),
+    }
+    found = [tuples(result, name, "count") for name, result in results.items()]
+    assert found == [[(0.5, "x")], [([], "x")], [(2, "x")], [(7, "x")]]
+
+
 def test_source_mixture_from_the_command_line(spark, medium_data, tmp_path):
     main(["source_mixture", medium_data, f"{tmp_path}/result"])
     assert_meets_repeating_weights(spark.read.parquet(f"{tmp_path}/result").collect())

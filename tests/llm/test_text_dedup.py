@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from caseflow.llm import buckets, jaccard_join, suffix_dedup, texts
 from caseflow.llm.arrays import records
 from caseflow.llm.jaccard_join import jaccard_groups
+from caseflow.llm.spans import SPAN
 from caseflow.llm.substring_dedup import remove_repeated_passages, window_lengths
 from caseflow.llm.suffix_arrays import longest_previous_factors, sort_suffixes
 from caseflow.llm.suffix_dedup import remove_later_copies
@@ -135,6 +136,17 @@ def test_later_copies_go_and_the_first_stays(small_pieces, monkeypatch, length,
     assert all(row.n_bytes == row.n_removed + len(row.kept) == len((corpus[row.doc_id] or "").encode()) for row in rows)
 
 
+def test_a_footer_in_very_many_surroundings_sends_one_witness_per_block_to_its_part():
+    rng, suffixes, n_parts = random.Random(8), suffix_dedup._Suffixes(100), 2_000
+    footer = prose(rng, 40).encode()[:110]
+    text = np.array([[*rng.randbytes(6), *footer, *bytes(suffixes.width - 116)] for _ in range(4_000)], np.uint8)
+    segments = records(suffixes.segment, doc=np.arange(4_000)[::-1], marks=2**17 - 1, text=text)
+    block = buckets.pack_ranges(segments, np.zeros(4_000, np.int64)).append_column("n_parts", [n_parts])
+    settled, dealt = suffixes.deal_out(8, [block])
+    assert max(dealt["n_records"].to_pylist()) < 3 * np.median(dealt["n_records"])
+    assert set(np.concatenate([*buckets.unpack(settled, SPAN)])["doc"]) == set(range(1, 4_000))
+
+
 def test_a_character_that_a_match_splits_can_go_entirely():
     cleaned = remove_later_copies(documents({1: "abcdefé", 2: "Zabcdefè!"}), 6, whole_characters=True, keep=["source"])
     assert tuples(cleaned, "kept", "source") == [(b"Z!", "books"), ("abcdefé".encode(), "web")]
