@@ -3,16 +3,18 @@
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.functions.labels import label_stage, title_es
 from caseflow.operators import cards, kpis
 from caseflow.operators.dictionaries import Dictionaries, Feed, Scan
+from caseflow.operators.layout import ByCase
 from caseflow.operators.quality import QualityError
 from caseflow.operators.steps import IS_LAST
 from caseflow.operators.summary import CARD_ATTRIBUTES, SUMMARISED_COLUMNS, case_summary
 from caseflow.settings import CASE, POSITION, STEP, TASK_END, TASK_START, WORK_GROUP
+from caseflow.sources.case_tables import materialize_by_case
 from caseflow.sources.workspace import materialize
 
 # The dictionary that codes each text. Cases and tasks share 'g' and 'a'.
@@ -43,25 +45,25 @@ class Dashboard:
     ``steps`` is the stored task mart with work groups and step numbers, and has ``n_steps`` rows.
     """
 
-    steps: DataFrame
+    steps: ByCase
     n_steps: int
     places: cards.Places
 
     @classmethod
-    def of(cls, steps: DataFrame, n_tasks: int, places: cards.Places) -> "Dashboard":
+    def of(cls, steps: ByCase, n_tasks: int, places: cards.Places) -> "Dashboard":
         """Compute the steps once. There must be one for each task."""
         only_for_cards = (name for name in CARD_ATTRIBUTES if name not in _STEP_COLUMNS)
         of_last_step = (F.when(F.col(IS_LAST), F.col(name)).alias(name) for name in only_for_cards)
-        written = Observation()
-        steps = materialize(steps.select(*_STEP_COLUMNS, *of_last_step).observe(written, F.count("*").alias("n")))
-        if written.get["n"] != n_tasks:
-            raise QualityError(f"attaching work groups turned {n_tasks} rows into {written.get['n']}")
+        columns = [*_STEP_COLUMNS, *of_last_step]
+        steps, n_steps = materialize_by_case(steps.transform(lambda part: part.select(columns)))
+        if n_steps != n_tasks:
+            raise QualityError(f"attaching work groups turned {n_tasks} rows into {n_steps}")
         return cls(steps, n_tasks, places)
 
     @cached_property
     def summary(self) -> DataFrame:
         """The case summary, from which the cards, the work groups and the headline figures all come."""
-        return materialize(case_summary(self.steps))
+        return materialize(self.steps.transform(case_summary).rows)
 
     @cached_property
     def case_cards(self) -> DataFrame:
@@ -87,7 +89,7 @@ class Dashboard:
             [
                 Scan(self.case_cards, F.col(CASE), CARD_FEEDS),
                 Scan(self._ranked_groups, F.col("stats.rank_no"), _GROUP_FEEDS),
-                Scan(self.steps, case_then_step, STEP_FEEDS),
+                Scan(self.steps.rows, case_then_step, STEP_FEEDS),
             ]
         )
 
@@ -98,9 +100,10 @@ class Dashboard:
         return coded.select(F.col("g").alias("i"), "stats.*")
 
     @property
-    def coded_steps(self) -> DataFrame:
+    def coded_steps(self) -> ByCase:
         """Every case's formatted tasks, with codes for labels."""
-        return self.dictionaries.encode(self.steps, STEP_FEEDS, [CASE, STEP]).withColumns(cards.step_figures())
+        coded = self.steps.transform(lambda part: self.dictionaries.encode(part, STEP_FEEDS, [CASE, STEP]))
+        return coded.transform(lambda part: part.withColumns(cards.step_figures()))
 
     @property
     def _ranked_groups(self) -> DataFrame:

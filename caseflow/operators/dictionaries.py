@@ -52,7 +52,7 @@ class Dictionaries:
         numbered = number_rows(firsts, ["seen", "label"], "number", within=["dictionary_name"])
         codes = numbered.select(*_ENTRY, (F.col("number") - 1).cast("int").alias("code"))
         coded = balanced_join(sightings.drop("seen"), codes, _ENTRY, "inner", row_id=["text"])
-        return cls(unsplit_if_small(materialize(coded)))
+        return cls(unsplit_if_small(materialize(coded, "column")))
 
     @property
     def entries(self) -> DataFrame:

@@ -72,11 +72,10 @@ def headline_kpis(summary: DataFrame, places: Places) -> DataFrame:
 def group_stats(summary: DataFrame) -> DataFrame:
     """The work groups of a case summary, ranked by the cases they touch, with their tasks and mean times."""
     means = dict(zip(("ah", "ad", "ahs", "ads"), TIME_SUMS, strict=True))
-    in_new_case = F.col("opens_group") & F.isnotnull(CASE)
     totals = summary.groupBy(F.col(WORK_GROUP).alias("g")).agg(
         F.sum("n_tasks").alias("nt"),
-        F.count_if(in_new_case).alias("ntr"),
-        F.count_if(in_new_case & F.isnotnull("latitud")).alias("gps"),
+        F.count(CASE).alias("ntr"),
+        F.count_if(F.isnotnull(CASE) & F.isnotnull("latitud")).alias("gps"),
         *(exact_ratio(F.sum(name), F.sum(f"n_{name}")).alias(mean) for mean, name in means.items()),
     )
     return work_groups.rank_groups(materialize(totals), "ntr", "g")

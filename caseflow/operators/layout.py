@@ -31,9 +31,9 @@ class CaseLayout:
     def of(cls, spark: SparkSession, found: HeavyHitters) -> "CaseLayout":
         """A bucket per shuffle partition, unless that makes the buckets of this table too small or too large."""
         wanted = min(int(spark.conf.get("spark.sql.shuffle.partitions")), found.n_rows // MIN_BUCKET_ROWS)
-        needed = min(ceil(found.n_rows / _MAX_BUCKET_ROWS), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+        allowed = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
         crowded = sorted(key for key, n_rows in found.key_sizes.items() if n_rows > MAX_WHOLE_CASE_ROWS)
-        return cls(max(wanted, needed, 1), crowded)
+        return cls(min(max(wanted, ceil(found.n_rows / _MAX_BUCKET_ROWS), 1), allowed), crowded)
 
     def arrange(self, rows: DataFrame, case: str = CASE) -> "ByCase":
         """Shuffle the ordinary cases into their buckets. The rows of crowded ones stay where they are."""

@@ -49,11 +49,12 @@ class RuleSet:
         )
         return balanced_join(tasks, by_name, [TASK_NAME], facts_bytes=self._sizes.n_bytes)
 
-    def with_fragment_match(self, tasks: DataFrame) -> tuple[DataFrame, Column]:
+    def with_fragment_match(self, tasks: DataFrame, names_from: DataFrame | None = None) -> tuple[DataFrame, Column]:
         """The tasks, and on them the group of the strongest 'contains' rule whose key occurs in the name.
 
         Batches and streams probe the same index in place. One too large to broadcast, which takes some hundred
         thousand rules, is joined to the distinct names instead; a stream must then be classified in ``foreachBatch``.
+        If ``tasks`` are costly to compute, pass a cheaper frame with the same names as ``names_from``.
         """
         rules = self.of_kind("contains").selectExpr("task_key AS fragment", "struct(rule_id, work_group) AS outcome")
         index = gram_index(rules)
@@ -62,9 +63,10 @@ class RuleSet:
             return indexed, strongest["work_group"]
         if tasks.isStreaming:
             raise ValueError(f"{self._sizes.n_fragments} fragment rules are too many to match outside foreachBatch")
-        matches = matches_by_join(tasks, TASK_NAME, materialize(index))
+        names = tasks if names_from is None else names_from
+        matches = matches_by_join(names, TASK_NAME, materialize(index))
         groups = measured(matches.select(TASK_NAME, F.col("outcome.work_group").alias("_contained")))
-        return balanced_join(tasks, groups, [TASK_NAME]), F.col("_contained")
+        return balanced_join(tasks, groups, [TASK_NAME], keys_from=names), F.col("_contained")
 
     def nearest(self, names: DataFrame, max_edits: int) -> DataFrame:
         """For each name within ``max_edits`` of an exact-name rule: ``rule_id``, ``work_group`` and ``n_edits``.

@@ -23,7 +23,7 @@ def case_steps(classified: DataFrame, layout: CaseLayout) -> ByCase:
     """Classified tasks with their mapped work group, the columns of the task mart and their step, in one shuffle."""
     grouped = layout.arrange(classified).transform(
         lambda whole: whole.withColumn(WORK_GROUP, group_of_first_row()),
-        lambda crowded: materialize(with_mapped_group(crowded)),
+        lambda crowded: with_mapped_group(materialize(crowded)),
     )
     return numbered_steps(counted_tasks(grouped))
 
@@ -55,5 +55,9 @@ def _numbered_in_slices(crowded: DataFrame) -> DataFrame:
     crowded = materialize(crowded)
     # A layout names a bounded number of crowded cases.
     lengths = F.broadcast(crowded.groupBy(F.col(CASE).alias("_case")).agg(F.count("*").alias("_n_steps")))
-    numbered = number_rows(crowded, TASK_ORDER, STEP, within=[CASE]).join(lengths, F.col(CASE).eqNullSafe(F.col("_case")))
-    return numbered.withColumn(IS_LAST, F.col(STEP) == F.col("_n_steps")).drop("_case", "_n_steps")
+    return (
+        number_rows(crowded, TASK_ORDER, STEP, within=[CASE])
+        .join(lengths, F.col(CASE).eqNullSafe(F.col("_case")))
+        .withColumn(IS_LAST, F.col(STEP) == F.col("_n_steps"))
+        .drop("_case", "_n_steps")
+    )

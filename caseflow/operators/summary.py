@@ -23,27 +23,29 @@ from caseflow.settings import CASE, STEP, WORK_GROUP
 CARD_ATTRIBUTES = ("municipio", "clasificacion_permiso", "estado_tramite", "agrupacion_sgc")
 SUMMARISED_COLUMNS = (CASE, STEP, IS_LAST, WORK_GROUP, "estado_sgc", HOURS, DAYS, COUNTED_FLAG, *POINT_COLUMNS)
 
-# The sums of a tally. Each comes with the number of its terms, as ``n_<name>``.
+# The sums of a case and work group. Each comes with the number of its terms, as ``n_<name>``.
 TIME_SUMS = ("hours", "days", "counted_hours", "counted_days")
+_SUMS = ("n_tasks", *TIME_SUMS, *(f"n_{name}" for name in TIME_SUMS))
 
 
 def case_summary(steps: DataFrame, attributes: Sequence[str] = CARD_ATTRIBUTES, units: bool = True) -> DataFrame:
-    """A few tallies per case: one for each work group and unit among its steps, and one for its last step alone.
+    """One row per case and work group, with the group's ``n_tasks`` and ``TIME_SUMS`` in that case.
 
-    A tally has its own ``n_tasks`` and ``TIME_SUMS``, and says whether it ``opens_group``, as one tally of each case
-    and group does. It also has what holds for its whole case: the counts, counted time and point of the case mart,
-    the dominant ``grupo``, and the most frequent ``unit``. Only the last step's tally has the ``attributes``.
-    Without ``units`` no unit is told from another, which makes far fewer tallies.
+    Every row also has what holds for its whole case: the counts, counted time and point of the case mart, the
+    dominant ``grupo``, and the most frequent ``unit``. The row that ``is_last_step``, because its group had the last
+    task, has that task's ``attributes``. Without ``units`` no unit is told from another, which is much less work.
     """
     of_last_step = (F.when(F.col(IS_LAST), F.col(name)).alias(name) for name in attributes)
     unit = F.when(F.lit(units), F.col("estado_sgc")).alias("estado_sgc")
     tallies = steps.withColumn("point", valid_point()).groupBy(CASE, WORK_GROUP, unit, IS_LAST, *of_last_step)
-    own = "n_tasks", *TIME_SUMS, *(f"n_{name}" for name in TIME_SUMS), "opens_group"
+    group_sums = (F.col(f"group_{name}").alias(name) for name in _SUMS)
     return (
         tallies.agg(*_tally_columns())
         .withColumn("unit", title_es("estado_sgc"))
         .select("*", *_votes())
-        .select(CASE, WORK_GROUP, IS_LAST, *attributes, *own, *_case_columns())
+        .select(CASE, WORK_GROUP, IS_LAST, *attributes, *group_sums, "closes_group", *_case_columns())
+        .where("closes_group")
+        .drop("closes_group")
     )
 
 
@@ -53,12 +55,13 @@ def summarised_cases(summary: DataFrame) -> DataFrame:
 
 
 def stands_for_case() -> Column:
-    """Whether a tally is the one that holds its case's attributes."""
+    """Whether a row of the summary is the one that holds its case's attributes."""
     return F.col(IS_LAST) & F.isnotnull(CASE)
 
 
 @built_once
 def _tally_columns() -> list[Column]:
+    """The aggregates of a tally: the steps of one case, work group and unit, or a case's last step alone."""
     times = F.col(HOURS), F.col(DAYS), F.when(is_counted(), F.col(HOURS)), F.when(is_counted(), F.col(DAYS))
     located_step = F.when(F.isnotnull("point"), F.col(STEP))
     return [
@@ -78,8 +81,8 @@ def _tally_columns() -> list[Column]:
 def _votes() -> list[Column]:
     of_group, of_unit = Window.partitionBy(CASE, WORK_GROUP), Window.partitionBy(CASE, "unit")
     return [
-        F.sum("n_tasks").over(of_group).alias("group_votes"),
-        (F.col("first_step") == F.min("first_step").over(of_group)).alias("opens_group"),
+        *(F.sum(name).over(of_group).alias(f"group_{name}") for name in _SUMS),
+        (F.col("first_step") == F.max("first_step").over(of_group)).alias("closes_group"),
         F.sum("n_tasks").over(of_unit).alias("unit_votes"),
     ]
 
@@ -90,11 +93,12 @@ def _case_columns() -> list[Column]:
     of_case, group = Window.partitionBy(CASE), F.col(WORK_GROUP)
     # Among the leaders, these pick the first and the last name. They agree only if there is one leader.
     voted = has_text(group) & (group != NO_GROUP)
-    first_leader = F.min_by(group, F.when(voted, F.struct(-F.col("group_votes"), group))).over(of_case)
-    last_leader = F.max_by(group, F.when(voted, F.struct("group_votes", group))).over(of_case)
+    first_leader = F.min_by(group, F.when(voted, F.struct(-F.col("group_n_tasks"), group))).over(of_case)
+    last_leader = F.max_by(group, F.when(voted, F.struct("group_n_tasks", group))).over(of_case)
     dominant = F.when(first_leader != last_leader, F.max_by(group, "first_step").over(of_case)).otherwise(first_leader)
     unit_rank = F.when(F.isnotnull("unit"), F.struct(-F.col("unit_votes"), "first_step"))
-    lat, lon, is_own = (F.max_by(name, "located_step").over(of_case) for name in ("latitud", "longitud", "is_own_point"))
+    point = "latitud", "longitud", "is_own_point"
+    lat, lon, is_own = (F.max_by(name, "located_step").over(of_case) for name in point)
     return [
         F.coalesce(dominant, F.lit(NO_GROUP)).alias("grupo"),
         F.min_by("unit", unit_rank).over(of_case).alias("unit"),

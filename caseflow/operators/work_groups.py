@@ -84,7 +84,8 @@ def classify_work_group(
     ``common`` are the heavy hitters of the ``CLASSIFIED_TEXTS``, if they are known.
     """
     keyed = _with_rule_inputs(tasks, common)
-    matched, by_fragment = rules.with_fragment_match(_with_signer_group(rules.with_exact_matches(keyed), signers))
+    looked_up = _with_signer_group(rules.with_exact_matches(keyed), signers, keyed)
+    matched, by_fragment = rules.with_fragment_match(looked_up, names_from=keyed)
     by_process = bind(canonical_key("proceso_tarea"), lambda process: F.try_element_at("_by_process", process))
     steps = {
         "override": F.col("_override"),
@@ -115,7 +116,7 @@ def classify_raw_tasks(
     return classify_work_group(stage_tasks(raw, keep=[EMPLOYEE]), rules, signers, common)
 
 
-def _with_signer_group(tasks: DataFrame, signers: DataFrame | None) -> DataFrame:
+def _with_signer_group(tasks: DataFrame, signers: DataFrame | None, keys_from: DataFrame) -> DataFrame:
     """Signers are always joined, so that their names stay out of query plans and logs."""
     if signers is None:
         return tasks.withColumn("_signer_group", F.lit(None).cast("string"))
@@ -125,7 +126,8 @@ def _with_signer_group(tasks: DataFrame, signers: DataFrame | None) -> DataFrame
         .agg(F.min(F.struct("list_rank", "work_group"))["work_group"].alias("_signer_group"))
         .where(F.col("_signer") != "")
     )
-    return balanced_join(tasks.withColumn("_signer", _signer()), groups, ["_signer"], facts_bytes=list_bytes(signers))
+    signed, keys_from = (rows.withColumn("_signer", _signer()) for rows in (tasks, keys_from))
+    return balanced_join(signed, groups, ["_signer"], facts_bytes=list_bytes(signers), keys_from=keys_from)
 
 
 @built_once

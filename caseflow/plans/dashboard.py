@@ -112,4 +112,4 @@ def export_tasks_payload(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def _dashboard(inputs: Inputs) -> Dashboard:
-    return Dashboard.of(inputs.steps.rows, inputs.heavy_hitters.n_rows, inputs.places)
+    return Dashboard.of(inputs.steps, inputs.heavy_hitters.n_rows, inputs.places)

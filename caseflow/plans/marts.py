@@ -158,7 +158,8 @@ def catalog_layers(
     for (layer, name), path in paths.items():
         register_table(spark, prefix + layer, name, path)
     other = separate_session(spark)
-    return union_all([_described(other.sql(f"SELECT * FROM `{prefix}{layer}`.{name}"), layer, name) for layer, name in paths])
+    found = {(layer, name): other.sql(f"SELECT * FROM `{prefix}{layer}`.{name}") for layer, name in paths}
+    return union_all([_described(relation, layer, name) for (layer, name), relation in found.items()])
 
 
 def case_location(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,4 +190,5 @@ def _described(relation: DataFrame, layer: str, name: str) -> DataFrame:
         f"count(*) - count(`{column}`) AS n_null)"
         for column, kind in relation.dtypes
     )
-    return relation.selectExpr(f"array({columns}) AS columns").selectExpr(f"'{name}' AS relation_name", "inline(columns)")
+    measured = relation.selectExpr(f"array({columns}) AS columns")
+    return measured.selectExpr(f"'{name}' AS relation_name", "inline(columns)")

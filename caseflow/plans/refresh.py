@@ -72,7 +72,8 @@ def refresh(
         common = _ingest(inputs, out_dir)
     _require_bronze(spark, out_dir)
     layers, task_path = Layers(spark, out_dir, stored=(GOLD,)), f"{out_dir}/{loads.TASKS}"
-    marts.publish_bronze(layers, *(bronze.read_bronze(spark, path) for path in (task_path, f"{out_dir}/{loads.CALENDAR}")))
+    days_off = bronze.read_bronze(spark, f"{out_dir}/{loads.CALENDAR}")
+    marts.publish_bronze(layers, bronze.read_bronze(spark, task_path), days_off)
     if stop_after is Stage.BRONZE:
         return Outcome(stop_after)
     calendar = marts.publish_silver(layers, now)
@@ -85,7 +86,7 @@ def refresh(
             return Outcome(Stage.SILVER, failed)
         if stop_after is Stage.GOLD:
             return Outcome(stop_after)
-        (export or partial(_export, f"{out_dir}/{EXPORT}"))(_dashboard(inputs, layers, n_tasks, common))
+        (export or partial(_export, spark, f"{out_dir}/{EXPORT}"))(_dashboard(inputs, layers, n_tasks, common))
     return Outcome(Stage.EXPORT)
 
 
@@ -137,12 +138,12 @@ def _dashboard(inputs: Inputs, layers: Layers, n_tasks: int, common: HeavyHitter
     tasks, group_map = (read_by_case(inputs.spark, path) for path in paths)
     with session_settings(inputs.spark, JOINS_WITHIN_BUCKETS):
         steps = numbered_steps(mapped_tasks(tasks, group_map, inputs.rules, common))
-        return Dashboard.of(steps.rows, n_tasks, inputs.places)
+        return Dashboard.of(steps, n_tasks, inputs.places)
 
 
-def _export(path: str, dashboard: Dashboard) -> None:
+def _export(spark: SparkSession, path: str, dashboard: Dashboard) -> None:
     documents.export_dashboard(dashboard, path, SOURCES)
-    documents.Export.read(dashboard.steps.sparkSession, path).report()
+    documents.Export.read(spark, path).report()
 
 
 def _export_of(spark: SparkSession, out_dir: str, outcome: Outcome) -> documents.Export:

@@ -10,7 +10,10 @@ WITH cases AS (
     GROUP BY tramite_id
 ),
 days AS (
-    SELECT *, unnest(generate_series(clock_start::DATE, greatest(as_of::DATE, clock_start::DATE + 400), INTERVAL 1 DAY)) AS midnight
+    SELECT
+        *,
+        unnest(generate_series(clock_start::DATE, greatest(as_of::DATE, clock_start::DATE + 400), INTERVAL 1 DAY))
+            AS midnight
     FROM cases
 ),
 shifts AS (

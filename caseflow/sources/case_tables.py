@@ -18,6 +18,7 @@ from caseflow.operators.layout import ByCase, CaseLayout
 from caseflow.settings import CASE
 from caseflow.sources import files
 from caseflow.sources.snapshots import Versions, read_manifest, read_snapshot
+from caseflow.sources.workspace import new_intermediate
 
 # Otherwise Spark shuffles both sides of a join that has more keys than the one they are bucketed by.
 JOINS_WITHIN_BUCKETS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
@@ -63,6 +64,14 @@ def read_by_case(spark: SparkSession, path: str, case: str = CASE) -> ByCase:
     return ByCase(layout, whole, spark.read.schema(schema).parquet(f"{folder}/crowded") if layout.crowded else None)
 
 
+def materialize_by_case(table: ByCase) -> tuple[ByCase, int]:
+    """Compute a table once into an intermediate one that keeps its layout. Returns that, and its number of rows."""
+    spark = table.whole.sparkSession
+    path = new_intermediate(spark)
+    n_rows = write_by_case(table, path)["n_rows"]
+    return read_by_case(spark, path), n_rows
+
+
 @contextmanager
 def _passing_name(spark: SparkSession) -> Iterator[str]:
     """Spark knows buckets only through its catalog. The entry is external, so dropping it leaves the files alone."""

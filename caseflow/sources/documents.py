@@ -26,6 +26,7 @@ from math import ceil, isqrt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caseflow.functions.columns import fenced
 from caseflow.functions.numbers import DISPLAY_NUMBER, quotient
 from caseflow.operators.dashboard import CARD_FEEDS, Dashboard
 from caseflow.operators.dictionaries import Dictionaries, decode
@@ -109,26 +110,13 @@ def case_sections(case_cards: DataFrame, dictionaries: Dictionaries) -> list[Dat
 
 def task_sections(dashboard: Dashboard) -> list[DataFrame]:
     """The lines of the task histories and of their dictionaries."""
-    steps = dashboard.coded_steps
     shards = shard_count(dashboard.n_steps)
-    in_order = F.sort_array(F.collect_list(F.struct(STEP, "task")))["task"]
-    lines = (
-        steps.select(
-            CASE,
-            STEP,
-            _json_array(TASK_FIELDS).alias("task"),
-            F.pmod(CASE, shards).alias("shard"),
-            quotient(F.col(STEP) - 1, STEPS_PER_SHARD).alias("file"),
-            quotient(F.col(STEP) - 1, STEPS_PER_LINE).alias("line"),
-        )
-        # One shuffle serves both the grouping and the file layout, and a very long case is spread over many files.
-        .repartition("shard", "file")
-        .groupBy("shard", "file", CASE, "line")
-        .agg(F.min(STEP).alias("first_step"), F.array_join(in_order, ",").alias("tasks"))
-    )
+    # Lines are made where their cases lie and only then dealt to the shards. A very long case fills many files.
+    lines = dashboard.coded_steps.transform(_history_lines).rows.withColumn("shard", F.pmod(CASE, shards))
+    lines = lines.repartition("shard", quotient(F.col("first_step") - 1, STEPS_PER_SHARD))
     record = F.format_string('{"id":%s,"from":%s,"x":[%s]}', CASE, "first_step", "tasks")
     return [
-        _layout(steps.sparkSession, TASKS, TASK_FIELDS, shards),
+        _layout(lines.sparkSession, TASKS, TASK_FIELDS, shards),
         as_section(lines, TASKS, "x", record, shard=F.col("shard")),
         _dictionary_sections(dashboard.dictionaries, TASKS),
     ]
@@ -250,6 +238,13 @@ def as_section(
     )
 
 
+def _history_lines(steps: DataFrame) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct(STEP, "task")))["task"]
+    texts = steps.select(CASE, STEP, fenced(_json_array(TASK_FIELDS)).alias("task"))
+    lines = texts.groupBy(CASE, quotient(F.col(STEP) - 1, STEPS_PER_LINE).alias("line"))
+    return lines.agg(F.min(STEP).alias("first_step"), F.array_join(in_order, ",").alias("tasks"))
+
+
 def _layout(spark: SparkSession, document: str, fields: Mapping[str, str], shards: int) -> DataFrame:
     layout = _json_object(F.lit(list(fields)).alias("fields"), F.lit(shards).alias("shards"))
     return as_section(one_row(spark), document, "layout", layout)

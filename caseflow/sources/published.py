@@ -92,12 +92,13 @@ def _top_entries(spark: SparkSession, draft: Draft) -> list[dict]:
         top = entries.orderBy(order).take(ENTRIES_PER_PAGE + 1)
         if len(top) <= ENTRIES_PER_PAGE:
             return [entry.asDict() for entry in top]
-        in_order = entries.repartitionByRange(ceil(entries.count() / ENTRIES_PER_PAGE**2), order).sortWithinPartitions(order)
-        _writer(in_order, ENTRIES_PER_PAGE).json(f"{draft.folder}/pages/{level}")
+        # A task writes a full page of pages, so nearly all pages are full.
+        ranges = entries.repartitionByRange(ceil(entries.count() / ENTRIES_PER_PAGE**2), order)
+        _writer(ranges.sortWithinPartitions(order), ENTRIES_PER_PAGE).json(f"{draft.folder}/pages/{level}")
         lines = F.explode(F.split(F.rtrim(F.col("content").cast("string"), F.lit("\n")), "\n")).alias("line")
-        listed = stored_under(f"pages/{level}").select("path", "bytes", lines).withColumn("it", F.from_json("line", _ENTRY))
-        order = "first"
-        entries = listed.groupBy("path", "bytes").agg(
+        listed, order = stored_under(f"pages/{level}").select("path", "bytes", lines), "first"
+        by_page = listed.withColumn("it", F.from_json("line", _ENTRY)).groupBy("path", "bytes")
+        entries = by_page.agg(
             F.min(F.coalesce("it.first", "it.path")).alias("first"),
             F.max(F.coalesce("it.last", "it.path")).alias("last"),
             F.sum(F.coalesce("it.n_bytes", "it.bytes")).alias("n_bytes"),

@@ -32,7 +32,7 @@ class IncompleteOutput(FileNotFoundError):
 
 @dataclass(frozen=True)
 class Draft:
-    """A version that no reader knows of yet. Its ``notes`` go into the manifest, as do the older versions it ``uses``."""
+    """A version that no reader knows of yet. The manifest will hold its ``notes`` and the versions it ``uses``."""
 
     name: str
     folder: str

@@ -35,12 +35,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, *folders_by: str) -> DataFrame:
     """Compute ``df`` once into a Parquet table and read it from there.
 
-    This cuts the lineage like a checkpoint, and later readers still get column pruning and true sizes.
+    This cuts the lineage like a checkpoint, and later readers still get column pruning and true sizes. A filter on
+    the columns in ``folders_by``, which come last in the result, reads only its own rows.
     """
-    return _written(df, _new_intermediate(df.sparkSession))
+    return _written(df, new_intermediate(df.sparkSession), *folders_by)
 
 
 def keeping_only_result[**P](operator: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
@@ -49,7 +50,7 @@ def keeping_only_result[**P](operator: Callable[P, DataFrame]) -> Callable[P, Da
     @wraps(operator)
     def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
         spark = next(value for value in (*args, *kwargs.values()) if isinstance(value, DataFrame)).sparkSession
-        path = _new_intermediate(spark)
+        path = new_intermediate(spark)
         with discarding_intermediates(spark):
             return _written(operator(*args, **kwargs), path)
 
@@ -70,15 +71,16 @@ def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
             file_system.delete(handle, True)
 
 
-def _new_intermediate(spark: SparkSession) -> str:
+def new_intermediate(spark: SparkSession) -> str:
+    """A path for an intermediate table, which the enclosing :func:`discarding_intermediates` will remove."""
     path, made = new_folder(spark, "intermediate"), _made_in_scope.get()
     if made is not None:
         made.append(path)
     return path
 
 
-def _written(df: DataFrame, path: str) -> DataFrame:
+def _written(df: DataFrame, path: str, *folders_by: str) -> DataFrame:
     """Write a table and free the shuffle files behind it, which would otherwise wait for a garbage collection."""
     with session_settings(df.sparkSession, {_SHUFFLE_CLEANUP: "true"}):
-        df.write.parquet(path, compression="zstd")
+        df.write.partitionBy(list(folders_by)).parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)

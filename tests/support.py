@@ -88,7 +88,7 @@ def assert_same_rows(found: pa.Table, expected: pa.Table) -> None:
 def physical_plan(df: DataFrame) -> str:
     """The plan that a run of the frame ended with."""
     df.collect()
-    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return df._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
 
 
 def largest_partition_share(df: DataFrame, column: str) -> float:

@@ -44,8 +44,8 @@ def test_bronze_the_group_map_and_gold_meet_without_a_shuffle(spark, medium_data
 
 def test_a_case_with_a_third_of_the_rows_is_stored_and_numbered_by_many_tasks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(layout, "MAX_WHOLE_CASE_ROWS", 20_000)
-    case = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1_000 + 1).alias(CASE)
-    rows = spark.range(120_000).select(F.col("id").alias("fila"), case, F.lit(1).alias("tarea_orden"), F.lit(1).alias("tarea_id"))
+    case = f"if(id % 3 = 0, 0, id % 1000 + 1) AS {CASE}"
+    rows = spark.range(120_000).selectExpr("id AS fila", case, "1 AS tarea_orden", "1 AS tarea_id")
     arranged = CaseLayout.of(spark, heavy_hitters(rows, key=CASE)).arrange(rows)
     assert write_by_case(arranged, str(tmp_path), standing=F.col(CASE) == 0) == {"n_rows": 120_000, "standing": 40_000}
     stored = read_by_case(spark, str(tmp_path))

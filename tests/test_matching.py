@@ -15,8 +15,8 @@ pytestmark = pytest.mark.usefixtures("spark")
 
 
 def test_common_spellings_are_found_in_a_log_sorted_by_name_among_any_amount_of_free_text(spark):
-    name = "if(id % 2 = 0, 'task ' || (id div 600), 'note ' || id)"
-    log = spark.range(180_000, numPartitions=4).selectExpr(f"{name} AS name", "if(id > 9, repeat('x', 300), 'y') AS unit")
+    name = "if(id % 2 = 0, 'task ' || (id div 600), 'note ' || id) AS name"
+    log = spark.range(180_000, numPartitions=4).selectExpr(name, "if(id > 9, repeat('x', 300), 'y') AS unit")
     found = heavy_hitters(log.sortWithinPartitions("name"), ["name", "unit"])
     assert {f"task {number}" for number in range(300)} <= set(found.spellings["name"])
     assert len(found.spellings["name"]) <= 4 * 3_000
@@ -44,11 +44,13 @@ def test_the_strongest_fragment_is_the_one_that_a_search_finds(monkeypatch, broa
     fragments = ["".join(rng.choices("abñ %", k=rng.randint(3, 7))) for _ in range(150)] + last
     names = {"".join(rng.choices("abñ %", k=rng.randint(0, 14))) for _ in range(500)} | {"z" * 20_000 + fragments[9]}
     matched, group = fragment_rules(fragments).with_fragment_match(frame("tarea_norm string", zip(names)))
-    assert tuples(matched.select("tarea_norm", group)) == [(name, first_fragment(fragments, name)) for name in sorted(names)]
+    expected = [(name, first_fragment(fragments, name)) for name in sorted(names)]
+    assert tuples(matched.select("tarea_norm", group)) == expected
 
 
 def test_fragments_that_share_most_of_their_text_are_indexed_under_what_tells_them_apart(spark):
-    fragments = spark.range(1_000, 3_000).selectExpr("'personal tecnico ' || id || ' de enlace' AS fragment", "id AS outcome")
+    fragment = "'personal tecnico ' || id || ' de enlace' AS fragment"
+    fragments = spark.range(1_000, 3_000).selectExpr(fragment, "id AS outcome")
     assert gram_index(fragments).groupBy("gram").count().agg(F.max("count")).first()[0] == 1
 
 
@@ -60,10 +62,8 @@ def test_a_stream_and_a_batch_probe_the_same_index_of_very_many_fragments(spark,
     )
     spark.range(50_000).selectExpr("id", "'el paso ' || id || '. fin' AS tarea_norm").write.parquet(f"{tmp_path}/in")
     batch = spark.read.parquet(f"{tmp_path}/in")
-    in_batch, in_stream = (
-        matched.select("id", group.alias("group"))
-        for matched, group in map(rules.with_fragment_match, (batch, spark.readStream.schema(batch.schema).parquet(f"{tmp_path}/in")))
-    )
+    both = map(rules.with_fragment_match, (batch, spark.readStream.schema(batch.schema).parquet(f"{tmp_path}/in")))
+    in_batch, in_stream = (matched.select("id", group.alias("group")) for matched, group in both)
     writer = in_stream.writeStream.trigger(availableNow=True).option("checkpointLocation", f"{tmp_path}/progress")
     writer.start(f"{tmp_path}/out").awaitTermination()
     expected = [(number, str(number) if number < 25_000 else None) for number in range(50_000)]

@@ -7,10 +7,10 @@ from pathlib import Path
 import pytest
 
 from caseflow import cli
-from caseflow.plans import dashboard, loads
+from caseflow.plans import dashboard, loads, marts
 from caseflow.plans.refresh import Stage, refresh, weekly_refresh
 from caseflow.session import separate_session
-from caseflow.settings import REPORT_TIME
+from caseflow.settings import PERSONAL_COLUMNS, REPORT_TIME
 from caseflow.sources.documents import Export
 from caseflow.sources.layers import GOLD, Layers
 from caseflow.sources.snapshots import IncompleteOutput
@@ -99,6 +99,18 @@ def test_registered_gold_tables_are_found_by_another_session(spark, finished):
     assert tuples(separate_session(spark).table("gold.case_mart"), "tramite_id") == [(1,), (2,)]
 
 
+def test_the_catalog_describes_all_seven_relations_without_people(spark, data_dir):
+    described = marts.catalog_layers(spark, data_dir, prefix="trial_")
+    columns = {(relation, name): tuple(rest) for relation, name, *rest in tuples(described)}
+    assert columns["permit_tasks", "finalizatarea"] == ("bronze", "timestamp_ntz", 3, 1)
+    assert columns["nonworking_days", "d_dia"] == ("bronze", "date", 0, 0)
+    assert columns["timed_tasks", "horas_habiles"] == ("silver", "decimal(18,4)", 3, 1)
+    assert columns["case_mart", "latitud"] == ("gold", "double", 2, 1)
+    assert len({relation for relation, _ in columns}) == 7
+    assert not {name for _, name in columns} & set(PERSONAL_COLUMNS)
+    assert not any(table.isTemporary for table in separate_session(spark).catalog.listTables("trial_gold"))
+
+
 def test_no_person_is_written_anywhere(finished):
     written = stored_content(finished)
     assert b"firmantes" in written

@@ -59,8 +59,10 @@ def test_a_later_position_is_rework_and_a_repeated_row_is_not(spark, tmp_path):
 
 def test_later_events_change_no_earlier_month_and_a_rebuild_replaces_only_its_months(spark, tmp_path):
     def backfill(tasks: list[dict], first: int, last: int) -> list[tuple]:
-        data_dir, months = write_inputs(tmp_path / str(first), permit_tasks=tasks), (date(2024, n, 9) for n in (first, last))
-        return tuples(timeliness.backfill_month_ends(spark, data_dir, f"{tmp_path}/out", *months).drop("dias_habiles_sgc"))
+        data_dir = write_inputs(tmp_path / str(first), permit_tasks=tasks)
+        months = date(2024, first, 9), date(2024, last, 9)
+        stored = timeliness.backfill_month_ends(spark, data_dir, f"{tmp_path}/out", *months)
+        return tuples(stored.drop("dias_habiles_sgc"))
 
     tasks = [
         task(1, name="Actuación jurídica"),

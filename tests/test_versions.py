@@ -6,7 +6,6 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from caseflow.session import separate_session
 from caseflow.sources import files, published
@@ -93,7 +92,7 @@ def test_a_registered_name_shows_each_new_version_to_a_session_that_has_used_it(
 
 def test_pages_lead_to_every_file_and_to_one_tile_in_few_fetches(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(published, "ENTRIES_PER_PAGE", 3)
-    lines = spark.range(60, numPartitions=1).select((F.col("id") % 20).alias("tile"), F.col("id").cast("string").alias("value"))
+    lines = spark.range(60, numPartitions=1).selectExpr("id % 20 AS tile", "string(id) AS value")
     write_lines(lines, f"{tmp_path}/tiles", "tile", lines_per_file=2)
     root = shutil.copytree(tmp_path / "tiles", tmp_path / "copy")
     manifest = read_manifest(spark, str(root))
