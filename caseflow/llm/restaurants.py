@@ -7,7 +7,7 @@ since a single customer sits at a single table.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from operator import itemgetter
 
 import numpy as np
@@ -81,12 +81,17 @@ class Menu:
 
     sampling: Sampling
     n_buckets: int
-    common: np.ndarray
+    common_block: pa.RecordBatch
     n_words: int
     n_tokens: int
     parent_customers: np.ndarray
     parent_tables: np.ndarray
 
+    @cached_property
+    def common(self) -> np.ndarray:
+        """The common words in order. They travel compressed, at about a tenth of this size."""
+        return _unpacked(self.common_block, self.sampling.word_type)
+
     @staticmethod
     def is_frequent(pairs: Pairs) -> np.ndarray:
         """Which pairs consist of two of the most frequent words."""
@@ -163,16 +168,16 @@ def sample_seatings(counts: DataFrame, n_buckets: int, sampling: Sampling) -> Fr
 def _sweeps(counted: DataFrame, n_buckets: int, sampling: Sampling) -> DataFrame:
     """The blocks of the words after the last sweep, and those of the pairs' further tables in each sampled one."""
     tallies = routed(_of_kind(counted, "tallies"), _TALLY, n_buckets)
-    words, further = map_buckets(tallies, _TALLY, partial(_first_seating, sampling, n_buckets), _TAGGED_BLOCKS), []
-    repeated, asked = _of_kind(counted, "frequent", "repeated"), _of_kind(counted, "requests")
+    words = materialize(map_buckets(tallies, _TALLY, partial(_first_seating, sampling, n_buckets), _TAGGED_BLOCKS))
+    repeated, asked, further = _of_kind(counted, "frequent", "repeated"), _of_kind(counted, "requests"), []
     for sweep in range(sampling.burn_in + sampling.n_samples):
-        words = materialize(words)
         franchise = Franchise(repeated, words, _menu(words, sampling, n_buckets))
         seat_pairs, seat_parent = (partial(half, franchise.menu, sweep) for half in (_seat_pairs, _seat_parent))
         seated = materialize(franchise.beside_words(asked, [(repeated, PAIR)], seat_pairs, _TAGGED_BLOCKS))
         tallies = routed(_of_kind(seated, "tallies"), _TALLY, n_buckets)
         sides = [(_of_kind(words, "common", "uncommon"), sampling.word_type), (tallies, _TALLY)]
-        words = join_buckets(sides, seat_parent, _TAGGED_BLOCKS)
+        words = materialize(join_buckets(sides, seat_parent, _TAGGED_BLOCKS))
+        franchise.menu.destroy()
         if sweep >= sampling.burn_in:
             further.append(seated.where(_is_kind(*_PAIR_KINDS)))
     return union_all([words, *further])
@@ -246,7 +251,8 @@ def _menu(words: DataFrame, sampling: Sampling, n_buckets: int) -> Broadcast:
 
     common, sums = common_and_sums(map_batches(words.where("kind != 'uncommon'"), add_up, _TAGGED_BLOCKS).toArrow())
     totals = int(sums["word"].sum()), int(sums["count"].sum()), *(sums[name].sum(axis=0) for name in _SEATS[1:])
-    return words.sparkSession.sparkContext.broadcast(Menu(sampling, n_buckets, summed(common, common["word"]), *totals))
+    menu = Menu(sampling, n_buckets, _one_block(summed(common, common["word"])), *totals)
+    return words.sparkSession.sparkContext.broadcast(menu)
 
 
 def _tallies(pairs: np.ndarray, tables: np.ndarray | int, counts: np.ndarray | int, n_buckets: int) -> pa.RecordBatch:
