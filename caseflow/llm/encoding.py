@@ -5,17 +5,19 @@ from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
-from typing import NamedTuple
+from typing import TYPE_CHECKING, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
 
 from caseflow.llm.arrays import offsets_of, ranges
 from caseflow.llm.texts import Texts, chunks, is_space
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 # At about 40 bytes each. The common pre-tokens come early, so a full memory is simply left as it is.
 MAX_REMEMBERED = 800_000
 
@@ -86,7 +88,10 @@ class Encoder:
             yield Encoded(rows, texts, first_pre_tokens, bytes_before, offsets_of(counts), ids)
 
     @cached_property
-    def _tokenizer(self) -> Tokenizer:
+    def _tokenizer(self) -> "Tokenizer":
+        # Imported on first use, so that the operators which need no tokenizer work without the package.
+        from tokenizers import Tokenizer
+
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
