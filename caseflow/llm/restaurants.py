@@ -158,18 +158,18 @@ def requests(pairs: Pairs, n_buckets: int) -> pa.RecordBatch:
 
 def sample_seatings(counts: DataFrame, n_buckets: int, sampling: Sampling) -> Franchise:
     """Run the Gibbs sampler on routed blocks of partial pair counts."""
-    counted = materialize(map_buckets(counts, PAIR, partial(_add_up_pairs, n_buckets), _TAGGED_BLOCKS))
-    sampled = _sweeps(counted, n_buckets, sampling)
-    pairs, words = counted.union(sampled).where(_is_kind(*_PAIR_KINDS)), sampled.where(~_is_kind(*_PAIR_KINDS))
+    sampled = _sweeps(counts, n_buckets, sampling)
+    pairs, words = sampled.where(_is_kind(*_PAIR_KINDS)), sampled.where(~_is_kind(*_PAIR_KINDS))
     return Franchise(pairs, words, _menu(words, sampling, n_buckets))
 
 
 @keeping_only_result
-def _sweeps(counted: DataFrame, n_buckets: int, sampling: Sampling) -> DataFrame:
-    """The blocks of the words after the last sweep, and those of the pairs' further tables in each sampled one."""
+def _sweeps(counts: DataFrame, n_buckets: int, sampling: Sampling) -> DataFrame:
+    """The blocks of the pairs, of their further tables in each sampled sweep, and of the words after the last."""
+    counted = materialize(map_buckets(counts, PAIR, partial(_add_up_pairs, n_buckets), _TAGGED_BLOCKS))
     tallies = routed(_of_kind(counted, "tallies"), _TALLY, n_buckets)
     words = materialize(map_buckets(tallies, _TALLY, partial(_first_seating, sampling, n_buckets), _TAGGED_BLOCKS))
-    repeated, asked, further = _of_kind(counted, "frequent", "repeated"), _of_kind(counted, "requests"), []
+    repeated, asked, kept = _of_kind(counted, "frequent", "repeated"), _of_kind(counted, "requests"), [counted]
     for sweep in range(sampling.burn_in + sampling.n_samples):
         franchise = Franchise(repeated, words, _menu(words, sampling, n_buckets))
         seat_pairs, seat_parent = (partial(half, franchise.menu, sweep) for half in (_seat_pairs, _seat_parent))
@@ -179,8 +179,8 @@ def _sweeps(counted: DataFrame, n_buckets: int, sampling: Sampling) -> DataFrame
         words = materialize(join_buckets(sides, seat_parent, _TAGGED_BLOCKS))
         franchise.menu.destroy()
         if sweep >= sampling.burn_in:
-            further.append(seated.where(_is_kind(*_PAIR_KINDS)))
-    return union_all([words, *further])
+            kept.append(seated)
+    return words.union(union_all(kept).where(_is_kind(*_PAIR_KINDS)))
 
 
 def _add_up_pairs(n_buckets: int, pieces: Pieces) -> Batches:
