@@ -219,7 +219,7 @@ def test_named_layers_keep_every_vertex_and_number_their_features(spark, medium_
             for path, source_path in zip(piece, source_piece, strict=True):
                 assert np.allclose(plane.as_points(path), in_degrees(source_path, grid), rtol=0, atol=1e-12)
     for name in seen:
-        [bounds] = json_lines(tmp_path / "map" / "named" / "bounds" / f"layer={name}")
+        [bounds] = fetched(tmp_path / "map" / "named" / "bounds", f"layer={name}")
         west, south, east, north = bounds["bbox"]
         assert (bounds["crs"], bounds["imageOverlay"]) == ("EPSG:4326", [[south, west], [north, east]])
 
