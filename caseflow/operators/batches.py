@@ -1,11 +1,15 @@
 """Running NumPy code on Arrow batches inside tasks, for the few steps that Spark's expressions cannot state."""
 
+import pickle
 import sys
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import cached_property
+from typing import Any
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 from pyspark.sql.types import StructType
 
@@ -31,5 +35,34 @@ def map_groups(groups: GroupedData | PandasCogroupedOps, transform: Callable[...
     return groups.applyInArrow(of_group if isinstance(groups, GroupedData) else of_both, schema)
 
 
+class Shared:
+    """A broadcast ``value`` that ships the code of its classes likewise. A plain broadcast would only name them."""
+
+    def __init__(self, spark: SparkSession, value: Any) -> None:
+        _ship_code()
+        self.value, self._broadcast = value, spark.sparkContext.broadcast(_Pickled(cloudpickle.dumps(value)))
+
+    @cached_property
+    def value(self) -> Any:
+        return self._broadcast.value
+
+    def destroy(self) -> None:
+        """Free the copies of the value. No task may use it afterwards."""
+        self._broadcast.destroy()
+
+    def __getstate__(self) -> dict:
+        return {"_broadcast": self._broadcast}
+
+
+@dataclass(frozen=True)
+class _Pickled:
+    """Stands for a value that is pickled already, and unpickles as that value."""
+
+    content: bytes
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self.content,)
+
+
 def _ship_code() -> None:
     cloudpickle.register_pickle_by_value(sys.modules["caseflow"])
