@@ -14,7 +14,6 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +23,7 @@ from caseflow.llm.corpus import identified, sized_documents
 from caseflow.llm.restaurants import FREQUENT_WORDS, PAIR, Franchise, Menu, Sampling, requests, sample_seatings
 from caseflow.llm.texts import chunks
 from caseflow.llm.word_pairs import COMMON_WORDS, CodeBook, homes, looked_up, pair_keys, summed, summed_pieces
-from caseflow.operators.batches import Batches, map_batches
+from caseflow.operators.batches import Batches, Shared, map_batches
 from caseflow.sources.workspace import keeping_only_result, materialize
 
 _BYTES_PER_PAIR = 16
@@ -40,7 +39,7 @@ _SCORE = np.dtype([("doc", "i8"), *((name, "i8") for name in _SUMS)])
 class LanguageModel:
     """A trained model. Its tables lie in the shared checkpoint folder."""
 
-    book: Broadcast
+    book: Shared
     franchise: Franchise
 
     @keeping_only_result
@@ -84,13 +83,13 @@ def train_language_model(
     and every text has probability 1.
     """
     docs, n_bytes = sized_documents(docs)
-    book = docs.sparkSession.sparkContext.broadcast(CodeBook.of(docs, n_bytes, n_common))
+    book = Shared(docs.sparkSession, CodeBook.of(docs, n_bytes, n_common))
     n_buckets = bucket_count(docs, n_bytes // _BYTES_PER_PAIR)
     counts = routed(map_batches(in_id_order(docs), partial(_count_pairs, book, n_buckets), BLOCKS), PAIR, n_buckets)
     return LanguageModel(book, sample_seatings(counts, n_buckets, sampling or Sampling()))
 
 
-def _count_pairs(book: Broadcast, n_buckets: int, batches: Batches) -> Batches:
+def _count_pairs(book: Shared, n_buckets: int, batches: Batches) -> Batches:
     for chunk in chunks(batches):
         _, context, word = book.value.pairs(chunk["text"])
         pairs = records(PAIR, context=context, word=word, customers=1)
@@ -112,7 +111,7 @@ def _by_pair(tokens: dict[str, np.ndarray], chosen: np.ndarray) -> np.ndarray:
     return records(_TOKEN, n=np.diff(heads, append=len(rows)), **fields)
 
 
-def _score_frequent(book: Broadcast, menu: Broadcast, frequent: Broadcast, batches: Batches) -> Batches:
+def _score_frequent(book: Shared, menu: Shared, frequent: Shared, batches: Batches) -> Batches:
     """The first pass: score the pairs of two very frequent words where they are, and ask for the missing contexts."""
     for chunk in chunks(batches):
         tokens = _tokens(book.value, chunk)
@@ -122,7 +121,7 @@ def _score_frequent(book: Broadcast, menu: Broadcast, frequent: Broadcast, batch
             yield blocks.append_column("is_request", pa.repeat(is_request, len(blocks)))
 
 
-def _other_tokens(book: Broadcast, menu: Broadcast, batches: Batches) -> Batches:
+def _other_tokens(book: Shared, menu: Shared, batches: Batches) -> Batches:
     """The second pass: send the other pairs to their buckets."""
     for chunk in chunks(batches):
         tokens = _tokens(book.value, chunk)
@@ -130,7 +129,7 @@ def _other_tokens(book: Broadcast, menu: Broadcast, batches: Batches) -> Batches
         yield pack(tokens, homes(tokens), menu.value.n_buckets)
 
 
-def _score_bucket(menu: Broadcast, words: np.ndarray, pairs: np.ndarray, tokens: Pieces) -> Batches:
+def _score_bucket(menu: Shared, words: np.ndarray, pairs: np.ndarray, tokens: Pieces) -> Batches:
     pairs = summed(pairs, pair_keys(pairs), "customers", "further_tables")
     return (_scores(menu.value, words, pairs, piece) for piece in tokens)
 

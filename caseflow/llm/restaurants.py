@@ -13,7 +13,6 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +31,7 @@ from caseflow.llm.buckets import (
 )
 from caseflow.llm.seating import Prior, draw_tables, opening_rate
 from caseflow.llm.word_pairs import Pairs, homes, is_common, join_buckets, looked_up, pair_keys, summed, summed_pieces
-from caseflow.operators.batches import Batches, map_batches
+from caseflow.operators.batches import Batches, Shared, map_batches
 from caseflow.operators.joins import union_all
 from caseflow.sources.workspace import keeping_only_result, materialize
 
@@ -123,16 +122,16 @@ class Franchise:
 
     pairs: DataFrame
     words: DataFrame
-    menu: Broadcast
+    menu: Shared
 
     @property
     def n_buckets(self) -> int:
         return self.menu.value.n_buckets
 
-    def frequent_pairs(self) -> Broadcast:
+    def frequent_pairs(self) -> Shared:
         """The records of the pairs of two frequent words, of which there are ``FREQUENT_WORDS`` squared at most."""
         pairs = _unpacked(_of_kind(self.pairs, "frequent").toArrow(), PAIR)
-        return self.pairs.sparkSession.sparkContext.broadcast(summed(pairs, pair_keys(pairs), *PAIR.names[2:]))
+        return Shared(self.pairs.sparkSession, summed(pairs, pair_keys(pairs), *PAIR.names[2:]))
 
     def beside_words(
         self, asked: DataFrame, sides: Sequence[tuple[DataFrame, np.dtype]], handle: Callable[..., Batches], schema: str
@@ -200,7 +199,7 @@ def _first_seating(sampling: Sampling, n_buckets: int, tallies: Pieces) -> Batch
     return _with_seats(words, seats, n_buckets)
 
 
-def _seat_pairs(menu: Broadcast, sweep: int, words: np.ndarray, pieces: Pieces) -> Batches:
+def _seat_pairs(menu: Shared, sweep: int, words: np.ndarray, pieces: Pieces) -> Batches:
     """The first half of a sweep: the tables of every repeated pair, given the parent."""
     sampling, n_buckets = menu.value.sampling, menu.value.n_buckets
     for pairs in pieces:
@@ -216,7 +215,7 @@ def _seat_pairs(menu: Broadcast, sweep: int, words: np.ndarray, pieces: Pieces)
             yield from _kept(further, homes(further), n_buckets, {"frequent": is_frequent, "repeated": ~is_frequent})
 
 
-def _seat_parent(menu: Broadcast, sweep: int, words: np.ndarray, tallies: Pieces) -> Batches:
+def _seat_parent(menu: Shared, sweep: int, words: np.ndarray, tallies: Pieces) -> Batches:
     """The second half: the tables of every word in the parent, whose customers are the tables of the pairs."""
     sampling, further = menu.value.sampling, summed_pieces(tallies, _TALLY, itemgetter("word"), *_TALLY.names[1:])
     further = looked_up(further, further["word"], words["word"])
@@ -238,7 +237,7 @@ def _with_seats(words: np.ndarray, seats: Sequence[np.ndarray], n_buckets: int)
     yield _tagged("sums", _one_block(sums))
 
 
-def _menu(words: DataFrame, sampling: Sampling, n_buckets: int) -> Broadcast:
+def _menu(words: DataFrame, sampling: Sampling, n_buckets: int) -> Shared:
     """Collect the common words, and the sums over all words, which each task first adds up for its buckets."""
     word_type = sampling.word_type
 
@@ -252,7 +251,7 @@ def _menu(words: DataFrame, sampling: Sampling, n_buckets: int) -> Broadcast:
     common, sums = common_and_sums(map_batches(words.where("kind != 'uncommon'"), add_up, _TAGGED_BLOCKS).toArrow())
     totals = int(sums["word"].sum()), int(sums["count"].sum()), *(sums[name].sum(axis=0) for name in _SEATS[1:])
     menu = Menu(sampling, n_buckets, _one_block(summed(common, common["word"])), *totals)
-    return words.sparkSession.sparkContext.broadcast(menu)
+    return Shared(words.sparkSession, menu)
 
 
 def _tallies(pairs: np.ndarray, tables: np.ndarray | int, counts: np.ndarray | int, n_buckets: int) -> pa.RecordBatch:
@@ -269,7 +268,7 @@ def _send_words(n_buckets: int, words: np.ndarray, asked: Pieces) -> Batches:
     yield pack_to(found.compress(found["count"] > 0), asked["bucket"][found["count"] > 0], n_buckets)
 
 
-def _with_common_words(menu: Broadcast, handle: Callable[..., Batches], words: np.ndarray, *others: Pieces) -> Batches:
+def _with_common_words(menu: Shared, handle: Callable[..., Batches], words: np.ndarray, *others: Pieces) -> Batches:
     return handle(concatenated([menu.value.common, summed(words, words["word"])], words.dtype), *others)
 
 
