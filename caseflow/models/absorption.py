@@ -1,28 +1,33 @@
-"""The expected total reward of an absorbing Markov chain, by step doubling on a tiled matrix.
+"""The expected total reward of an absorbing Markov chain, by GMRES on its sparse chances (Saad and Schultz, 1986).
 
-The chances and the rewards form one matrix, whose n-th power holds the reward of the first n steps and the chance of
-still walking after them. Every pass squares it, so walks of a thousand steps take about fifteen passes.
+States are cut into blocks. The walks that stay inside a block are summed exactly by one small dense solve, so only the
+moves between blocks are iterated. A pass joins those moves to one number per state, and is linear in states and moves.
+The Krylov basis stays with the states as an array column; the driver sees only its inner products.
 """
 
-from functools import partial
-from itertools import groupby
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caseflow.functions.columns import constant
 from caseflow.functions.numbers import quotient
-from caseflow.operators.batches import Batches, map_batches, map_groups
-from caseflow.operators.joins import balanced_join, union_all
-from caseflow.sources.tables import one_row
+from caseflow.models.doubling import doubled_totals
+from caseflow.operators.batches import map_groups
+from caseflow.operators.joins import balanced_join
 from caseflow.sources.workspace import keeping_only_result, materialize
 
-TILE_STATES = 512
-_NEGLIGIBLE_SHARE = 1e-12
-_MAX_RESIDUAL = 1e-8
-_MAX_PASSES = 64
-_TILES = "i bigint, j bigint, walking double, cells binary"
+BLOCK_STATES = 512
+_PASSES_PER_CYCLE = 30
+_MAX_CYCLES = 16
+# A cycle ends early once this share of its residual is left, and has stalled if it ends with more than the second.
+_SOLVED_SHARE, _STALLED_SHARE = 1e-12, 0.1
+# An equation is met within this share of its own total and the mean reward.
+_MAX_RESIDUAL = 1e-10
+# Below this share of a vector's squared length, what the basis does not span is rounding noise.
+_NOISE = 1e-13
 
 
 @keeping_only_result
@@ -30,55 +35,109 @@ def expected_totals(rewards: DataFrame, chances: DataFrame) -> DataFrame:
     """Solve total(s) = reward(s) + the sum of chance(s, t) * total(t), for states numbered from 1 without gaps.
 
     ``rewards`` has ``state`` and a non-negative ``reward``; ``chances`` has ``state``, ``target`` and ``chance``.
+    Every walk must end. A pass carries a reward across only one move between blocks, so a chain whose walks cannot
+    end without hundreds of such moves makes the solver stall. It is then solved by step doubling.
     """
-    side = min(rewards.count() + 1, TILE_STATES)
-    # State 0 stands for the constant 1: it leads to itself, and its column holds the rewards.
-    constant = one_row(rewards.sparkSession).selectExpr("0L AS state", "1D AS reward").unionByName(rewards)
-    cells = chances.unionByName(constant.selectExpr("state", "0L AS target", "reward AS chance"))
-    cells = cells.withColumns({"i": quotient("state", side), "j": quotient("target", side)})
-    power = materialize(map_groups(cells.groupBy("i", "j"), partial(_fill_tile, side), _TILES))
-    for _ in range(_MAX_PASSES):
-        if power.agg(F.sum("walking")).first()[0] <= _NEGLIGIBLE_SHARE:
-            break
-        left, right = power.selectExpr("i", "j AS k", "cells AS a"), power.selectExpr("i AS k", "j", "cells AS b")
-        factors = left.join(right, "k").repartition("i", "j").sortWithinPartitions("i", "j", "k")
-        power = materialize(map_batches(factors, partial(_sum_products, side), _TILES))
-    totals = map_batches(power.where("j = 0"), partial(_first_column, side), "state bigint, total double")
-    totals = materialize(rewards.join(totals, "state"))
-    _require_small_residual(totals, chances)
-    return totals.drop("reward")
+    chain = _Chain(materialize(chances))
+    totals = _iterated_totals(chain, rewards)
+    if totals is None:
+        totals = doubled_totals(rewards, chain.chances)
+        if not _are_met(chain.residuals(totals)):
+            raise ArithmeticError("the equations are not met; some walks may never end")
+    # Rounding can leave a total just below its own reward.
+    return totals.select("state", F.greatest("total", "reward").alias("total"))
+
+
+@dataclass(frozen=True)
+class _Chain:
+    """Products with the chances. Each takes one row per state, and replaces its ``value``."""
+
+    chances: DataFrame
+
+    def residuals(self, totals: DataFrame) -> DataFrame:
+        """By how much each ``total`` falls short of its equation."""
+        onward = _onward(totals.withColumn("value", F.col("total")), self.chances)
+        return onward.withColumn("value", F.col("reward") + F.col("value") - F.col("total"))
+
+    def across_blocks(self, rows: DataFrame) -> DataFrame:
+        """The value that is expected after one move to another block."""
+        return _onward(rows, self.chances.where(_block("state") != _block("target")))
 
+    def within_blocks(self, rows: DataFrame) -> DataFrame:
+        """The sum of the values that a walk is expected to pass before it ends or leaves its block."""
+        inner = self.chances.where(_block("state") == _block("target")).withColumnRenamed("state", "origin")
+        states = rows.withColumn("block", _block("state")).groupBy("block")
+        moves = inner.withColumn("block", _block("origin")).groupBy("block")
+        return map_groups(states.cogroup(moves), _solve_block, rows.schema.toNullable().toDDL())
 
-def _require_small_residual(totals: DataFrame, chances: DataFrame) -> None:
-    onward = balanced_join(chances, totals.selectExpr("state AS target", "total"), ["target"], row_id=["state"])
-    terms = [totals.selectExpr("*", "reward - total AS term"), onward.selectExpr("state", "chance * total AS term")]
-    is_off = F.abs(F.sum("term")) > _MAX_RESIDUAL * F.max("total")
-    if n_off := union_all(terms).groupBy("state").agg(is_off.alias("is_off")).where("is_off").count():
-        raise ArithmeticError(f"the equations of {n_off} states are not met; some walks may never end")
 
+def _block(state: str) -> Column:
+    return quotient(state, BLOCK_STATES)
 
-def _tile(i: int, j: int, cells: np.ndarray) -> pa.RecordBatch:
-    walking = cells[:, int(j == 0) :].sum(axis=1).max()
-    return pa.record_batch({"i": [i], "j": [j], "walking": [walking], "cells": [cells.tobytes()]})
 
+def _onward(rows: DataFrame, moves: DataFrame) -> DataFrame:
+    reached = balanced_join(moves, rows.selectExpr("state AS target", "value"), ["target"], "inner", ["state"])
+    sums = reached.groupBy("state").agg(F.sum(F.col("chance") * F.col("value")).alias("value"))
+    return rows.drop("value").join(sums, "state", "left").withColumn("value", F.coalesce("value", F.lit(0.0)))
 
-def _matrix(cells: pa.BinaryScalar, side: int) -> np.ndarray:
-    return np.frombuffer(cells.as_py()).reshape(side, side)
 
+def _solve_block(rows: pa.Table, moves: pa.Table) -> pa.Table:
+    rows = rows.sort_by("state")
+    origin, target = (np.searchsorted(rows["state"].to_numpy(), moves[end].to_numpy()) for end in ("origin", "target"))
+    equations = np.eye(len(rows))
+    np.subtract.at(equations, (origin, target), moves["chance"].to_numpy())
+    solved = np.linalg.solve(equations, rows["value"].to_numpy())
+    return rows.drop_columns(["block", "value"]).append_column("value", pa.array(solved))
 
-def _fill_tile(side: int, entries: pa.Table) -> pa.Table:
-    cells = np.zeros((side, side))
-    cells[entries["state"].to_numpy() % side, entries["target"].to_numpy() % side] = entries["chance"]
-    return pa.Table.from_batches([_tile(entries["i"][0].as_py(), entries["j"][0].as_py(), cells)])
+
+def _are_met(residuals: DataFrame) -> bool:
+    excess = F.max(F.abs("value") - _MAX_RESIDUAL * F.col("total")) - _MAX_RESIDUAL * F.avg("reward")
+    return (residuals.agg(excess).collect()[0][0] or 0) <= 0
+
+
+def _iterated_totals(chain: _Chain, rewards: DataFrame) -> DataFrame | None:
+    """The rewards with totals that meet every equation; None if the cycles stall."""
+    guess = chain.within_blocks(rewards.withColumn("value", F.col("reward")))
+    totals = materialize(guess.withColumnRenamed("value", "total"))
+    for _ in range(_MAX_CYCLES):
+        if _are_met(residuals := chain.residuals(totals)):
+            return totals
+        totals, share_left = _gmres_cycle(chain, residuals)
+        if share_left > _STALLED_SHARE:
+            break
+    return None
+
+
+def _gmres_cycle(chain: _Chain, residuals: DataFrame) -> tuple[DataFrame, float]:
+    """The totals after the best correction within a Krylov space, and the share of the residual that it leaves."""
+    rows = materialize(chain.within_blocks(residuals.withColumn("basis", constant([], "array<double>"))))
+    # Column 0 of the coordinates is the residual in the basis, and column k + 1 what a pass makes of basis vector k.
+    gram, coordinates = np.zeros((2, _PASSES_PER_CYCLE + 1, _PASSES_PER_CYCLE + 1))
+    for size in range(_PASSES_PER_CYCLE + 1):
+        square, of_value, of_newest = _inner_products(rows, size)
+        # Projecting with the measured products keeps rounding errors in the basis from growing from pass to pass.
+        gram[size - 1, :size] = gram[:size, size - 1] = of_newest
+        along = np.linalg.solve(gram[:size, :size], of_value)
+        beyond = np.sqrt(max(square - along @ of_value, 0))
+        coordinates[: size + 1, size] = *along, beyond
+        effects, wanted = np.eye(size + 1, size) - coordinates[: size + 1, 1 : size + 1], coordinates[: size + 1, 0]
+        weights = np.linalg.lstsq(effects, wanted)[0]
+        share_left = np.linalg.norm(effects @ weights - wanted) / wanted[0]
+        if share_left <= _SOLVED_SHARE or beyond**2 <= _NOISE * square or size == _PASSES_PER_CYCLE:
+            break
+        rows = rows.withColumn("value", (F.col("value") - _combination(along)) / float(beyond))
+        rows = rows.withColumn("basis", F.array_append("basis", F.col("value")))
+        rows = materialize(chain.within_blocks(chain.across_blocks(rows)))
+    return rows.select("state", "reward", (F.col("total") + _combination(weights)).alias("total")), share_left
 
 
-def _sum_products(side: int, batches: Batches) -> Batches:
-    rows = (row for batch in batches for row in zip(batch["i"], batch["j"], batch["a"], batch["b"], strict=True))
-    for (i, j), factors in groupby(rows, lambda row: (row[0].as_py(), row[1].as_py())):
-        yield _tile(i, j, sum(_matrix(a, side) @ _matrix(b, side) for *_, a, b in factors))
+def _inner_products(rows: DataFrame, size: int) -> tuple[float, np.ndarray, np.ndarray]:
+    """Those of the value with itself, of the value with the basis, and of the newest basis vector with the basis."""
+    with_basis = (f"sum({one} * basis[{index}])" for one in ("value", f"basis[{size - 1}]") for index in range(size))
+    square, *products = rows.selectExpr("sum(value * value)", *with_basis).collect()[0]
+    return square, np.array(products[:size]), np.array(products[size:])
 
 
-def _first_column(side: int, batches: Batches) -> Batches:
-    for batch in batches:
-        for i, cells in zip(batch["i"].to_pylist(), batch["cells"], strict=True):
-            yield pa.record_batch({"state": i * side + np.arange(side), "total": _matrix(cells, side)[:, 0].copy()})
+def _combination(weights: np.ndarray) -> Column:
+    terms = F.zip_with("basis", constant(weights.tolist(), "array<double>"), lambda entry, weight: entry * weight)
+    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
