@@ -20,8 +20,8 @@ def sources_of(derived: Derived) -> tuple[str, ...]:
 def with_memoized(df: DataFrame, derived: Derived, common: HeavyHitters | None = None) -> DataFrame:
     """Add or replace the ``derived`` columns. Every function sees the columns as they were before.
 
-    The heavy hitters of each source column make a memo, of bounded size, that all rows are joined to. Pass them as
-    ``common`` if they are known, to save a scan. A spelling that the memo lacks, and every row of a stream, is
+    Null and the heavy hitters of each source column make a memo, of bounded size, that all rows are joined to. Pass
+    them as ``common`` if they are known, to save a scan. A spelling that the memo lacks, and every row of a stream, is
     computed in place, so the memo changes only the speed.
     """
     values = {name: function(source) for name, (function, source) in derived.items()}
@@ -31,10 +31,12 @@ def with_memoized(df: DataFrame, derived: Derived, common: HeavyHitters | None =
     joined, remembered = df, {}
     for source in sources_of(derived):
         names = [name for name in derived if derived[name][1] == source]
-        memo = df.sparkSession.createDataFrame(pa.table({source: pa.array(common.spellings[source], pa.string())}))
-        key = f"_spelling_{source}"
-        memo = memo.select(F.col(source).alias(key), *(values[name].alias(f"_memo_{name}") for name in names))
-        joined = joined.join(F.broadcast(memo), F.col(source) == F.col(key), "left")
-        remembered |= {name: F.when(F.isnull(key), values[name]).otherwise(F.col(f"_memo_{name}")) for name in names}
+        spellings = pa.table({source: pa.array([None, *common.spellings[source]], pa.string())})
+        key, hit = f"_spelling_{source}", f"_is_known_{source}"
+        memo = df.sparkSession.createDataFrame(spellings).select(
+            F.col(source).alias(key), F.lit(True).alias(hit), *(values[name].alias(f"_memo_{name}") for name in names)
+        )
+        joined = joined.join(F.broadcast(memo), F.col(source).eqNullSafe(F.col(key)), "left")
+        remembered |= {name: F.when(F.isnull(hit), values[name]).otherwise(F.col(f"_memo_{name}")) for name in names}
     # The functions cannot be fused with a join, so they follow all the joins and each row is copied only once.
     return joined.withColumns(remembered).selectExpr(*(f"`{name}`" for name in dict.fromkeys([*df.columns, *derived])))

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 from functools import cached_property
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,22 +32,18 @@ class RuleSet:
 
     table: DataFrame
 
+    def prepared(self) -> Self:
+        """These rules, measured and with their lookups planned now rather than on first use."""
+        _ = self._sizes, self._by_name, self._fragment_index
+        return self
+
     def of_kind(self, *kinds: str) -> DataFrame:
         """The rules of these kinds."""
         return self._rules.where(F.col("rule_kind").isin(*kinds))
 
     def with_exact_matches(self, tasks: DataFrame) -> DataFrame:
         """Add the groups ``_override`` and ``_fallback`` for the task's name, and ``_by_process`` as a map."""
-        kind = F.col("rule_kind")
-        process = F.when(kind == "process", F.col("process_key")).alias("process")
-        by_kind = self._rules.groupBy(F.col("task_key").alias(TASK_NAME), kind, process)
-        winners = by_kind.agg(_strongest().alias("group"))
-        in_process = F.when(F.isnotnull("process"), F.struct("process", "group"))
-        by_name = winners.groupBy(TASK_NAME).agg(
-            *(F.max(F.when(kind == name, F.col("group"))).alias(f"_{name}") for name in ("override", "fallback")),
-            F.map_from_entries(F.collect_list(in_process)).alias("_by_process"),
-        )
-        return balanced_join(tasks, by_name, [TASK_NAME], facts_bytes=self._sizes.n_bytes)
+        return balanced_join(tasks, self._by_name, [TASK_NAME], facts_bytes=self._sizes.n_bytes)
 
     def with_fragment_match(self, tasks: DataFrame, names_from: DataFrame | None = None) -> tuple[DataFrame, Column]:
         """The tasks, and on them the group of the strongest 'contains' rule whose key occurs in the name.
@@ -56,8 +52,7 @@ class RuleSet:
         thousand rules, is joined to the distinct names instead; a stream must then be classified in ``foreachBatch``.
         If ``tasks`` are costly to compute, pass a cheaper frame with the same names as ``names_from``.
         """
-        rules = self.of_kind("contains").selectExpr("task_key AS fragment", "struct(rule_id, work_group) AS outcome")
-        index = gram_index(rules)
+        index = self._fragment_index
         if fits_broadcast(index, self._sizes.fragment_bytes):
             indexed, strongest = with_hashed_index(tasks, TASK_NAME, index, self._sizes.n_fragments)
             return indexed, strongest["work_group"]
@@ -92,6 +87,23 @@ class RuleSet:
     def _rules(self) -> DataFrame:
         return unsplit_if_small(self.table)
 
+    @cached_property
+    def _by_name(self) -> DataFrame:
+        kind = F.col("rule_kind")
+        process = F.when(kind == "process", F.col("process_key")).alias("process")
+        by_kind = self._rules.groupBy(F.col("task_key").alias(TASK_NAME), kind, process)
+        winners = by_kind.agg(_strongest().alias("group"))
+        in_process = F.when(F.isnotnull("process"), F.struct("process", "group"))
+        return winners.groupBy(TASK_NAME).agg(
+            *(F.max(F.when(kind == name, F.col("group"))).alias(f"_{name}") for name in ("override", "fallback")),
+            F.map_from_entries(F.collect_list(in_process)).alias("_by_process"),
+        )
+
+    @cached_property
+    def _fragment_index(self) -> DataFrame:
+        rules = self.of_kind("contains")
+        return gram_index(rules.selectExpr("task_key AS fragment", "struct(rule_id, work_group) AS outcome"))
+
     @cached_property
     def _sizes(self) -> _Sizes:
         of_fragment = F.when(F.col("rule_kind") == "contains", row_bytes(self.table))

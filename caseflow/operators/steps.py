@@ -4,9 +4,10 @@ For cases that lie whole in a partition these are windows and joins without a sh
 joins and sliced windows to the same result.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from caseflow.functions.columns import built_once
 from caseflow.operators.cases import ANCHOR, milestone, task_mart, with_counted_flag
 from caseflow.operators.heavy_hitters import HeavyHitters
 from caseflow.operators.layout import ByCase, CaseLayout
@@ -21,16 +22,19 @@ IS_LAST = "is_last_step"
 
 def case_steps(classified: DataFrame, layout: CaseLayout) -> ByCase:
     """Classified tasks with their mapped work group, the columns of the task mart and their step, in one shuffle."""
-    grouped = layout.arrange(classified).transform(
-        lambda whole: whole.withColumn(WORK_GROUP, group_of_first_row()),
-        lambda crowded: with_mapped_group(materialize(crowded)),
-    )
-    return numbered_steps(counted_tasks(grouped))
+
+    def by_windows(whole: DataFrame) -> DataFrame:
+        return with_counted_flag(whole.withColumn(WORK_GROUP, group_of_first_row()).withColumns(_anchor_and_numbers()))
+
+    def in_slices(crowded: DataFrame) -> DataFrame:
+        return _numbered_in_slices(task_mart(with_mapped_group(materialize(crowded))))
+
+    return layout.arrange(classified).transform(by_windows, in_slices)
 
 
 def counted_tasks(tasks: ByCase) -> ByCase:
     """The tasks with the columns that the task mart adds."""
-    anchor = F.min(F.when(F.isnotnull(CASE), milestone())).over(Window.partitionBy(CASE))["position"]
+    anchor = _anchor(Window.partitionBy(CASE))
     return tasks.transform(lambda whole: with_counted_flag(whole.withColumn(ANCHOR, anchor)), task_mart)
 
 
@@ -46,9 +50,27 @@ def mapped_tasks(tasks: ByCase, group_map: ByCase, rules: RuleSet, common: Heavy
 
 def numbered_steps(tasks: ByCase) -> ByCase:
     """The tasks with their ``step_no`` from 1 within the case, and whether each ``is_last_step``."""
-    in_order = Window.partitionBy(CASE).orderBy(*map(F.asc_nulls_last, TASK_ORDER))
-    by_window = {STEP: F.row_number().over(in_order).cast("bigint"), IS_LAST: F.lead(F.lit(1)).over(in_order).isNull()}
-    return tasks.transform(lambda whole: whole.withColumns(by_window), _numbered_in_slices)
+    return tasks.transform(lambda whole: whole.withColumns(_numbers()), _numbered_in_slices)
+
+
+def _in_order() -> WindowSpec:
+    return Window.partitionBy(CASE).orderBy(*map(F.asc_nulls_last, TASK_ORDER))
+
+
+def _anchor(whole_case: WindowSpec) -> Column:
+    return F.min(F.when(F.isnotnull(CASE), milestone())).over(whole_case)["position"]
+
+
+@built_once
+def _numbers() -> dict[str, Column]:
+    return {STEP: F.row_number().over(_in_order()).cast("bigint"), IS_LAST: F.lead(F.lit(1)).over(_in_order()).isNull()}
+
+
+@built_once
+def _anchor_and_numbers() -> dict[str, Column]:
+    """The anchor needs no order, but with that of the numbers it shares their pass over each case."""
+    whole_case = _in_order().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return {ANCHOR: _anchor(whole_case), **_numbers()}
 
 
 def _numbered_in_slices(crowded: DataFrame) -> DataFrame:

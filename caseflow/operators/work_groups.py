@@ -1,5 +1,8 @@
 """Assigning tasks to work groups by prioritised rules."""
 
+from functools import partial
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,6 +43,27 @@ SIGNING_TASK = "firmas"
 
 UNDECIDED = "none"
 
+# The first steps of the cascade in order, each with the column in which a join leaves its group.
+_LOOKUPS = {"override": "_override", "signer": "_signer_group", "unit": "_unit", "fallback": "_fallback"}
+
+
+class Signers(NamedTuple):
+    """The group of each folded signer, and their measured size. They are always joined, to keep names out of plans."""
+
+    groups: DataFrame
+    n_bytes: int
+
+
+def listed_signers(signers: DataFrame) -> Signers:
+    """The list of signers, of any length. Someone who is in several lists gets the group of the lowest rank."""
+    groups = (
+        unsplit_if_small(signers)
+        .groupBy(fold_text("signer_name").alias("_signer"))
+        .agg(F.min(F.struct("list_rank", "work_group"))["work_group"].alias("_signer_group"))
+        .where(F.col("_signer") != "")
+    )
+    return Signers(groups, list_bytes(signers))
+
 
 @built_once
 def normalize_group(unit: ColumnOrName) -> Column:
@@ -76,7 +100,7 @@ def _with_rule_inputs(tasks: DataFrame, common: HeavyHitters | None) -> DataFram
 
 
 def classify_work_group(
-    tasks: DataFrame, rules: RuleSet, signers: DataFrame | None = None, common: HeavyHitters | None = None
+    tasks: DataFrame, rules: RuleSet, signers: Signers | None = None, common: HeavyHitters | None = None
 ) -> DataFrame:
     """Add each staged task's work group and ``decided_by``, the first step of the cascade that gave one.
 
@@ -84,50 +108,43 @@ def classify_work_group(
     ``common`` are the heavy hitters of the ``CLASSIFIED_TEXTS``, if they are known.
     """
     keyed = _with_rule_inputs(tasks, common)
-    looked_up = _with_signer_group(rules.with_exact_matches(keyed), signers, keyed)
-    matched, by_fragment = rules.with_fragment_match(looked_up, names_from=keyed)
-    by_process = bind(canonical_key("proceso_tarea"), lambda process: F.try_element_at("_by_process", process))
-    steps = {
-        "override": F.col("_override"),
-        "signer": F.col("_signer_group"),
-        "unit": F.col("_unit"),
-        "fallback": F.col("_fallback"),
-        "contains": by_fragment,
-        "process": F.when(F.size("_by_process") > 0, by_process),
-        UNDECIDED: F.lit(NO_GROUP),
-    }
-
-    def outcome(step: str) -> Column:
-        def named(group: Column) -> Column:
-            return F.when(group.isNotNull(), F.array(group, F.lit(step)))
-
-        # Only these two steps search the text. The others read a column, which needs no interpreted lambda.
-        return bind(steps[step], named) if step in ("contains", "process") else named(steps[step])
-
     kept = (f"`{name}`" for name in keyed.columns if name not in (EMPLOYEE, WORK_GROUP, "decided_by", "_unit"))
-    decided = matched.withColumn("_outcome", F.coalesce(*map(outcome, steps)))
+    matched, by_fragment = rules.with_fragment_match(_with_lookups(keyed, rules, signers), names_from=keyed)
+    outcome = F.coalesce(*_first_outcomes(), bind(by_fragment, partial(_outcome, "contains")), *_last_outcomes())
+    decided = matched.withColumn("_outcome", outcome)
     return decided.selectExpr(*kept, f"_outcome[0] AS {WORK_GROUP}", "_outcome[1] AS decided_by")
 
 
-def classify_raw_tasks(
-    raw: DataFrame, rules: RuleSet, signers: DataFrame, common: HeavyHitters | None = None
-) -> DataFrame:
+def classify_raw_tasks(raw: DataFrame, rules: RuleSet, signers: Signers) -> DataFrame:
     """Stage and classify tasks that still name their employee. No personal column comes out."""
-    return classify_work_group(stage_tasks(raw, keep=[EMPLOYEE]), rules, signers, common)
+    return classify_work_group(stage_tasks(raw, keep=[EMPLOYEE]), rules, signers)
 
 
-def _with_signer_group(tasks: DataFrame, signers: DataFrame | None, keys_from: DataFrame) -> DataFrame:
-    """Signers are always joined, so that their names stay out of query plans and logs."""
+def _with_lookups(keyed: DataFrame, rules: RuleSet, signers: Signers | None) -> DataFrame:
+    """Add the ``_LOOKUPS``. The signer is folded first, so that Spark can fuse the two joins."""
     if signers is None:
-        return tasks.withColumn("_signer_group", F.lit(None).cast("string"))
-    groups = (
-        unsplit_if_small(signers)
-        .groupBy(fold_text("signer_name").alias("_signer"))
-        .agg(F.min(F.struct("list_rank", "work_group"))["work_group"].alias("_signer_group"))
-        .where(F.col("_signer") != "")
-    )
-    signed, keys_from = (rows.withColumn("_signer", _signer()) for rows in (tasks, keys_from))
-    return balanced_join(signed, groups, ["_signer"], facts_bytes=list_bytes(signers), keys_from=keys_from)
+        return rules.with_exact_matches(keyed).withColumn("_signer_group", F.lit(None).cast("string"))
+    signed = keyed.withColumn("_signer", _signer())
+    matched = rules.with_exact_matches(signed)
+    return balanced_join(matched, signers.groups, ["_signer"], facts_bytes=signers.n_bytes, keys_from=signed)
+
+
+def _outcome(step: str, group: Column) -> Column:
+    return F.when(group.isNotNull(), F.array(group, F.lit(step)))
+
+
+@built_once
+def _first_outcomes() -> list[Column]:
+    return [_outcome(step, F.col(name)) for step, name in _LOOKUPS.items()]
+
+
+@built_once
+def _last_outcomes() -> list[Column]:
+    def of_process(process: Column) -> Column:
+        return _outcome("process", F.try_element_at("_by_process", process))
+
+    by_process = F.when(F.size("_by_process") > 0, bind(canonical_key("proceso_tarea"), of_process))
+    return [by_process, _outcome(UNDECIDED, F.lit(NO_GROUP))]
 
 
 @built_once

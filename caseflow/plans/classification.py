@@ -40,7 +40,7 @@ def assign_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work groups for the anonymised newest extract from a map of the oldest, classifying the tasks that it misses."""
     inputs = Inputs(spark, data_dir)
     oldest, newest = oldest_and_newest(inputs)
-    stale_map = work_groups.group_map(work_groups.classify_raw_tasks(oldest, inputs.rules, inputs.table("signers")))
+    stale_map = work_groups.group_map(work_groups.classify_raw_tasks(oldest, inputs.rules, inputs.signers))
     assigned = work_groups.assign_groups(stage_tasks(newest), inputs.rules, stale_map)
     result = materialize(assigned.select(ROW, WORK_GROUP, "from_map"))
     require_same_count(newest, result, "attaching work groups")

@@ -1,6 +1,7 @@
 """Jobs that prepare and export what the map shows."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from caseflow.operators.sizing import measured
 from caseflow.operators.steps import case_steps
 from caseflow.operators.work_groups import classify_raw_tasks
 from caseflow.plans.inputs import Inputs, output_folder
+from caseflow.session import concurrently
 from caseflow.settings import CASE
 from caseflow.sources import documents
 from caseflow.sources.snapshots import store
@@ -33,7 +35,8 @@ def dominant_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def case_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """One display-ready row per case, located or not."""
     inputs = Inputs(spark, data_dir)
-    return cards.case_cards(inputs.case_summary(), inputs.places)
+    summary, places = concurrently(spark, inputs.case_summary, lambda: inputs.places)
+    return cards.case_cards(summary, places)
 
 
 def group_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +47,9 @@ def group_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's headline figures."""
     inputs = Inputs(spark, data_dir)
-    return kpis.headline_kpis(inputs.case_summary(["municipio"], units=False), inputs.places)
+    summarise = partial(inputs.case_summary, ["municipio"], units=False)
+    summary, places = concurrently(spark, summarise, lambda: inputs.places)
+    return kpis.headline_kpis(summary, places)
 
 
 def task_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +72,7 @@ def case_detail(
         raw = balanced_join(raw, found, ["codtramite"], "left_semi")
     else:
         raw = raw.where(F.col("codtramite").isin(list(case_ids)))
-    tasks = materialize(classify_raw_tasks(raw, inputs.rules, inputs.table("signers")))
+    tasks = materialize(classify_raw_tasks(raw, inputs.rules, inputs.signers))
     found = heavy_hitters(tasks, cards.HISTORY_TEXTS, key=CASE)
     steps = with_business_hours(case_steps(tasks, CaseLayout.of(spark, found)).rows, inputs.calendar)
     history = cards.task_history(steps, found)
@@ -112,4 +117,5 @@ def export_tasks_payload(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def _dashboard(inputs: Inputs) -> Dashboard:
-    return Dashboard.of(inputs.steps, inputs.heavy_hitters.n_rows, inputs.places)
+    steps, places = concurrently(inputs.spark, lambda: inputs.steps, lambda: inputs.places)
+    return Dashboard.of(steps, inputs.heavy_hitters.n_rows, places)

@@ -17,7 +17,8 @@ from caseflow.operators.layout import ByCase, CaseLayout
 from caseflow.operators.rules import RuleSet
 from caseflow.operators.steps import case_steps
 from caseflow.operators.summary import CARD_ATTRIBUTES, case_summary
-from caseflow.settings import CASE, OFFICE_SHIFT, REPORT_TIME, Shift
+from caseflow.session import concurrently
+from caseflow.settings import CASE, EMPLOYEE, OFFICE_SHIFT, REPORT_TIME, Shift
 from caseflow.sources.tables import read_table
 from caseflow.sources.workspace import new_folder
 
@@ -56,6 +57,10 @@ class Inputs:
     def rules(self) -> RuleSet:
         return RuleSet(self.table("group_rules"))
 
+    @cached_property
+    def signers(self) -> work_groups.Signers:
+        return work_groups.listed_signers(self.table("signers"))
+
     @cached_property
     def places(self) -> Places:
         return official_places(self.table("place_names"))
@@ -88,7 +93,7 @@ class Inputs:
     def heavy_hitters(self) -> HeavyHitters:
         """The row count, common spellings and large cases of the task log, all from one narrow scan."""
         texts = dict.fromkeys([*work_groups.CLASSIFIED_TEXTS, *self.labelled_texts])
-        return heavy_hitters(self.staged_tasks, list(texts), key=CASE)
+        return heavy_hitters(self._tasks_with_employee, list(texts), key=CASE)
 
     @cached_property
     def layout(self) -> CaseLayout:
@@ -96,9 +101,15 @@ class Inputs:
 
     @cached_property
     def classified_tasks(self) -> DataFrame:
-        """Staged tasks, each with the work group that its own cells give."""
-        raw, signers = self.table("permit_tasks"), self.table("signers")
-        return work_groups.classify_raw_tasks(raw, self.rules, signers, self.heavy_hitters)
+        """Staged tasks, each with the work group that its own cells give. The lists are measured during the sketch."""
+        common, rules, signers = concurrently(
+            self.spark, lambda: self.heavy_hitters, lambda: self.rules.prepared(), lambda: self.signers
+        )
+        return work_groups.classify_work_group(self._tasks_with_employee, rules, signers, common)
+
+    @cached_property
+    def _tasks_with_employee(self) -> DataFrame:
+        return staging.stage_tasks(self.table("permit_tasks"), keep=[EMPLOYEE])
 
     @cached_property
     def group_map(self) -> DataFrame:
@@ -107,8 +118,8 @@ class Inputs:
     @cached_property
     def steps(self) -> ByCase:
         """Staged tasks, each with its step, working time, counted flag and the work group that the map holds for it."""
-        steps = case_steps(self.classified_tasks, self.layout)
-        return steps.transform(lambda tasks: with_business_hours(tasks, self.calendar))
+        classified, calendar = concurrently(self.spark, lambda: self.classified_tasks, lambda: self.calendar)
+        return case_steps(classified, self.layout).transform(lambda tasks: with_business_hours(tasks, calendar))
 
     def case_summary(self, attributes: Sequence[str] = CARD_ATTRIBUTES, units: bool = True) -> DataFrame:
         """The summary of every case with these ``attributes`` of its last task."""

@@ -18,7 +18,7 @@ def follow_timed_tasks(
 ) -> StreamingQuery:
     """Anonymise, time and classify tasks as they arrive, and append each exactly once."""
     inputs, arriving = Inputs(spark, data_dir), arriving_tasks(spark, landing)
-    return tasks.append_timed_tasks(arriving, inputs.calendar, inputs.rules, inputs.table("signers"), path, progress)
+    return tasks.append_timed_tasks(arriving, inputs.calendar, inputs.rules, inputs.signers, path, progress)
 
 
 def follow_case_clock(
@@ -33,14 +33,13 @@ def follow_weekly_throughput(
 ) -> StreamingQuery:
     """Keep the weekly counts and hours of finished tasks per work group current."""
     inputs, arriving = Inputs(spark, data_dir), arriving_tasks(spark, landing)
-    signers = inputs.table("signers")
-    return tasks.maintain_weekly_throughput(arriving, inputs.calendar, inputs.rules, signers, path, progress)
+    return tasks.maintain_weekly_throughput(arriving, inputs.calendar, inputs.rules, inputs.signers, path, progress)
 
 
 def follow_group_map(spark: SparkSession, data_dir: str, landing: str, path: str, progress: Progress) -> StreamingQuery:
     """Keep the work-group lookup current, so that it never goes stale."""
     inputs, arriving = Inputs(spark, data_dir), arriving_tasks(spark, landing)
-    return tasks.maintain_group_map(arriving, inputs.rules, inputs.table("signers"), path, progress)
+    return tasks.maintain_group_map(arriving, inputs.rules, inputs.signers, path, progress)
 
 
 def follow_extracts(spark: SparkSession, data_dir: str, landing: str, path: str, progress: Progress) -> StreamingQuery:

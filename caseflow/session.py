@@ -1,8 +1,11 @@
 """A Spark session tuned for these jobs. Any other session works too."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -33,6 +36,16 @@ def separate_session(spark: SparkSession) -> SparkSession:
     return other
 
 
+def concurrently(spark: SparkSession, main: Callable[[], Any], *beside: Callable[[], Any]) -> list[Any]:
+    """The results of independent steps. Those ``beside`` are planned and run while ``main`` waits for its own jobs.
+
+    They run in the caller's job group, so they are cancelled with it. They may only read, and change no setting.
+    """
+    with ThreadPoolExecutor() as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in beside]
+        return [main(), *(step.result() for step in started)]
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Run the jobs of a block with other settings."""

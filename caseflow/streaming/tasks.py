@@ -12,7 +12,7 @@ from caseflow.functions.numbers import DURATION
 from caseflow.functions.worktime import WorkCalendar
 from caseflow.operators.durations import DAYS, HOURS, with_business_hours
 from caseflow.operators.rules import RuleSet
-from caseflow.operators.work_groups import classify_raw_tasks, group_map_entries
+from caseflow.operators.work_groups import Signers, classify_raw_tasks, group_map_entries
 from caseflow.operators.workload import weekly_throughput
 from caseflow.settings import CASE, POSITION, ROW, TASK_KEY, TASK_NAME, WORK_GROUP
 from caseflow.sources.maintained import MaintainedTable
@@ -26,7 +26,7 @@ def timed_tasks_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def append_timed_tasks(
-    tasks: DataFrame, calendar: WorkCalendar, rules: RuleSet, signers: DataFrame, path: str, progress: Progress
+    tasks: DataFrame, calendar: WorkCalendar, rules: RuleSet, signers: Signers, path: str, progress: Progress
 ) -> StreamingQuery:
     """Append each arriving task, anonymised, timed and classified, to the :func:`timed_tasks_table` exactly once."""
     timed = with_business_hours(classify_raw_tasks(tasks, rules, signers), calendar)
@@ -41,7 +41,7 @@ def throughput_table(spark: SparkSession, path: str) -> MaintainedTable:
 
 
 def maintain_weekly_throughput(
-    tasks: DataFrame, calendar: WorkCalendar, rules: RuleSet, signers: DataFrame, path: str, progress: Progress
+    tasks: DataFrame, calendar: WorkCalendar, rules: RuleSet, signers: Signers, path: str, progress: Progress
 ) -> StreamingQuery:
     """Keep the :func:`throughput_table` at ``path`` current. The state is one small entry per week and group."""
     table = throughput_table(tasks.sparkSession, path)
@@ -63,7 +63,7 @@ def group_map_table(spark: SparkSession, path: str) -> MaintainedTable:
 
 
 def maintain_group_map(
-    tasks: DataFrame, rules: RuleSet, signers: DataFrame, path: str, progress: Progress
+    tasks: DataFrame, rules: RuleSet, signers: Signers, path: str, progress: Progress
 ) -> StreamingQuery:
     """Keep the :func:`group_map_table` at ``path`` current.
 

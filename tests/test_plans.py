@@ -39,6 +39,11 @@ def test_a_job_reads_and_shuffles_its_input_few_times(spark, medium_data, name,
     assert 1 <= read <= most_read and shuffled <= most_shuffled, (read, shuffled)
 
 
+def test_anchors_and_step_numbers_share_one_pass_over_each_case(spark, small_data):
+    windows = re.findall(r"- Window .*tramite_id.*", physical_plan(Inputs(spark, small_data).steps.rows))
+    assert len(windows) == 2 and any("min(" in window and "row_number(" in window for window in windows)
+
+
 def test_working_time_is_one_narrow_scan(spark, small_data):
     plan = physical_plan(jobs()["business_hours"](spark, small_data))
     assert "ReadSchema: struct<fila:bigint,iniciatarea:timestamp_ntz,finalizatarea:timestamp_ntz>" in plan

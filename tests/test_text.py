@@ -7,6 +7,7 @@ from itertools import batched
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from caseflow.functions import labels, text
 from caseflow.operators.cards import official_places, with_municipality_label
@@ -96,6 +97,12 @@ def test_a_memo_gives_the_same_values_whichever_spellings_it_holds(known):
     assert tuples(found) == [(None, None)] * 2 + [("El Pozo", "el pozo")] + [("Río de Oro", "RÍO DE ORO")] * 2
 
 
+def test_a_memo_keeps_null_apart_from_the_empty_text():
+    typed = frame("name string", [(None,), ("",), ("x",)])
+    derived = {"shown": (lambda name: F.coalesce(name, F.lit("missing")), "name")}
+    assert tuples(with_memoized(typed, derived)) == [(None, "missing"), ("", ""), ("x", "x")]
+
+
 def test_a_very_long_text_is_processed_whole():
     note = "ÁREA" + " DE" * 100_000 + " " * 100_000 + "FIN"
     assert mapped(labels.title_es("value"), [note])[note] == "Área" + " de" * 100_000 + " " * 100_000 + "Fin"

@@ -6,7 +6,14 @@ from caseflow.operators.privacy import rows_naming_people
 from caseflow.operators.quality import QualityError, require_same_count
 from caseflow.operators.rules import RuleSet
 from caseflow.operators.staging import stage_tasks
-from caseflow.operators.work_groups import assign_groups, classify_raw_tasks, group_map, normalize_group, suggest_rules
+from caseflow.operators.work_groups import (
+    assign_groups,
+    classify_raw_tasks,
+    group_map,
+    listed_signers,
+    normalize_group,
+    suggest_rules,
+)
 from tests.support import frame, mapped, physical_plan, task, tuples
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -30,7 +37,7 @@ def rules(n_more: int = 0) -> RuleSet:
 
 def classified(*tasks, n_more_rules: int = 0):
     signers = frame("signers", [("Ana Pruébez", 2, "weaker"), ("ANA  PRUEBEZ", 1, "signed"), (" ", 1, "nobody")])
-    return classify_raw_tasks(frame("permit_tasks", tasks), rules(n_more_rules), signers)
+    return classify_raw_tasks(frame("permit_tasks", tasks), rules(n_more_rules), listed_signers(signers))
 
 
 @pytest.mark.parametrize("n_more_rules", [0, 25_000])
