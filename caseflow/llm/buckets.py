@@ -67,7 +67,7 @@ def pack_ranges(rows: np.ndarray, buckets: np.ndarray, width: int = 1) -> pa.Rec
     planes, buckets = rows.take(order).view(np.uint8).reshape(len(rows), rows.itemsize).T, buckets[order]
     bounds = np.append(np.flatnonzero(run_heads(buckets)), len(rows))
     codec = pa.Codec("zstd", 1)
-    payloads = [codec.compress(planes[:, first:end].tobytes(), asbytes=True) for first, end in pairwise(bounds)]
+    payloads = [codec.compress(planes[:, first:end].flatten(), asbytes=True) for first, end in pairwise(bounds)]
     columns = [buckets[bounds[:-1]].astype(np.int64), np.diff(bounds), pa.array(payloads, pa.binary())]
     return pa.record_batch(columns, ["bucket", "n_records", "payload"])
 

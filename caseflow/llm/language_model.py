@@ -18,11 +18,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.llm.arrays import records, run_heads
-from caseflow.llm.buckets import BLOCKS, Pieces, bucket_count, in_id_order, map_buckets, pack, routed
+from caseflow.llm.buckets import BLOCKS, Pieces, bucket_count, concatenated, in_id_order, map_buckets, pack, routed
 from caseflow.llm.corpus import identified, sized_documents
 from caseflow.llm.restaurants import FREQUENT_WORDS, PAIR, Franchise, Menu, Sampling, requests, sample_seatings
 from caseflow.llm.texts import chunks
-from caseflow.llm.word_pairs import COMMON_WORDS, CodeBook, homes, looked_up, pair_keys, summed, summed_pieces
+from caseflow.llm.word_pairs import (
+    COMMON_WORDS,
+    CodeBook,
+    ascending,
+    homes,
+    looked_up,
+    pair_keys,
+    places,
+    summed,
+    summed_pieces,
+)
 from caseflow.operators.batches import Batches, Shared, map_batches
 from caseflow.sources.workspace import keeping_only_result, materialize
 
@@ -104,10 +114,12 @@ def _tokens(book: CodeBook, chunk: pa.RecordBatch) -> dict[str, np.ndarray]:
 
 def _by_pair(tokens: dict[str, np.ndarray], chosen: np.ndarray) -> np.ndarray:
     """Records of the chosen tokens in order of their pairs. Neighbours of one pair and document become one."""
-    keys, rows = pair_keys(tokens), np.flatnonzero(chosen)
-    rows = rows[np.argsort(keys[rows])]
-    heads = np.flatnonzero(run_heads(keys[rows]) | run_heads(tokens["doc"][rows]))
-    fields = {name: values[rows[heads]] for name, values in tokens.items()}
+    rows = np.flatnonzero(chosen)
+    order, keys = ascending(pair_keys(tokens)[rows])
+    rows = rows[order]
+    heads = np.flatnonzero(run_heads(keys) | run_heads(tokens["doc"][rows]))
+    firsts = rows[heads]
+    fields = {name: values[firsts] for name, values in tokens.items()}
     return records(_TOKEN, n=np.diff(heads, append=len(rows)), **fields)
 
 
@@ -136,19 +148,25 @@ def _score_bucket(menu: Shared, words: np.ndarray, pairs: np.ndarray, tokens: Pi
 
 def _scores(menu: Menu, words: np.ndarray, pairs: np.ndarray, tokens: np.ndarray) -> pa.RecordBatch:
     """What these tokens add to the sums of their documents, on its way to each document's bucket."""
-    numbered = pa.array(pair_keys(tokens)).dictionary_encode()
-    keys, which = numbered.dictionary.to_numpy(), numbered.indices.to_numpy()
-    example = np.empty(len(keys), np.int64)
-    example[which] = np.arange(len(tokens))
-    context, word = (looked_up(words, words["word"], tokens[role][example]) for role in ("context", "word"))
-    probabilities = menu.add_one(word), menu.averaged(looked_up(pairs, pair_keys(pairs), keys), context, word)
-    base_cost, cost = (np.rint(-np.log10(values) / _LOG_UNIT).astype(np.int64) for values in probabilities)
-    per_pair = {"n_known": word["count"] > 0, "base_cost": base_cost, "cost": cost}
-    terms = {name: values[which] * tokens["n"] for name, values in per_pair.items()}
+    order, keys = ascending(pair_keys(tokens))
+    tokens, known = tokens.take(order), words["word"].copy()
+    context, word = (places(known, tokens[role]) for role in ("context", "word"))
+    # An unknown word has the place -1, and there a record of zeros.
+    words = concatenated([words, np.zeros(1, words.dtype)], words.dtype)
+    per_token = {
+        "n_known": (words["count"] > 0)[word],
+        "base_cost": _costs(menu.add_one(words))[word],
+        "cost": _costs(menu.averaged(looked_up(pairs, pair_keys(pairs), keys), words, context, word)),
+    }
+    terms = {name: values * tokens["n"] for name, values in per_token.items()}
     sums = summed(records(_SCORE, doc=tokens["doc"], n_tokens=tokens["n"], **terms), tokens["doc"], *_SUMS)
     return pack(sums, sums["doc"], menu.n_buckets)
 
 
+def _costs(probabilities: np.ndarray) -> np.ndarray:
+    return np.rint(-np.log10(probabilities) / _LOG_UNIT).astype(np.int64)
+
+
 def _document_totals(pieces: Pieces) -> Batches:
     totals = summed_pieces(pieces, _SCORE, itemgetter("doc"), *_SUMS)
     yield pa.record_batch([totals[name].copy() for name in _SCORE.names], ["doc_id", *_SUMS])

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.llm.arrays import mix, records
+from caseflow.llm.arrays import mix, records, run_heads
 from caseflow.llm.buckets import (
     BLOCKS,
     Pieces,
@@ -30,7 +30,17 @@ from caseflow.llm.buckets import (
     unpack,
 )
 from caseflow.llm.seating import Prior, draw_tables, opening_rate
-from caseflow.llm.word_pairs import Pairs, homes, is_common, join_buckets, looked_up, pair_keys, summed, summed_pieces
+from caseflow.llm.word_pairs import (
+    Pairs,
+    homes,
+    is_common,
+    join_buckets,
+    looked_up,
+    pair_keys,
+    places,
+    summed,
+    summed_pieces,
+)
 from caseflow.operators.batches import Batches, Shared, map_batches
 from caseflow.operators.joins import union_all
 from caseflow.sources.workspace import keeping_only_result, materialize
@@ -100,20 +110,23 @@ class Menu:
         """Each word's share of all tokens after adding one to every count, that of the unknown word included."""
         return (words["count"] + 1) / (self.n_tokens + self.n_words + 1)
 
-    def in_parent(self, words: np.ndarray) -> np.ndarray:
-        """Each word's probability in the parent restaurant, per seating."""
+    def in_parent(self, words: np.ndarray, seatings: slice | int = slice(None)) -> np.ndarray:
+        """Each word's probability in the parent restaurant, in each of the ``seatings``."""
         seats = words["parent_customers"], words["parent_tables"], self.parent_customers, self.parent_tables
-        return self.sampling.parent.predictive(*seats, 1 / (self.n_words + 1))
+        return self.sampling.parent.predictive(*(counts[..., seatings] for counts in seats), 1 / (self.n_words + 1))
 
-    def averaged(self, pairs: np.ndarray, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """The probability of each word after its context, averaged over the seatings.
+    def averaged(self, pairs: np.ndarray, words: np.ndarray, context: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """The probability of each ``word`` after its ``context``, both rows of ``words``, averaged over the seatings.
 
         It is linear in the pair's own tables, so their mean serves for all. A context has as many customers as it
         has occurrences, because every word has a token after it and every text one boundary at each end.
         """
-        tables = (pairs["customers"] > 0) + pairs["further_tables"] / self.sampling.n_samples
-        seats = pairs["customers"][:, None], tables[:, None], contexts["count"][:, None], contexts["own_tables"]
-        return self.sampling.contexts.predictive(*seats, self.in_parent(words)).mean(axis=1)
+        prior, n_samples = self.sampling.contexts, self.sampling.n_samples
+        tables = (pairs["customers"] > 0) + pairs["further_tables"] / n_samples
+        openings, in_parent = prior.strength + prior.discount * words["own_tables"], self.in_parent(words) / n_samples
+        for_new_tables = np.einsum("ij,ij->i", openings.take(context, axis=0), in_parent.take(word, axis=0))
+        all_customers = (prior.strength + words["count"])[context]
+        return (pairs["customers"] - prior.discount * tables + for_new_tables) / all_customers
 
 
 @dataclass(frozen=True)
@@ -202,11 +215,13 @@ def _first_seating(sampling: Sampling, n_buckets: int, tallies: Pieces) -> Batch
 def _seat_pairs(menu: Shared, sweep: int, words: np.ndarray, pieces: Pieces) -> Batches:
     """The first half of a sweep: the tables of every repeated pair, given the parent."""
     sampling, n_buckets = menu.value.sampling, menu.value.n_buckets
+    known, own_tables = words["word"].copy(), words["own_tables"][:, -1].copy()
+    in_parent = menu.value.in_parent(words, seatings=-1)
     for pairs in pieces:
         pairs = pairs.compress(pairs["customers"] > 1)
-        context, word = (looked_up(words, words["word"], pairs[role]) for role in ("context", "word"))
-        rate = opening_rate(sampling.contexts, context["own_tables"][:, -1], sampling.keys(sweep, 0, pairs["context"]))
-        weights, keys = rate * menu.value.in_parent(word)[:, -1], sampling.keys(sweep, 1, pair_keys(pairs))
+        context, word = (places(known, pairs[role]) for role in ("context", "word"))
+        rate = opening_rate(sampling.contexts, own_tables[context], sampling.keys(sweep, 0, pairs["context"]))
+        weights, keys = rate * in_parent[word], sampling.keys(sweep, 1, pair_keys(pairs))
         tables = draw_tables(pairs["customers"], weights, sampling.contexts.discount, keys)
         further = records(PAIR, context=pairs["context"], word=pairs["word"], further_tables=tables - 1)[tables > 1]
         yield _tallies(further, further["further_tables"], 0, n_buckets)
@@ -256,9 +271,14 @@ def _menu(words: DataFrame, sampling: Sampling, n_buckets: int) -> Shared:
 
 def _tallies(pairs: np.ndarray, tables: np.ndarray | int, counts: np.ndarray | int, n_buckets: int) -> pa.RecordBatch:
     """What the pairs add to the records of their contexts and of their words, once per word."""
-    of_contexts = records(_TALLY, word=pairs["context"], as_context=tables)
-    both = concatenated([of_contexts, records(_TALLY, word=pairs["word"], count=counts, as_dish=tables)], _TALLY)
-    tallies = summed(both, both["word"], *_TALLY.names[1:])
+    both = np.concatenate([pairs["context"], pairs["word"]])
+    codes = np.arange(both.max(initial=0, where=is_common(both)) + 1, dtype=np.uint64)
+    uncommon = np.sort(both[~is_common(both)])
+    words = np.concatenate([codes, uncommon[run_heads(uncommon)]])
+    tallies, (context, word) = records(_TALLY, word=words), np.split(places(words, both), 2)
+    for name, rows, terms in ("as_context", context, tables), ("as_dish", word, tables), ("count", word, counts):
+        np.add.at(tallies[name], rows, terms)
+    tallies = tallies.compress(tallies["as_context"] + tallies["as_dish"] > 0)
     return _tagged("tallies", pack(tallies, tallies["word"], n_buckets))
 
 
@@ -277,7 +297,7 @@ def _request_keys(asked: np.ndarray) -> np.ndarray:
 
 
 def _total(words: np.ndarray) -> np.ndarray:
-    return summed(words, np.zeros(len(words)), *words.dtype.names)
+    return summed(words, np.zeros(len(words), np.int64), *words.dtype.names)
 
 
 def _kept(rows: np.ndarray, keys: np.ndarray, n_buckets: int, kinds: dict[str, np.ndarray]) -> Batches:

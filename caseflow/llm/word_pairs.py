@@ -7,6 +7,7 @@ to one task, and only a pair of two uncommon words has to have a word sent to it
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import groupby
 from math import ceil
 from operator import itemgetter
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.llm.arrays import mix, run_heads
+from caseflow.llm.arrays import mix, offsets_of, run_heads
 from caseflow.llm.buckets import Pieces, bounded_pieces, concatenated, unpack
 from caseflow.llm.texts import Texts, chunks
 from caseflow.operators.batches import Batches, map_batches
@@ -28,7 +29,9 @@ BOUNDARY = 0
 COMMON_WORDS = 2**17
 _SAMPLE_BYTES = 32 * 2**20
 _UNCOMMON = np.uint64(2**63)
-_PAIR_STRIDE = np.uint64(2**32 + 15)
+# Odd, so that no bit of a hash is lost, and large, so that the leading bits of a key tell two codes apart.
+_CONTEXT_STRIDE, _WORD_STRIDE = np.uint64(2**45 + 15), np.uint64(2**27 + 1)
+_DIRECTORY_BITS = 19
 
 # Records or named arrays with a ``context`` and a ``word``.
 Pairs = np.ndarray | dict[str, np.ndarray]
@@ -53,13 +56,26 @@ class CodeBook:
     def pairs(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For every token of the texts: the row of its text, the token before it, and the token."""
         words = Texts.of(texts).lowered().words()
-        spellings = pa.array(words.hashes).dictionary_encode()
-        distinct = spellings.dictionary.to_numpy()
-        codes = looked_up(self.codes, self.hashes, distinct)
-        coded = np.where(codes > 0, codes, distinct | _UNCOMMON)[spellings.indices.to_numpy()]
-        tokens = np.insert(coded, words.offsets[1:], BOUNDARY)
+        tokens = np.insert(self._coded(words.hashes), words.offsets[1:], BOUNDARY)
         return np.repeat(np.arange(len(texts)), words.counts + 1), np.roll(tokens, 1), tokens
 
+    def _coded(self, wanted: np.ndarray) -> np.ndarray:
+        """Hashes are evenly spread, so their leading bits lead to within a step or two of their place."""
+        directory, hashes, codes = self._search_tables
+        at = directory[(wanted >> (64 - _DIRECTORY_BITS)).view(np.int64)]
+        behind = np.flatnonzero(hashes[at] < wanted)
+        while len(behind):
+            at[behind] += 1
+            behind = behind[hashes[at[behind]] < wanted[behind]]
+        return np.where(hashes[at] == wanted, codes[at], wanted | _UNCOMMON)
+
+    @cached_property
+    def _search_tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The first place of each value of the leading bits, and hashes and codes with a last one that ends a search."""
+        leading, last = (self.hashes >> (64 - _DIRECTORY_BITS)).view(np.int64), ~np.uint64(0)
+        directory = offsets_of(np.bincount(leading, minlength=2**_DIRECTORY_BITS))
+        return directory, np.append(self.hashes, last), np.append(self.codes, last)
+
 
 def is_common(words: np.ndarray) -> np.ndarray:
     """Which words have a code."""
@@ -68,7 +84,8 @@ def is_common(words: np.ndarray) -> np.ndarray:
 
 def pair_keys(pairs: Pairs) -> np.ndarray:
     """One number per pair. Sorted by it, the pairs of two common words lie together and compress well."""
-    return pairs["context"] * _PAIR_STRIDE + pairs["word"]
+    context, word = pairs["context"], pairs["word"]
+    return (context * _CONTEXT_STRIDE + word * _WORD_STRIDE) | ((context | word) & _UNCOMMON)
 
 
 def homes(pairs: np.ndarray) -> np.ndarray:
@@ -87,13 +104,43 @@ def looked_up(rows: np.ndarray, keys: np.ndarray, wanted: np.ndarray) -> np.ndar
     return found
 
 
+def places(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each wanted word is among the ascending ``known`` ones, or else -1. Only uncommon words need a search."""
+    codes = known[is_common(known)]
+    by_code = np.full(int(codes.max(initial=0)) + 2, -1)
+    by_code[codes] = np.arange(len(codes))
+    found, uncommon = by_code[np.minimum(wanted, len(by_code) - 1).view(np.int64)], np.flatnonzero(~is_common(wanted))
+    found[uncommon] = looked_up(np.arange(len(codes), len(known)) + 1, known[len(codes) :], wanted[uncommon]) - 1
+    return found
+
+
+def ascending(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order of 64-bit integers, and the integers in that order.
+
+    NumPy sorts values several times faster than indexes. So each index is packed behind the leading bits of its key,
+    and the few keys that differ only in the other bits are put right afterwards.
+    """
+    if not len(keys):
+        return np.empty(0, np.int64), keys
+    above_least, index_bits = (keys - keys.min()).view(np.uint64), len(keys).bit_length()
+    packed = above_least >> max(int(above_least.max()).bit_length() + index_bits - 64, 0) << index_bits
+    packed |= np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    order = (packed & (2**index_bits - 1)).view(np.int64)
+    keys = keys[order]
+    if (keys[1:] >= keys[:-1]).all():
+        return order, keys
+    mended = np.argsort(keys, kind="stable")
+    return order[mended], keys[mended]
+
+
 def summed(rows: np.ndarray, keys: np.ndarray, *fields: str) -> np.ndarray:
     """One record per key, in ascending order, with the named fields added up. The key must determine the others."""
-    order = np.argsort(keys)
-    heads = np.flatnonzero(run_heads(keys[order]))
-    totals = rows.take(order[heads])
+    order, keys = ascending(keys)
+    rows, heads = rows.take(order), np.flatnonzero(run_heads(keys))
+    totals = rows.take(heads)
     for name in fields:
-        totals[name] = np.add.reduceat(rows[name][order], heads)
+        totals[name] = np.add.reduceat(rows[name], heads)
     return totals
 
 
@@ -115,8 +162,8 @@ def join_buckets(sides: Sequence[tuple[DataFrame, np.dtype]], handle: Callable[.
 
     def blocks(batches: Batches) -> Iterator[tuple[int, int, np.ndarray]]:
         for batch in batches:
-            places, first = zip(batch["bucket"].to_pylist(), batch["side"].to_pylist(), strict=True), 0
-            for (bucket, side), run in groupby(places):
+            addresses, first = zip(batch["bucket"].to_pylist(), batch["side"].to_pylist(), strict=True), 0
+            for (bucket, side), run in groupby(addresses):
                 length = len(list(run))
                 yield from ((bucket, side, rows) for rows in unpack(batch.slice(first, length), dtypes[side]))
                 first += length

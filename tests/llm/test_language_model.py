@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from caseflow.llm import buckets
@@ -13,7 +14,8 @@ from caseflow.llm.arrays import records
 from caseflow.llm.language_model import train_language_model
 from caseflow.llm.restaurants import PAIR, Sampling
 from caseflow.llm.seating import Prior, draw_tables, log_stirling, opening_rate
-from caseflow.llm.word_pairs import looked_up, pair_keys, summed
+from caseflow.llm.texts import Texts
+from caseflow.llm.word_pairs import CodeBook, ascending, looked_up, pair_keys, places, summed
 from tests.llm.corpora import awkward_texts, documents, with_odd_ids
 from tests.support import tuples
 
@@ -131,6 +133,27 @@ def test_a_dish_with_very_many_customers_keeps_its_distribution(discount, weight
     assert drawn.mean() == pytest.approx(mean, abs=0.2 * spread) and drawn.std() == pytest.approx(spread, rel=0.1)
 
 
+@pytest.mark.parametrize("kind", ["i8", "u8"])
+@pytest.mark.parametrize("bases", [[5], [-(2**63), -9, 0, 2**40, 2**63 - 50]], ids=["close", "far apart"])
+def test_the_order_from_packed_keys_is_the_stable_order(kind, bases):
+    rng = np.random.default_rng(0)
+    keys = (rng.choice(bases, 3_000) + rng.integers(50, size=3_000)).astype(kind)
+    order, in_order = ascending(keys)
+    assert order.tolist() == np.argsort(keys, kind="stable").tolist() and in_order.tolist() == sorted(keys.tolist())
+
+
+def test_words_are_found_by_code_or_by_hash_and_unknown_ones_are_not():
+    known, wanted = [0, 2, 5, 2**63 + 1, 2**63 + 7], [5, 1, 2**63 + 7, 6, 99, 2**63, 2**64 - 1, 0, 2**63 + 1]
+    assert places(np.array(known, "u8"), np.array(wanted, "u8")).tolist() == [2, -1, 4, -1, -1, -1, -1, 0, 3]
+
+
+def test_every_word_of_a_full_code_book_gets_its_code_and_no_other_word_gets_one():
+    text = pa.array([" ".join(f"w{number}" for number in range(150_000))])
+    common, others = np.split(Texts.of(text).words().hashes, [130_000])
+    tokens = CodeBook(np.sort(common), np.argsort(common).astype("u8") + 1).pairs(text)[2]
+    assert tokens.tolist() == [*range(1, 130_001), *(others | 2**63).tolist(), 0]
+
+
 @pytest.fixture(scope="module")
 def training() -> list[str]:
     return chain_texts(random.Random(1), 150)
@@ -157,9 +180,11 @@ def test_after_every_context_the_probabilities_of_all_words_and_the_unknown_one_
     pairs = np.concatenate(list(buckets.unpack(franchise.pairs.toArrow(), PAIR)))
     pairs = summed(pairs, pair_keys(pairs), "customers", "further_tables")
     assert pairs["further_tables"].any() and len(set(menu.parent_customers)) > 1
-    for context in words:
-        asked = pair_keys(records(PAIR, word=words["word"], context=context["word"]))
-        chances = menu.averaged(looked_up(pairs, pair_keys(pairs), asked), np.full_like(words, context), words)
+    every_word = np.arange(len(words))
+    for context in every_word:
+        asked = pair_keys(records(PAIR, word=words["word"], context=words["word"][context]))
+        found = looked_up(pairs, pair_keys(pairs), asked)
+        chances = menu.averaged(found, words, np.full(len(words), context), every_word)
         assert chances.sum() == pytest.approx(1) and chances.min() > 0
 
 
