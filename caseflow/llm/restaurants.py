@@ -43,6 +43,8 @@ from caseflow.llm.word_pairs import (
 )
 from caseflow.operators.batches import Batches, Shared, map_batches
 from caseflow.operators.joins import union_all
+from caseflow.operators.sizing import shuffle_partitions
+from caseflow.session import session_settings
 from caseflow.sources.workspace import keeping_only_result, materialize
 
 # ``further_tables`` are a pair's tables beyond its first, added over the sampled seatings.
@@ -51,6 +53,9 @@ PAIR = np.dtype([("context", "u8"), ("word", "u8"), ("customers", "i8"), ("furth
 # Pairs of two words with codes below this are broadcast. Any other pair is about a thousandth of all tokens at most.
 FREQUENT_WORDS = 2**10
 
+# A sweep moves only the words and the repeated pairs, so each of its tasks takes this many times the usual buckets.
+_SWEEP_LOAD = 4
+
 _SEATS = ("own_tables", "parent_customers", "parent_tables")
 _TALLY = np.dtype([("word", "u8"), ("count", "i8"), ("as_context", "i8"), ("as_dish", "i8")])
 _REQUEST = np.dtype([("word", "u8"), ("bucket", "u4")])
@@ -182,19 +187,26 @@ def _sweeps(counts: DataFrame, n_buckets: int, sampling: Sampling) -> DataFrame:
     tallies = routed(_of_kind(counted, "tallies"), _TALLY, n_buckets)
     words = materialize(map_buckets(tallies, _TALLY, partial(_first_seating, sampling, n_buckets), _TAGGED_BLOCKS))
     repeated, asked, kept = _of_kind(counted, "frequent", "repeated"), _of_kind(counted, "requests"), [counted]
-    for sweep in range(sampling.burn_in + sampling.n_samples):
-        franchise = Franchise(repeated, words, _menu(words, sampling, n_buckets))
-        seat_pairs, seat_parent = (partial(half, franchise.menu, sweep) for half in (_seat_pairs, _seat_parent))
-        seated = materialize(franchise.beside_words(asked, [(repeated, PAIR)], seat_pairs, _TAGGED_BLOCKS))
-        tallies = routed(_of_kind(seated, "tallies"), _TALLY, n_buckets)
-        sides = [(_of_kind(words, "common", "uncommon"), sampling.word_type), (tallies, _TALLY)]
-        words = materialize(join_buckets(sides, seat_parent, _TAGGED_BLOCKS))
-        franchise.menu.destroy()
-        if sweep >= sampling.burn_in:
-            kept.append(seated)
+    with session_settings(counts.sparkSession, _sweep_settings(counts)):
+        for sweep in range(sampling.burn_in + sampling.n_samples):
+            franchise = Franchise(repeated, words, _menu(words, sampling, n_buckets))
+            seat_pairs, seat_parent = (partial(half, franchise.menu, sweep) for half in (_seat_pairs, _seat_parent))
+            seated = materialize(franchise.beside_words(asked, [(repeated, PAIR)], seat_pairs, _TAGGED_BLOCKS))
+            tallies = routed(_of_kind(seated, "tallies"), _TALLY, n_buckets)
+            sides = [(_of_kind(words, "common", "uncommon"), sampling.word_type), (tallies, _TALLY)]
+            words = materialize(join_buckets(sides, seat_parent, _TAGGED_BLOCKS))
+            franchise.menu.destroy()
+            if sweep >= sampling.burn_in:
+                kept.append(seated)
     return words.union(union_all(kept).where(_is_kind(*_PAIR_KINDS)))
 
 
+def _sweep_settings(df: DataFrame) -> dict[str, str]:
+    """Fewer shuffle partitions, as long as every core still gets one."""
+    usual, cores = shuffle_partitions(df), df.sparkSession.sparkContext.defaultParallelism
+    return {"spark.sql.shuffle.partitions": str(max(usual // _SWEEP_LOAD, min(usual, cores)))}
+
+
 def _add_up_pairs(n_buckets: int, pieces: Pieces) -> Batches:
     pairs = summed_pieces(pieces, PAIR, pair_keys, "customers")
     is_frequent, is_repeated = Menu.is_frequent(pairs), pairs["customers"] > 1
