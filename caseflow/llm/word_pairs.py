@@ -71,7 +71,7 @@ class CodeBook:
 
     @cached_property
     def _search_tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The first place of each value of the leading bits, and hashes and codes with a last one that ends a search."""
+        """The first place per value of the leading bits, and hashes and codes with a last one that ends a search."""
         leading, last = (self.hashes >> (64 - _DIRECTORY_BITS)).view(np.int64), ~np.uint64(0)
         directory = offsets_of(np.bincount(leading, minlength=2**_DIRECTORY_BITS))
         return directory, np.append(self.hashes, last), np.append(self.codes, last)

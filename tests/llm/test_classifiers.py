@@ -1,15 +1,20 @@
 """The quality and toxicity classifiers: their features, their held-out accuracy, and odd rows."""
 
+import math
 import random
+from collections import Counter
+from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from caseflow.llm.quality import Ftrl, hashed_features, train_quality_model
+from caseflow.llm.arrays import GOLDEN, mix
+from caseflow.llm.quality import Ftrl, QualityModel, hashed_features, train_quality_model
 from caseflow.llm.texts import Texts
 from caseflow.llm.toxicity import train_toxicity_model
-from caseflow.llm.toxicity_features import N_FOLDS, Lexicon, dense_features
+from caseflow.llm.toxicity_features import N_FOLDS, Lexicon, dense_features, fold_of
 from caseflow.llm.training import labelled_sample
 from tests.llm.corpora import awkward_texts, documents, prose, with_odd_ids
 from tests.support import frame, tuples
@@ -39,6 +44,68 @@ def test_a_model_tells_unseen_texts_apart_and_scores_odd_ones(train, if_spoiled)
     assert model.score(documents({})).count() == 0
 
 
+@cache
+def word_hash(word: bytes) -> int:
+    return int(Texts.of(pa.array([word])).words().hashes[0])
+
+
+@cache
+def scrambled(number: int) -> int:
+    return int(mix(np.array([number % 2**64], np.uint64))[0])
+
+
+def word_shapes(words: list[bytes]) -> list[int]:
+    """Whether a word starts three that came before, and the kinds of its first, second and last byte."""
+    shapes, seen = [], set()
+    for at, word in enumerate(words):
+        phrase = tuple(word.lower() for word in words[at : at + 3])
+        chars = (chr(byte) if byte < 128 else "a" for byte in (word[0], word[:2][-1], word[-1]))
+        kinds = ("0" if it.isdigit() else "A" if it.isupper() else "a" if it.islower() else it for it in chars)
+        shapes.append(scrambled(int.from_bytes(bytes([phrase in seen]) + "".join(kinds).encode())))
+        seen.add(phrase)
+    return shapes
+
+
+def quality_word_by_word(text: str, weights: np.ndarray) -> float:
+    words, counts = text.encode().split(), Counter()
+    for hashes in [word_hash(word.lower()) for word in words], [shape + 1 for shape in word_shapes(words)]:
+        pairs = (first * int(GOLDEN) + second for first, second in pairwise(hashes))
+        counts.update(64 + scrambled(gram) % (len(weights) - 64) for gram in (*hashes, *pairs))
+    of_ngrams = sum(weights[index] * math.sqrt(count / len(words)) for index, count in counts.items())
+    return 1 / (1 + math.exp(-weights[0] - weights[(len(words) + 1).bit_length()] - of_ngrams))
+
+
+def test_quality_scores_equal_those_worked_out_word_by_word():
+    corpus = awkward_texts() | {5_000: "Page 12! Page 12! page 12!"}
+    weights = np.random.default_rng(0).normal(size=999)
+    assert tuples(QualityModel(weights, 2).score(documents(corpus))) == [
+        (id_, pytest.approx(quality_word_by_word(corpus[id_] or "", weights), rel=1e-9)) for id_ in sorted(corpus)
+    ]
+
+
+def leaf_value(node, features: list[float]) -> float:
+    """What a tree predicts, by walking down from ``node``."""
+    while node.numDescendants():
+        split = node.split()
+        node = node.leftChild() if features[split.featureIndex()] <= split.threshold() else node.rightChild()
+    return node.prediction()
+
+
+def test_toxicity_scores_equal_a_walk_through_the_trees_for_each_text_alone():
+    rng = random.Random(1)
+    corpus = {id_: prose(rng, 30) if id_ % 3 else spoiled(rng, prose(rng, 30)) for id_ in range(150)} | {150: None}
+    noisy = frame(LABELS, [(id_, None, int((id_ % 3 == 0) != (id_ % 7 == 0))) for id_ in range(120)])
+    model = train_toxicity_model(documents(corpus), noisy, n_trees=3)
+    trees = list(zip(model.trees.treeWeights, (tree._java_obj.rootNode() for tree in model.trees.trees), strict=True))
+    curve, expected = (model.calibration.boundaries.toArray(), model.calibration.predictions.toArray()), {}
+    for id_, fold in documents(corpus).select("doc_id", fold_of("text")).collect():
+        features = dense_features(Texts.of(pa.array([corpus[id_]], pa.string())), np.array([fold]), model.lexicon)
+        margin = sum(weight * leaf_value(root, [own[0] for own in features.values()]) for weight, root in trees)
+        raw = 1 / (1 + math.exp(-2 * margin))
+        expected[id_] = 0.999 * np.interp(raw, *curve) + 0.001 * raw
+    assert dict(tuples(model.score(documents(corpus)))) == pytest.approx(expected) and len(set(expected.values())) > 3
+
+
 @pytest.mark.parametrize("train", [train_quality_model, train_toxicity_model])
 def test_without_labels_every_text_scores_one_half(train):
     docs = documents({1: "some text", 2: None})

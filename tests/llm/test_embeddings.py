@@ -13,7 +13,7 @@ from caseflow.llm.embedding_dedup import GraphSettings, embedding_groups
 from caseflow.llm.flat_graph import FlatGraph
 from caseflow.llm.neighbours import IndexSettings, nearest_neighbours
 from caseflow.llm.queries import embedding_duplicates
-from caseflow.llm.vectors import unit
+from caseflow.llm.vectors import RecallError, unit
 from caseflow.operators.components import smallest_linked
 from tests.support import frame, tuples
 
@@ -145,6 +145,16 @@ def test_partial_distances_rarely_reject_a_candidate_that_beats_the_bar():
     assert survives[queries @ candidates.T >= 0.3].mean() > 0.98 and not survives[queries @ candidates.T < 0.299].any()
 
 
+def test_a_search_that_cannot_reach_the_wanted_recall_returns_no_result(monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "_WIDENINGS", 0)
+    monkeypatch.setattr(neighbours, "_WIDENINGS", 0)
+    table = embeddings([(1, [1.0, 0.0], 0), (2, [1.0, 0.1], 0)])
+    with pytest.raises(RecallError):
+        embedding_groups(table, settings=GraphSettings(min_recall=1.1))
+    with pytest.raises(RecallError):
+        nearest_neighbours(table, table, settings=IndexSettings(min_recall=1.1))
+
+
 def test_empty_tables():
     assert embedding_groups(embeddings([])).collect() == []
     assert nearest_neighbours(embeddings([]), embeddings([])).collect() == []

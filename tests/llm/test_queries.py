@@ -19,6 +19,7 @@ from tests.llm.test_mixing import assert_meets_repeating_weights
 from tests.llm.test_text_dedup import bytes_not_seen_before, groups_by_all_pairs, words_of, words_outside_repeats
 from tests.llm.test_tokens import whole_ids
 from tests.support import frame, tuples
+from tests.test_retries import lose_shuffle_output, shuffle_statuses
 
 
 def column_by_id(data_dir: str, table: str, column: str) -> dict:
@@ -49,6 +50,16 @@ def test_later_copies(spark, medium_data, corpus):
     )
 
 
+@pytest.mark.usefixtures("as_if_huge")
+@pytest.mark.parametrize("job", [queries.repeated_passages, queries.source_mixture])
+def test_a_job_survives_the_loss_of_half_its_shuffle_output(spark, small_data, job):
+    result = job(spark, small_data)
+    finished = set(shuffle_statuses(spark))
+    before = tuples(result)
+    assert lose_shuffle_output(spark, spared=finished) > 0
+    assert tuples(result) == before
+
+
 # About 6% of the sample's toxic labels are on junk in which no abusive word is left.
 @pytest.mark.parametrize(
     ("job", "label", "n_folds", "fold", "least"),

@@ -94,6 +94,30 @@ def test_stretches_scheduled_apart_fill_every_window_and_keep_deficits_small(que
     assert abs(served - schedule.owed(served.sum(axis=1))).max() < 3
 
 
+def served_token_by_token(sizes: list[int], weights: list[int]) -> list[list[int]]:
+    """What each queue has given after every token, when the waiting queue with the largest deficit gives the next."""
+    served, deficits, history = [0] * len(sizes), [0.0] * len(sizes), []
+    while waiting := [queue for queue, size in enumerate(sizes) if served[queue] < size]:
+        for queue in waiting:
+            deficits[queue] += weights[queue] / sum(weights[other] for other in waiting)
+        chosen = max(waiting, key=deficits.__getitem__)
+        deficits[chosen] -= 1
+        served[chosen] += 1
+        history.append(served.copy())
+    return history
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_stretches_scheduled_apart_follow_one_sequential_round_robin(seed):
+    rng, window, stretch = np.random.default_rng(seed), 16, 48
+    schedule = RoundRobin(rng.integers(1, 400, 6), rng.integers(1, 9, 6))
+    total = schedule.sizes.sum()
+    turns = np.vstack([schedule.turns(at, min(at + stretch, total), window) for at in range(0, total, stretch)])
+    served, sequential = np.cumsum(turns, axis=0), served_token_by_token([*schedule.sizes], [*schedule.weights])
+    # The two round their deficits at different moments, which can move a token each way.
+    assert abs(served - np.array(sequential)[served.sum(axis=1) - 1]).max() <= 2
+
+
 def test_pieces_tile_their_documents_and_sequences_in_proportion(monkeypatch, as_if_huge):
     monkeypatch.setattr(packing, "WINDOWS_PER_STRETCH", 50)
     corpus = awkward_texts()
