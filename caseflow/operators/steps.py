@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from caseflow.functions.columns import built_once
 from caseflow.operators.cases import ANCHOR, milestone, task_mart, with_counted_flag
 from caseflow.operators.heavy_hitters import HeavyHitters
-from caseflow.operators.layout import ByCase, CaseLayout
+from caseflow.operators.layout import ByCase
 from caseflow.operators.ordering import number_rows
 from caseflow.operators.rules import RuleSet
 from caseflow.operators.work_groups import assign_groups, group_of_first_row, with_mapped_group
@@ -20,8 +20,8 @@ from caseflow.sources.workspace import materialize
 IS_LAST = "is_last_step"
 
 
-def case_steps(classified: DataFrame, layout: CaseLayout) -> ByCase:
-    """Classified tasks with their mapped work group, the columns of the task mart and their step, in one shuffle."""
+def case_steps(classified: ByCase) -> ByCase:
+    """Classified tasks with their mapped work group, the columns of the task mart and their step."""
 
     def by_windows(whole: DataFrame) -> DataFrame:
         return with_counted_flag(whole.withColumn(WORK_GROUP, group_of_first_row()).withColumns(_anchor_and_numbers()))
@@ -29,7 +29,7 @@ def case_steps(classified: DataFrame, layout: CaseLayout) -> ByCase:
     def in_slices(crowded: DataFrame) -> DataFrame:
         return _numbered_in_slices(task_mart(with_mapped_group(materialize(crowded))))
 
-    return layout.arrange(classified).transform(by_windows, in_slices)
+    return classified.transform(by_windows, in_slices)
 
 
 def counted_tasks(tasks: ByCase) -> ByCase:

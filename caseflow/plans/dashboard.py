@@ -74,7 +74,7 @@ def case_detail(
         raw = raw.where(F.col("codtramite").isin(list(case_ids)))
     tasks = materialize(classify_raw_tasks(raw, inputs.rules, inputs.signers))
     found = heavy_hitters(tasks, cards.HISTORY_TEXTS, key=CASE)
-    steps = with_business_hours(case_steps(tasks, CaseLayout.of(spark, found)).rows, inputs.calendar)
+    steps = with_business_hours(case_steps(CaseLayout.of(spark, found).arrange(tasks)).rows, inputs.calendar)
     history = cards.task_history(steps, found)
     return cards.case_detail(cards.card_fields(cases.case_mart(steps), inputs.places), history)
 

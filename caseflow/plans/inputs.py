@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +13,7 @@ from caseflow.operators.cards import Places, official_places
 from caseflow.operators.durations import with_business_hours, with_durations
 from caseflow.operators.extracts import Extract, delivered_extracts
 from caseflow.operators.heavy_hitters import HeavyHitters, heavy_hitters
-from caseflow.operators.layout import ByCase, CaseLayout
+from caseflow.operators.layout import ByCase, CaseLayout, Transformation
 from caseflow.operators.rules import RuleSet
 from caseflow.operators.steps import case_steps
 from caseflow.operators.summary import CARD_ATTRIBUTES, case_summary
@@ -101,15 +101,24 @@ class Inputs:
 
     @cached_property
     def classified_tasks(self) -> DataFrame:
-        """Staged tasks, each with the work group that its own cells give. The lists are measured during the sketch."""
+        """Staged tasks, each with the work group that its own cells give."""
+        return self._classify(self._tasks_with_employee)
+
+    @cached_property
+    def _classify(self) -> Transformation:
+        """Classification of staged tasks that still have their employee. The lists are measured during the sketch."""
         common, rules, signers = concurrently(
             self.spark, lambda: self.heavy_hitters, lambda: self.rules.prepared(), lambda: self.signers
         )
-        return work_groups.classify_work_group(self._tasks_with_employee, rules, signers, common)
+        return partial(work_groups.classify_work_group, rules=rules, signers=signers, common=common)
+
+    @cached_property
+    def _raw_tasks(self) -> DataFrame:
+        return self.table("permit_tasks")
 
     @cached_property
     def _tasks_with_employee(self) -> DataFrame:
-        return staging.stage_tasks(self.table("permit_tasks"), keep=[EMPLOYEE])
+        return staging.stage_tasks(self._raw_tasks, keep=[EMPLOYEE])
 
     @cached_property
     def group_map(self) -> DataFrame:
@@ -117,9 +126,14 @@ class Inputs:
 
     @cached_property
     def steps(self) -> ByCase:
-        """Staged tasks, each with its step, working time, counted flag and the work group that the map holds for it."""
-        classified, calendar = concurrently(self.spark, lambda: self.classified_tasks, lambda: self.calendar)
-        return case_steps(classified, self.layout).transform(lambda tasks: with_business_hours(tasks, calendar))
+        """Staged tasks, each with its step, working time, counted flag and the work group that the map holds for it.
+
+        The one shuffle comes first, so that parsing and classifying run in even buckets however the files are cut.
+        """
+        classify, calendar = concurrently(self.spark, lambda: self._classify, lambda: self.calendar)
+        raw = self.layout.arrange(self._raw_tasks, "codtramite")
+        classified = raw.transform(lambda part: classify(staging.stage_tasks(part, keep=[EMPLOYEE])))
+        return case_steps(classified).transform(lambda tasks: with_business_hours(tasks, calendar))
 
     def case_summary(self, attributes: Sequence[str] = CARD_ATTRIBUTES, units: bool = True) -> DataFrame:
         """The summary of every case with these ``attributes`` of its last task."""
