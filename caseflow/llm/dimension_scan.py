@@ -3,7 +3,8 @@
 After a random rotation, the first d of D coordinates hold a share of any squared distance that follows a beta
 distribution with mean d / D. A candidate can beat a query's k-th best inner product only within a certain distance.
 If its partial distance is already too large for that, at a given number of standard deviations, the hypothesis is
-rejected and its other blocks are never read.
+rejected and the pair is abandoned. While many pairs are left, a block is still multiplied whole, which is faster than
+picking out their rows.
 """
 
 from dataclasses import dataclass
@@ -16,6 +17,7 @@ from caseflow.llm.arrays import rank_in_run
 # Rotated vectors are stored in single precision; this share of the squared lengths allows for its rounding.
 _ROUNDING = 1e-5
 _PAIRS_PER_STEP = 16_384
+_DENSE_SHARE = 1 / 32
 
 
 @dataclass(frozen=True)
@@ -44,14 +46,17 @@ def surviving_pairs(
         return min(mean + deviations * (mean * (1 - mean) / (width / 2 + 1)) ** 0.5, 1.0)
 
     (query, *later_queries), (candidate, *later_candidates) = queries, candidates
-    partial = np.add.outer(np.vecdot(query, query), np.vecdot(candidate, candidate)) - 2 * (query @ candidate.T)
+    partial = _squared_distances(query, candidate)
     n_read = query.shape[1]
     row, column = np.nonzero(partial <= most_share(n_read) * allowed)
     partial, allowed = partial[row, column], allowed[row, column]
     for query, candidate in zip(later_queries, later_candidates, strict=True):
-        for some in _slices(len(row)):
-            difference = query[row[some]] - candidate[column[some]]
-            partial[some] += np.vecdot(difference, difference)
+        if len(row) > _DENSE_SHARE * lengths.size:
+            partial += _squared_distances(query, candidate)[row, column]
+        else:
+            for some in _slices(len(row)):
+                difference = query[row[some]] - candidate[column[some]]
+                partial[some] += np.vecdot(difference, difference)
         n_read += query.shape[1]
         alive = partial <= most_share(n_read) * allowed
         row, column, partial, allowed = row[alive], column[alive], partial[alive], allowed[alive]
@@ -59,17 +64,20 @@ def surviving_pairs(
 
 
 class BestMatches:
-    """The ``k`` best candidates so far of each query, best first and ties to the smaller id."""
+    """The ``k`` best candidates so far of each query, best first and ties to the smaller id.
+
+    ``bars`` are the k-th best scores that the queries found elsewhere. Worse candidates are abandoned from the start.
+    """
 
-    def __init__(self, queries: BlockedVectors, k: int, scale: float, deviations: float) -> None:
-        self.queries, self.scale, self.deviations = queries, scale, deviations
+    def __init__(self, queries: BlockedVectors, bars: np.ndarray, k: int, scale: float, deviations: float) -> None:
+        self.queries, self.bars, self.scale, self.deviations = queries, bars, scale, deviations
         self.scores = np.full((len(queries.ids), k), -np.inf)
         self.ids = np.zeros(self.scores.shape, np.int64)
 
     def scan(self, asking: np.ndarray, candidates: BlockedVectors) -> None:
         """Let some of the queries scan some candidates. Survivors are scored on the original vectors."""
         queries, k = self.queries.take(asking), self.scores.shape[1]
-        bars = self.scores[asking, -1] / self.scale**2
+        bars = np.maximum(self.scores[asking, -1], self.bars[asking]) / self.scale**2
         row, column = surviving_pairs(queries.blocks, candidates.blocks, bars, self.deviations)
         others = queries.ids[row] != candidates.ids[column]
         row, column, scores = row[others], column[others], np.empty(others.sum())
@@ -83,5 +91,9 @@ class BestMatches:
         self.ids[changed], self.scores[changed] = ids[best], scores[best]
 
 
+def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.add.outer(np.vecdot(left, left), np.vecdot(right, right)) - 2 * (left @ right.T)
+
+
 def _slices(count: int) -> list[slice]:
     return [slice(first, first + _PAIRS_PER_STEP) for first in range(0, count, _PAIRS_PER_STEP)]

@@ -2,12 +2,14 @@
 
 Every vector goes to the list of its nearest centroid, rotated and cut into column blocks. The lists are laid end to
 end and cut into shards of equal size, so a crowded list spans many shards. A query travels only to the shards of
-the lists it probes. How many lists that takes is tuned against brute force on a sample of the queries, and the
-recall is then measured on another sample.
+the lists it probes, and in two waves. Its nearest lists set a bar, which it takes along to the others, leaving out
+those whose vectors are too short or point too far away to reach it. How many lists to probe is tuned against brute
+force on a sample of the queries, and the recall is then measured on another sample.
 """
 
 import logging
 from dataclasses import dataclass, replace
+from functools import partial
 from math import isqrt
 
 import numpy as np
@@ -41,10 +43,13 @@ _log = logging.getLogger(__name__)
 
 _MATCHES = "query_id bigint, vec_id bigint, score double"
 _RESULT = "query_id bigint, rank int, vec_id bigint, score double, audited_recall double"
+_PLACEMENT = {"list": "bigint", "norm": "double", "angle": "double"}
 _QUERIES_PER_TASK = 2_048
 _CANDIDATES_PER_SCAN = 512
 _BYTES_PER_SHARD = 32
 _WIDENINGS = 3
+# In radians. Centroids are stored in single precision, and a small angle magnifies the rounding of its cosine.
+_ANGLE_ROUNDING = 2e-3
 
 
 @dataclass(frozen=True)
@@ -98,7 +103,10 @@ def nearest_neighbours(
 
 @dataclass(frozen=True)
 class _Index:
-    """What tasks need to know, and the steps they take. List i has the slots ``list_bounds[i]`` to the next."""
+    """What tasks need to know, and the steps they take. List i has the slots ``list_bounds[i]`` to the next.
+
+    None of its vectors is longer than ``max_norms[i]``, or further than the angle ``max_angles[i]`` from its centroid.
+    """
 
     centroids: np.ndarray
     rotation: np.ndarray
@@ -107,6 +115,8 @@ class _Index:
     settings: IndexSettings
     deviations: float
     list_bounds: np.ndarray | None = None
+    max_norms: np.ndarray | None = None
+    max_angles: np.ndarray | None = None
     probes: int = 1
 
     @property
@@ -124,19 +134,29 @@ class _Index:
     def assign(self, batches: Batches) -> Batches:
         for rows in steps(batches):
             originals = self.originals(rows)
-            added = [pa.array((originals @ self.centroids.T).argmax(axis=1)), *map(as_lists, self.blocks(originals))]
-            yield pa.record_batch([*rows.columns, *added], [*rows.column_names, "list", *self.block_names])
-
-    def route(self, batches: Batches) -> Batches:
-        """One row per query and shard, with the lists to scan. A query probes on until it has enough candidates."""
+            cosines = unit(originals) @ self.centroids.T
+            placed = cosines.argmax(axis=1), np.linalg.norm(originals, axis=1), _angle(cosines.max(axis=1))
+            columns = [*rows.columns, *placed, *map(as_lists, self.blocks(originals))]
+            yield pa.record_batch(columns, [*rows.column_names, *_PLACEMENT, *self.block_names])
+
+    def ceilings(self, queries: np.ndarray) -> np.ndarray:
+        """For each query and list, a score that no vector of the list exceeds."""
+        gaps = _angle(unit(queries) @ self.centroids.T) - self.max_angles - _ANGLE_ROUNDING
+        lengths = np.outer(np.linalg.norm(queries, axis=1), self.max_norms)
+        return lengths * (np.cos(np.clip(gaps, 0, np.pi / 2)) + 1e-9)
+
+    def route(self, is_first_wave: bool, batches: Batches) -> Batches:
+        """One row per query and shard, with the lists to scan. The first wave goes on until it has ``k`` candidates."""
         sizes, shard_size = np.diff(self.list_bounds), self.settings.shard_size
         first_shards, last_shards = self.list_bounds[:-1] // shard_size, (self.list_bounds[1:] - 1) // shard_size
         for rows in steps(batches):
-            ranked = best_columns(self.originals(rows) @ self.centroids.T, len(sizes))
-            before = np.cumsum(sizes[ranked], axis=1) - sizes[ranked]
+            originals, rank = self.originals(rows), np.arange(len(sizes))
+            ranked = best_columns(originals @ self.centroids.T, len(sizes))
+            is_near = (rank < isqrt(self.probes)) | (np.cumsum(sizes[ranked], axis=1) - sizes[ranked] <= self.k)
             probed = np.empty(ranked.shape, bool)
-            np.put_along_axis(probed, ranked, (np.arange(len(sizes)) < self.probes) | (before <= self.k), axis=1)
-            query, lists = np.nonzero(probed & (sizes > 0))
+            np.put_along_axis(probed, ranked, is_near if is_first_wave else ~is_near & (rank < self.probes), axis=1)
+            in_reach = self.ceilings(originals) >= rows["bar"].to_numpy()[:, None]
+            query, lists = np.nonzero(probed & in_reach & (sizes > 0))
             n_shards = last_shards[lists] - first_shards[lists] + 1
             shards = ranges(first_shards[lists], n_shards)
             query, lists = np.repeat(query, n_shards), np.repeat(lists, n_shards)
@@ -150,7 +170,7 @@ class _Index:
         stored = BlockedVectors(shard["vec_id"].to_numpy(), self.originals(shard), blocks)
         originals = self.originals(visits)
         queries = BlockedVectors(visits["vec_id"].to_numpy(), originals, self.blocks(originals))
-        best = BestMatches(queries, self.k, self.scale, self.deviations)
+        best = BestMatches(queries, visits["bar"].to_numpy(), self.k, self.scale, self.deviations)
         askers = np.repeat(np.arange(len(visits)), pc.list_value_length(visits["lists"]).to_numpy())
         asked, own_lists = pc.list_flatten(visits["lists"]).to_numpy(), shard["list"].to_numpy()
         for number in np.unique(asked):
@@ -162,6 +182,10 @@ class _Index:
         return pa.table({"query_id": queries.ids[found[0]], "vec_id": best.ids[found], "score": best.scores[found]})
 
 
+def _angle(cosines: np.ndarray) -> np.ndarray:
+    return np.arccos(np.clip(cosines, -1, 1))
+
+
 def _build_index(
     vectors: DataFrame, count: int, width: int, k: int, settings: IndexSettings
 ) -> tuple[_Index, DataFrame]:
@@ -171,19 +195,33 @@ def _build_index(
     rotation = np.linalg.qr(np.random.default_rng(0).standard_normal((width, width))).Q
     scale = vectors.agg(F.max(F.greatest(F.array_max("embedding"), -F.array_min("embedding")))).first()[0]
     index = _Index(fit_centroids(unit(sample), n_lists), rotation, scale, k, settings, settings.deviations)
-    added = {"list": "bigint"} | dict.fromkeys(index.block_names, "array<float>")
+    added = _PLACEMENT | dict.fromkeys(index.block_names, "array<float>")
     schema = vectors.withColumns({name: F.lit(None).cast(kind) for name, kind in added.items()}).schema
     stored = materialize(map_batches(vectors, index.assign, schema))
-    sizes = dict(stored.groupBy("list").count().collect())
-    bounds = offsets_of([sizes.get(number, 0) for number in range(len(index.centroids))])
+    sizes, norms, angles = np.zeros((3, len(index.centroids)))
+    for number, *extent in stored.groupBy("list").agg(F.count("*"), F.max("norm"), F.max("angle")).collect():
+        sizes[number], norms[number], angles[number] = extent
+    bounds = offsets_of(sizes)
     first, end = (constant(bounds.tolist(), "array<bigint>")[F.col("list") + step] for step in (0, 1))
     slot = first + F.pmod(F.xxhash64("vec_id"), end - first)
-    return replace(index, list_bounds=bounds), stored.withColumn("shard", F.floor(slot / settings.shard_size))
+    sharded = stored.drop("norm", "angle").withColumn("shard", F.floor(slot / settings.shard_size))
+    return replace(index, list_bounds=bounds, max_norms=norms, max_angles=angles), sharded
 
 
 def _search(stored: DataFrame, queries: DataFrame, index: _Index) -> DataFrame:
+    """A query that has no ``k`` matches after the first wave has met every vector, and needs no second."""
+    unbarred = queries.withColumn("bar", F.lit(-np.inf))
+    near = materialize(_best_per_query(_probe(stored, unbarred, index, is_first_wave=True), index.k))
+    bars = near.where(F.col("rank_no") == index.k).selectExpr("query_id AS vec_id", "score AS bar")
+    far = _probe(stored, queries.join(bars, "vec_id"), index, is_first_wave=False)
+    best = _best_per_query(near.drop("rank_no").unionByName(far), index.k)
+    return best.select("query_id", F.col("rank_no").alias("rank"), "vec_id", "score")
+
+
+def _probe(stored: DataFrame, queries: DataFrame, index: _Index, is_first_wave: bool) -> DataFrame:
+    """Each query's best matches in every shard that it visits in one wave."""
     added = {"shard": F.lit(None).cast("bigint"), "lists": F.lit(None).cast("array<bigint>")}
-    visits = materialize(map_batches(queries, index.route, queries.withColumns(added).schema))
+    visits = materialize(map_batches(queries, partial(index.route, is_first_wave), queries.withColumns(added).schema))
     tasks = visits.groupBy("shard").agg(F.ceil(F.count("*") / _QUERIES_PER_TASK).alias("n_tasks"))
     n_bytes = _BYTES_PER_SHARD * (index.list_bounds[-1] // index.settings.shard_size + 1)
     stored, visits = (
@@ -192,8 +230,7 @@ def _search(stored: DataFrame, queries: DataFrame, index: _Index) -> DataFrame:
     stored = stored.withColumn("task", F.explode(F.sequence(F.lit(0), F.col("n_tasks") - 1))).drop("n_tasks")
     visits = visits.withColumn("task", F.pmod(F.xxhash64("vec_id"), "n_tasks")).drop("n_tasks")
     meetings = stored.groupBy("shard", "task").cogroup(visits.groupBy("shard", "task"))
-    best = _best_per_query(map_groups(meetings, index.scan_shard, _MATCHES), index.k)
-    return best.select("query_id", F.col("rank_no").alias("rank"), "vec_id", "score")
+    return map_groups(meetings, index.scan_shard, _MATCHES)
 
 
 def _best_per_query(matches: DataFrame, k: int) -> DataFrame:

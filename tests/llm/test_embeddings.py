@@ -1,19 +1,21 @@
 """Embedding near-dedup and neighbour search against brute force."""
 
 from collections import defaultdict
+from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
 from caseflow.llm import embedding_dedup, neighbours
 from caseflow.llm.cells import Cells
-from caseflow.llm.dimension_scan import surviving_pairs
+from caseflow.llm.dimension_scan import BestMatches, BlockedVectors, surviving_pairs
 from caseflow.llm.embedding_dedup import GraphSettings, embedding_groups
 from caseflow.llm.flat_graph import FlatGraph
 from caseflow.llm.neighbours import IndexSettings, nearest_neighbours
 from caseflow.llm.queries import embedding_duplicates
-from caseflow.llm.vectors import RecallError, unit
+from caseflow.llm.vectors import RecallError, as_lists, unit
 from caseflow.operators.components import smallest_linked
 from tests.support import frame, tuples
 
@@ -130,6 +132,36 @@ def test_neighbours_are_exactly_scored_and_nearly_all_found(monkeypatch, as_if_h
     assert tied and tied == [0, *range(2_000, 2_009)][: len(tied)]
 
 
+def clustered(n_clusters: int, size: int) -> np.ndarray:
+    rng = np.random.default_rng(0)
+    vectors = near_copies(rng, np.tile(rng.normal(size=(n_clusters, 32)), (size, 1)), 0.1)
+    return (vectors * rng.uniform(0.9, 1.1, (len(vectors), 1))).astype(np.float32).astype(float)
+
+
+def test_a_bar_keeps_a_query_from_the_shards_that_cannot_reach_it_and_from_no_other():
+    vectors = clustered(20, 150)
+    table = embeddings([(id_, vector, None) for id_, vector in enumerate(vectors.tolist())])
+    index, stored = neighbours._build_index(table["vec_id", "embedding"], 3_000, 32, 10, IndexSettings(shard_size=50))
+    lists = np.array([number for _, number in tuples(stored, "vec_id", "list")])
+    scores = vectors[:100] @ vectors.T
+    assert (index.ceilings(vectors[:100])[:, lists] >= scores).all()
+    index, bars = replace(index, probes=len(index.centroids)), np.sort(scores, axis=1)[:, -10]
+    queries = pa.record_batch({"vec_id": np.arange(100), "embedding": as_lists(vectors[:100]), "bar": bars})
+    visits = [visit for wave in (True, False) for batch in index.route(wave, [queries]) for visit in batch.to_pylist()]
+    asked = {(visit["vec_id"], number) for visit in visits for number in visit["lists"]}
+    assert asked >= {(query, lists[vector]) for query, vector in np.argwhere(scores >= bars[:, None])}
+    assert len(visits) < 0.35 * 100 * 60
+
+
+def test_a_bar_from_another_shard_abandons_worse_candidates_and_keeps_ties():
+    vectors = clustered(20, 30)
+    stored = BlockedVectors(np.arange(600), vectors, np.hsplit(vectors.astype(np.float32), 2))
+    scores = vectors[1:] @ vectors[0]
+    best = BestMatches(stored.take(np.array([0])), np.sort(scores)[-3:-2], 10, 1.0, 6.0)
+    best.scan(np.array([0]), stored)
+    assert best.ids[best.scores > -np.inf].tolist() == (np.argsort(-scores)[:3] + 1).tolist()
+
+
 def test_a_query_gets_all_usable_candidates_if_they_are_few():
     rows = [(1, [1.0, 0.0], 0), (1, [1.0, 0.0], 0), (2, [-2.0], None), (3, [0.0, 1.0], 0), (4, [0.0, -1.0], 0)]
     table = embeddings([*rows, (None, [9.0, 9.0], 0), *((id_, vector, 0) for id_, vector in enumerate(UNUSABLE, 5))])
