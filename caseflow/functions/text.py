@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from caseflow.functions.columns import ColumnOrName, as_column, built_once, map_value
+from caseflow.functions.columns import ColumnOrName, as_column, bind, built_once, map_value
 
 # The characters with Unicode's White_Space property, which is also what (?U)\s matches.
 WHITE_SPACE = (
@@ -25,6 +25,9 @@ _MISSING_MARKER = r"(?iU)\A\s*+(?:nan|none|nat)\s*+\z"
 _END_OF_COMMON = 0x0530
 _UNCOMMON = r"[^\x00-ԯ‐- ]"
 
+# Only the order of spacing marks shows once accents are gone. A mark that is newer than the JVM may be one too.
+_LASTING_MARK = r"[\p{Mc}\p{Cn}]"
+
 # Hangul syllables are numbered by their leading consonant, vowel and optional trailing consonant.
 _FIRST_SYLLABLE, _LAST_SYLLABLE = "가", "힣"
 _LEADS, _VOWELS, _TRAILS = range(0x1100, 0x1113), range(0x1161, 0x1176), range(0x11A8, 0x11C3)
@@ -139,12 +142,14 @@ def _decomposed(text: Column) -> Column:
         others = [f"[{tables.ordered_marks}]", *(f"[^{marks}]" for marks in tables.spacing_marks_in_order)]
         return F.concat(*(F.regexp_replace(run, pattern, "") for pattern in others))
 
+    def reordered(spelled: Column) -> Column:
+        runs = F.regexp_extract_all(spelled, F.lit(f"[{tables.ordered_marks}]++|[^{tables.ordered_marks}]++"), 0)
+        return F.when(spelled.rlike(_LASTING_MARK), F.array_join(F.transform(runs, in_order), "")).otherwise(spelled)
+
     # Common letters need no spelling out, so a whole run of them passes as one.
     run_or_char = F.lit(rf"(?s)[\x00-{chr(_END_OF_COMMON - 1)}]++|.")
     chars = F.regexp_extract_all(F.translate(text, *tables.bases), run_or_char, 0)
-    spelled = F.array_join(F.transform(chars, spelled_out), "")
-    runs = F.regexp_extract_all(spelled, F.lit(f"[{tables.ordered_marks}]++|[^{tables.ordered_marks}]++"), 0)
-    return F.array_join(F.transform(runs, in_order), "")
+    return bind(F.array_join(F.transform(chars, spelled_out), ""), reordered)
 
 
 def _even_out(text: ColumnOrName) -> Column:
