@@ -32,17 +32,13 @@ def gram_index(fragments: DataFrame) -> DataFrame:
     )
 
 
-def with_hashed_index(df: DataFrame, text: str, index: DataFrame, n_fragments: int) -> tuple[DataFrame, Column]:
-    """The rows, and on them the least outcome of the fragments in ``text``. Use that column once, or not at all.
-
-    The index becomes one array of hash slots that Spark hands to every task, so it must be small enough to broadcast.
-    No row moves and none is copied, so this works on streams too.
-    """
-    n_slots = max(_SLOTS_PER_FRAGMENT * n_fragments, _MIN_SLOTS)
+def hashed_index(index: DataFrame, n_fragments: int) -> Column:
+    """The index as one array of hash slots that Spark hands to every task, so it must be small enough to broadcast."""
+    n_slots = _slot_count(n_fragments)
     # Every slot gets one marker without an entry. Once they are sorted, its entries follow its marker.
     markers = f"transform(sequence(0, {n_slots}), slot -> struct(slot, NULL AS entry))"
     slotted = f"collect_list(struct(pmod(hash(gram), {n_slots}) AS slot, entry))"
-    hashed = (
+    return (
         index.selectExpr(f"sort_array({markers} || {slotted}).entry AS entries", "collect_set(length(gram)) AS widths")
         .selectExpr("*", "filter(sequence(1, size(entries)), at -> isnull(element_at(entries, at))) AS markers")
         .selectExpr("*", f"transform(sequence(1, {n_slots}), next -> markers[next] - markers[next - 1] - 1) AS sizes")
@@ -50,6 +46,13 @@ def with_hashed_index(df: DataFrame, text: str, index: DataFrame, n_fragments: i
         .scalar()
     )
 
+
+def with_hashed_index(df: DataFrame, text: str, hashed: Column, n_fragments: int) -> tuple[DataFrame, Column]:
+    """The rows, and on them the least outcome of the fragments in ``text``. Use that column once, or not at all.
+
+    ``hashed`` is the :func:`hashed_index`. No row moves and none is copied, so this works on streams too.
+    """
+    n_slots = _slot_count(n_fragments)
     slot, in_slot = f"pmod(hash(substring(_text, _at, _width)), {n_slots})", "_index.markers[_slot] + 1, _sizes[_slot]"
     found = bind_sql("_slot", slot, f"filter(slice(_index.entries, {in_slot}), entry -> {_occurs('_text', '_at')})")
     places = f"filter({_places('_text', '_width')}, _at -> _sizes[{slot}] > 0)"
@@ -73,6 +76,10 @@ def matches_by_join(texts: DataFrame, text: str, index: DataFrame) -> DataFrame:
     return found.groupBy(text).agg(F.min("entry.outcome").alias("outcome"))
 
 
+def _slot_count(n_fragments: int) -> int:
+    return max(_SLOTS_PER_FRAGMENT * n_fragments, _MIN_SLOTS)
+
+
 def _places(text: str, width: str) -> str:
     return f"sequence(1, greatest(length({text}) - {width} + 1, 1))"
 

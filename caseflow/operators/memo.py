@@ -10,6 +10,8 @@ from caseflow.operators.heavy_hitters import HeavyHitters, heavy_hitters
 
 # New columns by name, each as a function and the text column that it is applied to.
 Derived = Mapping[str, tuple[Callable[[str], Column], str]]
+# By text column, a function that adds further columns to that column's memo.
+Extensions = Mapping[str, Callable[[DataFrame], DataFrame]]
 
 
 def sources_of(derived: Derived) -> tuple[str, ...]:
@@ -17,26 +19,33 @@ def sources_of(derived: Derived) -> tuple[str, ...]:
     return tuple(dict.fromkeys(source for _, source in derived.values()))
 
 
-def with_memoized(df: DataFrame, derived: Derived, common: HeavyHitters | None = None) -> DataFrame:
+def with_memoized(
+    df: DataFrame, derived: Derived, common: HeavyHitters | None = None, extensions: Extensions | None = None
+) -> DataFrame:
     """Add or replace the ``derived`` columns. Every function sees the columns as they were before.
 
     Null and the heavy hitters of each source column make a memo, of bounded size, that all rows are joined to. Pass
     them as ``common`` if they are known, to save a scan. A spelling that the memo lacks, and every row of a stream, is
-    computed in place, so the memo changes only the speed.
+    computed in place, so the memo changes only the speed. ``extensions`` see the derived columns. What they add is null
+    for a spelling that the memo lacks, and absent from a stream.
     """
     values = {name: function(source) for name, (function, source) in derived.items()}
     if df.isStreaming:
         return df.withColumns(values)
     common = common or heavy_hitters(df, sources_of(derived))
-    joined, remembered = df, {}
+    joined, remembered, kept = df, {}, [*df.columns, *derived]
     for source in sources_of(derived):
         names = [name for name in derived if derived[name][1] == source]
         spellings = pa.table({source: pa.array([None, *common.spellings[source]], pa.string())})
         key, hit = f"_spelling_{source}", f"_is_known_{source}"
         memo = df.sparkSession.createDataFrame(spellings).select(
-            F.col(source).alias(key), F.lit(True).alias(hit), *(values[name].alias(f"_memo_{name}") for name in names)
+            F.col(source).alias(key), F.lit(True).alias(hit), *(values[name].alias(name) for name in names)
         )
+        if extensions and source in extensions:
+            memo = extensions[source](memo)
+            kept += [name for name in memo.columns if name not in (key, hit)]
+        memo = memo.withColumnsRenamed({name: f"_memo_{name}" for name in names})
         joined = joined.join(F.broadcast(memo), F.col(source).eqNullSafe(F.col(key)), "left")
         remembered |= {name: F.when(F.isnull(hit), values[name]).otherwise(F.col(f"_memo_{name}")) for name in names}
     # The functions cannot be fused with a join, so they follow all the joins and each row is copied only once.
-    return joined.withColumns(remembered).selectExpr(*(f"`{name}`" for name in dict.fromkeys([*df.columns, *derived])))
+    return joined.withColumns(remembered).selectExpr(*(f"`{name}`" for name in dict.fromkeys(kept)))

@@ -8,12 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.functions.columns import constant
-from caseflow.operators.fragments import gram_index, matches_by_join, with_hashed_index
+from caseflow.operators.fragments import gram_index, hashed_index, matches_by_join, with_hashed_index
 from caseflow.operators.joins import balanced_join
 from caseflow.operators.sizing import fits_broadcast, measured, row_bytes, unsplit_if_small
 from caseflow.settings import TASK_NAME
 from caseflow.sources.workspace import materialize
 
+# A fragment match that is settled already, as an array of its one group, which may be null. Null if it is not settled.
+KNOWN_MATCH = "_known_fragment_match"
+
 
 class _Sizes(NamedTuple):
     n_bytes: int
@@ -34,7 +37,7 @@ class RuleSet:
 
     def prepared(self) -> Self:
         """These rules, measured and with their lookups planned now rather than on first use."""
-        _ = self._sizes, self._by_name, self._fragment_index
+        _ = self._sizes, self._by_name, self._hashed_index
         return self
 
     def of_kind(self, *kinds: str) -> DataFrame:
@@ -45,6 +48,13 @@ class RuleSet:
         """Add the groups ``_override`` and ``_fallback`` for the task's name, and ``_by_process`` as a map."""
         return balanced_join(tasks, self._by_name, [TASK_NAME], facts_bytes=self._sizes.n_bytes)
 
+    def with_known_match(self, names: DataFrame) -> DataFrame:
+        """Add ``KNOWN_MATCH`` to a memo of common names, so that the tasks which carry it along are not searched."""
+        if self._hashed_index is None:
+            return names
+        indexed, group = self.with_fragment_match(names)
+        return indexed.select(*names.columns, F.array(group).alias(KNOWN_MATCH))
+
     def with_fragment_match(self, tasks: DataFrame, names_from: DataFrame | None = None) -> tuple[DataFrame, Column]:
         """The tasks, and on them the group of the strongest 'contains' rule whose key occurs in the name.
 
@@ -52,14 +62,16 @@ class RuleSet:
         thousand rules, is joined to the distinct names instead; a stream must then be classified in ``foreachBatch``.
         If ``tasks`` are costly to compute, pass a cheaper frame with the same names as ``names_from``.
         """
-        index = self._fragment_index
-        if fits_broadcast(index, self._sizes.fragment_bytes):
-            indexed, strongest = with_hashed_index(tasks, TASK_NAME, index, self._sizes.n_fragments)
-            return indexed, strongest["work_group"]
+        if self._hashed_index is not None:
+            indexed, strongest = with_hashed_index(tasks, TASK_NAME, self._hashed_index, self._sizes.n_fragments)
+            group = strongest["work_group"]
+            if KNOWN_MATCH in tasks.columns:
+                group = F.when(F.isnull(KNOWN_MATCH), group).otherwise(F.col(KNOWN_MATCH)[0])
+            return indexed, group
         if tasks.isStreaming:
             raise ValueError(f"{self._sizes.n_fragments} fragment rules are too many to match outside foreachBatch")
         names = tasks if names_from is None else names_from
-        matches = matches_by_join(names, TASK_NAME, materialize(index))
+        matches = matches_by_join(names, TASK_NAME, materialize(self._fragment_index))
         groups = measured(matches.select(TASK_NAME, F.col("outcome.work_group").alias("_contained")))
         return balanced_join(tasks, groups, [TASK_NAME], keys_from=names), F.col("_contained")
 
@@ -104,6 +116,11 @@ class RuleSet:
         rules = self.of_kind("contains")
         return gram_index(rules.selectExpr("task_key AS fragment", "struct(rule_id, work_group) AS outcome"))
 
+    @cached_property
+    def _hashed_index(self) -> Column | None:
+        fits = fits_broadcast(self._fragment_index, self._sizes.fragment_bytes)
+        return hashed_index(self._fragment_index, self._sizes.n_fragments) if fits else None
+
     @cached_property
     def _sizes(self) -> _Sizes:
         of_fragment = F.when(F.col("rule_kind") == "contains", row_bytes(self.table))

@@ -13,7 +13,7 @@ from caseflow.operators.heavy_hitters import HeavyHitters
 from caseflow.operators.joins import balanced_join, co_located_join
 from caseflow.operators.memo import sources_of, with_memoized
 from caseflow.operators.ordering import number_rows
-from caseflow.operators.rules import RuleSet
+from caseflow.operators.rules import KNOWN_MATCH, RuleSet
 from caseflow.operators.sizing import has_hot_key, list_bytes, unsplit_if_small
 from caseflow.operators.staging import stage_tasks
 from caseflow.settings import CASE, EMPLOYEE, POSITION, ROW, TASK_KEY, TASK_NAME, WORK_GROUP
@@ -94,9 +94,11 @@ def with_task_key(tasks: DataFrame) -> DataFrame:
     return tasks if TASK_NAME in tasks.columns else tasks.withColumn(TASK_NAME, fold_text("tarea_nombre"))
 
 
-def _with_rule_inputs(tasks: DataFrame, common: HeavyHitters | None) -> DataFrame:
-    """Add the folded task name and the unit's official group, unless they are there already."""
-    return tasks if "_unit" in tasks.columns else with_memoized(tasks.drop(TASK_NAME), _RULE_INPUTS, common)
+def _with_rule_inputs(tasks: DataFrame, rules: RuleSet, common: HeavyHitters | None) -> DataFrame:
+    """Add the folded task name, a common name's fragment match and the unit's official group, unless they are there."""
+    if "_unit" in tasks.columns:
+        return tasks
+    return with_memoized(tasks.drop(TASK_NAME), _RULE_INPUTS, common, {"tarea_nombre": rules.with_known_match})
 
 
 def classify_work_group(
@@ -107,8 +109,9 @@ def classify_work_group(
     With ``signers`` the tasks must still have their employee, who is dropped here. Without, that step is skipped.
     ``common`` are the heavy hitters of the ``CLASSIFIED_TEXTS``, if they are known.
     """
-    keyed = _with_rule_inputs(tasks, common)
-    kept = (f"`{name}`" for name in keyed.columns if name not in (EMPLOYEE, WORK_GROUP, "decided_by", "_unit"))
+    keyed = _with_rule_inputs(tasks, rules, common)
+    dropped = EMPLOYEE, WORK_GROUP, "decided_by", "_unit", KNOWN_MATCH
+    kept = (f"`{name}`" for name in keyed.columns if name not in dropped)
     matched, by_fragment = rules.with_fragment_match(_with_lookups(keyed, rules, signers), names_from=keyed)
     outcome = F.coalesce(*_first_outcomes(), bind(by_fragment, partial(_outcome, "contains")), *_last_outcomes())
     decided = matched.withColumn("_outcome", outcome)
@@ -197,7 +200,8 @@ def assign_groups(
         mapped = tasks.withColumn("_mapped", F.lit(None).cast("string"))
     else:
         filled = lookup.where(has_text(WORK_GROUP)).select(*TASK_KEY, F.col(WORK_GROUP).alias("_mapped"))
-        mapped = (co_located_join if co_located else balanced_join)(_with_rule_inputs(tasks, common), filled, TASK_KEY)
+        join = co_located_join if co_located else balanced_join
+        mapped = join(_with_rule_inputs(tasks, rules, common), filled, TASK_KEY)
     return classify_work_group(mapped, rules, common=common).select(
         *tasks.columns, F.coalesce("_mapped", WORK_GROUP).alias(WORK_GROUP), F.isnotnull("_mapped").alias("from_map")
     )

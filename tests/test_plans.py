@@ -44,6 +44,12 @@ def test_anchors_and_step_numbers_share_one_pass_over_each_case(spark, small_dat
     assert len(windows) == 2 and any("min(" in window and "row_number(" in window for window in windows)
 
 
+def test_the_shuffle_by_case_takes_its_rows_straight_from_the_scan(spark, small_data):
+    plan = physical_plan(Inputs(spark, small_data).steps.rows)
+    (below,) = re.findall(r"Exchange .*REPARTITION_BY_NUM.*\n(?:.*ColumnarToRow\n)?(.*)", plan)
+    assert "FileScan" in below
+
+
 def test_working_time_is_one_narrow_scan(spark, small_data):
     plan = physical_plan(jobs()["business_hours"](spark, small_data))
     assert "ReadSchema: struct<fila:bigint,iniciatarea:timestamp_ntz,finalizatarea:timestamp_ntz>" in plan

@@ -2,6 +2,7 @@
 
 import pytest
 
+from caseflow.operators.heavy_hitters import HeavyHitters
 from caseflow.operators.privacy import rows_naming_people
 from caseflow.operators.quality import QualityError, require_same_count
 from caseflow.operators.rules import RuleSet
@@ -9,6 +10,7 @@ from caseflow.operators.staging import stage_tasks
 from caseflow.operators.work_groups import (
     assign_groups,
     classify_raw_tasks,
+    classify_work_group,
     group_map,
     listed_signers,
     normalize_group,
@@ -58,6 +60,15 @@ def test_each_step_applies_only_if_the_earlier_ones_do_not(n_more_rules):
     assert "pruebez" not in physical_plan(result).lower()
 
 
+def test_a_fragment_decides_alike_for_names_in_the_memo_and_outside_it():
+    names = ["Ir de campo", "IR DE CAMPO", "Nada", "NADA", None]
+    tasks = stage_tasks(frame("permit_tasks", [task(number, name=name) for number, name in enumerate(names)]))
+    common = HeavyHitters(len(names), {"tarea_nombre": ["Ir de campo", "Nada"], "estado_sgc": []}, {})
+    result = classify_work_group(tasks, rules(), common=common)
+    assert [group for _, group in tuples(result, "fila", "grupo_sgc")] == ["contained"] * 2 + ["Sin grupo"] * 3
+    assert result.columns == [*tasks.columns, "tarea_norm", "grupo_sgc", "decided_by"]
+
+
 def test_the_last_rules_of_a_long_list_apply():
     names = ["Paso 24996.", "Paso 24997.", "El paso 24998. Fin", "Paso 24999."]
     result = classified(*(task(n, name=name, procesotarea="Otro") for n, name in enumerate(names)), n_more_rules=25_000)
