@@ -2,13 +2,13 @@
 
 Each document carries a segment tree over runs of its pre-tokens. The tree is two arrays in heap order, of the
 characters and of the tokens under each node: node 1 is the root, and the second half are the leaves. An edit finds
-its leaves by the first array, encodes only those, and corrects both sums on the way back up.
+its leaves by the first array, encodes only those, and corrects both sums on the way back up. All edits of a batch of
+documents take each of these steps together.
 """
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable
 from functools import partial
-from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,15 +18,15 @@ from pyspark.sql import functions as F
 
 from caseflow.llm.arrays import offsets_of, ranges
 from caseflow.llm.corpus import carried, identified
-from caseflow.llm.encoding import PRE_TOKEN_CUT, Encoded, Encoder, shared_encoder
-from caseflow.llm.texts import chunks
+from caseflow.llm.encoding import Encoded, Encoder, shared_encoder
+from caseflow.llm.segment_trees import Forest
+from caseflow.llm.texts import Texts
 from caseflow.operators.batches import Batches, map_batches
 
 PRE_TOKENS_PER_LEAF = 16
 EDIT_LIST = "array<struct<start:bigint,length:bigint,replacement:string>>"
 _TREE_COLUMNS = {"n_tokens": "bigint", "char_sums": "array<int>", "token_sums": "array<int>"}
-
-_Edit = tuple[int, int, str]
+_SUMS = ("char_sums", "token_sums")
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -66,128 +66,136 @@ def apply_edits(counted: DataFrame, tokenizer_path: str) -> DataFrame:
     return map_batches(rows, partial(_edit_rows, shared_encoder(rows.sparkSession, tokenizer_path)), schema)
 
 
+class _Edits(NamedTuple):
+    """Disjoint ranges of characters in order, each in the text of its ``row``."""
+
+    row: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    replacement: pa.BinaryArray
+
+
+class _Regions(NamedTuple):
+    """Runs of leaves, each with its range of characters. Region i has the edits ``edit_bounds[i]`` to the next."""
+
+    row: np.ndarray
+    first_leaf: np.ndarray
+    last_leaf: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    edit_bounds: np.ndarray
+
+
 def _with_trees(encoded: Encoded) -> pa.RecordBatch:
-    """Build the trees of all rows at once: a node's sum is a difference of two running totals."""
-    first, end = encoded.first_pre_tokens[:-1], encoded.first_pre_tokens[1:]
-    n_leaves = 1 << np.frexp(np.maximum(end - first - 1, 0) // PRE_TOKENS_PER_LEAF)[1].astype(np.int64)
-    owner, node = np.repeat(np.arange(len(first)), 2 * n_leaves), ranges(0, 2 * n_leaves)
-    level = np.maximum(np.frexp(node)[1] - 1, 0)
-    reach = (n_leaves[owner] >> level) * PRE_TOKENS_PER_LEAF * (node > 0)
-    left = np.minimum(first[owner] + (node - (1 << level)) * reach, end[owner])
-    right = np.minimum(left + reach, end[owner])
-    continuing = np.flatnonzero(encoded.texts.data & 0xC0 == 0x80)
-    chars_before = encoded.bytes_before - np.searchsorted(continuing, encoded.bytes_before)
-    rows = encoded.rows.append_column("n_tokens", pa.array(encoded.ids_before[end] - encoded.ids_before[first]))
-    for name, before in ("char_sums", chars_before), ("token_sums", encoded.ids_before):
-        sums = (before[right] - before[left]).astype(np.int32)
-        rows = rows.append_column(name, pa.ListArray.from_arrays(offsets_of(2 * n_leaves), sums))
+    forest = Forest.over(_running_totals(encoded), encoded.first_pre_tokens, PRE_TOKENS_PER_LEAF)
+    return _with_forest(encoded.rows, forest)
+
+
+def _with_forest(rows: pa.RecordBatch, forest: Forest) -> pa.RecordBatch:
+    rows = rows.append_column("n_tokens", pa.array(forest.totals[1]))
+    for name, sums in zip(_SUMS, forest.sums, strict=True):
+        rows = rows.append_column(name, pa.ListArray.from_arrays(forest.bounds, sums))
     return rows
 
 
-@dataclass
-class _Tree:
-    chars: list[int]
-    tokens: list[int]
-
-    def leaf_at(self, position: int) -> tuple[int, int]:
-        """The leaf that holds a character, or the nearest one that holds any, and the characters before that leaf."""
-        position, node, before = max(min(position, self.chars[1] - 1), 0), 1, 0
-        while 2 * node < len(self.chars):
-            node *= 2
-            if position >= before + self.chars[node]:
-                node, before = node + 1, before + self.chars[node]
-        return node, before
-
-    def set_leaf(self, node: int, n_chars: int, n_tokens: int) -> None:
-        more_chars, more_tokens = n_chars - self.chars[node], n_tokens - self.tokens[node]
-        while node:
-            self.chars[node] += more_chars
-            self.tokens[node] += more_tokens
-            node //= 2
-
-    def insert_leaves(self, after: dict[int, list[tuple[int, int]]]) -> None:
-        """Make room for more leaves after the given ones, and add up the inner nodes anew."""
-        leaves = []
-        for node in range(len(self.chars) // 2, len(self.chars)):
-            leaves += [leaf for leaf in [(self.chars[node], self.tokens[node]), *after.get(node, ())] if leaf[0]]
-        capacity = 1 << (len(leaves) - 1).bit_length()
-        self.chars, self.tokens = [0] * 2 * capacity, [0] * 2 * capacity
-        for node, leaf in enumerate(leaves, capacity):
-            self.set_leaf(node, *leaf)
-
-
-@dataclass
-class _Region:
-    """Consecutive leaves, their range of characters, and the edits that fall in it."""
-
-    first_leaf: int
-    last_leaf: int
-    start: int
-    end: int
-    edits: list[_Edit]
-
-    def edited(self, text: str) -> str:
-        pieces, done = [], self.start
-        for start, end, replacement in self.edits:
-            pieces += text[done:start], replacement
-            done = end
-        return "".join(pieces) + text[done : self.end]
-
-
-def _clipped(edits: list[dict | None], n_chars: int) -> Iterator[_Edit]:
-    given = [edit for edit in edits if edit and edit["start"] is not None]
-    done = 0
-    for start, length, replacement in sorted((e["start"], e["length"] or 0, e["replacement"] or "") for e in given):
-        first = min(max(start, done), n_chars)
-        done = min(max(start + length, first), n_chars)
-        yield first, done, replacement
-
-
-def _regions(tree: _Tree, edits: Iterator[_Edit]) -> list[_Region]:
-    """A region takes in one character on either side of an edit, so the cuts at its ends stay valid."""
-    regions: list[_Region] = []
-    for edit in edits:
-        (first, start), (last, before_last) = tree.leaf_at(edit[0] - 1), tree.leaf_at(edit[1])
-        if not regions or first > regions[-1].last_leaf:
-            regions.append(_Region(first, last, start, start, []))
-        regions[-1].last_leaf, regions[-1].end = last, before_last + tree.chars[last]
-        regions[-1].edits.append(edit)
-    return regions
-
-
-def _edit(text: str, tree: _Tree, edits: list[dict | None], encode: Callable[[str], list[int]]) -> tuple[str, int]:
-    """Update the tree in place. Returns the new text and how many of its characters were encoded."""
-    pieces, done, n_encoded, overflow = [], 0, 0, {}
-    for region in _regions(tree, _clipped(edits, len(text))):
-        edited, nodes = region.edited(text), range(region.first_leaf, region.last_leaf + 1)
-        pre_tokens = PRE_TOKEN_CUT.split(edited)
-        size = min(ceil(len(pre_tokens) / len(nodes)), 2 * PRE_TOKENS_PER_LEAF)
-        runs = ("".join(pre_tokens[first : first + size]) for first in range(0, len(pre_tokens), size))
-        leaves = iter([(len(run), len(encode(run))) for run in runs])
-        for node in nodes:
-            tree.set_leaf(node, *next(leaves, (0, 0)))
-        if rest := list(leaves):
-            overflow[region.last_leaf] = rest
-        pieces += text[done : region.start], edited
-        done, n_encoded = region.end, n_encoded + len(edited)
-    if overflow:
-        tree.insert_leaves(overflow)
-    return "".join(pieces) + text[done:], n_encoded
+def _running_totals(encoded: Encoded) -> np.ndarray:
+    """The characters and the tokens before each pre-token."""
+    chars_before = encoded.bytes_before - np.searchsorted(_continuing_bytes(encoded.texts), encoded.bytes_before)
+    return np.stack([chars_before, encoded.ids_before])
+
+
+def _continuing_bytes(texts: Texts) -> np.ndarray:
+    return np.flatnonzero(texts.data & 0xC0 == 0x80)
 
 
 def _edit_rows(encoder: Callable[[], Encoder], batches: Batches) -> Batches:
-    encode = encoder().encode
-    for chunk in chunks(batches):
-        is_edited = pc.greater(pc.list_value_length(chunk["edits"]).fill_null(0), 0)
-        result = (
-            chunk.drop_columns("edits")
-            .append_column("n_tokens_before", chunk["n_tokens"])
-            .append_column("n_chars_encoded", pa.array(np.zeros(len(chunk), np.int64)))
-        )
-        yield result.filter(pc.invert(is_edited))
-        rows = result.filter(is_edited).to_pylist()
-        for row, edits in zip(rows, chunk["edits"].filter(is_edited).to_pylist(), strict=True):
-            tree = _Tree(row["char_sums"], row["token_sums"])
-            row["text"], row["n_chars_encoded"] = _edit(row["text"] or "", tree, edits, encode)
-            row.update(n_tokens=tree.tokens[1], char_sums=tree.chars, token_sums=tree.tokens)
-        yield pa.RecordBatch.from_pylist(rows, result.schema)
+    for batch in batches:
+        is_edited = pc.greater(pc.list_value_length(batch["edits"]).fill_null(0), 0)
+        same = batch.drop_columns("edits").filter(pc.invert(is_edited))
+        yield _with_history(same, same["n_tokens"], np.zeros(len(same)))
+        if len(same) < len(batch):
+            yield _edited(batch.filter(is_edited), encoder())
+
+
+def _with_history(rows: pa.RecordBatch, n_tokens_before: pa.Array, n_chars_encoded: np.ndarray) -> pa.RecordBatch:
+    rows = rows.append_column("n_tokens_before", n_tokens_before)
+    return rows.append_column("n_chars_encoded", pa.array(n_chars_encoded.astype(np.int64)))
+
+
+def _edited(rows: pa.RecordBatch, encoder: Encoder) -> pa.RecordBatch:
+    sums = np.stack([pc.list_flatten(rows[name]).to_numpy() for name in _SUMS])
+    forest = Forest(sums, offsets_of(pc.list_value_length(rows["char_sums"]).to_numpy()))
+    edits = _clipped(rows["edits"], forest.totals[0])
+    regions = _regions(forest, edits)
+    texts, touched = _spliced(Texts.of(rows["text"]), edits, regions)
+    before, bounds = _pre_token_totals(touched, encoder)
+    forest = _refilled(forest, regions, before, bounds)
+    result = pa.record_batch({"doc_id": rows["doc_id"], "text": texts.to_arrow().cast(rows["text"].type)})
+    result = _with_forest(result, forest).cast(rows.drop_columns("edits").schema)
+    return _with_history(result, rows["n_tokens"], np.bincount(regions.row, np.diff(before[0, bounds]), len(rows)))
+
+
+def _clipped(lists: pa.ListArray, n_chars: np.ndarray) -> _Edits:
+    start, length, replacement = pc.list_flatten(lists).flatten()
+    columns = [pc.list_parent_indices(lists), start, length.fill_null(0), replacement.fill_null("").cast(pa.binary())]
+    given = pa.record_batch(columns, ["row", "start", "length", "replacement"]).drop_null()
+    *numbers, replacement = given.sort_by([(name, "ascending") for name in given.column_names]).columns
+    row, start, length = (column.to_numpy() for column in numbers)
+    base, size = offsets_of(n_chars)[row], n_chars[row]
+    first = np.clip(start, 0, size)
+    # With the texts laid end to end, one running maximum tells how far the edits before each one reach.
+    end = np.maximum.accumulate(base + first + np.clip(np.maximum(length, 0) + np.minimum(start, 0), 0, size - first))
+    return _Edits(row, np.maximum(first, np.append(0, end)[:-1] - base), end - base, replacement)
+
+
+def _regions(forest: Forest, edits: _Edits) -> _Regions:
+    """A region takes in one character on either side of an edit, so the cuts at its ends stay valid."""
+    first, start, _ = forest.leaves_at(edits.row, edits.start - 1)
+    last, _, end = forest.leaves_at(edits.row, edits.end)
+    base = forest.bounds[edits.row]
+    bounds = np.append(np.flatnonzero(base + first > np.append(-1, base + last)[:-1]), len(base))
+    heads, tails = bounds[:-1], bounds[1:] - 1
+    return _Regions(edits.row[heads], first[heads], last[tails], start[heads], end[tails], bounds)
+
+
+def _spliced(texts: Texts, edits: _Edits, regions: _Regions) -> tuple[Texts, pa.BinaryArray]:
+    """The edited texts, and what each region now holds."""
+    continuing = _continuing_bytes(texts)
+    first_chars = texts.offsets - np.searchsorted(continuing, texts.offsets)
+    chars_begun = continuing - np.arange(len(continuing))
+
+    def byte_ranges(spans: _Edits | _Regions) -> np.ndarray:
+        chars = first_chars[spans.row, None] + np.column_stack([spans.start, spans.end])
+        return chars + np.searchsorted(chars_begun, chars, "right")
+
+    def cut(data: np.ndarray, spans: np.ndarray) -> tuple[pa.BinaryArray, pa.BooleanArray]:
+        pieces = Texts(data, np.concatenate([[0], spans.ravel(), [len(data)]])).to_arrow()
+        return pieces, pa.array(np.arange(len(pieces)) % 2 == 1)
+
+    replaced = byte_ranges(edits)
+    data = Texts.of(pc.replace_with_mask(*cut(texts.data, replaced), edits.replacement)).data
+    grown = offsets_of(pc.binary_length(edits.replacement).to_numpy() - (replaced[:, 1] - replaced[:, 0]))
+    offsets = texts.offsets + grown[np.searchsorted(edits.row, np.arange(len(texts.offsets)))]
+    moved = byte_ranges(regions) + grown[np.column_stack([regions.edit_bounds[:-1], regions.edit_bounds[1:]])]
+    return Texts(data, offsets), pc.filter(*cut(data, moved))
+
+
+def _pre_token_totals(texts: pa.BinaryArray, encoder: Encoder) -> tuple[np.ndarray, np.ndarray]:
+    """The characters and the tokens before each pre-token of these texts, and the first pre-token of each text."""
+    sizes, counts = [np.empty((2, 0), np.int64)], [np.empty(0, np.int64)]
+    for encoded in encoder.encode_batch(pa.record_batch({"text": texts})):
+        sizes.append(np.diff(_running_totals(encoded)))
+        counts.append(np.diff(encoded.first_pre_tokens))
+    return np.stack([offsets_of(own) for own in np.hstack(sizes)]), offsets_of(np.concatenate(counts))
+
+
+def _refilled(forest: Forest, regions: _Regions, before: np.ndarray, bounds: np.ndarray) -> Forest:
+    """Deal each region's pre-tokens evenly to its leaves. What would make those twice too long gets new leaves."""
+    n_pre_tokens, n_leaves = np.diff(bounds), regions.last_leaf - regions.first_leaf + 1
+    size = np.clip(-(-n_pre_tokens // n_leaves), 1, 2 * PRE_TOKENS_PER_LEAF)
+    n_runs = np.maximum(-(-n_pre_tokens // size), n_leaves)
+    region, run = np.repeat(np.arange(len(n_runs)), n_runs), ranges(0, n_runs)
+    left, right = (np.minimum(bounds[region] + (run + step) * size[region], bounds[region + 1]) for step in (0, 1))
+    sums, tree, fits = before[:, right] - before[:, left], regions.row[region], run < n_leaves[region]
+    forest.set_leaves(tree[fits], (regions.first_leaf[region] + run)[fits], sums[:, fits])
+    return forest.with_leaves(tree[~fits], regions.last_leaf[region[~fits]], sums[:, ~fits])

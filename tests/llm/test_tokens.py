@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from caseflow.llm import encoding, packing
+from caseflow.llm import encoding, packing, token_counts
 from caseflow.llm.packing import assemble_sequences, pack_documents, with_copy_numbers
 from caseflow.llm.queries import tokenizer_path
 from caseflow.llm.round_robin import RoundRobin
@@ -68,6 +68,39 @@ def test_counts_follow_several_generations_of_edits(path):
         assert tuples(counted, "doc_id", "text", "n_tokens") == expected
 
 
+def edited_one_by_one(text: str, edits: list[tuple]) -> str:
+    pieces, done = [], 0
+    for start, length, new in sorted((at, length or 0, new or "") for at, length, new in edits if at is not None):
+        pieces += text[done : max(start, done)], new
+        done = max(start, start + length, done)
+    return "".join(pieces) + text[done:]
+
+
+def test_overlapping_and_far_edits_of_a_whole_batch_keep_every_tree_sound(spark, monkeypatch, path):
+    monkeypatch.setattr(token_counts, "PRE_TOKENS_PER_LEAF", 2)
+    rng, encoder = random.Random(0), encoding.shared_encoder(spark, path)()
+    edit_lists = pa.list_(pa.struct({"start": pa.int64(), "length": pa.int64(), "replacement": pa.string()}))
+
+    def text() -> str:
+        return "".join(rng.choices(FRAGMENTS, k=rng.choice([0, 1, 5, 80])))
+
+    def number() -> int | None:
+        return rng.choice([None, 2**63 - 1, -(2**63), 0, *rng.choices(range(-3, 90), k=8)])
+
+    corpus = {id_: text() for id_ in range(300)}
+    (encoded,) = encoder.encode_batch(pa.record_batch({"doc_id": list(corpus), "text": list(corpus.values())}))
+    rows = token_counts._with_trees(encoded)
+    for most_edits in 5, 0, 1, 5:
+        edits = [[(number(), number(), text() or None) for _ in range(rng.randint(0, most_edits))] for _ in corpus]
+        corpus = {id_: edited_one_by_one(old, edits[id_]) for id_, old in corpus.items()}
+        with_a_null = pa.array([[*own, None] for own in edits], edit_lists)
+        rows = token_counts._edited(rows.append_column("edits", with_a_null), encoder).select(rows.column_names)
+        assert rows["text"].to_pylist() == list(corpus.values())
+        assert rows["n_tokens"].to_pylist() == list(map(len, whole_ids(path, corpus).values()))
+        for sums in rows["char_sums"].to_pylist() + rows["token_sums"].to_pylist():
+            assert all(sums[node] == sums[2 * node] + sums[2 * node + 1] for node in range(1, len(sums) // 2))
+
+
 def test_a_small_edit_encodes_little_of_a_long_text():
     counted = count_tokens(documents({1: prose(random.Random(0), 20_000)}), tokenizer_path())
     edited = apply_edits(with_edits(counted, frame(EDITS, [(1, 50_000, 3, "new words")])), tokenizer_path())
