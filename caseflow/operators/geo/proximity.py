@@ -20,7 +20,11 @@ MIN_WORK_TO_REFINE = 20_000_000
 _SPLIT = 8
 # In a cell this small, in metres, every segment is as near as any other to within a centimetre.
 _FINEST_CELL = 0.007
+# Metres by which a bound is widened, so that rounding never rules out the cell of the segment that gave it.
+_SLACK = 0.001
 _CELL = ["cell_x", "cell_y"]
+# What a row with a cell, or with a cell and a segment, takes in a hash table.
+_CELL_BYTES, _PIECE_BYTES = 64, 192
 
 
 def nearest_river(cases: DataFrame, rivers: DataFrame, grid: Grid, max_distance: float = 1000) -> DataFrame:
@@ -36,14 +40,16 @@ def nearest_river(cases: DataFrame, rivers: DataFrame, grid: Grid, max_distance:
 def nearest_line(points: DataFrame, lines: DataFrame, max_distance: float) -> DataFrame:
     """The distinct points that have a line within ``max_distance``, each with the nearest ``fid`` and ``distance``.
 
-    A point starts with the nine cells around it. It gives up a cell once another one that holds a segment lies
-    wholly nearer. Sparse cells are then measured and crowded ones are split, so the work per point stays about the
-    same however dense the lines are.
+    A point starts with the nine cells around it. It gives up a cell once it knows of a segment that lies nearer.
+    Sparse cells are then measured and crowded ones are split, so the work per point stays about the same however
+    dense the lines are.
+
+    Splitting multiplies rows without changing Spark's estimate of their size, so every join goes by counted rows.
     """
     size = float(max_distance)
     paths = explode_paths(lines).groupBy("path").agg(F.min("fid").alias("fid"))
     pieces = _cells_crossed(paths.select("fid", F.inline(segments(F.col("path")))), size)
-    candidates = points
+    candidates = points.withColumn("at_most", F.lit(size))
     for axis in POINT:
         own = F.floor(F.col(axis) / size)
         candidates = candidates.withColumn(f"cell_{axis}", F.explode(F.sequence(own - 1, own + 1)))
@@ -51,18 +57,18 @@ def nearest_line(points: DataFrame, lines: DataFrame, max_distance: float) -> Da
     pairs = []
     while size > _FINEST_CELL:
         pieces = materialize(pieces)
-        candidates = materialize(_promising(candidates, pieces, size, max_distance))
+        candidates = materialize(_promising(candidates, pieces, size))
         is_crowded = F.col("count") > MAX_SEGMENTS_PER_CELL
         crowded = candidates.where(is_crowded)
         if (crowded.agg(F.sum("count")).first()[0] or 0) <= MIN_WORK_TO_REFINE:
             break
         sparse = candidates.where(~is_crowded)
-        pairs.append(_pair_up(sparse, _in_cells_of(pieces, sparse)))
+        pairs.append(_pair_up(sparse, _in_cells_of(pieces, sparse), pieces.count()))
         size /= _SPLIT
         pieces, candidates = _cells_crossed(_in_cells_of(pieces, crowded), size), _subcells(crowded)
     else:
-        pieces = first_row(pieces, _CELL, ["fid"])
-    pairs.append(_pair_up(candidates, pieces))
+        pieces = materialize(first_row(pieces, _CELL, ["fid"]))
+    pairs.append(_pair_up(candidates, pieces, pieces.count()))
 
     return (
         union_all(pairs)
@@ -72,31 +78,42 @@ def nearest_line(points: DataFrame, lines: DataFrame, max_distance: float) -> Da
     )
 
 
-def _promising(candidates: DataFrame, pieces: DataFrame, size: float, max_distance: float) -> DataFrame:
-    """The (point, cell) pairs whose cell can hold the point's nearest segment, with the cell's segment ``count``."""
+def _promising(candidates: DataFrame, pieces: DataFrame, size: float) -> DataFrame:
+    """The (point, cell) pairs whose cell can hold the point's nearest segment, with the cell's segment ``count``.
+
+    One segment of each cell is measured, to tighten how far away the nearest is ``at_most``.
+    """
     from_centre = [F.abs(F.col(axis) - (F.col(f"cell_{axis}") + 0.5) * size) for axis in POINT]
     near_side = F.hypot(*(F.greatest(offset - size / 2, F.lit(0)) for offset in from_centre))
-    far_corner = F.hypot(*(offset + size / 2 for offset in from_centre))
-    counts = pieces.groupBy(*_CELL).count()
+    is_in_reach = near_side <= F.col("at_most") + _SLACK
+    # Plain numbers are aggregated by hashing, where whole vertices would need a sort.
+    one_segment = (F.first(f"{end}.{axis}").alias(f"{end}_{axis}") for end in "ab" for axis in POINT)
+    cells = materialize(pieces.groupBy(*_CELL).agg(F.count("*").alias("count"), *one_segment))
+    a, b = (F.struct(*(F.col(f"{end}_{axis}").alias(axis) for axis in POINT)) for end in "ab")
+    bound = F.least("at_most", segment_distance(F.col("x"), F.col("y"), a, b))
     return (
-        balanced_join(candidates.where(near_side <= max_distance), counts, _CELL, "inner", POINT)
-        .withColumn("at_most", F.min(far_corner).over(Window.partitionBy(*POINT)))
-        .where(near_side <= F.col("at_most"))
-        .drop("at_most")
+        _join_on_cell(candidates.where(is_in_reach), cells, "inner", POINT, cells.count() * _PIECE_BYTES)
+        .select(*POINT, *_CELL, "count", F.min(bound).over(Window.partitionBy(*POINT)).alias("at_most"))
+        .where(is_in_reach)
     )
 
 
-def _pair_up(candidates: DataFrame, pieces: DataFrame) -> DataFrame:
-    distance = segment_distance(*map(F.col, ("x", "y", "a", "b")))
-    return balanced_join(candidates, pieces, _CELL, "inner", POINT).select(*POINT, "fid", distance.alias("distance"))
+def _pair_up(candidates: DataFrame, pieces: DataFrame, most_pieces: int) -> DataFrame:
+    paired = _join_on_cell(candidates, pieces, "inner", POINT, most_pieces * _PIECE_BYTES)
+    return paired.select(*POINT, "fid", segment_distance(*map(F.col, ("x", "y", "a", "b"))).alias("distance"))
 
 
 def _in_cells_of(pieces: DataFrame, candidates: DataFrame) -> DataFrame:
-    return balanced_join(pieces, candidates.select(*_CELL).distinct(), _CELL, "left_semi", ["fid", "a"])
+    cells = materialize(candidates.select(*_CELL).distinct())
+    return _join_on_cell(pieces, cells, "left_semi", ["fid", "a"], cells.count() * _CELL_BYTES)
+
+
+def _join_on_cell(rows: DataFrame, facts: DataFrame, how: str, row_id: list[str], facts_bytes: int) -> DataFrame:
+    return balanced_join(rows, facts, _CELL, how, row_id, facts_bytes=facts_bytes, trust_estimates=False)
 
 
 def _subcells(candidates: DataFrame) -> DataFrame:
-    split = candidates.select(*POINT, *_CELL)
+    split = candidates.select(*POINT, *_CELL, "at_most")
     for name in _CELL:
         split = split.withColumn(name, F.explode(F.sequence(F.col(name) * _SPLIT, (F.col(name) + 1) * _SPLIT - 1)))
     return split

@@ -28,6 +28,7 @@ def balanced_join(
     facts_bytes: int | None = None,
     keys_from: DataFrame | None = None,
     key_sizes: DataFrame | None = None,
+    trust_estimates: bool = True,
 ) -> DataFrame:
     """Join many ``rows`` to a few ``facts`` per key, with null matching null, and send no key to a single task.
 
@@ -36,6 +37,9 @@ def balanced_join(
     only the facts of those keys are copied. Hot keys are looked for in ``keys_from``, if given; a chain of joins
     passes its first frame, so that each does not repeat those before it. A caller that already knows the large
     keys passes them with their ``n_rows`` as ``key_sizes``, and saves that scan. A stream is never salted.
+
+    Spark may still broadcast a side that it estimates to be small. Its estimates ignore ``explode``, so pass
+    ``trust_estimates`` as False for sides that were multiplied.
     """
     keys = list(keys)
     if fits_broadcast(facts, facts_bytes):
@@ -50,6 +54,7 @@ def balanced_join(
         salts = F.coalesce("_salts", F.lit(1))
         rows = _salted(rows, hot_keys, key_hash, F.pmod(F.hash(*row_id), salts))
         facts = _salted(facts, hot_keys, key_hash, F.explode(F.sequence(F.lit(0), salts - 1)))
+        facts = facts if trust_estimates else facts.hint("merge")
         keys.append("_salt")
     return _joined(rows, facts, dict.fromkeys(keys, "<=>"), how).drop("_salt")
 

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from caseflow.functions.projection import POLYGON_GRID, RIVER_GRID
-from caseflow.operators import components
+from caseflow.operators import components, sizing
 from caseflow.operators.geo import containment, proximity
 from caseflow.plans import maps, marts
 from caseflow.plans.definitions import definition
@@ -109,6 +109,25 @@ def test_crowded_cells_are_refined_without_losing_the_nearest_line(monkeypatch):
     )
 
 
+def test_cells_and_segments_are_not_broadcast_on_an_estimate(monkeypatch):
+    monkeypatch.setattr(proximity, "MAX_SEGMENTS_PER_CELL", 10)
+    monkeypatch.setattr(proximity, "MIN_WORK_TO_REFINE", 0)
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", -1)
+    plans, join = [], proximity.balanced_join
+
+    def recorded(*args, **kwargs):
+        joined = join(*args, **kwargs)
+        plans.append(joined._jdf.queryExecution().sparkPlan().toString())
+        return joined
+
+    monkeypatch.setattr(proximity, "balanced_join", recorded)
+    lines = [(n, geom("", [[(n * 40, 10), (n * 40, 990)]])["coords"]) for n in range(25)]
+    points = frame("x double, y double", [(125, 500), (1500, 500)])
+    found = proximity.nearest_line(points, frame(f"fid int, coords {COORDS}", lines), 1000)
+    assert tuples(found) == [(125, 500, 3, 5), (1500, 500, 24, 540)]
+    assert plans and not any("BroadcastHashJoin [coalesce(cell_x" in plan for plan in plans)
+
+
 @pytest.mark.parametrize("links_per_piece", [500_000, 100])
 def test_chains_stars_and_loops_form_the_right_components(monkeypatch, configure, as_if_huge, links_per_piece):
     monkeypatch.setattr(components, "LINKS_PER_PIECE", links_per_piece)
