@@ -5,7 +5,7 @@ anchors, roll-ups, step numbers and the join of gold to the map all run bucket b
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from datetime import datetime
 from enum import Enum
 from functools import partial
@@ -31,7 +31,7 @@ from caseflow.sources.workspace import discarding_intermediates
 # The spellings that turn ingest on. Anything else leaves the stored bronze layer alone.
 _SWITCHED_ON = ("1", "true", "yes", "si", "sí")
 
-# Says whether the three bronze loads all come from one finished ingest.
+# Says whether the three bronze loads all come from one finished ingest, and what that found common in the tasks.
 _INGEST_STATE = "bronze/_ingest_state.json"
 
 
@@ -67,10 +67,10 @@ def refresh(
     check fails, the stored gold layer and an earlier export stay as they were. ``export`` publishes the dashboard in
     some other way than as the two documents in ``out_dir``.
     """
-    inputs, common = Inputs(spark, data_dir), None
+    inputs = Inputs(spark, data_dir)
     if str(ingest).strip().lower() in _SWITCHED_ON:
-        common = _ingest(inputs, out_dir)
-    _require_bronze(spark, out_dir)
+        _ingest(inputs, out_dir)
+    common = _require_bronze(spark, out_dir)
     layers, task_path = Layers(spark, out_dir, stored=(GOLD,)), f"{out_dir}/{loads.TASKS}"
     days_off = bronze.read_bronze(spark, f"{out_dir}/{loads.CALENDAR}")
     marts.publish_bronze(layers, bronze.read_bronze(spark, task_path), days_off)
@@ -114,8 +114,8 @@ def refresh_after_stop(
     return _export_of(spark, out_dir, refresh(spark, data_dir, out_dir, now, ingest=False)).group_stats()
 
 
-def _ingest(inputs: Inputs, out_dir: str) -> HeavyHitters:
-    """Replace the bronze layer, and return what was learned about the tasks on the way."""
+def _ingest(inputs: Inputs, out_dir: str) -> None:
+    """Replace the bronze layer, and keep with it what was learned about the tasks on the way."""
     spark, state = inputs.spark, f"{out_dir}/{_INGEST_STATE}"
     # A missing input fails here, while the previous bronze layer still counts as whole.
     days_off, raw, *_ = map(inputs.table, ("nonworking_days", "permit_tasks", "group_rules", "signers"))
@@ -123,14 +123,16 @@ def _ingest(inputs: Inputs, out_dir: str) -> HeavyHitters:
     bronze.load_calendar(days_off, f"{out_dir}/{loads.CALENDAR}")
     bronze.load_tasks_by_case(raw, inputs.heavy_hitters.n_rows, inputs.layout, f"{out_dir}/{loads.TASKS}")
     loads.store_group_map(inputs, f"{out_dir}/{loads.GROUP_MAP}")
-    files.replace_json(spark, state, {"finished": True})
-    return inputs.heavy_hitters
+    files.replace_json(spark, state, {"finished": True, "common": asdict(inputs.heavy_hitters)})
 
 
-def _require_bronze(spark: SparkSession, out_dir: str) -> None:
-    state = f"{out_dir}/{_INGEST_STATE}"
-    if not (files.exists(spark, state) and files.read_json(spark, state)["finished"]):
+def _require_bronze(spark: SparkSession, out_dir: str) -> HeavyHitters | None:
+    """Fail unless an ingest has finished, and return what it learned about the tasks if it kept that."""
+    path = f"{out_dir}/{_INGEST_STATE}"
+    state = files.read_json(spark, path) if files.exists(spark, path) else {}
+    if not state.get("finished"):
         raise IncompleteOutput(f"{out_dir} has no complete bronze layer; run again with ingest on")
+    return HeavyHitters(**state["common"]) if "common" in state else None
 
 
 def _dashboard(inputs: Inputs, layers: Layers, n_tasks: int, common: HeavyHitters | None) -> Dashboard:

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from caseflow.operators.heavy_hitters import heavy_hitters
 from caseflow.operators.layout import ByCase, CaseLayout
+from caseflow.session import session_settings
 from caseflow.settings import CASE
 from caseflow.sources import files
 from caseflow.sources.snapshots import Versions, read_manifest, read_snapshot
@@ -22,6 +23,8 @@ from caseflow.sources.workspace import new_intermediate
 
 # Otherwise Spark shuffles both sides of a join that has more keys than the one they are bucketed by.
 JOINS_WITHIN_BUCKETS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+# Otherwise Spark sorts by case a bucket that was stored as one file in that order.
+_SORTED_BUCKETS = {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
 
 
 def write_by_case(table: ByCase, path: str, case: str = CASE, **counted: Column) -> dict[str, int]:
@@ -32,7 +35,7 @@ def write_by_case(table: ByCase, path: str, case: str = CASE, **counted: Column)
     spark, layout = table.whole.sparkSession, table.layout
     counts = F.count("*").alias("n_rows"), *(F.count_if(holds).alias(name) for name, holds in counted.items())
     of_whole, of_crowded = Observation(), Observation()
-    with Versions(spark, path).replacement() as draft:
+    with Versions(spark, path).replacement() as draft, session_settings(spark, _SORTED_BUCKETS):
         with _passing_name(spark) as name:
             bucketed = table.whole.observe(of_whole, *counts).write.bucketBy(layout.n_buckets, case).sortBy(case)
             bucketed.saveAsTable(name, "parquet", path=files.qualified(spark, f"{draft.folder}/whole"))

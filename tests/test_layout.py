@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from caseflow.operators import layout, steps
+from caseflow.operators import layout, memo, steps
 from caseflow.operators.cases import case_mart
 from caseflow.operators.heavy_hitters import HeavyHitters, heavy_hitters
 from caseflow.operators.layout import CaseLayout
@@ -42,6 +42,28 @@ def test_bronze_the_group_map_and_gold_meet_without_a_shuffle(spark, medium_data
     assert not [table for table in spark.catalog.listTables() if table.name.startswith("caseflow_")]
 
 
+def test_a_stored_bucket_is_not_sorted_by_case_again(spark, tmp_path):
+    rows = spark.range(100).selectExpr(f"nullif(id % 7, 3) AS {CASE}", "string(id) AS name")
+    write_by_case(CaseLayout(2, []).arrange(rows), f"{tmp_path}/tasks")
+    cases = read_by_case(spark, f"{tmp_path}/tasks").transform(lambda part: part.groupBy(CASE).agg(F.max("name")))
+    history = spark._jsparkSession.sharedState().statusStore()
+    write_by_case(cases, f"{tmp_path}/cases")
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    latest = history.executionsList().takeRight(4)
+    plans = [latest.apply(index).physicalPlanDescription() for index in range(latest.size())]
+    plans = [plan for plan in plans if "SortAggregate" in plan]
+    assert plans and not any(re.search(rf"Arguments: \[{CASE}#\w+ ASC NULLS FIRST], false", plan) for plan in plans)
+    assert tuples(read_snapshot(spark, f"{tmp_path}/cases")) == tuples(rows.groupBy(CASE).agg(F.max("name")))
+
+
+def test_a_restart_does_not_search_the_tasks_for_common_spellings_again(spark, tmp_path, monkeypatch):
+    data_dir, exported = write_inputs(tmp_path / "in", permit_tasks=[task(1), task(2)]), []
+    refresh(spark, data_dir, f"{tmp_path}/out", REPORT_TIME, ingest=True, stop_after=Stage.SILVER)
+    monkeypatch.setattr(memo, "heavy_hitters", lambda *_: pytest.fail("the tasks were sketched again"))
+    refresh(spark, data_dir, f"{tmp_path}/out", REPORT_TIME, export=lambda board: exported.append(board.n_steps))
+    assert exported == [2]
+
+
 def test_a_case_with_a_third_of_the_rows_is_stored_and_numbered_by_many_tasks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(layout, "MAX_WHOLE_CASE_ROWS", 20_000)
     case = f"if(id % 3 = 0, 0, id % 1000 + 1) AS {CASE}"
