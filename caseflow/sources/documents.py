@@ -170,8 +170,8 @@ class Export:
 
     def history_lengths(self) -> DataFrame:
         """The number of written tasks of each case, as ``n_history``."""
-        case_id = F.get_json_object("value", "$.id").cast("bigint").alias(CASE)
-        return self.section(TASKS, "x").groupBy(case_id).agg(F.sum(_tasks_on_line()).alias("n_history"))
+        by_case = self.section(TASKS, "x").groupBy(case_on_line().alias(CASE))
+        return by_case.agg(F.sum(tasks_on_line()).alias("n_history"))
 
     def dictionaries(self, document: str) -> DataFrame:
         """The entries of the dictionaries written with a document."""
@@ -203,7 +203,7 @@ class Export:
         written = self.lines.where(~F.col("section").isin("header", "layout")).select(
             F.col("document").alias("document_name"),
             F.col("section").alias("section_name"),
-            F.when(F.col("section") == "x", _tasks_on_line()).otherwise(1).alias("n_entries"),
+            F.when(F.col("section") == "x", tasks_on_line()).otherwise(1).alias("n_entries"),
             (F.octet_length("value") + 1).alias("n_bytes"),
         )
         expected = [
@@ -238,6 +238,16 @@ def as_section(
     )
 
 
+def case_on_line() -> Column:
+    """The case of a written history line, which is its first member."""
+    return F.substring_index(F.substring_index("value", ",", 1), ":", -1).try_cast("bigint")
+
+
+def tasks_on_line() -> Column:
+    """The number of tasks on a written history line. They hold only numbers and times, so brackets tell them apart."""
+    return F.octet_length("value") - F.octet_length(F.replace("value", F.lit("["))) - 1
+
+
 def _history_lines(steps: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct(STEP, "task")))["task"]
     texts = steps.select(CASE, STEP, fenced(_json_array(TASK_FIELDS)).alias("task"))
@@ -280,9 +290,5 @@ def _json_array(fields: Mapping[str, str]) -> Column:
     return F.concat(F.lit("["), F.concat_ws(",", *(literal(*field) for field in fields.items())), F.lit("]"))
 
 
-def _tasks_on_line() -> Column:
-    return F.json_array_length(F.get_json_object("value", "$.x"))
-
-
 def _typed(fields: Mapping[str, str]) -> list[Column]:
     return [F.col("values")[index].cast(kind).alias(name) for index, (name, kind) in enumerate(fields.items())]

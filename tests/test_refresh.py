@@ -11,10 +11,10 @@ from caseflow.plans import dashboard, loads, marts
 from caseflow.plans.refresh import Stage, refresh, weekly_refresh
 from caseflow.session import separate_session
 from caseflow.settings import PERSONAL_COLUMNS, REPORT_TIME
-from caseflow.sources.documents import Export
+from caseflow.sources.documents import LINES, Export
 from caseflow.sources.layers import GOLD, Layers
 from caseflow.sources.snapshots import IncompleteOutput
-from tests.support import at, fetched, stored_content, task, tuples, write_inputs
+from tests.support import at, fetched, frame, physical_plan, stored_content, task, tuples, write_inputs
 
 TABLES = {
     "permit_tasks": [
@@ -71,6 +71,15 @@ def test_decoding_gives_back_the_cards_and_the_history(spark, data_dir, finished
     assert tuples(export.history()) == tuples(dashboard.task_history(spark, data_dir))
 
 
+def test_histories_are_counted_without_parsing_their_tasks(spark):
+    step = '[1,0,"2024-01-10 08:00",null,2.00,0.20,1,0,null,0,null]'
+    written = [(-7, 1, 1_000), (-7, 1_001, 2), (2**63 - 1, 1, 1), ("null", 1, 3)]
+    lines = [f'{{"id":{case},"from":{first},"x":[{",".join([step] * count)}]}}' for case, first, count in written]
+    lengths = Export(frame(LINES, [(line, "tareas", "x", 0) for line in lines])).history_lengths()
+    assert tuples(lengths) == [(None, 3), (-7, 1_002), (2**63 - 1, 1)]
+    assert "json" not in physical_plan(lengths).lower()
+
+
 def test_the_report_has_all_sections_and_warns_of_a_large_export(spark, finished, caplog):
     report = Export.read(spark, f"{finished}/dashboard").report(warn_bytes=100)
     sizes = {(document, name): (entries, size) for document, name, entries, size in tuples(report)}
