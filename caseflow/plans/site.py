@@ -89,14 +89,16 @@ def _case_items(export: Export) -> DataFrame:
 
 
 def _history_items(export: Export) -> DataFrame:
-    last_name = F.element_at("line.x", -1)[list(documents.TASK_FIELDS).index("n")].cast("bigint")
+    # Only the head of a line and its last task are parsed. No task holds a bracket of its own.
+    head = F.concat(F.substring_index("value", "[", 1), F.lit("[]}"))
+    last_task = F.split(F.substring_index(F.substring_index("value", "[", -1), "]", 1), ",")
+    last_name = last_task[list(documents.TASK_FIELDS).index("n")].try_cast("bigint")
     histories = (
         export.section(TASKS, "x")
-        .withColumn("line", F.from_json("value", documents.HISTORY_LINE))
-        .groupBy(F.col("line.id").alias("item_id"))
+        .groupBy(documents.case_on_line().alias("item_id"))
         .agg(
-            F.max_by(last_name, "line.from").alias("n"),
-            F.sum(F.size("line.x")).alias("n_entries"),
+            F.max_by(last_name, F.get_json_object(head, "$.from").cast("bigint")).alias("n"),
+            F.sum(documents.tasks_on_line()).alias("n_entries"),
             F.min("file_path").alias("file_path"),
         )
     )

@@ -9,7 +9,8 @@ import pytest
 
 from caseflow.plans import maps, site
 from caseflow.plans.definitions import definition
-from tests.support import at, fetched, run_sql, stored_content, task, tuples, write_inputs
+from caseflow.sources.documents import LINES, Export
+from tests.support import at, fetched, frame, run_sql, stored_content, task, tuples, write_inputs
 
 
 @pytest.fixture(scope="module")
@@ -38,6 +39,18 @@ def test_a_copy_of_the_folder_holds_what_the_single_jobs_publish(spark, small_da
     assert all((copy / item[4]).is_file() for item in items)
 
 
+def test_only_the_last_task_of_a_history_is_parsed(spark):
+    def history(case: int, first: int, *names: int | None) -> tuple:
+        tasks = [[1, name, "2024-01-10 08:00", None, 2, 0.2, 1, 0, None, 0, None] for name in names]
+        return json.dumps({"id": case, "from": first, "x": tasks}, separators=(",", ":")), "tareas", "x", 0, "file"
+
+    labels = [(f'[{code},"{label}"]', "tareas", "n", 0, "file") for code, label in enumerate(["Abrir", "Cerrar"])]
+    lines = [history(7, 10_001, 0, 1), history(7, 9_001, 1, 0, 0), history(8, 1, 1, None), *labels]
+    items = site._history_items(Export(frame(f"{LINES}, file_path string", lines)))
+    assert tuples(items, "item_id", "label", "n_entries") == [(7, "Cerrar", 5), (8, None, 2)]
+    assert "StructField(x," not in items._jdf.queryExecution().analyzed().toString()
+
+
 def test_the_manifest_lists_every_file_with_its_size_and_leads_to_a_history(out_dir):
     root = out_dir / "site"
     manifest = json.loads((root / "manifest.json").read_text())
