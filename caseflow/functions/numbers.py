@@ -64,6 +64,16 @@ def display_number(value: ColumnOrName) -> Column:
     return as_column(value).cast(DISPLAY_NUMBER)
 
 
+def ten_thousandths(duration: ColumnOrName) -> Column:
+    """A duration as an exact whole number of ten-thousandths."""
+    return (as_column(duration) * 10_000).cast("bigint")
+
+
+def from_ten_thousandths(count: ColumnOrName) -> Column:
+    """The exact decimal that so many :func:`ten_thousandths` make."""
+    return as_column(count).cast("decimal(19,0)") * F.expr("0.0001BD")
+
+
 def total_duration(value: ColumnOrName) -> Column:
     """Aggregate: the exact sum of durations; null with nothing to add."""
     return F.sum(value).cast(DURATION)

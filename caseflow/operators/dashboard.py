@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from caseflow.functions.labels import label_stage, title_es
 from caseflow.operators import cards, kpis
 from caseflow.operators.dictionaries import Dictionaries, Feed, Scan
+from caseflow.operators.heavy_hitters import HeavyHitters
 from caseflow.operators.layout import ByCase
 from caseflow.operators.quality import QualityError
 from caseflow.operators.steps import IS_LAST
@@ -42,15 +43,17 @@ _STEP_COLUMNS = tuple(dict.fromkeys([*SUMMARISED_COLUMNS, POSITION, TASK_START,
 class Dashboard:
     """Each table is computed when first asked for and then read from the shared checkpoint folder.
 
-    ``steps`` is the stored task mart with work groups and step numbers, and has ``n_steps`` rows.
+    ``steps`` is the stored task mart with work groups and step numbers, and has ``n_steps`` rows. ``common`` are its
+    heavy hitters, if they are known.
     """
 
     steps: ByCase
     n_steps: int
     places: cards.Places
+    common: HeavyHitters | None = None
 
     @classmethod
-    def of(cls, steps: ByCase, n_tasks: int, places: cards.Places) -> "Dashboard":
+    def of(cls, steps: ByCase, n_tasks: int, places: cards.Places, common: HeavyHitters | None = None) -> "Dashboard":
         """Compute the steps once. There must be one for each task."""
         only_for_cards = (name for name in CARD_ATTRIBUTES if name not in _STEP_COLUMNS)
         of_last_step = (F.when(F.col(IS_LAST), F.col(name)).alias(name) for name in only_for_cards)
@@ -58,12 +61,12 @@ class Dashboard:
         steps, n_steps = materialize_by_case(steps.transform(lambda part: part.select(columns)))
         if n_steps != n_tasks:
             raise QualityError(f"attaching work groups turned {n_tasks} rows into {n_steps}")
-        return cls(steps, n_tasks, places)
+        return cls(steps, n_tasks, places, common)
 
     @cached_property
     def summary(self) -> DataFrame:
         """The case summary, from which the cards, the work groups and the headline figures all come."""
-        return materialize(self.steps.transform(case_summary).rows)
+        return materialize(self.steps.transform(lambda part: case_summary(part, common=self.common)).rows)
 
     @cached_property
     def case_cards(self) -> DataFrame:

@@ -3,6 +3,7 @@
 An aggregate that keeps text, such as the municipality of the last task, makes Spark sort all tasks. Here the order of
 a case's tasks is one number, the step, so every arg-max has a fixed width and the tasks are aggregated by hashing.
 The text of the last step rides along as part of that one row's grouping key, and is picked up afterwards.
+Times are added as whole ten-thousandths, because a sum of decimals is too wide for Spark to keep in a plain number.
 """
 
 from collections.abc import Sequence
@@ -12,10 +13,12 @@ from pyspark.sql import functions as F
 
 from caseflow.functions.columns import built_once
 from caseflow.functions.labels import NO_GROUP, title_es
-from caseflow.functions.numbers import DURATION
+from caseflow.functions.numbers import DURATION, from_ten_thousandths, ten_thousandths
 from caseflow.functions.text import has_text
 from caseflow.operators.cases import COUNTED_FLAG, OWN_POINT, POINT_COLUMNS, VISIT_POINT, is_counted, valid_point
 from caseflow.operators.durations import DAYS, HOURS
+from caseflow.operators.heavy_hitters import HeavyHitters
+from caseflow.operators.memo import with_memoized
 from caseflow.operators.steps import IS_LAST
 from caseflow.settings import CASE, STEP, WORK_GROUP
 
@@ -28,24 +31,34 @@ TIME_SUMS = ("hours", "days", "counted_hours", "counted_days")
 _SUMS = ("n_tasks", *TIME_SUMS, *(f"n_{name}" for name in TIME_SUMS))
 
 
-def case_summary(steps: DataFrame, attributes: Sequence[str] = CARD_ATTRIBUTES, units: bool = True) -> DataFrame:
+def case_summary(
+    steps: DataFrame,
+    attributes: Sequence[str] = CARD_ATTRIBUTES,
+    units: bool = True,
+    common: HeavyHitters | None = None,
+) -> DataFrame:
     """One row per case and work group, with the group's ``n_tasks`` and ``TIME_SUMS`` in that case.
 
     Every row also has what holds for its whole case: the counts, counted time and point of the case mart, the
     dominant ``grupo``, and the most frequent ``unit``. The row that ``is_last_step``, because its group had the last
     task, has that task's ``attributes``. Without ``units`` no unit is told from another, which is much less work.
+    If the ``common`` spellings of ``estado_sgc`` are known, each is labelled only once.
     """
     of_last_step = (F.when(F.col(IS_LAST), F.col(name)).alias(name) for name in attributes)
     unit = F.when(F.lit(units), F.col("estado_sgc")).alias("estado_sgc")
-    tallies = steps.withColumn("point", valid_point()).groupBy(CASE, WORK_GROUP, unit, IS_LAST, *of_last_step)
+    prepared = steps.withColumns({"point": valid_point(), HOURS: ten_thousandths(HOURS), DAYS: ten_thousandths(DAYS)})
+    tallies = prepared.groupBy(CASE, WORK_GROUP, unit, IS_LAST, *of_last_step).agg(*_tally_columns())
+    if common is None:
+        labelled = tallies.withColumn("unit", title_es("estado_sgc"))
+    else:
+        labelled = with_memoized(tallies, {"unit": (title_es, "estado_sgc")}, common)
     group_sums = (F.col(f"group_{name}").alias(name) for name in _SUMS)
     return (
-        tallies.agg(*_tally_columns())
-        .withColumn("unit", title_es("estado_sgc"))
-        .select("*", *_votes())
+        labelled.select("*", *_votes())
         .select(CASE, WORK_GROUP, IS_LAST, *attributes, *group_sums, "closes_group", *_case_columns())
         .where("closes_group")
         .drop("closes_group")
+        .withColumns({name: from_ten_thousandths(name) for name in TIME_SUMS})
     )
 
 
@@ -104,8 +117,8 @@ def _case_columns() -> list[Column]:
         F.min_by("unit", unit_rank).over(of_case).alias("unit"),
         F.sum("n_tasks").over(of_case).alias("n_tareas"),
         F.sum("n_counted").over(of_case).alias("n_tareas_sgc"),
-        F.sum("counted_hours").over(of_case).cast(DURATION).alias("horas_habiles_sgc"),
-        F.sum("counted_days").over(of_case).cast(DURATION).alias("dias_habiles_sgc"),
+        from_ten_thousandths(F.sum("counted_hours").over(of_case)).cast(DURATION).alias("horas_habiles_sgc"),
+        from_ten_thousandths(F.sum("counted_days").over(of_case)).cast(DURATION).alias("dias_habiles_sgc"),
         lat.alias("latitud"),
         lon.alias("longitud"),
         F.when(is_own, OWN_POINT).when(~is_own, VISIT_POINT).alias("origen_coordenada"),

@@ -118,4 +118,4 @@ def export_tasks_payload(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def _dashboard(inputs: Inputs) -> Dashboard:
     steps, places = concurrently(inputs.spark, lambda: inputs.steps, lambda: inputs.places)
-    return Dashboard.of(steps, inputs.heavy_hitters.n_rows, places)
+    return Dashboard.of(steps, inputs.heavy_hitters.n_rows, places, inputs.heavy_hitters)

@@ -140,7 +140,7 @@ def _dashboard(inputs: Inputs, layers: Layers, n_tasks: int, common: HeavyHitter
     tasks, group_map = (read_by_case(inputs.spark, path) for path in paths)
     with session_settings(inputs.spark, JOINS_WITHIN_BUCKETS):
         steps = numbered_steps(mapped_tasks(tasks, group_map, inputs.rules, common))
-        return Dashboard.of(steps, n_tasks, inputs.places)
+        return Dashboard.of(steps, n_tasks, inputs.places, common)
 
 
 def _export(spark: SparkSession, path: str, dashboard: Dashboard) -> None:
